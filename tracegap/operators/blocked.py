@@ -1,0 +1,93 @@
+"""Ordered window functions over groups that are too large for one task.
+
+A plain window sorts a whole group in one task. Here the group is cut into blocks along its
+order. Each block is summarized by an aggregate, a window over the summaries works out what every
+block inherits from those before it, and the rows are then windowed block by block. The results
+equal those of the plain window.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from tracegap.operators.series import before, series_window, so_far
+
+
+@dataclass(frozen=True)
+class Running:
+    """A window function in three parts.
+
+    ``summary`` aggregates a block. ``inherit`` gets the summary and the window of a group's
+    blocks. ``finish`` gets what the block inherited and the window of its rows.
+    """
+
+    summary: Column
+    inherit: Callable[[Column, WindowSpec], Column]
+    finish: Callable[[Column, WindowSpec], Column]
+
+
+def over_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **added: Running
+) -> DataFrame:
+    """Add window functions over each group, in ascending ``order`` with nulls last.
+
+    ``block`` must never decrease along that order; the first order column rounded down is the
+    usual choice. Null keys form groups like any other value. ``rows`` is read twice.
+    """
+    rows = rows.withColumn("_block", F.struct(*keys, block.alias("_at")))
+    blocks = series_window([f"_block.{key}" for key in keys], ["_block._at"])
+    inherited = (
+        rows.groupBy("_block")
+        .agg(*[part.summary.alias(name) for name, part in added.items()])
+        .select(
+            "_block",
+            *[part.inherit(F.col(name), blocks).alias(f"_{name}") for name, part in added.items()],
+        )
+    )
+    within = series_window(["_block"], order)
+    return (
+        rows.join(inherited, "_block")
+        .withColumns({name: part.finish(F.col(f"_{name}"), within) for name, part in added.items()})
+        .drop(*inherited.columns)
+    )
+
+
+def _sum_before(summary: Column, blocks: WindowSpec) -> Column:
+    return F.coalesce(F.sum(summary).over(before(blocks)), F.lit(0))
+
+
+def row_number() -> Running:
+    """The position in the group, from 1."""
+    return Running(F.count("*"), _sum_before, lambda base, w: base + F.row_number().over(w))
+
+
+def rank() -> Running:
+    """One plus the number of rows that come strictly earlier."""
+    return Running(F.count("*"), _sum_before, lambda base, w: base + F.rank().over(w))
+
+
+def count_so_far(condition: Column) -> Running:
+    """How many rows up to and including this one satisfy a condition."""
+    count = F.count_if(condition)
+    return Running(count, _sum_before, lambda base, w: base + count.over(so_far(w)))
+
+
+def least_before(value: str) -> Running:
+    """The least value on earlier rows; null on the first."""
+    return Running(
+        F.min(value),
+        lambda summary, blocks: F.min(summary).over(before(blocks)),
+        lambda least, w: F.least(least, F.min(value).over(before(w))),
+    )
+
+
+def last_before(value: str, order: Sequence[str]) -> Running:
+    """The last value that is not null on earlier rows. ``order`` is that of the window."""
+    place = F.struct(*[part for name in order for part in (F.col(name).isNull(), F.col(name))])
+    return Running(
+        F.max_by(value, F.when(F.col(value).isNotNull(), place)),
+        lambda summary, blocks: F.last(summary, ignorenulls=True).over(before(blocks)),
+        lambda last, w: F.coalesce(F.last(value, ignorenulls=True).over(before(w)), last),
+    )

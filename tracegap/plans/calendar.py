@@ -1,0 +1,19 @@
+"""Where and when sessions took place."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracegap.keys import SESSION
+from tracegap.operators.ranking import first_per_group
+from tracegap.operators.skew import join_by_group
+
+
+def session_venues(calendar: DataFrame) -> DataFrame:
+    """The calendar row of each session whose circuit is known; the first, if it is listed twice."""
+    return first_per_group(calendar.where(F.col("circuit_id").isNotNull()), SESSION, ["session_id"])
+
+
+def with_circuit(rows: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``circuit_id``. Rows whose circuit is unknown stay only if ``how`` is ``"left"``."""
+    venues = session_venues(calendar).select(*SESSION, "circuit_id")
+    return join_by_group(rows, venues, SESSION, how)

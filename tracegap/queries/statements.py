@@ -1,0 +1,42 @@
+"""The plain SQL that states what the queries return.
+
+The statements are in DuckDB's dialect and run on views named after the input tables. They are
+written for clarity rather than scale, and the tests hold the Spark code to them. Two kinds of
+comment line let a file build on others:
+
+* ``-- uses: fastest_laps, pole_laps`` makes those results available as tables;
+* ``-- replacing: laps = land_laps`` computes everything with one result in place of a table.
+"""
+
+import re
+from functools import cache
+from pathlib import Path
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/*.sql")}
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is a file ``<name>.sql``."""
+    return name in _texts()
+
+
+def statement(name: str) -> str:
+    """The text of ``<name>.sql``, with all that it builds on as common table expressions."""
+    stand_ins = dict(entry.split(" = ") for entry in _header(name, "replacing"))
+    tables = {table: statement(other) for table, other in stand_ins.items()}
+    for used in _in_order_of_use(name):
+        tables.setdefault(used, _texts()[used])
+    definitions = ",\n".join(f"{table} AS (\n{text}\n)" for table, text in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def _header(name: str, word: str) -> list[str]:
+    lines = re.findall(rf"^-- {word}: (.+)$", _texts()[name], re.MULTILINE)
+    return [entry for line in lines for entry in line.split(", ")]
+
+
+def _in_order_of_use(name: str) -> list[str]:
+    return [*(table for used in _header(name, "uses") for table in _in_order_of_use(used)), name]
