@@ -5,4 +5,12 @@ racing analyses as DataFrame functions, ``sources`` reads and stores tables, ``j
 ``streaming`` keep stored tables current, and ``queries`` runs any of it on a folder of tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks travel with the job, so that executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

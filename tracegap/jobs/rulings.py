@@ -10,8 +10,8 @@ from tracegap.sources.archive import RawArchive
 from tracegap.sources.scratch import materialize
 
 
-def merge_rulings(rulings: DataFrame, archive: RawArchive) -> None:
-    """Apply a batch of rulings, rewriting only the sessions in which one decides a lap.
+def merge_rulings(rulings: DataFrame, archive: RawArchive) -> DataFrame:
+    """Apply a batch of rulings, rewriting and returning only the sessions where one decides a lap.
 
     Rulings that name no stored lap are set aside in ``archive.unmatched_rulings`` and tried again
     with every later batch, since their session may yet be landed.
@@ -27,3 +27,4 @@ def merge_rulings(rulings: DataFrame, archive: RawArchive) -> None:
     laps = archive.laps.read(sessions, archive.laps.stored_schema(sessions))
     archive.laps.write(materialize(apply_rulings(laps, decisions)))
     archive.unmatched_rulings.write(checked.where(F.col("matched").isNull()).drop("matched"))
+    return sessions

@@ -24,11 +24,12 @@ def build_marts(raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts) ->
     is stored in ``marts.held_back`` with the test. No session affects another.
     """
     laps, samples = staging.stage_laps(raw_laps), staging.stage_samples(raw_telemetry)
+    census = materialize(traces.lap_census(samples))
     badly_staged = _failing_sessions(
         "staging_failed",
         lap_id_not_null=checks.check_not_null(laps, ["lap_id"]),
         lap_id_unique=checks.check_unique(laps.select(*SESSION, "lap_id"), [*SESSION, "lap_id"]),
-        sample_values_not_null=checks.check_not_null(samples, traces.REQUIRED_IN_A_TRACE),
+        sample_values_not_null=census.where(F.col("stray_samples") > 0),
         sector_sums=quality.check_sector_sums(laps),
     )
     dimension = teams.driver_dimension(_without(laps, badly_staged))
@@ -37,7 +38,8 @@ def build_marts(raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts) ->
         team_not_null=checks.check_not_null(dimension, ["team"]),
         driver_code_unique=checks.check_unique(dimension, ENTRANT),
     )
-    comparison = LapComparison(_without(laps, badly_staged.unionByName(badly_named)), samples)
+    sound_laps = _without(laps, badly_staged.unionByName(badly_named))
+    comparison = LapComparison(sound_laps, samples, census)
     pairs = materialize(comparison.against_pole())
     unreconciled = _failing_sessions(
         "reconciliation_failed", final_delta=quality.check_final_delta(pairs)
@@ -46,7 +48,7 @@ def build_marts(raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts) ->
     compared = pairs.select(*SESSION).distinct().withColumn("outcome", F.lit(PUBLISHED))
     statuses = materialize(
         laps.select(*SESSION)
-        .union(samples.select(*SESSION))
+        .union(census.select(*SESSION))
         .distinct()
         .join(union_all([badly_staged, badly_named, unreconciled]), SESSION, "left")
         .join(compared, SESSION, "left")
@@ -57,17 +59,17 @@ def build_marts(raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts) ->
     marts.gaps.replace_all(_without(gaps.gap_fact(pairs), unreconciled))
     marts.drivers.write(_without(dimension, held_back))
     marts.held_back.write(held_back)
-    _expose_views(laps, samples, comparison, pairs)
+    _expose_views(laps, comparison, pairs)
     return statuses
 
 
 def build_marts_ungated(raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts) -> None:
     """Rebuild the marts from all sessions, and store the count of each test's violations."""
-    laps, samples = staging.stage_laps(raw_laps), staging.stage_samples(raw_telemetry)
-    pairs = materialize(LapComparison(laps, samples).against_pole())
+    comparison = LapComparison(staging.stage_laps(raw_laps), staging.stage_samples(raw_telemetry))
+    pairs = materialize(comparison.against_pole())
     marts.gaps.replace_all(gaps.gap_fact(pairs))
-    marts.drivers.write(teams.driver_dimension(laps))
-    marts.test_results.write(quality.quality_report(laps, samples, pairs))
+    marts.drivers.write(teams.driver_dimension(comparison.laps))
+    marts.test_results.write(quality.quality_report(comparison, pairs))
 
 
 def refresh_marts(archive: RawArchive, sessions: DataFrame, marts: Marts) -> None:
@@ -107,11 +109,10 @@ def _without(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     return join_by_group(rows, sessions.select(*SESSION), SESSION, "left_anti").select(*rows.columns)
 
 
-def _expose_views(
-    laps: DataFrame, samples: DataFrame, comparison: LapComparison, pairs: DataFrame
-) -> None:
+def _expose_views(laps: DataFrame, comparison: LapComparison, pairs: DataFrame) -> None:
     """Let the stages behind the marts be queried in SQL for the rest of the Spark session."""
     laps.createOrReplaceTempView("staged_laps")
-    staging.identify_samples(samples).createOrReplaceTempView("staged_telemetry")
+    telemetry = staging.identify_samples(comparison.samples, comparison.census)
+    telemetry.createOrReplaceTempView("staged_telemetry")
     comparison.grid().createOrReplaceTempView("telemetry_grid")
     gaps.delta_table(pairs).createOrReplaceTempView("delta_to_pole")

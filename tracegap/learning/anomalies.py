@@ -1,10 +1,12 @@
 """Finds the driver mistakes and sensor faults that fixed checks miss."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.functions.numeric import safe_ratio
+from tracegap.functions.numeric import clip, safe_ratio
 from tracegap.keys import LAP
+from tracegap.operators import running
+from tracegap.operators.series import Series
 from tracegap.operators.skew import join_by_group
 from tracegap.plans import traces
 from tracegap.plans.calendar import with_circuit
@@ -23,6 +25,11 @@ CHANNELS = {
     "rpm": ("rpm", 500.0),
 }
 
+# In a normal distribution, the 10th and 90th percentile lie this many standard deviations apart.
+DEVIATIONS_BETWEEN_DECILES = 2.56
+# Speed over usual speed is clipped to this range when a lap's pace is taken, to blunt spikes.
+PLAUSIBLE_PACE = (0.5, 1.4)
+
 # A lap is anomalous from this score on, and a single sample from this deviation on.
 ANOMALOUS_SCORE = 2.0
 ANOMALOUS_DEVIATION = 3.0
@@ -42,7 +49,9 @@ def anomalous_traces(laps: DataFrame, samples: DataFrame, calendar: DataFrame) -
     located = with_circuit(traces.trace_samples(samples), calendar).withColumn(
         "spot", F.floor(F.col("distance_m") / SPOT_M)
     )
-    scored = _score_laps(_deviations(join_by_group(located, _usual_trace(located), SPOT, "left")))
+    compared = _against_usual(join_by_group(located, _usual_trace(located), SPOT, "left"))
+    order = traces.trace_order("speed_kph")
+    scored = _score_laps(_level_speed(Series.of(compared, LAP, order, traces.lap_census(samples))))
     context = laps.groupBy(*LAP).agg(
         F.min("lap_time_seconds").alias("lap_time_seconds"),
         F.bool_or(F.col("compound").isin("INTERMEDIATE", "WET")).alias("on_rain_tyres"),
@@ -71,45 +80,62 @@ def _usual_trace(located: DataFrame) -> DataFrame:
     return spots.where(F.col("seen") >= MIN_SPOT_SAMPLES).drop("seen")
 
 
-def _deviations(samples: DataFrame) -> DataFrame:
-    """Add ``<channel>_deviation``, and ``slow_for_a_while``: the mildest of three in a row."""
-    trace = traces.in_trace_order("speed_kph")
-    pace = F.median(safe_ratio(F.col("speed_kph"), F.col("usual_speed")[1]))
-    deviations = {}
-    for name, (column, granted) in CHANNELS.items():
-        low, middle, high = (F.col(f"usual_{name}")[place] for place in range(3))
-        deviations[f"{name}_deviation"] = (F.col(column).cast("double") - middle) / (
-            (high - low) / 2.5 + granted
-        )
-    at_usual_pace = F.coalesce(safe_ratio(F.col("speed_kph"), F.col("pace_ratio")), "speed_kph")
+def _against_usual(samples: DataFrame) -> DataFrame:
+    """Replace the channels by ``<channel>_deviation``, keeping what is needed to level speed."""
+
+    def middle(name: str) -> Column:
+        return F.col(f"usual_{name}")[1]
+
+    def spread(name: str) -> Column:
+        usual, (_, granted) = F.col(f"usual_{name}"), CHANNELS[name]
+        return (usual[2] - usual[0]) / DEVIATIONS_BETWEEN_DECILES + granted
+
+    return samples.select(
+        *LAP,
+        "circuit_id",
+        *traces.trace_order("speed_kph"),
+        middle("speed").alias("usual_kph"),
+        spread("speed").alias("spread_kph"),
+        ((F.col("speed_kph") <= 0) & (F.col("throttle_pct") > 50)).alias("stands_on_throttle"),
+        *[
+            ((F.col(column).cast("double") - middle(name)) / spread(name)).alias(f"{name}_deviation")
+            for name, (column, _) in CHANNELS.items()
+        ],
+    )
+
+
+def _level_speed(series: Series) -> Series:
+    """Take the lap's pace out of ``speed_deviation``, and add how slow it stays for three samples."""
+    ratio = clip(safe_ratio(F.col("speed_kph"), F.col("usual_kph")), *PLAUSIBLE_PACE)
+    levelled = F.col("speed_kph") / F.coalesce("pace_ratio", F.lit(1.0))
     return (
-        samples.withColumn("pace_ratio", pace.over(Window.partitionBy(*LAP)))
-        .withColumn("speed_kph", at_usual_pace)
-        .withColumns(deviations)
-        .withColumn("slow_for_a_while", -F.max("speed_deviation").over(trace.rowsBetween(-1, 1)))
+        series.running(
+            ratio_sum=running.overall(F.sum, ratio),
+            ratios=running.overall(F.sum, ratio.isNotNull().cast("int")),
+        )
+        .with_columns(pace_ratio=safe_ratio(F.col("ratio_sum"), F.col("ratios")))
+        .with_columns(speed_deviation=(levelled - F.col("usual_kph")) / F.col("spread_kph"))
+        .running(earlier=running.previous("speed_deviation"), later=running.following("speed_deviation"))
+        .with_columns(slow_for_a_while=-F.greatest("earlier", "speed_deviation", "later"))
     )
 
 
-def _score_laps(samples: DataFrame) -> DataFrame:
+def _score_laps(series: Series) -> DataFrame:
     def verdict_on(name: str) -> Column:
         size = F.abs(f"{name}_deviation")
         score = F.pow(F.avg(size * size * size * size), 0.25)
         place = F.max_by("distance_m", size)
         found = F.struct(score.alias("score"), F.lit(name).alias("channel"), place.alias("at_m"))
-        return F.when(score.isNotNull(), found).alias(name)
+        return F.when(score.isNotNull(), found)
 
-    standing_on_throttle = (F.col("speed_kph") <= 0) & (F.col("throttle_pct") > 50)
-    return (
-        samples.groupBy(*LAP, "circuit_id")
-        .agg(
-            F.count("*").alias("samples"),
-            F.max("pace_ratio").alias("pace_ratio"),
-            F.max("slow_for_a_while").alias("slow_for_a_while"),
-            F.bool_or(standing_on_throttle).alias("contradicts_itself"),
-            *[verdict_on(name) for name in CHANNELS],
-        )
-        .withColumn("worst", F.greatest(*CHANNELS))
-    )
+    return series.aggregate(
+        "circuit_id",
+        samples=F.count("*"),
+        pace_ratio=F.max("pace_ratio"),
+        slow_for_a_while=F.max("slow_for_a_while"),
+        contradicts_itself=F.bool_or("stands_on_throttle"),
+        **{name: verdict_on(name) for name in CHANNELS},
+    ).withColumn("worst", F.greatest(*CHANNELS))
 
 
 def _finding() -> Column:

@@ -1,15 +1,14 @@
 """Forecasts a lap's time at the moment its first sector is done."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.functions.numeric import clip
 from tracegap.keys import LAP
 from tracegap.learning.linear import as_features, fit_linear
-from tracegap.operators.columns import complete_rows
 from tracegap.operators.ranking import exact_median
-from tracegap.operators.skew import join_by_group
+from tracegap.operators.skew import join_by_group, with_group_totals
 from tracegap.plans.calendar import with_circuit
 from tracegap.sources.scratch import materialize
 
@@ -42,8 +41,7 @@ def predict_lap_time(laps: DataFrame, calendar: DataFrame) -> DataFrame:
 def _usable_laps(laps: DataFrame) -> DataFrame:
     """The accurately timed laps that are listed exactly once."""
     return (
-        complete_rows(laps, LAP)
-        .withColumn("listings", F.count("*").over(Window.partitionBy(*LAP)))
+        with_group_totals(laps, LAP, listings=F.count("*"))
         .where((F.col("listings") == 1) & F.col("is_accurate"))
         .where((F.col("lap_time_seconds") > 0) & (F.col("sector1_seconds") > 0))
         .select(*LAP, "lap_time_seconds", "sector1_seconds", "compound", "tyre_life_laps")
@@ -53,18 +51,15 @@ def _usable_laps(laps: DataFrame) -> DataFrame:
 def _with_baseline(laps: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``baseline_seconds`` and the circuit's usual first sector, both from ``training`` only."""
     ratios = training.withColumn("ratio", F.col("lap_time_seconds") / F.col("sector1_seconds"))
-    located = ratios.where(F.col("circuit_id").isNotNull())
-    circuits = exact_median(located, ["circuit_id"], "ratio", 1e-5, "circuit_ratio").join(
-        located.groupBy("circuit_id").agg(
-            F.percentile_approx("sector1_seconds", 0.5).alias("usual_sector1_seconds")
-        ),
-        "circuit_id",
+    usual = ratios.groupBy("circuit_id").agg(
+        F.percentile_approx("sector1_seconds", 0.5).alias("usual_sector1_seconds")
     )
-    everywhere = ratios.withColumn("anywhere", F.col("ratio").isNotNull())
-    overall = exact_median(everywhere, ["anywhere"], "ratio", 1e-5, "ratio").select("ratio").scalar()
+    circuits = exact_median(ratios, ["circuit_id"], "ratio", "ratio").join(usual, "circuit_id")
+    pooled = exact_median(ratios.withColumn("pool", F.isnotnull("ratio")), ["pool"], "ratio", "ratio")
+    ratio = F.coalesce("ratio", pooled.select("ratio").scalar())
     return (
         join_by_group(laps, circuits, ["circuit_id"], "left")
-        .withColumn("baseline_seconds", F.col("sector1_seconds") * F.coalesce("circuit_ratio", overall))
+        .withColumn("baseline_seconds", F.col("sector1_seconds") * ratio)
         .where(F.col("baseline_seconds").isNotNull())
     )
 

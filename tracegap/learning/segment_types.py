@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.keys import SESSION
+from tracegap.operators.skew import join_by_group
 from tracegap.operators.solver import NotConvergedError
 from tracegap.plans import gaps
 from tracegap.plans.comparison import LapComparison, is_pole_driver, pair_with_baseline
@@ -33,6 +34,20 @@ def cluster_segment_types(comparison: LapComparison, types: int = 5) -> DataFram
     return assign_types(points, fit_centres(points, types))
 
 
+def team_loss_by_segment_type(fact: DataFrame, typed_segments: DataFrame) -> DataFrame:
+    """Each team's losses over a season in each type of stretch from ``cluster_segment_types``."""
+    segment, kind = [*SESSION, "segment_start_m"], ["segment_type", "centre_avg_kph", "centre_min_kph"]
+    return (
+        fact.where(F.col("team").isNotNull())
+        .groupBy(*segment, "team")
+        .agg(F.count("*").alias("segments"), F.sum("delta_change_seconds").alias("loss_seconds"))
+        .transform(join_by_group, typed_segments, segment)
+        .groupBy("season", "team", *kind)
+        .agg(F.sum("segments").alias("segments"), F.sum("loss_seconds").alias("loss_seconds"))
+        .withColumn("mean_loss_seconds", F.col("loss_seconds") / F.col("segments"))
+    )
+
+
 def fit_centres(points: DataFrame, types: int) -> list[Centre]:
     """Lloyd's iterations, until no cluster is empty and each centre is at its members' mean."""
     centres = _means_by(points, _speed_band(points, types))

@@ -4,12 +4,13 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracegap.keys import ENTRANT
 from tracegap.operators.columns import all_present
+from tracegap.operators.skew import with_group_totals
 from tracegap.plans import timing
 from tracegap.sources.schemas import REAL, fields
 
@@ -29,7 +30,7 @@ def track_evolution_fit(laps: DataFrame) -> DataFrame:
     Every variable is taken relative to its mean for the session and driver, which removes track,
     car and talent. Spark sums the cross products; only a 4 by 4 system per season is left.
     """
-    time, own_laps = F.col("lap_time_seconds"), Window.partitionBy(*ENTRANT)
+    time = F.col("lap_time_seconds")
     variables = {
         "hours": F.col("lap_start_time_seconds") / 3600,
         "tyre_laps": F.col("tyre_life_laps"),
@@ -37,13 +38,15 @@ def track_evolution_fit(laps: DataFrame) -> DataFrame:
         "on_hard": (F.col("compound") == "HARD").cast("double"),
         "target": 100 * F.log(time),
     }
-    centred = (
-        timing.timed_laps(laps)
-        .withColumn("best", F.min(time).over(own_laps))
+    push_laps = (
+        with_group_totals(timing.timed_laps(laps), ENTRANT, best=F.min(time))
         .where((time > 0) & (time <= PUSH_LAP_LIMIT * F.col("best")))
         .where(all_present(["lap_start_time_seconds", "tyre_life_laps"]))
         .where(F.col("compound").isin(DRY_COMPOUNDS))
-        .withColumns({name: x - F.avg(x).over(own_laps) for name, x in variables.items()})
+    )
+    means = {f"mean_{name}": F.avg(value) for name, value in variables.items()}
+    centred = with_group_totals(push_laps, ENTRANT, **means).withColumns(
+        {name: value - F.col(f"mean_{name}") for name, value in variables.items()}
     )
     moments = F.array(*[F.sum(F.col(a) * F.col(b)) for a, b in product(variables, repeat=2)])
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tracegap.functions.numeric import bucket_start, clip
 from tracegap.keys import LAP
 from tracegap.learning.linear import as_features, fit_probability
-from tracegap.operators.series import sample_number
+from tracegap.operators import running
 from tracegap.operators.skew import join_by_group
 from tracegap.plans import traces
 from tracegap.plans.calendar import with_circuit
@@ -25,23 +25,24 @@ def impute_drs(samples: DataFrame, calendar: DataFrame) -> DataFrame:
     which still carry the estimate at a circuit that was never seen. It is fitted on counts of
     situations, whose number does not grow with the number of samples.
     """
-    label = F.col("drs_open")
-    recorded = traces.trace_samples(samples).withColumn(
-        "drs_open", F.col("drs") >= traces.DRS_OPEN_CODE
-    )
+    labelled = {"drs_open": F.col("drs") >= traces.DRS_OPEN_CODE}
+    known = traces.trace_samples(samples).where(F.col("drs").isNotNull()).withColumns(labelled)
     situations = materialize(
-        _situate(recorded.where(label.isNotNull()), calendar)
-        .groupBy("season", "circuit_id", *_situation(), label)
+        _situate(known, calendar)
+        .groupBy("season", "circuit_id", *_situation(), "drs_open")
         .agg(F.count("*").alias("weight"))
     )
     held_out_season = F.lit(situations.agg(F.max("season")).first()[0])
     training = situations.where(F.col("season") < held_out_season)
 
-    wanted = recorded.withColumn("sample_index", sample_number(traces.in_trace_order())).where(
-        label.isNull() | (F.col("season") == held_out_season)
+    wanted = (
+        traces.trace_series(samples, "drs")
+        .running(sample_index=running.row_number())
+        .where(F.col("drs").isNull() | (F.col("season") == held_out_season))
+        .with_columns(**labelled)
     )
-    scored = _score(_situate(wanted, calendar), training)
-    return scored.select(*LAP, "sample_index", label, "open_probability")
+    scored = _score(_situate(wanted.rows(), calendar), training)
+    return scored.select(*LAP, "sample_index", "drs_open", "open_probability")
 
 
 def _situation() -> dict[str, Column]:

@@ -1,13 +1,22 @@
-"""The backward as-of join, composed from a union and a running window."""
+"""Joins by position: to the latest row so far, or to the nearest row on either side.
 
-from collections.abc import Callable, Sequence
+Both sides are united and sorted as one ``Series`` per key, and each left row picks its match from
+its neighbours. No pairs are formed, and a key may be of any size.
+
+Every left row stays, with nulls if nothing matches; null keys and positions never match. All added
+values come from the one matching row, so a null in it is not filled from another. The two sides
+may share no column names but those in ``by``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.operators import blocked
+from tracegap.operators import running
 from tracegap.operators.columns import complete_rows
-from tracegap.operators.series import series_window, so_far
+from tracegap.operators.ranking import first_per_group
+from tracegap.operators.series import Series
 
 
 def asof_join(
@@ -19,18 +28,56 @@ def asof_join(
     *,
     ties: Sequence[str] = (),
     strict: bool = False,
-    block: Callable[[Column], Column] | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each left row the right row with the greatest position at or below its own.
 
-    Every left row stays, with nulls if nothing matches; null keys and positions never match. All
-    added values come from the one matching row, so a null in it is not filled from an older row.
     Among right rows at one position, the last by the columns in ``ties`` wins (ascending, nulls
-    last). ``strict`` excludes equal positions. The sides may share no column names but ``by``.
+    last). ``strict`` excludes equal positions. ``sizes`` is passed on to ``Series.of``.
+    """
+    merged = _interleave(left, right, by, left_on, right_on, ties, strict, sizes)
+    return _matched(merged.running(_below=running.last_before("_offer")), F.col("_below"), left)
+
 
-    The cost is one sort of both sides, with no pairs. Where a key can be hot, pass ``block``, a
-    function that rounds a position down, and each key is worked on in blocks.
+def nearest_join(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_on: str,
+    right_on: str,
+    *,
+    within: float,
+    ties: Sequence[str],
+) -> DataFrame:
+    """Add to each left row the right row nearest to it, if that is at most ``within`` away.
+
+    Among equally near rows, the least by the columns in ``ties`` wins. These must not be null.
     """
+
+    def candidate(name: str) -> Column:
+        offer = F.col(name)
+        away = F.abs(F.col("_position") - offer[right_on])
+        ranked = F.struct(away, *[offer[tie] for tie in ties], offer.alias("offer"))
+        return F.when(away <= within, ranked)
+
+    one_per_position = first_per_group(right, [*by, right_on], ties)
+    merged = _interleave(left, one_per_position, by, left_on, right_on).running(
+        _below=running.last_before("_offer"), _above=running.first_after("_offer")
+    )
+    return _matched(merged, F.least(candidate("_below"), candidate("_above"))["offer"], left)
+
+
+def _interleave(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_on: str,
+    right_on: str,
+    ties: Sequence[str] = (),
+    strict: bool = False,
+    sizes: DataFrame | None = None,
+) -> Series:
+    """Both sides in the order of position, with each right row packed into ``_offer``."""
     added = [name for name in right.columns if name not in by]
     offers = complete_rows(right, [*by, right_on]).select(
         *by,
@@ -39,18 +86,14 @@ def asof_join(
         F.struct(*added).alias("_offer"),
     )
     requests = left.withColumns({"_position": F.col(left_on), "_goes_last": F.lit(not strict)})
-    merged = requests.unionByName(offers, allowMissingColumns=True)
     order = ["_position", "_goes_last", *[f"_offer.{name}" for name in ties]]
+    return Series.of(requests.unionByName(offers, allowMissingColumns=True), by, order, sizes)
+
 
-    if block is None:
-        latest = F.last("_offer", ignorenulls=True).over(so_far(series_window(by, order)))
-        matched = merged.withColumn("_match", latest)
-    else:
-        matched = blocked.over_blocks(
-            merged, by, order, block(F.col("_position")), _match=blocked.last_before("_offer", order)
-        )
+def _matched(merged: Series, match: Column, left: DataFrame) -> DataFrame:
     return (
-        matched.where(F.col("_offer").isNull())
-        .withColumn("_match", F.when(F.col("_position").isNotNull(), F.col("_match")))
+        merged.rows()
+        .where(F.col("_offer").isNull())
+        .withColumn("_match", F.when(F.col("_position").isNotNull(), match))
         .select(*left.columns, "_match.*")
     )

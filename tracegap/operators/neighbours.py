@@ -6,7 +6,6 @@ other pivots. That is repeated until a fresh division hardly improves the group'
 that fits one cell is searched exactly, in one pass.
 """
 
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -116,10 +115,14 @@ def _pull_of(pivot: Column) -> Column:
 def _search_cells(cells: DataFrame, group: str, k: int) -> DataFrame:
     group_type = cells.schema[group].dataType.simpleString()
     schema = f"{group} {group_type}, item string, match string, distance double"
-    return cells.groupBy(group, "cell").applyInPandas(partial(_search_cell, group, k), schema)
 
+    def search(cell: pd.DataFrame) -> pd.DataFrame:
+        return _search_cell(cell, group, k)
 
-def _search_cell(group: str, k: int, cell: pd.DataFrame) -> pd.DataFrame:
+    return cells.groupBy(group, "cell").applyInPandas(search, schema)
+
+
+def _search_cell(cell: pd.DataFrame, group: str, k: int) -> pd.DataFrame:
     cell = cell.sort_values("item")
     names, vectors = cell["item"].to_numpy(), np.stack(cell["vector"].to_numpy())
     k = min(k, len(cell) - 1)

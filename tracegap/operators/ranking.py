@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegap.functions.numeric import NOISE
-from tracegap.operators.series import number_runs, series_window, so_far, whole_series
+from tracegap.functions.windows import ordered_window, run_number
+from tracegap.operators import running
+from tracegap.operators.series import Series
 
 
 def first_per_group(
@@ -24,7 +26,7 @@ def first_per_group(
 def place_by_score(
     rows: DataFrame, keys: Sequence[str], score: Column, ties: Sequence[str]
 ) -> DataFrame:
-    """Add ``place``, from 1 for the highest score of each small group.
+    """Add ``place``, from 1 for the highest score of each group. Groups must be bounded.
 
     Scores that differ only by rounding count as equal and are ordered by ``ties``, so the order
     in which a sum was taken cannot decide a ranking.
@@ -32,48 +34,22 @@ def place_by_score(
     descending = Window.partitionBy(*keys).orderBy(F.col("_score").desc(), *ties)
     drops = F.lag("_score").over(descending) - F.col("_score") > NOISE
     return (
-        number_runs(rows.withColumn("_score", score), "_level", drops, descending)
-        .withColumn("place", F.row_number().over(series_window(keys, ["_level", *ties])))
+        rows.withColumn("_score", score)
+        .withColumn("_level", run_number(drops, descending))
+        .withColumn("place", F.row_number().over(ordered_window(keys, ["_level", *ties])))
         .drop("_score", "_level")
     )
 
 
-def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, resolution: float, name: str
-) -> DataFrame:
-    """One row per group with its exact median as ``name``; nulls are skipped.
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per group with the exact median of its values as ``name``; nulls are skipped.
 
-    The built-in median gathers a group's values in one buffer. Here a histogram with buckets
-    ``resolution`` wide finds the one or two buckets that hold the middle, and only their distinct
-    values are sorted. The resolution affects the cost, never the result. Keys must not be null.
+    The built-in median gathers a group's values in one buffer. This sorts them as a ``Series``.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_bucket", F.floor(F.col(value) / resolution))
-    )
-    rows_here, through, total = F.col("_rows"), F.col("_through"), F.col("_total")
-    holds_middle = (2 * through >= total) & (2 * (through - rows_here) <= total)
-
-    buckets = series_window(keys, ["_bucket"])
-    middle_buckets = (
-        counts.groupBy(*keys, "_bucket")
-        .agg(F.sum(rows_here).alias("_rows"))
-        .withColumns(
-            {
-                "_through": F.sum(rows_here).over(so_far(buckets)),
-                "_total": F.sum(rows_here).over(whole_series(buckets)),
-            }
-        )
-        .where(holds_middle)
-        .select(*keys, "_bucket", total, (through - rows_here).alias("_below"))
-    )
-    values = series_window([*keys, "_bucket"], [value])
+    values = rows.select(*keys, value).where(F.col(value).isNotNull())
     return (
-        counts.join(middle_buckets, [*keys, "_bucket"])
-        .withColumn("_through", F.col("_below") + F.sum(rows_here).over(so_far(values)))
-        .where(holds_middle)
-        .groupBy(*keys)
-        .agg(F.avg(value).alias(name))
+        Series.of(values, keys, [value])
+        .running(_place=running.row_number(), _size=running.series_size())
+        .where(F.abs(2 * F.col("_place") - F.col("_size") - 1) <= 1)
+        .finish(lambda middle: middle.groupBy(*keys).agg(F.avg(value).alias(name)))
     )

@@ -7,14 +7,17 @@ runs, so the samples are shuffled once and nothing is compared pairwise.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.functions.numeric import interpolate_linear
-from tracegap.operators.series import next_values, relative_to, series_window, whole_series
+from tracegap.functions.numeric import interpolate_linear, relative_to
+from tracegap.functions.windows import ordered_window
+from tracegap.operators import running
+from tracegap.operators.ranking import first_per_group
+from tracegap.operators.series import Series
 
 
 class Grid(ABC):
@@ -88,38 +91,33 @@ class AbsoluteGrid(Grid):
 
 @dataclass(frozen=True)
 class Resampler:
-    """How to resample a table of series.
+    """What to resample, and how.
 
-    ``keys`` identify a series, ``order`` sorts its samples and ``axis`` places them. Channels in
-    ``linear`` are interpolated between the anchor and the sample that follows it in series
-    order. Channels in ``hold`` keep the anchor's value, even a null.
+    ``axis`` places the samples. Channels in ``linear`` are interpolated between the anchor and
+    the sample that follows it in series order. Channels in ``hold`` keep the anchor's value, even
+    a null.
     """
 
-    keys: Sequence[str]
-    order: Sequence[str]
     axis: str
     linear: Sequence[str]
     hold: Sequence[str] = ()
 
-    def to_rows(self, samples: DataFrame, grid: Grid) -> DataFrame:
+    def to_rows(self, series: Series, grid: Grid) -> DataFrame:
         """One row per grid point that has an anchor.
 
         The row is the anchor's, plus ``grid_index`` and ``<channel>_at_grid`` for each linear
         channel.
         """
-        return (
-            self._runs(samples, grid)
-            .withColumn("grid_index", F.explode(F.sequence("_from", "_to")))
-            .withColumns(
-                {
-                    f"{name}_at_grid": self._value_at(name, F.col("grid_index"), grid)
-                    for name in self.linear
-                }
-            )
-            .select(*samples.columns, "grid_index", *[f"{name}_at_grid" for name in self.linear])
-        )
+        index = F.col("grid_index")
+        values = [self._value_at(name, index, grid).alias(f"{name}_at_grid") for name in self.linear]
+
+        def spread(runs: DataFrame) -> DataFrame:
+            points = runs.withColumn("grid_index", F.explode(F.sequence("_from", "_to")))
+            return points.select(*series.short.columns, index, *values)
+
+        return self._from_runs(series, grid, spread)
 
-    def to_arrays(self, samples: DataFrame, grid: Grid) -> DataFrame:
+    def to_arrays(self, series: Series, grid: Grid) -> DataFrame:
         """One row per series, with each channel as an array that is indexed by grid point.
 
         Entries before ``first_index`` have no anchor and are null. The grid bounds the size of
@@ -129,62 +127,62 @@ class Resampler:
 
         def interpolated(name: str) -> Column:
             indexes = F.sequence("_from", "_to")
-            return F.transform(indexes, lambda index: self._value_at(name, index, grid))
-
-        run = F.struct(
-            "_from",
-            *[interpolated(name).alias(name) for name in self.linear],
-            *[
-                F.array_repeat(name, F.col("_to") - F.col("_from") + 1).alias(name)
-                for name in self.hold
-            ],
-        )
+            return F.transform(indexes, lambda index: self._value_at(name, index, grid)).alias(name)
+
+        def held(name: str) -> Column:
+            return F.array_repeat(name, F.col("_to") - F.col("_from") + 1).alias(name)
+
+        run = F.struct("_from", *map(interpolated, self.linear), *map(held, self.hold))
         first_index = F.col("_runs")[0]["_from"]
         padding = F.array_repeat(F.lit(None), first_index)
-        return (
-            self._runs(samples, grid)
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list(run)).alias("_runs"))
-            .select(
-                *self.keys,
-                first_index.alias("first_index"),
-                *[
-                    F.concat(padding, F.flatten(F.col("_runs")[name])).alias(name)
-                    for name in (*self.linear, *self.hold)
-                ],
-            )
-        )
+        channels = [
+            F.concat(padding, F.flatten(F.col("_runs")[name])).alias(name)
+            for name in (*self.linear, *self.hold)
+        ]
+
+        def pack(runs: DataFrame) -> DataFrame:
+            packed = runs.groupBy(*series.keys).agg(F.sort_array(F.collect_list(run)).alias("_runs"))
+            return packed.select(*series.keys, first_index.alias("first_index"), *channels)
+
+        return self._from_runs(series, grid, pack)
 
-    def _runs(self, samples: DataFrame, grid: Grid) -> DataFrame:
-        """The samples that anchor at least one grid point, with the run ``_from`` to ``_to``."""
-        in_order = series_window(self.keys, self.order)
-        by_position = series_window(self.keys, ["_position", *self.order])
+    def _from_runs(
+        self, series: Series, grid: Grid, build: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Call ``build`` on the anchors, each with its run of grid points ``_from`` to ``_to``."""
         extent, position = F.col("_extent"), F.col("_position")
-        return (
-            samples.withColumns(
-                {
-                    "_extent": F.max(self.axis).over(whole_series(in_order)),
-                    **next_values([self.axis, *self.linear], in_order),
-                }
-            )
-            .withColumns(
-                {
-                    "_position": grid.locate(F.col(self.axis), extent),
-                    "_next_position": grid.locate(F.col(f"next_{self.axis}"), extent),
-                }
+        ahead = {f"_next_{name}": running.following(name) for name in (self.axis, *self.linear)}
+        candidates = (
+            series.running(_extent=running.overall(F.max, self.axis), **ahead)
+            .with_columns(
+                _position=grid.locate(F.col(self.axis), extent),
+                _next_position=grid.locate(F.col(f"_next_{self.axis}"), extent),
             )
             .where(position.isNotNull() & ~position.eqNullSafe(F.col("_next_position")))
-            .withColumn("_from", grid.first_index_from(position))
-            .withColumn("_to", F.least(F.lead("_from").over(by_position) - 1, grid.last_index()))
-            .where(F.col("_from") <= F.col("_to"))
-            .withColumns({"_from": F.col("_from").cast("int"), "_to": F.col("_to").cast("int")})
+            .with_columns(_from=grid.first_index_from(position))
         )
+        by_position = ["_position", *series.order]
+
+        def last_before_each_point(samples: DataFrame) -> DataFrame:
+            backwards = [F.desc_nulls_first(name) for name in by_position]
+            on_the_grid = samples.where(F.col("_from") <= grid.last_index())
+            return first_per_group(on_the_grid, [*series.keys, "_from"], backwards)
+
+        def build_from_runs(samples: DataFrame) -> DataFrame:
+            next_from = F.lead("_from").over(ordered_window(series.keys, by_position))
+            return build(
+                samples.withColumn("_to", F.least(next_from - 1, grid.last_index()))
+                .where(F.col("_from") <= F.col("_to"))
+                .withColumns({end: F.col(end).cast("int") for end in ("_from", "_to")})
+            )
+
+        return candidates.finish(build_from_runs, shorten=last_before_each_point)
 
     @staticmethod
     def _value_at(channel: str, index: Column, grid: Grid) -> Column:
         value, following = F.col(channel), F.col("_next_position")
         on_the_line = interpolate_linear(
-            grid.position(index), F.col("_position"), value, following, F.col(f"next_{channel}")
+            grid.position(index), F.col("_position"), value, following, F.col(f"_next_{channel}")
         )
         return F.when(following.isNotNull(), on_the_line).otherwise(grid.past_the_end(value))
 

@@ -1,59 +1,153 @@
-"""Window operators for short ordered series, such as the samples or segments of one lap.
+"""Ordered series of any length: a lap's samples, a session's field, a driver's career.
 
-Each series is sorted inside one task. For groups that grow with the data, use
-``tracegap.operators.blocked`` instead.
+A plain window sorts a whole group in one task. That is the cheapest way for nearly all series,
+and fatal for the odd one that holds a large part of the table: a stuck logger, a flood of copies,
+an open qualifier. ``Series`` counts first and treats the two kinds apart, with equal results.
+
+Short series get plain windows and are shuffled once. Long ones are sorted across the cluster and
+cut into blocks. Each block is summarized, a window over the summaries tells it what lies outside,
+and its rows are then windowed like a short series.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def series_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    """Each series in ascending order, nulls last."""
-    return Window.partitionBy(*keys).orderBy(*[F.col(name).asc_nulls_last() for name in order])
-
-
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame from the start of the series to the current row."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def before(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def whole_series(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows. Keeping the order lets it share a pass with ordered functions."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def sample_number(window: WindowSpec) -> Column:
-    """The position of each row in its series, from 1."""
-    return F.row_number().over(window).cast("long")
-
-
-def first_difference(value: str, window: WindowSpec) -> Column:
-    """The value minus that of the previous row; null on the first."""
-    return F.col(value) - F.lag(value).over(window)
-
-
-def next_values(columns: Sequence[str], window: WindowSpec) -> dict[str, Column]:
-    """``next_<column>`` for each column: its value on the following row, null on the last."""
-    return {f"next_{name}": F.lead(name).over(window) for name in columns}
-
-
-def relative_to(value: Column, extent: Column) -> Column:
-    """A position as a share of its series' extent; null unless the extent is positive."""
-    return F.when(extent > 0, value / extent)
+from tracegap.functions.windows import ascending, ordered_window
+from tracegap.operators.running import ROW, Running
+from tracegap.operators.skew import join_by_group
+from tracegap.sources.scratch import materialize
+
+# The Spark setting for the most rows that one window may hold, and its default.
+BLOCK_ROWS_SETTING = "spark.tracegap.series.blockRows"
+DEFAULT_BLOCK_ROWS = 100_000
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Series:
+    """A table of series, each identified by ``keys`` and sorted by ``order``, nulls last.
+
+    Null keys form series like any other value. ``long`` is None if all series are short.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    short: DataFrame
+    long: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sizes: DataFrame | None = None,
+    ) -> "Series":
+        """Count the series now and set the long ones apart.
+
+        A caller who already has ``sizes``, the keys with an approximate ``count``, saves the pass.
+        """
+        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+        key = F.struct(*keys).alias("_key")
+        long_keys = sizes.where(F.col("count") > block_rows).select(key)
+        if long_keys.count() == 0:
+            return cls(keys, order, rows)
+
+        keyed, long_keys = rows.select("*", key), materialize(long_keys)
+        short, long = (
+            join_by_group(keyed, long_keys, ["_key"], how).drop("_key")
+            for how in ("left_anti", "left_semi")
+        )
+        return cls(keys, order, short, _cut_into_blocks(long, keys, order, block_rows))
+
+    def running(self, **functions: Running) -> "Series":
+        """Add window functions from ``tracegap.operators.running`` as columns."""
+        window = ordered_window(self.keys, self.order)
+        return self._step(
+            lambda rows: rows.withColumns({name: f.local(window) for name, f in functions.items()}),
+            lambda rows: _block_by_block(rows, self.keys, functions),
+        )
+
+    def where(self, condition: Column) -> "Series":
+        """Keep the rows that satisfy a condition."""
+        return self._step(lambda rows: rows.where(condition))
+
+    def with_columns(self, **columns: Column) -> "Series":
+        """Add columns that are computed from the row alone."""
+        return self._step(lambda rows: rows.withColumns(columns))
+
+    def join(self, per_series: DataFrame, how: str = "inner") -> "Series":
+        """Join a table with one row per series.
+
+        Short series are about to be partitioned by their keys anyway, and hashing the other table
+        within those partitions spares them a sort.
+        """
+        return self._step(
+            lambda rows: rows.join(per_series.hint("shuffle_hash"), list(self.keys), how),
+            lambda rows: join_by_group(rows, per_series, self.keys, how),
+        )
+
+    def rows(self) -> DataFrame:
+        """The rows of all series."""
+        return self.finish(lambda rows: rows)
+
+    def aggregate(self, *also_by: str | Column, **measures: Column) -> DataFrame:
+        """One row per series, or per part of it that ``also_by`` tells apart."""
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return self.finish(lambda rows: rows.groupBy(*self.keys, *also_by).agg(*named))
+
+    def finish(self, step: Step, shorten: Step = lambda rows: rows) -> DataFrame:
+        """Apply a last step that works within each series, before the two kinds are united.
+
+        The short series are then still partitioned by their keys and need no further shuffle.
+        Long series first pass through ``shorten``.
+        """
+        if self.long is None:
+            return step(self.short)
+        return step(self.short).unionByName(step(shorten(self.long.drop(ROW, "_block"))))
+
+    def _step(self, for_short: Step, for_long: Step | None = None) -> "Series":
+        long = None if self.long is None else (for_long or for_short)(self.long)
+        return replace(self, short=for_short(self.short), long=long)
+
+
+def _cut_into_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int
+) -> DataFrame:
+    """Sort rows across the cluster, and note their order in ``ROW`` and their ``_block``.
+
+    A serial number lets the sort split even identical rows. Both numberings are written down at
+    once, since a retried task need not repeat them.
+    """
+    distinguished = materialize(rows.withColumn(ROW, F.monotonically_increasing_id()))
+    return materialize(
+        distinguished.orderBy(*ascending([*keys, *order, ROW]))
+        .withColumn(ROW, F.monotonically_increasing_id())
+        .withColumn("_block", F.struct(*keys, (F.col(ROW) - F.col(ROW) % block_rows).alias(ROW)))
+    )
 
 
-def number_runs(rows: DataFrame, name: str, starts_run: Column, window: WindowSpec) -> DataFrame:
-    """Add a counter that goes up by one on every row where ``starts_run`` holds."""
-    return (
-        rows.withColumn("_starts_run", starts_run)
-        .withColumn(name, F.count_if("_starts_run").over(so_far(window)))
-        .drop("_starts_run")
+def _block_by_block(
+    rows: DataFrame, keys: Sequence[str], functions: dict[str, Running]
+) -> DataFrame:
+    blocks = ordered_window([f"_block.{key}" for key in keys], [f"_block.{ROW}"])
+    inherited = (
+        rows.groupBy("_block")
+        .agg(*[f.summary().alias(name) for name, f in functions.items()])
+        .select(
+            "_block",
+            F.struct(*[f.inherit(F.col(name), blocks).alias(name) for name, f in functions.items()]),
+        )
+        .toDF("_block", "_inherited")
     )
+    block = ordered_window(["_block"], [ROW])
+    results = {
+        name: f.merge(f.local(block), F.col("_inherited")[name], block)
+        for name, f in functions.items()
+    }
+    return rows.join(inherited, "_block").withColumns(results).drop("_inherited")

@@ -5,26 +5,23 @@ between, which holds while its slope stays inside a cone that those points narro
 points are the shortest chain of links (Imai and Iri, 1986), found by breadth-first search.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from tracegap.operators.series import series_window, whole_series
+from tracegap.operators import running
+from tracegap.operators.series import Series
 
 # Longer series are thinned in pieces of this many points, each keeping its own ends.
 PIECE_POINTS = 4096
 
 
-def simplify_series(
-    points: DataFrame, keys: Sequence[str], x: str, y: str, tolerance: float
-) -> DataFrame:
+def simplify_series(series: Series, x: str, y: str, tolerance: float) -> DataFrame:
     """Keep the ends of each series and the points needed to interpolate ``y`` for all others.
 
-    ``x`` is unique within a series. ``series_points`` counts a series' points before thinning.
+    ``x`` strictly increases along a series. ``series_points`` counts its points before thinning.
     """
 
     @F.pandas_udf(ArrayType(IntegerType()))
@@ -33,20 +30,14 @@ def simplify_series(
         keep = _fewest_points(np.concatenate(list(xs)), np.concatenate(list(ys)), lengths, tolerance)
         return pd.Series([np.flatnonzero(part) for part in np.split(keep, lengths.cumsum()[:-1])])
 
-    series = series_window(keys, [x])
+    piece = F.floor((F.col("_number") - 1) / PIECE_POINTS).alias("_piece")
     return (
-        points.withColumns(
-            {
-                "_piece": F.floor((F.row_number().over(series) - 1) / PIECE_POINTS),
-                "series_points": F.count("*").over(whole_series(series)),
-            }
-        )
-        .groupBy(*keys, "series_points", "_piece")
-        .agg(F.sort_array(F.collect_list(F.struct(x, y))).alias("_points"))
+        series.running(_number=running.row_number(), series_points=running.series_size())
+        .aggregate("series_points", piece, _points=F.sort_array(F.collect_list(F.struct(x, y))))
         .withColumn("_kept", kept_places(f"_points.{x}", f"_points.{y}"))
         .withColumn("_place", F.explode_outer("_kept"))
         .withColumn("_point", F.get("_points", "_place"))
-        .select(*keys, "_point.*", "series_points")
+        .select(*series.keys, "_point.*", "series_points")
     )
 
 

@@ -1,11 +1,13 @@
-"""Compact views of the whole telemetry archive: speed quantiles, counts and thinned traces."""
+"""Compact views of the whole archive: speed quantiles, counts, fingerprints and thinned traces."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.functions.numeric import bucket_start
 from tracegap.keys import LAP, SESSION
-from tracegap.operators.columns import all_present
+from tracegap.operators import running
+from tracegap.operators.columns import all_present, union_all
+from tracegap.operators.fingerprint import fingerprint_groups
 from tracegap.operators.simplify import simplify_series
 from tracegap.plans import traces
 from tracegap.plans.calendar import with_circuit
@@ -55,16 +57,23 @@ def estimate_counts(sketches: DataFrame) -> DataFrame:
     return seasons.unionByName(sketches.agg(F.lit("all").alias("scope"), *totals)).fillna(0)
 
 
+def session_fingerprints(raw_laps: DataFrame, raw_telemetry: DataFrame) -> DataFrame:
+    """A fingerprint of each session in each raw table, to show that a rerun stored the same rows."""
+    return union_all(
+        fingerprint_groups(rows, SESSION).select(F.lit(kind).alias("kind"), "*")
+        for kind, rows in {"laps": raw_laps, "telemetry": raw_telemetry}.items()
+    )
+
+
 def thin_traces(samples: DataFrame, tolerance_m: float = 2.0) -> DataFrame:
     """The fewest points of each trace from which its distance can be rebuilt within a tolerance.
 
     Of several samples at one time, the one with the greatest distance is the point.
     """
-    next_time = F.lead("elapsed_seconds").over(traces.in_trace_order("distance_m"))
     points = (
-        traces.trace_samples(samples)
-        .withColumn("superseded", next_time.eqNullSafe(F.col("elapsed_seconds")))
-        .where(~F.col("superseded"))
+        traces.trace_series(samples, "distance_m")
+        .running(next_seconds=running.following("elapsed_seconds"))
+        .where(~F.col("next_seconds").eqNullSafe(F.col("elapsed_seconds")))
     )
-    thinned = simplify_series(points, LAP, "elapsed_seconds", "distance_m", tolerance_m)
+    thinned = simplify_series(points, "elapsed_seconds", "distance_m", tolerance_m)
     return thinned.withColumnRenamed("series_points", "trace_points")

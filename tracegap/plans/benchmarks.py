@@ -45,8 +45,7 @@ def pole_to_previous_pole(
 ) -> DataFrame:
     """Each pole lap against the one before it at the same circuit, point by point.
 
-    A few circuits host most sessions, so predecessors are found a day at a time, and on the
-    calendar alone; the traces are joined on afterwards.
+    Predecessors are found on the calendar alone, and the traces are joined on afterwards.
     """
     lap = F.struct("driver_code", "first_index", "elapsed_seconds", "speed_kph")
     dated = session_venues(calendar).where(F.col("starts_at").isNotNull())
@@ -67,7 +66,6 @@ def pole_to_previous_pole(
         "previous_starts_at",
         ties=["previous_session_id"],
         strict=True,
-        block=lambda moment: moment.cast("date"),
     ).select("session_id", "previous_session_id")
     both = join_by_group(
         poles.join(succession, "session_id"), earlier.drop("circuit_id"), ["previous_session_id"]

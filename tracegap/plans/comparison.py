@@ -24,15 +24,15 @@ from tracegap.functions.aggregates import steady_mean
 from tracegap.functions.text import composite_key
 from tracegap.keys import ENTRANT, LAP, SESSION
 from tracegap.operators.resample import RelativeGrid, Resampler
+from tracegap.operators.series import Series
 from tracegap.operators.skew import attach_baseline, join_by_group, with_group_totals
 from tracegap.plans import timing, traces
+from tracegap.sources.scratch import materialize
 
 GRID_STEPS = 500
 
-TIME_AND_SPEED = Resampler(
-    LAP, traces.trace_order("speed_kph"), "distance_m", ["elapsed_seconds"], hold=["speed_kph"]
-)
-TIME_ONLY = Resampler(LAP, traces.trace_order("distance_m"), "distance_m", ["elapsed_seconds"])
+TIME_AND_SPEED = Resampler("distance_m", linear=["elapsed_seconds"], hold=["speed_kph"])
+TIME_ONLY = Resampler("distance_m", linear=["elapsed_seconds"])
 
 
 def is_pole_driver() -> Column:
@@ -40,13 +40,24 @@ def is_pole_driver() -> Column:
     return F.col("driver_code") == F.col("pole_code")
 
 
-def pair_with_baseline(profiles: DataFrame, group: Sequence[str], is_baseline: Column) -> DataFrame:
+def with_roster(arrays: DataFrame, roster: DataFrame) -> DataFrame:
+    """Turn resampled arrays into profiles.
+
+    The arrays are already partitioned by lap, so the roster goes to them. Spark underrates the
+    size of arrays and might otherwise broadcast them.
+    """
+    return arrays.join(roster.hint("shuffle_hash"), LAP)
+
+
+def pair_with_baseline(
+    profiles: DataFrame, group: Sequence[str], is_baseline: Column, also: Sequence[str] = ()
+) -> DataFrame:
     """Turn profiles into pairs. ``field_size`` must tell how many profiles their group has.
 
     ``first_index`` becomes the first grid point that both laps of the pair have. Groups without a
-    baseline drop out.
+    baseline drop out. ``also`` names further columns to take from the baseline.
     """
-    shared = ["first_index", "elapsed_seconds", "speed_kph"]
+    shared = ["first_index", "elapsed_seconds", "speed_kph", *also]
     return (
         attach_baseline(
             profiles,
@@ -63,27 +74,34 @@ def pair_with_baseline(profiles: DataFrame, group: Sequence[str], is_baseline: C
 
 
 class LapComparison:
-    """The rosters, profiles and pairs of any number of sessions. Everything here is lazy."""
+    """The rosters, profiles and pairs of any number of sessions."""
+
+    def __init__(self, laps: DataFrame, samples: DataFrame, census: DataFrame | None = None):
+        """Takes staged laps and staged samples, which may be those of all laps.
 
-    def __init__(self, laps: DataFrame, samples: DataFrame):
-        """Takes staged laps and staged samples, which may be those of all laps."""
+        The samples' ``lap_census`` is taken now, unless it is given. All else is lazy.
+        """
         self.laps = laps
-        self.samples = traces.trace_samples(samples)
+        self.samples = samples
+        self.census = materialize(traces.lap_census(samples)) if census is None else census
+
+    def all_series(self, channels: Resampler = TIME_AND_SPEED) -> Series:
+        """All traces, with the channels that a resampler needs."""
+        return traces.trace_series(self.samples, [channels.axis, *channels.hold][-1], self.census)
+
+    def best_series(self, channels: Resampler = TIME_AND_SPEED) -> Series:
+        """The trace of each driver's fastest lap. If it has none, no slower lap stands in."""
+        return self.all_series(channels).join(self.best_times, "left_semi")
 
     @cached_property
     def best_times(self) -> DataFrame:
         """Each driver's fastest lap, with their team."""
         return timing.best_times(self.laps)
 
-    @cached_property
-    def best_samples(self) -> DataFrame:
-        """The samples of each driver's fastest lap. If it has none, no slower lap stands in."""
-        return traces.join_per_lap(self.samples, self.best_times, "left_semi")
-
     @cached_property
     def trace_lengths(self) -> DataFrame:
-        """Every trace's greatest distance, ``lap_distance_m``. No sample is shuffled for it."""
-        return self.samples.groupBy(*LAP).agg(F.max("distance_m").alias("lap_distance_m"))
+        """Every trace's greatest distance."""
+        return self.census.select(*LAP, "lap_distance_m").where(F.isnotnull("lap_distance_m"))
 
     @cached_property
     def best_traces(self) -> DataFrame:
@@ -111,7 +129,7 @@ class LapComparison:
         """The best traces with one row per grid point: time interpolated, speed held."""
         grid = RelativeGrid(steps)
         position = grid.position(F.col("grid_index"))
-        scaled = traces.join_per_lap(self.samples, self.roster.select(*LAP, "nominal_length_m"))
+        scaled = self.all_series().join(self.roster.select(*LAP, "nominal_length_m"))
         return TIME_AND_SPEED.to_rows(scaled, grid).select(
             composite_key(*ENTRANT, "grid_index").alias("grid_point_id"),
             "driver_code",
@@ -130,8 +148,8 @@ class LapComparison:
         roster: DataFrame | None = None,
     ) -> DataFrame:
         """The profiles of the best traces. Pass a changed ``roster`` to add columns or filter."""
-        arrays = channels.to_arrays(self.best_samples, RelativeGrid(steps))
-        return traces.join_per_lap(arrays, self.roster if roster is None else roster)
+        arrays = channels.to_arrays(self.best_series(channels), RelativeGrid(steps))
+        return with_roster(arrays, self.roster if roster is None else roster)
 
     def against_pole(
         self,
@@ -145,8 +163,8 @@ class LapComparison:
     def pole_profiles(self, steps: int = GRID_STEPS) -> DataFrame:
         """The profile of each session's pole driver. Only those laps are resampled."""
         poles = self.roster.where(is_pole_driver())
-        samples = traces.join_per_lap(self.samples, poles, "left_semi")
-        return traces.join_per_lap(TIME_AND_SPEED.to_arrays(samples, RelativeGrid(steps)), poles)
+        samples = self.all_series().join(poles, "left_semi")
+        return with_roster(TIME_AND_SPEED.to_arrays(samples, RelativeGrid(steps)), poles)
 
     def against_team_leader(self, steps: int = GRID_STEPS) -> DataFrame:
         """Each best trace paired with that of the team's fastest driver, ``leader_code``."""
@@ -164,12 +182,10 @@ class LapComparison:
         """Every trace, flagged by ``is_best_trace``, paired with the pole driver's best."""
         best = self.best_times.select(*LAP, F.lit(True).alias("is_best_trace"))
         flagged = self.trace_lengths.join(best, LAP, "left").fillna({"is_best_trace": False})
-        fields = self.trace_lengths.groupBy(*SESSION).agg(
-            F.count("lap_distance_m").alias("field_size")
-        )
+        fields = self.trace_lengths.groupBy(*SESSION).agg(F.count("*").alias("field_size"))
         sessions = self.sessions.drop("field_size").join(fields, SESSION)
-        profiles = traces.join_per_lap(
-            TIME_AND_SPEED.to_arrays(self.samples, RelativeGrid(steps)),
+        profiles = with_roster(
+            TIME_AND_SPEED.to_arrays(self.all_series(), RelativeGrid(steps)),
             join_by_group(flagged, sessions, SESSION),
         )
         return pair_with_baseline(profiles, SESSION, is_pole_driver() & F.col("is_best_trace"))

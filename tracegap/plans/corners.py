@@ -1,29 +1,31 @@
 """Gaps and car states at named corners, and the braking points that lead into them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tracegap.functions.aggregates import value_at_last
 from tracegap.functions.numeric import NOISE
 from tracegap.keys import ENTRANT, LAP, SESSION
-from tracegap.operators.asof import asof_join
+from tracegap.operators.asof import asof_join, nearest_join
 from tracegap.operators.ranking import place_by_score
-from tracegap.operators.skew import SHARD, attach_baseline, join_by_group
+from tracegap.operators.skew import SHARD, join_by_group
 from tracegap.plans import gaps, traces
 from tracegap.plans.calendar import with_circuit
 from tracegap.plans.comparison import LapComparison, is_pole_driver
+from tracegap.sources.scratch import materialize
 
 CORNER = ["corner_id", "circuit_id", "corner_number", "corner_name"]
 
 
-def corner_gaps(comparison: LapComparison, calendar: DataFrame, corners: DataFrame) -> DataFrame:
-    """Each driver's loss and minimum speed against the pole in every corner of the circuit.
+def _points_by_corner(
+    comparison: LapComparison, calendar: DataFrame, corners: DataFrame
+) -> GroupedData:
+    """The deltas to the pole, grouped by driver and corner. Corners may share grid points.
 
-    A grid point counts in all corners that contain it. Each pair carries its track's short list
-    of corners, so the points are never joined or shuffled.
+    Each pair carries its track's short list of corners, so the points are never joined or shuffled.
     """
     tracks = corners.groupBy("circuit_id").agg(
-        F.collect_list(F.struct(*CORNER, "entry_m", "exit_m")).alias("track")
+        F.collect_list(F.struct(*CORNER, "entry_m", "apex_m", "exit_m")).alias("track")
     )
     roster = join_by_group(with_circuit(comparison.roster, calendar), tracks, ["circuit_id"])
     pairs = comparison.against_pole(roster=roster.drop("circuit_id"))
@@ -32,6 +34,13 @@ def corner_gaps(comparison: LapComparison, calendar: DataFrame, corners: DataFra
         gaps.delta_points(pairs.select("*", F.inline("track")).drop("track"))
         .where((F.col("entry_m") <= metres) & (metres < F.col("exit_m")))
         .groupBy(*ENTRANT, SHARD, *CORNER)
+    )
+
+
+def corner_gaps(comparison: LapComparison, calendar: DataFrame, corners: DataFrame) -> DataFrame:
+    """Each driver's loss and minimum speed against the pole in every corner of the circuit."""
+    return (
+        _points_by_corner(comparison, calendar, corners)
         .agg(
             F.count("*").alias("grid_points"),
             gaps.total_change(),
@@ -43,6 +52,20 @@ def corner_gaps(comparison: LapComparison, calendar: DataFrame, corners: DataFra
     )
 
 
+def corner_phase_gaps(
+    comparison: LapComparison, calendar: DataFrame, corners: DataFrame
+) -> DataFrame:
+    """Each corner's loss split at its apex, which tells late braking from a good exit."""
+    change, on_the_way_in = F.col("delta_change_seconds"), F.col("nominal_distance_m") < F.col("apex_m")
+    phases = {"entry_change_seconds": on_the_way_in, "exit_change_seconds": ~on_the_way_in}
+    return (
+        _points_by_corner(comparison, calendar, corners.where(F.col("apex_m").isNotNull()))
+        .agg(*[F.sum(F.when(phase, change)).alias(name) for name, phase in phases.items()])
+        .fillna(0.0, list(phases))
+        .drop(SHARD)
+    )
+
+
 def recurring_corner_losses(per_corner: DataFrame, top: int = 3) -> DataFrame:
     """From ``corner_gaps``, the corners of each circuit where a driver loses most on average."""
     change = F.col("delta_change_seconds")
@@ -67,53 +90,48 @@ def apex_samples(samples: DataFrame, calendar: DataFrame, corners: DataFrame) ->
     """The car's last recorded state at or before every apex, for every trace."""
     state = ["distance_m", "elapsed_seconds", "speed_kph", "throttle_pct", "gear"]
     order = traces.trace_order("gear")
+    census = materialize(traces.lap_census(traces.trace_samples(samples)))
+    apexes = join_by_group(with_circuit(census, calendar), corners, ["circuit_id"]).select(
+        *LAP, "corner_id", "apex_m"
+    )
     recorded = traces.trace_samples(samples).select(*LAP, *order)
-    apexes = join_by_group(
-        with_circuit(recorded.select(*LAP).distinct(), calendar), corners, ["circuit_id"]
-    ).select(*LAP, "corner_id", "apex_m")
-    matched = asof_join(apexes, recorded, LAP, "apex_m", "distance_m", ties=order)
+    matched = asof_join(apexes, recorded, LAP, "apex_m", "distance_m", ties=order, sizes=census)
     return matched.select(*apexes.columns, *state)
 
 
 def braking_points_to_pole(comparison: LapComparison, reach: float = 0.02) -> DataFrame:
     """How much later than the pole sitter each driver brakes, zone by zone.
 
-    A zone is matched with the pole lap's nearest one, up to ``reach`` of a lap away. Zones travel
-    as one short list per lap, so a large field needs no join on its session.
+    A zone is matched with the pole lap's nearest one, up to ``reach`` of a lap away.
     """
-    zone = F.struct("zone_number", "start_m", "entry_speed_kph")
-    zones = (
-        traces.braking_zones(comparison.best_samples)
-        .groupBy(*LAP)
-        .agg(F.collect_list(zone).alias("zones"))
+    roster = comparison.roster.select(*LAP, "lap_distance_m", is_pole_driver().alias("is_pole"))
+    best = traces.trace_series(comparison.samples, "is_braking", comparison.census).join(
+        comparison.best_times, "left_semi"
+    )
+    zones = materialize(
+        traces.braking_zones(best)
+        .join(roster, LAP)
+        .withColumn("relative_position", F.col("start_m") / F.col("lap_distance_m"))
     )
-    laps = attach_baseline(
-        comparison.roster.join(zones, LAP, "left"),
+    measures = ["relative_position", "zone_number", "entry_speed_kph", "lap_distance_m"]
+    pole_zones = zones.where("is_pole").select(
+        *SESSION, *[F.col(name).alias(f"pole_{name}") for name in measures]
+    )
+    matched = nearest_join(
+        zones.where(~F.col("is_pole")),
+        pole_zones,
         SESSION,
-        member=["driver_code"],
-        is_baseline=is_pole_driver(),
-        columns=["zones", "lap_distance_m"],
-        group_size=F.col("field_size"),
+        "relative_position",
+        "pole_relative_position",
+        within=reach,
+        ties=["pole_zone_number"],
     )
-    position = F.col("start_m") / F.col("lap_distance_m")
-    pole_length = F.col("baseline_lap_distance_m")
-
-    def compared_with(pole: Column) -> Column:
-        offset = position - pole["start_m"] / pole_length
-        return F.when(
-            F.abs(offset) <= reach,
-            F.struct(
-                F.abs(offset).alias("away"),
-                pole["zone_number"].alias("pole_zone_number"),
-                (offset * pole_length).alias("later_by_m"),
-                (F.col("entry_speed_kph") - pole["entry_speed_kph"]).alias("entry_speed_delta_kph"),
-            ),
-        )
-
-    return (
-        laps.where(~is_pole_driver())
-        .select("*", F.inline("zones"))
-        .withColumn("nearest", F.array_min(F.transform("baseline_zones", compared_with)))
-        .select(*ENTRANT, "zone_number", position.alias("relative_position"), "nearest.*")
-        .drop("away")
+    offset = F.col("relative_position") - F.col("pole_relative_position")
+    return matched.select(
+        *ENTRANT,
+        "zone_number",
+        "relative_position",
+        "pole_zone_number",
+        (offset * F.col("pole_lap_distance_m")).alias("later_by_m"),
+        (F.col("entry_speed_kph") - F.col("pole_entry_speed_kph")).alias("entry_speed_delta_kph"),
     )

@@ -4,22 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.keys import ENTRANT, SESSION
-from tracegap.operators import blocked
+from tracegap.operators import running
 from tracegap.operators.ranking import exact_median
+from tracegap.operators.series import Series
 from tracegap.operators.skew import join_by_group
 from tracegap.plans import timing
 from tracegap.sources.scratch import materialize
 
 DRIVER_SEASON = ["season", "driver_code"]
-ROUNDS_PER_BLOCK = 1024
 
 
 def season_form(laps: DataFrame, recent: int = 5) -> DataFrame:
-    """Per appearance: the gap, its mean over the ``recent`` last, poles so far and the median.
-
-    A test driver can take part in a large share of all sessions, so no step sorts a driver's
-    whole season in one task.
-    """
+    """Per appearance: the gap, its mean over the ``recent`` last, poles so far and the median."""
     fastest = F.col("pole_lap_time_seconds")
     gaps = materialize(
         join_by_group(timing.best_times(laps), timing.session_poles(laps), SESSION)
@@ -28,27 +24,18 @@ def season_form(laps: DataFrame, recent: int = 5) -> DataFrame:
         .withColumn("gap_pct", 100 * F.col("total_gap_seconds") / fastest)
         .select(*ENTRANT, "is_pole_sitter", "gap_pct")
     )
-    numbered = blocked.over_blocks(
-        gaps,
-        DRIVER_SEASON,
-        ["round_number", "session_name"],
-        block=F.floor(F.col("round_number") / ROUNDS_PER_BLOCK),
-        appearance=blocked.row_number(),
-        poles_so_far=blocked.count_so_far(F.col("is_pole_sitter")),
-    )
-    counts_towards = F.sequence("appearance", F.col("appearance") + recent - 1)
-    recent_means = (
-        numbered.withColumn("appearance", F.explode(counts_towards))
-        .groupBy(*DRIVER_SEASON, "appearance")
-        .agg(F.avg("gap_pct").alias("recent_gap_pct"))
+    appearances = Series.of(gaps, DRIVER_SEASON, ["round_number", "session_name"]).running(
+        appearance=running.row_number(),
+        latest=running.trailing("gap_pct", recent),
+        poles_so_far=running.count_so_far(F.col("is_pole_sitter")),
     )
-    medians = exact_median(gaps, DRIVER_SEASON, "gap_pct", 0.001, "season_median_gap_pct")
-    with_recent = numbered.join(recent_means, [*DRIVER_SEASON, "appearance"])
-    return join_by_group(with_recent, medians, DRIVER_SEASON).select(
+    medians = exact_median(gaps, DRIVER_SEASON, "gap_pct", "season_median_gap_pct")
+    recent_total = F.aggregate("latest", F.lit(0.0), lambda total, gap: total + gap)
+    return join_by_group(appearances.rows(), medians, DRIVER_SEASON).select(
         *ENTRANT,
         F.col("appearance").cast("int"),
         "gap_pct",
-        "recent_gap_pct",
+        (recent_total / F.size("latest")).alias("recent_gap_pct"),
         "poles_so_far",
         "season_median_gap_pct",
     )

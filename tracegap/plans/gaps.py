@@ -67,6 +67,18 @@ def delta_table(pairs: DataFrame) -> DataFrame:
     return points.select(key, "*").drop("first_index", "nominal_length_m")
 
 
+def baseline_trace(comparison: LapComparison) -> DataFrame:
+    """The lap that a session's deltas are measured against, with one row per grid point."""
+    points = F.posexplode("elapsed_seconds").alias("grid_index", "pole_elapsed_seconds")
+    return (
+        comparison.pole_profiles()
+        .select(*ENTRANT, points, "speed_kph")
+        .where(F.col("pole_elapsed_seconds").isNotNull())
+        .withColumn("pole_speed_kph", F.get("speed_kph", "grid_index"))
+        .drop("speed_kph")
+    )
+
+
 def total_change() -> Column:
     """The time lost over a group of grid points. A lap's first point has no change."""
     return F.sum(F.coalesce("delta_change_seconds", F.lit(0.0))).alias("delta_change_seconds")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tracegap.functions.numeric import NOISE
+from tracegap.functions.windows import next_values, ordered_window, run_number
 from tracegap.keys import ENTRANT
 from tracegap.operators.ranking import place_by_score
-from tracegap.operators.series import next_values, number_runs, series_window
 
 # The pole lap's mean speed in a segment, in km/h, below which it is slow or medium.
 SLOW_BELOW_KPH = 120
@@ -16,7 +16,7 @@ _SEGMENT = ["segment_start_m", "delta_change_seconds", "min_speed_kph"]
 
 
 def _along_the_lap() -> WindowSpec:
-    return series_window(ENTRANT, ["segment_start_m"])
+    return ordered_window(ENTRANT, ["segment_start_m"])
 
 
 def lap_turning_point(fact: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def loss_stretches(fact: DataFrame) -> DataFrame:
     after_a_break = ~F.lag("segment_end_m").over(lap).eqNullSafe(F.col("segment_start_m"))
     stretches = (
         fact.where(F.col("delta_change_seconds") > NOISE)
-        .transform(number_runs, "stretch", after_a_break, lap)
+        .withColumn("stretch", run_number(after_a_break, lap))
         .groupBy(*ENTRANT, "stretch")
         .agg(
             F.min("segment_start_m").alias("start_m"),

@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from math import lcm
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.functions.aggregates import correlation, root_mean_square, steady_mean, value_range
-from tracegap.functions.numeric import NOISE, safe_ratio
+from tracegap.functions.numeric import NOISE, interpolate_linear, safe_ratio
 from tracegap.keys import ENTRANT, LAP, SESSION
-from tracegap.operators.resample import AbsoluteGrid, RelativeGrid
+from tracegap.operators.resample import AbsoluteGrid, RelativeGrid, Resampler
+from tracegap.operators.series import Series
 from tracegap.operators.skew import SHARD, join_by_group
 from tracegap.operators.warping import warping_cost
-from tracegap.plans import gaps, timing, traces
+from tracegap.plans import gaps, timing
 from tracegap.plans.calendar import with_circuit
 from tracegap.plans.comparison import (
     GRID_STEPS,
@@ -21,13 +22,14 @@ from tracegap.plans.comparison import (
     LapComparison,
     is_pole_driver,
     pair_with_baseline,
+    with_roster,
 )
 
 METRE_GRID = AbsoluteGrid(step=10, end="shortest_length_m")
 
 
-def _samples_for_metre_grid(comparison: LapComparison) -> DataFrame:
-    return traces.join_per_lap(comparison.samples, comparison.roster.select(*LAP, METRE_GRID.end))
+def _up_to_the_shortest(comparison: LapComparison, channels: Resampler) -> Series:
+    return comparison.all_series(channels).join(comparison.roster.select(*LAP, METRE_GRID.end))
 
 
 def resample_absolute(comparison: LapComparison) -> DataFrame:
@@ -36,7 +38,7 @@ def resample_absolute(comparison: LapComparison) -> DataFrame:
     Distance drift biases this grid, so no mart uses it. ``reconciliation_bias`` measures how much.
     """
     return (
-        TIME_AND_SPEED.to_rows(_samples_for_metre_grid(comparison), METRE_GRID)
+        TIME_AND_SPEED.to_rows(_up_to_the_shortest(comparison, TIME_AND_SPEED), METRE_GRID)
         .where(F.col("elapsed_seconds_at_grid").isNotNull())
         .select(
             *ENTRANT,
@@ -49,8 +51,8 @@ def resample_absolute(comparison: LapComparison) -> DataFrame:
 
 def reconciliation_bias(comparison: LapComparison) -> DataFrame:
     """How far the final gap on the metre grid misses the stopwatch, and what explains it."""
-    arrays = TIME_ONLY.to_arrays(_samples_for_metre_grid(comparison), METRE_GRID)
-    profiles = traces.join_per_lap(arrays, comparison.roster)
+    arrays = TIME_ONLY.to_arrays(_up_to_the_shortest(comparison, TIME_ONLY), METRE_GRID)
+    profiles = with_roster(arrays, comparison.roster)
     deltas = F.zip_with("elapsed_seconds", "baseline_elapsed_seconds", lambda own, pole: own - pole)
     final_delta = F.try_element_at(F.array_compact(deltas), F.lit(-1))
     error = F.col("error")
@@ -97,7 +99,7 @@ def hold_error(comparison: LapComparison, steps: int = GRID_STEPS) -> DataFrame:
     """The time error that taking the previous sample instead of interpolating would make."""
     error = F.abs(F.col("elapsed_seconds_at_grid") - F.col("elapsed_seconds"))
     return (
-        TIME_ONLY.to_rows(comparison.best_samples, RelativeGrid(steps))
+        TIME_ONLY.to_rows(comparison.best_series(TIME_ONLY), RelativeGrid(steps))
         .groupBy(*LAP)
         .agg(
             F.count("*").alias("grid_points"),
@@ -145,6 +147,46 @@ def grid_resolution_error(
     )
 
 
+def sector_line_errors(comparison: LapComparison) -> DataFrame:
+    """The delta to the pole at the ends of sectors 1 and 2, by telemetry and by stopwatch.
+
+    The finish line is a sample of its own, so agreement there says nothing about the interpolated
+    points in between. The sector lines do. Each lies where the baseline lap first reaches its own
+    split time.
+    """
+    first, second = F.col("sector1_seconds"), F.col("sector2_seconds")
+    splits = timing.fastest_laps(comparison.laps).select(
+        *LAP, F.array(first, first + second).alias("splits")
+    )
+    profiles = comparison.profiles(channels=TIME_ONLY, roster=comparison.roster.join(splits, LAP))
+    pole_split, past = F.col("pole_split"), F.col("past_the_line")
+
+    def pole_at(index: Column) -> Column:
+        return F.get("baseline_elapsed_seconds", index)
+
+    crossings = F.filter(
+        F.sequence(F.lit(1), gaps.last_index()),
+        lambda index: (pole_at(index - 1) < pole_split) & (pole_split <= pole_at(index)),
+    )
+    by_telemetry = interpolate_linear(
+        pole_split, pole_at(past - 1), gaps.delta_at(past - 1), pole_at(past), gaps.delta_at(past)
+    )
+    by_stopwatch = F.get("splits", "line") - pole_split
+    return (
+        pair_with_baseline(profiles, SESSION, is_pole_driver(), also=["splits"])
+        .select("*", F.posexplode("baseline_splits").alias("line", "pole_split"))
+        .withColumn("past_the_line", F.explode(F.slice(crossings, 1, 1)))
+        .select(
+            *ENTRANT,
+            (F.col("line") + 1).alias("sector"),
+            by_telemetry.alias("interpolated_gap_seconds"),
+            by_stopwatch.alias("official_gap_seconds"),
+            (by_telemetry - by_stopwatch).alias("error_seconds"),
+        )
+        .where(F.col("error_seconds").isNotNull())
+    )
+
+
 def warp_to_pole(comparison: LapComparison, band: int = 10) -> DataFrame:
     """How much of each speed difference to the pole vanishes when the traces may shift locally.
 

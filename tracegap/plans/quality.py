@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tracegap.keys import ENTRANT, LAP, SESSION
 from tracegap.operators import checks
-from tracegap.operators.columns import all_present, complete_rows, union_all
+from tracegap.operators.columns import union_all
 from tracegap.operators.skew import join_by_group
-from tracegap.plans import gaps, staging, teams, timing
+from tracegap.plans import gaps, staging, teams, timing, traces
 from tracegap.plans.comparison import LapComparison, is_pole_driver
 
 # Sector times are rounded one by one, so their sum may miss the lap time by a little.
@@ -67,7 +67,7 @@ def check_unique_keys(laps: DataFrame) -> DataFrame:
 
 def check_orphan_traces(laps: DataFrame, samples: DataFrame) -> DataFrame:
     """The sampled laps that the lap table lacks, with the widest part of their key it lacks."""
-    sampled = complete_rows(samples, LAP).groupBy(*LAP).agg(F.count("*").alias("sample_rows"))
+    sampled = traces.lap_census(samples).withColumnRenamed("count", "sample_rows")
     orphans = checks.check_relationship(sampled, laps, LAP)
     for flag, key in {"knows_driver": ENTRANT, "knows_session": SESSION}.items():
         known = laps.select(*key).distinct().withColumn(flag, F.lit(True))
@@ -111,6 +111,11 @@ def check_final_delta(pairs: DataFrame) -> DataFrame:
     return compare_final_gap(pairs).where(misses)
 
 
+def check_fact_drivers(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The fact rows whose session and driver the dimension lacks."""
+    return checks.check_relationship(fact, dimension, ENTRANT)
+
+
 def session_count(laps: DataFrame) -> DataFrame:
     """One row with the exact number of sessions."""
     return laps.select(*SESSION).distinct().agg(F.count("*").alias("session_count"))
@@ -123,15 +128,14 @@ def check_single_session(laps: DataFrame) -> DataFrame:
 
 def check_session_consistency(laps: DataFrame, samples: DataFrame) -> DataFrame:
     """One row for every session, counting the faults that silently empty or thin its gaps."""
-    moves = all_present(["lap_number", "elapsed_seconds"]) & (F.col("distance_m") > 0)
+    moving_lap = F.when(F.col("lap_distance_m") > 0, F.col("lap_number"))
     sampled = (
-        samples.groupBy(*LAP)
-        .agg(F.count("*").alias("sample_rows"), F.bool_or(moves).alias("moves"))
+        traces.lap_census(samples)
         .groupBy(*ENTRANT)
         .agg(
-            F.sum("sample_rows").alias("sample_rows"),
+            F.sum("count").alias("sample_rows"),
             F.count("lap_number").alias("sampled_laps"),
-            F.collect_list(F.when(F.col("moves"), F.col("lap_number"))).alias("moving_laps"),
+            F.collect_list(moving_lap).alias("moving_laps"),
         )
     )
     best_lap_moves = F.array_contains("moving_laps", F.col("lap_number"))
@@ -165,17 +169,17 @@ def check_session_consistency(laps: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(laps: DataFrame, samples: DataFrame, pairs: DataFrame) -> DataFrame:
+def quality_report(comparison: LapComparison, pairs: DataFrame) -> DataFrame:
     """Run all 35 data tests, whatever fails, and count the violations of each.
 
-    ``pairs`` are the best traces paired with the pole. Several tests read them, so pass them
-    materialized.
+    ``pairs`` is ``comparison.against_pole()``. Several tests read it, so pass it materialized.
     """
+    laps = comparison.laps
     dimension, fact = teams.driver_dimension(laps), gaps.gap_fact(pairs)
     relations = {
         "stage_laps": laps,
-        "stage_telemetry": staging.identify_samples(samples),
-        "resample_to_grid": LapComparison(laps, samples).grid(),
+        "stage_telemetry": staging.identify_samples(comparison.samples, comparison.census),
+        "resample_to_grid": comparison.grid(),
         "delta_to_pole": gaps.delta_table(pairs),
         "driver_dimension": dimension,
         "segment_gaps": fact,
@@ -186,7 +190,7 @@ def quality_report(laps: DataFrame, samples: DataFrame, pairs: DataFrame) -> Dat
         scope = SESSION if rows is dimension else []
         counts.append((relation, checks.count_column_violations(rows, key, required, scope)))
 
-    unknown_drivers = checks.check_relationship(fact, dimension, ENTRANT)
+    unknown_drivers = check_fact_drivers(fact, dimension)
     counts += [
         ("segment_gaps", checks.count_violations(unknown_drivers, "relationship", "driver_code")),
         ("stage_laps", checks.count_violations(check_sector_sums(laps), "sector_sums")),

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.keys import LAP
+from tracegap.keys import LAP, SESSION
+from tracegap.operators.columns import conform_columns
 from tracegap.operators.ranking import first_per_group
 from tracegap.operators.skew import join_by_group
+from tracegap.plans import staging, timing
+from tracegap.sources.schemas import STORED_LAPS
 
 DELETED, REINSTATED = "deleted", "reinstated"
 
@@ -46,3 +49,21 @@ def apply_rulings(laps: DataFrame, rulings: DataFrame) -> DataFrame:
         )
         .select(*[f"`{name}`" for name in laps.columns])
     )
+
+
+def pole_changes(raw_laps: DataFrame, rulings: DataFrame) -> DataFrame:
+    """The sessions whose pole the rulings hand to another driver, or to nobody.
+
+    These are the sessions in which every published gap has the wrong baseline.
+    """
+
+    def poles(laps: DataFrame, side: str) -> DataFrame:
+        return timing.pole_laps(staging.stage_laps(laps)).select(
+            *SESSION,
+            F.col("driver_code").alias(f"{side}_driver_code"),
+            F.col("lap_time_seconds").alias(f"{side}_lap_time_seconds"),
+        )
+
+    ruled = apply_rulings(conform_columns(raw_laps, STORED_LAPS), rulings)
+    both = poles(raw_laps, "old").join(poles(ruled, "new"), SESSION, "full")
+    return both.where(~F.col("old_driver_code").eqNullSafe(F.col("new_driver_code")))

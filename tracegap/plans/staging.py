@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tracegap.functions.text import composite_key, zero_padded
 from tracegap.keys import ENTRANT, LAP
-from tracegap.operators import blocked
-from tracegap.operators.series import sample_number, series_window
+from tracegap.operators import running
+from tracegap.operators.series import Series
 
 # Time orders the samples of a lap. The other channels only make that order total.
 SAMPLE_ORDER = [
@@ -73,24 +73,13 @@ def stage_samples(raw: DataFrame) -> DataFrame:
     )
 
 
-def identify_samples(samples: DataFrame) -> DataFrame:
+def identify_samples(samples: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Number the samples of each lap from 1 in time order, and give each a readable key.
 
-    The samples that lack a driver code pool across all cars of a session, so they form groups
-    that no lap's length bounds. They are numbered in blocks of a hundredth of a second.
+    A ``lap_census`` of the samples, if at hand, saves counting them.
     """
-    has_driver = F.col("driver_code").isNotNull()
-    attributed = samples.where(has_driver).withColumn(
-        "sample_index", sample_number(series_window(LAP, SAMPLE_ORDER))
-    )
-    pooled = blocked.over_blocks(
-        samples.where(~has_driver),
-        LAP,
-        SAMPLE_ORDER,
-        block=F.floor(F.col("elapsed_seconds") * 100),
-        sample_index=blocked.row_number(),
-    )
-    return attributed.unionByName(pooled).select(
+    laps = Series.of(samples, LAP, SAMPLE_ORDER, census).running(sample_index=running.row_number())
+    return laps.rows().select(
         _lap_id("sample_index").alias("telemetry_sample_id"),
         *LAP,
         "sample_index",

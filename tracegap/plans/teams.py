@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tracegap.keys import ENTRANT, SESSION
-from tracegap.operators import blocked
+from tracegap.operators import running
 from tracegap.operators.columns import complete_rows
 from tracegap.operators.components import connected_components
 from tracegap.operators.ranking import first_per_group
+from tracegap.operators.series import Series
 from tracegap.operators.skew import join_by_group, with_group_totals
-from tracegap.sources.scratch import materialize
 
 SPELL_START = ["from_season", "from_round", "from_session"]
 SPELL_END = ["to_season", "to_round", "to_session"]
-ROUNDS_PER_BLOCK = 1024
 
 
 def driver_dimension(laps: DataFrame, *, by_session: bool = True) -> DataFrame:
@@ -89,32 +88,20 @@ def team_history(sessions: DataFrame, history: DataFrame | None = None) -> DataF
 
 def _join_into_spells(pieces: DataFrame) -> DataFrame:
     """Merge a driver's consecutive pieces with one team, numbering on from ``closed_spells``."""
-    driver = ["driver_code"]
-    block = F.struct("from_season", F.floor(F.col("from_round") / ROUNDS_PER_BLOCK))
-    compared = materialize(
-        blocked.over_blocks(
-            pieces, driver, SPELL_START, block, previous=blocked.last_before("team", SPELL_START)
-        )
-    )
-    moves = ~F.col("team").eqNullSafe(F.col("previous"))
-    spells = (
-        blocked.over_blocks(compared, driver, SPELL_START, block, spell=blocked.count_so_far(moves))
-        .groupBy(*driver, "closed_spells", "spell", "team")
-        .agg(
-            F.min(F.struct(*SPELL_START)).alias("start"),
-            F.max(F.struct(*SPELL_END)).alias("end"),
-            F.sum("sessions").alias("sessions"),
+    moves = ~F.col("team").eqNullSafe(F.col("previous_team"))
+    return (
+        Series.of(pieces, ["driver_code"], SPELL_START)
+        .running(previous_team=running.previous("team"), next_team=running.following("team"))
+        .running(spell=running.count_so_far(moves))
+        .aggregate(
+            (F.col("closed_spells") + F.col("spell")).cast("int").alias("spell_number"),
+            "team",
+            start=F.min(F.struct(*SPELL_START)),
+            end=F.max(F.struct(*SPELL_END)),
+            sessions=F.sum("sessions"),
+            is_current=F.bool_or(F.col("next_team").isNull()),
         )
-    )
-    last_spells = compared.groupBy(*driver).agg(F.count_if(moves).alias("last_spell"))
-    return join_by_group(spells, last_spells, driver).select(
-        *driver,
-        (F.col("closed_spells") + F.col("spell")).cast("int").alias("spell_number"),
-        "team",
-        "start.*",
-        "end.*",
-        "sessions",
-        (F.col("spell") == F.col("last_spell")).alias("is_current"),
+        .select("driver_code", "spell_number", "team", "start.*", "end.*", "sessions", "is_current")
     )
 
 

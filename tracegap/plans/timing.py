@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tracegap.functions.aggregates import value_at_first
 from tracegap.keys import ENTRANT, LAP, SESSION
-from tracegap.operators import blocked
+from tracegap.operators import running
 from tracegap.operators.columns import all_present
 from tracegap.operators.ranking import first_per_group
-from tracegap.operators.series import series_window
+from tracegap.operators.series import Series
 from tracegap.operators.skew import join_by_group
 
 SECTORS = ["sector1_seconds", "sector2_seconds", "sector3_seconds"]
@@ -109,21 +109,22 @@ def stopwatch_gap() -> dict[str, Column]:
 def classify(best: DataFrame) -> DataFrame:
     """Add ``place``, the session's fastest time and the gap to it to one best time per driver.
 
-    Equal times share a place. The field is ranked in blocks of a hundredth of a second.
+    Equal times share the place of the first of them.
     """
     time = "lap_time_seconds"
+    own_place = F.when(~F.col(time).eqNullSafe(F.col("time_ahead")), F.col("row"))
+    gap = stopwatch_gap()
     return (
-        blocked.over_blocks(
-            best,
-            SESSION,
-            [time],
-            block=F.floor(F.col(time) * 100),
-            position=blocked.rank(),
-            fastest_ahead=blocked.least_before(time),
+        Series.of(best, SESSION, [time])
+        .running(
+            row=running.row_number(),
+            time_ahead=running.previous(time),
+            pole_lap_time_seconds=running.first(time),
         )
-        .withColumn("pole_lap_time_seconds", F.least(time, "fastest_ahead"))
-        .withColumns({**stopwatch_gap(), "place": F.col("position").cast("int")})
-        .drop("position", "fastest_ahead")
+        .running(place_ahead=running.last_before(own_place))
+        .with_columns(**gap, place=F.coalesce(own_place, "place_ahead").cast("int"))
+        .rows()
+        .select(*best.columns, "pole_lap_time_seconds", *gap, "place")
     )
 
 
@@ -170,29 +171,28 @@ def sector_gaps(laps: DataFrame) -> DataFrame:
 
 
 def provisional_poles(laps: DataFrame) -> DataFrame:
-    """Every eligible lap that beat all laps finished before it in its session.
-
-    The running best is taken in blocks of one second of the session clock. Only the leads meet
-    in one window, and each of those is a different, lower stopwatch reading.
-    """
+    """Every eligible lap that beat all laps finished before it in its session."""
     time, set_at = F.col("lap_time_seconds"), F.col("set_at_seconds")
-    order = ["set_at_seconds", "lap_time_seconds", "driver_code", "lap_number"]
     finished = (
         eligible_laps(laps)
         .where(F.col("lap_start_time_seconds").isNotNull())
         .select(*LAP, time, (F.col("lap_start_time_seconds") + time).alias("set_at_seconds"))
     )
-    leads = blocked.over_blocks(
-        finished, SESSION, order, F.floor(set_at), to_beat=blocked.least_before("lap_time_seconds")
-    ).where(F.col("to_beat").isNull() | (time < F.col("to_beat")))
-    in_turn = series_window(SESSION, order)
-    return leads.select(
-        *SESSION,
-        F.row_number().over(in_turn).alias("lead_number"),
-        "driver_code",
-        "lap_number",
-        time,
-        set_at,
-        (F.col("to_beat") - time).alias("improvement_seconds"),
-        (F.lead(set_at).over(in_turn) - set_at).alias("held_seconds"),
+    order = ["set_at_seconds", "lap_time_seconds", "driver_code", "lap_number"]
+    return (
+        Series.of(finished, SESSION, order)
+        .running(to_beat=running.least_before(time))
+        .where(F.col("to_beat").isNull() | (time < F.col("to_beat")))
+        .running(lead_number=running.row_number(), beaten_at=running.following(set_at))
+        .rows()
+        .select(
+            *SESSION,
+            F.col("lead_number").cast("int"),
+            "driver_code",
+            "lap_number",
+            time,
+            set_at,
+            (F.col("to_beat") - time).alias("improvement_seconds"),
+            (F.col("beaten_at") - set_at).alias("held_seconds"),
+        )
     )

@@ -1,44 +1,58 @@
 """Measures of single laps. Every function takes staged samples.
 
-A trace is the samples of one lap that have a distance and a time. Its size is bounded by the
-length of a lap and the rate of the logger, however large its session is. That makes the lap the
-unit of work: samples are shuffled once, by lap, and all windows and aggregates stay within it.
+A trace is the samples of one lap that have a distance and a time. The lap is the unit of work,
+however large its session is: samples are shuffled once, by lap, and all windows and aggregates
+stay within it. The rare lap that is itself too large for one task is split by ``Series``.
 """
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.functions.aggregates import value_at_last, value_range, weighted_mean
+from tracegap.functions.numeric import relative_to
 from tracegap.keys import LAP
-from tracegap.operators.columns import complete_rows
-from tracegap.operators.series import (
-    before,
-    first_difference,
-    next_values,
-    number_runs,
-    relative_to,
-    sample_number,
-    series_window,
-    so_far,
-    whole_series,
-)
+from tracegap.operators import running
+from tracegap.operators.columns import all_present
+from tracegap.operators.series import Series
+from tracegap.operators.skew import join_by_group
 from tracegap.plans import timing
 from tracegap.plans.staging import SAMPLE_ORDER
 
-REQUIRED_IN_A_TRACE = ["driver_code", "lap_number", "distance_m", "elapsed_seconds"]
-
 KPH_PER_METRE_PER_SECOND = 3.6
 FULL_THROTTLE_PCT = 99
 # Wing flap codes from this value up mean that the flap is open.
 DRS_OPEN_CODE = 10
 
 
+def _in_a_trace() -> Column:
+    return all_present(["driver_code", "lap_number", "distance_m", "elapsed_seconds"])
+
+
 def trace_samples(samples: DataFrame) -> DataFrame:
     """The samples that belong to a trace."""
-    return complete_rows(samples, REQUIRED_IN_A_TRACE)
+    return samples.where(_in_a_trace())
+
+
+def best_lap_samples(laps: DataFrame, samples: DataFrame) -> DataFrame:
+    """The trace of each driver's fastest lap, unsorted."""
+    best = timing.best_times(laps).select(*LAP)
+    return join_by_group(trace_samples(samples), best, LAP, "left_semi")
+
+
+def lap_census(samples: DataFrame) -> DataFrame:
+    """One row per sampled lap, even one with a null key. No sample is shuffled for it.
+
+    ``count`` counts the samples, and ``stray_samples`` those that are not in a trace.
+    ``lap_distance_m`` is the trace's greatest distance, null if the lap has no trace.
+    """
+    return samples.groupBy(*LAP).agg(
+        F.count("*").alias("count"),
+        F.count_if(~_in_a_trace()).alias("stray_samples"),
+        F.max(F.when(_in_a_trace(), F.col("distance_m"))).alias("lap_distance_m"),
+    )
 
 
-def trace_order(through: str = SAMPLE_ORDER[-1]) -> list[str]:
+def trace_order(through: str) -> list[str]:
     """The sort columns of a trace, up to the last channel that the caller uses.
 
     Later channels only order rows that look the same to that caller. Leaving them out keeps them
@@ -47,33 +61,36 @@ def trace_order(through: str = SAMPLE_ORDER[-1]) -> list[str]:
     return SAMPLE_ORDER[: SAMPLE_ORDER.index(through) + 1]
 
 
-def in_trace_order(through: str = SAMPLE_ORDER[-1]) -> WindowSpec:
-    """The window of one trace, sorted by ``trace_order``."""
-    return series_window(LAP, trace_order(through))
+def trace_series(samples: DataFrame, through: str, census: DataFrame | None = None) -> Series:
+    """All traces in time order, with the channels of ``trace_order``."""
+    order = trace_order(through)
+    return Series.of(trace_samples(samples).select(*LAP, *order), LAP, order, census)
 
 
-def join_per_lap(rows: DataFrame, per_lap: DataFrame, how: str = "inner") -> DataFrame:
-    """Join samples, or arrays made from them, to a table with one short row per lap.
-
-    The heavy side is partitioned by lap in any case. Hashing the light side within those
-    partitions spares it a sort, and rules out that it is broadcast on a wrong size estimate.
-    """
-    return rows.join(per_lap.hint("shuffle_hash"), LAP, how)
+def with_steps(series: Series) -> Series:
+    """Add ``step_m`` and ``step_seconds``, the way and the time since the previous sample."""
+    return series.running(
+        previous_m=running.previous("distance_m"),
+        previous_seconds=running.previous("elapsed_seconds"),
+    ).with_columns(
+        step_m=F.col("distance_m") - F.col("previous_m"),
+        step_seconds=F.col("elapsed_seconds") - F.col("previous_seconds"),
+    )
 
 
 def normalize_traces(laps: DataFrame, samples: DataFrame) -> DataFrame:
     """Place every sample on an axis that ends at 1, which cancels each car's distance drift."""
-    trace, length = in_trace_order("speed_kph"), F.col("lap_distance_m")
-    best = timing.best_times(laps).select(*LAP, F.lit(True).alias("is_best"))
+    length = F.col("lap_distance_m")
     return (
-        join_per_lap(trace_samples(samples), best, "left")
-        .withColumns(
-            {
-                "sample_index": sample_number(trace),
-                "lap_distance_m": F.max("distance_m").over(whole_series(trace)),
-                **next_values(["distance_m", "elapsed_seconds"], trace),
-            }
+        trace_series(samples, "speed_kph")
+        .join(timing.best_times(laps).select(*LAP, F.lit(True).alias("is_best")), "left")
+        .running(
+            sample_index=running.row_number(),
+            lap_distance_m=running.overall(F.max, "distance_m"),
+            next_distance_m=running.following("distance_m"),
+            next_elapsed_seconds=running.following("elapsed_seconds"),
         )
+        .rows()
         .select(
             *LAP,
             "sample_index",
@@ -91,98 +108,78 @@ def normalize_traces(laps: DataFrame, samples: DataFrame) -> DataFrame:
 
 def sampling_profile(samples: DataFrame) -> DataFrame:
     """How densely and evenly each trace was sampled, which tells what grid it can support."""
-    trace, step_m = in_trace_order("distance_m"), F.col("step_m")
-    return (
-        trace_samples(samples)
-        .withColumns(
-            {
-                "step_m": first_difference("distance_m", trace),
-                "step_seconds": first_difference("elapsed_seconds", trace),
-            }
-        )
-        .groupBy(*LAP)
-        .agg(
-            F.count("*").alias("samples"),
-            F.avg(step_m).alias("mean_step_m"),
-            F.max(step_m).alias("max_step_m"),
-            F.avg("step_seconds").alias("mean_step_seconds"),
-            F.max("step_seconds").alias("max_step_seconds"),
-            F.count_if(step_m == 0).alias("still_steps"),
-            F.count_if(step_m < 0).alias("backward_steps"),
-        )
+    step_m = F.col("step_m")
+    return with_steps(trace_series(samples, "distance_m")).aggregate(
+        samples=F.count("*"),
+        mean_step_m=F.avg(step_m),
+        max_step_m=F.max(step_m),
+        mean_step_seconds=F.avg("step_seconds"),
+        max_step_seconds=F.max("step_seconds"),
+        still_steps=F.count_if(step_m == 0),
+        backward_steps=F.count_if(step_m < 0),
     )
 
 
 def distance_from_speed(samples: DataFrame) -> DataFrame:
     """Integrate speed by the trapezoid rule and compare the result with the recorded distance."""
-    trace = in_trace_order("speed_kph")
-    mean_speed = (F.col("speed_kph") + F.lag("speed_kph").over(trace)) / 2
-    covered = first_difference("elapsed_seconds", trace) * mean_speed / KPH_PER_METRE_PER_SECOND
+    mean_speed = (F.col("speed_kph") + F.col("previous_kph")) / 2
+    seconds = F.col("elapsed_seconds") - F.col("previous_seconds")
+    covered = F.coalesce(seconds * mean_speed / KPH_PER_METRE_PER_SECOND, F.lit(0.0))
+    recorded = F.col("distance_m") - F.col("first_m")
     return (
-        trace_samples(samples)
-        .where(F.col("speed_kph").isNotNull())
-        .withColumns({"sample": sample_number(trace), "covered_m": F.coalesce(covered, F.lit(0.0))})
-        .withColumns(
-            {
-                "integrated_m": F.sum("covered_m").over(so_far(trace)),
-                "recorded_m": F.col("distance_m") - F.first("distance_m").over(so_far(trace)),
-            }
+        trace_series(samples.where(F.col("speed_kph").isNotNull()), "speed_kph")
+        .running(
+            sample=running.row_number(),
+            first_m=running.first("distance_m"),
+            previous_kph=running.previous("speed_kph"),
+            previous_seconds=running.previous("elapsed_seconds"),
         )
-        .withColumn("drift_m", F.col("recorded_m") - F.col("integrated_m"))
-        .groupBy(*LAP)
-        .agg(
-            F.count("*").alias("samples"),
-            *[
-                value_at_last(name, "sample").alias(name)
-                for name in ("integrated_m", "recorded_m", "drift_m")
-            ],
-            F.max(F.abs("drift_m")).alias("max_abs_drift_m"),
+        .running(integrated=running.sum_so_far(covered))
+        .with_columns(recorded=recorded, drift=recorded - F.col("integrated"))
+        .aggregate(
+            samples=F.count("*"),
+            integrated_m=value_at_last("integrated", "sample"),
+            recorded_m=value_at_last("recorded", "sample"),
+            drift_m=value_at_last("drift", "sample"),
+            max_abs_drift_m=F.max(F.abs("drift")),
         )
     )
 
 
-def braking_zones(samples: DataFrame) -> DataFrame:
+def braking_zones(series: Series) -> DataFrame:
     """Each trace's unbroken runs of braking. A sample without a brake reading breaks no run."""
-    trace, braking = in_trace_order("is_braking"), F.col("is_braking")
-    readings = trace_samples(samples).where(braking.isNotNull())
-    hits_the_brakes = braking & ~F.lag(braking, default=False).over(trace)
+    braking = F.col("is_braking")
     return (
-        readings.withColumn("sample", sample_number(trace))
-        .transform(number_runs, "zone_number", hits_the_brakes, trace)
+        series.running(sample=running.row_number(), was_braking=running.last_before(braking))
         .where(braking)
-        .groupBy(*LAP, F.col("zone_number").cast("int").alias("zone_number"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.min_by("distance_m", "sample").alias("start_m"),
-            F.max_by("distance_m", "sample").alias("end_m"),
-            value_range("elapsed_seconds").alias("duration_seconds"),
-            F.min_by("speed_kph", "sample").alias("entry_speed_kph"),
-            F.min("speed_kph").alias("min_speed_kph"),
+        .running(zone=running.count_so_far(~F.col("was_braking").eqNullSafe(True)))
+        .aggregate(
+            F.col("zone").cast("int").alias("zone_number"),
+            samples=F.count("*"),
+            start_m=F.min_by("distance_m", "sample"),
+            end_m=F.max_by("distance_m", "sample"),
+            duration_seconds=value_range("elapsed_seconds"),
+            entry_speed_kph=F.min_by("speed_kph", "sample"),
+            min_speed_kph=F.min("speed_kph"),
         )
     )
 
 
 def lap_control_usage(samples: DataFrame) -> DataFrame:
     """Throttle, brake, wing flap and gear use per trace. A sample counts until the next one."""
-    trace, span = in_trace_order(), F.col("span_seconds")
-    until_next = F.lead("elapsed_seconds").over(trace) - F.col("elapsed_seconds")
+    span = F.coalesce(F.col("next_seconds") - F.col("elapsed_seconds"), F.lit(0.0))
     return (
-        trace_samples(samples)
-        .withColumns(
-            {
-                "span_seconds": F.coalesce(until_next, F.lit(0.0)),
-                "previous_gear": F.last("gear", ignorenulls=True).over(before(trace)),
-            }
+        trace_series(samples, "drs")
+        .running(
+            next_seconds=running.following("elapsed_seconds"),
+            previous_gear=running.last_before("gear"),
         )
-        .groupBy(*LAP)
-        .agg(
-            F.sum(span).alias("duration_seconds"),
-            weighted_mean(F.col("throttle_pct") >= FULL_THROTTLE_PCT, span).alias(
-                "full_throttle_share"
-            ),
-            weighted_mean(F.col("is_braking"), span).alias("braking_share"),
-            weighted_mean(F.col("drs") >= DRS_OPEN_CODE, span).alias("drs_open_share"),
-            weighted_mean(F.col("rpm"), span).alias("mean_rpm"),
-            F.count_if(F.col("gear") != F.col("previous_gear")).alias("gear_changes"),
+        .aggregate(
+            duration_seconds=F.sum(span),
+            full_throttle_share=weighted_mean(F.col("throttle_pct") >= FULL_THROTTLE_PCT, span),
+            braking_share=weighted_mean(F.col("is_braking"), span),
+            drs_open_share=weighted_mean(F.col("drs") >= DRS_OPEN_CODE, span),
+            mean_rpm=weighted_mean(F.col("rpm"), span),
+            gear_changes=F.count_if(F.col("gear") != F.col("previous_gear")),
         )
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tracegap.functions.aggregates import value_range
 from tracegap.functions.numeric import MICROSECONDS_PER_SECOND
 from tracegap.keys import LAP
+from tracegap.operators import running
 from tracegap.operators.columns import all_present
-from tracegap.operators.series import first_difference, whole_series
+from tracegap.operators.series import Series
 from tracegap.plans import timing, traces
 
 ACCEPTED = "accepted"
@@ -38,32 +39,29 @@ def judge_samples(laps: DataFrame, samples: DataFrame) -> DataFrame:
 
     Samples that name no lap get ``missing_key`` and bypass the shuffle.
     """
-    trace = traces.in_trace_order("distance_m")
-    lap = whole_series(trace)
-    step_m, step_seconds = F.col("step_m"), F.col("step_seconds")
-    duration = F.max("elapsed_seconds").over(lap) - F.min("elapsed_seconds").over(lap)
-
-    def anywhere(condition: Column) -> Column:
-        return F.bool_or(condition).over(lap)
-
+    step_m, duration = F.col("step_m"), F.col("last_seconds") - F.col("first_seconds")
     verdict = (
-        F.when(anywhere(~all_present(["distance_m", "elapsed_seconds"])), "missing_value")
+        F.when(F.col("has_gap"), "missing_value")
         .when(F.col("lap_time_seconds").isNull(), "no_lap_time")
-        .when((duration == 0) | ~anywhere(F.col("distance_m") > 0), "degenerate")
-        .when(anywhere((step_seconds == 0) & (step_m != 0)), "conflicting_time")
-        .when(anywhere(step_m < 0), "backward")
+        .when((duration == 0) | (F.col("lap_distance_m") <= 0), "degenerate")
+        .when(F.col("has_conflict"), "conflicting_time")
+        .when(F.col("least_step_m") < 0, "backward")
         .when(~_covers_lap(duration - F.col("lap_time_seconds")), "incomplete")
         .otherwise(ACCEPTED)
     )
     names_a_lap = all_present(LAP)
+    series = Series.of(samples.where(names_a_lap), LAP, traces.trace_order("distance_m"))
     judged = (
-        traces.join_per_lap(samples.where(names_a_lap), timing.lap_times(laps), "left")
-        .withColumns(
-            {
-                "step_m": first_difference("distance_m", trace),
-                "step_seconds": first_difference("elapsed_seconds", trace),
-            }
+        traces.with_steps(series.join(timing.lap_times(laps), "left"))
+        .running(
+            has_gap=running.overall(F.max, ~all_present(["distance_m", "elapsed_seconds"])),
+            has_conflict=running.overall(F.max, (F.col("step_seconds") == 0) & (step_m != 0)),
+            least_step_m=running.overall(F.min, step_m),
+            lap_distance_m=running.overall(F.max, "distance_m"),
+            first_seconds=running.overall(F.min, "elapsed_seconds"),
+            last_seconds=running.overall(F.max, "elapsed_seconds"),
         )
+        .rows()
         .select(*samples.columns, verdict.alias("verdict"))
     )
     return judged.unionByName(samples.where(~names_a_lap).withColumn("verdict", F.lit(MISSING_KEY)))

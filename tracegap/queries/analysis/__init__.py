@@ -12,6 +12,12 @@ def corner_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return corners.corner_gaps(inputs.comparison(spark, data_dir), calendar, mapped)
 
 
+def corner_phase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's loss against the pole into and out of every corner that has an apex."""
+    calendar, mapped = inputs.calendar(spark, data_dir), inputs.corners(spark, data_dir)
+    return corners.corner_phase_gaps(inputs.comparison(spark, data_dir), calendar, mapped)
+
+
 def recurring_corner_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three corners of each circuit where a driver loses most over all their sessions."""
     return corners.recurring_corner_losses(corner_gaps(spark, data_dir))

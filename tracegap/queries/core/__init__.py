@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracegap.keys import ENTRANT, SESSION
+from tracegap.operators import resample
 from tracegap.plans import gaps, staging, teams, traces
+from tracegap.plans.comparison import GRID_STEPS
 from tracegap.queries import inputs
 from tracegap.sources.marts import Marts
 from tracegap.sources.scratch import new_folder
@@ -23,11 +26,37 @@ def normalize_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.normalize_traces(inputs.laps(spark, data_dir), inputs.samples(spark, data_dir))
 
 
+def best_lap_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trace of each driver's fastest lap, with all its channels."""
+    return traces.best_lap_samples(inputs.laps(spark, data_dir), inputs.samples(spark, data_dir))
+
+
+def axis_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trace's length by its car's own count."""
+    return inputs.comparison(spark, data_dir).trace_lengths
+
+
+def nominal_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's mean length of best traces, which turns relative positions into metres."""
+    return inputs.comparison(spark, data_dir).sessions.select(*SESSION, "nominal_length_m")
+
+
+def grid_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 501 grid points for every driver with a trace, as the left side of an as-of join."""
+    recorded = traces.trace_samples(inputs.samples(spark, data_dir))
+    return resample.grid_spine(recorded, ENTRANT, resample.RelativeGrid(GRID_STEPS))
+
+
 def resample_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's fastest lap at 501 shared relative positions."""
     return inputs.comparison(spark, data_dir).grid()
 
 
+def baseline_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pole driver's time and speed at every grid point of each session."""
+    return gaps.baseline_trace(inputs.comparison(spark, data_dir))
+
+
 def delta_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's time and speed difference to the pole sitter at every grid point."""
     return gaps.delta_table(inputs.comparison(spark, data_dir).against_pole())

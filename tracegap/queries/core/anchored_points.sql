@@ -1,4 +1,4 @@
--- uses: grid_sizes, normalize_traces, best_trace_lengths
+-- uses: grid_sizes, normalize_traces, nominal_scale
 -- The grid points of every trace with their anchor samples, for each grid in grid_sizes.
 WITH points AS (
     SELECT *, unnest(range(grid_steps + 1))::INT AS grid_index
@@ -7,10 +7,7 @@ WITH points AS (
             unnest((SELECT list(grid_steps) FROM grid_sizes)) AS grid_steps
         FROM normalize_traces
     )
-    NATURAL JOIN (
-        SELECT season, round_number, session_name, favg(lap_distance_m) AS mean_length
-        FROM best_trace_lengths GROUP BY ALL
-    )
+    NATURAL JOIN nominal_scale
 ),
 anchors AS (
     SELECT DISTINCT ON (season, round_number, session_name, driver_code, lap_number, x)
@@ -21,7 +18,7 @@ anchors AS (
     WHERE relative_position IS NOT NULL
     ORDER BY sample_index DESC
 )
-SELECT point.*, point.x * mean_length AS metres, speed_kph, t AS anchor_seconds,
+SELECT point.*, point.x * nominal_length_m AS metres, speed_kph, t AS anchor_seconds,
     t + coalesce((next_t - t) * (point.x - anchors.x) / (next_x - anchors.x), 0) AS seconds
 FROM (SELECT *, grid_index / grid_steps::DOUBLE AS x FROM points) point
 ASOF JOIN anchors USING (season, round_number, session_name, driver_code, lap_number, x)

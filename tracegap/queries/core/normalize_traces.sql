@@ -1,4 +1,4 @@
--- uses: trace_samples, fastest_laps
+-- uses: trace_samples, axis_extent, fastest_laps
 SELECT
     season, round_number, session_name, driver_code, lap_number, sample_index,
     distance_m, elapsed_seconds, speed_kph, lap_distance_m, relative_position,
@@ -7,12 +7,7 @@ SELECT
     lap_time_seconds IS NOT NULL AS is_best_trace
 FROM (
     SELECT *, if(lap_distance_m > 0, distance_m / lap_distance_m, NULL) AS relative_position
-    FROM trace_samples
-    NATURAL JOIN (
-        SELECT season, round_number, session_name, driver_code, lap_number,
-            max(distance_m) AS lap_distance_m
-        FROM trace_samples GROUP BY ALL
-    )
+    FROM trace_samples NATURAL JOIN axis_extent
 )
 LEFT JOIN fastest_laps USING (season, round_number, session_name, driver_code, lap_number)
 WINDOW lap AS (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tracegap.jobs import ingest, rulings
 from tracegap.keys import ENTRANT, SESSION
 from tracegap.plans import landing, staging
+from tracegap.plans.rulings import pole_changes
 from tracegap.queries import inputs
 from tracegap.sources.scratch import materialize
 from tracegap.sources.tables import Feed, read_table
@@ -104,3 +105,8 @@ def apply_lap_rulings(spark: SparkSession, data_dir: str) -> DataFrame:
         "deleted_reason",
         "ruling_id",
     )
+
+
+def pole_changes_after_rulings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions whose pole, and so whose baseline, the stewards' decisions would change."""
+    return pole_changes(read_table(spark, data_dir, "laps"), read_table(spark, data_dir, "lap_rulings"))

@@ -1,14 +1,7 @@
--- uses: stage_laps
+-- uses: stage_laps, deciding_rulings
 SELECT season, round_number, session_name, driver_code, stage_laps.lap_number, lap_time_seconds,
     coalesce(decision = 'deleted', is_deleted) AS is_deleted,
     CASE decision WHEN 'deleted' THEN reason WHEN 'reinstated' THEN NULL ELSE deleted_reason END
         AS deleted_reason,
     ruling_id
-FROM stage_laps
-NATURAL LEFT JOIN (
-    SELECT DISTINCT ON (season, round_number, session_name, driver_code, lap_number)
-        *, lower(trim(verdict, ' ')) AS decision
-    FROM lap_rulings
-    WHERE decision IN ('deleted', 'reinstated')
-    ORDER BY issued_at DESC, ruling_id DESC
-)
+FROM stage_laps NATURAL LEFT JOIN deciding_rulings

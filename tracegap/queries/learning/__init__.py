@@ -13,6 +13,7 @@ from tracegap.learning import (
     track_evolution,
     wing_flap,
 )
+from tracegap.plans import gaps
 from tracegap.queries import inputs
 
 
@@ -42,6 +43,13 @@ def cluster_segment_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_types.cluster_segment_types(inputs.comparison(spark, data_dir))
 
 
+def team_loss_by_segment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's losses over a season in each of those five types of stretch."""
+    comparison = inputs.comparison(spark, data_dir)
+    typed = segment_types.cluster_segment_types(comparison)
+    return segment_types.team_loss_by_segment_type(gaps.gap_fact(comparison.against_pole()), typed)
+
+
 def loss_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each circuit's three main patterns of time loss along the lap."""
     calendar = inputs.calendar(spark, data_dir)

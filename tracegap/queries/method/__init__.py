@@ -41,3 +41,8 @@ def grid_resolution_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def warp_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each speed difference to the pole is leftover misalignment."""
     return method.warp_to_pole(inputs.comparison(spark, data_dir))
+
+
+def sector_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the interpolated delta misses the stopwatch at the two sector lines."""
+    return method.sector_line_errors(inputs.comparison(spark, data_dir))

@@ -1,0 +1,3 @@
+-- uses: segment_gaps, driver_dimension
+SELECT * FROM segment_gaps
+ANTI JOIN driver_dimension USING (season, round_number, session_name, driver_code)

@@ -1,3 +1,2 @@
-SELECT count(DISTINCT (season, round_number, session_name)) AS session_count
-FROM laps
-HAVING session_count > 1
+-- uses: session_count
+SELECT * FROM session_count WHERE session_count > 1

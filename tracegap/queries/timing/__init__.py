@@ -12,6 +12,26 @@ from tracegap.sources.versioned import VersionedTable
 _TIMES = ["lap_time_seconds", "lap_start_time_seconds"]
 
 
+def timed_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged laps that have a driver and a time."""
+    return timing.timed_laps(inputs.laps(spark, data_dir))
+
+
+def eligible_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timed laps that were not deleted, and so can take pole."""
+    return timing.eligible_laps(inputs.laps(spark, data_dir))
+
+
+def best_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's team and the number and time of their best lap, in every session."""
+    return timing.best_times(inputs.laps(spark, data_dir))
+
+
+def pole_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's fastest time, deleted or not, next to the driver who holds the pole."""
+    return timing.session_poles(inputs.laps(spark, data_dir))
+
+
 def fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's fastest timed lap in every session, deleted or not."""
     fastest = timing.fastest_laps(inputs.laps(spark, data_dir))

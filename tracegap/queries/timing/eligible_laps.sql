@@ -1,3 +1,2 @@
--- uses: stage_laps
-SELECT * FROM stage_laps
-WHERE driver_code IS NOT NULL AND lap_time_seconds IS NOT NULL AND NOT is_deleted
+-- uses: timed_laps
+SELECT * FROM timed_laps WHERE NOT is_deleted

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracegap.plans import archive, corners, traces
 from tracegap.queries import inputs
 from tracegap.sources.scratch import new_folder
+from tracegap.sources.tables import read_table
 from tracegap.sources.versioned import VersionedTable
 
 
@@ -20,7 +21,7 @@ def distance_from_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def braking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap's braking zones, with their place, length and speeds."""
-    return traces.braking_zones(inputs.samples(spark, data_dir))
+    return traces.braking_zones(traces.trace_series(inputs.samples(spark, data_dir), "is_braking"))
 
 
 def lap_control_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +50,9 @@ def approx_archive_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = VersionedTable(spark, new_folder(spark, "season-sketches"))
     sketches.write(archive.season_sketches(inputs.samples(spark, data_dir)))
     return archive.estimate_counts(sketches.read())
+
+
+def session_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An order-free fingerprint of each session's raw laps and raw telemetry."""
+    laps, telemetry = read_table(spark, data_dir, "laps"), read_table(spark, data_dir, "telemetry")
+    return archive.session_fingerprints(laps, telemetry)

@@ -1,7 +1,9 @@
-"""Questions about paths, on any file system that Spark can reach."""
+"""Finding and writing folders, on any file system that Spark can reach."""
+
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,17 +31,20 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def overwrite_folders(rows: DataFrame, root: str, folders: list[str], order: list[str]) -> None:
-    """Write Parquet folders, replacing those that get rows and leaving all others alone.
+def folder_writer(
+    rows: DataFrame, folders: Sequence[str], order: Sequence[str] = (), *, one_file_each: bool = False
+) -> DataFrameWriter:
+    """A writer that replaces the folders that get rows, and leaves all others alone.
 
-    Rebalancing gives a small folder one file and spreads a large one over many tasks. Every file
-    is sorted by ``order``.
+    Every file is sorted by ``order``. A small folder gets one file, and a large one is spread
+    over many tasks unless ``one_file_each`` forbids it.
     """
-    (
-        rows.hint("rebalance", *folders)
-        .sortWithinPartitions(*folders, *order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*folders)
-        .parquet(root)
-    )
+    # If Spark can fold a folder column into a constant, it replaces the sort below by its own,
+    # on the folders alone. It does not look through a generator.
+    rows = rows.withColumn("_folder", F.explode(F.array(F.struct(*folders))))
+    rows = rows.withColumns({name: F.col("_folder")[name] for name in folders}).drop("_folder")
+    spread = rows.repartition(*folders) if one_file_each else rows.hint("rebalance", *folders)
+    writer = spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
+    if one_file_each:
+        writer = writer.option("maxRecordsPerFile", 0)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

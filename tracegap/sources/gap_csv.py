@@ -69,14 +69,10 @@ class GapCsvFolder:
         return files.exists(self.spark, f"{self.root}/season=*")
 
     def _write_lines(self, lines: DataFrame, *, header: bool) -> None:
-        (
-            session_table.to_folder_columns(lines)
-            .withColumn("driver", F.url_encode("driver_code"))
-            .select(*LINE.names, *FOLDERS)
-            .repartition(*FOLDERS)
-            .sortWithinPartitions(*FOLDERS, LINE.names[0])
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-            .partitionBy(*FOLDERS)
-            .csv(self.root, header=header)
+        located = session_table.to_folder_columns(lines).withColumn(
+            "driver", F.url_encode("driver_code")
         )
+        writer = files.folder_writer(
+            located.select(*LINE.names, *FOLDERS), FOLDERS, LINE.names[:1], one_file_each=True
+        )
+        writer.csv(self.root, header=header)

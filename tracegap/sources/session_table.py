@@ -90,7 +90,7 @@ class SessionTable:
 
     def write(self, rows: DataFrame) -> None:
         """Store rows in place of whatever their sessions held."""
-        files.overwrite_folders(to_folder_columns(rows), self.root, FOLDERS, self.order)
+        files.folder_writer(to_folder_columns(rows), FOLDERS, self.order).parquet(self.root)
 
     def write_without_unused(self, rows: DataFrame, column: str) -> None:
         """Like ``write``, but omit ``column`` from the sessions in which it is always null."""

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from tracegap.functions.aggregates import value_at_first
 from tracegap.functions.numeric import interval_seconds
 from tracegap.keys import ENTRANT, LAP
+from tracegap.operators import running
 from tracegap.operators.columns import all_present, complete_rows, conform_columns
-from tracegap.operators.series import before, number_runs, series_window
+from tracegap.operators.series import Series
 from tracegap.operators.skew import join_by_group
 from tracegap.plans import staging, timing
 from tracegap.sources import schemas
@@ -70,16 +71,17 @@ def _count_per_minute(instants: DataFrame) -> DataFrame:
 
 def _merge_runs(pieces: DataFrame) -> DataFrame:
     """Join the pieces of a driver's runs that overlap or lie close enough together."""
-    by_start = series_window(ENTRANT, ["first_lap_at"])
-    wait = F.col("first_lap_at") - F.max("last_lap_at").over(before(by_start))
+    wait = F.col("first_lap_at") - F.col("last_seen_at")
     return (
-        number_runs(pieces, "run", wait > F.lit(LONGEST_WAIT_ON_TRACK), by_start)
-        .groupBy(*ENTRANT, "run")
-        .agg(
-            F.min("first_lap_at").alias("first_lap_at"),
-            F.max("last_lap_at").alias("last_lap_at"),
-            F.sum("lap_rows").alias("lap_rows"),
-            F.min("best_seconds").alias("best_seconds"),
+        Series.of(pieces, ENTRANT, ["first_lap_at"])
+        .running(last_seen_at=running.greatest_before("last_lap_at"))
+        .running(run=running.count_so_far(wait > F.lit(LONGEST_WAIT_ON_TRACK)))
+        .aggregate(
+            "run",
+            first_lap_at=F.min("first_lap_at"),
+            last_lap_at=F.max("last_lap_at"),
+            lap_rows=F.sum("lap_rows"),
+            best_seconds=F.min("best_seconds"),
         )
         .drop("run")
     )
