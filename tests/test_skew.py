@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import executed_plan, rows_of
-from tracegap.operators.skew import SHARD, attach_baseline, with_group_totals
+from tracegap.operators.skew import SHARD, attach_baseline, join_by_group, with_group_totals
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,8 @@ def test_every_shard_of_a_hot_group_gets_the_baseline(lopsided):
     shards = paired.groupBy("g", SHARD).count()
     assert shards.agg(F.max("count")).first()[0] < 700
     assert shards.where("g > 0").count() == 1000
+
+
+def test_keys_of_different_types_still_match(spark):
+    rows, groups = spark.sql("SELECT 7 AS k"), spark.sql("SELECT 7.0D AS k, 'found' AS label")
+    assert rows_of(join_by_group(rows, groups, ["k"])) == [(7, "found")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import SESSION, lap, table, trace
 from tests.compare import files_under, rows_of, values_of
 from tracegap.operators.columns import conform_columns
-from tracegap.sources import schemas, scratch
+from tracegap.sources import files, schemas, scratch
 from tracegap.sources.gap_csv import GapCsvFolder
 from tracegap.sources.provider_folders import read_provider_folders
 from tracegap.sources.session_table import SessionTable
@@ -60,8 +60,8 @@ def test_a_request_for_one_session_opens_no_other_folder(spark, tmp_path):
 
 def test_a_channel_that_a_file_lacks_reads_as_null(spark, tmp_path):
     stored = SessionTable(spark, str(tmp_path), schemas.TELEMETRY)
-    rows = trace("A", 1, [(0, 0)]) + trace("A", 1, [(0, 0)], round_number=2, drs=12)
-    stored.write_without_unused(table(spark, "telemetry", rows), "drs")
+    stored.write(table(spark, "telemetry", trace("A", 1, [(0, 0)])).drop("drs"))
+    stored.write(table(spark, "telemetry", trace("A", 1, [(0, 0)], round_number=2, drs=12)))
     assert ["drs" in pq.read_schema(file).names for file in files_under(tmp_path)] == [False, True]
     assert rows_of(stored.scan(), "round", "drs") == [("01", None), ("02", 12)]
 
@@ -135,3 +135,12 @@ def test_working_space_is_the_configured_folder_and_never_local_on_a_cluster():
     assert scratch.new_folder(configured, "step").startswith("hdfs:///shared/tracegap/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster_session({}), "step")
+
+
+def test_only_steps_made_inside_a_temporary_block_are_removed(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.temporary_steps(spark):
+        (file, *_) = scratch.materialize(earlier).inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+    assert earlier.count() == 3

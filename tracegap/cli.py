@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tracegap.jobs import chain, ingest, report, rulings, transform
-from tracegap.keys import DEFAULT_SESSION_NAME
+from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
 from tracegap.queries.catalog import all_queries
 from tracegap.session import session_builder
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.gap_csv import GapCsvFolder
 from tracegap.sources.marts import Marts
 from tracegap.sources.provider_folders import read_provider_folders
+from tracegap.sources.scratch import temporary_steps
 from tracegap.sources.tables import Feed, read_table
 
 PATHS = {
@@ -46,6 +47,12 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     archive.telemetry.write(read_provider_folders(spark, args.folders, "telemetry"))
 
 
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what the archive's latest session folders hold."""
+    folders = ingest.folder_inventory(RawArchive(spark, args.raw))
+    folders.orderBy(*map(F.desc, SESSION), "kind").show(SHOWN_ROWS, truncate=False)
+
+
 def _rulings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the stewards' decisions into the archive's laps."""
     archive = RawArchive(spark, args.raw)
@@ -116,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--refresh", metavar="MARTS", help="recompute these sessions there")
 
     command("import", _import, "folders", "raw")
+    command("inventory", _inventory, "raw")
     command("build", _build, "raw", "marts").add_argument(
         "--ungated", action="store_true", help="publish everything and only count the violations"
     )
@@ -134,8 +142,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "ingest" and (args.season is None) != (args.round is None):
         parser.error("--season and --round go together")
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = session_builder(f"tracegap {args.command}").getOrCreate()
     try:
-        args.run(session_builder(f"tracegap {args.command}").getOrCreate(), args)
+        with temporary_steps(spark):
+            args.run(spark, args)
     except report.UnknownDriverError as error:
         print(f"tracegap: {error}", file=sys.stderr)
         return 1

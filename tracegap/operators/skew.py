@@ -22,7 +22,9 @@ def join_by_group(
     fails both conditions. Adding a hash of the keys to the join key meets them. It also keeps
     later windows on finer keys from inheriting the coarse partitioning.
     """
-    tag = F.xxhash64(*keys)
+    # Equal values hash alike only if they have one type.
+    types = dict(rows.dtypes)
+    tag = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
     return (
         rows.withColumn("_group", tag)
         .join(groups.withColumn("_group", tag), ["_group", *keys], how)

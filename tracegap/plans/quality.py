@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tracegap.keys import ENTRANT, LAP, SESSION
 from tracegap.operators import checks
-from tracegap.operators.columns import union_all
+from tracegap.operators.columns import all_present, union_all
 from tracegap.operators.skew import join_by_group
 from tracegap.plans import gaps, staging, teams, timing, traces
 from tracegap.plans.comparison import LapComparison, is_pole_driver
+from tracegap.sources.scratch import materialize
 
 # Sector times are rounded one by one, so their sum may miss the lap time by a little.
 SECTOR_SUM_TOLERANCE_SECONDS = 0.05
@@ -40,8 +41,15 @@ REQUIRED_COLUMNS = {
 
 
 def check_required_values(laps: DataFrame, samples: DataFrame) -> DataFrame:
-    """One row for every required value that a staged lap or sample lacks."""
-    staged = {"stage_laps": laps, "stage_telemetry": staging.identify_samples(samples)}
+    """One row for every required value that a staged lap or sample lacks.
+
+    A sample's key depends on its own lap only, so only laps with a fault are sorted and numbered.
+    """
+    faulty_laps = materialize(traces.lap_census(samples).where(F.col("stray_samples") > 0))
+    suspects = join_by_group(samples, faulty_laps, LAP, "left_semi").unionByName(
+        samples.where(~all_present(LAP))
+    )
+    staged = {"stage_laps": laps, "stage_telemetry": staging.identify_samples(suspects, faulty_laps)}
     return union_all(
         checks.check_not_null(rows, REQUIRED_COLUMNS[relation]).select(
             F.lit(relation).alias("relation"),

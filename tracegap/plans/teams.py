@@ -12,6 +12,7 @@ from tracegap.operators.components import connected_components
 from tracegap.operators.ranking import first_per_group
 from tracegap.operators.series import Series
 from tracegap.operators.skew import join_by_group, with_group_totals
+from tracegap.sources.scratch import materialize
 
 SPELL_START = ["from_season", "from_round", "from_session"]
 SPELL_END = ["to_season", "to_round", "to_session"]
@@ -35,7 +36,7 @@ def _compose_and_lower(names: pd.Series) -> pd.Series:
 def team_spellings(laps: DataFrame) -> DataFrame:
     """Map each spelling of a team to the most used one that differs only in case and spacing."""
     key = F.regexp_replace(F.trim(_compose_and_lower("team")), " +", " ")
-    spellings = (
+    spellings = materialize(
         laps.where(F.col("team").isNotNull())
         .groupBy("team")
         .agg(F.count("*").alias("lap_rows"))

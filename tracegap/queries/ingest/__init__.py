@@ -71,17 +71,6 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the raw tables out in session folders, and count what each folder reads back as.
-
-    Sessions without any wing flap reading are stored without that column, as providers send them.
-    """
-    archive = inputs.new_archive(spark)
-    archive.laps.write(read_table(spark, data_dir, "laps"))
-    archive.telemetry.write_without_unused(read_table(spark, data_dir, "telemetry"), "drs")
-    return ingest.folder_inventory(archive)
-
-
 def content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """An order-free fingerprint of each download, which shows whether a refetch changed anything."""
     return landing.download_fingerprints(Feed.read(spark, data_dir))

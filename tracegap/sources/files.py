@@ -3,25 +3,26 @@
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
@@ -31,10 +32,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def folder_writer(
-    rows: DataFrame, folders: Sequence[str], order: Sequence[str] = (), *, one_file_each: bool = False
-) -> DataFrameWriter:
-    """A writer that replaces the folders that get rows, and leaves all others alone.
+def write_folders(
+    rows: DataFrame,
+    root: str,
+    folders: Sequence[str],
+    order: Sequence[str] = (),
+    *,
+    file_format: str = "parquet",
+    one_file_each: bool = False,
+    **options: str | bool,
+) -> None:
+    """Write rows into folders, replacing those that get rows and leaving all others alone.
 
     Every file is sorted by ``order``. A small folder gets one file, and a large one is spread
     over many tasks unless ``one_file_each`` forbids it.
@@ -47,4 +55,7 @@ def folder_writer(
     writer = spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
     if one_file_each:
         writer = writer.option("maxRecordsPerFile", 0)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Replacing commits folder by folder. A new table is spared that and commits much faster.
+    if exists(rows.sparkSession, root):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.save(root, file_format, **options)

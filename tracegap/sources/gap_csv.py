@@ -72,7 +72,12 @@ class GapCsvFolder:
         located = session_table.to_folder_columns(lines).withColumn(
             "driver", F.url_encode("driver_code")
         )
-        writer = files.folder_writer(
-            located.select(*LINE.names, *FOLDERS), FOLDERS, LINE.names[:1], one_file_each=True
+        files.write_folders(
+            located.select(*LINE.names, *FOLDERS),
+            self.root,
+            FOLDERS,
+            order=LINE.names[:1],
+            file_format="csv",
+            one_file_each=True,
+            header=header,
         )
-        writer.csv(self.root, header=header)

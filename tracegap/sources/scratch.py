@@ -1,16 +1,23 @@
 """Working space in the folder that the cluster shares, named by ``spark.checkpoint.dir``.
 
-What is written there survives the loss of any executor. Nothing in it is ever removed by the
-library; give the folder a retention rule.
+What is written there survives the loss of any executor. The command line and the streaming jobs
+clear their own intermediate steps; for the rest, give the folder a retention rule.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracegap.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_to_clear: ContextVar[list[str]] = ContextVar("steps_to_clear")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder. Only a local session may go without one, and then gets a temporary one."""
@@ -38,4 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    _steps_to_clear.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` created inside it."""
+    created: list[str] = []
+    token = _steps_to_clear.set(created)
+    try:
+        yield
+    finally:
+        _steps_to_clear.reset(token)
+        for path in created:
+            system, location = files.resolve(spark, path)
+            system.delete(location, True)

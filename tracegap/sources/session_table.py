@@ -90,13 +90,7 @@ class SessionTable:
 
     def write(self, rows: DataFrame) -> None:
         """Store rows in place of whatever their sessions held."""
-        files.folder_writer(to_folder_columns(rows), FOLDERS, self.order).parquet(self.root)
-
-    def write_without_unused(self, rows: DataFrame, column: str) -> None:
-        """Like ``write``, but omit ``column`` from the sessions in which it is always null."""
-        using = rows.where(F.col(column).isNotNull()).select(*SESSION).distinct()
-        self.write(join_by_group(rows, using, SESSION, "left_semi"))
-        self.write(join_by_group(rows, using, SESSION, "left_anti").drop(column))
+        files.write_folders(to_folder_columns(rows), self.root, FOLDERS, self.order)
 
     def replace(self, sessions: DataFrame, rows: DataFrame) -> None:
         """Like ``write``, and empty those of ``sessions`` that have no rows.
