@@ -26,8 +26,10 @@ SESSIONS = [
     ]
 ]
 CODES = ["ZAV1", "zav1", "ZAV1 ", "", "É/1+", "007", "B", None]
-TEAMS = ["Équipe Bleue", "Équipe Bleue", " ÉQUIPE  BLEUE", "Red", "Red", "Red", "", None]
+TEAMS = ["Équipe Bleue", "E\u0301quipe Bleue", " ÉQUIPE  BLEUE", "Red", "Red", "Red", "", None]
 LAP_TIMES = [60.0, 60.0, 60.25, 61.5, 63.0, 64.125, None, None]
+CORNERS = [(0, 0, 150), (100, 250, 300), (400, None, 500), (600, 650, 600), (900, 1000, 10_000)]
+VERDICTS = ["deleted", " Deleted ", "REINSTATED", "noted", "\tdeleted", None]
 
 
 def write_awkward_tables(folder, seed=1):
@@ -74,9 +76,7 @@ class _Maker(random.Random):
                     "corner_number": number + 1,
                     **dict(zip(("entry_m", "apex_m", "exit_m"), metres)),
                 }
-                for number, metres in enumerate(
-                    [(0, 0, 150), (100, 250, 300), (400, None, 500), (600, 650, 600), (900, 1000, 1e4)]
-                )
+                for number, metres in enumerate(CORNERS)
             ],
         }
 
@@ -133,7 +133,8 @@ class _Maker(random.Random):
         samples = []
         for mark in marks:
             place = mark - self.choice([1, 1, 7]) * (self.random() < 2 * faults)
-            moment = mark - (self.random() < faults) + (0 < mark < 40) * self.choice([0, 0.13, 0.71])
+            moment = mark - (self.random() < faults)
+            moment += (0 < mark < 40) * self.choice([0, 0.13, 0.71])
             values = {
                 "distance": length * place / 40,
                 "time_seconds": seconds * moment / 40,
@@ -171,7 +172,7 @@ class _Maker(random.Random):
             "driver_code": self.choice(CODES[::2] + [None]),
             "lap_number": self.choice([1, 2, 3, None]),
             "issued_at": at(self.choice([0, 1800, 1950, 2100.000001, 200_000])),
-            "verdict": self.choice(["deleted", " Deleted ", "REINSTATED", "noted", "\tdeleted", None]),
+            "verdict": self.choice(VERDICTS),
             "reason": self.maybe("track limits", 0.3),
         }
 

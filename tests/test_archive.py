@@ -18,9 +18,9 @@ def test_speed_quantiles_are_within_a_percent_of_their_rank(spark, data_dir):
         FROM telemetry NATURAL JOIN session_calendar
         WHERE speed IS NOT NULL AND distance >= 0 AND circuit_id IS NOT NULL
         GROUP BY ALL ORDER BY 1, 2""",
-    )
+    ).to_pydict()
     estimates = rows_of(traces.approx_speed_envelope(spark, data_dir))
-    for (_, _, count, *quantiles), speeds in zip(estimates, exact["speeds"].to_pylist(), strict=True):
+    for (_, _, count, *quantiles), speeds in zip(estimates, exact["speeds"], strict=True):
         assert count == len(speeds)
         for share, speed in zip((0.1, 0.5, 0.9), quantiles):
             ranks = np.flatnonzero(np.array(speeds) == speed) + 1
@@ -44,11 +44,12 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 def test_thinned_traces_rebuild_every_distance_within_two_metres(spark, data_dir):
     lap = ["season", "round_number", "session_name", "driver_code", "lap_number"]
     points = stated(data_dir, "trace_samples").to_pandas()
-    kept = traces.thin_traces(spark, data_dir).toPandas().sort_values("elapsed_seconds").groupby(lap)
+    kept = traces.thin_traces(spark, data_dir).toPandas().groupby(lap)
     assert kept.ngroups == points.groupby(lap).ngroups
     for key, trace in points.groupby(lap):
-        distances, thinned = trace.groupby("elapsed_seconds").distance_m.max(), kept.get_group(key)
-        rebuilt = np.interp(distances.index, thinned.elapsed_seconds, thinned.distance_m, np.inf, np.inf)
+        distances = trace.groupby("elapsed_seconds").distance_m.max()
+        thinned = kept.get_group(key).set_index("elapsed_seconds").sort_index()
+        rebuilt = np.interp(distances.index, thinned.index, thinned.distance_m, np.inf, np.inf)
         assert np.abs(rebuilt - distances).max() <= 2 + 1e-9
         assert set(thinned.trace_points) == {len(distances)}
 

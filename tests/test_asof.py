@@ -8,7 +8,7 @@ from tracegap.operators.asof import asof_join, nearest_join
 DRAW = random.Random(8)
 LEFT = [(n, DRAW.choice(["a", "b", "c", None]), DRAW.choice([*range(12), None])) for n in range(80)]
 RIGHT = [
-    (DRAW.choice(["a", "b", None]), DRAW.choice([2, 3, 5, 9, None]), n, DRAW.choice(["x", "y", None]))
+    (DRAW.choice(["a", "b", None]), DRAW.choice([2, 3, 5, 9, None]), n, DRAW.choice([*"xy", None]))
     for n in range(40)
 ]
 
@@ -32,7 +32,8 @@ def test_asof_join_equals_brute_force(any_spark, strict):
     def latest(offers, wanted):
         return max((offer for offer in offers if offer[0] + strict <= wanted), default=None)
 
-    joined = asof_join(*sides(any_spark), ["k"], "wanted", "offered", ties=["serial"], strict=strict)
+    left, right = sides(any_spark)
+    joined = asof_join(left, right, ["k"], "wanted", "offered", ties=["serial"], strict=strict)
     assert rows_of(joined) == by_brute_force(latest)
 
 

@@ -13,7 +13,7 @@ def run(spark, tmp_path):
     tables = {
         "downloads": [download(1, 0), download(2, 0, round_number=2)],
         "feed_laps": [feed_lap(n, code, 1, time) for n in (1, 2) for code, time in times.items()],
-        "feed_samples": [row for code, time in times.items() for row in feed_trace(1, code, 1, time)],
+        "feed_samples": [row for code in times for row in feed_trace(1, code, 1, times[code])],
         "lap_rulings": [ruling(1, "A", 1, 0, "deleted")],
     }
     (tmp_path / "data").mkdir()
@@ -51,3 +51,12 @@ def test_a_season_needs_a_round(run):
 def test_a_query_can_be_stored(run, tmp_path):
     assert run("query content_fingerprint --data @data --output @result") == 0
     assert pq.read_table(tmp_path / "result").num_rows == 2
+
+
+def test_a_stream_catches_up_with_its_inbox_and_stops(run, tmp_path, capsys):
+    inbox = tmp_path / "inbox/downloads"
+    inbox.mkdir(parents=True)
+    pq.write_table(arrow_table("downloads", [download(1, 0)]), inbox / "announced.parquet")
+    assert run("follow archive --inbox @inbox --into @raw --data @data") == 0
+    assert run("inventory --raw @raw") == 0
+    assert "|telemetry|2025|1|Q|01|10|2|0|" in capsys.readouterr().out.replace(" ", "")

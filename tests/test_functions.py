@@ -10,7 +10,7 @@ def evaluate(spark, function, values, kind="double"):
 
 
 def test_a_key_with_a_missing_part_is_null(spark):
-    keys = evaluate(spark, lambda code: text.composite_key(F.lit(7), code), ["A", "", None], "string")
+    keys = evaluate(spark, lambda x: text.composite_key(F.lit(7), x), ["A", "", None], "string")
     assert keys == ["7-A", "7-", None]
 
 
@@ -19,7 +19,8 @@ def test_padding_never_cuts(spark):
 
 
 def test_decimals_have_no_exponent_or_grouping(spark):
-    labels = evaluate(spark, lambda x: text.fixed_decimals(x, 4), [1e-7, 12345678.9, -0.00126, None])
+    values = [1e-7, 12345678.9, -0.00126, None]
+    labels = evaluate(spark, lambda x: text.fixed_decimals(x, 4), values)
     assert labels == ["0.0000", "12345678.9000", "-0.0013", None]
 
 

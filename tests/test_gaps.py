@@ -18,8 +18,8 @@ def fact_of(spark, laps, samples, **options):
 
 def test_deltas_of_the_worked_session(spark):
     deltas = gaps.delta_table(comparison(spark, worked.laps(), worked.samples()).against_pole(4))
-    columns = ["elapsed_seconds_at_grid", "speed_kph", "delta_to_pole_seconds", "delta_change_seconds"]
-    assert rows_of(deltas, "driver_code", "nominal_distance_m", *columns) == [
+    columns = ["driver_code", "nominal_distance_m", "elapsed_seconds_at_grid", "speed_kph"]
+    assert rows_of(deltas, *columns, "delta_to_pole_seconds", "delta_change_seconds") == [
         ("AAA", 0, 0, 100, 0, None),
         ("AAA", 50, 2, 100, 0, 0),
         ("AAA", 100, 4, 200, 0, 0),

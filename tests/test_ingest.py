@@ -93,7 +93,8 @@ def test_an_older_ruling_never_overrides_and_an_early_one_waits_for_its_lap(spar
         laps = archive.laps.read(schema=archive.laps.stored_schema())
         return rows_of(laps, "round_number", "deleted", "deleted_reason", "ruling_id", "mood")
 
-    archive.laps.write(table(spark, "laps", [lap("A", 1, 60.0)] * 2).withColumn("mood", F.lit("fine")))
+    repeated = table(spark, "laps", [lap("A", 1, 60.0)] * 2)
+    archive.laps.write(repeated.withColumn("mood", F.lit("fine")))
     newer = ruling(1, "A", 1, 20, " Deleted ", reason="track limits")
     early = ruling(3, "A", 1, 0, "deleted", round_number=2)
     assert merge(newer, newer, early) == [(1, 1, "track limits", 1, "fine")] * 2

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tests.builders import SESSION, lap, staged_laps, staged_samples, table, trace
 from tests.compare import rows_of, run_sql, stated
 from tracegap import keys
-from tracegap.learning import anomalies, corner_detection, lap_forecast, ratings, segment_types, wing_flap
+from tracegap.learning import (
+    anomalies,
+    corner_detection,
+    lap_forecast,
+    ratings,
+    segment_types,
+    wing_flap,
+)
 from tracegap.operators.solver import NotConvergedError
 from tracegap.queries import inputs, learning
 
@@ -25,7 +32,8 @@ def test_ratings_equal_the_dense_least_squares_solution(spark, data_dir):
     design = np.hstack([drivers, sessions])
     penalty = np.diag([1.0] * drivers.shape[1] + [0.0] * sessions.shape[1])
     target = 100 * np.log(results.lap_time_seconds)
-    exact = dict(zip(drivers, 100 + np.linalg.solve(design.T @ design + penalty, design.T @ target)))
+    solution = np.linalg.solve(design.T @ design + penalty, design.T @ target)
+    exact = dict(zip(drivers, 100 + solution))
     rated = rows_of(learning.driver_pace_ratings(spark, data_dir))
     assert {code: index for code, _, index in rated} == pytest.approx(exact, abs=1e-7)
     assert {code: count for code, count, _ in rated} == drivers.sum().to_dict()
@@ -40,7 +48,8 @@ def test_ratings_fail_rather_than_stop_short(spark):
 def test_track_evolution_equals_the_dense_ridge_solution(spark, data_dir):
     laps = stated(data_dir, "timed_laps").to_pandas()
     best = laps.groupby(keys.ENTRANT).lap_time_seconds.transform("min")
-    laps = laps[(laps.lap_time_seconds <= 1.07 * best) & laps.compound.isin(["SOFT", "MEDIUM", "HARD"])]
+    is_dry = laps.compound.isin(["SOFT", "MEDIUM", "HARD"])
+    laps = laps[is_dry & (laps.lap_time_seconds <= 1.07 * best)]
     laps = laps.dropna(subset=["lap_start_time_seconds", "tyre_life_laps"]).set_index(keys.ENTRANT)
     columns = [laps.lap_start_time_seconds / 3600, laps.tyre_life_laps, laps.compound == "MEDIUM"]
     columns += [laps.compound == "HARD", 100 * np.log(laps.lap_time_seconds)]
@@ -62,7 +71,7 @@ def test_loss_patterns_are_eigenvectors_of_the_covariance(spark, data_dir):
     circuits = ends[range(25, 501, 25)].dropna().groupby("circuit_id")
 
     found = learning.loss_patterns(spark, data_dir).toPandas().sort_values("component")
-    assert set(found.circuit_id) == {circuit for circuit, laps in circuits if len(laps) >= 4} != set()
+    assert set(found.circuit_id) == {key for key, laps in circuits if len(laps) >= 4} != set()
     for circuit, components in found.groupby("circuit_id"):
         covariance = np.cov(np.diff(circuits.get_group(circuit), prepend=0), rowvar=False)
         variances, loadings = np.linalg.eigvalsh(covariance)[:-4:-1], np.stack(components.loadings)
@@ -147,7 +156,7 @@ def test_forecasts_cover_the_held_out_season_and_keep_up_with_the_baseline(spark
     assert list(found.baseline_seconds) == pytest.approx(list(baseline), abs=1e-9) != []
     errors = found[["predicted_seconds", "baseline_seconds"]].sub(found.lap_time_seconds, axis=0)
     predicted_error, baseline_error = errors.abs().median()
-    assert predicted_error <= 1.1 * baseline_error
+    assert predicted_error <= baseline_error
 
 
 def test_what_happens_after_the_first_sector_changes_no_forecast(spark, realistic_dir):
@@ -183,8 +192,9 @@ def test_the_wing_flap_is_predicted_without_looking_at_the_held_out_season(spark
     assert area_under_curve(imputed) >= 0.97
     assert area_under_curve(impute(samples, calendar.where(~is_latest))) >= 0.8
 
-    flipped = samples.withColumn("drs", F.when(is_latest, 19 - F.col("drs")).otherwise(F.col("drs")))
-    np.testing.assert_allclose(impute(flipped, calendar).open_probability, imputed.open_probability, atol=1e-6)
+    flipped = F.when(is_latest, 19 - F.col("drs")).otherwise(F.col("drs"))
+    misled = impute(samples.withColumn("drs", flipped), calendar)
+    np.testing.assert_allclose(misled.open_probability, imputed.open_probability, atol=1e-6)
 
 
 def test_the_corners_of_a_circuit_are_found_with_its_map_hidden(spark, realistic_dir):

@@ -21,7 +21,8 @@ def test_a_sound_session_passes_the_whole_suite(spark):
 
 def test_column_tests_count_null_rows_and_repeated_values(spark):
     rows = [("a", 1), ("a", None), ("a", None), ("b", 1), (None, 1), (None, 1)]
-    counts = checks.count_column_violations(spark.createDataFrame(rows, "k string, x int"), "k", ["x"])
+    frame = spark.createDataFrame(rows, "k string, x int")
+    counts = checks.count_column_violations(frame, "k", ["x"])
     assert rows_of(counts) == [("not_null", "k", 2), ("not_null", "x", 2), ("unique", "k", 1)]
 
 

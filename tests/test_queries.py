@@ -3,9 +3,10 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.awkward import write_empty_tables
 from tests.compare import assert_same_rows, stated
 from tracegap.jobs.report import UnknownDriverError
 from tracegap.queries.catalog import all_queries
@@ -45,7 +46,8 @@ def results(request, scenarios):
         session, folder = scenarios[scenario]
         return QUERIES[name](session, str(folder)).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["scenario"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
@@ -53,7 +55,7 @@ def results(request, scenarios):
 
 def labels_as_numbers(table: pa.Table) -> pa.Table:
     for name in {"gap_label", "change_label"} & set(table.column_names):
-        numbers = pa.array([float(label.rstrip(" s")) for label in table[name].to_pylist()], "double")
+        numbers = pc.utf8_rtrim(table[name], " s").cast("double")
         table = table.set_column(table.column_names.index(name), name, numbers)
     return table
 

@@ -17,10 +17,11 @@ SIZES = {"long": 61, None: 23, "short": 3, "single": 1}
 def values():
     """Per key a list of numbers, with gaps that are longer than a block."""
     draw = random.Random(3)
-    return {
-        key: [None if 20 < n < 33 or draw.random() < 0.3 else draw.randrange(9) for n in range(size)]
-        for key, size in SIZES.items()
-    }
+
+    def value(n):
+        return None if 20 < n < 33 or draw.random() < 0.3 else draw.randrange(9)
+
+    return {key: [value(n) for n in range(size)] for key, size in SIZES.items()}
 
 
 def frame_of(spark, values):

@@ -88,9 +88,8 @@ def test_csv_files_are_exact_ordered_and_replaced(spark, tmp_path):
 
     header = "trecho_inicio_m,trecho_fim_m,ganho_perda_s,acumulado_s,vel_minima_kph\n"
     folder = GapCsvFolder(spark, str(tmp_path))
-    folder.replace_all(
-        fact(("A", 1000, 1e-7, 1234.5, None), ("A", 900, -0.01236, 0.0, 87.26), ("B", 0, 0.0, 0.0, 1.0))
-    )
+    unordered = [("A", 1000, 1e-7, 1234.5, None), ("A", 900, -0.01236, 0.0, 87.26)]
+    folder.replace_all(fact(*unordered, ("B", 0, 0.0, 0.0, 1.0)))
     assert [file.read_text() for file in files_under(tmp_path)] == [
         header + "900,1000,-0.0124,0.0000,87.3\n1000,1100,0.0000,1234.5000,\n",
         header + "0,100,0.0000,0.0000,1.0\n",

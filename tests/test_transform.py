@@ -58,7 +58,8 @@ def test_a_refresh_rewrites_only_its_sessions_and_leaves_no_stale_rows(spark, ma
     transform.build_marts(archive.laps.read(), archive.telemetry.read(), marts)
     untouched = files_under(tmp_path / "marts/segment_gaps/season=2025/round=01")
 
-    revised = table(spark, "laps", [lap("AAA", 1, 10.0, round_number=2), lap("Z", 1, None, round_number=3)])
+    new_laps = [lap("AAA", 1, 10.0, round_number=2), lap("Z", 1, None, round_number=3)]
+    revised = table(spark, "laps", new_laps)
     archive.laps.write(revised)
     transform.refresh_marts(archive, revised, marts)
     refreshed = marts.gaps.read().where("round_number > 1").select("round_number", "driver_code")
@@ -68,16 +69,25 @@ def test_a_refresh_rewrites_only_its_sessions_and_leaves_no_stale_rows(spark, ma
 
 
 def test_merging_team_history_by_season_and_repeatedly_equals_one_load(spark):
-    career = [(2021, 1, "Red"), (2021, 2, "Blue"), (2022, 1, " BLUE"), (2022, 2, "Blue"), (2023, 7, "Red")]
-    laps = [lap("A", 1, None, season=season, round_number=n, team=team) for season, n, team in career]
-    laps += [lap("B", 1, None, season=2021), lap("C", 1, None, season=2022), lap("D", 1, None, team=None)]
+    laps = [
+        lap("A", 1, None, season=2021, round_number=1, team="Red"),
+        lap("A", 1, None, season=2021, round_number=2, team="Blue"),
+        lap("A", 1, None, season=2022, round_number=1, team=" BLUE"),
+        lap("A", 1, None, season=2022, round_number=2, team="Blue"),
+        lap("A", 1, None, season=2023, round_number=7, team="Red"),
+        lap("B", 1, None, season=2021),
+        lap("C", 1, None, season=2022),
+        lap("D", 1, None, team=None),
+    ]
     sessions = materialize(teams.session_teams(staged_laps(spark, laps)))
 
     history = None
     for season in (2021, 2022, 2022, 2023):
-        history = materialize(teams.team_history(sessions.where(F.col("season") == season), history))
+        news = sessions.where(F.col("season") == season)
+        history = materialize(teams.team_history(news, history))
     assert rows_of(history) == rows_of(teams.team_history(sessions))
-    assert rows_of(history.where("driver_code = 'A'"), "spell_number", "team", "sessions", "is_current") == [
+    career = history.where("driver_code = 'A'")
+    assert rows_of(career, "spell_number", "team", "sessions", "is_current") == [
         (1, "Red", 1, False),
         (2, "Blue", 3, False),
         (3, "Red", 1, True),

@@ -4,20 +4,27 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracegap.jobs import chain, ingest, report, rulings, transform
 from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
+from tracegap.queries import inputs
 from tracegap.queries.catalog import all_queries
 from tracegap.session import session_builder
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.gap_csv import GapCsvFolder
 from tracegap.sources.marts import Marts
 from tracegap.sources.provider_folders import read_provider_folders
+from tracegap.sources.schemas import INPUT_TABLES
 from tracegap.sources.scratch import temporary_steps
 from tracegap.sources.tables import Feed, read_table
+from tracegap.streaming import live_tables
+from tracegap.streaming.downloads import follow_downloads
+from tracegap.streaming.gaps import follow_telemetry
+from tracegap.streaming.inbox import read_inbox
 
 PATHS = {
     "data": "the folder of input tables, each as NAME.parquet",
@@ -25,7 +32,15 @@ PATHS = {
     "raw": "the root of the raw archive",
     "marts": "the root of the marts",
     "reports": "the root of the CSV files",
+    "inbox": "the folder with one subfolder of arriving Parquet files per table",
+    "into": "the root of the archive, marts or live table to keep current",
 }
+SINGLE_SOURCE_TABLES = {
+    "leaderboard": (live_tables.LEADERBOARD, "laps"),
+    "track-runs": (live_tables.TRACK_RUNS, "laps"),
+    "feed-health": (live_tables.FEED_HEALTH, "feed_samples"),
+}
+STREAMS_WITH_DATA = ["archive", "gaps"]
 SHOWN_ROWS = 100
 
 
@@ -91,6 +106,28 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     chain.run_chain(Feed.read(spark, args.data), archive, marts, GapCsvFolder(spark, args.reports))
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from files that arrive in INBOX/TABLE, such as INBOX/laps."""
+
+    def arriving(table: str) -> DataFrame:
+        return read_inbox(spark, f"{args.inbox}/{table}", INPUT_TABLES[table], args.files_per_batch)
+
+    state, every = f"{args.into}/stream", args.every
+    if args.job == "archive":
+        open_feed, archive = partial(Feed.read, spark, args.data), RawArchive(spark, args.into)
+        query = follow_downloads(arriving("downloads"), open_feed, archive, state, every)
+    elif args.job == "gaps":
+        laps, marts = inputs.laps(spark, args.data), Marts(spark, args.into)
+        query = follow_telemetry(arriving("telemetry"), laps, marts, state, every)
+    elif args.job == "ruled-laps":
+        events = live_tables.laps_and_rulings(arriving("laps"), arriving("lap_rulings"))
+        query = live_tables.RULED_LAPS.follow(events, args.into, every)
+    else:
+        table, source = SINGLE_SOURCE_TABLES[args.job]
+        query = table.follow(arriving(source), args.into, every)
+    query.awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query by name, and show its first rows or store all of them."""
     rows = all_queries()[args.name](spark, args.data)
@@ -127,8 +164,15 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build, "raw", "marts").add_argument(
         "--ungated", action="store_true", help="publish everything and only count the violations"
     )
-    command("report", _report, "marts", "reports").add_argument("--driver", help="a code, in any case")
+    command("report", _report, "marts", "reports").add_argument(
+        "--driver", help="a driver code, in any case"
+    )
     command("run", _run, "data", "raw", "marts", "reports")
+    follow = command("follow", _follow, "inbox", "into")
+    follow.add_argument("job", choices=[*STREAMS_WITH_DATA, "ruled-laps", *SINGLE_SOURCE_TABLES])
+    follow.add_argument("--data", help="the tables at rest, for archive and gaps")
+    follow.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
+    follow.add_argument("--files-per-batch", type=int)
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--output", help="a new folder for the result as Parquet")
@@ -141,6 +185,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "ingest" and (args.season is None) != (args.round is None):
         parser.error("--season and --round go together")
+    if args.command == "follow" and args.job in STREAMS_WITH_DATA and args.data is None:
+        parser.error(f"following {args.job} needs --data")
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = session_builder(f"tracegap {args.command}").getOrCreate()
     try:

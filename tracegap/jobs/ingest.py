@@ -58,6 +58,7 @@ def land(
     """Land the given downloads, at most one per session."""
     if downloads.isEmpty():
         return
+    feed = landing.narrowed_to(feed, downloads)
     begin_landing(feed, downloads, archive)
     finish_landing(feed, downloads, archive, exclude_deleted=exclude_deleted)
     _warn_of_drivers_without_time(landing.raw_laps(feed, downloads))
@@ -72,7 +73,7 @@ def begin_landing(feed: Feed, downloads: DataFrame, archive: RawArchive) -> None
 def finish_landing(
     feed: Feed, downloads: DataFrame, archive: RawArchive, *, exclude_deleted: bool = False
 ) -> None:
-    """The second half: replace the sessions' telemetry, even by nothing, then mark them finished."""
+    """The second half: replace their telemetry, even by nothing, then mark them finished."""
     samples = landing.raw_telemetry(feed, downloads, exclude_deleted=exclude_deleted)
     archive.telemetry.replace(downloads, samples)
     archive.record(downloads, finished=True)

@@ -106,7 +106,8 @@ def _failing_sessions(status: str, **offenders: DataFrame) -> DataFrame:
 
 
 def _without(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    return join_by_group(rows, sessions.select(*SESSION), SESSION, "left_anti").select(*rows.columns)
+    others = join_by_group(rows, sessions.select(*SESSION), SESSION, "left_anti")
+    return others.select(*rows.columns)
 
 
 def _expose_views(laps: DataFrame, comparison: LapComparison, pairs: DataFrame) -> None:

@@ -71,12 +71,17 @@ def anomalous_traces(laps: DataFrame, samples: DataFrame, calendar: DataFrame) -
 
 
 def _usual_trace(located: DataFrame) -> DataFrame:
-    """Per spot, ``usual_<channel>``: the 10th, 50th and 90th percentile over all laps."""
+    """Per spot, ``usual_<channel>``: the 10th, 50th and 90th percentile over all laps.
+
+    A dead distance channel puts a whole lap at 0 m, and must not pass for what is usual there.
+    """
+    values = {name: F.col(column).cast("double") for name, (column, _) in CHANNELS.items()}
     percentiles = [
-        F.percentile_approx(F.col(column).cast("double"), [0.1, 0.5, 0.9], 500).alias(f"usual_{name}")
-        for name, (column, _) in CHANNELS.items()
+        F.percentile_approx(value, [0.1, 0.5, 0.9], accuracy=500).alias(f"usual_{name}")
+        for name, value in values.items()
     ]
-    spots = located.groupBy(*SPOT).agg(F.count("*").alias("seen"), *percentiles)
+    moving = located.where(F.col("distance_m") > 0)
+    spots = moving.groupBy(*SPOT).agg(F.count("*").alias("seen"), *percentiles)
     return spots.where(F.col("seen") >= MIN_SPOT_SAMPLES).drop("seen")
 
 
@@ -90,6 +95,10 @@ def _against_usual(samples: DataFrame) -> DataFrame:
         usual, (_, granted) = F.col(f"usual_{name}"), CHANNELS[name]
         return (usual[2] - usual[0]) / DEVIATIONS_BETWEEN_DECILES + granted
 
+    def deviation(name: str) -> Column:
+        value = F.col(CHANNELS[name][0]).cast("double")
+        return ((value - middle(name)) / spread(name)).alias(f"{name}_deviation")
+
     return samples.select(
         *LAP,
         "circuit_id",
@@ -97,15 +106,12 @@ def _against_usual(samples: DataFrame) -> DataFrame:
         middle("speed").alias("usual_kph"),
         spread("speed").alias("spread_kph"),
         ((F.col("speed_kph") <= 0) & (F.col("throttle_pct") > 50)).alias("stands_on_throttle"),
-        *[
-            ((F.col(column).cast("double") - middle(name)) / spread(name)).alias(f"{name}_deviation")
-            for name, (column, _) in CHANNELS.items()
-        ],
+        *map(deviation, CHANNELS),
     )
 
 
 def _level_speed(series: Series) -> Series:
-    """Take the lap's pace out of ``speed_deviation``, and add how slow it stays for three samples."""
+    """Take the lap's pace out of ``speed_deviation``, and add the mildest of three in a row."""
     ratio = clip(safe_ratio(F.col("speed_kph"), F.col("usual_kph")), *PLAUSIBLE_PACE)
     levelled = F.col("speed_kph") / F.coalesce("pace_ratio", F.lit(1.0))
     return (
@@ -115,7 +121,9 @@ def _level_speed(series: Series) -> Series:
         )
         .with_columns(pace_ratio=safe_ratio(F.col("ratio_sum"), F.col("ratios")))
         .with_columns(speed_deviation=(levelled - F.col("usual_kph")) / F.col("spread_kph"))
-        .running(earlier=running.previous("speed_deviation"), later=running.following("speed_deviation"))
+        .running(
+            earlier=running.previous("speed_deviation"), later=running.following("speed_deviation")
+        )
         .with_columns(slow_for_a_while=-F.greatest("earlier", "speed_deviation", "later"))
     )
 

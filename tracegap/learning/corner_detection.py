@@ -1,10 +1,11 @@
-"""Draws up corner maps from telemetry, having learned on mapped circuits what a corner looks like."""
+"""Draws up corner maps from telemetry, having learned how corners look on mapped circuits."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tracegap.functions.numeric import clip, safe_ratio
+from tracegap.keys import SESSION
 from tracegap.learning.linear import as_features, fit_probability
 from tracegap.plans import traces
 from tracegap.plans.calendar import with_circuit
@@ -25,8 +26,8 @@ def detect_corners(samples: DataFrame, calendar: DataFrame, corners: DataFrame)
     The rows with ``is_mapped`` false are the new maps. The others show how far to trust them:
     ``apex_error_m`` is the distance to the nearest mapped apex.
 
-    All samples of a circuit are pooled into one profile of speed and pedals, in a single
-    aggregation. Everything after that works on one row per 20 m of track.
+    All samples of a circuit are aggregated into one profile of speed and pedals. Everything after
+    that works on one row per 20 m of track.
     """
     spots = materialize(
         _with_nearest_apex(_track_profiles(samples, calendar).withColumns(_features()), corners)
@@ -64,16 +65,23 @@ def _spots_between(first: int, last: int) -> WindowSpec:
 
 
 def _track_profiles(samples: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Typical speed and pedal use per spot. Dead distance channels read 0 and are left out."""
-    moving = traces.trace_samples(samples).where(F.col("distance_m") > 0)
+    """Typical speed and pedal use per spot. Dead distance channels read 0 and are left out.
+
+    Each session has one vote, and is reduced to it before it is joined to the calendar.
+    """
+    channels = {
+        "speed": clip(F.col("speed_kph"), 0, 400),
+        "throttle": clip(F.col("throttle_pct") / 100, 0, 1),
+        "braking": F.col("is_braking").cast("double"),
+    }
     return (
-        with_circuit(moving, calendar)
-        .groupBy("circuit_id", F.floor(F.col("distance_m") / SPOT_M).alias("spot"))
-        .agg(
-            F.avg(clip(F.col("speed_kph"), 0, 400)).alias("speed"),
-            F.avg(clip(F.col("throttle_pct") / 100, 0, 1)).alias("throttle"),
-            F.avg(F.col("is_braking").cast("double")).alias("braking"),
-        )
+        traces.trace_samples(samples)
+        .where(F.col("distance_m") > 0)
+        .groupBy(*SESSION, F.floor(F.col("distance_m") / SPOT_M).alias("spot"))
+        .agg(*[F.avg(value).alias(name) for name, value in channels.items()])
+        .transform(with_circuit, calendar)
+        .groupBy("circuit_id", "spot")
+        .agg(*[F.avg(name).alias(name) for name in channels])
         .withColumn("at_m", (F.col("spot") + 0.5) * SPOT_M)
     )
 

@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.functions.numeric import clip
+from tracegap.functions.numeric import clip, safe_ratio
 from tracegap.keys import LAP
 from tracegap.learning.linear import as_features, fit_linear
 from tracegap.operators.ranking import exact_median
@@ -17,21 +17,28 @@ from tracegap.sources.scratch import materialize
 INCIDENT_SHARE = 0.02
 # With fewer laps to fit, a correction would mostly be noise.
 MIN_FIT_ROWS = 200
+# A driver's habit is the mean miss of their earlier laps, diluted by this many laps without one.
+HABITS = {"habit": ["driver_code"], "habit_here": ["driver_code", "circuit_id"]}
+HABIT_PRIOR_LAPS = 4
 
 
 def predict_lap_time(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """Fit on all seasons but the latest, and forecast the latest.
 
     The baseline is the first sector times the circuit's median ratio of lap to first sector. A
-    ridge regression corrects it, mainly for the fact that an unusually slow first sector need not
-    be followed by equally slow ones.
+    ridge regression corrects it for how unusual that sector was, for the speed at its end, and
+    for the driver's habit of being quicker or slower in the rest of the lap.
     """
     usable = materialize(with_circuit(_usable_laps(laps), calendar, "left"))
-    latest_season = usable.agg(F.max("season")).first()[0]
-    trains = F.col("season") < F.lit(latest_season)
-    described = materialize(_with_baseline(usable, usable.where(trains)).withColumns(_features()))
+    trains = F.col("season") < F.lit(usable.agg(F.max("season")).first()[0])
+    miss = F.col("lap_time_seconds") / F.col("baseline_seconds") - 1
+    label = F.when(trains & (F.abs(miss) <= INCIDENT_SHARE), miss)
+    labelled = materialize(_with_baseline(usable, usable.where(trains)).withColumn("label", label))
 
-    correction = _fit_correction(described.where(trains))
+    described, correction = _with_habits(labelled).withColumns(_features()), F.lit(0.0)
+    if labelled.where(F.isnotnull("label")).count() >= MIN_FIT_ROWS:
+        examples = materialize(described.where(F.isnotnull("label")))
+        correction = fit_linear(LinearRegression(regParam=1e-3), examples, list(_features()))
     predicted = F.col("baseline_seconds") * (1 + clip(correction, -INCIDENT_SHARE, INCIDENT_SHARE))
     return described.where(~trains).select(
         *LAP, "lap_time_seconds", "baseline_seconds", predicted.alias("predicted_seconds")
@@ -44,41 +51,45 @@ def _usable_laps(laps: DataFrame) -> DataFrame:
         with_group_totals(laps, LAP, listings=F.count("*"))
         .where((F.col("listings") == 1) & F.col("is_accurate"))
         .where((F.col("lap_time_seconds") > 0) & (F.col("sector1_seconds") > 0))
-        .select(*LAP, "lap_time_seconds", "sector1_seconds", "compound", "tyre_life_laps")
+        .select(*LAP, "lap_time_seconds", "sector1_seconds", "speed_i1_kph")
     )
 
 
 def _with_baseline(laps: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``baseline_seconds`` and the circuit's usual first sector, both from ``training`` only."""
+    """Add ``baseline_seconds`` and what is usual at the circuit, from ``training`` only."""
     ratios = training.withColumn("ratio", F.col("lap_time_seconds") / F.col("sector1_seconds"))
     usual = ratios.groupBy("circuit_id").agg(
-        F.percentile_approx("sector1_seconds", 0.5).alias("usual_sector1_seconds")
+        F.percentile_approx("sector1_seconds", 0.5).alias("usual_seconds"),
+        F.percentile_approx("speed_i1_kph", 0.5).alias("usual_kph"),
     )
     circuits = exact_median(ratios, ["circuit_id"], "ratio", "ratio").join(usual, "circuit_id")
-    pooled = exact_median(ratios.withColumn("pool", F.isnotnull("ratio")), ["pool"], "ratio", "ratio")
-    ratio = F.coalesce("ratio", pooled.select("ratio").scalar())
+    as_one_group = ratios.withColumn("pool", F.isnotnull("ratio"))
+    anywhere = exact_median(as_one_group, ["pool"], "ratio", "ratio").select("ratio").scalar()
     return (
         join_by_group(laps, circuits, ["circuit_id"], "left")
-        .withColumn("baseline_seconds", F.col("sector1_seconds") * ratio)
+        .withColumn("baseline_seconds", F.col("sector1_seconds") * F.coalesce("ratio", anywhere))
         .where(F.col("baseline_seconds").isNotNull())
     )
 
 
+def _with_habits(laps: DataFrame) -> DataFrame:
+    """Add the ``HABITS``. A training lap's own label is left out of them."""
+    own_miss, own_count = F.coalesce("label", F.lit(0.0)), F.isnotnull("label").cast("int")
+    habit = (F.col("misses") - own_miss) / (F.col("seen") - own_count + HABIT_PRIOR_LAPS)
+    described = laps
+    for name, keys in HABITS.items():
+        past = laps.groupBy(*keys).agg(F.sum("label"), F.count("label"))
+        joined = join_by_group(described, past.toDF(*keys, "misses", "seen"), keys, "left")
+        described = joined.withColumn(name, habit).drop("misses", "seen")
+    return described
+
+
 def _features() -> dict[str, Column]:
-    off_pace = F.log(F.col("sector1_seconds") / F.col("usual_sector1_seconds"))
+    off_pace = F.log(F.col("sector1_seconds") / F.col("usual_seconds"))
+    off_speed = F.log(safe_ratio(F.col("speed_i1_kph"), F.col("usual_kph")))
     return as_features(
         slightly_off_pace=clip(off_pace, -0.02, 0.02),
         far_off_pace=clip(off_pace, -0.3, 0.3),
-        tyre_age=clip(F.col("tyre_life_laps"), 0, 20),
-        on_harder_tyres=F.col("compound").isin("MEDIUM", "HARD"),
-        on_rain_tyres=F.col("compound").isin("INTERMEDIATE", "WET"),
+        speed_for_its_pace=clip(off_speed + off_pace, -0.1, 0.1),
+        **{name: F.col(name) for name in HABITS},
     )
-
-
-def _fit_correction(training: DataFrame) -> Column:
-    """The share by which a lap is expected to exceed its baseline."""
-    miss = F.col("lap_time_seconds") / F.col("baseline_seconds") - 1
-    ordinary = training.withColumn("label", miss).where(F.abs("label") <= INCIDENT_SHARE)
-    if ordinary.count() < MIN_FIT_ROWS:
-        return F.lit(0.0)
-    return fit_linear(LinearRegression(regParam=5e-4), ordinary, list(_features()))

@@ -15,6 +15,9 @@ from tracegap.sources.scratch import materialize
 Centre = tuple[float, float]
 
 SPEEDS = ["avg_speed_kph", "min_speed_kph"]
+SEGMENT_TYPE = ["segment_type", "centre_avg_kph", "centre_min_kph"]
+
+# The fit ends when no centre is further than this from the mean of its members.
 SETTLED_KPH = 0.45
 MAX_ITERATIONS = 200
 
@@ -36,13 +39,13 @@ def cluster_segment_types(comparison: LapComparison, types: int = 5) -> DataFram
 
 def team_loss_by_segment_type(fact: DataFrame, typed_segments: DataFrame) -> DataFrame:
     """Each team's losses over a season in each type of stretch from ``cluster_segment_types``."""
-    segment, kind = [*SESSION, "segment_start_m"], ["segment_type", "centre_avg_kph", "centre_min_kph"]
+    segment = [*SESSION, "segment_start_m"]
     return (
         fact.where(F.col("team").isNotNull())
         .groupBy(*segment, "team")
         .agg(F.count("*").alias("segments"), F.sum("delta_change_seconds").alias("loss_seconds"))
         .transform(join_by_group, typed_segments, segment)
-        .groupBy("season", "team", *kind)
+        .groupBy("season", "team", *SEGMENT_TYPE)
         .agg(F.sum("segments").alias("segments"), F.sum("loss_seconds").alias("loss_seconds"))
         .withColumn("mean_loss_seconds", F.col("loss_seconds") / F.col("segments"))
     )
@@ -66,7 +69,7 @@ def fit_centres(points: DataFrame, types: int) -> list[Centre]:
 def assign_types(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add the number, from 1, and the speeds of each point's nearest centre."""
     return points.withColumn("nearest", _nearest(centres)).select(
-        *points.columns, "nearest.segment_type", "nearest.centre_avg_kph", "nearest.centre_min_kph"
+        *points.columns, *[f"nearest.{name}" for name in SEGMENT_TYPE]
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.functions.numeric import bucket_start, clip
-from tracegap.keys import LAP
+from tracegap.keys import LAP, SESSION
 from tracegap.learning.linear import as_features, fit_probability
 from tracegap.operators import running
 from tracegap.operators.skew import join_by_group
@@ -28,9 +28,12 @@ def impute_drs(samples: DataFrame, calendar: DataFrame) -> DataFrame:
     labelled = {"drs_open": F.col("drs") >= traces.DRS_OPEN_CODE}
     known = traces.trace_samples(samples).where(F.col("drs").isNotNull()).withColumns(labelled)
     situations = materialize(
-        _situate(known, calendar)
+        known.withColumns(_situation())
+        .groupBy(*SESSION, *_situation(), "drs_open")
+        .count()
+        .transform(with_circuit, calendar, "left")
         .groupBy("season", "circuit_id", *_situation(), "drs_open")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("count").alias("weight"))
     )
     held_out_season = F.lit(situations.agg(F.max("season")).first()[0])
     training = situations.where(F.col("season") < held_out_season)
@@ -39,9 +42,9 @@ def impute_drs(samples: DataFrame, calendar: DataFrame) -> DataFrame:
         traces.trace_series(samples, "drs")
         .running(sample_index=running.row_number())
         .where(F.col("drs").isNull() | (F.col("season") == held_out_season))
-        .with_columns(**labelled)
+        .with_columns(**labelled, **_situation())
     )
-    scored = _score(_situate(wanted.rows(), calendar), training)
+    scored = _score(with_circuit(wanted.rows(), calendar, "left"), training)
     return scored.select(*LAP, "sample_index", "drs_open", "open_probability")
 
 
@@ -55,10 +58,6 @@ def _situation() -> dict[str, Column]:
     }
 
 
-def _situate(samples: DataFrame, calendar: DataFrame) -> DataFrame:
-    return with_circuit(samples.withColumns(_situation()), calendar, "left")
-
-
 def _features() -> dict[str, Column]:
     speed, throttle = F.col("speed_band") / 180 - 1, F.col("throttle_band") / 48 - 1
     return as_features(

@@ -21,6 +21,16 @@ def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(all_present(columns))
 
 
+def within_range_of(wanted: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether the columns lie between their least and greatest values in ``wanted``.
+
+    The bounds are looked up now. Ahead of an exact join with a few wanted keys, this filter
+    reaches the scan and lets it skip most of a large table.
+    """
+    bounds = wanted.agg(*[F.struct(F.min(name), F.max(name)) for name in columns]).first()
+    return reduce(and_, [F.col(name).between(*ends) for name, ends in zip(columns, bounds)])
+
+
 def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; missing ones become null."""
     present = set(rows.columns)

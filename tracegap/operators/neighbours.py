@@ -76,7 +76,7 @@ def _unsettled_groups(
 
 
 def _divide(items: DataFrame, group: str, cell_rows: int, seed: int) -> tuple[DataFrame, bool]:
-    """Give every item a ``cell`` of at most ``cell_rows`` items, and tell if any group needed it."""
+    """Give every item a ``cell`` of at most ``cell_rows`` items. Tell if a group was split."""
     cell = [group, "cell"]
     pending, placed = items.withColumn("cell", F.lit(seed).cast("long")), []
     while True:

@@ -109,11 +109,11 @@ class Resampler:
         channel.
         """
         index = F.col("grid_index")
-        values = [self._value_at(name, index, grid).alias(f"{name}_at_grid") for name in self.linear]
+        values = {f"{name}_at_grid": _value_at(name, index, grid) for name in self.linear}
 
         def spread(runs: DataFrame) -> DataFrame:
             points = runs.withColumn("grid_index", F.explode(F.sequence("_from", "_to")))
-            return points.select(*series.short.columns, index, *values)
+            return points.withColumns(values).select(*series.short.columns, index, *values)
 
         return self._from_runs(series, grid, spread)
 
@@ -127,12 +127,13 @@ class Resampler:
 
         def interpolated(name: str) -> Column:
             indexes = F.sequence("_from", "_to")
-            return F.transform(indexes, lambda index: self._value_at(name, index, grid)).alias(name)
+            return F.transform(indexes, lambda index: _value_at(name, index, grid)).alias(name)
 
         def held(name: str) -> Column:
             return F.array_repeat(name, F.col("_to") - F.col("_from") + 1).alias(name)
 
         run = F.struct("_from", *map(interpolated, self.linear), *map(held, self.hold))
+        in_order = F.sort_array(F.collect_list(run))
         first_index = F.col("_runs")[0]["_from"]
         padding = F.array_repeat(F.lit(None), first_index)
         channels = [
@@ -141,7 +142,7 @@ class Resampler:
         ]
 
         def pack(runs: DataFrame) -> DataFrame:
-            packed = runs.groupBy(*series.keys).agg(F.sort_array(F.collect_list(run)).alias("_runs"))
+            packed = runs.groupBy(*series.keys).agg(in_order.alias("_runs"))
             return packed.select(*series.keys, first_index.alias("first_index"), *channels)
 
         return self._from_runs(series, grid, pack)
@@ -178,13 +179,14 @@ class Resampler:
 
         return candidates.finish(build_from_runs, shorten=last_before_each_point)
 
-    @staticmethod
-    def _value_at(channel: str, index: Column, grid: Grid) -> Column:
-        value, following = F.col(channel), F.col("_next_position")
-        on_the_line = interpolate_linear(
-            grid.position(index), F.col("_position"), value, following, F.col(f"_next_{channel}")
-        )
-        return F.when(following.isNotNull(), on_the_line).otherwise(grid.past_the_end(value))
+
+def _value_at(channel: str, index: Column, grid: Grid) -> Column:
+    """A linear channel at a grid point of the anchor's run."""
+    value, following = F.col(channel), F.col("_next_position")
+    on_the_line = interpolate_linear(
+        grid.position(index), F.col("_position"), value, following, F.col(f"_next_{channel}")
+    )
+    return F.when(following.isNotNull(), on_the_line).otherwise(grid.past_the_end(value))
 
 
 def grid_spine(series: DataFrame, keys: Sequence[str], grid: RelativeGrid) -> DataFrame:

@@ -148,9 +148,12 @@ def trailing(value: str, rows: int) -> Running:
     def tail(values: Column) -> Column:
         return F.slice(values, F.greatest(F.size(values) - rows + 1, F.lit(1)), rows)
 
+    def earlier_tails(summary: Column, blocks: WindowSpec) -> Column:
+        return F.flatten(F.collect_list(summary).over(blocks.rowsBetween(-rows, -1)))
+
     return Running(
         local=lambda w: F.collect_list(value).over(w.rowsBetween(1 - rows, 0)),
         summary=lambda: tail(F.sort_array(F.collect_list(F.struct(ROW, value)))[value]),
-        inherit=lambda ends, blocks: F.flatten(F.collect_list(ends).over(blocks.rowsBetween(-rows, -1))),
+        inherit=earlier_tails,
         merge=lambda own, earlier, _: tail(F.concat(earlier, own)),
     )

@@ -136,14 +136,11 @@ def _block_by_block(
     rows: DataFrame, keys: Sequence[str], functions: dict[str, Running]
 ) -> DataFrame:
     blocks = ordered_window([f"_block.{key}" for key in keys], [f"_block.{ROW}"])
+    legacy = [f.inherit(F.col(name), blocks).alias(name) for name, f in functions.items()]
     inherited = (
         rows.groupBy("_block")
         .agg(*[f.summary().alias(name) for name, f in functions.items()])
-        .select(
-            "_block",
-            F.struct(*[f.inherit(F.col(name), blocks).alias(name) for name, f in functions.items()]),
-        )
-        .toDF("_block", "_inherited")
+        .select("_block", F.struct(*legacy).alias("_inherited"))
     )
     block = ordered_window(["_block"], [ROW])
     results = {

@@ -27,7 +27,7 @@ def simplify_series(series: Series, x: str, y: str, tolerance: float) -> DataFra
     @F.pandas_udf(ArrayType(IntegerType()))
     def kept_places(xs: pd.Series, ys: pd.Series) -> pd.Series:
         lengths = xs.map(len).to_numpy(dtype=int)
-        keep = _fewest_points(np.concatenate(list(xs)), np.concatenate(list(ys)), lengths, tolerance)
+        keep = _fewest_points(np.hstack(list(xs)), np.hstack(list(ys)), lengths, tolerance)
         return pd.Series([np.flatnonzero(part) for part in np.split(keep, lengths.cumsum()[:-1])])
 
     piece = F.floor((F.col("_number") - 1) / PIECE_POINTS).alias("_piece")
@@ -41,7 +41,9 @@ def simplify_series(series: Series, x: str, y: str, tolerance: float) -> DataFra
     )
 
 
-def _fewest_points(x: np.ndarray, y: np.ndarray, lengths: np.ndarray, tolerance: float) -> np.ndarray:
+def _fewest_points(
+    x: np.ndarray, y: np.ndarray, lengths: np.ndarray, tolerance: float
+) -> np.ndarray:
     """Which points to keep, for series that lie end to end in ``x`` and ``y``."""
     lasts = lengths.cumsum() - 1
     last_of = np.repeat(lasts, lengths)

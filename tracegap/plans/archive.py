@@ -58,7 +58,7 @@ def estimate_counts(sketches: DataFrame) -> DataFrame:
 
 
 def session_fingerprints(raw_laps: DataFrame, raw_telemetry: DataFrame) -> DataFrame:
-    """A fingerprint of each session in each raw table, to show that a rerun stored the same rows."""
+    """Fingerprint each session of each raw table, to show that a rerun stored the same rows."""
     return union_all(
         fingerprint_groups(rows, SESSION).select(F.lit(kind).alias("kind"), "*")
         for kind, rows in {"laps": raw_laps, "telemetry": raw_telemetry}.items()

@@ -14,13 +14,13 @@ from tracegap.sources.scratch import materialize
 
 def ideal_lap(comparison: LapComparison, minisectors: int = 25) -> DataFrame:
     """Who was fastest through each minisector, and the lap that these best times add up to."""
-    number, seconds = F.col("minisector"), F.col("seconds")
+    times, number, seconds = F.col("elapsed_seconds"), F.col("minisector"), F.col("seconds")
     profiles = materialize(
         comparison.profiles(minisectors, TIME_ONLY).select(*ENTRANT, "pole_code", "elapsed_seconds")
     )
     splits = (
         profiles.withColumn("minisector", F.explode(F.sequence(F.lit(1), F.lit(minisectors))))
-        .withColumn("seconds", F.get("elapsed_seconds", number) - F.get("elapsed_seconds", number - 1))
+        .withColumn("seconds", F.get(times, number) - F.get(times, number - 1))
         .where(seconds > NOISE)
         .drop("elapsed_seconds")
     )

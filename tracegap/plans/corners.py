@@ -56,7 +56,8 @@ def corner_phase_gaps(
     comparison: LapComparison, calendar: DataFrame, corners: DataFrame
 ) -> DataFrame:
     """Each corner's loss split at its apex, which tells late braking from a good exit."""
-    change, on_the_way_in = F.col("delta_change_seconds"), F.col("nominal_distance_m") < F.col("apex_m")
+    change = F.col("delta_change_seconds")
+    on_the_way_in = F.col("nominal_distance_m") < F.col("apex_m")
     phases = {"entry_change_seconds": on_the_way_in, "exit_change_seconds": ~on_the_way_in}
     return (
         _points_by_corner(comparison, calendar, corners.where(F.col("apex_m").isNotNull()))
@@ -75,12 +76,12 @@ def recurring_corner_losses(per_corner: DataFrame, top: int = 3) -> DataFrame:
         "mean_loss_seconds": F.avg(change),
         "stddev_loss_seconds": F.stddev_samp(change),
     }
-    at_circuit = ["driver_code", "circuit_id"]
+    at_circuit, track_order = ["driver_code", "circuit_id"], ["corner_number", "corner_id"]
     habits = per_corner.groupBy("driver_code", *CORNER).agg(
         *[measure.alias(name) for name, measure in measures.items()]
     )
     return (
-        place_by_score(habits, at_circuit, F.col("mean_loss_seconds"), ["corner_number", "corner_id"])
+        place_by_score(habits, at_circuit, F.col("mean_loss_seconds"), track_order)
         .where(F.col("place") <= top)
         .select(*at_circuit, "place", "corner_id", "corner_number", "corner_name", *measures)
     )

@@ -45,7 +45,8 @@ def delta_points(pairs: DataFrame, stride: Column | None = None) -> DataFrame:
     first = F.col("first_index") + F.pmod(-F.col("first_index"), stride)
     position = index / last_index()
     speed, pole_speed = F.get("speed_kph", index), F.get("baseline_speed_kph", index)
-    return pairs.withColumn("grid_index", F.explode(F.sequence(first, last_index(), stride))).select(
+    shared = F.sequence(first, last_index(), stride)
+    return pairs.withColumn("grid_index", F.explode(shared)).select(
         *[name for name in pairs.columns if name not in _ARRAYS],
         index,
         position.alias("grid_relative_position"),
@@ -118,7 +119,8 @@ def gap_fact(pairs: DataFrame, width: int = SEGMENT_WIDTH_M) -> DataFrame:
     stopwatch = ["team", "lap_time_seconds", "pole_lap_time_seconds"]
     return (
         segment_rollup(delta_points(pairs), stopwatch, width)
-        .withColumns({"gap_id": composite_key(*ENTRANT, "segment_start_m"), **timing.stopwatch_gap()})
+        .withColumn("gap_id", composite_key(*ENTRANT, "segment_start_m"))
+        .withColumns(timing.stopwatch_gap())
         .select(*GAP_FACT.names)
     )
 

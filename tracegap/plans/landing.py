@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tracegap.functions.numeric import MICROSECONDS_PER_SECOND, exceeds_tolerance
 from tracegap.keys import DEFAULT_SESSION_NAME, LAP, SESSION
-from tracegap.operators.columns import complete_rows, conform_columns, durations_to_seconds
+from tracegap.operators.columns import (
+    complete_rows,
+    conform_columns,
+    durations_to_seconds,
+    within_range_of,
+)
 from tracegap.operators.fingerprint import fingerprint_groups
 from tracegap.operators.ranking import first_per_group
 from tracegap.operators.skew import join_by_group, with_group_totals
@@ -32,16 +37,20 @@ def current_downloads(feed: Feed) -> DataFrame:
     return latest_downloads(named_downloads(feed.downloads).join(with_laps, DOWNLOAD, "left_semi"))
 
 
-def _into_sessions(rows: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The rows of these downloads, led by their session instead, with durations in seconds."""
-    content = [f"`{name}`" for name in rows.columns if name not in (*DOWNLOAD, *SESSION)]
-    located = join_by_group(rows.drop(*SESSION), downloads.select(*DOWNLOAD, *SESSION), DOWNLOAD)
-    return durations_to_seconds(located.select(*SESSION, *content))
+def narrowed_to(feed: Feed, downloads: DataFrame) -> Feed:
+    """The feed of these downloads, whose scans skip the files of much older or newer ones."""
+    nearby = within_range_of(downloads, DOWNLOAD)
+    return Feed(downloads, feed.laps.where(nearby), feed.samples.where(nearby))
+
+
+def _laps_by_session(feed: Feed, downloads: DataFrame) -> DataFrame:
+    return join_by_group(feed.laps.drop(*SESSION), downloads.select(*DOWNLOAD, *SESSION), DOWNLOAD)
 
 
 def raw_laps(feed: Feed, downloads: DataFrame) -> DataFrame:
     """Every lap of these downloads, with whatever columns the provider sent."""
-    return _into_sessions(feed.laps, downloads)
+    content = [f"`{name}`" for name in feed.laps.columns if name not in (*DOWNLOAD, *SESSION)]
+    return durations_to_seconds(_laps_by_session(feed, downloads).select(*SESSION, *content))
 
 
 def raw_telemetry(feed: Feed, downloads: DataFrame, *, exclude_deleted: bool = False) -> DataFrame:
@@ -50,12 +59,13 @@ def raw_telemetry(feed: Feed, downloads: DataFrame, *, exclude_deleted: bool = F
     With ``exclude_deleted`` it is the fastest lap that was not deleted.
     """
     driver = [*DOWNLOAD, "driver_code"]
-    timed = complete_rows(feed.laps, ["driver_code", "lap_time_us"])
+    timed = complete_rows(_laps_by_session(feed, downloads), ["driver_code", "lap_time_us"])
     if exclude_deleted:
         timed = timed.where(~staging.is_deleted())
     fastest = first_per_group(timed, driver, ["lap_time_us", "lap_number"])
-    samples = feed.samples.join(fastest, [*driver, "lap_number"], "left_semi")
-    return conform_columns(_into_sessions(samples, downloads), schemas.TELEMETRY)
+    lap = [*driver, "lap_number"]
+    samples = join_by_group(feed.samples.drop(*SESSION), fastest.select(*lap, *SESSION), lap)
+    return conform_columns(durations_to_seconds(samples), schemas.TELEMETRY)
 
 
 def download_fingerprints(feed: Feed) -> DataFrame:
@@ -75,7 +85,7 @@ def download_fingerprints(feed: Feed) -> DataFrame:
 
 
 def download_changes(stored_laps: DataFrame, feed: Feed) -> DataFrame:
-    """The laps that landing the current downloads would add to, remove from or change in raw laps."""
+    """The raw laps that landing the current downloads would add, remove or change."""
     downloads = current_downloads(feed)
 
     def per_lap(raw: DataFrame, side: str) -> DataFrame:

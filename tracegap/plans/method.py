@@ -124,10 +124,9 @@ def grid_resolution_error(
     points = gaps.delta_points(pairs, stride=(finest / F.col("steps")).cast("int"))
 
     change = {n: F.max(F.when(F.col("steps") == n, F.col("delta_change_seconds"))) for n in grids}
+    standard = change[GRID_STEPS].alias("standard")
     sides = [
-        F.struct(
-            F.lit(n).alias("grid_steps"), change[n].alias("own"), change[GRID_STEPS].alias("standard")
-        )
+        F.struct(F.lit(n).alias("grid_steps"), change[n].alias("own"), standard)
         for n in alternatives
     ]
     difference = F.abs(F.col("own") - F.col("standard"))

@@ -49,7 +49,10 @@ def check_required_values(laps: DataFrame, samples: DataFrame) -> DataFrame:
     suspects = join_by_group(samples, faulty_laps, LAP, "left_semi").unionByName(
         samples.where(~all_present(LAP))
     )
-    staged = {"stage_laps": laps, "stage_telemetry": staging.identify_samples(suspects, faulty_laps)}
+    staged = {
+        "stage_laps": laps,
+        "stage_telemetry": staging.identify_samples(suspects, faulty_laps),
+    }
     return union_all(
         checks.check_not_null(rows, REQUIRED_COLUMNS[relation]).select(
             F.lit(relation).alias("relation"),

@@ -60,7 +60,8 @@ def driver_summary(fact: DataFrame) -> DataFrame:
 
 def extreme_segments(fact: DataFrame, worst: int = 2, best: int = 1) -> DataFrame:
     """Each driver's worst and best segments, labelled. The earlier segment wins a tie."""
-    change, is_worst = F.col("delta_change_seconds"), F.col("kind") == "worst"
+    change, speed = F.col("delta_change_seconds"), F.col("min_speed_kph")
+    is_worst = F.col("kind") == "worst"
     return (
         fact.withColumn("kind", F.explode(F.lit(["worst", "best"])))
         .transform(
@@ -76,9 +77,9 @@ def extreme_segments(fact: DataFrame, worst: int = 2, best: int = 1) -> DataFram
             "place",
             "segment_start_m",
             change,
-            "min_speed_kph",
+            speed,
             F.concat(signed_decimals(change, 3), F.lit("s")).alias("change_label"),
-            F.concat(fixed_decimals(F.col("min_speed_kph"), 0), F.lit(" km/h")).alias("speed_label"),
+            F.concat(fixed_decimals(speed, 0), F.lit(" km/h")).alias("speed_label"),
         )
     )
 

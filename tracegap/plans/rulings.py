@@ -45,7 +45,7 @@ def apply_rulings(laps: DataFrame, rulings: DataFrame) -> DataFrame:
     return (
         join_by_group(laps, decided, LAP, "left")
         .withColumns(
-            {name: F.when(takes_over, value).otherwise(F.col(name)) for name, value in ruled.items()}
+            {name: F.when(takes_over, new).otherwise(F.col(name)) for name, new in ruled.items()}
         )
         .select(*[f"`{name}`" for name in laps.columns])
     )

@@ -1,6 +1,7 @@
 -- uses: resample_to_grid, pole_laps
 WITH splits AS (
-    SELECT season, round_number, session_name, driver_code, (exit.grid_index // 20)::INT AS minisector,
+    SELECT season, round_number, session_name, driver_code,
+        (exit.grid_index // 20)::INT AS minisector,
         exit.elapsed_seconds_at_grid - entry.elapsed_seconds_at_grid AS seconds,
         min(seconds) OVER (PARTITION BY season, round_number, session_name, minisector) AS best
     FROM resample_to_grid entry

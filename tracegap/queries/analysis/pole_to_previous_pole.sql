@@ -1,9 +1,11 @@
 -- uses: baseline_trace
 WITH dated AS (
-    SELECT * FROM session_calendar SEMI JOIN baseline_trace USING (season, round_number, session_name)
+    SELECT * FROM session_calendar
+    SEMI JOIN baseline_trace USING (season, round_number, session_name)
 ),
 succession AS (
-    SELECT DISTINCT ON (later.session_id) later.session_id, earlier.session_id AS previous_session_id
+    SELECT DISTINCT ON (later.session_id)
+        later.session_id, earlier.session_id AS previous_session_id
     FROM dated later JOIN dated earlier USING (circuit_id)
     WHERE earlier.starts_at < later.starts_at
     ORDER BY earlier.starts_at DESC, earlier.session_id DESC

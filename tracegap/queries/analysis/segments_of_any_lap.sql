@@ -6,7 +6,8 @@ WITH compared AS (
     ) AS change
     FROM anchored_points own
     JOIN (
-        FROM anchored_points SEMI JOIN pole_laps USING (season, round_number, session_name, driver_code)
+        FROM anchored_points
+        SEMI JOIN pole_laps USING (season, round_number, session_name, driver_code)
         WHERE is_best_trace
     ) pole USING (season, round_number, session_name, grid_steps, grid_index)
 )

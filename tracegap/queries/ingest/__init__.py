@@ -72,7 +72,7 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An order-free fingerprint of each download, which shows whether a refetch changed anything."""
+    """An order-free fingerprint of each download, to show whether a refetch changed anything."""
     return landing.download_fingerprints(Feed.read(spark, data_dir))
 
 
@@ -98,4 +98,5 @@ def apply_lap_rulings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pole_changes_after_rulings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions whose pole, and so whose baseline, the stewards' decisions would change."""
-    return pole_changes(read_table(spark, data_dir, "laps"), read_table(spark, data_dir, "lap_rulings"))
+    laps = read_table(spark, data_dir, "laps")
+    return pole_changes(laps, read_table(spark, data_dir, "lap_rulings"))

@@ -10,6 +10,7 @@ NATURAL LEFT JOIN (
     FROM feed_laps GROUP BY download_id
 )
 NATURAL LEFT JOIN (
-    SELECT download_id, list_sort(list(struct_update(feed_samples, download_id := 0))) AS sample_list
+    SELECT download_id,
+        list_sort(list(struct_update(feed_samples, download_id := 0))) AS sample_list
     FROM feed_samples GROUP BY download_id
 )

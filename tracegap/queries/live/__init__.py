@@ -61,6 +61,6 @@ def stream_ingest_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw archive, kept current as downloads are announced in any order."""
     feed, archive = Feed.read(spark, data_dir), inputs.new_archive(spark)
     checkpoint = new_folder(spark, "live")
-    replay(lambda stream: follow_downloads(stream, lambda: feed, archive, checkpoint), feed.downloads)
+    replay(lambda news: follow_downloads(news, lambda: feed, archive, checkpoint), feed.downloads)
     stored = archive.landings().join(ingest.stored_totals(archive), SESSION)
     return stored.select(*SESSION, "download_id", "lap_rows", "sample_rows", "best_lap_seconds")

@@ -40,7 +40,8 @@ def downloads_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     chain.run_chain(Feed.read(spark, data_dir), archive, marts, folder)
     index = reports.report_index(marts.gaps.read())
     measures = [name for name in index.columns if name not in ENTRANT]
-    return join_by_group(index, archive.landings(), SESSION).select(*ENTRANT, "download_id", *measures)
+    sourced = join_by_group(index, archive.landings(), SESSION)
+    return sourced.select(*ENTRANT, "download_id", *measures)
 
 
 def driver_gap_report(spark: SparkSession, data_dir: str, code: str = "zav1") -> DataFrame:

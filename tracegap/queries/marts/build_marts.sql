@@ -6,7 +6,8 @@ WITH findings AS (
         WHERE driver_code IS NULL OR lap_number + distance + time_seconds IS NULL
     UNION ALL SELECT season, round_number, session_name, 1 FROM check_sector_sums
     UNION ALL SELECT season, round_number, session_name, 2 FROM driver_dimension
-        GROUP BY season, round_number, session_name, driver_code HAVING count(*) > 1 OR count(team) = 0
+        GROUP BY season, round_number, session_name, driver_code
+        HAVING count(*) > 1 OR count(team) = 0
     UNION ALL SELECT season, round_number, session_name, 3 FROM check_final_delta
     UNION ALL SELECT season, round_number, session_name, 4 FROM segment_gaps
     UNION ALL SELECT season, round_number, session_name, 5 FROM all_sessions

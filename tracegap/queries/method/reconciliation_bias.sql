@@ -4,7 +4,8 @@ WITH final_deltas AS (
         max_by(own.elapsed_seconds_at_grid - pole.elapsed_seconds_at_grid, grid_distance_m) AS delta
     FROM resample_absolute own
     JOIN (
-        FROM resample_absolute SEMI JOIN pole_laps USING (season, round_number, session_name, driver_code)
+        FROM resample_absolute
+        SEMI JOIN pole_laps USING (season, round_number, session_name, driver_code)
     ) pole USING (season, round_number, session_name, grid_distance_m)
     WHERE own.driver_code <> pole.driver_code
     GROUP BY ALL

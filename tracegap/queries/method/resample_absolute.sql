@@ -7,7 +7,8 @@ FROM (
     SELECT season, round_number, session_name, driver_code,
         unnest(generate_series(0, floor(shortest)::INT, 10))::INT AS grid_distance_m
     FROM (
-        SELECT *, min(lap_distance_m) OVER (PARTITION BY season, round_number, session_name) AS shortest
+        SELECT *,
+            min(lap_distance_m) OVER (PARTITION BY season, round_number, session_name) AS shortest
         FROM best_trace_lengths WHERE lap_distance_m > 0
     )
 ) point

@@ -9,7 +9,8 @@ SELECT season, round_number, session_name, driver_code, lap_number::INT AS lap_n
     sample_rows
 FROM (
     SELECT season, round_number, session_name, driver_code, lap_number, count(*) AS sample_rows
-    FROM telemetry ANTI JOIN laps USING (season, round_number, session_name, driver_code, lap_number)
+    FROM telemetry
+    ANTI JOIN laps USING (season, round_number, session_name, driver_code, lap_number)
     WHERE driver_code IS NOT NULL AND lap_number IS NOT NULL
     GROUP BY ALL
 )

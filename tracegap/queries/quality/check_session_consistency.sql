@@ -1,6 +1,7 @@
 -- uses: pole_laps, fastest_laps, resample_to_grid
 WITH sampled AS (
-    SELECT season, round_number, session_name, driver_code, count(DISTINCT lap_number) AS sampled_laps
+    SELECT season, round_number, session_name, driver_code,
+        count(DISTINCT lap_number) AS sampled_laps
     FROM telemetry WHERE driver_code IS NOT NULL GROUP BY ALL
 ),
 findings AS (
@@ -13,7 +14,8 @@ findings AS (
         ANTI JOIN laps USING (season, round_number, session_name, driver_code)
     UNION ALL SELECT season, round_number, session_name, 'no grid' FROM fastest_laps
         ANTI JOIN resample_to_grid USING (season, round_number, session_name, driver_code)
-    UNION ALL SELECT season, round_number, session_name, 'several' FROM sampled WHERE sampled_laps > 1
+    UNION ALL SELECT season, round_number, session_name, 'several' FROM sampled
+        WHERE sampled_laps > 1
 )
 SELECT season, round_number, session_name,
     count(*) FILTER (kind = 'lap') AS lap_rows, count(*) FILTER (kind = 'sample') AS sample_rows,

@@ -1,7 +1,8 @@
 -- uses: team_spellings
 WITH numbered AS (
     SELECT season, round_number, session_name, driver_code, min(canonical_team) AS team,
-        row_number() OVER (PARTITION BY driver_code ORDER BY season, round_number, session_name) AS n
+        row_number() OVER (PARTITION BY driver_code ORDER BY season, round_number, session_name)
+            AS n
     FROM laps JOIN team_spellings USING (team)
     WHERE driver_code IS NOT NULL
     GROUP BY season, round_number, session_name, driver_code

@@ -47,8 +47,8 @@ class GapCsvFolder:
     def replace_all(self, fact: DataFrame) -> None:
         """Like ``write``, and cut the files of drivers who left the fact down to their header."""
         if self._exists():
-            gone = self.read().select(*ENTRANT).distinct().subtract(fact.select(*ENTRANT).distinct())
-            headers = gone.withColumns({name: F.lit(name) for name in LINE.names})
+            stored, kept = (rows.select(*ENTRANT).distinct() for rows in (self.read(), fact))
+            headers = stored.subtract(kept).withColumns({name: F.lit(name) for name in LINE.names})
             self._write_lines(headers, header=False)
         self.write(fact)
 

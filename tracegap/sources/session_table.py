@@ -65,7 +65,9 @@ class SessionTable:
         """All rows, with the folder names in ``round`` and ``session`` next to the session key."""
         return self._scan("season=*", self.schema)
 
-    def read(self, sessions: DataFrame | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(
+        self, sessions: DataFrame | None = None, schema: StructType | None = None
+    ) -> DataFrame:
         """The rows of the given sessions, or of all. A column that a file lacks reads as null."""
         schema = schema or self.schema
         rows = self._scan(self._folders_of(sessions), schema)

@@ -1,7 +1,6 @@
 """Keeps the raw archive current as downloads are announced."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +28,7 @@ def follow_downloads(
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        feed = replace(open_feed(), downloads=batch)
+        feed = landing.narrowed_to(open_feed(), batch)
         announced = landing.current_downloads(feed)
         stored = archive.landings().drop("finished").join(announced, SESSION, "left_semi")
         latest = landing.latest_downloads(stored.unionByName(announced))
