@@ -43,6 +43,12 @@ def test_an_unknown_driver_is_named(run, capsys):
     assert "NOBODY" in capsys.readouterr().err
 
 
+def test_a_mistyped_archive_or_session_is_an_error_and_changes_nothing(run, tmp_path):
+    assert run("build --raw @typo --marts @marts") == 1
+    assert run("ingest --data @data --raw @raw --season 1999 --round 1") == 1
+    assert [path.name for path in tmp_path.iterdir()] == ["data"]
+
+
 def test_a_season_needs_a_round(run):
     with pytest.raises(SystemExit):
         run("ingest --data @data --raw @raw --season 2025")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracegap.jobs import chain, ingest, report, rulings, transform
 from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
+from tracegap.plans import landing, reports
 from tracegap.queries import inputs
 from tracegap.queries.catalog import all_queries
 from tracegap.session import session_builder
@@ -44,11 +45,18 @@ STREAMS_WITH_DATA = ["archive", "gaps"]
 SHOWN_ROWS = 100
 
 
+class NothingFoundError(LookupError):
+    """The arguments point at no data, which is more likely a slip than a wish."""
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the current download of one session, or of all."""
     feed, archive = Feed.read(spark, args.data), RawArchive(spark, args.raw)
     if args.season is not None:
         feed = ingest.only_session(feed, args.season, args.round, args.session)
+        if landing.current_downloads(feed).isEmpty():
+            wanted = f"season {args.season}, round {args.round}, session {args.session}"
+            raise NothingFoundError(f"no download has laps of {wanted}")
     landed = ingest.ingest(feed, archive, resume=args.resume, exclude_deleted=args.exclude_deleted)
     if args.refresh:
         transform.refresh_marts(archive, landed, Marts(spark, args.refresh))
@@ -80,6 +88,8 @@ def _rulings(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the marts from the archive, holding back the sessions that fail a test."""
     archive, marts = RawArchive(spark, args.raw), Marts(spark, args.marts)
+    if not archive.laps.exists():
+        raise NothingFoundError(f"no laps under {args.raw}; the marts are left as they are")
     laps, telemetry = archive.finished_laps(), archive.telemetry.read()
     if args.ungated:
         transform.build_marts_ungated(laps, telemetry, marts)
@@ -90,14 +100,15 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the CSV files of all drivers, or write and show those of one."""
+    """Write the CSV files of all drivers, or those of one and show their highlights."""
     marts, folder = Marts(spark, args.marts), GapCsvFolder(spark, args.reports)
     if args.driver is None:
         report.export_reports(marts, folder)
         return
     rows = report.driver_report(marts, args.driver)
     folder.write(rows)
-    rows.show(SHOWN_ROWS, truncate=False)
+    for summary in (report.driver_headlines(marts, args.driver), reports.extreme_segments(rows)):
+        summary.orderBy(*summary.columns).show(SHOWN_ROWS, truncate=False)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,15 +159,15 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{path}", required=True, help=PATHS[path])
         return options
 
-    landing = command("ingest", _ingest, "data", "raw")
-    landing.add_argument("--season", type=int)
-    landing.add_argument("--round", type=int)
-    landing.add_argument("--session", default=DEFAULT_SESSION_NAME)
-    landing.add_argument("--resume", action="store_true", help="skip sessions that are finished")
-    landing.add_argument(
+    lands = command("ingest", _ingest, "data", "raw")
+    lands.add_argument("--season", type=int)
+    lands.add_argument("--round", type=int)
+    lands.add_argument("--session", default=DEFAULT_SESSION_NAME)
+    lands.add_argument("--resume", action="store_true", help="skip sessions that are finished")
+    lands.add_argument(
         "--exclude-deleted", action="store_true", help="land the fastest lap that was not deleted"
     )
-    for options in (landing, command("rulings", _rulings, "data", "raw")):
+    for options in (lands, command("rulings", _rulings, "data", "raw")):
         options.add_argument("--refresh", metavar="MARTS", help="recompute these sessions there")
 
     command("import", _import, "folders", "raw")
@@ -192,7 +203,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_steps(spark):
             args.run(spark, args)
-    except report.UnknownDriverError as error:
+    except (NothingFoundError, report.UnknownDriverError) as error:
         print(f"tracegap: {error}", file=sys.stderr)
         return 1
     return 0

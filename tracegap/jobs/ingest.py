@@ -89,16 +89,25 @@ def _warn_of_drivers_without_time(raw_laps: DataFrame) -> None:
 
 
 def stored_totals(archive: RawArchive) -> DataFrame:
-    """What the archive's two tables hold, counted per session."""
+    """What the archive's two tables hold per session, and which drivers set no time."""
+    untimed = F.when(F.col("best_lap_seconds").isNull(), F.col("driver_code"))
     laps = (
         staging.stage_laps(archive.laps.read())
-        .groupBy(*SESSION)
+        .groupBy(*ENTRANT)
         .agg(
             F.count("*").alias("lap_rows"),
             F.count_if("is_deleted").alias("deleted_rows"),
             F.sum("lap_time_seconds").alias("total_lap_seconds"),
             F.min("lap_time_seconds").alias("best_lap_seconds"),
         )
+        .groupBy(*SESSION)
+        .agg(
+            F.sum("lap_rows").alias("lap_rows"),
+            F.sum("deleted_rows").alias("deleted_rows"),
+            F.sum("total_lap_seconds").alias("total_lap_seconds"),
+            F.min("best_lap_seconds").alias("best_lap_seconds"),
+            F.array_join(F.sort_array(F.collect_list(untimed)), ", ").alias("excluded_drivers"),
+        )
     )
     samples = (
         archive.telemetry.read()
@@ -114,24 +123,9 @@ def stored_totals(archive: RawArchive) -> DataFrame:
 
 def landing_report(archive: RawArchive) -> DataFrame:
     """Per landed session: its download, its stored rows, and the drivers left without telemetry."""
-    excluded = (
-        timing.drivers_without_time(staging.stage_laps(archive.laps.read()))
-        .groupBy(*SESSION)
-        .agg(F.array_join(F.sort_array(F.collect_list("driver_code")), ", ").alias("excluded"))
-    )
-    return (
-        archive.landings()
-        .join(stored_totals(archive), SESSION)
-        .join(excluded, SESSION, "left")
-        .select(
-            *SESSION,
-            "download_id",
-            "lap_rows",
-            "sample_rows",
-            "traced_drivers",
-            F.coalesce("excluded", F.lit("")).alias("excluded_drivers"),
-        )
-    )
+    totals = ["lap_rows", "sample_rows", "traced_drivers", "excluded_drivers"]
+    landed = archive.landings().join(stored_totals(archive), SESSION)
+    return landed.select(*SESSION, "download_id", *totals)
 
 
 def folder_inventory(archive: RawArchive) -> DataFrame:

@@ -1,6 +1,7 @@
 """The report job: the stored gap fact, read for people."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracegap.plans import reports
 from tracegap.sources.gap_csv import GapCsvFolder
@@ -19,6 +20,12 @@ def driver_report(marts: Marts, code: str) -> DataFrame:
     return reports.gap_profile(rows)
 
 
+def driver_headlines(marts: Marts, code: str) -> DataFrame:
+    """That driver's team, gap and pole driver in every session."""
+    is_wanted = (F.col("driver_code") == code.upper()) | F.col("is_pole_sitter")
+    return reports.select_driver(reports.driver_summary(marts.gaps.read().where(is_wanted)), code)
+
+
 def export_reports(marts: Marts, folder: GapCsvFolder) -> None:
     """Make the CSV folder hold the gap table of every session and driver, and nothing else."""
     folder.replace_all(marts.gaps.read())

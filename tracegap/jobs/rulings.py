@@ -18,13 +18,14 @@ def merge_rulings(rulings: DataFrame, archive: RawArchive) -> DataFrame:
     """
     if archive.unmatched_rulings.exists():
         rulings = rulings.unionByName(archive.unmatched_rulings.read())
-    stored = archive.laps.read(rulings.select(*SESSION).distinct())
+    named = rulings.select(*SESSION).distinct()
+    stored = archive.laps.read(named, archive.laps.stored_schema(named))
     known = stored.select(*LAP).distinct().withColumn("matched", F.lit(True))
     checked = materialize(join_by_group(rulings.distinct(), known, LAP, "left"))
 
     decisions = deciding_rulings(checked.where("matched"))
     sessions = decisions.select(*SESSION).distinct()
-    laps = archive.laps.read(sessions, archive.laps.stored_schema(sessions))
+    laps = join_by_group(stored, sessions, SESSION, "left_semi")
     archive.laps.write(materialize(apply_rulings(laps, decisions)))
     archive.unmatched_rulings.write(checked.where(F.col("matched").isNull()).drop("matched"))
     return sessions

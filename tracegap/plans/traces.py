@@ -64,7 +64,8 @@ def trace_order(through: str) -> list[str]:
 def trace_series(samples: DataFrame, through: str, census: DataFrame | None = None) -> Series:
     """All traces in time order, with the channels of ``trace_order``."""
     order = trace_order(through)
-    return Series.of(trace_samples(samples).select(*LAP, *order), LAP, order, census)
+    sizes = None if census is None else census.where(F.isnotnull("lap_distance_m"))
+    return Series.of(trace_samples(samples).select(*LAP, *order), LAP, order, sizes)
 
 
 def with_steps(series: Series) -> Series:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tracegap.functions.text import zero_padded
 from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
@@ -63,31 +63,31 @@ class SessionTable:
 
     def scan(self) -> DataFrame:
         """All rows, with the folder names in ``round`` and ``session`` next to the session key."""
-        return self._scan("season=*", self.schema)
+        return self._scan(self._paths_of(None), self.schema)
 
     def read(
         self, sessions: DataFrame | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """The rows of the given sessions, or of all. A column that a file lacks reads as null."""
         schema = schema or self.schema
-        rows = self._scan(self._folders_of(sessions), schema)
+        rows = self._scan(self._paths_of(sessions), schema)
         if sessions is not None:
             rows = join_by_group(rows, sessions.select(*SESSION), SESSION, "left_semi")
         return rows.select(*[f"`{name}`" for name in schema.names])
 
     def stored_schema(self, sessions: DataFrame | None = None) -> StructType:
         """The declared columns, followed by any others that these sessions' files carry."""
-        path = f"{self.root}/{self._folders_of(sessions)}"
-        if not files.exists(self.spark, path):
+        paths = self._paths_of(sessions)
+        if not paths:
             return self.schema
-        found = self.spark.read.options(basePath=self.root, mergeSchema=True).parquet(path)
+        found = self.spark.read.options(basePath=self.root, mergeSchema=True).parquet(*paths)
         return extend_schema(self.schema, found.drop(*FOLDERS, PLACEHOLDER).schema)
 
     def read_session(
         self, season: int, round_number: int, session_name: str = DEFAULT_SESSION_NAME
     ) -> DataFrame:
         """The rows of one session, read from its folder alone."""
-        rows = self._scan(_round_folder(season, round_number), self.schema)
+        rows = self._scan(self._round_paths([(season, round_number)]), self.schema)
         return rows.where(F.col("session_name") == session_name).select(*self.schema.names)
 
     def write(self, rows: DataFrame) -> None:
@@ -110,25 +110,24 @@ class SessionTable:
         """Make the table hold exactly these rows."""
         self.replace(self.read().select(*SESSION).distinct(), rows)
 
-    def _folders_of(self, sessions: DataFrame | None) -> str:
-        """A glob pattern that covers the folders of these sessions."""
+    def _paths_of(self, sessions: DataFrame | None) -> list[str]:
+        """Existing folders that cover these sessions, or all."""
         if sessions is not None:
             rounds = sessions.select("season", "round_number").distinct()
             named = rounds.take(MAX_NAMED_FOLDERS + 1)
-            if 0 < len(named) <= MAX_NAMED_FOLDERS:
-                return "{" + ",".join(_round_folder(*key) for key in named) + "}"
-        return "season=*"
+            if len(named) <= MAX_NAMED_FOLDERS:
+                return self._round_paths(named)
+        return [self.root] if self.exists() else []
 
-    def _scan(self, pattern: str, schema: StructType) -> DataFrame:
+    def _round_paths(self, rounds: Sequence[tuple[int, int]]) -> list[str]:
+        names = ",".join(f"season={season}/round={number:02d}" for season, number in rounds)
+        return files.matching(self.spark, f"{self.root}/{{{names}}}") if rounds else []
+
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         in_files = [field for field in schema if field.name not in SESSION]
-        stored = StructType([*in_files, *fields(**{PLACEHOLDER: FLAG}), *FOLDER_FIELDS])
-        path = f"{self.root}/{pattern}"
-        if files.exists(self.spark, path):
-            rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(path)
+        stored = StructType([*in_files, StructField(PLACEHOLDER, FLAG), *FOLDER_FIELDS])
+        if paths:
+            rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
         else:
             rows = files.no_rows(self.spark, stored)
         return with_session_key(rows.where(F.col(PLACEHOLDER).isNull()).drop(PLACEHOLDER))
-
-
-def _round_folder(season: int, round_number: int) -> str:
-    return f"season={season}/round={round_number:02d}"
