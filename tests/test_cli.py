@@ -34,7 +34,7 @@ def test_the_stages_hand_over_through_stored_files(run, tmp_path, capsys):
     assert "sessions landed: 1" in printed and "published" in printed
     assert finish_line() == "1000,1100,0.0020,1.0000,59.0"
 
-    assert run("rulings --data @data --raw @raw --refresh @marts") == 0
+    assert run("rulings --data @data --raw @raw --refresh @marts --exclude-deleted") == 0
     assert finish_line() == "1000,1100,0.0000,0.0000,59.0"
 
 

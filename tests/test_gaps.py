@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests import worked_session as worked
 from tests.builders import comparison, lap, staged_laps, staged_samples, steady_trace, trace
-from tests.compare import executed_plan, rows_of
+from tests.compare import assert_same_rows, executed_plan, rows_of
 from tracegap.plans import gaps, method, quality, timing
 from tracegap.queries import inputs
+from tracegap.sources.bucketed import store_by_lap
 
 
 def fact_of(spark, laps, samples, **options):
@@ -148,3 +149,15 @@ def test_the_plan_stays_in_the_jvm_and_shuffles_only_the_needed_samples_once(spa
     assert "throttle" not in scan and "IsNotNull" in scan
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert "shard#" in exchanges[0] and "segment" not in exchanges[0]
+
+
+def test_samples_stored_by_lap_give_the_same_fact_with_one_shuffle_less(spark, data_root, tmp_path):
+    session, folder = spark.newSession(), str(data_root / "sf0.001")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    laps, samples = inputs.laps(session, folder), inputs.samples(session, folder)
+    bucketed = store_by_lap(samples, "samples_by_lap", str(tmp_path / "samples"), buckets=8)
+    plain, quick = gaps.segment_gaps(laps, samples), gaps.segment_gaps(laps, bucketed)
+    assert "Bucketed: true" in executed_plan(quick)
+    shuffles = [executed_plan(fact).count("- Exchange") for fact in (plain, quick)]
+    assert shuffles[1] == shuffles[0] - 1
+    assert_same_rows(quick.toArrow(), plain.toArrow())

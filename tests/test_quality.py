@@ -14,7 +14,7 @@ from tracegap.sources.scratch import materialize
 
 def test_a_sound_session_passes_the_whole_suite(spark):
     compared = comparison(spark, worked.laps(), worked.samples())
-    report = quality.quality_report(compared, materialize(compared.against_pole()))
+    report = quality.quality_report(compared.laps, compared, materialize(compared.against_pole()))
     assert values_of(report, "passed") == [True] * 35
     assert quality.check_session_consistency(compared.laps, compared.samples).first().is_consistent
 

@@ -48,7 +48,13 @@ def test_each_gate_holds_back_its_session_and_a_rebuild_replaces_the_marts(spark
     assert spark.table("staged_telemetry").count() == 44
 
 
-def test_a_refresh_rewrites_only_its_sessions_and_leaves_no_stale_rows(spark, marts, tmp_path):
+@pytest.mark.parametrize(
+    "refresh, held_back, listed",
+    [(transform.refresh_marts, [3], ["AAA"]), (transform.refresh_marts_ungated, [], ["AAA", "Z"])],
+)
+def test_a_refresh_rewrites_only_its_sessions_and_leaves_no_stale_rows(
+    spark, marts, tmp_path, refresh, held_back, listed
+):
     def in_rounds(make, *rounds):
         return [row for number in rounds for row in make(round_number=number)]
 
@@ -61,10 +67,11 @@ def test_a_refresh_rewrites_only_its_sessions_and_leaves_no_stale_rows(spark, ma
     new_laps = [lap("AAA", 1, 10.0, round_number=2), lap("Z", 1, None, round_number=3)]
     revised = table(spark, "laps", new_laps)
     archive.laps.write(revised)
-    transform.refresh_marts(archive, revised, marts)
+    refresh(archive, revised, marts)
+    assert rounds_of(marts.held_back.read()) == held_back
     refreshed = marts.gaps.read().where("round_number > 1").select("round_number", "driver_code")
     assert rows_of(refreshed.distinct()) == [(2, "AAA")]
-    assert values_of(marts.drivers.read().where("round_number > 1"), "driver_code") == ["AAA", "Z"]
+    assert values_of(marts.drivers.read().where("round_number > 1"), "driver_code") == listed
     assert files_under(tmp_path / "marts/segment_gaps/season=2025/round=01") == untouched != []
 
 

@@ -49,6 +49,13 @@ class NothingFoundError(LookupError):
     """The arguments point at no data, which is more likely a slip than a wish."""
 
 
+def _refresh_if_asked(archive: RawArchive, sessions: DataFrame, args: argparse.Namespace) -> None:
+    if args.refresh:
+        refresh = transform.refresh_marts_ungated if args.ungated else transform.refresh_marts
+        marts = Marts(archive.spark, args.refresh)
+        refresh(archive, sessions, marts, exclude_deleted=args.exclude_deleted)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the current download of one session, or of all."""
     feed, archive = Feed.read(spark, args.data), RawArchive(spark, args.raw)
@@ -58,8 +65,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
             wanted = f"season {args.season}, round {args.round}, session {args.session}"
             raise NothingFoundError(f"no download has laps of {wanted}")
     landed = ingest.ingest(feed, archive, resume=args.resume, exclude_deleted=args.exclude_deleted)
-    if args.refresh:
-        transform.refresh_marts(archive, landed, Marts(spark, args.refresh))
+    _refresh_if_asked(archive, landed, args)
     print(f"sessions landed: {landed.count()}")
 
 
@@ -80,8 +86,7 @@ def _rulings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the stewards' decisions into the archive's laps."""
     archive = RawArchive(spark, args.raw)
     ruled = rulings.merge_rulings(read_table(spark, args.data, "lap_rulings"), archive)
-    if args.refresh:
-        transform.refresh_marts(archive, ruled, Marts(spark, args.refresh))
+    _refresh_if_asked(archive, ruled, args)
     print(f"sessions ruled on: {ruled.count()}")
 
 
@@ -90,12 +95,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     archive, marts = RawArchive(spark, args.raw), Marts(spark, args.marts)
     if not archive.laps.exists():
         raise NothingFoundError(f"no laps under {args.raw}; the marts are left as they are")
-    laps, telemetry = archive.finished_laps(), archive.telemetry.read()
+    raw = archive.finished_laps(), archive.telemetry.read()
     if args.ungated:
-        transform.build_marts_ungated(laps, telemetry, marts)
+        transform.build_marts_ungated(*raw, marts, exclude_deleted=args.exclude_deleted)
         marts.test_results.read().where(~F.col("passed")).show(SHOWN_ROWS, truncate=False)
     else:
-        statuses = transform.build_marts(laps, telemetry, marts)
+        statuses = transform.build_marts(*raw, marts, exclude_deleted=args.exclude_deleted)
         statuses.groupBy("status", "failed_tests").count().show(SHOWN_ROWS, truncate=False)
 
 
@@ -164,17 +169,17 @@ def _parser() -> argparse.ArgumentParser:
     lands.add_argument("--round", type=int)
     lands.add_argument("--session", default=DEFAULT_SESSION_NAME)
     lands.add_argument("--resume", action="store_true", help="skip sessions that are finished")
-    lands.add_argument(
-        "--exclude-deleted", action="store_true", help="land the fastest lap that was not deleted"
-    )
-    for options in (lands, command("rulings", _rulings, "data", "raw")):
+    rules = command("rulings", _rulings, "data", "raw")
+    for options in (lands, rules):
         options.add_argument("--refresh", metavar="MARTS", help="recompute these sessions there")
+    for options in (lands, rules, command("build", _build, "raw", "marts")):
+        options.add_argument("--ungated", action="store_true", help="hold no session back")
+        options.add_argument(
+            "--exclude-deleted", action="store_true", help="never take a deleted lap as fastest"
+        )
 
     command("import", _import, "folders", "raw")
     command("inventory", _inventory, "raw")
-    command("build", _build, "raw", "marts").add_argument(
-        "--ungated", action="store_true", help="publish everything and only count the violations"
-    )
     command("report", _report, "marts", "reports").add_argument(
         "--driver", help="a driver code, in any case"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tracegap.keys import LAP, SESSION
 from tracegap.operators.skew import join_by_group
 from tracegap.plans.rulings import apply_rulings, deciding_rulings
+from tracegap.plans.sessions import inside_sessions
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ def merge_rulings(rulings: DataFrame, archive: RawArchive) -> DataFrame:
 
     decisions = deciding_rulings(checked.where("matched"))
     sessions = decisions.select(*SESSION).distinct()
-    laps = join_by_group(stored, sessions, SESSION, "left_semi")
+    laps = inside_sessions(stored, sessions)
     archive.laps.write(materialize(apply_rulings(laps, decisions)))
     archive.unmatched_rulings.write(checked.where(F.col("matched").isNull()).drop("matched"))
     return sessions

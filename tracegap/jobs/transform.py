@@ -1,85 +1,70 @@
-"""The transform job: raw laps and telemetry become the tested, published marts."""
+"""The transform job: raw laps and telemetry become the published marts.
+
+In every function, ``exclude_deleted`` leaves deleted laps out of the comparison altogether.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.keys import ENTRANT, SESSION
-from tracegap.operators import checks
-from tracegap.operators.columns import union_all
-from tracegap.operators.skew import join_by_group
-from tracegap.plans import gaps, quality, staging, teams, traces
+from tracegap.jobs.gates import GatedSessions, run_gates
+from tracegap.keys import SESSION
+from tracegap.plans import gaps, quality, staging, teams
 from tracegap.plans.comparison import LapComparison
+from tracegap.plans.sessions import outside_sessions
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.marts import Marts
 from tracegap.sources.scratch import materialize
-
-PUBLISHED = "published"
+from tracegap.sources.versioned import VersionedTable
 
 
-def build_marts(raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts) -> DataFrame:
-    """Rebuild the marts from the sessions that pass their tests, and return every ``status``.
+def build_marts(
+    raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts, *, exclude_deleted: bool = False
+) -> DataFrame:
+    """Rebuild the marts from the sessions that pass the gates, and return every session's status.
 
-    A session meets three gates: its staged rows, its driver dimension, and the agreement of its
-    final deltas with the stopwatch. The first that it fails keeps it from all later stages, and
-    is stored in ``marts.held_back`` with the test. No session affects another.
+    The others are stored in ``marts.held_back`` with the tests that they failed.
     """
     laps, samples = staging.stage_laps(raw_laps), staging.stage_samples(raw_telemetry)
-    census = materialize(traces.lap_census(samples))
-    badly_staged = _failing_sessions(
-        "staging_failed",
-        lap_id_not_null=checks.check_not_null(laps, ["lap_id"]),
-        lap_id_unique=checks.check_unique(laps.select(*SESSION, "lap_id"), [*SESSION, "lap_id"]),
-        sample_values_not_null=census.where(F.col("stray_samples") > 0),
-        sector_sums=quality.check_sector_sums(laps),
-    )
-    dimension = teams.driver_dimension(_without(laps, badly_staged))
-    badly_named = _failing_sessions(
-        "dimension_failed",
-        team_not_null=checks.check_not_null(dimension, ["team"]),
-        driver_code_unique=checks.check_unique(dimension, ENTRANT),
-    )
-    sound_laps = _without(laps, badly_staged.unionByName(badly_named))
-    comparison = LapComparison(sound_laps, samples, census)
-    pairs = materialize(comparison.against_pole())
-    unreconciled = _failing_sessions(
-        "reconciliation_failed", final_delta=quality.check_final_delta(pairs)
-    )
-
-    compared = pairs.select(*SESSION).distinct().withColumn("outcome", F.lit(PUBLISHED))
-    statuses = materialize(
-        laps.select(*SESSION)
-        .union(census.select(*SESSION))
-        .distinct()
-        .join(union_all([badly_staged, badly_named, unreconciled]), SESSION, "left")
-        .join(compared, SESSION, "left")
-        .withColumn("status", F.coalesce("status", "outcome", F.lit("no_gaps")))
-        .drop("outcome")
-    )
-    held_back = statuses.where(F.col("status") != PUBLISHED)
-    marts.gaps.replace_all(_without(gaps.gap_fact(pairs), unreconciled))
-    marts.drivers.write(_without(dimension, held_back))
-    marts.held_back.write(held_back)
-    _expose_views(laps, comparison, pairs)
-    return statuses
+    gated = run_gates(laps, samples, exclude_deleted=exclude_deleted)
+    marts.gaps.replace_all(gated.fact)
+    marts.drivers.write(gated.dimension)
+    marts.held_back.write(gated.held_back)
+    _expose_views(laps, gated)
+    return gated.statuses
 
 
-def build_marts_ungated(raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts) -> None:
+def build_marts_ungated(
+    raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts, *, exclude_deleted: bool = False
+) -> None:
     """Rebuild the marts from all sessions, and store the count of each test's violations."""
-    comparison = LapComparison(staging.stage_laps(raw_laps), staging.stage_samples(raw_telemetry))
+    laps, samples = staging.stage_laps(raw_laps), staging.stage_samples(raw_telemetry)
+    comparison = LapComparison(laps, samples, exclude_deleted=exclude_deleted)
     pairs = materialize(comparison.against_pole())
     marts.gaps.replace_all(gaps.gap_fact(pairs))
-    marts.drivers.write(teams.driver_dimension(comparison.laps))
-    marts.test_results.write(quality.quality_report(comparison, pairs))
-
-
-def refresh_marts(archive: RawArchive, sessions: DataFrame, marts: Marts) -> None:
-    """Recompute the given sessions from the archive, ungated, and leave the others' gaps alone."""
-    laps = staging.stage_laps(archive.laps.read(sessions))
-    samples = staging.stage_samples(archive.telemetry.read(sessions))
-    marts.gaps.replace(sessions, gaps.segment_gaps(laps, samples))
+    marts.drivers.write(teams.driver_dimension(laps))
+    marts.test_results.write(quality.quality_report(laps, comparison, pairs))
+    if marts.held_back.exists():
+        marts.held_back.write(marts.held_back.read().where(F.lit(False)))
+
+
+def refresh_marts(
+    archive: RawArchive, sessions: DataFrame, marts: Marts, *, exclude_deleted: bool = False
+) -> None:
+    """Take only the given sessions through the gates again. Others' gap files stay untouched."""
+    gated = run_gates(*_staged(archive, sessions), exclude_deleted=exclude_deleted)
+    marts.gaps.replace(sessions, gated.fact)
+    _replace_sessions(marts.drivers, sessions, gated.dimension)
+    _replace_sessions(marts.held_back, sessions, gated.held_back)
+
+
+def refresh_marts_ungated(
+    archive: RawArchive, sessions: DataFrame, marts: Marts, *, exclude_deleted: bool = False
+) -> None:
+    """Like ``refresh_marts``, for marts that hold no session back."""
+    laps, samples = _staged(archive, sessions)
+    marts.gaps.replace(sessions, gaps.segment_gaps(laps, samples, exclude_deleted=exclude_deleted))
     if marts.drivers.exists():
-        others = _without(marts.drivers.read(), sessions)
-        marts.drivers.write(others.unionByName(teams.driver_dimension(laps)))
+        _replace_sessions(marts.drivers, sessions, teams.driver_dimension(laps))
 
 
 def mart_totals(marts: Marts) -> DataFrame:
@@ -96,24 +81,25 @@ def mart_totals(marts: Marts) -> DataFrame:
     return drivers.join(facts, SESSION, "full")
 
 
-def _failing_sessions(status: str, **offenders: DataFrame) -> DataFrame:
-    """Run the tests of one gate now: each failing session, with the tests that it failed."""
-    findings = union_all(
-        rows.select(*SESSION, F.lit(test).alias("test")) for test, rows in offenders.items()
-    )
-    failed_tests = F.sort_array(F.collect_set("test")).alias("failed_tests")
-    return materialize(findings.groupBy(*SESSION).agg(F.lit(status).alias("status"), failed_tests))
+def _staged(archive: RawArchive, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    laps, telemetry = archive.laps.read(sessions), archive.telemetry.read(sessions)
+    return staging.stage_laps(laps), staging.stage_samples(telemetry)
 
 
-def _without(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    others = join_by_group(rows, sessions.select(*SESSION), SESSION, "left_anti")
-    return others.select(*rows.columns)
+def _replace_sessions(table: VersionedTable, sessions: DataFrame, rows: DataFrame) -> None:
+    if table.exists():
+        rows = outside_sessions(table.read(), sessions).unionByName(rows)
+    table.write(rows)
 
 
-def _expose_views(laps: DataFrame, comparison: LapComparison, pairs: DataFrame) -> None:
+def _expose_views(laps: DataFrame, gated: GatedSessions) -> None:
     """Let the stages behind the marts be queried in SQL for the rest of the Spark session."""
-    laps.createOrReplaceTempView("staged_laps")
-    telemetry = staging.identify_samples(comparison.samples, comparison.census)
-    telemetry.createOrReplaceTempView("staged_telemetry")
-    comparison.grid().createOrReplaceTempView("telemetry_grid")
-    gaps.delta_table(pairs).createOrReplaceTempView("delta_to_pole")
+    comparison = gated.comparison
+    views = {
+        "staged_laps": laps,
+        "staged_telemetry": staging.identify_samples(comparison.samples, comparison.census),
+        "telemetry_grid": comparison.grid(),
+        "delta_to_pole": gaps.delta_table(gated.pairs),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)

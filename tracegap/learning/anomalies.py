@@ -9,7 +9,7 @@ from tracegap.operators import running
 from tracegap.operators.series import Series
 from tracegap.operators.skew import join_by_group
 from tracegap.plans import traces
-from tracegap.plans.calendar import with_circuit
+from tracegap.plans.sessions import with_circuit
 
 SPOT_M = 20
 SPOT = ["circuit_id", "spot"]

@@ -8,7 +8,7 @@ from tracegap.functions.numeric import clip, safe_ratio
 from tracegap.keys import SESSION
 from tracegap.learning.linear import as_features, fit_probability
 from tracegap.plans import traces
-from tracegap.plans.calendar import with_circuit
+from tracegap.plans.sessions import with_circuit
 from tracegap.sources.scratch import materialize
 
 SPOT_M = 20

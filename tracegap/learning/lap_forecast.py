@@ -9,7 +9,7 @@ from tracegap.keys import LAP
 from tracegap.learning.linear import as_features, fit_linear
 from tracegap.operators.ranking import exact_median
 from tracegap.operators.skew import join_by_group, with_group_totals
-from tracegap.plans.calendar import with_circuit
+from tracegap.plans.sessions import with_circuit
 from tracegap.sources.scratch import materialize
 
 # Laps that miss the baseline by more than this share had an incident after the first sector,

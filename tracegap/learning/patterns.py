@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.plans import gaps
-from tracegap.plans.calendar import with_circuit
 from tracegap.plans.comparison import TIME_ONLY, LapComparison, is_pole_driver
+from tracegap.plans.sessions import with_circuit
 
 STRETCHES = 20
 COMPONENTS = 3

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tracegap.keys import ENTRANT
 from tracegap.operators.neighbours import CELL_ROWS, nearest_neighbours
-from tracegap.plans.calendar import with_circuit
 from tracegap.plans.comparison import TIME_ONLY, LapComparison
+from tracegap.plans.sessions import with_circuit
 from tracegap.sources.scratch import materialize
 
 CHECKPOINTS = 50

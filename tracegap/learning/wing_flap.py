@@ -10,7 +10,7 @@ from tracegap.learning.linear import as_features, fit_probability
 from tracegap.operators import running
 from tracegap.operators.skew import join_by_group
 from tracegap.plans import traces
-from tracegap.plans.calendar import with_circuit
+from tracegap.plans.sessions import with_circuit
 from tracegap.sources.scratch import materialize
 
 SPOT_M = 25

@@ -10,8 +10,8 @@ from tracegap.operators.columns import all_present, union_all
 from tracegap.operators.fingerprint import fingerprint_groups
 from tracegap.operators.simplify import simplify_series
 from tracegap.plans import traces
-from tracegap.plans.calendar import with_circuit
 from tracegap.plans.gaps import SEGMENT_WIDTH_M
+from tracegap.plans.sessions import with_circuit
 
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 1000

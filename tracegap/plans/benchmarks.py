@@ -7,8 +7,8 @@ from tracegap.functions.numeric import NOISE
 from tracegap.keys import ENTRANT, SESSION
 from tracegap.operators.asof import asof_join
 from tracegap.operators.skew import join_by_group, with_group_totals
-from tracegap.plans.calendar import session_venues
 from tracegap.plans.comparison import GRID_STEPS, TIME_ONLY, LapComparison, is_pole_driver
+from tracegap.plans.sessions import session_venues
 from tracegap.sources.scratch import materialize
 
 

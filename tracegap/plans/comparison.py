@@ -76,12 +76,20 @@ def pair_with_baseline(
 class LapComparison:
     """The rosters, profiles and pairs of any number of sessions."""
 
-    def __init__(self, laps: DataFrame, samples: DataFrame, census: DataFrame | None = None):
+    def __init__(
+        self,
+        laps: DataFrame,
+        samples: DataFrame,
+        census: DataFrame | None = None,
+        *,
+        exclude_deleted: bool = False,
+    ):
         """Takes staged laps and staged samples, which may be those of all laps.
 
-        The samples' ``lap_census`` is taken now, unless it is given. All else is lazy.
+        The samples' ``lap_census`` is taken now, unless it is given. With ``exclude_deleted``, no
+        trace or time comes from a lap that the stewards deleted.
         """
-        self.laps = laps
+        self.laps = timing.void_deleted_times(laps) if exclude_deleted else laps
         self.samples = samples
         self.census = materialize(traces.lap_census(samples)) if census is None else census
 

@@ -10,8 +10,8 @@ from tracegap.operators.asof import asof_join, nearest_join
 from tracegap.operators.ranking import place_by_score
 from tracegap.operators.skew import SHARD, join_by_group
 from tracegap.plans import gaps, traces
-from tracegap.plans.calendar import with_circuit
 from tracegap.plans.comparison import LapComparison, is_pole_driver
+from tracegap.plans.sessions import with_circuit
 from tracegap.sources.scratch import materialize
 
 CORNER = ["corner_id", "circuit_id", "corner_number", "corner_name"]

@@ -137,9 +137,8 @@ def segment_gaps(
 
     With ``exclude_deleted``, no trace or time comes from a lap that the stewards deleted.
     """
-    if exclude_deleted:
-        laps = timing.void_deleted_times(laps)
-    return gap_fact(LapComparison(laps, samples).against_pole(steps), width)
+    comparison = LapComparison(laps, samples, exclude_deleted=exclude_deleted)
+    return gap_fact(comparison.against_pole(steps), width)
 
 
 def teammate_segment_gaps(comparison: LapComparison) -> DataFrame:

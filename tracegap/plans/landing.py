@@ -15,6 +15,7 @@ from tracegap.operators.fingerprint import fingerprint_groups
 from tracegap.operators.ranking import first_per_group
 from tracegap.operators.skew import join_by_group, with_group_totals
 from tracegap.plans import staging
+from tracegap.plans.sessions import inside_sessions
 from tracegap.sources import schemas
 from tracegap.sources.tables import Feed
 
@@ -98,7 +99,7 @@ def download_changes(stored_laps: DataFrame, feed: Feed) -> DataFrame:
             )
         )
 
-    replaced = join_by_group(stored_laps, downloads.select(*SESSION), SESSION, "left_semi")
+    replaced = inside_sessions(stored_laps, downloads)
     old, new = F.col("old_seconds"), F.col("new_seconds")
     was_deleted, is_deleted = F.col("old_deleted"), F.col("new_deleted")
     retimed = exceeds_tolerance(old, new, 0.5 / MICROSECONDS_PER_SECOND)

@@ -14,7 +14,6 @@ from tracegap.operators.series import Series
 from tracegap.operators.skew import SHARD, join_by_group
 from tracegap.operators.warping import warping_cost
 from tracegap.plans import gaps, timing
-from tracegap.plans.calendar import with_circuit
 from tracegap.plans.comparison import (
     GRID_STEPS,
     TIME_AND_SPEED,
@@ -24,6 +23,7 @@ from tracegap.plans.comparison import (
     pair_with_baseline,
     with_roster,
 )
+from tracegap.plans.sessions import with_circuit
 
 METRE_GRID = AbsoluteGrid(step=10, end="shortest_length_m")
 

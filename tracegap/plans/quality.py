@@ -180,12 +180,11 @@ def check_session_consistency(laps: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(comparison: LapComparison, pairs: DataFrame) -> DataFrame:
+def quality_report(laps: DataFrame, comparison: LapComparison, pairs: DataFrame) -> DataFrame:
     """Run all 35 data tests, whatever fails, and count the violations of each.
 
     ``pairs`` is ``comparison.against_pole()``. Several tests read it, so pass it materialized.
     """
-    laps = comparison.laps
     dimension, fact = teams.driver_dimension(laps), gaps.gap_fact(pairs)
     relations = {
         "stage_laps": laps,

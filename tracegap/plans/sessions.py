@@ -1,4 +1,4 @@
-"""Where and when sessions took place."""
+"""Picking rows by their session, and looking sessions up in the calendar."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,16 @@ from tracegap.operators.ranking import first_per_group
 from tracegap.operators.skew import join_by_group
 
 
+def inside_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The rows of the given sessions."""
+    return join_by_group(rows, sessions.select(*SESSION), SESSION, "left_semi")
+
+
+def outside_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The rows of all other sessions."""
+    return join_by_group(rows, sessions.select(*SESSION), SESSION, "left_anti")
+
+
 def session_venues(calendar: DataFrame) -> DataFrame:
     """The calendar row of each session whose circuit is known; the first, if it is listed twice."""
     return first_per_group(calendar.where(F.col("circuit_id").isNotNull()), SESSION, ["session_id"])

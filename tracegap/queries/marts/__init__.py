@@ -27,7 +27,7 @@ def refresh_gap_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the downloads, and recompute only their sessions in a stored gap fact."""
     archive, marts = inputs.stored_archive(spark, data_dir), inputs.stored_gap_fact(spark, data_dir)
     landed = ingest.ingest(Feed.read(spark, data_dir), archive)
-    transform.refresh_marts(archive, landed, marts)
+    transform.refresh_marts_ungated(archive, landed, marts)
     fact = marts.gaps.read()
     refreshed = F.col("download_id").isNotNull().alias("refreshed")
     return join_by_group(fact, landed, SESSION, "left").select(*fact.columns, refreshed)

@@ -12,7 +12,8 @@ from tracegap.sources.scratch import materialize, new_folder
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of violations of each of the 35 data tests."""
     comparison = inputs.comparison(spark, data_dir)
-    return quality.quality_report(comparison, materialize(comparison.against_pole()))
+    pairs = materialize(comparison.against_pole())
+    return quality.quality_report(comparison.laps, comparison, pairs)
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
