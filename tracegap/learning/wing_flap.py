@@ -20,38 +20,45 @@ SPOT = ["circuit_id", "spot"]
 def impute_drs(samples: DataFrame, calendar: DataFrame) -> DataFrame:
     """The probability that the flap is open, where it is unknown and in the held-out last season.
 
-    The flap may only open in fixed zones and only helps on full throttle. A logistic regression
-    combines how often it was open at that spot of the circuit with the pedals and the speed,
-    which still carry the estimate at a circuit that was never seen. It is fitted on counts of
-    situations, whose number does not grow with the number of samples.
+    The flap may only open in fixed zones, which lie on long straights, and it only helps on full
+    throttle. A logistic regression combines how often it was open at that spot of the circuit
+    with the pedals, the speed and the length of the straight, which still carry the estimate at a
+    circuit that was never seen. It is fitted on counts of situations, whose number does not grow
+    with the number of samples.
     """
-    labelled = {"drs_open": F.col("drs") >= traces.DRS_OPEN_CODE}
-    known = traces.trace_samples(samples).where(F.col("drs").isNotNull()).withColumns(labelled)
-    situations = materialize(
-        known.withColumns(_situation())
-        .groupBy(*SESSION, *_situation(), "drs_open")
+    label, braking_point = F.col("drs_open"), F.when(F.col("is_braking"), F.col("distance_m"))
+    situated = materialize(
+        traces.trace_series(samples, "drs")
+        .running(
+            sample_index=running.row_number(),
+            braked_at_m=running.last_before(braking_point),
+            brakes_at_m=running.first_after(braking_point),
+        )
+        .with_columns(drs_open=F.col("drs") >= traces.DRS_OPEN_CODE, **_situation())
+        .rows()
+        .select(*LAP, "sample_index", label, *_situation())
+    )
+    labelled = situated.where(label.isNotNull())
+    held_out_season = F.lit(labelled.agg(F.max("season")).first()[0])
+    training = materialize(
+        labelled.where(F.col("season") < held_out_season)
+        .groupBy(*SESSION, *_situation(), label)
         .count()
         .transform(with_circuit, calendar, "left")
-        .groupBy("season", "circuit_id", *_situation(), "drs_open")
+        .groupBy("circuit_id", *_situation(), label)
         .agg(F.sum("count").alias("weight"))
     )
-    held_out_season = F.lit(situations.agg(F.max("season")).first()[0])
-    training = situations.where(F.col("season") < held_out_season)
-
-    wanted = (
-        traces.trace_series(samples, "drs")
-        .running(sample_index=running.row_number())
-        .where(F.col("drs").isNull() | (F.col("season") == held_out_season))
-        .with_columns(**labelled, **_situation())
-    )
-    scored = _score(with_circuit(wanted.rows(), calendar, "left"), training)
-    return scored.select(*LAP, "sample_index", "drs_open", "open_probability")
+    wanted = situated.where(label.isNull() | (F.col("season") == held_out_season))
+    scored = _score(with_circuit(wanted, calendar, "left"), training)
+    return scored.select(*LAP, "sample_index", label, "open_probability")
 
 
 def _situation() -> dict[str, Column]:
     """The coarse view of a sample that the model sees. Spikes are clipped, and nulls stay."""
+    straight_m = F.col("brakes_at_m") - F.col("braked_at_m")
     return {
         "spot": F.floor(F.col("distance_m") / SPOT_M),
+        "straight_band": bucket_start(clip(straight_m, 0, 600), 150),
         "speed_band": bucket_start(clip(F.col("speed_kph"), 0, 360), 40),
         "throttle_band": bucket_start(clip(F.col("throttle_pct"), 0, 100), 32),
         "is_braking": F.col("is_braking"),
@@ -62,6 +69,8 @@ def _features() -> dict[str, Column]:
     speed, throttle = F.col("speed_band") / 180 - 1, F.col("throttle_band") / 48 - 1
     return as_features(
         zone_odds=F.log((10 * F.col("seen_open") + 1) / (F.col("seen_shut") + 1)),
+        straight=F.col("straight_band") / 600,
+        long_straight=F.col("straight_band") >= 300,
         speed=speed,
         speed_squared=speed * speed,
         throttle=throttle,
