@@ -45,6 +45,7 @@ def test_an_unknown_driver_is_named(run, capsys):
 
 def test_a_mistyped_archive_or_session_is_an_error_and_changes_nothing(run, tmp_path):
     assert run("build --raw @typo --marts @marts") == 1
+    assert run("report --marts @typo --reports @csv") == 1
     assert run("ingest --data @data --raw @raw --season 1999 --round 1") == 1
     assert [path.name for path in tmp_path.iterdir()] == ["data"]
 

@@ -143,7 +143,7 @@ def test_clustering_degenerate_points(spark, points):
     assert_sound_clusters(segment_types.assign_types(frame, centres).toPandas())
 
 
-def test_forecasts_cover_the_held_out_season_and_keep_up_with_the_baseline(spark, data_dir):
+def test_forecasts_cover_the_held_out_season_and_match_or_beat_the_baseline(spark, data_dir):
     laps = with_circuit(data_dir, "stage_laps").dropna(subset="lap_id")
     laps = laps.drop_duplicates(keys.LAP, keep=False).query("is_accurate == True")
     laps = laps.assign(ratio=laps.lap_time_seconds / laps.sector1_seconds).dropna(subset="ratio")
@@ -190,7 +190,7 @@ def test_the_wing_flap_is_predicted_without_looking_at_the_held_out_season(spark
     traced = stated(realistic_dir, "trace_samples").to_pandas()
     assert len(imputed) == (traced.drs.isna() | (traced.season == traced.season.max())).sum()
     assert area_under_curve(imputed) >= 0.97
-    assert area_under_curve(impute(samples, calendar.where(~is_latest))) >= 0.8
+    assert area_under_curve(impute(samples, calendar.where(~is_latest))) >= 0.9
 
     flipped = F.when(is_latest, 19 - F.col("drs")).otherwise(F.col("drs"))
     misled = impute(samples.withColumn("drs", flipped), calendar)

@@ -86,6 +86,12 @@ def test_even_copies_of_one_row_are_split_into_blocks(cramped_spark):
     assert rows_of(numbered, "number") == [(number,) for number in range(1, 51)]
 
 
+def test_copies_that_do_not_matter_are_folded(cramped_spark):
+    copies = cramped_spark.range(50).select(F.lit("a").alias("k"), (F.col("id") % 2).alias("n"))
+    series = Series.of(copies, ["k"], ["n"], copies_matter=False)
+    assert rows_of(series.rows()) == [("a", 0), ("a", 1)]
+
+
 def test_exact_median(any_spark, values):
     medians = exact_median(frame_of(any_spark, values), ["k"], "x", "median")
     expected = {key: statistics.median(present(xs)) for key, xs in values.items() if present(xs)}

@@ -108,6 +108,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the CSV files of all drivers, or those of one and show their highlights."""
     marts, folder = Marts(spark, args.marts), GapCsvFolder(spark, args.reports)
     if args.driver is None:
+        if not marts.gaps.exists():
+            raise NothingFoundError(f"no gaps under {args.marts}; the reports are left as they are")
         report.export_reports(marts, folder)
         return
     rows = report.driver_report(marts, args.driver)

@@ -18,13 +18,13 @@ class SortedTelemetry:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._versions = VersionedTable(spark, root, schemas.JUDGED_SAMPLES)
+        self._versions = VersionedTable(spark, root, schemas.ASSESSED_SAMPLES)
 
     def sort(self, laps: DataFrame, samples: DataFrame) -> None:
-        """Judge staged samples and store each, with its verdict, in the table it belongs to."""
+        """Assess staged samples and store each, with its verdict, in the table it belongs to."""
         table = F.when(F.col("verdict") == validation.ACCEPTED, CLEAN).otherwise(QUARANTINE)
-        judged = validation.judge_samples(laps, samples).withColumn("table", table)
-        self._versions.write(judged, folders=["table"])
+        assessed = validation.assess_samples(laps, samples).withColumn("table", table)
+        self._versions.write(assessed, folders=["table"])
 
     def clean(self) -> DataFrame:
         """The samples of accepted laps."""

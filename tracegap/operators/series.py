@@ -46,10 +46,13 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         sizes: DataFrame | None = None,
+        *,
+        copies_matter: bool = True,
     ) -> "Series":
         """Count the series now and set the long ones apart.
 
         A caller who already has ``sizes``, the keys with an approximate ``count``, saves the pass.
+        Unless ``copies_matter``, the repeated rows of long series are folded before any shuffle.
         """
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         sizes = rows.groupBy(*keys).count() if sizes is None else sizes
@@ -63,6 +66,7 @@ class Series:
             join_by_group(keyed, long_keys, ["_key"], how).drop("_key")
             for how in ("left_anti", "left_semi")
         )
+        long = long if copies_matter else long.distinct()
         return cls(keys, order, short, _cut_into_blocks(long, keys, order, block_rows))
 
     def running(self, **functions: Running) -> "Series":
@@ -136,11 +140,11 @@ def _block_by_block(
     rows: DataFrame, keys: Sequence[str], functions: dict[str, Running]
 ) -> DataFrame:
     blocks = ordered_window([f"_block.{key}" for key in keys], [f"_block.{ROW}"])
-    legacy = [f.inherit(F.col(name), blocks).alias(name) for name, f in functions.items()]
+    handed_on = [f.inherit(F.col(name), blocks).alias(name) for name, f in functions.items()]
     inherited = (
         rows.groupBy("_block")
         .agg(*[f.summary().alias(name) for name, f in functions.items()])
-        .select("_block", F.struct(*legacy).alias("_inherited"))
+        .select("_block", F.struct(*handed_on).alias("_inherited"))
     )
     block = ordered_window(["_block"], [ROW])
     results = {

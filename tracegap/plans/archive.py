@@ -71,7 +71,7 @@ def thin_traces(samples: DataFrame, tolerance_m: float = 2.0) -> DataFrame:
     Of several samples at one time, the one with the greatest distance is the point.
     """
     points = (
-        traces.trace_series(samples, "distance_m")
+        traces.trace_series(samples, "distance_m", copies_matter=False)
         .running(next_seconds=running.following("elapsed_seconds"))
         .where(~F.col("next_seconds").eqNullSafe(F.col("elapsed_seconds")))
     )

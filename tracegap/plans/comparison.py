@@ -93,13 +93,13 @@ class LapComparison:
         self.samples = samples
         self.census = materialize(traces.lap_census(samples)) if census is None else census
 
-    def all_series(self, channels: Resampler = TIME_AND_SPEED) -> Series:
-        """All traces, with the channels that a resampler needs."""
-        return traces.trace_series(self.samples, [channels.axis, *channels.hold][-1], self.census)
+    def all_series(self, through: str = "speed_kph") -> Series:
+        """All traces, with their channels up to ``through``. Repeats change no comparison."""
+        return traces.trace_series(self.samples, through, self.census, copies_matter=False)
 
-    def best_series(self, channels: Resampler = TIME_AND_SPEED) -> Series:
+    def best_series(self, through: str = "speed_kph") -> Series:
         """The trace of each driver's fastest lap. If it has none, no slower lap stands in."""
-        return self.all_series(channels).join(self.best_times, "left_semi")
+        return self.all_series(through).join(self.best_times, "left_semi")
 
     @cached_property
     def best_times(self) -> DataFrame:
@@ -156,7 +156,8 @@ class LapComparison:
         roster: DataFrame | None = None,
     ) -> DataFrame:
         """The profiles of the best traces. Pass a changed ``roster`` to add columns or filter."""
-        arrays = channels.to_arrays(self.best_series(channels), RelativeGrid(steps))
+        series = self.best_series(through=[channels.axis, *channels.hold][-1])
+        arrays = channels.to_arrays(series, RelativeGrid(steps))
         return with_roster(arrays, self.roster if roster is None else roster)
 
     def against_pole(

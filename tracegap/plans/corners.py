@@ -106,11 +106,8 @@ def braking_points_to_pole(comparison: LapComparison, reach: float = 0.02) -> Da
     A zone is matched with the pole lap's nearest one, up to ``reach`` of a lap away.
     """
     roster = comparison.roster.select(*LAP, "lap_distance_m", is_pole_driver().alias("is_pole"))
-    best = traces.trace_series(comparison.samples, "is_braking", comparison.census).join(
-        comparison.best_times, "left_semi"
-    )
     zones = materialize(
-        traces.braking_zones(best)
+        traces.braking_zones(comparison.best_series("is_braking"))
         .join(roster, LAP)
         .withColumn("relative_position", F.col("start_m") / F.col("lap_distance_m"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracegap.functions.aggregates import correlation, root_mean_square, steady_mean, value_range
 from tracegap.functions.numeric import NOISE, interpolate_linear, safe_ratio
 from tracegap.keys import ENTRANT, LAP, SESSION
-from tracegap.operators.resample import AbsoluteGrid, RelativeGrid, Resampler
+from tracegap.operators.resample import AbsoluteGrid, RelativeGrid
 from tracegap.operators.series import Series
 from tracegap.operators.skew import SHARD, join_by_group
 from tracegap.operators.warping import warping_cost
@@ -28,8 +28,8 @@ from tracegap.plans.sessions import with_circuit
 METRE_GRID = AbsoluteGrid(step=10, end="shortest_length_m")
 
 
-def _up_to_the_shortest(comparison: LapComparison, channels: Resampler) -> Series:
-    return comparison.all_series(channels).join(comparison.roster.select(*LAP, METRE_GRID.end))
+def _up_to_the_shortest(comparison: LapComparison, through: str) -> Series:
+    return comparison.all_series(through).join(comparison.roster.select(*LAP, METRE_GRID.end))
 
 
 def resample_absolute(comparison: LapComparison) -> DataFrame:
@@ -38,7 +38,7 @@ def resample_absolute(comparison: LapComparison) -> DataFrame:
     Distance drift biases this grid, so no mart uses it. ``reconciliation_bias`` measures how much.
     """
     return (
-        TIME_AND_SPEED.to_rows(_up_to_the_shortest(comparison, TIME_AND_SPEED), METRE_GRID)
+        TIME_AND_SPEED.to_rows(_up_to_the_shortest(comparison, "speed_kph"), METRE_GRID)
         .where(F.col("elapsed_seconds_at_grid").isNotNull())
         .select(
             *ENTRANT,
@@ -51,7 +51,7 @@ def resample_absolute(comparison: LapComparison) -> DataFrame:
 
 def reconciliation_bias(comparison: LapComparison) -> DataFrame:
     """How far the final gap on the metre grid misses the stopwatch, and what explains it."""
-    arrays = TIME_ONLY.to_arrays(_up_to_the_shortest(comparison, TIME_ONLY), METRE_GRID)
+    arrays = TIME_ONLY.to_arrays(_up_to_the_shortest(comparison, "distance_m"), METRE_GRID)
     profiles = with_roster(arrays, comparison.roster)
     deltas = F.zip_with("elapsed_seconds", "baseline_elapsed_seconds", lambda own, pole: own - pole)
     final_delta = F.try_element_at(F.array_compact(deltas), F.lit(-1))
@@ -99,7 +99,7 @@ def hold_error(comparison: LapComparison, steps: int = GRID_STEPS) -> DataFrame:
     """The time error that taking the previous sample instead of interpolating would make."""
     error = F.abs(F.col("elapsed_seconds_at_grid") - F.col("elapsed_seconds"))
     return (
-        TIME_ONLY.to_rows(comparison.best_series(TIME_ONLY), RelativeGrid(steps))
+        TIME_ONLY.to_rows(comparison.best_series("distance_m"), RelativeGrid(steps))
         .groupBy(*LAP)
         .agg(
             F.count("*").alias("grid_points"),

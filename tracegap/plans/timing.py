@@ -180,7 +180,7 @@ def provisional_poles(laps: DataFrame) -> DataFrame:
     )
     order = ["set_at_seconds", "lap_time_seconds", "driver_code", "lap_number"]
     return (
-        Series.of(finished, SESSION, order)
+        Series.of(finished, SESSION, order, copies_matter=False)
         .running(to_beat=running.least_before(time))
         .where(F.col("to_beat").isNull() | (time < F.col("to_beat")))
         .running(lead_number=running.row_number(), beaten_at=running.following(set_at))

@@ -61,11 +61,14 @@ def trace_order(through: str) -> list[str]:
     return SAMPLE_ORDER[: SAMPLE_ORDER.index(through) + 1]
 
 
-def trace_series(samples: DataFrame, through: str, census: DataFrame | None = None) -> Series:
+def trace_series(
+    samples: DataFrame, through: str, census: DataFrame | None = None, *, copies_matter: bool = True
+) -> Series:
     """All traces in time order, with the channels of ``trace_order``."""
     order = trace_order(through)
     sizes = None if census is None else census.where(F.isnotnull("lap_distance_m"))
-    return Series.of(trace_samples(samples).select(*LAP, *order), LAP, order, sizes)
+    rows = trace_samples(samples).select(*LAP, *order)
+    return Series.of(rows, LAP, order, sizes, copies_matter=copies_matter)
 
 
 def with_steps(series: Series) -> Series:
@@ -170,7 +173,7 @@ def lap_control_usage(samples: DataFrame) -> DataFrame:
     """Throttle, brake, wing flap and gear use per trace. A sample counts until the next one."""
     span = F.coalesce(F.col("next_seconds") - F.col("elapsed_seconds"), F.lit(0.0))
     return (
-        trace_series(samples, "drs")
+        trace_series(samples, "drs", copies_matter=False)
         .running(
             next_seconds=running.following("elapsed_seconds"),
             previous_gear=running.last_before("gear"),

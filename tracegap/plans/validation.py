@@ -17,7 +17,7 @@ COVERAGE_TOLERANCE_US = 10_000
 
 
 def _covers_lap(surplus_seconds: Column) -> Column:
-    """Judged in whole microseconds, so that rounding cannot tip a surplus at the very limit."""
+    """Measured in whole microseconds, so that rounding cannot tip a surplus at the very limit."""
     surplus_us = F.round(surplus_seconds * MICROSECONDS_PER_SECOND)
     return F.coalesce(F.abs(surplus_us) <= COVERAGE_TOLERANCE_US, F.lit(False))
 
@@ -34,7 +34,7 @@ def trace_coverage(laps: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def judge_samples(laps: DataFrame, samples: DataFrame) -> DataFrame:
+def assess_samples(laps: DataFrame, samples: DataFrame) -> DataFrame:
     """Give every sample the ``verdict`` of its lap: the first fault found, or ``accepted``.
 
     Samples that name no lap get ``missing_key`` and bypass the shuffle.
@@ -51,7 +51,7 @@ def judge_samples(laps: DataFrame, samples: DataFrame) -> DataFrame:
     )
     names_a_lap = all_present(LAP)
     series = Series.of(samples.where(names_a_lap), LAP, traces.trace_order("distance_m"))
-    judged = (
+    assessed = (
         traces.with_steps(series.join(timing.lap_times(laps), "left"))
         .running(
             has_gap=running.overall(F.max, ~all_present(["distance_m", "elapsed_seconds"])),
@@ -64,4 +64,5 @@ def judge_samples(laps: DataFrame, samples: DataFrame) -> DataFrame:
         .rows()
         .select(*samples.columns, verdict.alias("verdict"))
     )
-    return judged.unionByName(samples.where(~names_a_lap).withColumn("verdict", F.lit(MISSING_KEY)))
+    keyless = samples.where(~names_a_lap).withColumn("verdict", F.lit(MISSING_KEY))
+    return assessed.unionByName(keyless)

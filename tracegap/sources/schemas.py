@@ -115,7 +115,7 @@ CORNERS = StructType(
 # Stored laps remember the ruling that last decided whether they stand.
 STORED_LAPS = StructType([*LAPS, *fields(ruling_id=LONG, ruled_at=TIME)])
 
-JUDGED_SAMPLES = StructType(
+ASSESSED_SAMPLES = StructType(
     SESSION_FIELDS
     + fields(driver_code=TEXT, lap_number=INT, distance_m=REAL, elapsed_seconds=REAL)
     + fields(speed_kph=REAL, throttle_pct=REAL, is_braking=FLAG, gear=LONG, rpm=REAL, drs=LONG)
