@@ -1,5 +1,7 @@
 """Finds the driver mistakes and sensor faults that fixed checks miss."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +18,24 @@ SPOT = ["circuit_id", "spot"]
 # A spot with fewer samples has no usual value.
 MIN_SPOT_SAMPLES = 5
 
-# Per channel: its column, and a spread in its unit that is granted even where all laps agree.
+
+class Channel(NamedTuple):
+    """A channel's column, its highest real value, and a spread granted even if all laps agree."""
+
+    column: str
+    ceiling: float
+    granted_spread: float
+
+
 CHANNELS = {
-    "speed": ("speed_kph", 3.0),
-    "throttle": ("throttle_pct", 30.0),
-    "brake": ("is_braking", 0.35),
-    "gear": ("gear", 0.7),
-    "rpm": ("rpm", 500.0),
+    "speed": Channel("speed_kph", 400, 3),
+    "throttle": Channel("throttle_pct", 100, 30),
+    "brake": Channel("is_braking", 1, 0.35),
+    "gear": Channel("gear", 10, 0.7),
+    "rpm": Channel("rpm", 20_000, 500),
 }
+# What is usual is read from a histogram with this many steps between 0 and the ceiling.
+HISTOGRAM_STEPS = 200
 
 # In a normal distribution, the 10th and 90th percentile lie this many standard deviations apart.
 DEVIATIONS_BETWEEN_DECILES = 2.56
@@ -51,7 +63,7 @@ def anomalous_traces(laps: DataFrame, samples: DataFrame, calendar: DataFrame) -
     )
     compared = _against_usual(join_by_group(located, _usual_trace(located), SPOT, "left"))
     order = traces.trace_order("speed_kph")
-    scored = _score_laps(_level_speed(Series.of(compared, LAP, order, traces.lap_census(samples))))
+    scored = _score_laps(_level_speed(Series.of(compared, LAP, order, traces.lap_sizes(samples))))
     context = laps.groupBy(*LAP).agg(
         F.min("lap_time_seconds").alias("lap_time_seconds"),
         F.bool_or(F.col("compound").isin("INTERMEDIATE", "WET")).alias("on_rain_tyres"),
@@ -75,14 +87,25 @@ def _usual_trace(located: DataFrame) -> DataFrame:
 
     A dead distance channel puts a whole lap at 0 m, and must not pass for what is usual there.
     """
-    values = {name: F.col(column).cast("double") for name, (column, _) in CHANNELS.items()}
-    percentiles = [
-        F.percentile_approx(value, [0.1, 0.5, 0.9], accuracy=500).alias(f"usual_{name}")
-        for name, value in values.items()
-    ]
-    moving = located.where(F.col("distance_m") > 0)
-    spots = moving.groupBy(*SPOT).agg(F.count("*").alias("seen"), *percentiles)
-    return spots.where(F.col("seen") >= MIN_SPOT_SAMPLES).drop("seen")
+
+    def reading(name: str) -> Column:
+        column, ceiling, _ = CHANNELS[name]
+        step = ceiling / HISTOGRAM_STEPS
+        return F.rint(clip(F.col(column).cast("double"), 0, ceiling) / step) * step
+
+    percentiles = F.percentile("value", [0.1, 0.5, 0.9], F.col("count"))
+    return (
+        located.where(F.col("distance_m") > 0)
+        .select(*SPOT, F.posexplode(F.array(*map(reading, CHANNELS))).alias("channel", "value"))
+        .groupBy(*SPOT, "channel", "value")
+        .agg(F.count("value").alias("count"))
+        .groupBy(*SPOT, "channel")
+        .agg(F.when(F.sum("count") >= MIN_SPOT_SAMPLES, percentiles).alias("usual"))
+        .groupBy(*SPOT)
+        .pivot("channel", list(range(len(CHANNELS))))
+        .agg(F.first("usual"))
+        .toDF(*SPOT, *[f"usual_{name}" for name in CHANNELS])
+    )
 
 
 def _against_usual(samples: DataFrame) -> DataFrame:
@@ -92,11 +115,11 @@ def _against_usual(samples: DataFrame) -> DataFrame:
         return F.col(f"usual_{name}")[1]
 
     def spread(name: str) -> Column:
-        usual, (_, granted) = F.col(f"usual_{name}"), CHANNELS[name]
-        return (usual[2] - usual[0]) / DEVIATIONS_BETWEEN_DECILES + granted
+        usual = F.col(f"usual_{name}")
+        return (usual[2] - usual[0]) / DEVIATIONS_BETWEEN_DECILES + CHANNELS[name].granted_spread
 
     def deviation(name: str) -> Column:
-        value = F.col(CHANNELS[name][0]).cast("double")
+        value = F.col(CHANNELS[name].column).cast("double")
         return ((value - middle(name)) / spread(name)).alias(f"{name}_deviation")
 
     return samples.select(

@@ -55,9 +55,10 @@ class Series:
         Unless ``copies_matter``, the repeated rows of long series are folded before any shuffle.
         """
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-        key = F.struct(*keys).alias("_key")
-        long_keys = sizes.where(F.col("count") > block_rows).select(key)
+        # A hash is cheaper to count than the keys. A collision only sends a series the long way.
+        key = F.xxhash64(*keys).alias("_key")
+        sizes = rows.groupBy(key).count() if sizes is None else sizes.select(key, "count")
+        long_keys = sizes.where(F.col("count") > block_rows).select("_key")
         if long_keys.count() == 0:
             return cls(keys, order, rows)
 

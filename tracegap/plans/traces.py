@@ -39,6 +39,11 @@ def best_lap_samples(laps: DataFrame, samples: DataFrame) -> DataFrame:
     return join_by_group(trace_samples(samples), best, LAP, "left_semi")
 
 
+def lap_sizes(samples: DataFrame) -> DataFrame:
+    """The ``count`` of each lap's samples. It reads only key columns, a sliver of the files."""
+    return samples.where(all_present(LAP)).groupBy(*LAP).count()
+
+
 def lap_census(samples: DataFrame) -> DataFrame:
     """One row per sampled lap, even one with a null key. No sample is shuffled for it.
 
@@ -66,7 +71,7 @@ def trace_series(
 ) -> Series:
     """All traces in time order, with the channels of ``trace_order``."""
     order = trace_order(through)
-    sizes = None if census is None else census.where(F.isnotnull("lap_distance_m"))
+    sizes = lap_sizes(samples) if census is None else census.where(F.isnotnull("lap_distance_m"))
     rows = trace_samples(samples).select(*LAP, *order)
     return Series.of(rows, LAP, order, sizes, copies_matter=copies_matter)
 
@@ -131,7 +136,8 @@ def distance_from_speed(samples: DataFrame) -> DataFrame:
     covered = F.coalesce(seconds * mean_speed / KPH_PER_METRE_PER_SECOND, F.lit(0.0))
     recorded = F.col("distance_m") - F.col("first_m")
     return (
-        trace_series(samples.where(F.col("speed_kph").isNotNull()), "speed_kph")
+        trace_series(samples, "speed_kph")
+        .where(F.col("speed_kph").isNotNull())
         .running(
             sample=running.row_number(),
             first_m=running.first("distance_m"),
