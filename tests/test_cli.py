@@ -1,6 +1,8 @@
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests import worked_session as worked
 from tests.builders import arrow_table, download, feed_lap, feed_trace, ruling
 from tests.compare import files_under
 from tracegap.cli import main
@@ -67,3 +69,32 @@ def test_a_stream_catches_up_with_its_inbox_and_stops(run, tmp_path, capsys):
     assert run("follow archive --inbox @inbox --into @raw --data @data") == 0
     assert run("inventory --raw @raw") == 0
     assert "|telemetry|2025|1|Q|01|10|2|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize(
+    "job, stored", [("leaderboard", "table"), ("ruled-laps", "table"), ("gaps", "segment_gaps")]
+)
+def test_each_kind_of_stream_reads_its_own_inboxes(run, tmp_path, job, stored):
+    arrivals = {
+        "laps": worked.laps(),
+        "telemetry": worked.samples(),
+        "lap_rulings": [ruling(1, "AAA", 1, 0, "noted")],
+    }
+    for name, rows in arrivals.items():
+        (tmp_path / "inbox" / name).mkdir(parents=True)
+        pq.write_table(arrow_table(name, rows), tmp_path / "inbox" / name / "new.parquet")
+    pq.write_table(arrow_table("laps", worked.laps()), tmp_path / "data/laps.parquet")
+    assert run(f"follow {job} --inbox @inbox --into @live --data @data") == 0
+    assert files_under(tmp_path / "live" / stored)
+
+
+def test_provider_folders_are_taken_over(run, tmp_path):
+    session = "season=2025/round=01/session=Q"
+    for kind in ("laps", "telemetry"):
+        folder = tmp_path / "old" / kind / session
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"Driver": ["A"], "LapNumber": [1.0]}), folder / f"{kind}.parquet")
+    assert run("import --folders @old --raw @raw") == 0
+    for kind in ("laps", "telemetry"):
+        (file,) = files_under(tmp_path / "raw" / kind / session)
+        assert pq.ParquetFile(file).read()["driver_code"].to_pylist() == ["A"]

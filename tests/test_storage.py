@@ -143,3 +143,12 @@ def test_only_steps_made_inside_a_temporary_block_are_removed(spark):
         assert files.exists(spark, file)
     assert not files.exists(spark, file)
     assert earlier.count() == 3
+
+
+def test_a_local_session_without_the_setting_gets_one_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_folder(session) == scratch.shared_folder(session) == chosen[1]
