@@ -1,0 +1,164 @@
+"""Finding benchmark questions and answers in a corpus with one Aho-Corasick automaton.
+
+Texts are normalised by lower-casing A-Z and cutting at every other ASCII character that is not a
+letter or digit. Each word of the benchmark becomes one symbol, and the automaton holds every
+window of consecutive words of every item. A document is turned into symbols and scanned once;
+word positions then map the matches back to offsets in the original text. Nothing is shuffled.
+"""
+
+import string
+import sys
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import repeat
+
+import ahocorasick
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tracegap.llm.expressions import utf8
+from tracegap.llm.frames import spare_name, store, unpack
+from tracegap.llm.kernels import code_point_offsets, per_document, runs
+
+# An automaton over this many benchmark words takes about 200 MB in each task.
+AUTOMATON_WORDS = 250_000
+
+_WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)}
+# One byte for one byte, so that offsets into the normalised text hold for the original.
+_NORMALISED = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
+_UNKNOWN_WORD = chr(1)
+
+_SCAN_TYPE = """struct<n_words: long, matches: array<
+    struct<first_word: long, end_word: long, start: long, end: long, item_id: string>>>"""
+
+Item = tuple[str | None, list[bytes]]
+
+
+def mark_contamination(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    *,
+    fields: Sequence[str] = ("text",),
+    window: int = 13,
+    min_percent: float = 5,
+    automaton_words: int = AUTOMATON_WORDS,
+) -> DataFrame:
+    """Add ``n_words``, ``matches``, ``n_hit``, ``item_ids`` and ``contaminated``.
+
+    ``benchmark`` has ``item_id`` and the text columns ``fields``, such as a question and an
+    answer. Every ``window`` consecutive words of a field are searched for, or all its words if it
+    has fewer. ``matches`` lists each unbroken stretch that an item's windows cover, by word and by
+    code point of the original text, ends exclusive. ``n_hit`` counts the words in any match, and
+    ``item_ids`` are the matching items as sorted strings. A document is contaminated if some and at
+    least ``min_percent`` of its words are hit.
+
+    Null and empty texts have no words, on either side. Items that share a window all match, a
+    repeated item counts once, and an item without an id hits words but is not listed.
+
+    A benchmark of more than ``automaton_words`` words is taken in blocks of that size, with one
+    pass over the corpus for each and the same result.
+    """
+    if window < 1 or not window <= automaton_words < sys.maxunicode - 1:
+        raise ValueError("window must be positive, and automaton_words between it and 0x10FFFD")
+    scan, earlier = spare_name(documents, "scan"), spare_name(documents, "earlier")
+    blocks = _blocks(_items(benchmark, fields, window, automaton_words), automaton_words)
+    scanned = documents.withColumn(scan, _scan(next(blocks), window))
+    for block in blocks:
+        so_far = store(scanned).withColumnRenamed(scan, earlier)
+        all_matches = F.concat(F.col(earlier)["matches"], F.col(scan)["matches"])
+        scanned = (
+            so_far.withColumn(scan, _scan(block, window))
+            .withColumn(scan, F.col(scan).withField("matches", all_matches))
+            .drop(earlier)
+        )
+
+    item_ids = F.sort_array(F.array_distinct(F.array_compact(F.col("matches")["item_id"])))
+    enough = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
+    return (
+        unpack(scanned, scan)
+        .withColumn("matches", F.sort_array("matches"))
+        .withColumns({"n_hit": _words_covered(F.col("matches")), "item_ids": item_ids})
+        .withColumn("contaminated", (F.col("n_hit") > 0) & enough)
+    )
+
+
+class _Scanner:
+    """The automaton over the windows of some items, with a character standing for each word."""
+
+    def __init__(self, items: Sequence[Item], window: int) -> None:
+        self.symbols: dict[bytes, str] = {}
+        owners = defaultdict(set)
+        for item_id, words in items:
+            spelled = "".join(self.symbols.setdefault(w, chr(len(self.symbols) + 2)) for w in words)
+            for first in range(max(len(spelled) - window, 0) + 1):
+                owners[spelled[first : first + window]].add(item_id)
+        self.automaton = ahocorasick.Automaton()
+        for pattern, item_ids in owners.items():
+            self.automaton.add_word(pattern, (len(pattern), tuple(item_ids)))
+        self.automaton.make_automaton()
+
+    def scan(self, text: bytes) -> tuple[int, list[tuple]]:
+        normalised = text.translate(_NORMALISED)
+        words = normalised.split()
+        found = self._stretches(words) if self.symbols else []
+        if not found:
+            return len(words), []
+        firsts, ends, item_ids = zip(*found)
+        word_starts, word_ends = runs(np.frombuffer(normalised, np.uint8) != ord(" "))
+        in_bytes = np.stack([word_starts[np.array(firsts)], word_ends[np.array(ends) - 1]])
+        offsets = code_point_offsets(text, in_bytes).tolist()
+        return len(words), list(zip(firsts, ends, *offsets, item_ids))
+
+    def _stretches(self, words: list[bytes]) -> list[tuple[int, int, str | None]]:
+        spelled = "".join(map(self.symbols.get, words, repeat(_UNKNOWN_WORD)))
+        by_item = defaultdict(list)
+        for last, (length, item_ids) in self.automaton.iter(spelled):
+            for item_id in item_ids:
+                first, stretches = last + 1 - length, by_item[item_id]
+                while stretches and stretches[-1][1] >= first:
+                    first = min(first, stretches.pop()[0])
+                stretches.append((first, last + 1, item_id))
+        return [stretch for stretches in by_item.values() for stretch in stretches]
+
+
+def _scan(items: Sequence[Item], window: int) -> Column:
+    return per_document(_Scanner(items, window).scan, _SCAN_TYPE, utf8("text"))
+
+
+def _items(
+    benchmark: DataFrame, fields: Sequence[str], window: int, longest: int
+) -> Iterator[Item]:
+    """The normalised fields, a partition at a time. Overlong ones come in overlapping pieces."""
+    texts = F.explode(F.array(*[utf8(field) for field in fields]))
+    for item_id, text in benchmark.select(F.col("item_id").cast("string"), texts).toLocalIterator():
+        words = bytes(text).translate(_NORMALISED).split()
+        if words:
+            for first in range(0, max(len(words) - window, 0) + 1, longest - window + 1):
+                yield item_id, words[first : first + longest]
+
+
+def _blocks(items: Iterator[Item], most_words: int) -> Iterator[list[Item]]:
+    """Lists of items with at most ``most_words`` words; an empty one if there are no items."""
+    block, size = [], 0
+    for item_id, words in items:
+        if size + len(words) > most_words:
+            yield block
+            block, size = [], 0
+        block.append((item_id, words))
+        size += len(words)
+    yield block
+
+
+def _words_covered(matches: Column) -> Column:
+    """The size of the union of word spans that are sorted by their first word."""
+
+    def state(reach: Column, total: Column) -> Column:
+        return F.struct(reach.cast("long").alias("reach"), total.cast("long").alias("total"))
+
+    def add(before: Column, match: Column) -> Column:
+        reach = F.greatest(before["reach"], match["end_word"])
+        new_words = reach - F.greatest(before["reach"], match["first_word"])
+        return state(reach, before["total"] + new_words)
+
+    return F.aggregate(matches, state(F.lit(0), F.lit(0)), add)["total"]
