@@ -6,10 +6,7 @@ point are the rule. Names are chosen to upset file paths and type inference.
 
 import random
 
-import pyarrow.parquet as pq
-
-from tests.builders import arrow_table, at
-from tracegap.sources.schemas import INPUT_TABLES
+from tests.builders import at, provider_file, provider_folder, write_tables
 
 SESSIONS = [
     dict(zip(("season", "round_number", "session_name"), key))
@@ -33,14 +30,11 @@ VERDICTS = ["deleted", " Deleted ", "REINSTATED", "noted", "\tdeleted", None]
 
 
 def write_awkward_tables(folder, seed=1):
-    tables = _Maker(seed).tables()
-    for name in INPUT_TABLES:
-        pq.write_table(arrow_table(name, tables[name]), folder / f"{name}.parquet")
+    write_tables(folder, **_Maker(seed).tables())
 
 
 def write_empty_tables(folder):
-    for name in INPUT_TABLES:
-        pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
+    write_tables(folder)
 
 
 class _Maker(random.Random):
@@ -65,6 +59,10 @@ class _Maker(random.Random):
                 for number, session in enumerate(SESSIONS)
                 if number != 2
             ],
+            "provider_folders": [
+                provider_folder(number, provider_file(Driver=CODES[:number]), None, **session)
+                for number, session in enumerate(SESSIONS[:5])
+            ],
             "circuits": [
                 {"circuit_id": 1, "circuit_name": "Ring", "length_m": 1000.0},
                 {"circuit_id": 2, "circuit_name": "Park", "length_m": None},

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tracegap.plans import staging
@@ -58,6 +59,25 @@ def ruling(ruling_id, driver, number, issued, verdict, **columns):
     return {**key, "ruling_id": ruling_id, "issued_at": at(issued), "verdict": verdict, **columns}
 
 
+def provider_file(**columns):
+    """The bytes of a Parquet file with these columns."""
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns), sink)
+    return sink.getvalue().to_pybytes()
+
+
+def provider_folder(folder_id, laps_file, telemetry_file, **columns):
+    files = {"laps_file": laps_file, "telemetry_file": telemetry_file}
+    return {**SESSION, "folder_id": folder_id, **files, **columns}
+
+
+def write_tables(folder, **tables):
+    """A folder of input tables. Those that are not given have no rows."""
+    for name in INPUT_TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[name]))
 

@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from tracegap.queries.statements import statement
+from tests.statements import statement
 from tracegap.sources.schemas import INPUT_TABLES
 
 
@@ -56,6 +56,12 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.take(order.to_numpy())
 
 
+def plainly_read(spark, folder):
+    """The columns and rows that a reader who knows nothing of this library finds in a folder."""
+    stored = spark.read.option("mergeSchema", True).parquet(str(folder))
+    return stored.dtypes, rows_of(stored)
+
+
 def files_under(folder):
     """The data files below a folder. Spark names them anew on every write."""
     return sorted(folder.rglob("part-*"))

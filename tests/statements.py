@@ -12,10 +12,13 @@ import re
 from functools import cache
 from pathlib import Path
 
+from tracegap import queries
+
 
 @cache
 def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/*.sql")}
+    paths = Path(queries.__file__).parent.glob("*/*.sql")
+    return {path.stem: path.read_text("utf-8") for path in paths}
 
 
 def has_statement(name: str) -> bool:

@@ -8,9 +8,9 @@ import pytest
 
 from tests.awkward import write_empty_tables
 from tests.compare import assert_same_rows, stated
+from tests.statements import has_statement
 from tracegap.jobs.report import UnknownDriverError
 from tracegap.queries.catalog import all_queries
-from tracegap.queries.statements import has_statement
 
 QUERIES = all_queries()
 SCENARIOS = ["realistic", "awkward", "awkward and cramped", "empty"]

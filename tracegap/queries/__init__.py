@@ -2,5 +2,5 @@
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. A query that stores tables does so in a
 new folder under ``spark.checkpoint.dir`` and returns what it reads back. The ``.sql`` files beside
-the queries state the same results in plain SQL; see ``tracegap.queries.statements``.
+the queries state the same results in plain SQL, and the tests hold the queries to them.
 """

@@ -1,6 +1,7 @@
 """The declared schemas of the tables, so that none depends on which file is read first."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DoubleType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+BYTES = BinaryType()
 FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
@@ -112,6 +114,26 @@ CORNERS = StructType(
     + fields(entry_m=REAL, apex_m=REAL, exit_m=REAL)
 )
 
+PROVIDER_FOLDERS = StructType(
+    fields(folder_id=LONG) + SESSION_FIELDS + fields(laps_file=BYTES, telemetry_file=BYTES)
+)
+
+LANDED_LAPS = StructType([*LAPS, *fields(pit_out_time_seconds=REAL, pit_in_time_seconds=REAL)])
+
+EXCLUSIONS = StructType(
+    SESSION_FIELDS
+    + fields(driver_code=TEXT, download_id=LONG, reason=TEXT, lap_rows=LONG, best_lap_seconds=REAL)
+)
+
+REJECTED_IMPORTS = StructType(SESSION_FIELDS + fields(reason=TEXT))
+
+DRIVER_DIMENSION = StructType(SESSION_FIELDS + _WHO_DROVE[:3])
+
+TEST_RESULTS = StructType(
+    SESSION_FIELDS
+    + fields(relation=TEXT, check_name=TEXT, column_name=TEXT, status=TEXT, violations=LONG)
+)
+
 # Stored laps remember the ruling that last decided whether they stand.
 STORED_LAPS = StructType([*LAPS, *fields(ruling_id=LONG, ruled_at=TIME)])
 
@@ -154,4 +176,5 @@ INPUT_TABLES = {
     "session_calendar": SESSION_CALENDAR,
     "circuits": CIRCUITS,
     "corners": CORNERS,
+    "provider_folders": PROVIDER_FOLDERS,
 }
