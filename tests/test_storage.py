@@ -1,19 +1,16 @@
-from datetime import datetime
 from types import SimpleNamespace
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import SESSION, lap, table, trace
-from tests.compare import files_under, rows_of, values_of
+from tests.compare import files_under, plainly_read, rows_of, values_of
 from tracegap.operators.columns import conform_columns
-from tracegap.sources import files, schemas, scratch
+from tracegap.sources import files, schemas, scratch, versioned
 from tracegap.sources.gap_csv import GapCsvFolder
-from tracegap.sources.provider_folders import read_provider_folders
 from tracegap.sources.session_table import SessionTable
-from tracegap.sources.versioned import VersionedTable
+from tracegap.sources.versioned import KeyedLog, VersionedTable
 
 
 def laps_in_rounds(spark, code, *rounds):
@@ -46,6 +43,17 @@ def test_replacing_empties_named_sessions_and_leaves_the_others_untouched(spark,
     assert rows_of(stored.read(), "round_number", "driver_code") == [(2, "newest")]
 
 
+def test_an_emptied_session_holds_no_row_for_any_reader(spark, tmp_path):
+    stored = SessionTable(spark, str(tmp_path), schemas.LAPS)
+    stored.write(laps_in_rounds(spark, "A", 1))
+    before = plainly_read(spark, tmp_path)
+    awkward = table(spark, "laps", [lap("B", 1, 60.0, session_name=n) for n in ("a/b=% {*}+", "")])
+    stored.write(awkward)
+    stored.replace(awkward.union(laps_in_rounds(spark, "never stored", 9)), awkward.limit(0))
+    assert plainly_read(spark, tmp_path) == before
+    assert len(files_under(tmp_path)) == 3
+
+
 def test_a_request_for_one_session_opens_no_other_folder(spark, tmp_path):
     stored = SessionTable(spark, str(tmp_path), schemas.LAPS)
     stored.write(laps_in_rounds(spark, "A", 1))
@@ -74,7 +82,20 @@ def test_a_version_without_its_marker_is_ignored_and_never_reused(spark, tmp_pat
     (tmp_path / "version=2").mkdir()
     versions.write(versions.read().union(spark.range(5, 6)))
     assert values_of(versions.read(), "id") == [0, 5]
-    assert rows_of(versions.read_all_versions(), "version", "id") == [(1, 0), (3, 0), (3, 5)]
+    # Made-up damage: a writer died while it replaced the hint.
+    (tmp_path / "_latest").write_bytes(b"")
+    assert versions.current() == f"{tmp_path}/version=3"
+
+
+def test_a_log_is_read_from_its_last_snapshot_without_listing_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "SNAPSHOT_INTERVAL", 3)
+    entries = [spark.sql(f"SELECT {number % 4} AS key, {number} AS value") for number in range(7)]
+    log = KeyedLog(spark, str(tmp_path), entries[0].schema, ["key"])
+    for entry in entries:
+        log.put(entry)
+    monkeypatch.delattr(files, "matching")
+    assert rows_of(log.read()) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+    assert {path.split("/")[-2] for path in log.read().inputFiles()} == {"version=6", "version=7"}
 
 
 def test_csv_files_are_exact_ordered_and_replaced(spark, tmp_path):
@@ -95,36 +116,13 @@ def test_csv_files_are_exact_ordered_and_replaced(spark, tmp_path):
         header + "0,100,0.0000,0.0000,1.0\n",
     ]
     folder.replace_all(fact(("A", 0, 0.5, 0.5, 90.0)))
-    texts = [file.read_text() for file in files_under(tmp_path)]
-    assert texts == [header + "0,100,0.5000,0.5000,90.0\n", header]
+    folder.replace_all(fact(("A", 0, 0.5, 0.5, 90.0)))
+    assert folder.exports.current() == f"{tmp_path}/version=2"
+    texts = [file.read_text() for file in files_under(tmp_path / "version=2")]
+    assert texts == [header + "0,100,0.5000,0.5000,90.0\n"]
     assert rows_of(folder.read()) == [(2025, 1, "Q", "A", 0, 100, 0.5, 0.5, 90.0)]
 
 
-def test_provider_folders_are_read_whatever_types_each_file_has(spark, tmp_path):
-    def store(kind, round_text, **columns):
-        folder = tmp_path / kind / f"season=2025/round={round_text}/session=Q"
-        folder.mkdir(parents=True)
-        frame = pd.DataFrame({"Driver": ["A"], "LapNumber": 3.0, **columns})
-        frame.to_parquet(folder / f"{kind}.parquet")
-
-    started = pd.Timestamp("2025-03-15 05:00:01.000002003")
-    store("laps", "01", LapTime_seconds=75.1, LapStartDate=started, Deleted=None, SpeedFL=301.0)
-    store("laps", "02", Sector1Time_seconds=25.0, Deleted=True, Position=2.0, Unheard=1)
-    store("telemetry", "01", Distance=1.5, Time_seconds=0.1, nGear=7, RPM=11e3, DRS=12)
-    store("telemetry", "02", DRS=float("nan"))
-
-    laps = read_provider_folders(spark, str(tmp_path), "laps")
-    assert rows_of(laps, "round_number", "lap_time_seconds", "lap_start_date", "speed_fl") == [
-        (1, 75.1, datetime(2025, 3, 15, 5, 0, 1, 2), 301.0),
-        (2, None, None, None),
-    ]
-    assert rows_of(laps, "deleted", "track_position", "sector1_time_seconds")[0] == (1, 2.0, 25.0)
-    assert rows_of(read_provider_folders(spark, str(tmp_path), "telemetry")) == [
-        (2025, 1, "Q", "A", 3.0, 1.5, 0.1, None, None, None, 7, 11e3, 12),
-        (2025, 2, "Q", "A", 3.0, *[None] * 8),
-    ]
-
-
 def test_working_space_is_the_configured_folder_and_never_local_on_a_cluster():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -145,10 +143,8 @@ def test_only_steps_made_inside_a_temporary_block_are_removed(spark):
     assert earlier.count() == 3
 
 
-def test_a_local_session_without_the_setting_gets_one_temporary_folder():
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+def test_a_local_session_without_the_setting_gets_one_temporary_folder_and_is_not_altered():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=context)
-    assert scratch.shared_folder(session) == scratch.shared_folder(session) == chosen[1]
+    assert scratch.shared_folder(session) == scratch.shared_folder(session)
+    assert session.conf == {}

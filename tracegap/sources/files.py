@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,6 +26,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def folders_with_files(spark: SparkSession, root: str, folders: list[StructField]) -> DataFrame:
+    """The values of the ``folders`` columns under which files lie. No file is opened."""
+    names = [field.name for field in folders]
+    return read_files(spark, root, folders).select(*names).distinct()
+
+
+def read_files(
+    spark: SparkSession, root: str, folders: list[StructField], pattern: str = "*"
+) -> DataFrame:
+    """One row per file that is not empty, with its ``content`` and its folder columns."""
+    described = StructType.fromDDL("path string, modificationTime timestamp, length long")
+    schema = StructType([*described.add("content", "binary"), *folders])
+    return spark.read.load(root, "binaryFile", schema, pathGlobFilter=pattern)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a table that was never written holds. The optimizer knows that it is empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -1,5 +1,7 @@
 """The gap fact as one CSV file per session and driver, for people without Spark."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,6 +10,7 @@ from tracegap.functions.text import fixed_decimals
 from tracegap.keys import ENTRANT
 from tracegap.sources import files, session_table
 from tracegap.sources.schemas import INT, REAL, TEXT, fields
+from tracegap.sources.versioned import Versions
 
 # The header that readers of these files expect, in Portuguese: segment start, segment end, time
 # gained or lost, cumulative delta and minimum speed.
@@ -21,63 +24,77 @@ LINE = StructType(
     )
 )
 FOLDERS = [*session_table.FOLDERS, "driver"]
+FOLDER_FIELDS = [*session_table.FOLDER_FIELDS, *fields(driver=TEXT)]
 
 
 class GapCsvFolder:
-    """Folders ``season=2024/round=01/session=Q/driver=ZAV1`` with one file each, in track order.
+    """Folders ``version=1/season=2024/round=01/session=Q/driver=ZAV1`` with one file each.
 
-    The driver code is URL-encoded, so that any code makes a valid path and can be recovered.
+    Lines are in track order. The driver code is URL-encoded, so that any code makes a valid path
+    and can be recovered. The highest complete version is the current export.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.exports = Versions(spark, root)
 
     def write(self, fact: DataFrame) -> None:
         """Replace the files of the drivers in ``fact``, and leave all others."""
-        values = [
-            F.col("segment_start_m"),
-            F.col("segment_end_m"),
-            fixed_decimals(F.col("delta_change_seconds"), 4),
-            fixed_decimals(F.col("cumulative_delta_seconds"), 4),
-            fixed_decimals(F.col("min_speed_kph"), 1),
-        ]
-        self._write_lines(fact.select(*ENTRANT, *values).toDF(*ENTRANT, *LINE.names), header=True)
+        if self.exports.exists():
+            _write_files(fact, self.exports.current())
+        else:
+            self.exports.add(partial(_write_files, fact))
 
     def replace_all(self, fact: DataFrame) -> None:
-        """Like ``write``, and cut the files of drivers who left the fact down to their header."""
-        if self._exists():
-            stored, kept = (rows.select(*ENTRANT).distinct() for rows in (self.read(), fact))
-            headers = stored.subtract(kept).withColumns({name: F.lit(name) for name in LINE.names})
-            self._write_lines(headers, header=False)
+        """Make the current export hold one file for each session and driver of ``fact``, no more.
+
+        Files are replaced where they lie. Stored files are never deleted, so if a driver has left
+        the fact, the export starts afresh as a new version.
+        """
+        if self._has_files():
+            stored = files.folders_with_files(self.spark, self.exports.current(), FOLDER_FIELDS)
+            if not _with_entrant(stored).select(*ENTRANT).subtract(fact.select(*ENTRANT)).isEmpty():
+                self.exports.add(partial(_write_files, fact))
+                return
         self.write(fact)
 
     def read(self) -> DataFrame:
         """All data lines, with the session and driver that their file's location names."""
-        stored = StructType([*LINE, *session_table.FOLDER_FIELDS, *fields(driver=TEXT)])
-        if self._exists():
-            lines = self.spark.read.csv(self.root, stored, header=True, mode="FAILFAST")
+        stored = StructType([*LINE, *FOLDER_FIELDS])
+        if self._has_files():
+            lines = self.spark.read.csv(
+                self.exports.current(), stored, header=True, mode="FAILFAST"
+            )
         else:
             lines = files.no_rows(self.spark, stored)
-        return (
-            session_table.with_session_key(lines)
-            .withColumn("driver_code", F.url_decode(F.coalesce("driver", F.lit(""))))
-            .select(*ENTRANT, *LINE.names)
-        )
-
-    def _exists(self) -> bool:
-        return files.exists(self.spark, f"{self.root}/season=*")
-
-    def _write_lines(self, lines: DataFrame, *, header: bool) -> None:
-        located = session_table.to_folder_columns(lines).withColumn(
-            "driver", F.url_encode("driver_code")
-        )
-        files.write_folders(
-            located.select(*LINE.names, *FOLDERS),
-            self.root,
-            FOLDERS,
-            order=LINE.names[:1],
-            file_format="csv",
-            one_file_each=True,
-            header=header,
-        )
+        return _with_entrant(lines).select(*ENTRANT, *LINE.names)
+
+    def _has_files(self) -> bool:
+        return self.exports.exists() and files.exists(self.spark, f"{self.exports.current()}/*=*")
+
+
+def _with_entrant(rows: DataFrame) -> DataFrame:
+    code = F.url_decode(F.coalesce("driver", F.lit("")))
+    return session_table.with_session_key(rows).withColumn("driver_code", code)
+
+
+def _write_files(fact: DataFrame, root: str) -> None:
+    values = [
+        F.col("segment_start_m"),
+        F.col("segment_end_m"),
+        fixed_decimals(F.col("delta_change_seconds"), 4),
+        fixed_decimals(F.col("cumulative_delta_seconds"), 4),
+        fixed_decimals(F.col("min_speed_kph"), 1),
+    ]
+    located = session_table.to_folder_columns(fact).withColumn(
+        "driver", F.url_encode("driver_code")
+    )
+    files.write_folders(
+        located.select(*values, *FOLDERS).toDF(*LINE.names, *FOLDERS),
+        root,
+        FOLDERS,
+        order=LINE.names[:1],
+        file_format="csv",
+        one_file_each=True,
+        header=True,
+    )

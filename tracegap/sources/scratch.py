@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tracegap-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes for itself, and that goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tracegap-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

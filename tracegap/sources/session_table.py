@@ -1,16 +1,17 @@
 """Parquet tables stored by session, in folders ``season=2024/round=01/session=Q``."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tracegap.functions.text import zero_padded
 from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
 from tracegap.operators.skew import join_by_group
 from tracegap.sources import files
-from tracegap.sources.schemas import FLAG, INT, TEXT, fields
+from tracegap.sources.schemas import INT, TEXT, fields
 from tracegap.sources.scratch import materialize
 from tracegap.sources.tables import extend_schema
 
@@ -18,8 +19,6 @@ FOLDERS = ["season", "round", "session"]
 # The round is declared as text, since inference would read the folder "01" as the number 1.
 FOLDER_FIELDS = fields(season=INT, round=TEXT, session=TEXT)
 
-PLACEHOLDER = "is_placeholder"
-
 # Up to this many round folders are opened by name; beyond it the whole table is listed.
 MAX_NAMED_FOLDERS = 1000
 
@@ -45,8 +44,8 @@ class SessionTable:
     """A table in which the session is the unit of replacement.
 
     ``schema`` includes the session key, which is stored in the path only. Each file is sorted by
-    ``order``. Folders are only ever replaced by Spark's own commit, never deleted: a session that
-    loses all its rows is overwritten with one row flagged ``is_placeholder``, which reads hide.
+    ``order``. Folders are only ever overwritten by Spark, never deleted: a session that loses all
+    its rows keeps a file without rows. Any Parquet reader therefore sees exactly the table.
     """
 
     def __init__(
@@ -81,7 +80,7 @@ class SessionTable:
         if not paths:
             return self.schema
         found = self.spark.read.options(basePath=self.root, mergeSchema=True).parquet(*paths)
-        return extend_schema(self.schema, found.drop(*FOLDERS, PLACEHOLDER).schema)
+        return extend_schema(self.schema, found.drop(*FOLDERS).schema)
 
     def read_session(
         self, season: int, round_number: int, session_name: str = DEFAULT_SESSION_NAME
@@ -101,14 +100,32 @@ class SessionTable:
         """
         if self.exists():
             rows = materialize(rows)
-            emptied = sessions.select(*SESSION).subtract(rows.select(*SESSION).distinct())
-            placeholders = emptied.withColumn(PLACEHOLDER, F.lit(True))
-            rows = rows.unionByName(placeholders, allowMissingColumns=True)
+            self._empty(sessions.select(*SESSION).subtract(rows.select(*SESSION)), rows.schema)
         self.write(rows)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows."""
-        self.replace(self.read().select(*SESSION).distinct(), rows)
+        if self.exists():
+            stored = files.folders_with_files(self.spark, self.root, FOLDER_FIELDS)
+            self.replace(with_session_key(stored), rows)
+        else:
+            self.write(rows)
+
+    def _empty(self, sessions: DataFrame, schema: StructType) -> None:
+        """Overwrite those of the sessions that hold rows with a file that holds none.
+
+        A partitioned write skips folders without rows, so each of these takes a write of its own.
+        """
+        sessions = materialize(sessions)
+        paths = self._paths_of(sessions)
+        if not paths:
+            return
+        stored = self._scan(paths, self.schema).select(*SESSION, "_metadata.file_path").distinct()
+        folder = F.regexp_replace("file_path", "/[^/]*$", "")
+        occupied = join_by_group(stored, sessions, SESSION, "left_semi").select(folder).distinct()
+        nothing = files.no_rows(self.spark, schema).drop(*SESSION)
+        for (uri,) in materialize(occupied.toDF("folder")).toLocalIterator():
+            nothing.write.mode("overwrite").parquet(unquote(uri))
 
     def _paths_of(self, sessions: DataFrame | None) -> list[str]:
         """Existing folders that cover these sessions, or all."""
@@ -125,9 +142,9 @@ class SessionTable:
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         in_files = [field for field in schema if field.name not in SESSION]
-        stored = StructType([*in_files, StructField(PLACEHOLDER, FLAG), *FOLDER_FIELDS])
+        stored = StructType([*in_files, *FOLDER_FIELDS])
         if paths:
             rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
         else:
             rows = files.no_rows(self.spark, stored)
-        return with_session_key(rows.where(F.col(PLACEHOLDER).isNull()).drop(PLACEHOLDER))
+        return with_session_key(rows)

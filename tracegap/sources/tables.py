@@ -34,10 +34,14 @@ class Feed:
     samples: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Feed":
-        """Read the three provider tables, keeping columns that the provider has added."""
+    def read(cls, spark: SparkSession, data_dir: str, *, all_channels: bool = False) -> "Feed":
+        """Read the three provider tables, keeping lap columns that the provider has added.
+
+        ``all_channels`` keeps added sample columns too, which takes a look at every sample file.
+        """
+        read_samples = read_open_table if all_channels else read_table
         return cls(
             read_table(spark, data_dir, "downloads"),
             read_open_table(spark, data_dir, "feed_laps"),
-            read_open_table(spark, data_dir, "feed_samples"),
+            read_samples(spark, data_dir, "feed_samples"),
         )

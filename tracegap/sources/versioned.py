@@ -1,58 +1,118 @@
 """Tables that are written as numbered versions, so that no write touches an earlier one."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracegap.operators.ranking import first_per_group
 from tracegap.sources import files
 
+# Every so-many versions of a log hold its whole content, so that a read needs no older ones.
+SNAPSHOT_INTERVAL = 16
 
-class VersionedTable:
-    """Parquet folders ``version=1``, ``version=2`` and so on under one root.
+
+class Versions:
+    """Folders ``version=1``, ``version=2`` and so on under one root.
 
     A version counts once Spark has marked it with ``_SUCCESS``. Readers therefore never see half
     a write, and a new version can be computed from the current one with no risk of losing both.
+    The file ``_latest`` hints at the highest number, so that the history is not listed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.schema = schema
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return bool(self._complete_versions())
+        return any(self._newest_first())
+
+    def current(self) -> str:
+        """The folder of the newest complete version."""
+        for version in self._newest_first():
+            return self._path(version)
+        raise FileNotFoundError(f"no complete version under {self.root}")
+
+    def add(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill the folder of the next version."""
+        version = self._highest() + 1
+        write(self._path(version))
+        system, hint = files.resolve(self.spark, f"{self.root}/_latest")
+        with closing(system.create(hint, True)) as stream:
+            stream.writeLong(version)
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/version={version}"
+
+    def _newest_first(self) -> Iterator[int]:
+        for version in range(self._highest(), 0, -1):
+            if files.exists(self.spark, f"{self._path(version)}/_SUCCESS"):
+                yield version
+
+    def _highest(self) -> int:
+        """The number of the last version that was begun, or 0."""
+        version = self._hint()
+        while files.exists(self.spark, self._path(version + 1)):
+            version += 1
+        return version
+
+    def _hint(self) -> int:
+        system, hint = files.resolve(self.spark, f"{self.root}/_latest")
+        if system.exists(hint):
+            # A writer may be replacing the hint, or have died while it did.
+            with suppress(Py4JJavaError), closing(system.open(hint)) as stream:
+                return stream.readLong()
+        folders = files.matching(self.spark, f"{self.root}/version=*")
+        return max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
+
+
+class VersionedTable(Versions):
+    """A Parquet table of which each version holds all rows."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
+        super().__init__(spark, root)
+        self.schema = schema
 
     def write(self, rows: DataFrame, folders: Sequence[str] = ()) -> None:
         """Store rows as the next version, divided into subfolders by the ``folders`` columns."""
-        version = max(self._versions("version=*"), default=0) + 1
-        rows.write.partitionBy(*folders).parquet(self._path(version))
+        self.add(rows.write.partitionBy(*folders).parquet)
 
     def read(self) -> DataFrame:
         """The rows of the newest version."""
-        versions = self._complete_versions()
-        if not versions:
-            raise FileNotFoundError(f"no complete version under {self.root}")
-        return self._reader().parquet(self._path(max(versions)))
-
-    def read_all_versions(self) -> DataFrame:
-        """The rows of every version, with its number in ``version``."""
-        paths = [self._path(version) for version in self._complete_versions()]
-        rows = self._reader().option("basePath", self.root).parquet(*paths)
-        return rows.withColumn("version", F.col("version").cast("long"))
+        return self._reader().parquet(self.current())
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
 
-    def _complete_versions(self) -> list[int]:
-        return self._versions("version=*/_SUCCESS")
+class KeyedLog(Versions):
+    """A table with one row per key, of which most versions hold only the rows that changed."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str]):
+        super().__init__(spark, root)
+        self.schema = schema
+        self.key = list(key)
 
-    def _versions(self, pattern: str) -> list[int]:
-        paths = files.matching(self.spark, f"{self.root}/{pattern}")
-        return [int(re.findall(r"version=(\d+)", path)[-1]) for path in paths]
+    def put(self, rows: DataFrame) -> None:
+        """Store rows in place of those with the same key, all or none."""
+        rows = rows.select(*self.schema.names)
+        if (self._highest() + 1) % SNAPSHOT_INTERVAL == 0:
+            rows = rows.unionByName(self.read().join(rows, self.key, "left_anti"))
+        self.add(rows.write.parquet)
+
+    def read(self) -> DataFrame:
+        """The latest row of every key."""
+        paths = []
+        for version in self._newest_first():
+            paths.append(self._path(version))
+            if version % SNAPSHOT_INTERVAL == 0:
+                break
+        if not paths:
+            return files.no_rows(self.spark, self.schema)
+        entries = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+        newest = F.col("version").cast("long").desc()
+        return first_per_group(entries, self.key, [newest]).drop("version")
