@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import download, feed, feed_lap, feed_trace, lap, ruling, table
-from tests.compare import files_under, rows_of, values_of
+from tests.compare import files_under, plainly_read, rows_of, values_of
 from tracegap.jobs import ingest
 from tracegap.jobs.rulings import merge_rulings
 from tracegap.plans import landing
@@ -35,11 +35,32 @@ def test_only_the_fastest_lap_is_landed_and_drivers_without_one_are_named(spark,
 
     assert rows_of(ingest.landing_report(archive)) == [(2025, 1, "Q", 1, 6, 5, 1, "B, C")]
     assert values_of(archive.telemetry.read(), "lap_number") == [2] * 5
-    assert "B in 2025-01-Q, C in 2025-01-Q" in caplog.text
+    assert "2 drivers have no timed lap" in caplog.text
+    assert values_of(archive.exclusions.read(), "driver_code") == ["B", "C"]
     legal = landing.raw_telemetry(delivered, landed, exclude_deleted=True)
     assert values_of(legal, "lap_number") == [1] * 5
 
 
+def test_all_excluded_drivers_are_stored_and_a_new_landing_replaces_them(spark, archive):
+    laps = [feed_lap(1, f"U{number:02d}", 1, None) for number in range(30)]
+    laps += [feed_lap(2, "A", 1, 60.0), feed_lap(2, "A", 2, 61.0)]
+    downloads = [download(1, 0), download(2, 0, round_number=2)]
+    ingest.ingest(feed(spark, downloads, laps, feed_trace(2, "A", 2, 61.0)), archive)
+    assert values_of(archive.exclusions.read(), "reason") == ["no_samples", *["no_timed_lap"] * 30]
+    ingest.ingest(one_lap_each(spark, [download(3, 9)]), archive)
+    assert rows_of(archive.exclusions.read()) == [(2025, 2, "Q", "A", 2, "no_samples", 2, 60.0)]
+
+
+def test_landing_twice_changes_no_stored_row_or_column(spark, archive):
+    laps = [feed_lap(number, "A", 1, 60.0) for number in (1, 2)]
+    downloads = [download(1, 0), download(2, 0, round_number=2)]
+    contents = []
+    for _ in range(2):
+        ingest.ingest(feed(spark, downloads, laps, feed_trace(1, "A", 1, 60.0)), archive)
+        contents.append([plainly_read(spark, t.root) for t in (archive.laps, archive.telemetry)])
+    assert contents[0] == contents[1]
+
+
 def test_new_columns_pass_through_and_missing_channels_become_null(spark):
     usual = one_lap_each(spark, [download(1, 0)])
     unusual = replace(

@@ -14,5 +14,5 @@ def run_chain(feed: Feed, archive: RawArchive, marts: Marts, folder: GapCsvFolde
     so any of them can also be run alone.
     """
     ingest.ingest(feed, archive)
-    transform.build_marts_ungated(archive.finished_laps(), archive.telemetry.read(), marts)
+    transform.build_marts_ungated(archive.finished_laps(), archive.finished_telemetry(), marts)
     report.export_reports(marts, folder)

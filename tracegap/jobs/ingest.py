@@ -6,17 +6,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.keys import DEFAULT_SESSION_NAME, ENTRANT, SESSION
-from tracegap.plans import landing, staging, timing
+from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
+from tracegap.plans import landing, staging
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.scratch import materialize
 from tracegap.sources.tables import Feed
 
 log = logging.getLogger(__name__)
 
-# The log names this many drivers without a time. ``landing_report`` lists them all.
-LOGGED_DRIVERS = 20
-
 
 def only_session(
     feed: Feed, season: int, round_number: int, session_name: str = DEFAULT_SESSION_NAME
@@ -37,7 +34,8 @@ def ingest(
 
     ``resume`` skips the sessions that are already finished from the same download.
     ``exclude_deleted`` stores each driver's fastest lap that stands instead of their fastest.
-    Returns the downloads that were landed.
+    Drivers left without telemetry are stored in ``archive.exclusions``. Returns the downloads
+    that were landed.
     """
     downloads = landing.current_downloads(feed)
     if resume:
@@ -61,52 +59,53 @@ def land(
     feed = landing.narrowed_to(feed, downloads)
     begin_landing(feed, downloads, archive)
     finish_landing(feed, downloads, archive, exclude_deleted=exclude_deleted)
-    _warn_of_drivers_without_time(landing.raw_laps(feed, downloads))
 
 
 def begin_landing(feed: Feed, downloads: DataFrame, archive: RawArchive) -> None:
-    """The first half of a landing: mark the sessions unfinished, then replace their laps."""
-    archive.record(downloads, finished=False)
-    archive.laps.write(landing.raw_laps(feed, downloads))
+    """The first half of a landing."""
+    store_laps(archive, downloads, landing.raw_laps(feed, downloads))
 
 
 def finish_landing(
     feed: Feed, downloads: DataFrame, archive: RawArchive, *, exclude_deleted: bool = False
 ) -> None:
-    """The second half: replace their telemetry, even by nothing, then mark them finished."""
+    """The second half of a landing."""
     samples = landing.raw_telemetry(feed, downloads, exclude_deleted=exclude_deleted)
-    archive.telemetry.replace(downloads, samples)
-    archive.record(downloads, finished=True)
-
-
-def _warn_of_drivers_without_time(raw_laps: DataFrame) -> None:
-    untimed = timing.drivers_without_time(staging.stage_laps(raw_laps)).select(*ENTRANT)
-    first = untimed.orderBy(*ENTRANT).take(LOGGED_DRIVERS + 1)
-    if first:
-        names = ", ".join("{3} in {0}-{1:02d}-{2}".format(*row) for row in first[:LOGGED_DRIVERS])
-        more = " and more" if len(first) > LOGGED_DRIVERS else ""
-        log.warning("no timed lap, and so no telemetry, for %s%s", names, more)
+    store_telemetry(archive, downloads, samples)
+
+
+def store_laps(archive: RawArchive, sessions: DataFrame, laps: DataFrame) -> None:
+    """Mark sessions as unfinished, then replace their laps."""
+    archive.record(sessions, finished=False)
+    archive.laps.write(laps)
+
+
+def store_telemetry(archive: RawArchive, sessions: DataFrame, samples: DataFrame) -> None:
+    """Replace their telemetry and excluded drivers, even by nothing, and mark them finished."""
+    archive.telemetry.replace(sessions, samples)
+    stored = archive.laps.read(sessions), archive.telemetry.read(sessions)
+    excluded = materialize(landing.excluded_drivers(*stored, sessions))
+    archive.exclusions.replace(sessions, excluded)
+    archive.record(sessions, finished=True)
+    if untimed := excluded.where(F.col("reason") == landing.NO_TIMED_LAP).count():
+        log.warning(
+            "%d drivers have no timed lap, and so no telemetry; all are listed in %s",
+            untimed,
+            archive.exclusions.root,
+        )
 
 
 def stored_totals(archive: RawArchive) -> DataFrame:
-    """What the archive's two tables hold per session, and which drivers set no time."""
-    untimed = F.when(F.col("best_lap_seconds").isNull(), F.col("driver_code"))
+    """What the archive's two tables hold per session."""
     laps = (
-        staging.stage_laps(archive.laps.read())
-        .groupBy(*ENTRANT)
+        archive.laps.read()
+        .groupBy(*SESSION)
         .agg(
             F.count("*").alias("lap_rows"),
-            F.count_if("is_deleted").alias("deleted_rows"),
+            F.count_if(staging.is_deleted()).alias("deleted_rows"),
             F.sum("lap_time_seconds").alias("total_lap_seconds"),
             F.min("lap_time_seconds").alias("best_lap_seconds"),
-        )
-        .groupBy(*SESSION)
-        .agg(
-            F.sum("lap_rows").alias("lap_rows"),
-            F.sum("deleted_rows").alias("deleted_rows"),
-            F.sum("total_lap_seconds").alias("total_lap_seconds"),
-            F.min("best_lap_seconds").alias("best_lap_seconds"),
-            F.array_join(F.sort_array(F.collect_list(untimed)), ", ").alias("excluded_drivers"),
+            F.max("lap_start_date").alias("last_lap_start"),
         )
     )
     samples = (
@@ -114,18 +113,35 @@ def stored_totals(archive: RawArchive) -> DataFrame:
         .groupBy(*SESSION)
         .agg(
             F.count("*").alias("sample_rows"),
+            F.count_if("brake").alias("braking_rows"),
+            F.count("drs").alias("drs_rows"),
             F.count_distinct("driver_code").alias("traced_drivers"),
         )
     )
-    counts = ["lap_rows", "deleted_rows", "sample_rows", "traced_drivers"]
+    counts = ["lap_rows", "deleted_rows", *samples.drop(*SESSION).columns]
     return laps.join(samples, SESSION, "full").fillna(0, counts)
 
 
 def landing_report(archive: RawArchive) -> DataFrame:
-    """Per landed session: its download, its stored rows, and the drivers left without telemetry."""
+    """Per landed session: its download, its stored rows, and its drivers without a time as a text.
+
+    For sessions with very many such drivers, read them as rows from ``archive.exclusions``.
+    """
+    codes = F.array_join(F.sort_array(F.collect_list("driver_code")), ", ")
+    untimed = (
+        archive.exclusions.read()
+        .where(F.col("reason") == landing.NO_TIMED_LAP)
+        .groupBy(*SESSION)
+        .agg(codes.alias("excluded_drivers"))
+    )
     totals = ["lap_rows", "sample_rows", "traced_drivers", "excluded_drivers"]
-    landed = archive.landings().join(stored_totals(archive), SESSION)
-    return landed.select(*SESSION, "download_id", *totals)
+    return (
+        archive.landings()
+        .join(stored_totals(archive), SESSION)
+        .join(untimed, SESSION, "left")
+        .fillna({"excluded_drivers": ""})
+        .select(*SESSION, "download_id", *totals)
+    )
 
 
 def folder_inventory(archive: RawArchive) -> DataFrame:

@@ -14,12 +14,12 @@ from tracegap.sources.scratch import materialize
 def merge_rulings(rulings: DataFrame, archive: RawArchive) -> DataFrame:
     """Apply a batch of rulings, rewriting and returning only the sessions where one decides a lap.
 
-    Rulings that name no stored lap are set aside in ``archive.unmatched_rulings`` and tried again
-    with every later batch, since their session may yet be landed.
+    Rulings that name no lap of a finished session are set aside in ``archive.unmatched_rulings``
+    and tried again with every later batch, since their session may yet be landed.
     """
     if archive.unmatched_rulings.exists():
         rulings = rulings.unionByName(archive.unmatched_rulings.read())
-    named = rulings.select(*SESSION).distinct()
+    named = materialize(archive.finished(rulings.select(*SESSION).distinct()))
     stored = archive.laps.read(named, archive.laps.stored_schema(named))
     known = stored.select(*LAP).distinct().withColumn("matched", F.lit(True))
     checked = materialize(join_by_group(rulings.distinct(), known, LAP, "left"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.functions.numeric import MICROSECONDS_PER_SECOND, exceeds_tolerance
-from tracegap.keys import DEFAULT_SESSION_NAME, LAP, SESSION
+from tracegap.keys import DEFAULT_SESSION_NAME, ENTRANT, LAP, SESSION
 from tracegap.operators.columns import (
     complete_rows,
     conform_columns,
@@ -21,6 +21,8 @@ from tracegap.sources.tables import Feed
 
 DOWNLOAD = ["download_id"]
 
+NO_TIMED_LAP, NO_SAMPLES = "no_timed_lap", "no_samples"
+
 
 def named_downloads(downloads: DataFrame) -> DataFrame:
     """Downloads that ask for no session by name ask for qualifying."""
@@ -69,6 +71,19 @@ def raw_telemetry(feed: Feed, downloads: DataFrame, *, exclude_deleted: bool = F
     return conform_columns(durations_to_seconds(samples), schemas.TELEMETRY)
 
 
+def excluded_drivers(laps: DataFrame, telemetry: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The drivers who have landed laps but no landed telemetry, with the reason."""
+    drivers = (
+        complete_rows(laps, ["driver_code"])
+        .groupBy(*ENTRANT)
+        .agg(F.count("*").alias("lap_rows"), F.min("lap_time_seconds").alias("best_lap_seconds"))
+        .join(telemetry.select(*ENTRANT).distinct(), ENTRANT, "left_anti")
+    )
+    reason = F.when(F.isnull("best_lap_seconds"), NO_TIMED_LAP).otherwise(NO_SAMPLES)
+    sourced = join_by_group(drivers, downloads.select(*SESSION, *DOWNLOAD), SESSION)
+    return sourced.withColumn("reason", reason).select(*schemas.EXCLUSIONS.names)
+
+
 def download_fingerprints(feed: Feed) -> DataFrame:
     """A fingerprint of each download's content, and the session's first download that equals it."""
     laps = fingerprint_groups(feed.laps, DOWNLOAD).toDF(*DOWNLOAD, "lap_rows", "laps")

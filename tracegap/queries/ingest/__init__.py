@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracegap.jobs import ingest, rulings
+from tracegap.jobs import ingest, rulings, takeover
 from tracegap.keys import ENTRANT, SESSION
 from tracegap.plans import landing, staging
 from tracegap.plans.rulings import pole_changes
 from tracegap.queries import inputs
+from tracegap.sources.provider_folders import files_in_table
 from tracegap.sources.scratch import materialize
 from tracegap.sources.tables import Feed, read_table
 
@@ -19,6 +20,13 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.landing_report(archive)
 
 
+def ingest_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the current downloads, and list every driver who was left without telemetry, and why."""
+    archive = inputs.new_archive(spark)
+    ingest.ingest(Feed.read(spark, data_dir), archive)
+    return archive.exclusions.read()
+
+
 def land_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every lap of the current downloads, with durations as seconds."""
     feed, table = Feed.read(spark, data_dir), inputs.new_archive(spark).laps
@@ -53,6 +61,20 @@ def replace_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def import_provider_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import a downloader's folders over a copy of the raw tables, and tell each session's fate."""
+    archive = inputs.stored_archive(spark, data_dir)
+    found = files_in_table(read_table(spark, data_dir, "provider_folders"))
+    outcomes = takeover.import_files(found, archive)
+    rows, channels = ["lap_rows", "sample_rows", "deleted_rows"], ["braking_rows", "drs_rows"]
+    return (
+        ingest.stored_totals(archive)
+        .join(outcomes, SESSION, "full")
+        .fillna({"outcome": "kept", **dict.fromkeys(rows + channels, 0)})
+        .select(*SESSION, "outcome", *rows, "total_lap_seconds", "last_lap_start", *channels)
+    )
+
+
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop an ingest before the latest season's telemetry, then resume it."""
     feed, archive = Feed.read(spark, data_dir), inputs.new_archive(spark)
@@ -73,7 +95,7 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """An order-free fingerprint of each download, to show whether a refetch changed anything."""
-    return landing.download_fingerprints(Feed.read(spark, data_dir))
+    return landing.download_fingerprints(Feed.read(spark, data_dir, all_channels=True))
 
 
 def download_changes(spark: SparkSession, data_dir: str) -> DataFrame:

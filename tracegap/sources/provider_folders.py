@@ -8,56 +8,113 @@ files with Arrow instead. A file holds one session and once fitted in one machin
 
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
 from tracegap.keys import SESSION
-from tracegap.sources import schemas, session_table
+from tracegap.operators.columns import union_all
+from tracegap.sources import files, schemas, session_table
 
-# The provider's names that are not simply ours in camel case.
-RENAMED = {"Driver": "driver_code", "Position": "track_position"}
-
-_FILE = schemas.fields(
-    path=schemas.TEXT, modificationTime=TimestampType(), length=schemas.LONG, content=BinaryType()
+KINDS = {"laps": schemas.LANDED_LAPS, "telemetry": schemas.TELEMETRY}
+# One row per file. The content of a file that is known to be missing is null.
+FILES = StructType(
+    schemas.SESSION_FIELDS + schemas.fields(kind=schemas.TEXT, content=schemas.BYTES)
 )
 
-
-def read_provider_folders(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """The raw table ``laps`` or ``telemetry`` from ``<root>/<kind>/season=/round=/session=``."""
-    schema = schemas.INPUT_TABLES[kind]
-    wanted = to_arrow_schema(schema)
+# The provider's names that differ from ours by more than case and underscores.
+RENAMED = {"driver_code": "driver", "track_position": "position"}
+
+
+def files_in_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The ``FILES`` under ``<root>/<kind>/season=/round=/session=``."""
+    found = [files.no_rows(spark, FILES)]
+    for kind in KINDS:
+        if files.exists(spark, f"{root}/{kind}/season=*"):
+            read = files.read_files(
+                spark, f"{root}/{kind}", session_table.FOLDER_FIELDS, "*.parquet"
+            )
+            filled = session_table.with_session_key(read).select(*SESSION, "content")
+            # Spark lists a file that was cut off at no bytes, but gives it no row.
+            listed = spark.createDataFrame(
+                map(_session_of, read.inputFiles()), StructType(schemas.SESSION_FIELDS)
+            )
+            empty = listed.exceptAll(filled.select(*SESSION)).withColumn("content", F.lit(b""))
+            found.append(filled.union(empty).withColumn("kind", F.lit(kind)))
+    return union_all(found)
+
+
+def files_in_table(folders: DataFrame) -> DataFrame:
+    """The ``FILES`` of each session's newest row in a table of ``PROVIDER_FOLDERS``."""
+    newest = folders.groupBy(*SESSION).agg(F.max("folder_id").alias("folder_id"))
+    contents = [F.col(f"{kind}_file").alias(kind) for kind in KINDS]
+    return folders.join(newest, "folder_id", "left_semi").unpivot(
+        SESSION, contents, "kind", "content"
+    )
+
+
+def inspect_files(found: DataFrame) -> DataFrame:
+    """Each file's session and ``kind``, with its ``rows`` or the ``error`` in reading it."""
+    wanted = {kind: to_arrow_schema(schema) for kind, schema in KINDS.items()}
+    result = StructType(schemas.fields(rows=schemas.LONG, error=schemas.TEXT))
+    arrow_result = to_arrow_type(result)
+
+    def examine(kind: pa.Scalar, content: pa.Scalar) -> tuple[int, str | None]:
+        try:
+            return _decode(content, {}, wanted[kind.as_py()]).num_rows, None
+        except (pa.ArrowException, OSError) as error:
+            return 0, str(error)
+
+    @F.arrow_udf(result)
+    def examined(kinds: pa.Array, contents: pa.Array) -> pa.Array:
+        return pa.array(map(examine, kinds, contents), arrow_result)
+
+    inspected = found.withColumn("found", examined("kind", "content"))
+    return inspected.select(*SESSION, "kind", "found.*")
+
+
+def decode_files(found: DataFrame, kind: str) -> DataFrame:
+    """The rows of the readable ``FILES`` of one kind, with the raw table's columns and types."""
+    wanted = to_arrow_schema(KINDS[kind])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.to_pylist():
-                stored = pq.read_table(pa.BufferReader(file.pop("content")))
-                yield from _conform(stored, file, wanted).to_batches()
+            for session, content in zip(batch.select(SESSION).to_pylist(), batch["content"]):
+                yield from _decode(content, session, wanted).to_batches()
+
+    return found.where(F.col("kind") == kind).mapInArrow(decode, KINDS[kind])
+
 
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-    found = reader.schema(StructType(_FILE + session_table.FOLDER_FIELDS)).load(f"{root}/{kind}")
-    located = session_table.with_session_key(found).select(*SESSION, "content")
-    return located.mapInArrow(decode, schema)
+def _session_of(uri: str) -> tuple[int, int, str]:
+    season, number, name = re.findall("/season=(.+?)/round=(.+?)/session=(.*?)/", unquote(uri))[-1]
+    return int(season), int(number), unquote(name)
 
 
-def own_name(provider_name: str) -> str:
-    """The name of a provider's column in the raw tables."""
-    snake_case = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", provider_name).lower()
-    return RENAMED.get(provider_name, snake_case)
+def _bare(name: str) -> str:
+    return name.replace("_", "").lower()
 
 
-def _conform(stored: pa.Table, session: dict, wanted: pa.Schema) -> pa.Table:
-    columns = {own_name(name): stored[name] for name in stored.column_names}
-    columns.update({key: pa.repeat(value, stored.num_rows) for key, value in session.items()})
+def _decode(content: pa.Scalar, session: dict, wanted: pa.Schema) -> pa.Table:
+    if not content.is_valid:
+        return wanted.empty_table()
+    stored = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+    columns = dict(zip(map(_bare, stored.column_names), stored.columns))
+    columns |= {_bare(key): pa.repeat(value, stored.num_rows) for key, value in session.items()}
 
     def typed(field: pa.Field) -> pa.ChunkedArray:
-        values = columns.get(field.name, pa.nulls(stored.num_rows))
+        values = columns.get(RENAMED.get(field.name, _bare(field.name)), pa.nulls(stored.num_rows))
         if pa.types.is_floating(values.type):
             values = pc.if_else(pc.is_nan(values), None, values)
-        return values.cast(field.type, safe=not pa.types.is_timestamp(field.type))
+        if values.null_count == len(values):
+            return pa.nulls(len(values), field.type)
+        if pa.types.is_timestamp(values.type):
+            values = pc.floor_temporal(values, unit="microsecond")
+        return values.cast(field.type)
 
     return pa.table([typed(field) for field in wanted], schema=wanted)
