@@ -143,14 +143,33 @@ def test_the_plan_stays_in_the_jvm_and_shuffles_only_the_needed_samples_once(spa
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = executed_plan(inputs.gap_fact(session, str(data_root / "sf0.001")))
-    for unwanted in ("Python", "Pandas", "Cartesian", "NestedLoop", "Broadcast", "SinglePartition"):
+    for unwanted in (
+        "Python", "Pandas", "Cartesian", "NestedLoop", "ShuffledHash", "SinglePartition"
+    ):
         assert unwanted not in plan
+    assert all("_sieve_word" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
     (scan,) = [line for line in plan.splitlines() if "FileScan" in line and ",distance#" in line]
     assert "throttle" not in scan and "IsNotNull" in scan
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert "shard#" in exchanges[0] and "segment" not in exchanges[0]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("build", [gaps.baseline_trace, lambda c: gaps.gap_fact(c.against_pole())])
+def test_laps_are_picked_before_samples_are_shuffled(spark, data_root, build, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    plan = executed_plan(build(inputs.comparison(session, str(data_root / "sf0.001"))))
+    above_the_scan = plan[: plan.index("telemetry.parquet")].rpartition("FileScan")[0]
+    before_any_shuffle = above_the_scan.rpartition("Exchange hashpartitioning")[2]
+    assert "BroadcastHashJoin" in before_any_shuffle and "LeftSemi" in before_any_shuffle
+
+
+def test_a_lap_that_would_overload_its_bucket_is_refused(cramped_spark, tmp_path):
+    with pytest.raises(ValueError, match="overload"):
+        store_by_lap(staged_samples(cramped_spark, worked.samples()), "flood", str(tmp_path), 2)
+
+
 def test_samples_stored_by_lap_give_the_same_fact_with_one_shuffle_less(spark, data_root, tmp_path):
     session, folder = spark.newSession(), str(data_root / "sf0.001")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -21,9 +21,11 @@ def steady_mean(value: str) -> Column:
     """A mean that is the same to the last bit in whatever order the rows arrive.
 
     Use it where the mean is later cut into buckets: a sum of doubles could move a value across
-    a bucket boundary when a task is retried.
+    a bucket boundary when a task is retried. Values too large for an exact sum get a plain mean.
     """
-    return safe_ratio(F.sum(F.col(value).cast("decimal(38,16)")).cast("double"), F.count(value))
+    exact = F.col(value).try_cast("decimal(38,16)")
+    mean = safe_ratio(F.try_sum(exact).cast("double"), F.count(value))
+    return F.coalesce(F.when(F.count(exact) == F.count(value), mean), F.avg(value))
 
 
 def weighted_mean(value: Column, weight: Column) -> Column:

@@ -24,9 +24,14 @@ def interpolate_linear(x: Column, x0: Column, y0: Column, x1: Column, y1: Column
     return y0 + safe_ratio((y1 - y0) * (x - x0), x1 - x0)
 
 
+def has_bucket(value: Column, width: int) -> Column:
+    """Whether both ends of the bucket of ``value`` surely fit a 32-bit integer."""
+    return F.abs(value) < 2**31 - width
+
+
 def bucket_start(value: Column, width: int) -> Column:
-    """``value`` rounded down to a multiple of ``width``."""
-    return (F.floor(value / width) * width).cast("int")
+    """``value`` rounded down to a multiple of ``width``; null if it is too large to have one."""
+    return F.when(has_bucket(value, width), (F.floor(value / width) * width).cast("int"))
 
 
 def exceeds_tolerance(a: Column, b: Column, tolerance: float) -> Column:

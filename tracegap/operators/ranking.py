@@ -9,6 +9,7 @@ from tracegap.functions.numeric import NOISE
 from tracegap.functions.windows import ordered_window, run_number
 from tracegap.operators import running
 from tracegap.operators.series import Series
+from tracegap.sources.scratch import materialize
 
 
 def first_per_group(
@@ -46,7 +47,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
     The built-in median gathers a group's values in one buffer. This sorts them as a ``Series``.
     """
-    values = rows.select(*keys, value).where(F.col(value).isNotNull())
+    values = materialize(rows.select(*keys, value).where(F.col(value).isNotNull()))
     return (
         Series.of(values, keys, [value])
         .running(_place=running.row_number(), _size=running.series_size())

@@ -12,12 +12,13 @@ and its rows are then windowed like a short series.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracegap.functions.windows import ascending, ordered_window
 from tracegap.operators.running import ROW, Running
-from tracegap.operators.skew import join_by_group
+from tracegap.operators.sieve import Sieve
+from tracegap.operators.skew import fits_broadcast, join_by_group
 from tracegap.sources.scratch import materialize
 
 # The Spark setting for the most rows that one window may hold, and its default.
@@ -27,6 +28,11 @@ DEFAULT_BLOCK_ROWS = 100_000
 Step = Callable[[DataFrame], DataFrame]
 
 
+def block_rows(spark: SparkSession) -> int:
+    """The most rows of one series that a task is given."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 @dataclass(frozen=True)
 class Series:
     """A table of series, each identified by ``keys`` and sorted by ``order``, nulls last.
@@ -54,11 +60,11 @@ class Series:
         A caller who already has ``sizes``, the keys with an approximate ``count``, saves the pass.
         Unless ``copies_matter``, the repeated rows of long series are folded before any shuffle.
         """
-        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        most_rows = block_rows(rows.sparkSession)
         # A hash is cheaper to count than the keys. A collision only sends a series the long way.
         key = F.xxhash64(*keys).alias("_key")
         sizes = rows.groupBy(key).count() if sizes is None else sizes.select(key, "count")
-        long_keys = sizes.where(F.col("count") > block_rows).select("_key")
+        long_keys = sizes.where(F.col("count") > most_rows).select("_key")
         if long_keys.count() == 0:
             return cls(keys, order, rows)
 
@@ -68,7 +74,7 @@ class Series:
             for how in ("left_anti", "left_semi")
         )
         long = long if copies_matter else long.distinct()
-        return cls(keys, order, short, _cut_into_blocks(long, keys, order, block_rows))
+        return cls(keys, order, short, _cut_into_blocks(long, keys, order, most_rows))
 
     def running(self, **functions: Running) -> "Series":
         """Add window functions from ``tracegap.operators.running`` as columns."""
@@ -86,14 +92,22 @@ class Series:
         """Add columns that are computed from the row alone."""
         return self._step(lambda rows: rows.withColumns(columns))
 
-    def join(self, per_series: DataFrame, how: str = "inner") -> "Series":
-        """Join a table with one row per series.
+    def only(self, wanted: DataFrame) -> "Series":
+        """Keep the series whose keys are in ``wanted``, and spare the others the shuffle.
 
-        Short series are about to be partitioned by their keys anyway, and hashing the other table
-        within those partitions spares them a sort.
+        Pass ``wanted`` materialized, so that its size is known. If it is too large to broadcast,
+        a ``Sieve`` goes ahead of the exact join.
         """
+        keys = wanted.select(*self.keys)
+        if fits_broadcast(keys):
+            return self.join(keys, "left_semi")
+        sieve = Sieve(keys)
+        return self._step(lambda rows: sieve.possible(rows, self.keys)).join(keys, "left_semi")
+
+    def join(self, per_series: DataFrame, how: str = "inner") -> "Series":
+        """Join a table with one row per series."""
         return self._step(
-            lambda rows: rows.join(per_series.hint("shuffle_hash"), list(self.keys), how),
+            lambda rows: rows.join(per_series, list(self.keys), how),
             lambda rows: join_by_group(rows, per_series, self.keys, how),
         )
 
@@ -122,7 +136,7 @@ class Series:
 
 
 def _cut_into_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_rows: int
 ) -> DataFrame:
     """Sort rows across the cluster, and note their order in ``ROW`` and their ``_block``.
 
@@ -133,7 +147,7 @@ def _cut_into_blocks(
     return materialize(
         distinguished.orderBy(*ascending([*keys, *order, ROW]))
         .withColumn(ROW, F.monotonically_increasing_id())
-        .withColumn("_block", F.struct(*keys, (F.col(ROW) - F.col(ROW) % block_rows).alias(ROW)))
+        .withColumn("_block", F.struct(*keys, (F.col(ROW) - F.col(ROW) % most_rows).alias(ROW)))
     )
 
 

@@ -32,6 +32,12 @@ def join_by_group(
     )
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark already knows that rows are under its limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window but without a task per group."""
     named = [total.alias(name) for name, total in totals.items()]

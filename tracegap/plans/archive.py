@@ -22,7 +22,10 @@ _COUNTED = {"sessions": SESSION, "drivers": ["driver_code"], "sampled_laps": LAP
 
 
 def speed_envelope(samples: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The low, typical and high speed in every segment of each circuit, from mergeable sketches."""
+    """The low, typical and high speed in every segment of each circuit, from mergeable sketches.
+
+    Samples whose distance is too large to number a segment are counted under a null segment.
+    """
     percents = [10, 50, 90]
     on_track = samples.where(F.col("speed_kph").isNotNull() & (F.col("distance_m") >= 0))
     segment = bucket_start(F.col("distance_m"), SEGMENT_WIDTH_M).alias("segment_start_m")

@@ -10,8 +10,8 @@ Three shapes of data are involved:
 * a *profile* is a roster row plus the arrays ``elapsed_seconds`` and ``speed_kph`` on the grid;
 * a *pair* is a profile plus its baseline's arrays, named ``baseline_...``.
 
-All joins by session or team happen on rosters. Samples are shuffled once, by lap, and profiles
-once, by salted session.
+All joins by session or team happen on rosters. The samples of the roster's laps are shuffled
+once, by lap, and profiles once, by salted session.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,12 @@ from tracegap.functions.text import composite_key
 from tracegap.keys import ENTRANT, LAP, SESSION
 from tracegap.operators.resample import RelativeGrid, Resampler
 from tracegap.operators.series import Series
-from tracegap.operators.skew import attach_baseline, join_by_group, with_group_totals
+from tracegap.operators.skew import (
+    attach_baseline,
+    fits_broadcast,
+    join_by_group,
+    with_group_totals,
+)
 from tracegap.plans import timing, traces
 from tracegap.sources.scratch import materialize
 
@@ -43,10 +48,11 @@ def is_pole_driver() -> Column:
 def with_roster(arrays: DataFrame, roster: DataFrame) -> DataFrame:
     """Turn resampled arrays into profiles.
 
-    The arrays are already partitioned by lap, so the roster goes to them. Spark underrates the
-    size of arrays and might otherwise broadcast them.
+    The arrays are already partitioned by lap, so the roster goes to them: whole if it is known to
+    be small, else in a join that can spill. Spark underrates the size of arrays and might
+    otherwise broadcast them.
     """
-    return arrays.join(roster.hint("shuffle_hash"), LAP)
+    return arrays.join(roster.hint("broadcast" if fits_broadcast(roster) else "merge"), LAP)
 
 
 def pair_with_baseline(
@@ -57,17 +63,28 @@ def pair_with_baseline(
     ``first_index`` becomes the first grid point that both laps of the pair have. Groups without a
     baseline drop out. ``also`` names further columns to take from the baseline.
     """
+    return as_pairs(with_baseline(profiles, group, is_baseline, also))
+
+
+def with_baseline(
+    profiles: DataFrame, group: Sequence[str], is_baseline: Column, also: Sequence[str] = ()
+) -> DataFrame:
+    """All profiles, unchanged, each with the arrays of its group's baseline if there is one."""
     shared = ["first_index", "elapsed_seconds", "speed_kph", *also]
+    return attach_baseline(
+        profiles,
+        group,
+        member=["driver_code", "lap_number"],
+        is_baseline=is_baseline,
+        columns=[name for name in shared if name in profiles.columns],
+        group_size=F.col("field_size"),
+    )
+
+
+def as_pairs(profiles: DataFrame) -> DataFrame:
+    """The pairs among the rows of ``with_baseline``."""
     return (
-        attach_baseline(
-            profiles,
-            group,
-            member=["driver_code", "lap_number"],
-            is_baseline=is_baseline,
-            columns=[name for name in shared if name in profiles.columns],
-            group_size=F.col("field_size"),
-        )
-        .where(F.col("baseline_first_index").isNotNull())
+        profiles.where(F.col("baseline_first_index").isNotNull())
         .withColumn("first_index", F.greatest("first_index", "baseline_first_index"))
         .drop("baseline_first_index")
     )
@@ -98,8 +115,8 @@ class LapComparison:
         return traces.trace_series(self.samples, through, self.census, copies_matter=False)
 
     def best_series(self, through: str = "speed_kph") -> Series:
-        """The trace of each driver's fastest lap. If it has none, no slower lap stands in."""
-        return self.all_series(through).join(self.best_times, "left_semi")
+        """The trace of each driver's fastest lap, if it moves. No slower lap stands in."""
+        return self.all_series(through).only(self.roster)
 
     @cached_property
     def best_times(self) -> DataFrame:
@@ -129,15 +146,18 @@ class LapComparison:
 
     @cached_property
     def roster(self) -> DataFrame:
-        """The best traces that can be resampled, which are those that cover some distance."""
+        """The best traces that can be resampled, which are those that cover some distance.
+
+        It is stored on first use, so that its laps can be picked before any sample is shuffled.
+        """
         moving = self.best_traces.where(F.col("lap_distance_m") > 0)
-        return join_by_group(moving, self.sessions, SESSION)
+        return materialize(join_by_group(moving, self.sessions, SESSION))
 
     def grid(self, steps: int = GRID_STEPS) -> DataFrame:
         """The best traces with one row per grid point: time interpolated, speed held."""
         grid = RelativeGrid(steps)
         position = grid.position(F.col("grid_index"))
-        scaled = self.all_series().join(self.roster.select(*LAP, "nominal_length_m"))
+        scaled = self.best_series().join(self.roster.select(*LAP, "nominal_length_m"), "left")
         return TIME_AND_SPEED.to_rows(scaled, grid).select(
             composite_key(*ENTRANT, "grid_index").alias("grid_point_id"),
             "driver_code",
@@ -156,9 +176,13 @@ class LapComparison:
         roster: DataFrame | None = None,
     ) -> DataFrame:
         """The profiles of the best traces. Pass a changed ``roster`` to add columns or filter."""
-        series = self.best_series(through=[channels.axis, *channels.hold][-1])
-        arrays = channels.to_arrays(series, RelativeGrid(steps))
-        return with_roster(arrays, self.roster if roster is None else roster)
+        roster = self.roster if roster is None else materialize(roster)
+        series = self.all_series(through=[channels.axis, *channels.hold][-1]).only(roster)
+        return with_roster(channels.to_arrays(series, RelativeGrid(steps)), roster)
+
+    def stored_profiles(self) -> DataFrame:
+        """Resample now, once, for all that reads the grid or, through ``as_pairs``, the deltas."""
+        return materialize(with_baseline(self.profiles(), SESSION, is_pole_driver()))
 
     def against_pole(
         self,
@@ -171,9 +195,7 @@ class LapComparison:
 
     def pole_profiles(self, steps: int = GRID_STEPS) -> DataFrame:
         """The profile of each session's pole driver. Only those laps are resampled."""
-        poles = self.roster.where(is_pole_driver())
-        samples = self.all_series().join(poles, "left_semi")
-        return with_roster(TIME_AND_SPEED.to_arrays(samples, RelativeGrid(steps)), poles)
+        return self.profiles(steps, roster=self.roster.where(is_pole_driver()))
 
     def against_team_leader(self, steps: int = GRID_STEPS) -> DataFrame:
         """Each best trace paired with that of the team's fastest driver, ``leader_code``."""

@@ -1,10 +1,10 @@
 """Gaps and car states at named corners, and the braking points that lead into them."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tracegap.functions.aggregates import value_at_last
-from tracegap.functions.numeric import NOISE
+from tracegap.functions.numeric import NOISE, clip, relative_to
 from tracegap.keys import ENTRANT, LAP, SESSION
 from tracegap.operators.asof import asof_join, nearest_join
 from tracegap.operators.ranking import place_by_score
@@ -22,16 +22,30 @@ def _points_by_corner(
 ) -> GroupedData:
     """The deltas to the pole, grouped by driver and corner. Corners may share grid points.
 
-    Each pair carries its track's short list of corners, so the points are never joined or shuffled.
+    Each pair is given its track's short list of corners, and only the points around a corner are
+    spread out for it, so points are never joined or shuffled.
     """
     tracks = corners.groupBy("circuit_id").agg(
         F.collect_list(F.struct(*CORNER, "entry_m", "apex_m", "exit_m")).alias("track")
     )
-    roster = join_by_group(with_circuit(comparison.roster, calendar), tracks, ["circuit_id"])
-    pairs = comparison.against_pole(roster=roster.drop("circuit_id"))
+    located = with_circuit(comparison.roster, calendar)
+    pairs = comparison.against_pole(
+        roster=join_by_group(located, tracks, ["circuit_id"], "left_semi")
+    )
+    at_corners = (
+        join_by_group(pairs, tracks, ["circuit_id"], "left")
+        .drop("circuit_id")
+        .select("*", F.inline_outer("track"))
+    )
+
+    def index_near(metres: str, padding: int) -> Column:
+        position = clip(relative_to(F.col(metres), F.col("nominal_length_m")), 0, 1)
+        return F.rint(position * gaps.last_index()).cast("int") + padding
+
+    around = index_near("entry_m", -1), index_near("exit_m", 1)
     metres = F.col("nominal_distance_m")
     return (
-        gaps.delta_points(pairs.select("*", F.inline("track")).drop("track"))
+        gaps.delta_points(at_corners.drop("track"), between=around)
         .where((F.col("entry_m") <= metres) & (metres < F.col("exit_m")))
         .groupBy(*ENTRANT, SHARD, *CORNER)
     )

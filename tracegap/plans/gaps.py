@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.functions.aggregates import value_at_last
-from tracegap.functions.numeric import bucket_start
+from tracegap.functions.numeric import bucket_start, has_bucket
 from tracegap.functions.text import composite_key
-from tracegap.keys import ENTRANT, LAP
+from tracegap.keys import ENTRANT, LAP, SESSION
 from tracegap.operators.skew import SHARD
 from tracegap.plans import timing
 from tracegap.plans.comparison import GRID_STEPS, LapComparison
@@ -32,20 +32,26 @@ def delta_at(index: Column) -> Column:
     return F.get("elapsed_seconds", index) - F.get("baseline_elapsed_seconds", index)
 
 
-def delta_points(pairs: DataFrame, stride: Column | None = None) -> DataFrame:
+def delta_points(
+    pairs: DataFrame, stride: Column | None = None, between: tuple[Column, Column] | None = None
+) -> DataFrame:
     """One row per grid point that both laps of a pair have, keeping the pair's scalar columns.
 
-    A ``stride`` uses every so-many points only, which gives the deltas of a coarser grid. Pairs
-    that were resampled without speed get null speeds.
+    A ``stride`` uses every so-many points only, which gives the deltas of a coarser grid.
+    ``between`` bounds the grid indexes, inclusively; a null bound is none. Pairs that were
+    resampled without speed get null speeds.
     """
     stride = F.lit(1) if stride is None else stride
     absent = [name for name in _ARRAYS if name not in pairs.columns]
     pairs = pairs.withColumns({name: F.lit(None).cast("array<double>") for name in absent})
     index = F.col("grid_index")
-    first = F.col("first_index") + F.pmod(-F.col("first_index"), stride)
+    first, last = F.col("first_index"), last_index()
+    if between is not None:
+        first, last = F.greatest(first, between[0]), F.least(last, between[1])
+    first = first + F.pmod(-first, stride)
     position = index / last_index()
     speed, pole_speed = F.get("speed_kph", index), F.get("baseline_speed_kph", index)
-    shared = F.sequence(first, last_index(), stride)
+    shared = F.when(first <= last, F.sequence(first, last, stride))
     return pairs.withColumn("grid_index", F.explode(shared)).select(
         *[name for name in pairs.columns if name not in _ARRAYS],
         index,
@@ -61,9 +67,29 @@ def delta_points(pairs: DataFrame, stride: Column | None = None) -> DataFrame:
     )
 
 
-def delta_table(pairs: DataFrame) -> DataFrame:
-    """``delta_points`` under a readable key and without the roster's columns."""
-    points = delta_points(pairs.select(*ENTRANT, "first_index", "nominal_length_m", *_ARRAYS))
+def grid_table(profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``LapComparison.grid`` from profiles that are at hand, and their ``keep``."""
+    index = F.col("grid_index")
+    position = index / last_index()
+    points = profiles.withColumn("grid_index", F.explode(F.sequence("first_index", last_index())))
+    return points.select(
+        composite_key(*ENTRANT, index).alias("grid_point_id"),
+        "driver_code",
+        *SESSION,
+        index,
+        position.alias("grid_relative_position"),
+        (position * F.col("nominal_length_m")).alias("nominal_distance_m"),
+        F.get("speed_kph", index).alias("speed_kph"),
+        F.get("elapsed_seconds", index).alias("elapsed_seconds_at_grid"),
+        *keep,
+    )
+
+
+def delta_table(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``delta_points`` under a readable key and without the roster's columns, but for ``keep``."""
+    points = delta_points(
+        pairs.select(*ENTRANT, *keep, "first_index", "nominal_length_m", *_ARRAYS)
+    )
     key = composite_key(*ENTRANT, "grid_index").alias("grid_point_id")
     return points.select(key, "*").drop("first_index", "nominal_length_m")
 
@@ -92,11 +118,12 @@ def segment_rollup(
 
     The cumulative delta is the one at the segment's last point. It is not a running sum of the
     changes, which would miss whatever delta the first point already has. Grouping by the shard
-    lets the rollup run where the pairs already are.
+    lets the rollup run where the pairs already are. ``unmeasurable_sessions`` get no segments.
     """
     start = bucket_start(F.col("nominal_distance_m"), width).alias("segment_start_m")
     return (
-        points.groupBy(*LAP, SHARD, *keep, start)
+        points.where(has_bucket(F.col("nominal_length_m"), width))
+        .groupBy(*LAP, SHARD, *keep, start)
         .agg(
             total_change(),
             value_at_last("delta_to_pole_seconds", "grid_index").alias("cumulative_delta_seconds"),
@@ -114,6 +141,11 @@ def segment_rollup(
     )
 
 
+def unmeasurable_sessions(roster: DataFrame, width: int = SEGMENT_WIDTH_M) -> DataFrame:
+    """The sessions in which a wild distance makes the nominal lap too long to number segments."""
+    return roster.where(~has_bucket(F.col("nominal_length_m"), width)).select(*SESSION).distinct()
+
+
 def gap_fact(pairs: DataFrame, width: int = SEGMENT_WIDTH_M) -> DataFrame:
     """The gap fact of laps paired with the pole: segments with team and stopwatch times."""
     stopwatch = ["team", "lap_time_seconds", "pole_lap_time_seconds"]

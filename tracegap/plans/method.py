@@ -29,7 +29,8 @@ METRE_GRID = AbsoluteGrid(step=10, end="shortest_length_m")
 
 
 def _up_to_the_shortest(comparison: LapComparison, through: str) -> Series:
-    return comparison.all_series(through).join(comparison.roster.select(*LAP, METRE_GRID.end))
+    ends = comparison.roster.select(*LAP, METRE_GRID.end)
+    return comparison.best_series(through).join(ends, "left")
 
 
 def resample_absolute(comparison: LapComparison) -> DataFrame:

@@ -14,6 +14,7 @@ from tracegap.operators.columns import all_present
 from tracegap.operators.ranking import first_per_group
 from tracegap.operators.series import Series
 from tracegap.operators.skew import join_by_group
+from tracegap.sources.scratch import materialize
 
 SECTORS = ["sector1_seconds", "sector2_seconds", "sector3_seconds"]
 
@@ -115,7 +116,7 @@ def classify(best: DataFrame) -> DataFrame:
     own_place = F.when(~F.col(time).eqNullSafe(F.col("time_ahead")), F.col("row"))
     gap = stopwatch_gap()
     return (
-        Series.of(best, SESSION, [time])
+        Series.of(materialize(best), SESSION, [time])
         .running(
             row=running.row_number(),
             time_ahead=running.previous(time),

@@ -5,16 +5,22 @@ pays it once: the census, the windows and the joins by lap then all run where th
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracegap.keys import LAP
+from tracegap.operators.series import block_rows
 
 
 def store_by_lap(samples: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
     """Store staged samples as a new catalog table with one file per bucket, and return it.
 
     A bucket is read by one task, so choose about one per two million samples. All samples of a
-    lap share a bucket: drop floods of copies with ``distinct`` before storing them this way.
+    lap share a bucket, so a lap that is too large for one task is refused: fold floods of copies
+    with ``distinct`` first.
     """
+    most = block_rows(samples.sparkSession)
+    if not samples.groupBy(*LAP).count().where(F.col("count") > most).isEmpty():
+        raise ValueError(f"a lap has more than {most} samples and would overload its bucket")
     writer = samples.repartition(buckets, *LAP).write.bucketBy(buckets, *LAP)
     writer.saveAsTable(table, format="parquet", path=path)
     return samples.sparkSession.table(table)
