@@ -98,3 +98,12 @@ def test_provider_folders_are_taken_over(run, tmp_path):
     for kind in ("laps", "telemetry"):
         (file,) = files_under(tmp_path / "raw" / kind / session)
         assert pq.ParquetFile(file).read()["driver_code"].to_pylist() == ["A"]
+
+
+def test_shown_tables_can_be_stored_whole_and_the_marts_checked(run, tmp_path):
+    assert run("run --data @data --raw @raw --marts @marts --reports @csv") == 0
+    assert run("check --marts @marts") == 0
+    assert run("inventory --raw @raw --output @folders") == 0
+    assert run("report --marts @marts --reports @csv --driver a --output @summary") == 0
+    stored = ["folders", "summary/headlines", "summary/extreme_segments"]
+    assert [pq.read_table(tmp_path / name).num_rows for name in stored] == [3, 1, 3]

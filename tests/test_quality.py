@@ -5,17 +5,41 @@ from pyspark.sql import functions as F
 
 from tests import worked_session as worked
 from tests.builders import comparison, lap, staged_laps, staged_samples, trace
-from tests.compare import rows_of, values_of
+from tests.compare import assert_same_rows, rows_of, values_of
 from tracegap.jobs.quarantine import SortedTelemetry
 from tracegap.operators import checks
-from tracegap.plans import gaps, quality, teams
+from tracegap.plans import gaps, quality, suite, teams
+from tracegap.plans.comparison import as_pairs
 from tracegap.sources.scratch import materialize
 
 
+def report_on(compared, profiles):
+    fact = materialize(gaps.gap_fact(as_pairs(profiles)))
+    return suite.quality_report(compared.laps, compared.census, profiles, fact)
+
+
+def test_keys_that_collide_across_sessions_are_counted(spark):
+    # Both laps have the key 2025-01-Q-A-B-1.
+    laps = [lap("A-B", 1, 10.0), lap("B", 1, 10.0, session_name="Q-A")]
+    samples = trace("A-B", 1, [(0, 0), (10, 2), (50, 10)])
+    samples += trace("B", 1, [(25, 5), (50, 10)], session_name="Q-A")
+    compared = comparison(spark, laps, samples)
+    repeats = report_on(compared, compared.stored_profiles()).where("check_name = 'unique'")
+    assert dict(rows_of(repeats, "relation", "violations")) == {
+        "stage_laps": 1,
+        "stage_telemetry": 2,
+        "resample_to_grid": 251,
+        "delta_to_pole": 251,
+        "driver_dimension": 0,
+        "segment_gaps": 1,
+    }
+
+
 def test_a_sound_session_passes_the_whole_suite(spark):
     compared = comparison(spark, worked.laps(), worked.samples())
-    report = quality.quality_report(compared.laps, compared, materialize(compared.against_pole()))
-    assert values_of(report, "passed") == [True] * 35
+    profiles = compared.stored_profiles()
+    assert values_of(report_on(compared, profiles), "passed") == [True] * 35
+    assert_same_rows(gaps.grid_table(profiles).toArrow(), compared.grid().toArrow())
     assert quality.check_session_consistency(compared.laps, compared.samples).first().is_consistent
 
 
@@ -67,6 +91,8 @@ def test_a_trace_that_misses_its_lap_time_or_its_driver_is_found(spark):
     pairs = materialize(compared.against_pole(4))
     missed = quality.check_final_delta(pairs)
     assert rows_of(missed, "driver_code", "difference_seconds") == [("BBB", 0.5)]
+    unresampled = quality.compare_finish_times(compared.laps, compared.samples)
+    assert rows_of(unresampled) == rows_of(quality.compare_final_gap(pairs))
     dimension = teams.driver_dimension(compared.laps).where(F.col("driver_code") != "CCC")
     unknown = quality.check_fact_drivers(gaps.gap_fact(pairs), dimension)
     assert values_of(unknown, "driver_code") == ["CCC"] * 3

@@ -2,10 +2,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import worked_session as worked
-from tests.builders import lap, staged_laps, table
-from tests.compare import files_under, rows_of, values_of
-from tracegap.jobs import transform
-from tracegap.plans import teams
+from tests.builders import (
+    SESSION,
+    download,
+    feed,
+    feed_lap,
+    lap,
+    staged_laps,
+    staged_samples,
+    table,
+    trace,
+)
+from tests.compare import assert_same_rows, files_under, plainly_read, rows_of, values_of
+from tracegap.jobs import ingest, transform
+from tracegap.jobs.team_history import TeamHistory
+from tracegap.plans import gaps, teams
+from tracegap.plans.archive import speed_envelope
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.marts import Marts
 from tracegap.sources.scratch import materialize
@@ -43,9 +55,72 @@ def test_each_gate_holds_back_its_session_and_a_rebuild_replaces_the_marts(spark
     ]
     assert rows_of(transform.mart_totals(marts), "dimension_rows", "fact_rows") == [(4, 9)]
     for view in ("telemetry_grid", "delta_to_pole"):
-        assert rounds_of(spark.table(view)) == [1, 4]
+        assert rounds_of(spark.table(view)) == [1, 3, 4]
     assert spark.table("staged_laps").count() == 25
     assert spark.table("staged_telemetry").count() == 44
+    assert [
+        len(plainly_read(spark, mart.root)[1]) for mart in (marts.drivers, marts.gaps)
+    ] == [4, 9]
+
+    results = marts.test_results.read()
+    assert rows_of(
+        results.where("status <> 'passed'").groupBy("round_number", "status").count()
+    ) == [
+        (2, "failed", 1),
+        (2, "skipped", 23),
+        (3, "failed", 1),
+        (3, "skipped", 8),
+        (4, "failed", 1),
+        (4, "skipped", 8),
+    ]
+    assert results.count() == 5 * 35
+    assert rows_of(marts.quality_report.read().where("not passed"), "check_name", "violations") == [
+        ("final_delta", 3),
+        ("sector_sums", 1),
+        ("unique", 1),
+    ]
+
+
+@pytest.mark.parametrize("metres", [1e10, 1e300])
+def test_a_wild_distance_is_reported_and_spoils_no_other_session(spark, marts, metres):
+    laps = worked.laps() + worked.laps(round_number=2)
+    samples = worked.samples() + worked.samples(round_number=2)
+    samples += trace("BBB", 1, [(metres, 11, 100)], round_number=2)
+    transform.build_marts(table(spark, "laps", laps), table(spark, "telemetry", samples), marts)
+    assert rows_of(marts.held_back.read(), "round_number", "status", "failed_tests") == [
+        (2, "no_gaps", ["nominal_length_in_range"])
+    ]
+    alone = gaps.segment_gaps(staged_laps(spark, laps), staged_samples(spark, worked.samples()))
+    assert_same_rows(marts.gaps.read().toArrow(), alone.toArrow())
+
+    calendar = table(spark, "session_calendar", [{**SESSION, "round_number": 2, "circuit_id": 1}])
+    envelope = speed_envelope(staged_samples(spark, samples), calendar)
+    assert rows_of(envelope, "segment_start_m", "samples") == [
+        (0, 6), (100, 3), (200, 2), (None, 1)
+    ]
+
+
+@pytest.mark.parametrize("refresh", [transform.refresh_marts, transform.refresh_marts_ungated])
+def test_a_refresh_publishes_nothing_from_a_half_landed_session(spark, marts, tmp_path, refresh):
+    archive = RawArchive(spark, str(tmp_path / "raw"))
+    laps = table(spark, "laps", worked.laps() + worked.laps(round_number=2))
+    archive.laps.write(laps)
+    archive.telemetry.write(
+        table(spark, "telemetry", worked.samples() + worked.samples(round_number=2))
+    )
+    revised = feed(spark, [download(1, 0)], [feed_lap(1, "AAA", 1, 6.0)])
+    ingest.begin_landing(revised, revised.downloads, archive)
+    assert rounds_of(refresh(archive, laps, marts)) == [1]
+    assert rounds_of(marts.gaps.read()) == rounds_of(marts.drivers.read()) == [2]
+
+
+def test_marts_that_have_drifted_apart_are_found_out(spark, marts):
+    laps, samples = staged_laps(spark, worked.laps()), staged_samples(spark, worked.samples())
+    marts.gaps.write(gaps.segment_gaps(laps, samples, 4))
+    marts.drivers.write(teams.driver_dimension(laps))
+    assert transform.check_marts(marts).isEmpty()
+    marts.drivers.write(teams.driver_dimension(laps.where("driver_code <> 'CCC'")))
+    assert values_of(transform.check_marts(marts), "driver_code") == ["CCC"] * 3
 
 
 @pytest.mark.parametrize(
@@ -62,7 +137,7 @@ def test_a_refresh_rewrites_only_its_sessions_and_leaves_no_stale_rows(
     archive.laps.write(table(spark, "laps", in_rounds(worked.laps, 1, 2, 3)))
     archive.telemetry.write(table(spark, "telemetry", in_rounds(worked.samples, 1, 2, 3)))
     transform.build_marts(archive.laps.read(), archive.telemetry.read(), marts)
-    untouched = files_under(tmp_path / "marts/segment_gaps/season=2025/round=01")
+    untouched = sorted(tmp_path.glob("marts/*/season=2025/round=01/*/part-*"))
 
     new_laps = [lap("AAA", 1, 10.0, round_number=2), lap("Z", 1, None, round_number=3)]
     revised = table(spark, "laps", new_laps)
@@ -72,10 +147,11 @@ def test_a_refresh_rewrites_only_its_sessions_and_leaves_no_stale_rows(
     refreshed = marts.gaps.read().where("round_number > 1").select("round_number", "driver_code")
     assert rows_of(refreshed.distinct()) == [(2, "AAA")]
     assert values_of(marts.drivers.read().where("round_number > 1"), "driver_code") == listed
-    assert files_under(tmp_path / "marts/segment_gaps/season=2025/round=01") == untouched != []
+    assert len(untouched) == 3 and set(untouched) < set(files_under(tmp_path))
 
 
-def test_merging_team_history_by_season_and_repeatedly_equals_one_load(spark):
+@pytest.mark.parametrize("seasons", [(2021, 2022, 2022, 2023), (2023, 2021, 2022)])
+def test_merging_team_history_in_any_order_and_repeatedly_equals_one_load(spark, tmp_path, seasons):
     laps = [
         lap("A", 1, None, season=2021, round_number=1, team="Red"),
         lap("A", 1, None, season=2021, round_number=2, team="Blue"),
@@ -88,10 +164,10 @@ def test_merging_team_history_by_season_and_repeatedly_equals_one_load(spark):
     ]
     sessions = materialize(teams.session_teams(staged_laps(spark, laps)))
 
-    history = None
-    for season in (2021, 2022, 2022, 2023):
-        news = sessions.where(F.col("season") == season)
-        history = materialize(teams.team_history(news, history))
+    stored = TeamHistory(spark, str(tmp_path))
+    for season in seasons:
+        stored.merge(sessions.where(F.col("season") == season))
+    history = stored.spells.read()
     assert rows_of(history) == rows_of(teams.team_history(sessions))
     career = history.where("driver_code = 'A'")
     assert rows_of(career, "spell_number", "team", "sessions", "is_current") == [

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracegap.jobs import chain, ingest, report, rulings, transform
+from tracegap.jobs import chain, ingest, report, rulings, takeover, transform
 from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
 from tracegap.plans import landing, reports
 from tracegap.queries import inputs
@@ -18,7 +18,7 @@ from tracegap.session import session_builder
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.gap_csv import GapCsvFolder
 from tracegap.sources.marts import Marts
-from tracegap.sources.provider_folders import read_provider_folders
+from tracegap.sources.provider_folders import files_in_folders
 from tracegap.sources.schemas import INPUT_TABLES
 from tracegap.sources.scratch import temporary_steps
 from tracegap.sources.tables import Feed, read_table
@@ -49,6 +49,18 @@ class NothingFoundError(LookupError):
     """The arguments point at no data, which is more likely a slip than a wish."""
 
 
+class MartsDisagreeError(RuntimeError):
+    """The stored marts do not fit together."""
+
+
+def _present(rows: DataFrame, output: str | None) -> None:
+    """Store all rows if a folder is given. Otherwise show the first, and say if there are more."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
 def _refresh_if_asked(archive: RawArchive, sessions: DataFrame, args: argparse.Namespace) -> None:
     if args.refresh:
         refresh = transform.refresh_marts_ungated if args.ungated else transform.refresh_marts
@@ -71,15 +83,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take over session folders that still have the provider's column names."""
-    archive = RawArchive(spark, args.raw)
-    archive.laps.write(read_provider_folders(spark, args.folders, "laps"))
-    archive.telemetry.write(read_provider_folders(spark, args.folders, "telemetry"))
+    outcomes = takeover.import_files(
+        files_in_folders(spark, args.folders), RawArchive(spark, args.raw)
+    )
+    if outcomes.isEmpty():
+        raise NothingFoundError(f"no session files under {args.folders}")
+    for outcome, sessions in sorted(outcomes.groupBy("outcome").count().collect()):
+        print(f"sessions {outcome}: {sessions}")
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show what the archive's latest session folders hold."""
+    """Show what the archive's latest session folders hold, or store that of all folders."""
     folders = ingest.folder_inventory(RawArchive(spark, args.raw))
-    folders.orderBy(*map(F.desc, SESSION), "kind").show(SHOWN_ROWS, truncate=False)
+    _present(folders.orderBy(*map(F.desc, SESSION), "kind"), args.output)
 
 
 def _rulings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,15 +111,23 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     archive, marts = RawArchive(spark, args.raw), Marts(spark, args.marts)
     if not archive.laps.exists():
         raise NothingFoundError(f"no laps under {args.raw}; the marts are left as they are")
-    raw = archive.finished_laps(), archive.telemetry.read()
+    raw = archive.finished_laps(), archive.finished_telemetry()
     if args.ungated:
         transform.build_marts_ungated(*raw, marts, exclude_deleted=args.exclude_deleted)
-        marts.test_results.read().where(~F.col("passed")).show(SHOWN_ROWS, truncate=False)
+        marts.quality_report.read().where(~F.col("passed")).show(SHOWN_ROWS, truncate=False)
     else:
         statuses = transform.build_marts(*raw, marts, exclude_deleted=args.exclude_deleted)
         statuses.groupBy("status", "failed_tests").count().show(SHOWN_ROWS, truncate=False)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the stored gaps whose driver the stored dimension lacks, and fail if there are any."""
+    orphans = transform.check_marts(Marts(spark, args.marts))
+    if not orphans.isEmpty():
+        _present(orphans, args.output)
+        raise MartsDisagreeError("the gap fact names drivers that the dimension lacks; build again")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the CSV files of all drivers, or those of one and show their highlights."""
     marts, folder = Marts(spark, args.marts), GapCsvFolder(spark, args.reports)
@@ -114,8 +138,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         return
     rows = report.driver_report(marts, args.driver)
     folder.write(rows)
-    for summary in (report.driver_headlines(marts, args.driver), reports.extreme_segments(rows)):
-        summary.orderBy(*summary.columns).show(SHOWN_ROWS, truncate=False)
+    summaries = {
+        "headlines": report.driver_headlines(marts, args.driver),
+        "extreme_segments": reports.extreme_segments(rows),
+    }
+    for name, summary in summaries.items():
+        _present(summary.orderBy(*summary.columns), args.output and f"{args.output}/{name}")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,11 +176,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query by name, and show its first rows or store all of them."""
-    rows = all_queries()[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(SHOWN_ROWS)
+    _present(all_queries()[args.name](spark, args.data), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -181,10 +205,9 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     command("import", _import, "folders", "raw")
-    command("inventory", _inventory, "raw")
-    command("report", _report, "marts", "reports").add_argument(
-        "--driver", help="a driver code, in any case"
-    )
+    inventory, check = command("inventory", _inventory, "raw"), command("check", _check, "marts")
+    reporting = command("report", _report, "marts", "reports")
+    reporting.add_argument("--driver", help="a driver code, in any case")
     command("run", _run, "data", "raw", "marts", "reports")
     follow = command("follow", _follow, "inbox", "into")
     follow.add_argument("job", choices=[*STREAMS_WITH_DATA, "ruled-laps", *SINGLE_SOURCE_TABLES])
@@ -193,7 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--files-per-batch", type=int)
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--output", help="a new folder for the result as Parquet")
+    for options in (inventory, check, reporting, query):
+        options.add_argument("--output", help="a new folder for all rows of the result, as Parquet")
     return parser
 
 
@@ -210,7 +234,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_steps(spark):
             args.run(spark, args)
-    except (NothingFoundError, report.UnknownDriverError) as error:
+    except (NothingFoundError, MartsDisagreeError, report.UnknownDriverError) as error:
         print(f"tracegap: {error}", file=sys.stderr)
         return 1
     return 0

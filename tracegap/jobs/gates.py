@@ -1,91 +1,94 @@
-"""The tests that a session must pass to be published.
+"""Computing sessions together with their tests, and deciding which may be published.
 
-A session meets three gates: its staged rows, its driver dimension, and the agreement of its final
-deltas with the stopwatch. The first that it fails keeps it from all later stages. No session
-affects another.
+Every session takes all 35 tests of ``plans.suite`` by itself. When gated, one that fails a staging
+test is not resampled, and one that fails any test is held back. No session affects another.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.keys import ENTRANT, SESSION
-from tracegap.operators import checks
-from tracegap.operators.columns import union_all
-from tracegap.plans import gaps, quality, teams, traces
-from tracegap.plans.comparison import LapComparison
+from tracegap.keys import SESSION
+from tracegap.plans import gaps, suite, teams, traces
+from tracegap.plans.comparison import LapComparison, as_pairs
 from tracegap.plans.sessions import outside_sessions
 from tracegap.sources.scratch import materialize
 
-PUBLISHED = "published"
+PUBLISHED, NO_GAPS = "published", "no_gaps"
+# Named among a session's failed tests when a wild distance leaves it without segments.
+LENGTH_IN_RANGE = "nominal_length_in_range"
 
 
 @dataclass(frozen=True)
-class GatedSessions:
-    """Every session's ``status`` and ``failed_tests``, and what the published ones contribute.
+class CheckedSessions:
+    """Every session's ``status``, ``failed_tests`` and test results, and the rows to publish.
 
-    ``comparison`` and ``pairs`` cover the sessions that got as far as the last gate.
+    ``comparison`` and ``profiles`` cover the sessions that were resampled.
     """
 
     statuses: DataFrame
     held_back: DataFrame
+    test_results: DataFrame
     dimension: DataFrame
     fact: DataFrame
     comparison: LapComparison
-    pairs: DataFrame
+    profiles: DataFrame
 
 
 def run_gates(
-    laps: DataFrame, samples: DataFrame, *, exclude_deleted: bool = False
-) -> GatedSessions:
-    """Take staged laps and samples through the gates, now."""
+    laps: DataFrame, samples: DataFrame, *, gated: bool = True, exclude_deleted: bool = False
+) -> CheckedSessions:
+    """Compute and test the sessions of staged laps and samples, now.
+
+    Unless ``gated``, failures are only recorded, and just the sessions whose segments cannot be
+    numbered count as held back.
+    """
     census = materialize(traces.lap_census(samples))
-    badly_staged = _failing_sessions(
-        "staging_failed",
-        lap_id_not_null=checks.check_not_null(laps, ["lap_id"]),
-        lap_id_unique=checks.check_unique(laps.select(*SESSION, "lap_id"), [*SESSION, "lap_id"]),
-        sample_values_not_null=census.where(F.col("stray_samples") > 0),
-        sector_sums=quality.check_sector_sums(laps),
-    )
-    dimension = teams.driver_dimension(outside_sessions(laps, badly_staged))
-    badly_named = _failing_sessions(
-        "dimension_failed",
-        team_not_null=checks.check_not_null(dimension, ["team"]),
-        driver_code_unique=checks.check_unique(dimension, ENTRANT),
-    )
-    sound_laps = outside_sessions(laps, badly_staged.unionByName(badly_named))
-    comparison = LapComparison(sound_laps, samples, census, exclude_deleted=exclude_deleted)
-    pairs = materialize(comparison.against_pole())
-    unreconciled = _failing_sessions(
-        "reconciliation_failed", final_delta=quality.check_final_delta(pairs)
-    )
+    of_inputs = materialize(suite.count_input_violations(laps, census, SESSION))
+    badly_staged = of_inputs.where(F.col("relation").isin(suite.STAGED) & (F.col("violations") > 0))
+    compared = outside_sessions(laps, badly_staged) if gated else laps
+    comparison = LapComparison(compared, samples, census, exclude_deleted=exclude_deleted)
+    profiles = comparison.stored_profiles()
+    fact, dimension = materialize(gaps.gap_fact(as_pairs(profiles))), teams.driver_dimension(laps)
+    of_results = suite.count_result_violations(profiles, fact, dimension, SESSION)
 
-    compared = pairs.select(*SESSION).distinct().withColumn("outcome", F.lit(PUBLISHED))
-    statuses = materialize(
-        laps.select(*SESSION)
-        .union(census.select(*SESSION))
-        .distinct()
-        .join(union_all([badly_staged, badly_named, unreconciled]), SESSION, "left")
-        .join(compared, SESSION, "left")
-        .withColumn("status", F.coalesce("status", "outcome", F.lit("no_gaps")))
-        .drop("outcome")
-    )
-    held_back = statuses.where(F.col("status") != PUBLISHED)
-    return GatedSessions(
-        statuses,
-        held_back,
-        dimension=outside_sessions(dimension, held_back),
-        fact=outside_sessions(gaps.gap_fact(pairs), unreconciled),
-        comparison=comparison,
-        pairs=pairs,
+    unmeasurable = gaps.unmeasurable_sessions(comparison.roster)
+    sessions = materialize(
+        suite.session_failures(of_inputs.unionByName(of_results))
+        .join(fact.groupBy(*SESSION).agg(F.count("*").alias("segments")), SESSION, "left")
+        .join(unmeasurable.withColumn("other_failure", F.lit(LENGTH_IN_RANGE)), SESSION, "left")
     )
+    statuses = sessions.select(*SESSION, _status(gated), _failed_tests(gated))
+    if gated:
+        held_back = statuses.where(F.col("status") != PUBLISHED)
+        fact, dimension = outside_sessions(fact, held_back), outside_sessions(dimension, held_back)
+    else:
+        held_back = statuses.where(F.array_contains("failed_tests", LENGTH_IN_RANGE))
+    results = suite.session_results(sessions, gated=gated)
+    return CheckedSessions(statuses, held_back, results, dimension, fact, comparison, profiles)
 
 
-def _failing_sessions(status: str, **offenders: DataFrame) -> DataFrame:
-    """Run the tests of one gate: each failing session, with the tests that it failed."""
-    findings = union_all(
-        rows.select(*SESSION, F.lit(test).alias("test")) for test, rows in offenders.items()
+def _status(gated: bool) -> Column:
+    by_gaps = F.when(F.isnull("segments"), NO_GAPS).otherwise(PUBLISHED)
+    by_tests = (
+        F.when(suite.fails_in(suite.STAGED), "staging_failed")
+        .when(suite.fails_in(["driver_dimension"]), "dimension_failed")
+        .when(F.size("failures") > 0, "reconciliation_failed")
     )
-    failed_tests = F.sort_array(F.collect_set("test")).alias("failed_tests")
-    return materialize(findings.groupBy(*SESSION).agg(F.lit(status).alias("status"), failed_tests))
+    return (by_tests.otherwise(by_gaps) if gated else by_gaps).alias("status")
+
+
+def _failed_tests(gated: bool) -> Column:
+    """Sorted names such as ``lap_id_unique``; null if there are none."""
+
+    def name(failure: Column) -> Column:
+        column = F.when(failure["column_name"] != "", failure["column_name"])
+        return F.concat_ws("_", column, failure["check_name"])
+
+    def was_run(failure: Column) -> Column:
+        return ~(F.lit(gated) & suite.rests_on_a_failure(failure["relation"]))
+
+    failures = F.filter("failures", was_run)
+    names = F.array_compact(F.array_append(F.transform(failures, name), F.col("other_failure")))
+    return F.when(F.size(names) > 0, F.sort_array(F.array_distinct(names))).alias("failed_tests")

@@ -3,34 +3,35 @@
 In every function, ``exclude_deleted`` leaves deleted laps out of the comparison altogether.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.jobs.gates import GatedSessions, run_gates
+from tracegap.jobs.gates import CheckedSessions, run_gates
 from tracegap.keys import SESSION
-from tracegap.plans import gaps, quality, staging, teams
-from tracegap.plans.comparison import LapComparison
-from tracegap.plans.sessions import outside_sessions
+from tracegap.plans import gaps, quality, staging, suite
+from tracegap.plans.comparison import as_pairs
+from tracegap.plans.sessions import inside_sessions, outside_sessions
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.marts import Marts
 from tracegap.sources.scratch import materialize
-from tracegap.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
 
 
 def build_marts(
     raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts, *, exclude_deleted: bool = False
 ) -> DataFrame:
-    """Rebuild the marts from the sessions that pass the gates, and return every session's status.
+    """Rebuild the marts from the sessions that pass all tests, and return every session's status.
 
     The others are stored in ``marts.held_back`` with the tests that they failed.
     """
     laps, samples = staging.stage_laps(raw_laps), staging.stage_samples(raw_telemetry)
-    gated = run_gates(laps, samples, exclude_deleted=exclude_deleted)
-    marts.gaps.replace_all(gated.fact)
-    marts.drivers.write(gated.dimension)
-    marts.held_back.write(gated.held_back)
-    _expose_views(laps, gated)
-    return gated.statuses
+    checked = run_gates(laps, samples, exclude_deleted=exclude_deleted)
+    _publish(checked, suite.total_results(checked.test_results), marts)
+    _expose_views(laps, checked)
+    return checked.statuses
 
 
 def build_marts_ungated(
@@ -38,33 +39,34 @@ def build_marts_ungated(
 ) -> None:
     """Rebuild the marts from all sessions, and store the count of each test's violations."""
     laps, samples = staging.stage_laps(raw_laps), staging.stage_samples(raw_telemetry)
-    comparison = LapComparison(laps, samples, exclude_deleted=exclude_deleted)
-    pairs = materialize(comparison.against_pole())
-    marts.gaps.replace_all(gaps.gap_fact(pairs))
-    marts.drivers.write(teams.driver_dimension(laps))
-    marts.test_results.write(quality.quality_report(laps, comparison, pairs))
-    if marts.held_back.exists():
-        marts.held_back.write(marts.held_back.read().where(F.lit(False)))
+    checked = run_gates(laps, samples, gated=False, exclude_deleted=exclude_deleted)
+    report = suite.quality_report(laps, checked.comparison.census, checked.profiles, checked.fact)
+    _publish(checked, report, marts)
 
 
 def refresh_marts(
     archive: RawArchive, sessions: DataFrame, marts: Marts, *, exclude_deleted: bool = False
-) -> None:
-    """Take only the given sessions through the gates again. Others' gap files stay untouched."""
-    gated = run_gates(*_staged(archive, sessions), exclude_deleted=exclude_deleted)
-    marts.gaps.replace(sessions, gated.fact)
-    _replace_sessions(marts.drivers, sessions, gated.dimension)
-    _replace_sessions(marts.held_back, sessions, gated.held_back)
+) -> DataFrame:
+    """Take only the given sessions through the gates again. Others' files stay untouched.
+
+    Sessions that are only half landed keep what was published for them, and are returned.
+    """
+    return _refresh(archive, sessions, marts, gated=True, exclude_deleted=exclude_deleted)
 
 
 def refresh_marts_ungated(
     archive: RawArchive, sessions: DataFrame, marts: Marts, *, exclude_deleted: bool = False
-) -> None:
+) -> DataFrame:
     """Like ``refresh_marts``, for marts that hold no session back."""
-    laps, samples = _staged(archive, sessions)
-    marts.gaps.replace(sessions, gaps.segment_gaps(laps, samples, exclude_deleted=exclude_deleted))
-    if marts.drivers.exists():
-        _replace_sessions(marts.drivers, sessions, teams.driver_dimension(laps))
+    return _refresh(archive, sessions, marts, gated=False, exclude_deleted=exclude_deleted)
+
+
+def check_marts(marts: Marts) -> DataFrame:
+    """The stored fact rows whose driver the stored dimension lacks.
+
+    The two marts are committed one after the other, so a job that stops in between leaves some.
+    """
+    return quality.check_fact_drivers(marts.gaps.read(), marts.drivers.read())
 
 
 def mart_totals(marts: Marts) -> DataFrame:
@@ -81,25 +83,40 @@ def mart_totals(marts: Marts) -> DataFrame:
     return drivers.join(facts, SESSION, "full")
 
 
-def _staged(archive: RawArchive, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    laps, telemetry = archive.laps.read(sessions), archive.telemetry.read(sessions)
-    return staging.stage_laps(laps), staging.stage_samples(telemetry)
+def _publish(checked: CheckedSessions, report: DataFrame, marts: Marts) -> None:
+    marts.test_results.replace_all(checked.test_results)
+    marts.quality_report.write(report)
+    marts.held_back.write(checked.held_back)
+    marts.gaps.replace_all(checked.fact)
+    marts.drivers.replace_all(checked.dimension)
+
 
+def _refresh(archive: RawArchive, sessions: DataFrame, marts: Marts, **options: bool) -> DataFrame:
+    unfinished = materialize(inside_sessions(archive.unfinished(), sessions))
+    if skipped := unfinished.count():
+        log.warning("%d sessions are only half landed and were not refreshed", skipped)
+    sessions = materialize(outside_sessions(sessions.select(*SESSION).distinct(), unfinished))
+    laps, telemetry = archive.laps.read(sessions), archive.telemetry.read(sessions)
+    checked = run_gates(staging.stage_laps(laps), staging.stage_samples(telemetry), **options)
 
-def _replace_sessions(table: VersionedTable, sessions: DataFrame, rows: DataFrame) -> None:
-    if table.exists():
-        rows = outside_sessions(table.read(), sessions).unionByName(rows)
-    table.write(rows)
+    held_back = checked.held_back
+    if marts.held_back.exists():
+        held_back = outside_sessions(marts.held_back.read(), sessions).unionByName(held_back)
+    marts.test_results.replace(sessions, checked.test_results)
+    marts.held_back.write(held_back)
+    marts.gaps.replace(sessions, checked.fact)
+    marts.drivers.replace(sessions, checked.dimension)
+    return unfinished
 
 
-def _expose_views(laps: DataFrame, gated: GatedSessions) -> None:
+def _expose_views(laps: DataFrame, checked: CheckedSessions) -> None:
     """Let the stages behind the marts be queried in SQL for the rest of the Spark session."""
-    comparison = gated.comparison
+    comparison = checked.comparison
     views = {
         "staged_laps": laps,
         "staged_telemetry": staging.identify_samples(comparison.samples, comparison.census),
-        "telemetry_grid": comparison.grid(),
-        "delta_to_pole": gaps.delta_table(gated.pairs),
+        "telemetry_grid": gaps.grid_table(checked.profiles),
+        "delta_to_pole": gaps.delta_table(as_pairs(checked.profiles)),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -52,7 +52,8 @@ def check_parts_sum(
     )
 
 
-def _tally(check_name: str, column_name: str, violations: Column) -> Column:
+def tally(check_name: str, column_name: str, violations: Column) -> Column:
+    """An aggregate that counts the violations of one test, for ``count_tallies``."""
     return F.struct(
         F.lit(check_name).alias("check_name"),
         F.lit(column_name).alias("column_name"),
@@ -60,26 +61,36 @@ def _tally(check_name: str, column_name: str, violations: Column) -> Column:
     )
 
 
-def count_violations(offenders: DataFrame, check_name: str, column_name: str = "") -> DataFrame:
-    """The result of a check as one row of ``check_name``, ``column_name`` and ``violations``."""
-    return offenders.agg(_tally(check_name, column_name, F.count("*")).alias("t")).select("t.*")
+def count_tallies(rows: DataFrame, tallies: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """A row of ``check_name``, ``column_name`` and ``violations`` per tally and group of ``by``."""
+    counted = rows.groupBy(*by).agg(F.array(*tallies).alias("tallies"))
+    return counted.select(*by, F.inline_outer("tallies"))
+
+
+def count_violations(
+    offenders: DataFrame, check_name: str, column_name: str = "", by: Sequence[str] = ()
+) -> DataFrame:
+    """The result of a check as ``count_tallies`` gives it."""
+    return count_tallies(offenders, [tally(check_name, column_name, F.count("*"))], by)
 
 
 def count_column_violations(
-    rows: DataFrame, key: str, required: Sequence[str], scope: Sequence[str] = ()
+    rows: DataFrame,
+    key: str,
+    required: Sequence[str],
+    scope: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Count, in one pass, the repeated values of ``key`` and the nulls in it and in ``required``.
 
-    The key must be unique within ``scope``. The rows are like those of ``count_violations``.
+    The key must be unique within ``scope`` and ``by``. Rows that are already partitioned by
+    ``scope`` are not shuffled.
     """
     checked = [key, *required]
-    per_key = rows.groupBy(*scope, key).agg(
+    per_key = rows.groupBy(*dict.fromkeys([*by, *scope, key])).agg(
         F.count("*").alias("_rows"),
         *[F.count_if(F.col(name).isNull()).alias(f"_null_{name}") for name in checked],
     )
     repeated = F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1))
-    tallies = F.array(
-        _tally("unique", key, repeated),
-        *[_tally("not_null", name, F.sum(f"_null_{name}")) for name in checked],
-    )
-    return per_key.agg(tallies.alias("tallies")).select(F.inline("tallies"))
+    nulls = [tally("not_null", name, F.sum(f"_null_{name}")) for name in checked]
+    return count_tallies(per_key, [tally("unique", key, repeated), *nulls], by)

@@ -1,6 +1,6 @@
 """The data tests of laps, telemetry and gaps. Unless stated otherwise, no rows means a pass."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.keys import ENTRANT, LAP, SESSION
@@ -8,7 +8,7 @@ from tracegap.operators import checks
 from tracegap.operators.columns import all_present, union_all
 from tracegap.operators.skew import join_by_group
 from tracegap.plans import gaps, staging, teams, timing, traces
-from tracegap.plans.comparison import LapComparison, is_pole_driver
+from tracegap.plans.comparison import is_pole_driver
 from tracegap.sources.scratch import materialize
 
 # Sector times are rounded one by one, so their sum may miss the lap time by a little.
@@ -106,9 +106,23 @@ def check_sector_sums(laps: DataFrame) -> DataFrame:
 
 def compare_final_gap(pairs: DataFrame) -> DataFrame:
     """For every lap paired with the pole, the gap at the finish by telemetry and by stopwatch."""
-    interpolated = gaps.delta_at(gaps.last_index())
+    return _beside_the_stopwatch(pairs, gaps.delta_at(gaps.last_index()))
+
+
+def compare_finish_times(laps: DataFrame, samples: DataFrame) -> DataFrame:
+    """The rows of ``compare_final_gap`` without resampling: samples are read once, not shuffled."""
+    best = traces.finish_times(samples).join(timing.best_times(laps), LAP)
+    finishes = materialize(join_by_group(best, timing.session_poles(laps), SESSION))
+    poles = finishes.where(is_pole_driver()).select(
+        *SESSION, F.col("finish_seconds").alias("pole_finish_seconds")
+    )
+    gap = F.col("finish_seconds") - F.col("pole_finish_seconds")
+    return _beside_the_stopwatch(join_by_group(finishes, poles, SESSION), gap)
+
+
+def _beside_the_stopwatch(best_laps: DataFrame, interpolated: Column) -> DataFrame:
     official = timing.stopwatch_gap()["total_gap_seconds"]
-    return pairs.select(
+    return best_laps.select(
         *ENTRANT,
         interpolated.alias("interpolated_gap_seconds"),
         official.alias("official_gap_seconds"),
@@ -116,10 +130,14 @@ def compare_final_gap(pairs: DataFrame) -> DataFrame:
     )
 
 
+def misses_the_stopwatch() -> Column:
+    """Whether a compared gap at the finish is off by more than the tolerance."""
+    return F.col("difference_seconds") > FINAL_DELTA_TOLERANCE_SECONDS
+
+
 def check_final_delta(pairs: DataFrame) -> DataFrame:
-    """The drivers whose gap at the finish disagrees with the stopwatch."""
-    misses = F.col("difference_seconds") > FINAL_DELTA_TOLERANCE_SECONDS
-    return compare_final_gap(pairs).where(misses)
+    """The drivers whose resampled gap at the finish disagrees with the stopwatch."""
+    return compare_final_gap(pairs).where(misses_the_stopwatch())
 
 
 def check_fact_drivers(fact: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -139,19 +157,13 @@ def check_single_session(laps: DataFrame) -> DataFrame:
 
 def check_session_consistency(laps: DataFrame, samples: DataFrame) -> DataFrame:
     """One row for every session, counting the faults that silently empty or thin its gaps."""
-    moving_lap = F.when(F.col("lap_distance_m") > 0, F.col("lap_number"))
-    sampled = (
-        traces.lap_census(samples)
-        .groupBy(*ENTRANT)
-        .agg(
-            F.sum("count").alias("sample_rows"),
-            F.count("lap_number").alias("sampled_laps"),
-            F.collect_list(moving_lap).alias("moving_laps"),
-        )
+    census, entrants = materialize(traces.lap_census(samples)), timing.entrants(laps)
+    sampled = census.groupBy(*ENTRANT).agg(
+        F.sum("count").alias("sample_rows"), F.count("lap_number").alias("sampled_laps")
     )
-    best_lap_moves = F.array_contains("moving_laps", F.col("lap_number"))
-    drivers = sampled.join(timing.entrants(laps), ENTRANT, "full").withColumn(
-        "has_grid", F.coalesce(best_lap_moves, F.lit(False))
+    moving = census.select(*LAP, (F.col("lap_distance_m") > 0).alias("has_grid"))
+    drivers = sampled.join(entrants.join(moving, LAP, "left"), ENTRANT, "full").fillna(
+        {"has_grid": False}
     )
     named, has_grid = F.col("driver_code").isNotNull(), F.col("has_grid")
     faults = {
@@ -178,35 +190,3 @@ def check_session_consistency(laps: DataFrame, samples: DataFrame) -> DataFrame:
         .fillna(False)
         .withColumn("is_consistent", F.col("has_pole_trace") & nobody_missing)
     )
-
-
-def quality_report(laps: DataFrame, comparison: LapComparison, pairs: DataFrame) -> DataFrame:
-    """Run all 35 data tests, whatever fails, and count the violations of each.
-
-    ``pairs`` is ``comparison.against_pole()``. Several tests read it, so pass it materialized.
-    """
-    dimension, fact = teams.driver_dimension(laps), gaps.gap_fact(pairs)
-    relations = {
-        "stage_laps": laps,
-        "stage_telemetry": staging.identify_samples(comparison.samples, comparison.census),
-        "resample_to_grid": comparison.grid(),
-        "delta_to_pole": gaps.delta_table(pairs),
-        "driver_dimension": dimension,
-        "segment_gaps": fact,
-    }
-    counts = []
-    for relation, rows in relations.items():
-        key, *required = REQUIRED_COLUMNS[relation]
-        scope = SESSION if rows is dimension else []
-        counts.append((relation, checks.count_column_violations(rows, key, required, scope)))
-
-    unknown_drivers = check_fact_drivers(fact, dimension)
-    counts += [
-        ("segment_gaps", checks.count_violations(unknown_drivers, "relationship", "driver_code")),
-        ("stage_laps", checks.count_violations(check_sector_sums(laps), "sector_sums")),
-        ("stage_laps", checks.count_violations(check_single_session(laps), "single_session")),
-        ("delta_to_pole", checks.count_violations(check_final_delta(pairs), "final_delta")),
-    ]
-    return union_all(
-        rows.select(F.lit(relation).alias("relation"), "*") for relation, rows in counts
-    ).withColumn("passed", F.col("violations") == 0)

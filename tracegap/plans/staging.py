@@ -26,7 +26,8 @@ def is_deleted() -> Column:
     return F.coalesce(F.col("deleted").cast("boolean"), F.lit(False))
 
 
-def _lap_id(*suffix: str) -> Column:
+def lap_id(*suffix: str) -> Column:
+    """The readable key of a lap, or of one of its parts."""
     round_text = zero_padded("round_number")
     return composite_key("season", round_text, "session_name", "driver_code", "lap_number", *suffix)
 
@@ -34,7 +35,7 @@ def _lap_id(*suffix: str) -> Column:
 def stage_laps(raw: DataFrame) -> DataFrame:
     """Raw laps in the form that all analyses take, keyed like ``2024-01-Q-ZAV1-7``."""
     return raw.withColumn("lap_number", F.col("lap_number").cast("int")).select(
-        _lap_id().alias("lap_id"),
+        lap_id().alias("lap_id"),
         *ENTRANT,
         "driver_number",
         "team",
@@ -80,7 +81,7 @@ def identify_samples(samples: DataFrame, census: DataFrame | None = None) -> Dat
     """
     laps = Series.of(samples, LAP, SAMPLE_ORDER, census).running(sample_index=running.row_number())
     return laps.rows().select(
-        _lap_id("sample_index").alias("telemetry_sample_id"),
+        lap_id("sample_index").alias("telemetry_sample_id"),
         *LAP,
         "sample_index",
         *[name for name in samples.columns if name not in LAP],

@@ -1,7 +1,7 @@
 """Who drove for whom: the driver dimension, team names, team spells and chains of teammates."""
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -60,46 +60,23 @@ def session_teams(laps: DataFrame) -> DataFrame:
     )
 
 
-def team_history(sessions: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Each driver's spells, the unbroken runs of ``session_teams`` rows with one team.
-
-    Given an earlier ``history``, only each driver's current spell and the sessions after it are
-    looked at. Sessions that the history already covers are skipped, so a merge can be repeated.
-    """
-    pieces = sessions.select(
-        "driver_code",
-        "team",
-        *[F.col(key).alias(name) for key, name in zip(SESSION * 2, SPELL_START + SPELL_END)],
-        F.lit(1).cast("long").alias("sessions"),
-    )
-    if history is None:
-        return _join_into_spells(pieces.withColumn("closed_spells", F.lit(0)))
-
-    current = history.where("is_current").withColumn("closed_spells", F.col("spell_number") - 1)
-    reached = current.select("driver_code", "closed_spells", F.struct(*SPELL_END).alias("reached"))
-    unseen = (
-        join_by_group(pieces, reached, ["driver_code"], "left")
-        .where(F.col("reached").isNull() | (F.struct(*SPELL_END) > F.col("reached")))
-        .drop("reached")
-        .fillna({"closed_spells": 0})
-    )
-    extended = _join_into_spells(unseen.unionByName(current.select(*unseen.columns)))
-    return history.where(~F.col("is_current")).unionByName(extended)
+def team_history(sessions: DataFrame) -> DataFrame:
+    """Each driver's spells, the unbroken runs of ``session_teams`` rows with one team."""
 
+    def session_as(names: list[str]) -> Column:
+        return F.struct(*[F.col(key).alias(name) for key, name in zip(SESSION, names)])
 
-def _join_into_spells(pieces: DataFrame) -> DataFrame:
-    """Merge a driver's consecutive pieces with one team, numbering on from ``closed_spells``."""
     moves = ~F.col("team").eqNullSafe(F.col("previous_team"))
     return (
-        Series.of(pieces, ["driver_code"], SPELL_START)
+        Series.of(sessions, ["driver_code"], SESSION)
         .running(previous_team=running.previous("team"), next_team=running.following("team"))
         .running(spell=running.count_so_far(moves))
         .aggregate(
-            (F.col("closed_spells") + F.col("spell")).cast("int").alias("spell_number"),
+            F.col("spell").cast("int").alias("spell_number"),
             "team",
-            start=F.min(F.struct(*SPELL_START)),
-            end=F.max(F.struct(*SPELL_END)),
-            sessions=F.sum("sessions"),
+            start=F.min(session_as(SPELL_START)),
+            end=F.max(session_as(SPELL_END)),
+            sessions=F.count("*"),
             is_current=F.bool_or(F.col("next_team").isNull()),
         )
         .select("driver_code", "spell_number", "team", "start.*", "end.*", "sessions", "is_current")

@@ -47,16 +47,26 @@ def lap_sizes(samples: DataFrame) -> DataFrame:
 def lap_census(samples: DataFrame) -> DataFrame:
     """One row per sampled lap, even one with a null key. No sample is shuffled for it.
 
-    ``count`` counts the samples, and ``stray_samples`` those that are not in a trace.
+    ``count`` counts the samples, and ``stray_samples`` those that are not in a trace, among them
+    those ``without_distance`` and ``without_time``.
     ``lap_distance_m`` is the trace's greatest distance, null if the lap has no trace.
     """
     return samples.groupBy(*LAP).agg(
         F.count("*").alias("count"),
         F.count_if(~_in_a_trace()).alias("stray_samples"),
+        F.count_if(F.isnull("distance_m")).alias("without_distance"),
+        F.count_if(F.isnull("elapsed_seconds")).alias("without_time"),
         F.max(F.when(_in_a_trace(), F.col("distance_m"))).alias("lap_distance_m"),
     )
 
 
+def finish_times(samples: DataFrame) -> DataFrame:
+    """Each moving trace's last time at its greatest distance: its time at the end of any grid."""
+    finish = F.max(F.struct("distance_m", "elapsed_seconds"))["elapsed_seconds"]
+    moving = trace_samples(samples).where(F.col("distance_m") > 0)
+    return moving.groupBy(*LAP).agg(finish.alias("finish_seconds"))
+
+
 def trace_order(through: str) -> list[str]:
     """The sort columns of a trace, up to the last channel that the caller uses.
 

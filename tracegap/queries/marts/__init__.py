@@ -23,6 +23,14 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.fillna(0, ["dimension_rows", "fact_rows"])
 
 
+def build_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, and tell which of the 35 tests each session passed, failed or skipped."""
+    marts = Marts(spark, new_folder(spark, "marts"))
+    laps, telemetry = read_table(spark, data_dir, "laps"), read_table(spark, data_dir, "telemetry")
+    transform.build_marts(laps, telemetry, marts)
+    return marts.test_results.read()
+
+
 def refresh_gap_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the downloads, and recompute only their sessions in a stored gap fact."""
     archive, marts = inputs.stored_archive(spark, data_dir), inputs.stored_gap_fact(spark, data_dir)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tracegap.jobs.quarantine import SortedTelemetry
-from tracegap.plans import quality, teams
-from tracegap.plans.comparison import TIME_ONLY
+from tracegap.plans import gaps, quality, suite
+from tracegap.plans.comparison import as_pairs
 from tracegap.queries import inputs
 from tracegap.sources.scratch import materialize, new_folder
 
@@ -12,8 +12,9 @@ from tracegap.sources.scratch import materialize, new_folder
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of violations of each of the 35 data tests."""
     comparison = inputs.comparison(spark, data_dir)
-    pairs = materialize(comparison.against_pole())
-    return quality.quality_report(comparison.laps, comparison, pairs)
+    profiles = comparison.stored_profiles()
+    fact = materialize(gaps.gap_fact(as_pairs(profiles)))
+    return suite.quality_report(comparison.laps, comparison.census, profiles, fact)
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,25 +39,15 @@ def check_sector_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_sector_sums(inputs.laps(spark, data_dir))
 
 
-def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the gap fact whose driver is missing from the driver dimension."""
-    dimension = teams.driver_dimension(inputs.laps(spark, data_dir))
-    return quality.check_fact_drivers(inputs.gap_fact(spark, data_dir), dimension)
-
-
-def _pairs_at_the_finish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finish is the same point on every grid, so a grid of one step is enough."""
-    return inputs.comparison(spark, data_dir).against_pole(1, TIME_ONLY)
-
-
 def compare_final_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver's gap at the finish, by telemetry and by stopwatch."""
-    return quality.compare_final_gap(_pairs_at_the_finish(spark, data_dir))
+    laps, samples = inputs.laps(spark, data_dir), inputs.samples(spark, data_dir)
+    return quality.compare_finish_times(laps, samples)
 
 
 def check_final_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers whose gap at the finish misses the stopwatch gap by more than 0.01 s."""
-    return quality.check_final_delta(_pairs_at_the_finish(spark, data_dir))
+    return compare_final_gap(spark, data_dir).where(quality.misses_the_stopwatch())
 
 
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracegap.jobs.team_history import TeamHistory
 from tracegap.keys import LAP
 from tracegap.plans import form, teams, timing
 from tracegap.queries import inputs
 from tracegap.sources.scratch import materialize, new_folder
-from tracegap.sources.versioned import VersionedTable
 
 _TIMES = ["lap_time_seconds", "lap_start_time_seconds"]
 
@@ -87,7 +87,7 @@ def driver_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the drivers' team spells up to the previous season, then merge the latest one in."""
     sessions = materialize(teams.session_teams(inputs.laps(spark, data_dir)))
     is_latest = F.col("season") == F.lit(sessions.agg(F.max("season")).first()[0])
-    history = VersionedTable(spark, new_folder(spark, "team-history"))
-    history.write(teams.team_history(sessions.where(~is_latest)))
-    history.write(teams.team_history(sessions.where(is_latest), history.read()))
-    return history.read()
+    history = TeamHistory(spark, new_folder(spark, "team-history"))
+    history.merge(sessions.where(~is_latest))
+    history.merge(sessions.where(is_latest))
+    return history.spells.read()
