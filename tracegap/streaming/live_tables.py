@@ -22,6 +22,8 @@ LONGEST_WAIT_ON_TRACK = timedelta(seconds=300)
 # A ruling is prompt if it comes within this many seconds of the start of its lap.
 PROMPT_RULING_SECONDS = 1800
 
+CAR_MINUTE = ["download_id", "driver_code", "window_start"]
+
 LAP_OR_RULING = StructType(
     [*schemas.LAP_RULINGS, schemas.LAPS["lap_start_date"], schemas.LAPS["lap_time_seconds"]]
 )
@@ -47,28 +49,36 @@ def _rank_drivers(lap_times: DataFrame) -> DataFrame:
     )
 
 
-def _count_per_instant(feed_samples: DataFrame) -> DataFrame:
+def _count_per_minute(feed_samples: DataFrame) -> DataFrame:
+    """One row per car and minute. Its instants are kept, as microseconds, to tell later repeats."""
+    timed = complete_rows(feed_samples, ["driver_code", "sampled_at"])
+    instant = F.timestamp_diff("microsecond", "window_start", "sampled_at").cast("int")
     return (
-        complete_rows(feed_samples, ["driver_code", "sampled_at"])
-        .groupBy("download_id", "driver_code", "sampled_at")
+        timed.withColumn("window_start", F.window("sampled_at", "1 minute")["start"])
+        .groupBy(*CAR_MINUTE)
         .agg(
             F.count("*").alias("sample_rows"),
+            F.collect_set(instant).alias("instants"),
             F.count_if(~all_present(["distance", "time_us", "speed"])).alias("incomplete_rows"),
             F.max("speed").alias("max_speed_kph"),
         )
     )
 
 
-def _count_per_minute(instants: DataFrame) -> DataFrame:
-    minute = F.window("sampled_at", "1 minute")["start"].alias("window_start")
-    return instants.groupBy("download_id", "driver_code", minute).agg(
+def _add_up_minutes(minutes: DataFrame) -> DataFrame:
+    return minutes.groupBy(*CAR_MINUTE).agg(
         F.sum("sample_rows").alias("sample_rows"),
-        F.count_distinct("sampled_at").alias("distinct_instants"),
+        F.array_distinct(F.flatten(F.collect_list("instants"))).alias("instants"),
         F.sum("incomplete_rows").alias("incomplete_rows"),
         F.max("max_speed_kph").alias("max_speed_kph"),
     )
 
 
+def _count_instants(minutes: DataFrame) -> DataFrame:
+    counted = minutes.withColumn("instants", F.size("instants").cast("long"))
+    return counted.withColumnRenamed("instants", "distinct_instants")
+
+
 def _merge_runs(pieces: DataFrame) -> DataFrame:
     """Join the pieces of a driver's runs that overlap or lie close enough together."""
     wait = F.col("first_lap_at") - F.col("last_seen_at")
@@ -131,10 +141,14 @@ def _match_rulings(events: DataFrame) -> DataFrame:
 
 
 # Each driver's best eligible lap, gap and place in every session.
-LEADERBOARD = LiveTable(schemas.LAPS, session_shelf, _eligible_lap_times, _rank_drivers)
+LEADERBOARD = LiveTable(
+    schemas.LAPS, session_shelf, _eligible_lap_times, lambda laps: laps.distinct(), _rank_drivers
+)
 # Repeats, missing values and top speed of the sample feed, per car and minute.
-FEED_HEALTH = LiveTable(schemas.FEED_SAMPLES, download_shelf, _count_per_instant, _count_per_minute)
+FEED_HEALTH = LiveTable(
+    schemas.FEED_SAMPLES, download_shelf, _count_per_minute, _add_up_minutes, _count_instants
+)
 # Each driver's runs on track. A late lap can join two runs into one.
-TRACK_RUNS = LiveTable(schemas.LAPS, session_shelf, _laps_as_runs, _merge_runs)
+TRACK_RUNS = LiveTable(schemas.LAPS, session_shelf, _laps_as_runs, _merge_runs, lambda runs: runs)
 # Each ruling once, with its lap's time and whether it came promptly, late or for no known lap.
-RULED_LAPS = LiveTable(LAP_OR_RULING, session_shelf, _fold_repeats, _match_rulings)
+RULED_LAPS = LiveTable(LAP_OR_RULING, session_shelf, _fold_repeats, _fold_repeats, _match_rulings)
