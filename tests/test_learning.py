@@ -159,6 +159,22 @@ def test_forecasts_cover_the_held_out_season_and_match_or_beat_the_baseline(spar
     assert predicted_error <= baseline_error
 
 
+def test_a_few_laps_are_enough_to_learn_a_habit(spark):
+    def timed(code, number, seconds, season):
+        return lap(
+            code, number, seconds, season=season, sector1_time_seconds=20.0, is_accurate=True
+        )
+
+    habits = {"quick": 59.5, "slow": 60.5}
+    laps = [timed(code, n, seconds, 2024) for code, seconds in habits.items() for n in range(10)]
+    laps += [timed(code, 1, 60.0, 2025) for code in habits]
+    found = lap_forecast.predict_lap_time(
+        staged_laps(spark, laps), table(spark, "session_calendar", [])
+    )
+    predicted = dict(rows_of(found, "driver_code", "predicted_seconds"))
+    assert 59.5 < predicted["quick"] < 59.99 and 60.01 < predicted["slow"] < 60.5
+
+
 def test_what_happens_after_the_first_sector_changes_no_forecast(spark, realistic_dir):
     laps, calendar = inputs.laps(spark, realistic_dir), inputs.calendar(spark, realistic_dir)
     factor = F.when(F.col("season") == laps.agg(F.max("season")).first()[0], 2).otherwise(1)
@@ -207,6 +223,37 @@ def test_the_corners_of_a_circuit_are_found_with_its_map_hidden(spark, realistic
     assert rows_of(found, "corner_number", "apex_m", "is_mapped") == expected
 
 
+def test_corner_ends_are_learned_from_braking_and_throttle(spark):
+    draw, samples, corners = np.random.default_rng(4), [], []
+    metres = np.arange(5.0, 6000, 10)
+    for circuit in range(1, 5):
+        apexes = np.arange(410.0, 5600, 700)
+        entries, exits = apexes - draw.uniform(60, 220, 8), apexes + draw.uniform(60, 220, 8)
+        knots = np.column_stack([entries, apexes, exits])
+        speeds = np.interp(metres, knots.ravel(), [280, 90, 280] * 8)
+        for place, speed, phase in zip(metres, speeds, np.searchsorted(knots.ravel(), metres) % 3):
+            pedals = {"brake": bool(phase == 1), "throttle": [100.0, 0.0, 50.0][phase]}
+            samples += trace("A", 1, [(place, place / 50, speed)], round_number=circuit, **pedals)
+        corners += [
+            dict(zip(("entry_m", "apex_m", "exit_m"), row), circuit_id=circuit) for row in knots
+        ]
+    calendar = [{**SESSION, "round_number": n, "circuit_id": n} for n in range(1, 5)]
+    found = corner_detection.detect_corners(
+        staged_samples(spark, samples),
+        table(spark, "session_calendar", calendar),
+        table(spark, "corners", corners[:-8]),
+    )
+    learned = np.array(rows_of(found.where("not is_mapped"), "entry_m", "apex_m", "exit_m"))
+    offsets = knots - knots[:, [1]]
+    best_constant_error = np.abs(offsets - np.median(offsets, axis=0))[:, [0, 2]].mean()
+    assert np.abs(learned - knots)[:, [0, 2]].mean() < best_constant_error / 2
+
+
+def test_every_trace_gets_a_finding(spark, data_dir):
+    found = learning.anomalous_traces(spark, data_dir)
+    assert found.count() == stated(data_dir, "sampling_profile").num_rows
+
+
 def test_planted_mistakes_and_faults_stand_out_from_ordinary_laps(any_spark):
     draw, metres = np.random.default_rng(9), np.arange(10.0, 2000, 20)
 
@@ -219,6 +266,10 @@ def test_planted_mistakes_and_faults_stand_out_from_ordinary_laps(any_spark):
     samples += drive("driver_mistake", where=slice(50, 56), factor=0.6)
     samples += drive("sensor_fault", where=slice(20, 21), factor=3) + drive("off_pace", 0.6)
     samples += trace("not_scored", 1, [(9000, 0, None)])
+    samples += trace("not_scored without a circuit", 1, [(10, 0, 100), (20, 1, 100)], season=1999)
+    drifting = {"driver_code": "driver_mistake with drift"}
+    mistake = [row for row in samples if row["driver_code"] == "driver_mistake"]
+    samples += [{**row, **drifting, "distance": 1.01 * row["distance"]} for row in mistake]
     scored = anomalies.anomalous_traces(
         staged_laps(any_spark, []),
         staged_samples(any_spark, samples),
@@ -226,6 +277,8 @@ def test_planted_mistakes_and_faults_stand_out_from_ordinary_laps(any_spark):
     )
     laps = scored.toPandas().set_index("driver_code")
     assert [code.split()[0] for code in laps.index] == list(laps.finding)
-    assert set(laps.anomaly_score.nlargest(2).index) == {"driver_mistake", "sensor_fault"}
+    scores = laps.anomaly_score
+    assert scores.pop("driver_mistake with drift") == pytest.approx(scores["driver_mistake"])
+    assert set(scores.nlargest(2).index) == {"driver_mistake", "sensor_fault"}
     assert laps.worst_at_m["sensor_fault"] == metres[20]
     assert laps.worst_at_m["driver_mistake"] in metres[50:56]

@@ -5,18 +5,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.functions.numeric import clip, safe_ratio
+from tracegap.functions.numeric import NOISE, clip, relative_to, safe_ratio
 from tracegap.keys import LAP
 from tracegap.operators import running
+from tracegap.operators.columns import complete_rows
 from tracegap.operators.series import Series
 from tracegap.operators.skew import join_by_group
 from tracegap.plans import traces
 from tracegap.plans.sessions import with_circuit
+from tracegap.sources.scratch import materialize
 
-SPOT_M = 20
+# A lap is divided into this many spots, of about 20 m each.
+SPOTS = 250
 SPOT = ["circuit_id", "spot"]
-# A spot with fewer samples has no usual value.
-MIN_SPOT_SAMPLES = 5
+# At a spot with this few samples, the variance that is allowed for doubles.
+THIN_EVIDENCE = 4
 
 
 class Channel(NamedTuple):
@@ -50,7 +53,10 @@ OFF_PACE_RATIO = 0.8
 
 
 def anomalous_traces(laps: DataFrame, samples: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Score every trace at a known circuit by how far it departs from the circuit's usual trace.
+    """Score every trace by how far it departs from its circuit's usual trace.
+
+    Laps are aligned by relative position, so the drift of a car's distance count changes nothing.
+    A trace without a known circuit, or that covers no distance, is listed as ``not_scored``.
 
     A sample's deviation is its distance from the median at its spot of the track, in units of the
     spread there. Speed is first divided by the lap's ``pace_ratio``, so that a lap which is merely
@@ -58,12 +64,17 @@ def anomalous_traces(laps: DataFrame, samples: DataFrame, calendar: DataFrame) -
     deviations, in which both one wild sample and a lasting offset stand out. ``anomaly_score`` is
     the highest of them, ``worst_at_m`` tells where to look, and ``finding`` is a first diagnosis.
     """
-    located = with_circuit(traces.trace_samples(samples), calendar).withColumn(
-        "spot", F.floor(F.col("distance_m") / SPOT_M)
+    census = traces.lap_census(traces.trace_samples(samples)).select(
+        *LAP, "count", "lap_distance_m"
+    )
+    census = materialize(with_circuit(census, calendar, "left"))
+    position = clip(relative_to(F.col("distance_m"), F.col("lap_distance_m")), 0, 1)
+    located = join_by_group(traces.trace_samples(samples), census, LAP, "left").withColumn(
+        "spot", F.floor(position * SPOTS + NOISE)
     )
     compared = _against_usual(join_by_group(located, _usual_trace(located), SPOT, "left"))
     order = traces.trace_order("speed_kph")
-    scored = _score_laps(_level_speed(Series.of(compared, LAP, order, traces.lap_sizes(samples))))
+    scored = _score_laps(_level_speed(Series.of(compared, LAP, order, census)))
     context = laps.groupBy(*LAP).agg(
         F.min("lap_time_seconds").alias("lap_time_seconds"),
         F.bool_or(F.col("compound").isin("INTERMEDIATE", "WET")).alias("on_rain_tyres"),
@@ -83,10 +94,7 @@ def anomalous_traces(laps: DataFrame, samples: DataFrame, calendar: DataFrame) -
 
 
 def _usual_trace(located: DataFrame) -> DataFrame:
-    """Per spot, ``usual_<channel>``: the 10th, 50th and 90th percentile over all laps.
-
-    A dead distance channel puts a whole lap at 0 m, and must not pass for what is usual there.
-    """
+    """Per spot, ``usual_<channel>``: the 10th, 50th and 90th percentile and the sample count."""
 
     def reading(name: str) -> Column:
         column, ceiling, _ = CHANNELS[name]
@@ -95,12 +103,12 @@ def _usual_trace(located: DataFrame) -> DataFrame:
 
     percentiles = F.percentile("value", [0.1, 0.5, 0.9], F.col("count"))
     return (
-        located.where(F.col("distance_m") > 0)
+        complete_rows(located, SPOT)
         .select(*SPOT, F.posexplode(F.array(*map(reading, CHANNELS))).alias("channel", "value"))
         .groupBy(*SPOT, "channel", "value")
         .agg(F.count("value").alias("count"))
         .groupBy(*SPOT, "channel")
-        .agg(F.when(F.sum("count") >= MIN_SPOT_SAMPLES, percentiles).alias("usual"))
+        .agg(F.array_append(percentiles, F.sum("count").cast("double")).alias("usual"))
         .groupBy(*SPOT)
         .pivot("channel", list(range(len(CHANNELS))))
         .agg(F.first("usual"))
@@ -116,7 +124,8 @@ def _against_usual(samples: DataFrame) -> DataFrame:
 
     def spread(name: str) -> Column:
         usual = F.col(f"usual_{name}")
-        return (usual[2] - usual[0]) / DEVIATIONS_BETWEEN_DECILES + CHANNELS[name].granted_spread
+        seen = (usual[2] - usual[0]) / DEVIATIONS_BETWEEN_DECILES + CHANNELS[name].granted_spread
+        return seen * F.sqrt(1 + safe_ratio(F.lit(THIN_EVIDENCE), usual[3]))
 
     def deviation(name: str) -> Column:
         value = F.col(CHANNELS[name].column).cast("double")

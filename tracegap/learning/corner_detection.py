@@ -1,12 +1,13 @@
 """Draws up corner maps from telemetry, having learned how corners look on mapped circuits."""
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tracegap.functions.numeric import clip, safe_ratio
 from tracegap.keys import SESSION
-from tracegap.learning.linear import as_features, fit_probability
+from tracegap.learning.linear import as_features, fit_linear, fit_probability
 from tracegap.plans import traces
 from tracegap.plans.sessions import with_circuit
 from tracegap.sources.scratch import materialize
@@ -18,41 +19,51 @@ APEX_REACH_M = 25
 APEX_SPACING_SPOTS = 5
 # The distance from a corner's entry or exit to its apex, where no map can teach it.
 DEFAULT_HALF_CORNER_M = 100.0
+# Braking and throttle recovery are looked for up to this many spots from an apex.
+CORNER_REACH_SPOTS = 12
+# The mapped circuits are dealt into this many folds, each judged by a model of the others.
+FOLDS = 2
 
 
 def detect_corners(samples: DataFrame, calendar: DataFrame, corners: DataFrame) -> DataFrame:
     """The corners that the telemetry shows at every circuit, in the form of the corner table.
 
+    A classifier finds the apexes. Two regressions then place the entry by how far before the apex
+    the braking begins, and the exit by how far after it the throttle recovers.
+
     The rows with ``is_mapped`` false are the new maps. The others show how far to trust them:
-    ``apex_error_m`` is the distance to the nearest mapped apex.
+    ``apex_error_m`` is the distance to the nearest mapped apex, and their apexes come from a model
+    that has not seen their circuit.
 
     All samples of a circuit are aggregated into one profile of speed and pedals. Everything after
     that works on one row per 20 m of track.
     """
-    spots = materialize(
-        _with_nearest_apex(_track_profiles(samples, calendar).withColumns(_features()), corners)
+    described = _track_profiles(samples, calendar).withColumns(
+        {**_features(), **_pedal_distances()}
     )
-    at, apex = F.col("at_m"), F.col("apex_m")
-    extents = corners.agg(F.avg(apex - F.col("entry_m")), F.avg(F.col("exit_m") - apex))
-    before_m, after_m = extents.fillna(DEFAULT_HALF_CORNER_M).first()
-
+    spots = materialize(_with_nearest_corner(described, corners))
     strength = F.struct("confidence", "spot")
     nearby = _spots_between(-APEX_SPACING_SPOTS, APEX_SPACING_SPOTS)
-    return (
-        _with_confidence(spots)
+    apexes = materialize(
+        spots.withColumn("confidence", _held_out_confidence(spots))
         .withColumn("is_peak", strength == F.max(strength).over(nearby))
         .where(F.col("is_peak") & (F.col("confidence") >= 0.5))
-        .select(
-            "circuit_id",
-            F.row_number().over(_along_the_track()).alias("corner_number"),
-            F.greatest(at - before_m, F.lit(0.0)).alias("entry_m"),
-            at.alias("apex_m"),
-            (at + after_m).alias("exit_m"),
-            F.col("speed").alias("apex_speed_kph"),
-            "confidence",
-            F.col("apex_error_m").isNotNull().alias("is_mapped"),
-            "apex_error_m",
-        )
+    )
+    at = F.col("at_m")
+    before_m = _fitted_reach(apexes, at - F.col("mapped_entry_m"), "braking_m")
+    after_m = _fitted_reach(apexes, F.col("mapped_exit_m") - at, "recovery_m")
+    return apexes.select(
+        "circuit_id",
+        F.row_number().over(_along_the_track()).alias("corner_number"),
+        F.greatest(at - before_m, F.lit(0.0)).alias("entry_m"),
+        at.alias("apex_m"),
+        (at + after_m).alias("exit_m"),
+        F.col("speed").alias("apex_speed_kph"),
+        "confidence",
+        F.col("apex_error_m").isNotNull().alias("is_mapped"),
+        "apex_error_m",
+        (at - F.col("braking_m")).alias("braking_onset_m"),
+        (at + F.col("recovery_m")).alias("full_throttle_m"),
     )
 
 
@@ -105,21 +116,58 @@ def _features() -> dict[str, Column]:
     )
 
 
-def _with_nearest_apex(spots: DataFrame, corners: DataFrame) -> DataFrame:
-    """Add ``apex_error_m``, null at unmapped circuits. A missing apex is put mid-corner."""
-    apex = F.coalesce("apex_m", (F.col("entry_m") + F.col("exit_m")) / 2)
-    tracks = corners.groupBy("circuit_id").agg(F.collect_list(apex).alias("apexes"))
-    distances = F.transform("apexes", lambda metres: F.abs(metres - F.col("at_m")))
-    located = spots.join(tracks, "circuit_id", "left")
-    return located.withColumn("apex_error_m", F.array_min(distances)).drop("apexes")
+def _pedal_distances() -> dict[str, Column]:
+    """The metres since the last onset of braking, and until the throttle is next wide open."""
+    at, brakes = F.col("at_m"), F.col("braking") >= 0.5
+    onset = brakes & ~F.lag(brakes).over(_along_the_track()).eqNullSafe(True)
+    behind, ahead = _spots_between(-CORNER_REACH_SPOTS, 0), _spots_between(0, CORNER_REACH_SPOTS)
+    recovered = F.min(F.when(F.col("throttle") >= 0.9, at)).over(ahead) - at
+    return as_features(
+        braking_m=at - F.max(F.when(onset, at)).over(behind),
+        recovery_m=F.coalesce(recovered, F.lit(CORNER_REACH_SPOTS * SPOT_M)),
+    )
 
 
-def _with_confidence(spots: DataFrame) -> DataFrame:
-    """Add the probability of being at an apex. Without maps to learn from, use the dip's depth."""
-    examples = spots.where(F.col("apex_error_m").isNotNull()).withColumn(
-        "label", (F.col("apex_error_m") <= APEX_REACH_M).cast("double")
+def _with_nearest_corner(spots: DataFrame, corners: DataFrame) -> DataFrame:
+    """Add ``apex_error_m`` and that corner's ends, or nulls. A missing apex is put mid-corner."""
+    apex = F.coalesce("apex_m", (F.col("entry_m") + F.col("exit_m")) / 2).alias("apex_m")
+    mapped = F.collect_list(F.struct(apex, "entry_m", "exit_m")).alias("mapped")
+
+    def seen_from_here(corner: Column) -> Column:
+        return F.struct(
+            F.abs(corner["apex_m"] - F.col("at_m")).alias("apex_error_m"),
+            *[corner[end].alias(f"mapped_{end}") for end in ("entry_m", "exit_m")],
+        )
+
+    return (
+        spots.join(corners.groupBy("circuit_id").agg(mapped), "circuit_id", "left")
+        .withColumn("nearest", F.array_min(F.transform("mapped", seen_from_here)))
+        .select(*spots.columns, "nearest.*")
     )
+
+
+def _held_out_confidence(spots: DataFrame) -> Column:
+    """The probability of being at an apex, by a model that has not seen the spot's circuit."""
+    is_mapped, fold = F.isnotnull("apex_error_m"), F.pmod("circuit_id", F.lit(FOLDS))
+    of_mapped = [
+        F.when(is_mapped & (fold == number), _confidence(spots.where(is_mapped & (fold != number))))
+        for number in range(FOLDS)
+    ]
+    return F.coalesce(*of_mapped, _confidence(spots.where(is_mapped)))
+
+
+def _confidence(mapped: DataFrame) -> Column:
+    """Fit the probability of being at an apex. Without maps to learn from, use the dip's depth."""
+    examples = mapped.withColumn("label", (F.col("apex_error_m") <= APEX_REACH_M).cast("double"))
     if examples.select("label").distinct().count() < 2:
-        return spots.withColumn("confidence", F.col("dip") * 10)
-    estimator = LogisticRegression(regParam=0.01, tol=1e-4)
-    return spots.withColumn("confidence", fit_probability(estimator, examples, list(_features())))
+        return F.col("dip") * 10
+    return fit_probability(LogisticRegression(regParam=0.01, tol=1e-4), examples, list(_features()))
+
+
+def _fitted_reach(apexes: DataFrame, mapped_m: Column, feature: str) -> Column:
+    """How far a corner reaches from its apex, fitted on the mapped corners that were found."""
+    examples = apexes.where(F.col("apex_error_m") <= 2 * APEX_REACH_M).withColumn("label", mapped_m)
+    if examples.isEmpty():
+        return F.lit(DEFAULT_HALF_CORNER_M)
+    reach = fit_linear(LinearRegression(regParam=1.0), examples, [feature])
+    return F.greatest(reach, F.lit(SPOT_M / 2))

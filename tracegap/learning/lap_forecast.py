@@ -15,8 +15,6 @@ from tracegap.sources.scratch import materialize
 # Laps that miss the baseline by more than this share had an incident after the first sector,
 # which nothing known at its end can predict. They are left out of the fit.
 INCIDENT_SHARE = 0.02
-# With fewer laps to fit, a correction would mostly be noise.
-MIN_FIT_ROWS = 200
 # A driver's habit is the mean miss of their earlier laps, diluted by this many laps without one.
 HABITS = {"habit": ["driver_code"], "habit_here": ["driver_code", "circuit_id"]}
 HABIT_PRIOR_LAPS = 4
@@ -27,7 +25,8 @@ def predict_lap_time(laps: DataFrame, calendar: DataFrame) -> DataFrame:
 
     The baseline is the first sector times the circuit's median ratio of lap to first sector. A
     ridge regression corrects it for how unusual that sector was, for the speed at its end, and
-    for the driver's habit of being quicker or slower in the rest of the lap.
+    for the driver's habit of being quicker or slower in the rest of the lap. It is fitted on any
+    number of laps, and trusted the less the fewer they are.
     """
     usable = materialize(with_circuit(_usable_laps(laps), calendar, "left"))
     trains = F.col("season") < F.lit(usable.agg(F.max("season")).first()[0])
@@ -36,15 +35,30 @@ def predict_lap_time(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     labelled = materialize(_with_baseline(usable, usable.where(trains)).withColumn("label", label))
 
     described, correction = _with_habits(labelled).withColumns(_features()), F.lit(0.0)
-    if labelled.where(F.isnotnull("label")).count() >= MIN_FIT_ROWS:
-        examples = materialize(described.where(F.isnotnull("label")))
-        correction = fit_linear(LinearRegression(regParam=1e-3), examples, list(_features()))
+    examples = materialize(described.where(F.isnotnull("label")))
+    if not examples.isEmpty():
+        fitted = fit_linear(LinearRegression(regParam=1e-3), examples, list(_features()))
+        correction = _shrunk(fitted, examples)
     predicted = F.col("baseline_seconds") * (1 + clip(correction, -INCIDENT_SHARE, INCIDENT_SHARE))
     return described.where(~trains).select(
         *LAP, "lap_time_seconds", "baseline_seconds", predicted.alias("predicted_seconds")
     )
 
 
+def _shrunk(fitted: Column, examples: DataFrame) -> Column:
+    """The differences between laps that a fit finds, less the share that chance explains.
+
+    The fit's mean is taken out, since the baseline already has the right median and misses are
+    skewed. The rest is James-Stein shrinkage: even on pure noise, each coefficient takes about one
+    lap's share off the variance.
+    """
+    laps, mean, before, after = examples.agg(
+        F.count("*"), F.avg(fitted), F.var_pop("label"), F.var_pop(F.col("label") - fitted)
+    ).first()
+    gain, by_chance = before - after, len(_features()) * before / laps
+    return (fitted - mean) * (1 - by_chance / gain if gain > by_chance else 0.0)
+
+
 def _usable_laps(laps: DataFrame) -> DataFrame:
     """The accurately timed laps that are listed exactly once."""
     return (

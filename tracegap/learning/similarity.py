@@ -19,7 +19,7 @@ def similar_laps(
 
     A lap is described by the share of its time that has passed at evenly spaced checkpoints, so
     a slow and a fast lap can be alike. At circuits with more than ``cell_rows`` laps the search
-    is approximate; the reported distances are always exact.
+    is approximate, and runs until its measured recall is high enough; distances are always exact.
     """
     lap_seconds = F.get("elapsed_seconds", CHECKPOINTS)
     shares = F.transform(F.slice("elapsed_seconds", 2, CHECKPOINTS - 1), lambda t: t / lap_seconds)

@@ -2,81 +2,118 @@
 
 A group is divided into cells around random pivots, recursively, until every cell fits one small
 matrix product. Neighbours that a cell border separates are found by dividing the group again with
-other pivots. That is repeated until a fresh division hardly improves the group's lists. A group
-that fits one cell is searched exactly, in one pass.
+other pivots. That is repeated until the lists of some probe items, whose true neighbours are looked
+up in the whole group, have the wanted recall. A group that fits one cell is searched exactly.
 """
 
-from itertools import count
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracegap.functions.numeric import NOISE
 from tracegap.operators.columns import union_all
 from tracegap.operators.skew import join_by_group
 from tracegap.sources.scratch import materialize
 
 CELL_ROWS = 2048
 MAX_PIVOTS = 16
-# The search of a group ends with the first division that contributes under this share of its lists.
-SETTLED_SHARE = 0.02
+# Recall is measured on this many items of a group, which leaves a standard error under 1%.
+PROBES = 256
+
+
+class RecallNotReachedError(RuntimeError):
+    """The search of some group gave up before it found enough of the true neighbours."""
 
 
 def nearest_neighbours(
-    items: DataFrame, group: str, k: int, cell_rows: int = CELL_ROWS
+    items: DataFrame,
+    group: str,
+    k: int,
+    cell_rows: int = CELL_ROWS,
+    *,
+    recall: float = 0.98,
+    max_divisions: int = 64,
 ) -> DataFrame:
     """For each item the ``k`` nearest others of its group, or all others if there are fewer.
 
     ``items`` has a text ``item`` that is unique, a ``vector``, and the ``group`` column. It is read
     many times, so pass it materialized. The result has ``item``, ``match``, the exact Euclidean
-    ``distance`` and ``place``. Ties are broken arbitrarily.
+    ``distance`` and ``place``. Ties are broken arbitrarily. It is an error if some group's measured
+    ``recall`` is not reached within ``max_divisions``.
     """
-    nearest_first = Window.partitionBy("item").orderBy("distance", "division", "match")
+    nearest_first = Window.partitionBy("item").orderBy("distance", "match")
+    sizes = items.groupBy(group).agg(F.count("*").alias("rows"))
+    unsettled = materialize(sizes.where(F.col("rows") > cell_rows))
+    radii = None if unsettled.isEmpty() else _probe_radii(items, unsettled, group, k, cell_rows)
     settled, lists = [], []
-    for division in count():
-        cells, was_divided = _divide(items, group, cell_rows, seed=division)
-        found = _search_cells(cells, group, k).withColumn("division", F.lit(division))
+    for division in range(max_divisions):
+        found = _search_cells(_divide(items, group, cell_rows, seed=division), group, k)
         best = materialize(
             union_all([*lists, found])
             .repartition("item")
             .groupBy(group, "item", "match")
-            .agg(F.min("distance").alias("distance"), F.min("division").alias("division"))
+            .agg(F.min("distance").alias("distance"))
             .withColumn("place", F.row_number().over(nearest_first))
             .where(F.col("place") <= k)
         )
-        if not was_divided:
-            break
-        unsettled = materialize(_unsettled_groups(items, best, group, k, cell_rows, division))
+        if radii is not None:
+            unsettled = materialize(_short_of_recall(unsettled, best, radii, group, k, recall))
         if unsettled.isEmpty():
-            break
+            return union_all([*settled, best]).select("item", "match", "distance", "place")
         settled.append(join_by_group(best, unsettled, [group], "left_anti"))
         lists = [join_by_group(best, unsettled, [group], "left_semi").drop("place")]
         items = join_by_group(items, unsettled, [group], "left_semi")
-    return union_all([*settled, best]).select("item", "match", "distance", "place")
+    raise RecallNotReachedError(f"{unsettled.count()} groups stay below a recall of {recall}")
 
 
-def _unsettled_groups(
-    items: DataFrame, best: DataFrame, group: str, k: int, cell_rows: int, division: int
+def _probe_radii(
+    items: DataFrame, groups: DataFrame, group: str, k: int, cell_rows: int
 ) -> DataFrame:
-    """The divided groups whose lists are not yet full, or still changing."""
-    rows, listed = F.col("rows"), F.col("listed")
-    progress = best.groupBy(group).agg(
-        F.count("*").alias("listed"), F.count_if(F.col("division") == division).alias("fresh")
+    """The true distance from each probe ``item`` to its ``k``-th nearest, block by block."""
+    blocks = F.ceil(F.col("rows") / cell_rows)
+    members = join_by_group(items, groups, [group])
+    draw = F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64("item"), "item"))
+    probes = members.withColumn("draw", draw).where(F.col("draw") <= PROBES)
+    visits = probes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    candidates = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+
+    def nearest_in_block(block: pd.DataFrame) -> pd.DataFrame:
+        is_probe, vectors = block["draw"].notna().to_numpy(), np.stack(block["vector"].to_numpy())
+        names, found = block["item"].to_numpy(), []
+        for name, vector in zip(names[is_probe], vectors[is_probe]):
+            distances = np.linalg.norm(vectors[~is_probe & (names != name)] - vector, axis=1)
+            found += [(name, distance) for distance in np.sort(distances)[:k]]
+        return pd.DataFrame(found, columns=["item", "radius"])
+
+    return materialize(
+        union_all([visits, candidates])
+        .groupBy(group, "block")
+        .applyInPandas(nearest_in_block, "item string, radius double")
+        .withColumn("place", F.row_number().over(Window.partitionBy("item").orderBy("radius")))
+        .where(F.col("place") <= k)
+        .groupBy("item")
+        .agg(F.max("radius").alias("radius"))
     )
-    short = listed < rows * F.least(rows - 1, F.lit(k))
-    return (
-        items.groupBy(group)
-        .agg(F.count("*").alias("rows"))
-        .where(rows > cell_rows)
-        .join(progress, group, "left")
-        .where(listed.isNull() | short | (F.col("fresh") >= SETTLED_SHARE * listed))
-        .select(group)
+
+
+def _short_of_recall(
+    groups: DataFrame, best: DataFrame, radii: DataFrame, group: str, k: int, recall: float
+) -> DataFrame:
+    """The groups whose lists are not yet full, or whose probes list too few true neighbours."""
+    is_true = (F.col("distance") <= F.col("radius") + NOISE).cast("int")
+    progress = (
+        best.join(radii, "item", "left")
+        .groupBy(group)
+        .agg(F.count("*").alias("listed"), F.avg(is_true).alias("recall"))
     )
+    is_full = F.col("listed") == F.col("rows") * F.least(F.col("rows") - 1, F.lit(k))
+    is_settled = (is_full & (F.col("recall") >= recall)).eqNullSafe(True)
+    return groups.join(progress, group, "left").where(~is_settled).select(group, "rows")
 
 
-def _divide(items: DataFrame, group: str, cell_rows: int, seed: int) -> tuple[DataFrame, bool]:
-    """Give every item a ``cell`` of at most ``cell_rows`` items. Tell if a group was split."""
+def _divide(items: DataFrame, group: str, cell_rows: int, seed: int) -> DataFrame:
+    """Give every item a ``cell`` of at most ``cell_rows`` items."""
     cell = [group, "cell"]
     pending, placed = items.withColumn("cell", F.lit(seed).cast("long")), []
     while True:
@@ -86,7 +123,7 @@ def _divide(items: DataFrame, group: str, cell_rows: int, seed: int) -> tuple[Da
             .where(F.col("rows") > cell_rows)
         )
         if crowded.isEmpty():
-            return union_all([*placed, pending]), bool(placed)
+            return union_all([*placed, pending])
         draw = F.row_number().over(Window.partitionBy(*cell).orderBy("lot"))
         pivots = materialize(
             pending.withColumn("lot", F.xxhash64("item", "cell"))

@@ -3,52 +3,117 @@
 A point may link to a later one if the line between them passes close enough to all points in
 between, which holds while its slope stays inside a cone that those points narrow. The fewest
 points are the shortest chain of links (Imai and Iri, 1986), found by breadth-first search.
+
+A series that fits one task is searched whole, which gives the true minimum. A long one is searched
+in pieces, and what they keep is then searched again across their borders. Of the dropped points,
+those on the convex hull of a link go along as *witnesses*: a line that passes close to them passes
+close to all, so every later link is still held to the original points.
 """
 
+from dataclasses import replace
+from itertools import count, pairwise
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, ByteType
 
 from tracegap.operators import running
 from tracegap.operators.series import Series
+from tracegap.sources.scratch import materialize
 
-# Longer series are thinned in pieces of this many points, each keeping its own ends.
 PIECE_POINTS = 4096
 
+_DROPPED, _WITNESS, _KEPT = range(3)
+
 
 def simplify_series(series: Series, x: str, y: str, tolerance: float) -> DataFrame:
     """Keep the ends of each series and the points needed to interpolate ``y`` for all others.
 
     ``x`` strictly increases along a series. ``series_points`` counts its points before thinning.
     """
+    sized = series.running(series_points=running.series_size()).with_columns(_role=F.lit(_KEPT))
+    thinned = _thin(replace(sized, long=None), x, y, tolerance)
+    if sized.long is not None:
+        points = sized.long.select(*thinned.columns)
+        thinned = thinned.union(_thin_in_pieces(points, series.keys, x, y, tolerance))
+    return thinned.where(F.col("_role") == _KEPT).drop("_role")
+
+
+def _thin_in_pieces(
+    points: DataFrame, keys: list[str], x: str, y: str, tolerance: float
+) -> DataFrame:
+    """Thin until every series has fitted one piece, or neither set of borders gains anything."""
+    totals = []
+    for turn in count():
+        sizes = materialize(points.groupBy(*keys).count())
+        longest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+        totals.append(total)
+        numbered = Series.of(points, keys, [x], sizes).running(_number=running.row_number())
+        shift = turn % 2 * PIECE_POINTS // 2 if longest > PIECE_POINTS else 0
+        piece = F.floor((F.col("_number") - 1 + shift) / PIECE_POINTS).alias("_piece")
+        points = materialize(_thin(numbered, x, y, tolerance, piece))
+        if longest <= PIECE_POINTS or totals[-3:] == [total] * 3:
+            return points
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def kept_places(xs: pd.Series, ys: pd.Series) -> pd.Series:
+
+def _thin(series: Series, x: str, y: str, tolerance: float, *piece: Column) -> DataFrame:
+    """The points that each series, or each ``piece`` of it, keeps. Pieces add their witnesses."""
+    with_witnesses = bool(piece)
+
+    @F.pandas_udf(ArrayType(ByteType()))
+    def new_roles(xs: pd.Series, ys: pd.Series, roles: pd.Series) -> pd.Series:
         lengths = xs.map(len).to_numpy(dtype=int)
-        keep = _fewest_points(np.hstack(list(xs)), np.hstack(list(ys)), lengths, tolerance)
-        return pd.Series([np.flatnonzero(part) for part in np.split(keep, lengths.cumsum()[:-1])])
+        all_x, all_y, may_stay = np.hstack(list(xs)), np.hstack(list(ys)), np.hstack(
+            list(roles)
+        ) == _KEPT
+        keep = _fewest_points(all_x, all_y, lengths, may_stay, tolerance)
+        assigned = np.where(keep, _KEPT, _DROPPED).astype(np.int8)
+        if with_witnesses:
+            bounds = np.unique(np.concatenate(([0], np.flatnonzero(keep), lengths.cumsum())))
+            for start, end in pairwise(bounds):
+                assigned[_hull(all_x, all_y, range(start + keep[start], end))] = _WITNESS
+        return pd.Series(np.split(assigned, lengths.cumsum()[:-1]))
 
-    piece = F.floor((F.col("_number") - 1) / PIECE_POINTS).alias("_piece")
+    in_order = F.sort_array(F.collect_list(F.struct(x, y, "_role")))
     return (
-        series.running(_number=running.row_number(), series_points=running.series_size())
-        .aggregate("series_points", piece, _points=F.sort_array(F.collect_list(F.struct(x, y))))
-        .withColumn("_kept", kept_places(f"_points.{x}", f"_points.{y}"))
-        .withColumn("_place", F.explode_outer("_kept"))
-        .withColumn("_point", F.get("_points", "_place"))
-        .select(*series.keys, "_point.*", "series_points")
+        series.aggregate("series_points", *piece, _point=in_order)
+        .withColumn("_role", new_roles(f"_point.{x}", f"_point.{y}", "_point._role"))
+        .select(*series.keys, "series_points", F.inline_outer(F.arrays_zip("_point", "_role")))
+        .where(F.col("_role") != _DROPPED)
+        .select(*series.keys, f"_point.{x}", f"_point.{y}", "series_points", "_role")
     )
 
 
+def _hull(x: np.ndarray, y: np.ndarray, places: range) -> list[int]:
+    """The corners of the convex hull of some consecutive points."""
+    corners = []
+    for direction in (places, reversed(places)):
+        chain: list[int] = []
+        for c in direction:
+            while len(chain) > 1:
+                a, b = chain[-2:]
+                if (x[b] - x[a]) * (y[c] - y[a]) > (y[b] - y[a]) * (x[c] - x[a]):
+                    break
+                chain.pop()
+            chain.append(c)
+        corners += chain
+    return corners
+
+
 def _fewest_points(
-    x: np.ndarray, y: np.ndarray, lengths: np.ndarray, tolerance: float
+    x: np.ndarray, y: np.ndarray, lengths: np.ndarray, may_stay: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Which points to keep, for series that lie end to end in ``x`` and ``y``."""
-    lasts = lengths.cumsum() - 1
-    last_of = np.repeat(lasts, lengths)
-    frontier = lasts - lengths + 1
-    reached_from = np.full(len(x), -1)
+    """Which of the points that may stay to keep, for series that lie end to end in ``x``, ``y``."""
+    series_of, candidates = np.repeat(np.arange(len(lengths)), lengths), np.flatnonzero(may_stay)
+    frontier = candidates[np.diff(series_of[candidates], prepend=-1) != 0]
+    lasts = candidates[np.diff(series_of[candidates], append=-1) != 0]
+    last_of = np.zeros(len(lengths), int)
+    last_of[series_of[lasts]] = lasts
+    last_of = last_of[series_of]
+    # A witness counts as reached from the start, so no link ends at it.
+    reached_from = np.where(may_stay, -1, np.arange(len(x)))
     reached_from[frontier] = frontier
     while len(frontier := frontier[reached_from[last_of[frontier]] < 0]):
         frontier = _follow_links(frontier, x, y, last_of, reached_from, tolerance)
