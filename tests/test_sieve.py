@@ -6,7 +6,7 @@ from tracegap.operators.sieve import FILTER_WORDS, Sieve
 
 @pytest.mark.parametrize("words, most_strangers", [(FILTER_WORDS, 2), (4, 10_000)])
 def test_no_row_with_a_key_is_lost_however_full_the_filter(cramped_spark, words, most_strangers):
-    rows = cramped_spark.range(10_000).selectExpr("int(nullif(id, 1)) AS id")
+    rows = cramped_spark.range(10_000).selectExpr("int(nullif(id, 1)) AS id", "0 AS _sieve_word")
     keys = cramped_spark.range(0, 10_000, 50).selectExpr("nullif(id, 0) AS key")
     sieve = Sieve(keys, words)
     passed, held = (

@@ -40,7 +40,8 @@ class Sieve:
 
     def _join(self, rows: DataFrame, on: Sequence[Column | str], how: str) -> DataFrame:
         word, bits = self._place(on)
-        all_set = (F.col("_sieve_word") == word) & (F.col("_sieve_bits").bitwiseAND(bits) == bits)
+        place, held = (self._filter[name] for name in self._filter.columns)
+        all_set = (place == word) & (held.bitwiseAND(bits) == bits)
         return rows.join(F.broadcast(self._filter), all_set, how)
 
     def _place(self, key: Sequence[Column | str]) -> tuple[Column, Column]:
