@@ -21,6 +21,7 @@ TEXTS = {
     "elsewhere": "Mrs Berg|192.0.2.1",
     "cyrillic": "Ольга Петрова|Иван Петров",
     "greek": "Νίκος Παπαδάκης",
+    "unusual": "Dr. MaRia Nguyễn|" + "|".join(f"{name} Ek" for name in GIVEN_NAMES[0]),
     "clean": CLEAN,
     "empty": "",
     "null": None,
@@ -89,6 +90,13 @@ def test_names_keep_their_gender_and_script(replaced):
     assert given in set(GIVEN_NAMES[5]) - {"Νίκος"} and re.fullmatch("[Α-Ω][α-ω]+ης", family)
 
 
+def test_given_names_stay_distinct_however_they_are_capitalised(replaced):
+    (_, given, family), *others = (name.split() for name in replaced["unusual"])
+    renamed = dict(zip(GIVEN_NAMES[0], (name for name, _ in others)))
+    assert sorted(renamed.values()) == sorted(renamed) and given.title() == renamed["Maria"]
+    assert re.fullmatch("[A-Z][a-z]{5}", family)
+
+
 def test_odd_rows_and_clean_texts_come_through(result, replaced):
     assert len(result) == 2 * len({(row.lang, row.text) for row in result}) == 2 * len(TEXTS)
     untouched = {row.lang: (row.text, row.pii_kinds) for row in result if row.n_replaced == 0}

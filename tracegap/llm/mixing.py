@@ -3,7 +3,7 @@
 Sizes are summed per source, a budget is shared among the sources by weight, and each source's
 target over its size is its repetition rate. A document is emitted ``floor(rate)`` times, and once
 more with a probability equal to the fraction. That draw is a hash of the document's id, so reruns,
-retries and other partitionings agree. No document is grouped by source or sent to the driver.
+retries and other partitionings agree. No document is grouped by source or collected.
 """
 
 import math

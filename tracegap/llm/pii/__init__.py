@@ -34,7 +34,8 @@ def replace_personal_data(
     on the same corpus agree, and only holders of that corpus can work it out.
 
     Null texts stay null, and texts without personal data stay as they are. Only ``text`` is looked
-    at, so ids may be null or repeated.
+    at, so ids may be null or repeated. A name is found only after a title or a listed given name,
+    and only in the Latin, Cyrillic and Greek scripts.
     """
     pattern, mentions, found = (
         spare_name(documents, name) for name in ("pattern", "mentions", "found")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tracegap.llm.pii.names import HONORIFICS
 
 # Latin, Greek and Cyrillic letters. Scripts that are written without spaces end a mention.
-_LETTER = "a-zA-ZÀ-ÖØ-öø-ɏΆ-ώЀ-ӿ"
+_LETTER = "a-zA-ZÀ-ÖØ-öø-ɏΆ-ώЀ-ӿḀ-ỿ"
 _START, _END = f"(?<![{_LETTER}0-9])", f"(?![{_LETTER}0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-_NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?\p{{Ll}}[{_LETTER}]*+(?:-\p{{Lu}}[{_LETTER}]++)?"
+_NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?(?=\p{{Ll}})[{_LETTER}]++(?:-\p{{Lu}}[{_LETTER}]++)?"
 
 # The formats of structured entities. Where two fit, the earlier one wins.
 FORMATS = {
@@ -50,7 +50,7 @@ def mention_pattern(text: Column, given_names: Sequence[Sequence[str]]) -> Colum
 def kind_of(mention: Column, given_names: Sequence[Sequence[str]]) -> Column:
     """A key of ``FORMATS``, ``given_name`` or ``family_name``."""
     structured = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in FORMATS.items()]
-    is_given = mention.isin(list(chain(*given_names)))
+    is_given = F.lower(mention).isin([name.lower() for name in chain(*given_names)])
     return F.coalesce(*structured, F.when(is_given, "given_name").otherwise("family_name"))
 
 

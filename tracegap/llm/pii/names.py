@@ -32,6 +32,6 @@ CHARACTER_CLASSES = (
     ("Ѐ-ӿ", "бвгдзклмнпрстфх"),
     ("αεηιουωάέήίόύώϊϋ", "αεηιου"),
     ("Ά-ώ", "βγδζθκλμνπρτφχ"),
-    ("aeiouà-æè-ïò-öø-ü", "aeiou"),
-    ("a-zß-öø-ɏ", "bcdfghklmnprstvz"),
+    ("aeiouà-æè-ïò-öø-üơưạ-ự", "aeiou"),
+    ("a-zß-öø-ɏḀ-ỿ", "bcdfghklmnprstvz"),
 )

@@ -86,7 +86,7 @@ def train_tagger(documents: DataFrame, *, max_passages: int = 2000, seed: int =
     """Fit a tagger on passages of at most ``max_passages`` documents, drawn by a hash of the text.
 
     What the patterns find in a passage is labelled secret, and made-up secrets and harmless
-    look-alikes are planted beside it. Only those passages, of 200 characters, reach the driver. An
+    look-alikes are planted beside it. Only those passages, of 200 characters, are collected. An
     empty corpus gives a tagger that has seen the made-up examples alone.
     """
     lot = uniform(F.lit(seed), "doc_id", "text")

@@ -6,7 +6,7 @@ hypergeometric law, says how many of its rows go to each shard. Rows are exchang
 again on arrival. Every order of the rows is then equally likely.
 
 The matrix is drawn in Spark by halving the partitions again and again, and a shard is permuted in
-pieces, so neither the driver nor any task holds a whole matrix or shard.
+pieces, so no single process holds a whole matrix or shard.
 """
 
 import math
