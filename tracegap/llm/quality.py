@@ -142,7 +142,8 @@ def apply_rules(
     return (
         measure(lookup(documents, store(by_stratum), {"stratum": F.col(stratum)}, own))
         .withColumn("failed_rules", F.array_compact(F.array(*failures)))
-        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+        # One comparison, as a filter on a conjunction would be split and measure each text twice.
+        .withColumn("kept", F.col("base_failed").cast("int") + F.size("failed_rules") == 0)
         .drop(own)
     )
 
