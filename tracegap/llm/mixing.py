@@ -54,7 +54,7 @@ def plan_mix(
     planned = lookup(sized, _targets(sized, weights, budget, max_rate), by_source, found)
 
     rate = F.col(found)["rate"]
-    draw = uniform(F.lit(seed), "source", "doc_id", F.when(F.isnull("doc_id"), F.col("size")))
+    draw = uniform(F.lit(seed), "source", "doc_id", F.when(F.isnull("doc_id"), size))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     of_source = {name: F.col(found)[name] for name in ("source_size", "target", "rate")}
     return planned.withColumns({**of_source, "copies": copies.cast("int")}).drop(found)
