@@ -31,6 +31,14 @@ def test_sessions_go_to_fixed_folders_in_sorted_files(spark, tmp_path):
     assert rows_of(stored.read()) == rows_of(rows)
 
 
+def test_many_small_sessions_are_written_by_several_tasks_with_one_file_each(spark, tmp_path):
+    settings = spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    SessionTable(spark, str(tmp_path), schemas.LAPS).write(laps_in_rounds(spark, "A", *range(16)))
+    tasks = [file.name.split("-")[1] for file in files_under(tmp_path)]
+    assert len(tasks) == 16 and len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize") == settings
+
+
 def test_replacing_empties_named_sessions_and_leaves_the_others_untouched(spark, tmp_path):
     stored = SessionTable(spark, str(tmp_path), schemas.LAPS)
     stored.write(laps_in_rounds(spark, "old", 1, 2, 345))

@@ -1,5 +1,8 @@
 """The Spark settings that the jobs are meant to run with."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,3 +24,14 @@ SETTINGS = {
 def session_builder(app_name: str = "tracegap") -> SparkSession.Builder:
     """A builder with these settings. Master, memory and parallelism are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

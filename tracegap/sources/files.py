@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tracegap.session import temporary_setting
+
+_SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path as that system takes it."""
@@ -73,4 +77,6 @@ def write_folders(
     # Replacing commits folder by folder. A new table is spared that and commits much faster.
     if exists(rows.sparkSession, root):
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.save(root, file_format, **options)
+    # A folder costs time however few bytes it gets, so a small table still needs all cores.
+    with temporary_setting(rows.sparkSession, _SMALLEST_TASK_SETTING, "1"):
+        writer.save(root, file_format, **options)
