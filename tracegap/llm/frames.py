@@ -1,12 +1,12 @@
 """Joins and bookkeeping for tables whose other columns must pass through untouched."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.operators.sieve import Sieve
+from tracegap.session import temporary_setting
 from tracegap.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -52,15 +52,5 @@ def unpack(rows: DataFrame, name: str) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder now, and free the shuffle files that it took to make them."""
-    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with temporary_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         return materialize(rows)
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
