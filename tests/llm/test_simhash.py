@@ -92,6 +92,29 @@ def test_links_connect_what_all_pairs_would_also_in_crowded_buckets(spark, block
     assert 1 < len(set(found.values())) < len(prints) - 50
 
 
+@pytest.mark.parametrize("width", [12, 16, 33])
+def test_masks_over_some_bits_cover_them_and_each_keeps_a_good_share(width):
+    bits = [1 << bit for bit in (63, *Random(width).sample(range(63), width - 1))]
+    masks = np.array(simhash.masks_over(sum(bits) - (1 << 64), 4)).view(np.uint64)
+    differences = np.array([sum(chosen) for chosen in combinations(bits, 4)], np.uint64)
+    assert np.logical_or.reduce([differences & mask == 0 for mask in masks]).all()
+    assert np.bitwise_or.reduce(masks) == sum(bits)
+    assert np.bitwise_count(masks).min() >= width // 4
+
+
+def test_an_overfull_bucket_is_covered_again_and_loses_no_link(cramped_spark):
+    random = Random(3)
+    unmasked = [1 << bit for bit in range(63) if not simhash.covering_masks(2)[0] >> bit & 1]
+    seeds = [sum(bit for bit in unmasked if random.random() < 0.5) for _ in range(500)]
+    prints = {seed ^ sum(random.sample(unmasked, flips)) for seed in seeds for flips in (0, 2, 3)}
+    frame = table(cramped_spark, "fingerprint long", [(value,) for value in prints])
+    # All share a bucket of the first table, whose tiles alone would copy each 375 times.
+    buckets = simhash.hash_into_buckets(frame, 2, block_size=4)
+    assert buckets.groupBy().sum("blocks").first()[0] < 20 * len(prints)
+    found = groups_of(prints, simhash.near_links(frame, 2, block_size=4).collect())
+    assert found == groups_of(prints, all_near_pairs(prints, radius=2))
+
+
 def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     prints = [1 << a | 1 << b for a, b in combinations(range(30), 2)]
     frame = table(spark, "fingerprint long", [(value,) for value in prints])

@@ -5,10 +5,12 @@ fingerprints within the radius agree on all bits of at least one mask, so no lin
 
 Only distinct fingerprints are hashed into buckets, so copies cost nothing. A crowded bucket is cut
 into blocks, and every two blocks meet in a tile of their own, which bounds the work of a task
-without losing a comparison. A bucket or tile reports a spanning forest, never its pairs.
+without losing a comparison. Tiles grow with the square of a bucket, so one that would need very
+many is first covered again, by masks over just the bits in which its members differ. A bucket or
+tile reports a spanning forest, never its pairs.
 """
 
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,14 @@ BITS = 64
 # A bucket with more fingerprints than this is cut into blocks of about this size.
 BLOCK_SIZE = 512
 
+# Tiling copies a fingerprint once per block, and covering again once per mask. The latter is chosen
+# from this many blocks per mask on, which leaves room for tiling the smaller buckets that result.
+BLOCKS_PER_MASK = 4
+# Each covering about halves the bits that can differ in a bucket: 32, then 16, then 8.
+FURTHER_COVERINGS = 2
+
+_BUCKET = ["table", "bucket"]
+
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     """The SimHash of a text as a signed long.
@@ -51,24 +61,19 @@ def covering_masks(radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def masks_over(varying: int, radius: int) -> list[int]:
+    """Like ``covering_masks``, but of the bits set in ``varying`` only, about half of them each."""
+    bits = np.array([1 << bit for bit in range(BITS) if varying >> bit & 1], np.uint64)
+    return (bits @ _balanced_parities(radius)[: len(bits)]).view(np.int64).tolist()
+
+
 def near_links(prints: DataFrame, radius: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Links ``(a, b)`` that connect distinct ``fingerprint`` values as all near pairs would."""
-    masks = F.array(*[F.lit(mask).cast("long") for mask in covering_masks(radius)])
-    bucketed = prints.select("fingerprint", F.posexplode(masks).alias("table", "mask")).select(
-        "fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bucket")
-    )
-    crowded = store(
-        bucketed.groupBy("table", "bucket")
-        .agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.hash("fingerprint"), blocks)
-    tile = ["table", "bucket", "low", "high"]
+    own = F.pmod(F.hash("fingerprint"), F.col("blocks"))
+    tile = [*_BUCKET, "low", "high"]
     tiles = (
-        join_by_group(bucketed, crowded, ["table", "bucket"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        hash_into_buckets(prints, radius, block_size)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
         # Nearly all buckets hold one fingerprint, so gathering before the shuffle saves nothing.
         .repartition(*tile)
@@ -85,6 +90,24 @@ def near_links(prints: DataFrame, radius: int, block_size: int = BLOCK_SIZE) ->
     )
 
 
+def hash_into_buckets(prints: DataFrame, radius: int, block_size: int) -> DataFrame:
+    """Each ``fingerprint`` with every ``table`` and ``bucket`` of it, and the bucket's ``blocks``.
+
+    Any two fingerprints within the radius share at least one bucket.
+    """
+    masks = F.array(*[F.lit(mask).cast("long") for mask in covering_masks(radius)])
+    bucketed = _masked(prints, masks, table=F.col("turn"))
+    crowded = _crowded(bucketed, block_size)
+    for _ in range(FURTHER_COVERINGS):
+        overfull = crowded.where(F.col("blocks") > BLOCKS_PER_MASK * F.size(masks)).drop("blocks")
+        if overfull.isEmpty():
+            break
+        finer = _cover_again(store(join_by_group(bucketed, overfull, _BUCKET, "left_semi")), radius)
+        bucketed = join_by_group(bucketed, overfull, _BUCKET, "left_anti").unionByName(finer)
+        crowded = _crowded(bucketed, block_size)
+    return join_by_group(bucketed, crowded, _BUCKET, "left").fillna({"blocks": 1})
+
+
 def group_near_duplicates(
     documents: DataFrame, *, shingle_words: int = 4, radius: int = 4, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -150,6 +173,46 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int, block_size:
     )
 
 
+def _masked(prints: DataFrame, masks: Column, table: Column) -> DataFrame:
+    """One row per fingerprint and mask. ``table`` may use ``turn``, the place of the mask."""
+    bucket = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    return prints.select("*", F.posexplode(masks).alias("turn", "mask")).select(
+        "fingerprint", table.alias("table"), bucket.alias("bucket")
+    )
+
+
+def _cover_again(bucketed: DataFrame, radius: int) -> DataFrame:
+    """Replace each bucket by tables of its own, masking the bits in which its members differ."""
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    masks = per_document(partial(masks_over, radius=radius), "array<long>", "varying")
+    families = store(
+        bucketed.groupBy(*_BUCKET).agg(varying.alias("varying")).withColumn("masks", masks)
+    )
+    # Should two tables get one number, their buckets merge, which only adds comparisons.
+    table = F.hash(*_BUCKET, "turn")
+    return _masked(join_by_group(bucketed, families, _BUCKET), F.col("masks"), table)
+
+
+@cache
+def _balanced_parities(radius: int) -> np.ndarray:
+    """Which masks keep the n-th bit. Each bit takes the vector that best serves the poorest."""
+    vectors = np.arange(1, 1 << radius + 1)
+    parities = np.bitwise_count(vectors[:, None] & vectors) % 2
+    chosen: list[int] = []
+    for _ in range(BITS):
+        chosen.append(int(np.argmax(parities @ 0.5 ** parities[chosen].sum(axis=0))))
+    return parities[chosen].astype(np.uint64)
+
+
+def _crowded(bucketed: DataFrame, block_size: int) -> DataFrame:
+    """The buckets that take several ``blocks``."""
+    return store(
+        bucketed.groupBy(*_BUCKET)
+        .agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
+        .where(F.col("blocks") > 1)
+    )
+
+
 def _simhash(text: bytes, length: int) -> int:
     words = text.lower().split()
     if not words:
