@@ -49,12 +49,14 @@ def write_archive(
     *,
     min_revisit_bytes: int = 1000,
     file_bytes: int = 256 * MEGABYTE,
+    file_records: int = 100_000,
     captured_at: datetime | None = None,
 ) -> DataFrame:
     """Write a record for each row of ``page_id``, ``url`` and ``html``, and return the index.
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the largest id is stored as a
-    response and the others as revisits of it. A file is closed once it passes ``file_bytes``.
+    response and the others as revisits of it. A file is closed once it passes ``file_bytes`` or has
+    ``file_records``, which bounds the index entries that a task holds when records are tiny.
     ``root`` must be new, and on a file system that executors reach through PyArrow.
 
     Null html is an empty payload. A null URL is written as ``about:blank``, and blanks and line
@@ -71,6 +73,7 @@ def write_archive(
         _write_files,
         folder=_records_folder(spark, root),
         file_bytes=file_bytes,
+        file_records=file_records,
         schema=to_arrow_schema(index),
     )
     records.mapInArrow(write, index).write.parquet(f"{root}/index")
@@ -255,7 +258,11 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch],
+    folder: str,
+    file_bytes: int,
+    file_records: int,
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     system, path = FileSystem.from_uri(folder)
     rows, task = _rows(batches), TaskContext.get().partitionId()
@@ -269,7 +276,7 @@ def _write_files(
                 entries.append({**row, "offset": file.tell(), "length": len(member)})
                 file.write(member)
                 content.update(member)
-                if file.tell() >= file_bytes:
+                if file.tell() >= file_bytes or len(entries) >= file_records:
                     break
         name = f"{task:06d}-{serial:03d}-{content.hexdigest()[:16]}.warc.gz"
         system.move(unfinished, f"{path}/{name}")
