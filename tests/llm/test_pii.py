@@ -17,6 +17,9 @@ TEXTS = {
     "phone": "+1 (202) 555-0143|202.555.0143|+49 30 5550 1234",
     "card": "4111 1111 1111 1111|4111111111111111|4111111111111112",
     "other": "192.0.2.1|192.0.2.2|000-12-3456",
+    "iban": "DE89 3704 0044 0532 0130 00|DE89370400440532013000|GB82 WEST 1234 5698 7654 32",
+    "ipv6": "2001:db8::a1|2001:0DB8:0:0:0:0:0:00A1|2001:db8::a1:0|2001:db8::|fe80::1",
+    "code": "Face::add at 12:30:45, DE12 and DE89370400440532013000FF",
     "latin": "Anna Berg|Dr. Berg|Anna|Peter Berg|Bergen",
     "elsewhere": "Mrs Berg|192.0.2.1",
     "cyrillic": "Ольга Петрова|Иван Петров",
@@ -71,6 +74,22 @@ def test_numbers_keep_their_layout_and_corefer_across_layouts(replaced):
     assert layout(ssn) == "999-99-9999" and ssn not in TEXTS["other"]
 
 
+def test_account_numbers_keep_their_country_and_layout_and_are_valid(replaced):
+    assert layout("|".join(replaced["iban"])) == layout(TEXTS["iban"])
+    spaced, plain, british = (number.replace(" ", "") for number in replaced["iban"])
+    assert spaced == plain and (plain[:2], british[:2]) == ("DE", "GB")
+    for number in (plain, british):
+        assert number[4:] not in TEXTS["iban"].replace(" ", "")
+        assert int("".join(str(int(digit, 36)) for digit in number[4:] + number[:4])) % 97 == 1
+
+
+def test_ipv6_addresses_corefer_however_they_are_abridged(replaced):
+    real = list(map(ipaddress.IPv6Address, TEXTS["ipv6"].split("|")))
+    made_up = list(map(ipaddress.IPv6Address, replaced["ipv6"]))
+    assert made_up[0] == made_up[1] and len(set(made_up) - set(real)) == len(set(real)) == 4
+    assert replaced["ipv6"][1] == replaced["ipv6"][0].upper() and made_up[-1].is_link_local
+
+
 def test_names_corefer_within_and_across_documents(replaced):
     woman, doctor, alone, man, town = replaced["latin"]
     given, family = woman.split()
@@ -100,7 +119,7 @@ def test_given_names_stay_distinct_however_they_are_capitalised(replaced):
 def test_odd_rows_and_clean_texts_come_through(result, replaced):
     assert len(result) == 2 * len({(row.lang, row.text) for row in result}) == 2 * len(TEXTS)
     untouched = {row.lang: (row.text, row.pii_kinds) for row in result if row.n_replaced == 0}
-    assert untouched == {"clean": (CLEAN, []), "empty": ("", []), "null": (None, [])}
+    assert untouched == {name: (TEXTS[name], []) for name in ("clean", "code", "empty", "null")}
     assert replaced["long"] == [prose(1, 100_000), *[replaced["other"][0]] * 3000]
     assert_passed_through(result, "_found", "kind")
 

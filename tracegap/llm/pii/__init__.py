@@ -1,6 +1,6 @@
 """Replacing personal data by keyed surrogates of the same type, with built-in functions only.
 
-``entities`` finds e-mail addresses, phone, card and social security numbers, IPv4 addresses and
+``entities`` finds e-mail and IP addresses, phone, card, account and social security numbers, and
 names. ``surrogates`` gives each distinct entity of the corpus one replacement of its own. This
 module puts the replacements into the texts. Documents without personal data are never shuffled.
 """

@@ -16,10 +16,41 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?(?=\p{{Ll}})[{_LETTER}]++(?:-\p{{Lu}}[{_LETTER}]++)?"
 
+# Global, unique local and link-local addresses. The prefix tells them from code such as "a::b".
+_GROUP = "[0-9a-f]{1,4}"
+_IPV6 = (
+    "(?i:(?:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80)"
+    f"(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,6}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?))"
+)
+
+# The length of an international bank account number, and the European countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT",
+    28: "CY HU PL",
+    29: "UA",
+    31: "MT",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+
 # The formats of structured entities. Where two fit, the earlier one wins.
 FORMATS = {
     "email": rf"[{_LETTER}0-9_][{_LETTER}0-9._%+-]{{0,63}}+@"
     rf"(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}",
+    "iban": rf"(?=[A-Z][A-Z]\d)(?:{_IBAN})",
+    "ipv6": _IPV6,
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
@@ -55,16 +86,25 @@ def kind_of(mention: Column, given_names: Sequence[Sequence[str]]) -> Column:
 
 
 def canonical(mention: Column, kind: Column) -> Column:
-    """The form that all mentions of one entity share: bare digits, or lower case."""
+    """The form that all mentions of one entity share: unspaced, unabridged, in lower case."""
     digits = F.regexp_replace(mention, r"\D", "")
     lacks_country = (kind == "phone") & ~mention.startswith("+") & (F.length(digits) == 10)
     return (
         F.when(lacks_country, F.concat(F.lit("1"), digits))
         .when(kind.isin("phone", "card", "ssn"), digits)
+        .when(kind == "iban", F.lower(F.replace(mention, F.lit(" "))))
+        .when(kind == "ipv6", _all_groups(F.lower(mention)))
         .otherwise(F.lower(mention))
     )
 
 
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with its ``::`` written out, and without leading zeros."""
+    zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(_GROUP)))
+    written_out = F.replace(address, F.lit("::"), F.concat(F.lit(":"), zeros))
+    return F.regexp_replace(written_out, "(?<=:)0+(?=[0-9a-f])|:$", "")
+
+
 def _person(given_names: Sequence[Sequence[str]]) -> str:
     titles = "|".join(HONORIFICS)
     given = "|".join(map(re.escape, chain(*given_names))) or "(?!)"

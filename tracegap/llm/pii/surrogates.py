@@ -21,9 +21,11 @@ from tracegap.operators.sieve import Sieve
 # After this many failed draws a format counts as crowded. Its surrogates then grow longer, or, if
 # its length is fixed, may equal the real value of another entity.
 CROWDED_AFTER = 4
-FIXED_LENGTH = ("ipv4", "ssn")
+FIXED_LENGTH = ("iban", "ipv4", "ipv6", "ssn")
 MAX_DRAWS = 64
 
+# In an account number, capitals are digits too.
+_DIGIT = "[0-9A-Z]"
 _ENDING = f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"
 
 
@@ -66,18 +68,20 @@ def in_layout_of(mention: Column, kind: Column, value: Column, surrogate: Column
     """The surrogate with the separators or the capitals of one mention of its entity."""
 
     def digit_in_place(character: Column, place: Column) -> Column:
-        digits_from_here = F.regexp_count(F.substr(mention, place + 1), F.lit(r"\d"))
+        digits_from_here = F.regexp_count(F.substr(mention, place + 1), F.lit(_DIGIT))
         digit = F.substr(surrogate, F.length(value) - digits_from_here + 1, F.lit(1))
-        return F.when(character.between("0", "9"), digit).otherwise(character)
+        return F.when(character.rlike(_DIGIT), F.upper(digit)).otherwise(character)
 
     def in_same_case(character: Column, place: Column) -> Column:
         model = F.substr(mention, place + 1, F.lit(1))
         return F.when(model != F.lower(model), F.upper(character)).otherwise(character)
 
-    extra_digits = F.substr(surrogate, F.length(value) + 1)
-    return F.when(
-        kind.isin("phone", "card", "ssn"), F.concat(_respell(mention, digit_in_place), extra_digits)
-    ).otherwise(_respell(surrogate, in_same_case))
+    number = F.concat(_respell(mention, digit_in_place), F.substr(surrogate, F.length(value) + 1))
+    return (
+        F.when(kind.isin("phone", "card", "ssn", "iban"), number)
+        .when((kind == "ipv6") & (mention != F.lower(mention)), F.upper(surrogate))
+        .otherwise(_respell(surrogate, in_same_case))
+    )
 
 
 def _corpus_key(entities: DataFrame) -> str:
@@ -131,6 +135,11 @@ def _draw(secret: str, attempt: int, renamed: dict[str, str]) -> Column:
         least + F.pmod(F.xxhash64(seed(value), F.lit(place)), F.lit(count))
         for place, (least, count) in enumerate([(1, 223), (0, 256), (0, 256), (1, 254)])
     ]
+    groups = [
+        F.lower(F.hex(F.pmod(F.xxhash64(seed(value), F.lit(place)), F.lit(1 << 16))))
+        for place in range(7)
+    ]
+    bank_account = F.concat(_scramble(F.substr(value, F.lit(5)), seed(value)), value.substr(1, 2))
     other_name = F.map_from_arrays(
         F.lit(list(renamed)).cast("array<string>"),
         F.lit(list(renamed.values())).cast("array<string>"),
@@ -141,6 +150,8 @@ def _draw(secret: str, attempt: int, renamed: dict[str, str]) -> Column:
         .when(kind == "card", F.concat(card_body, check_digit))
         .when(kind == "ssn", _scramble(value, seed(value)))
         .when(kind == "ipv4", F.concat_ws(".", *octets))
+        .when(kind == "ipv6", F.concat_ws(":", F.substring_index(value, ":", 1), *groups))
+        .when(kind == "iban", F.transform(F.array(bank_account), _as_iban)[0])
         .when(kind == "given_name", other_name[value])
         .otherwise(family_name)
     )
@@ -167,6 +178,18 @@ def _scramble(template: Column, seed: Column) -> Column:
     return _respell(template, substitute)
 
 
+def _as_iban(account: Column) -> Column:
+    """A valid IBAN from an account number that is followed by its country's two letters."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, F.lit("00")), ""), F.lit(0), append)
+    check_digits = F.lpad((98 - remainder).cast("string"), 2, "0")
+    country, number = F.right(account, F.lit(2)), F.left(account, F.length(account) - 2)
+    return F.concat(country, check_digits, number)
+
+
 def _luhn_sum(digits: Column) -> Column:
     """The card checksum. A surrogate keeps its last digit, so valid numbers stay valid."""
 
