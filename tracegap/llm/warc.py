@@ -3,20 +3,23 @@
 An archive is a folder with ``records/*.warc.gz`` in the WARC 1.1 format, one gzip member per
 record, and a Parquet table ``index`` with the file, offset, length, URL and digest of each record.
 Readers filter the index first, with any Spark condition or join. The selected byte ranges are then
-sorted, and neighbours are fetched in one read, so no file is ever scanned.
+sorted, and neighbours are fetched in one read. Only the files of other tools are ever scanned,
+once, to give them an index.
 
 The index is what commits an archive. A file gets its name, a digest of its content, only once it
 is whole, so a retried task replaces its own file and a lost one leaves nothing that is indexed.
 """
 
+import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -41,6 +44,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 _BATCH_ROWS = 256
+_SCAN_BYTES = MEGABYTE // 16
+# Tools write a SHA-1 either in hex or in base 32.
+_STATED_DIGEST = re.compile(rb"(?i)\nWARC-Payload-Digest: sha1:(?:([0-9a-f]{40})|([a-z2-7]{32}))\b")
 
 
 def write_archive(
@@ -80,6 +86,36 @@ def write_archive(
     return read_index(spark, root)
 
 
+def index_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the index for ``root/records/*.warc.gz`` that another tool made, and return it.
+
+    Each file is streamed by one task, a record at a time. Records of all types are listed, without
+    a ``page_id``. A revisit has no ``payload_bytes``, and a digest only if it states a SHA-1. A
+    file that is damaged, cut off or not compressed record by record is an error.
+    """
+    scanned = StructType.fromDDL(
+        "header string, payload_digest string, payload_bytes long,"
+        " file string, offset long, length long"
+    )
+    scan = partial(
+        _scan_files, folder=_records_folder(spark, root), schema=to_arrow_schema(scanned)
+    )
+    records = (
+        files.read_files(spark, f"{root}/records", [], "*.warc.gz")
+        .select(F.substring_index("path", "/", -1).alias("file"))
+        .mapInArrow(scan, scanned)
+    )
+    records.select(
+        F.lit(None).cast("long").alias("page_id"),
+        F.btrim(_field("WARC-Target-URI"), F.lit("<>")).alias("url"),
+        _field("WARC-Record-ID").alias("record_id"),
+        _field("WARC-Type").alias("record_type"),
+        _field("WARC-Refers-To").alias("refers_to_record"),
+        *records.drop("header").columns,
+    ).write.parquet(f"{root}/index")
+    return read_index(spark, root)
+
+
 def read_index(spark: SparkSession, root: str) -> DataFrame:
     """One row per record: its page, URL, ids, digest, ``file``, ``offset``, ``length``."""
     return spark.read.parquet(f"{root}/index")
@@ -129,7 +165,8 @@ def read_pages(selection: DataFrame, root: str) -> DataFrame:
     """Like ``read_records``, but a revisit gets the payload of its response, selected or not.
 
     Returns ``page_id``, ``url``, ``record_type``, ``payload`` and ``refers_to``, the page id of the
-    response. A response is fetched once, however many revisits it has.
+    response. A response is fetched once, however many revisits it has. A revisit that names no
+    response of this archive has a null payload.
     """
     is_revisit = F.col("record_type") == "revisit"
     needed = selection.where(is_revisit).select(F.col("refers_to_record").alias("record_id"))
@@ -145,7 +182,8 @@ def read_pages(selection: DataFrame, root: str) -> DataFrame:
     return (
         read_records(selection.where(~is_revisit), root)
         .unionByName(
-            join_by_group(revisits, originals, ["refers_to_record"]), allowMissingColumns=True
+            join_by_group(revisits, originals, ["refers_to_record"], "left"),
+            allowMissingColumns=True,
         )
         .select("page_id", "url", "record_type", "refers_to", "payload")
     )
@@ -296,6 +334,58 @@ def _read_ranges(
                 yield pa.RecordBatch.from_pylist(records, schema)
 
 
+def _scan_files(
+    batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    system, path = FileSystem.from_uri(folder)
+    for name in map(itemgetter("file"), _rows(batches)):
+        with system.open_input_file(f"{path}/{name}") as file:
+            entries = _entries(file, name)
+            while some := list(islice(entries, _BATCH_ROWS)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _entries(file: pa.NativeFile, name: str) -> Iterator[dict]:
+    """The place, header and digest of each gzip member of a file."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(_SCAN_BYTES):
+        inflater, parts = zlib.decompressobj(wbits=31), []
+        try:
+            while not inflater.eof:
+                if not (chunk := unread or file.read(_SCAN_BYTES)):
+                    raise ValueError("the file is cut off")
+                parts.append(inflater.decompress(chunk))
+                unread = inflater.unused_data
+            described = _describe(b"".join(parts))
+        except (zlib.error, ValueError) as error:
+            raise ValueError(f"damaged record in {name} at byte {offset}: {error}") from error
+        end = file.tell() - len(unread)
+        yield {**described, "file": name, "offset": offset, "length": end - offset}
+        offset = end
+
+
+def _describe(record: bytes) -> dict:
+    header, block, payload = _split(record)
+    if not re.search(rb"(?i)\nContent-Length: %d\b" % len(block), header):
+        raise ValueError("the gzip member is not exactly one record")
+    text = header.decode(errors="replace")
+    if b"\nWARC-Type: revisit" not in header:
+        digest = hashlib.sha1(payload).hexdigest()
+        return {"header": text, "payload_digest": digest, "payload_bytes": len(payload)}
+    if not (stated := _STATED_DIGEST.search(header)):
+        return {"header": text}
+    decode = base64.b16decode if stated[1] else base64.b32decode
+    return {"header": text, "payload_digest": decode(stated[1] or stated[2], casefold=True).hex()}
+
+
+def _split(record: bytes) -> tuple[bytes, bytes, bytes]:
+    """A record's header, its block, and its payload: the block without any HTTP head."""
+    header, _, rest = record.partition(BLANK_LINE)
+    block = rest.removesuffix(BLANK_LINE)
+    is_http = b"\nContent-Type: application/http" in header
+    return header, block, block.partition(BLANK_LINE)[2] if is_http else block
+
+
 def _end(entry: dict) -> int:
     return entry["offset"] + entry["length"]
 
@@ -303,10 +393,9 @@ def _end(entry: dict) -> int:
 def _parse(member: bytes, entry: dict) -> dict:
     place = f"{entry['file']} at byte {entry['offset']}"
     try:
-        header, _, block = zlib.decompress(member, wbits=31).partition(BLANK_LINE)
+        header, _, payload = _split(zlib.decompress(member, wbits=31))
     except zlib.error as error:
         raise ValueError(f"damaged record in {place}") from error
     if f"WARC-Record-ID: {entry['record_id']}".encode() not in header:
         raise ValueError(f"the index does not match the record in {place}")
-    payload = block.removesuffix(BLANK_LINE).partition(BLANK_LINE)[2]
     return {**entry, "header": header.decode(errors="replace"), "payload": payload}
