@@ -4,12 +4,13 @@ import ipaddress
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import executed_plan, rows_of
 from tests.llm.corpus import assert_passed_through, documents, prose, table, with_extra_columns
 from tracegap.llm import queries
-from tracegap.llm.pii import replace_personal_data, surrogates
-from tracegap.llm.pii.names import GIVEN_NAMES
+from tracegap.llm.pii import entities, replace_personal_data, surrogates
+from tracegap.llm.pii.names import GIVEN_NAMES, HONORIFICS
 
 CLEAN = "Version 1.2.3.4.5 of Apache Spark, pi 3.141592653589793, 2024-01-02, 300.1.1.1, a@b, Anna"
 TEXTS = {
@@ -124,6 +125,20 @@ def test_odd_rows_and_clean_texts_come_through(result, replaced):
     assert_passed_through(result, "_found", "kind")
 
 
+def test_every_form_is_found_when_it_is_alone_in_its_text(spark):
+    personal = [
+        *(form for kind in entities.FORMATS for form in TEXTS.get(kind, TEXTS["other"]).split("|")),
+        *(f"{name} Ek" for pool in GIVEN_NAMES for name in pool),
+        *(f"{title}{dot} O'Ek" for title in HONORIFICS for dot in ("", ".")),
+        *("1.2.3.4", "+4 1-2-3-4-5-6-7", "fcab::", "FDAB:A:B:C:D:E:F:A", "a" * 64 + "@example.org"),
+    ]
+    harmless = [CLEAN, TEXTS["code"], "a" * 65 + "@example.org", "Anna ek", "HAnna Ek", "x1.2.3.4"]
+    rows = [(None, text, form) for form in personal + harmless for text in (form, f"é\n{form}, é")]
+    is_personal = entities.has_personal_data(F.col("text"), GIVEN_NAMES)
+    found = documents(spark, rows).where(is_personal).collect()
+    assert sorted(row.lang for row in found) == sorted(personal * 2)
+
+
 def test_surrogates_depend_on_the_key_alone(spark, replaced):
     entity = table(spark, "kind string, value string", [("ipv4", "192.0.2.1")])
     same, other = (surrogates.assign(entity, key, []).first() for key in ("a made-up key", "other"))

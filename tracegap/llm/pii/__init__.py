@@ -26,8 +26,8 @@ def replace_personal_data(
 
     All mentions of an entity, in any document and however spaced or capitalised, get the same
     surrogate, and different entities get different ones. A surrogate keeps the layout and the
-    script of the mention, and a name keeps its gender. ``given_names`` are pools of names of one
-    script and gender each.
+    script of the mention, and a name keeps its gender. ``given_names`` are pools of one-word names,
+    of one script and gender each.
 
     Whoever knows ``key`` can test guesses at the originals, and it appears in Spark's plans, so
     guard event logs like the key. Without one, the key is a digest of all entities found: reruns

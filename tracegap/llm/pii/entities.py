@@ -11,7 +11,8 @@ from tracegap.llm.pii.names import HONORIFICS
 
 # Latin, Greek and Cyrillic letters. Scripts that are written without spaces end a mention.
 _LETTER = "a-zA-ZÀ-ÖØ-öø-ɏΆ-ώЀ-ӿḀ-ỿ"
-_START, _END = f"(?<![{_LETTER}0-9])", f"(?![{_LETTER}0-9])"
+# Java tries the ranges of a class one by one, so the most common range is ruled out first.
+_START, _END = f"(?<![a-z])(?<![{_LETTER}0-9])", f"(?![{_LETTER}0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?(?=\p{{Ll}})[{_LETTER}]++(?:-\p{{Lu}}[{_LETTER}]++)?"
@@ -47,7 +48,7 @@ _IBAN = "|".join(
 
 # The formats of structured entities. Where two fit, the earlier one wins.
 FORMATS = {
-    "email": rf"[{_LETTER}0-9_][{_LETTER}0-9._%+-]{{0,63}}+@"
+    "email": rf"(?=[^ @]{{1,64}}+@)[{_LETTER}0-9_][{_LETTER}0-9._%+-]{{0,63}}+@"
     rf"(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}",
     "iban": rf"(?=[A-Z][A-Z]\d)(?:{_IBAN})",
     "ipv6": _IPV6,
@@ -56,12 +57,29 @@ FORMATS = {
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": rf"{_NORTH_AMERICAN_PHONE}|\+\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\))?(?:[ .-]?\d){{7,12}}",
 }
-_STRUCTURED = "|".join(FORMATS.values())
+_NUMBER_FORMATS = "|".join(form for kind, form in FORMATS.items() if kind != "email")
+# The only small letter that can begin a number is the "f" of an IPv6 address.
+_NUMBERS = f"(?![a-eg-z])(?:{_NUMBER_FORMATS})"
+_STRUCTURED = f"{FORMATS['email']}|{_NUMBERS}"
+# Every number has two digits at most one separator apart, or two colons at most one group apart.
+_NUMBER_CLUE = r"[0123456789:](?:[ .-]?\d|(?<=:)\p{XDigit}{0,4}+:)"
 
 
 def has_personal_data(text: Column, given_names: Sequence[Sequence[str]]) -> Column:
-    """Whether a text holds a structured entity or introduces a person."""
-    return text.rlike(f"{_START}(?:{_STRUCTURED}|{_person(given_names)}){_END}")
+    """Whether a text holds a structured entity or introduces a person.
+
+    Each full search runs only on texts that have a clue, which is far cheaper to look for and
+    which no match can lack.
+    """
+
+    def holds(form: str) -> Column:
+        return text.rlike(f"{_START}{form}{_END}")
+
+    return (
+        (text.contains("@") & holds(FORMATS["email"]))
+        | (text.rlike(_NUMBER_CLUE) & holds(_NUMBERS))
+        | (text.rlike(_person_clue(given_names)) & holds(_person(given_names)))
+    )
 
 
 def mention_pattern(text: Column, given_names: Sequence[Sequence[str]]) -> Column:
@@ -109,3 +127,11 @@ def _person(given_names: Sequence[Sequence[str]]) -> str:
     titles = "|".join(HONORIFICS)
     given = "|".join(map(re.escape, chain(*given_names))) or "(?!)"
     return rf"(?=\p{{Lu}})(?:(?:(?:{titles})\.? ){{1,3}}|(?:{given}) ){_NAME}(?: {_NAME})?"
+
+
+def _person_clue(given_names: Sequence[Sequence[str]]) -> str:
+    """A title or given name before a capital. The list is tried only after a capitalised word."""
+    words = [*HONORIFICS, *chain(*given_names)]
+    listed = "|".join(map(re.escape, words))
+    two_capitals = rf"\p{{Lu}}[^ ]{{0,{max(map(len, words))}}}+ (?=\p{{Lu}}[\p{{Ll}}'’])"
+    return rf"{two_capitals}(?<=(?:{listed})\.? )"
