@@ -1,5 +1,6 @@
 """Reading results and comparing them, whatever their row order."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -73,3 +74,12 @@ def executed_plan(frame) -> str:
     with redirect_stdout(StringIO()) as output:
         frame.explain()
     return output.getvalue().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame) -> list[float]:
+    """Run a frame and return the rows that each of its shuffles took, to three digits."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as output:
+        frame.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), .*rowCount=([\d.E+]+)", output.getvalue())
+    return list(map(float, counts))

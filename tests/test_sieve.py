@@ -1,17 +1,85 @@
+import re
+
 import pytest
+from pyspark.sql import functions as F
+
+from tests.builders import download, feed, feed_lap, feed_trace, lap, steady_trace, write_tables
+from tests.compare import executed_plan, rows_of, shuffled_rows, values_of
+from tracegap.operators import sieve
+from tracegap.operators.sieve import FILTER_BLOCKS, FILTER_KEYS_SETTING, Sieve, join_to_few, sift
+from tracegap.plans import landing, traces
+from tracegap.queries import inputs
+from tracegap.sources.scratch import materialize
 
-from tests.compare import executed_plan, values_of
-from tracegap.operators.sieve import FILTER_WORDS, Sieve
+DRIVERS_AND_LAPS = [(f"D{driver}", number) for driver in range(40) for number in range(1, 21)]
 
 
-@pytest.mark.parametrize("words, most_strangers", [(FILTER_WORDS, 2), (4, 10_000)])
-def test_no_row_with_a_key_is_lost_however_full_the_filter(cramped_spark, words, most_strangers):
-    rows = cramped_spark.range(10_000).selectExpr("int(nullif(id, 1)) AS id", "0 AS _sieve_word")
+@pytest.mark.parametrize("blocks, most_strangers", [(FILTER_BLOCKS, 2), (1, 10_000)])
+def test_no_row_with_a_key_is_lost_however_full_the_filter(cramped_spark, blocks, most_strangers):
+    rows = cramped_spark.range(10_000).selectExpr(
+        "int(nullif(id, 1)) AS id", "0 AS _sieve_block", "0 AS _digest"
+    )
     keys = cramped_spark.range(0, 10_000, 50).selectExpr("nullif(id, 0) AS key")
-    sieve = Sieve(keys, words)
+    bloom = Sieve(keys, blocks)
     passed, held = (
-        values_of(side(rows, ["id"]), "id") for side in (sieve.possible, sieve.impossible)
+        values_of(side(rows, ["id"]), "id") for side in (bloom.possible, bloom.impossible)
     )
     assert set(values_of(keys, "key")) <= set(passed) and len(passed) <= 200 + most_strangers
     assert len({*passed, *held}) == len(passed) + len(held) == 10_000
-    assert "BroadcastHashJoin" in executed_plan(sieve.possible(rows, ["id"]))
+    assert bloom.possible(rows, ["id"]).columns == rows.columns
+    assert "BroadcastHashJoin" in executed_plan(bloom.possible(rows, ["id"]))
+
+
+@pytest.mark.parametrize("count", [0, 1000, 300_000])
+def test_few_strangers_get_through_whatever_the_number_of_keys(cramped_spark, count):
+    passed = sift(cramped_spark.range(-200_000, count), cramped_spark.range(count))
+    assert passed.where("id >= 0").count() == count
+    assert passed.where("id < 0").count() <= 0.004 * 200_000
+
+
+def test_too_many_keys_for_one_filter_are_taken_in_ranges_that_reach_the_scan(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(FILTER_KEYS_SETTING, "400")
+    numbers = session.range(40_000)
+    parts = ["nullif(id div 30000, 1) AS a", "string(nullif(id % 7, 0)) AS b", "id div 7 AS c"]
+    rows = materialize(numbers.selectExpr(*parts, "id"))
+    keys = materialize(rows.where("id % 20 = 0").drop("id"))
+    plans = []
+
+    def recorded(part):
+        plans.append(executed_plan(part))
+        return materialize(part)
+
+    monkeypatch.setattr(sieve, "materialize", recorded)
+    passed = values_of(sift(rows, keys), "id")
+    assert len(set(passed)) == len(passed) <= 2000 + 0.01 * 40_000
+    assert set(range(0, 40_000, 20)) <= set(passed)
+    assert len(plans) == 5
+    assert not any(re.search(r"PushedFilters: \[\]", plan) for plan in plans)
+
+
+def test_the_join_is_exact_and_matches_no_null(any_spark):
+    rows = any_spark.range(200).select(F.nullif(F.col("id") % 100, F.lit(0)).alias("key"))
+    wanted = any_spark.sql("VALUES (3L, 'x'), (3L, 'y'), (NULL, 'z')").toDF("key", "label")
+    assert rows_of(join_to_few(rows, wanted, ["key"])) == [(3, "x"), (3, "x"), (3, "y"), (3, "y")]
+
+
+def test_only_the_best_laps_samples_are_shuffled_without_broadcasts(cramped_spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        laps=[lap(code, number, 60.0 + number) for code, number in DRIVERS_AND_LAPS],
+        telemetry=[row for key in DRIVERS_AND_LAPS for row in steady_trace(*key, 60.0)],
+    )
+    best = traces.best_lap_samples(
+        inputs.laps(cramped_spark, folder), inputs.samples(cramped_spark, folder)
+    )
+    assert best.count() == 200 <= max(shuffled_rows(best)) <= 220
+
+
+def test_an_ingest_shuffles_only_the_samples_that_it_lands(cramped_spark):
+    laps = [feed_lap(1, code, number, 60.0 + number) for code, number in DRIVERS_AND_LAPS]
+    samples = [row for key in DRIVERS_AND_LAPS for row in feed_trace(1, *key, 60.0)]
+    delivered = feed(cramped_spark, [download(1, 0)], laps, samples)
+    landed = landing.raw_telemetry(delivered, delivered.downloads)
+    assert landed.count() == 200 <= max(shuffled_rows(landed)) <= 220

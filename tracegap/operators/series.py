@@ -9,7 +9,7 @@ cut into blocks. Each block is summarized, a window over the summaries tells it
 and its rows are then windowed like a short series.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from tracegap.functions.windows import ascending, ordered_window
 from tracegap.operators.running import ROW, Running
-from tracegap.operators.sieve import Sieve
-from tracegap.operators.skew import fits_broadcast, join_by_group
-from tracegap.sources.scratch import materialize
+from tracegap.operators.sieve import sift
+from tracegap.operators.skew import join_by_group
+from tracegap.sources.scratch import Step, materialize
 
 # The Spark setting for the most rows that one window may hold, and its default.
 BLOCK_ROWS_SETTING = "spark.tracegap.series.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def block_rows(spark: SparkSession) -> int:
     """The most rows of one series that a task is given."""
@@ -95,14 +93,10 @@ class Series:
     def only(self, wanted: DataFrame) -> "Series":
         """Keep the series whose keys are in ``wanted``, and spare the others the shuffle.
 
-        Pass ``wanted`` materialized, so that its size is known. If it is too large to broadcast,
-        a ``Sieve`` goes ahead of the exact join.
+        Pass ``wanted`` materialized, so that its size is known.
         """
         keys = wanted.select(*self.keys)
-        if fits_broadcast(keys):
-            return self.join(keys, "left_semi")
-        sieve = Sieve(keys)
-        return self._step(lambda rows: sieve.possible(rows, self.keys)).join(keys, "left_semi")
+        return self._step(lambda rows: sift(rows, keys)).join(keys, "left_semi")
 
     def join(self, per_series: DataFrame, how: str = "inner") -> "Series":
         """Join a table with one row per series."""

@@ -1,35 +1,93 @@
-"""A Bloom filter made of plain joins, to keep rows out of a shuffle that they would not survive."""
+"""A Bloom filter made of plain joins, to keep rows out of a shuffle that they would not survive.
+
+The filter is a table of *blocks* of eight 64-bit words. A key sets one bit in each word of one
+block, so building the filter is an aggregate and asking it is a broadcast join.
+
+``join_to_few`` is the usual way in. It counts the keys and sizes the filter to match, so that the
+share of rows that slip through is the same for a thousand keys as for a billion.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
+from math import ceil
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many 64-bit words, which bounds its broadcast whatever the keys.
-# It lets through one stranger in 10,000 at a million keys, and one in 30 at eight million.
-FILTER_WORDS = 1 << 20
+from tracegap.operators.columns import union_all
+from tracegap.operators.skew import fits_broadcast, join_by_group
+from tracegap.sources.scratch import materialize
+
+WORDS_PER_BLOCK = 8
+# At this load about one stranger in a thousand gets through, and a key costs three bytes.
+KEYS_PER_BLOCK = 32
+
+# The size of a filter whose keys are not counted. It suits up to eight million of them.
+FILTER_BLOCKS = 1 << 18
+
+# The Spark setting for the most keys in one filter. The default bounds its broadcast at 200 MB.
+FILTER_KEYS_SETTING = "spark.tracegap.sieve.maxKeys"
+DEFAULT_FILTER_KEYS = 1 << 26
+
+
+def join_to_few(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or semi join that most ``rows`` fail. Hardly any of those are shuffled.
+
+    ``wanted`` is computed and stored now, so that its size is known before the plan is made.
+    """
+    wanted = materialize(wanted)
+    return join_by_group(sift(rows, wanted.select(*keys)), wanted, keys, how)
+
 
-# A key sets one bit of its word for each of these places in its hash.
-_BIT_SHIFTS = (40, 46, 52, 58)
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Thin out ``rows`` ahead of an exact join to ``keys``, on all the columns that those have.
+
+    Pass ``keys`` materialized. Keys that Spark will broadcast anyway need no filter. More keys than
+    one filter may hold are cut into ranges. Each range then has a filter and a scan of its own, one
+    after the other. The range reaches that scan, so a table that is stored roughly in key order is
+    still read only about once.
+    """
+    if fits_broadcast(keys):
+        return rows
+    count = keys.count()
+    most = int(keys.sparkSession.conf.get(FILTER_KEYS_SETTING, str(DEFAULT_FILTER_KEYS)))
+    if count <= most:
+        return Sieve.sized_for(keys, count).possible(rows, keys.columns)
+    return union_all(
+        materialize(
+            Sieve.sized_for(keys.where(inside), most).possible(rows.where(inside), keys.columns)
+        )
+        for inside in _key_ranges(keys, ceil(count / most))
+    )
 
 
 class Sieve:
     """Tells, without a shuffle, which rows may have one of the ``keys`` and which surely have not.
 
     No row with a key is ever lost, so an exact join must follow and gives the same result as
-    without the sieve. More keys than the filter can tell apart only make it let more through.
-    Null equals null.
+    without the sieve. The broadcast has at most ``blocks`` rows, and more keys than those can tell
+    apart only make the filter let more through. Null equals null.
     """
 
-    def __init__(self, keys: DataFrame, words: int = FILTER_WORDS) -> None:
-        self._words = words
+    def __init__(self, keys: DataFrame, blocks: int = FILTER_BLOCKS) -> None:
+        self._blocks = blocks
         self._types = [field.dataType for field in keys.schema]
-        word, bits = self._place(keys.columns)
-        self._filter = keys.groupBy(word.alias("_sieve_word")).agg(
-            F.bit_or(bits).alias("_sieve_bits")
+        block, bits = self._place(F.col("digest"))
+        self._filter = (
+            keys.select(self._digest(keys.columns).alias("digest"))
+            .groupBy(block.alias("_sieve_block"))
+            .agg(*[F.bit_or(bit).alias(f"_sieve_word_{word}") for word, bit in enumerate(bits)])
         )
 
+    @classmethod
+    def sized_for(cls, keys: DataFrame, count: int) -> "Sieve":
+        """A sieve with room for ``count`` keys."""
+        return cls(keys, max(ceil(count / KEYS_PER_BLOCK), 1))
+
     def possible(self, rows: DataFrame, on: Sequence[Column | str]) -> DataFrame:
         """All rows whose ``on`` is among the keys, and a few others."""
         return self._join(rows, on, "left_semi")
@@ -39,18 +97,51 @@ class Sieve:
         return self._join(rows, on, "left_anti")
 
     def _join(self, rows: DataFrame, on: Sequence[Column | str], how: str) -> DataFrame:
-        word, bits = self._place(on)
-        place, held = (self._filter[name] for name in self._filter.columns)
-        all_set = (place == word) & (held.bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(self._filter), all_set, how)
+        digest = "_digest".ljust(max(map(len, rows.columns)) + 1, "_")
+        block, bits = self._place(F.col(digest))
+        place, *words = (self._filter[name] for name in self._filter.columns)
+        all_set = reduce(and_, [word.bitwiseAND(bit) != 0 for word, bit in zip(words, bits)])
+        return (
+            rows.withColumn(digest, self._digest(on))
+            .join(F.broadcast(self._filter), (place == block) & all_set, how)
+            .drop(digest)
+        )
 
-    def _place(self, key: Sequence[Column | str]) -> tuple[Column, Column]:
+    def _digest(self, key: Sequence[Column | str]) -> Column:
         # Equal values hash alike only if they have one type.
         parts = [F.col(part) if isinstance(part, str) else part for part in key]
-        digest = F.xxhash64(*[part.try_cast(kind) for part, kind in zip(parts, self._types)])
+        return F.xxhash64(*[part.try_cast(kind) for part, kind in zip(parts, self._types)])
+
+    def _place(self, digest: Column) -> tuple[Column, list[Column]]:
+        """A key's block, and its bit in each word. Six bits of the digest choose each of those."""
         one = F.lit(1).cast("long")
-        bits = [
-            F.call_function("shiftleft", one, F.shiftright(digest, by).bitwiseAND(63).cast("int"))
-            for by in _BIT_SHIFTS
-        ]
-        return F.pmod(digest, F.lit(self._words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+        places = [F.shiftright(digest, 6 * word).bitwiseAND(63) for word in range(WORDS_PER_BLOCK)]
+        bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+        return F.pmod(F.xxhash64(digest), F.lit(self._blocks)), bits
+
+
+def _key_ranges(keys: DataFrame, count: int) -> list[Column]:
+    """Conditions that divide all possible keys into ranges with about equal shares of ``keys``."""
+    key = F.struct(*keys.columns)
+    firsts = (
+        keys.repartitionByRange(count, key)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(key).alias("first"))
+        .orderBy("first")
+        .select("first.*")
+    )
+    borders = [_sorts_before(keys, first) for first in firsts.collect()[1:]]
+    return [~low & high for low, high in pairwise([F.lit(False), *borders, F.lit(True)])]
+
+
+def _sorts_before(keys: DataFrame, border: Sequence) -> Column:
+    """Whether a key sorts before ``border``, nulls first, in terms that a scan can evaluate."""
+    before = F.lit(False)
+    for field, value in reversed(list(zip(keys.schema, border))):
+        column = F.col(field.name)
+        if value is None:
+            before = column.isNull() & before
+        else:
+            bound = F.lit(value).cast(field.dataType)
+            before = column.isNull() | (column < bound) | ((column == bound) & before)
+    return before

@@ -13,6 +13,7 @@ from tracegap.operators.columns import (
 )
 from tracegap.operators.fingerprint import fingerprint_groups
 from tracegap.operators.ranking import first_per_group
+from tracegap.operators.sieve import join_to_few
 from tracegap.operators.skew import join_by_group, with_group_totals
 from tracegap.plans import staging
 from tracegap.plans.sessions import inside_sessions
@@ -59,7 +60,8 @@ def raw_laps(feed: Feed, downloads: DataFrame) -> DataFrame:
 def raw_telemetry(feed: Feed, downloads: DataFrame, *, exclude_deleted: bool = False) -> DataFrame:
     """The wanted channels of each driver's fastest lap in these downloads.
 
-    With ``exclude_deleted`` it is the fastest lap that was not deleted.
+    With ``exclude_deleted`` it is the fastest lap that was not deleted. The laps are picked now,
+    so that the samples of all others can be dropped where they are read.
     """
     driver = [*DOWNLOAD, "driver_code"]
     timed = complete_rows(_laps_by_session(feed, downloads), ["driver_code", "lap_time_us"])
@@ -67,7 +69,7 @@ def raw_telemetry(feed: Feed, downloads: DataFrame, *, exclude_deleted: bool = F
         timed = timed.where(~staging.is_deleted())
     fastest = first_per_group(timed, driver, ["lap_time_us", "lap_number"])
     lap = [*driver, "lap_number"]
-    samples = join_by_group(feed.samples.drop(*SESSION), fastest.select(*lap, *SESSION), lap)
+    samples = join_to_few(feed.samples.drop(*SESSION), fastest.select(*lap, *SESSION), lap)
     return conform_columns(durations_to_seconds(samples), schemas.TELEMETRY)
 
 

@@ -14,7 +14,7 @@ from tracegap.keys import LAP
 from tracegap.operators import running
 from tracegap.operators.columns import all_present
 from tracegap.operators.series import Series
-from tracegap.operators.skew import join_by_group
+from tracegap.operators.sieve import join_to_few
 from tracegap.plans import timing
 from tracegap.plans.staging import SAMPLE_ORDER
 
@@ -34,9 +34,9 @@ def trace_samples(samples: DataFrame) -> DataFrame:
 
 
 def best_lap_samples(laps: DataFrame, samples: DataFrame) -> DataFrame:
-    """The trace of each driver's fastest lap, unsorted."""
+    """The trace of each driver's fastest lap, unsorted. The other laps' samples are not shuffled."""
     best = timing.best_times(laps).select(*LAP)
-    return join_by_group(trace_samples(samples), best, LAP, "left_semi")
+    return join_to_few(trace_samples(samples), best, LAP, "left_semi")
 
 
 def lap_sizes(samples: DataFrame) -> DataFrame:

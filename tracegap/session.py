@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and setting: its own value, and those of the blocks that now override it.
+_overrides: dict[tuple[SparkSession, str], tuple[str, list[str]]] = {}
+_overrides_lock = Lock()
+
 
 def session_builder(app_name: str = "tracegap") -> SparkSession.Builder:
     """A builder with these settings. Master, memory and parallelism are left to the caller."""
@@ -28,10 +33,20 @@ def session_builder(app_name: str = "tracegap") -> SparkSession.Builder:
 
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give one of the session's settings another value for the length of the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Give one of the session's settings another value for the length of the block.
+
+    Blocks may overlap, also in several threads. The one that began last decides the value, and the
+    setting is restored when all have ended.
+    """
+    with _overrides_lock:
+        before, values = _overrides.setdefault((spark, key), (spark.conf.get(key), []))
+        spark.conf.set(key, value)
+        values.append(value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _overrides_lock:
+            values.remove(value)
+            spark.conf.set(key, values[-1] if values else before)
+            if not values:
+                del _overrides[spark, key]

@@ -6,7 +6,7 @@ clear their own intermediate steps; for the rest, give the folder a retention ru
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -17,6 +17,8 @@ from tracegap.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Step = Callable[[DataFrame], DataFrame]
+
 _steps_to_clear: ContextVar[list[str]] = ContextVar("steps_to_clear")
 
 
@@ -56,14 +58,35 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
+def temporary_steps(spark: SparkSession) -> Iterator[list[str]]:
     """On leaving the block, remove the folders that ``materialize`` created inside it."""
     created: list[str] = []
     token = _steps_to_clear.set(created)
     try:
-        yield
+        yield created
     finally:
         _steps_to_clear.reset(token)
-        for path in created:
-            system, location = files.resolve(spark, path)
-            system.delete(location, True)
+        _clear(spark, created)
+
+
+def in_steps(rows: DataFrame, steps: Iterable[Step], store: Step = materialize) -> DataFrame:
+    """Apply steps in turn and store each result, so that at most two results exist at a time.
+
+    Once a result is stored, the one before it goes, with all that the step materialized on the way.
+    """
+    spark, latest = rows.sparkSession, []
+    try:
+        for step in steps:
+            with temporary_steps(spark) as created:
+                rows = store(step(rows))
+                superseded, latest = latest, [created.pop()]
+            _clear(spark, superseded)
+    finally:
+        _steps_to_clear.get([]).extend(latest)
+    return rows
+
+
+def _clear(spark: SparkSession, created: list[str]) -> None:
+    for path in created:
+        system, location = files.resolve(spark, path)
+        system.delete(location, True)
