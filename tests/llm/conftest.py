@@ -1,3 +1,6 @@
+from functools import partial
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
@@ -8,15 +11,33 @@ def small_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+def read_rows(folder, name, *columns):
+    found = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return list(zip(*found.to_pydict().values()))
+
+
 @pytest.fixture(scope="session")
 def given_rows(realistic_dir):
     """Reads some columns of a realistic table as tuples."""
+    return partial(read_rows, realistic_dir)
 
-    def read(name, *columns):
-        found = pq.read_table(f"{realistic_dir}/{name}.parquet", columns=list(columns))
-        return list(zip(*found.to_pydict().values()))
 
-    return read
+@pytest.fixture(scope="session")
+def odd_dir(realistic_dir, tmp_path_factory):
+    """The realistic documents and pages, with some texts null and some empty."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, column in (("documents", "text"), ("pages", "html")):
+        rows = pq.read_table(f"{realistic_dir}/{name}.parquet").to_pylist()
+        for number, row in enumerate(rows[::23]):
+            row[column] = None if number % 2 else ""
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_rows(odd_dir):
+    """Reads some columns of one of those tables as tuples."""
+    return partial(read_rows, odd_dir)
 
 
 @pytest.fixture

@@ -1,6 +1,6 @@
 """Running a NumPy function on each document of an Arrow batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,19 @@ def per_document(kernel: Callable, result_type: str, *columns: Column | str) ->
     return F.arrow_udf(run, spark_type)(*columns)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int) -> Iterator[pa.Table]:
+    """Rows that are sorted by a number, in tables of ``size`` and the rest of the last group."""
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        keys = held[key].to_numpy()
+        while len(keys) > size and (end := keys.searchsorted(keys[size - 1], "right")) < len(keys):
+            yield held.slice(0, end)
+            held, keys = held.slice(end), keys[end:]
+    if held:
+        yield held
+
+
 def word_offsets(spaced: bytes) -> np.ndarray:
     """Where each word of a single-spaced text starts, and where one more would."""
     spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))

@@ -20,6 +20,7 @@ from tracegap.llm import (
     sharding,
     simhash,
     substrings,
+    suffixes,
     warc,
 )
 from tracegap.llm.expressions import utf8, words
@@ -158,6 +159,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses as repeats of earlier ones, and a digest of the rest."""
+    return suffixes.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def _listed(spans: Column, label: str) -> Column:
     """Spans as ``label:start:end``, joined by commas."""
     texts = F.transform(

@@ -4,5 +4,5 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``pages``, ``benchmark`` or ``labels``, with all the columns that it has."""
+    """A table such as ``documents``, ``pages`` or ``embeddings``, with all the columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
