@@ -11,7 +11,7 @@ from pyarrow.fs import LocalFileSystem
 from tests.llm.corpus import assert_passed_through, documents, prose, with_extra_columns
 from tracegap.llm import queries, suffixes
 from tracegap.llm.suffixes.anchors import anchor_places, cut_pieces
-from tracegap.llm.suffixes.bwt import sorted_suffixes
+from tracegap.llm.suffixes.bwt import index_collection
 
 
 def brute_force(rows, window):
@@ -41,11 +41,10 @@ def cut(spark, rows, window, **options):
 )
 def test_the_index_is_that_of_sorting_all_suffixes(tmp_path, strings, block):
     joined, offsets = b"".join(strings), np.cumsum([0, *map(len, strings)])
-    folder = tmp_path / "work"
-    blocks = sorted_suffixes(
-        np.frombuffer(joined, np.uint8), offsets, LocalFileSystem(), str(folder), block
-    )
-    symbols, shared, starts = (np.concatenate(part).tolist() for part in zip(*blocks))
+    with index_collection(strings, LocalFileSystem(), str(tmp_path / "work"), block) as index:
+        symbols, shared = (np.concatenate(part).tolist() for part in zip(*index.entries()))
+        starts = index.starts(np.arange(len(shared))).tolist()
+        assert index.starts(np.arange(0, len(shared), 3)).tolist() == starts[::3]
     expected = sorted(text[at:] for text in strings for at in range(len(text) + 1))
     assert shared == [0, *[len(commonprefix(pair)) for pair in zip(expected, expected[1:])]]
 
@@ -53,7 +52,7 @@ def test_the_index_is_that_of_sorting_all_suffixes(tmp_path, strings, block):
     assert sorted(starts) == list(range(len(joined)))
     assert [joined[at : offsets[offsets > at][0]] for at in starts] == expected
     assert symbols == [0 if at in offsets else joined[at - 1] for at in starts]
-    assert not folder.exists()
+    assert not any(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("window", [1, 7, 8, 9, 20, 100, 101])

@@ -13,13 +13,13 @@ steps keep that work small and even, and none can hide a repeat:
 * the pieces of a crowded anchor are cut shorter, which gives them longer anchors.
 """
 
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,9 @@ from pyspark.sql.types import StructType
 
 from tracegap.llm.expressions import utf8
 from tracegap.llm.frames import lookup, spare_name, sparse_lookup, store
-from tracegap.llm.kernels import covered, per_document, runs, whole_groups
+from tracegap.llm.kernels import covered, per_document, whole_groups
 from tracegap.llm.suffixes.anchors import anchor_places, cut_pieces
-from tracegap.llm.suffixes.bwt import Entries, sorted_suffixes
+from tracegap.llm.suffixes.bwt import CollectionIndex, index_collection
 from tracegap.operators.columns import union_all
 from tracegap.operators.sieve import Sieve
 from tracegap.sources.scratch import in_steps, new_folder
@@ -98,15 +98,18 @@ def _identity() -> dict[str, Column]:
 
 def _suspects(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the ``places`` of its pieces whose anchor occurs more than once anywhere."""
-    schema = _after_document(texts, "anchor long, place long")
-    pieces = store(texts.mapInArrow(partial(_all_pieces, window), schema))
-    shared = store(pieces.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
+    # Packed into bytes, a document's numbers are stored many times faster than as rows.
+    packed = _after_document(texts, "anchor binary, place binary")
+    cut = store(texts.mapInArrow(partial(_all_pieces, window), packed))
+    anchors = cut.select("anchor").mapInArrow(_anchor_rows, "anchor long")
+    pieces = cut.mapInArrow(_piece_rows, _after_document(texts, "anchor long, place long"))
+    shared = store(anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
     return (
         Sieve(shared)
         .possible(pieces, ["anchor"])
         .join(shared, "anchor", "left_semi")
         .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
 
 
@@ -128,7 +131,8 @@ def _judge_suspects(suspects: DataFrame, texts: DataFrame, window: int, crowd: i
     )
     return (
         lookup(suspects, firsts, document, "first")
-        .select(*_DOCUMENT, "places", F.coalesce("first.places", F.array()).alias("firsts"))
+        .withColumn("places", F.concat("places", F.coalesce("first.places", F.array())))
+        .drop("first")
         .mapInArrow(partial(_removed_runs, window), _after_document(texts, f"removed {_SPANS}"))
     )
 
@@ -193,13 +197,12 @@ def _after_document(texts: DataFrame, columns: str) -> StructType:
     return StructType([*texts.select(*_DOCUMENT).schema, *StructType.fromDDL(columns)])
 
 
-def _unpacked(places: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A piece travels as one number, its *place*: its start, its windows and its lead."""
-    numbers = places.values.to_numpy()
-    return numbers >> 32, numbers >> 16 & 0xFFFF, numbers & 0xFFFF
+    return places >> 32, places >> 16 & 0xFFFF, places & 0xFFFF
 
 
-def _per_part(batch: pa.RecordBatch, counts: list[int], **columns: pa.Array) -> pa.RecordBatch:
+def _per_part(batch: pa.RecordBatch, counts: ArrayLike, **columns: pa.Array) -> pa.RecordBatch:
     """Columns with ``counts`` rows for each document of a batch, led by that document."""
     owners = batch.select(_DOCUMENT).take(np.repeat(np.arange(len(batch)), counts))
     return pa.record_batch([*owners.columns, *columns.values()], [*_DOCUMENT, *columns])
@@ -213,9 +216,26 @@ def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _all_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small_batches(batches):
         cuts = [cut_pieces(content.as_py(), window) for content in batch["content"]]
-        anchor, start, windows, lead = map(np.concatenate, zip(*cuts))
-        counts = [len(cut.anchor) for cut in cuts]
-        yield _per_part(batch, counts, anchor=anchor, place=start << 32 | windows << 16 | lead)
+        anchors = pa.array([cut.anchor.tobytes() for cut in cuts])
+        places = pa.array([(c.start << 32 | c.windows << 16 | c.lead).tobytes() for c in cuts])
+        owners = batch.select(_DOCUMENT)
+        yield owners.append_column("anchor", anchors).append_column("place", places)
+
+
+def _numbers(packed: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), np.int64)
+
+
+def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _small_batches(batches):
+        yield pa.record_batch({"anchor": _numbers(batch["anchor"])})
+
+
+def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _small_batches(batches):
+        counts = pc.binary_length(batch["place"]).to_numpy() // 8
+        anchors, places = _numbers(batch["anchor"]), _numbers(batch["place"])
+        yield _per_part(batch, counts, anchor=anchors, place=places)
 
 
 def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +244,8 @@ def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         counts, pieces, origins = [], [], []
         for content, places in zip(batch["content"].to_pylist(), batch["places"]):
             earliest: dict[bytes, tuple[int, int]] = {}
-            for start, windows, lead in zip(*[part.tolist() for part in _unpacked(places)]):
+            parts = _unpacked(places.values.to_numpy())
+            for start, windows, lead in zip(*[part.tolist() for part in parts]):
                 earliest.setdefault(content[start : start + windows + window - 1], (start, lead))
             counts.append(len(earliest))
             pieces += earliest
@@ -245,10 +266,9 @@ def _index_collections(
         pieces = pieces.take(in_order)
         strings = pieces["piece"].to_pylist()
         offsets = np.cumsum([0, *map(len, strings)])
-        joined = np.frombuffer(b"".join(strings), np.uint8)
-        entries = sorted_suffixes(joined, offsets, system, f"{path}-{uuid.uuid4().hex}")
-        is_window = covered(len(joined), offsets[:-1], offsets[1:] - window + 1)
-        is_window[_later_occurrences(entries, window)] = False
+        is_window = covered(offsets[-1], offsets[:-1], offsets[1:] - window + 1)
+        with index_collection(strings, system, path) as index:
+            is_window[_later_occurrences(index, window)] = False
 
         firsts = np.flatnonzero(is_window)
         owners = offsets.searchsorted(firsts, "right") - 1
@@ -263,29 +283,34 @@ def _index_collections(
         )
 
 
-def _later_occurrences(blocks: Iterator[Entries], window: int) -> np.ndarray:
+def _later_occurrences(index: CollectionIndex, window: int) -> np.ndarray:
     """All but the least start of each run of suffixes that share ``window`` symbols."""
-    later, least_so_far = [], 0
-    for entries in blocks:
-        starts = np.concatenate(([least_so_far], entries.start))
-        begins_run = np.concatenate(([True], entries.shared < window))
-        least = np.minimum.reduceat(starts, np.flatnonzero(begins_run))[begins_run.cumsum() - 1]
-        later.append(starts[starts > least])
-        least_so_far = least[-1]
-    return np.concatenate(later)
+    repeats = np.concatenate([entries.shared >= window for entries in index.entries()])
+    ranks = np.flatnonzero(repeats | np.roll(repeats, -1))
+    starts, begins_run = index.starts(ranks), ~repeats[ranks]
+    least = np.minimum.reduceat(starts, np.flatnonzero(begins_run))
+    return starts[starts > least[begins_run.cumsum() - 1]]
 
 
 def _removed_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     for batch in _small_batches(batches):
-        removed = []
-        for places, firsts in zip(batch["places"], batch["firsts"]):
-            (start, windows, _), (first, n_first, _) = _unpacked(places), _unpacked(firsts)
-            size = (start + windows).max() + window
-            repeated = covered(size, start, start + windows) & ~covered(size, first, first + n_first)
-            starts, ends = runs(repeated)
-            removed.append(list(zip(*runs(covered(size, starts, ends + window - 1)))))
-        yield batch.select(_DOCUMENT).append_column("removed", pa.array(removed, pa.list_(span)))
+        spans = [_covered_by_repeats(places, window) for places in batch["places"]]
+        offsets = np.cumsum([0, *[len(starts) for starts, _ in spans]])
+        flat = pa.StructArray.from_arrays(map(np.concatenate, zip(*spans)), ["start", "end"])
+        removed = pa.ListArray.from_arrays(offsets, flat)
+        yield batch.select(_DOCUMENT).append_column("removed", removed)
+
+
+def _covered_by_repeats(places: pa.ListScalar, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of bytes to remove, given the places of the suspects and of first occurrences.
+
+    The latter lie within the former, so repeats are what lies in an odd number of places.
+    """
+    start, windows, _ = _unpacked(places.values.to_numpy())
+    starts, ends = np.sort(np.concatenate((start, start + windows))).reshape(-1, 2).T
+    starts, ends = starts[starts < ends], ends[starts < ends] + window - 1
+    is_first = starts > np.concatenate(([-1], ends))[:-1]
+    return starts[is_first], ends[np.roll(is_first, -1)]
 
 
 def _without(content: bytes | None, starts: list[int], ends: list[int]) -> bytes | None:

@@ -8,10 +8,13 @@ symbols and common prefixes around the suffix that it extends.
 
 The index lives in a file. A round reads that of the round before once from start to end, and writes
 the next in the same pass. Memory holds one block of the file, and the strings with a few numbers
-for each.
+for each. The suffix array is not dragged through the rounds: a second file logs every insertion,
+and playing it backwards tells which suffix has a rank.
 """
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -26,12 +29,11 @@ class Entries(NamedTuple):
     """Consecutive suffixes in sorted order. Equal suffixes are in no particular order.
 
     ``symbol`` is the byte before each suffix, or 0 before a whole string. ``shared`` is the length
-    of its common prefix with the suffix above. ``start`` is its offset in the joined strings.
+    of its common prefix with the suffix above.
     """
 
     symbol: np.ndarray
     shared: np.ndarray
-    start: np.ndarray
 
 
 class _Insertions(NamedTuple):
@@ -43,43 +45,74 @@ class _Insertions(NamedTuple):
     below: np.ndarray
 
 
-def sorted_suffixes(
-    joined: np.ndarray,
-    offsets: np.ndarray,
-    system: FileSystem,
-    folder: str,
-    block: int = BLOCK_ENTRIES,
-) -> Iterator[Entries]:
-    """All suffixes of the strings ``joined[offsets[i]:offsets[i + 1]]``, empty ones included.
-
-    ``folder`` must be new. It is made for the working files, and removed with them at the end.
-    """
-    lengths = np.diff(offsets)
-    longest = int(lengths.max())
-    layout = Entries(np.uint8, np.min_scalar_type(longest + 1), np.min_scalar_type(len(joined)))
-    new = _Insertions(*[np.empty(0, np.int64)] * 4)
-    size, path = 0, None
+class CollectionIndex:
+    """All suffixes of the strings ``joined[offsets[i]:offsets[i + 1]]``, empty ones included."""
+
+    def __init__(
+        self, joined: np.ndarray, offsets: np.ndarray, system: FileSystem, folder: str, block: int
+    ) -> None:
+        lengths = np.diff(offsets)
+        self._system, self._log, self._block = system, f"{folder}/insertions", block
+        self._layout = Entries(np.uint8, np.min_scalar_type(int(lengths.max()) + 1))
+        self._path: str | None = None
+        self._inserted: list[int] = []
+        new = _Insertions(*[np.empty(0, np.int64)] * 4)
+        with system.open_output_stream(self._log) as log:
+            for column in range(lengths.max(), -1, -1):
+                new = _with_empty_suffixes(new, lengths, column)
+                starts = offsets[new.string] + column
+                log.writelines((new.rank, starts))
+                symbols = joined[starts - 1] if column else np.zeros(len(starts), np.uint8)
+                new = self._insert(new, symbols, f"{folder}/column-{column}")
+
+    def entries(self) -> Iterator[Entries]:
+        """The BWT and the common prefixes, block by block."""
+        if self._path:
+            with self._system.open_input_stream(self._path) as source:
+                yield from _read(source, self._layout, self._block)
+
+    def starts(self, ranks: np.ndarray) -> np.ndarray:
+        """The suffix array at some ascending ranks: where those suffixes start in ``joined``."""
+        found, asking = np.empty(len(ranks), np.int64), np.arange(len(ranks))
+        with self._system.open_input_file(self._log) as log:
+            end = log.size()
+            for count in reversed(self._inserted):
+                if not len(ranks):
+                    break
+                end -= 16 * count
+                taken, starts = np.frombuffer(log.read_at(16 * count, end), np.int64).reshape(2, -1)
+                places = ranks.searchsorted(taken)
+                is_asked = ranks.take(places, mode="clip") == taken
+                found[asking[places[is_asked]]] = starts[is_asked]
+                earlier = ranks - np.bincount(places, minlength=len(ranks))[: len(ranks)].cumsum()
+                ranks, asking = (np.delete(part, places[is_asked]) for part in (earlier, asking))
+        return found
+
+    def _insert(self, new: _Insertions, symbols: np.ndarray, path: str) -> _Insertions:
+        """One round: copy the index to ``path`` with these suffixes, and return the next ones."""
+        self._inserted.append(len(symbols))
+        extender = _Extender(new.rank, symbols, self._layout.shared)
+        added, size = Entries(symbols, new.above), sum(self._inserted)
+        with self._system.open_output_stream(path) as target:
+            for entries in _merged(self.entries(), new, added, self._layout, size, self._block):
+                target.writelines(entries)
+                extender.see(entries)
+        if self._path:
+            self._system.delete_file(self._path)
+        self._path = path
+        return extender.extended(new.string)
+
+
+@contextmanager
+def index_collection(
+    strings: list[bytes], system: FileSystem, prefix: str, block: int = BLOCK_ENTRIES
+) -> Iterator[CollectionIndex]:
+    """Index at least one string in a new folder whose path starts with ``prefix``, for a while."""
+    folder, offsets = f"{prefix}-{uuid.uuid4().hex}", np.cumsum([0, *map(len, strings)])
+    joined = np.frombuffer(b"".join(strings), np.uint8)
     system.create_dir(folder)
     try:
-        for column in range(longest, -1, -1):
-            new = _with_empty_suffixes(new, lengths, column)
-            starts = offsets[new.string] + column
-            symbols = joined[starts - 1] if column else np.zeros(len(starts), np.uint8)
-            size, before, path = size + len(starts), path, f"{folder}/column-{column}"
-            extender = _Extender(new.rank, symbols, layout.shared)
-            with (
-                system.open_input_stream(before) if before else pa.BufferReader(b"") as source,
-                system.open_output_stream(path) as target,
-            ):
-                added = Entries(symbols, new.above, starts)
-                for entries in _merged(_read(source, layout, block), new, added, layout, size, block):
-                    target.writelines(entries)
-                    extender.see(entries)
-            if before:
-                system.delete_file(before)
-            new = extender.extended(new.string)
-        with system.open_input_stream(path) as source:
-            yield from _read(source, layout, block)
+        yield CollectionIndex(joined, offsets, system, folder, block)
     finally:
         system.delete_dir(folder)
 
@@ -94,7 +127,7 @@ def _with_empty_suffixes(new: _Insertions, lengths: np.ndarray, column: int) ->
 
 
 def _read(source: pa.NativeFile, layout: Entries, block: int) -> Iterator[Entries]:
-    """The blocks of a file. Within each, the three arrays lie one after the other."""
+    """The blocks of a file. Within each, the arrays lie one after the other."""
     widths = np.cumsum([0, *[np.dtype(kind).itemsize for kind in layout]]).tolist()
     while count := len(data := source.read_buffer(block * widths[-1])) // widths[-1]:
         yield Entries(*[np.frombuffer(data, k, count, count * at) for k, at in zip(layout, widths)])
@@ -107,7 +140,8 @@ def _merged(
     unused = Entries(*[np.empty(0, kind) for kind in layout])
     for first in range(0, size, block):
         count = min(block, size - first)
-        lower, low, high, higher = new.rank.searchsorted(first + np.array([-1, 0, count - 1, count]))
+        borders = first + np.array([-1, 0, count - 1, count])
+        lower, low, high, higher = new.rank.searchsorted(borders)
         places, wanted = new.rank[low:higher] - first, count - (higher - low)
         if len(unused.symbol) < wanted:
             unused = Entries(*map(np.concatenate, zip(unused, next(old))))
