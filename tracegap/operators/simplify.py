@@ -1,151 +1,166 @@
 """Thinning a series to the fewest of its points that reproduce it within a tolerance.
 
-A point may link to a later one if the line between them passes close enough to all points in
-between, which holds while its slope stays inside a cone that those points narrow. The fewest
-points are the shortest chain of links (Imai and Iri, 1986), found by breadth-first search.
-
-A series that fits one task is searched whole, which gives the true minimum. A long one is searched
-in pieces, and what they keep is then searched again across their borders. Of the dropped points,
-those on the convex hull of a link go along as *witnesses*: a line that passes close to them passes
-close to all, so every later link is still held to the original points.
+The result is the true minimum at any length (see ``cones``). A series that is too long for one task
+is searched in blocks. A link may span any number of them, since each block hands the cones that are
+still open on to the next, and so no border is ever a forced point.
+
+Blocks need not wait for each other. All first run as if the series began with them, and then again
+with what their neighbour handed on. Shortest chains from different starts soon merge, so that
+second run nearly always hands on the same as the first, and the search is over (Maleki, Musuvathi
+and Mytkowicz, 2014). Where it does not, the change is followed block by block. That takes a turn
+per block along a stretch that one line covers, and 48 bytes for each of its points.
 """
 
 from dataclasses import replace
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, ByteType
 
 from tracegap.operators import running
+from tracegap.operators.columns import union_all
+from tracegap.operators.cones import CONE, BlockSearch, fewest_points
 from tracegap.operators.series import Series
 from tracegap.sources.scratch import materialize
 
-PIECE_POINTS = 4096
+BLOCK_POINTS = 50_000
+# Series up to this length are searched many at a time, which is faster for them.
+_BATCHED_POINTS = 2048
 
-_DROPPED, _WITNESS, _KEPT = range(3)
+_BLOCK = ["series", "block"]
+_SEARCHED = "parents binary, cones binary, exits array<long>, entries array<long>"
 
 
-def simplify_series(series: Series, x: str, y: str, tolerance: float) -> DataFrame:
+def simplify_series(
+    series: Series, x: str, y: str, tolerance: float, block_points: int = BLOCK_POINTS
+) -> DataFrame:
     """Keep the ends of each series and the points needed to interpolate ``y`` for all others.
 
     ``x`` strictly increases along a series. ``series_points`` counts its points before thinning.
     """
-    sized = series.running(series_points=running.series_size()).with_columns(_role=F.lit(_KEPT))
-    thinned = _thin(replace(sized, long=None), x, y, tolerance)
-    if sized.long is not None:
-        points = sized.long.select(*thinned.columns)
-        thinned = thinned.union(_thin_in_pieces(points, series.keys, x, y, tolerance))
-    return thinned.where(F.col("_role") == _KEPT).drop("_role")
-
-
-def _thin_in_pieces(
-    points: DataFrame, keys: list[str], x: str, y: str, tolerance: float
-) -> DataFrame:
-    """Thin until every series has fitted one piece, or neither set of borders gains anything."""
-    totals = []
+    point = F.struct(F.col(x).alias("x"), F.col(y).alias("y"))
+    in_order = F.sort_array(F.collect_list(point))
+    whole = replace(series, long=None).aggregate(series_points=F.count("*"), points=in_order)
+    search = F.pandas_udf(lambda xs, ys: _search_whole(tolerance, xs, ys), "array<int>")
+    kept = whole.select(*whole.columns, search("points.x", "points.y").alias("kept"))
+    if series.long is not None:
+        numbered = series.running(_number=running.row_number(), series_points=running.series_size())
+        block = F.floor((F.col("_number") - 1) / block_points).alias("block")
+        blocks = materialize(
+            numbered.long.groupBy(F.struct(*series.keys).alias("series"), block, "series_points").agg(
+                in_order.alias("points")
+            )
+        )
+        chosen = _chains(_search_blocks(blocks, block_points, tolerance), block_points)
+        kept = kept.union(blocks.join(chosen, _BLOCK).select("series.*", *kept.columns[-3:]))
+    chosen_points = F.transform("kept", lambda place: F.col("points")[place])
+    return kept.select(*series.keys, F.inline(chosen_points).alias(x, y), "series_points")
+
+
+def _search_blocks(blocks: DataFrame, block_points: int, tolerance: float) -> DataFrame:
+    """Search every block until none has been handed other cones than it was searched with."""
+    first = F.col("block") * block_points
+    is_last = first + block_points >= F.col("series_points")
+    search = F.pandas_udf(lambda *columns: _search_block(tolerance, *columns), _SEARCHED)
+    found = search("points.x", "points.y", first, is_last, "incoming")
+    next_block = (F.col("block") + 1).alias("block")
+
+    # Per block: a digest of the cones last handed to it, and those cones until it is searched.
+    inbox = blocks.select(*_BLOCK, F.lit("").alias("digest"), F.lit(b"").alias("incoming"))
+    turns = []
     for turn in count():
-        sizes = materialize(points.groupBy(*keys).count())
-        longest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-        totals.append(total)
-        numbered = Series.of(points, keys, [x], sizes).running(_number=running.row_number())
-        shift = turn % 2 * PIECE_POINTS // 2 if longest > PIECE_POINTS else 0
-        piece = F.floor((F.col("_number") - 1 + shift) / PIECE_POINTS).alias("_piece")
-        points = materialize(_thin(numbered, x, y, tolerance, piece))
-        if longest <= PIECE_POINTS or totals[-3:] == [total] * 3:
-            return points
-
-
-def _thin(series: Series, x: str, y: str, tolerance: float, *piece: Column) -> DataFrame:
-    """The points that each series, or each ``piece`` of it, keeps. Pieces add their witnesses."""
-    with_witnesses = bool(piece)
-
-    @F.pandas_udf(ArrayType(ByteType()))
-    def new_roles(xs: pd.Series, ys: pd.Series, roles: pd.Series) -> pd.Series:
-        lengths = xs.map(len).to_numpy(dtype=int)
-        all_x, all_y, may_stay = np.hstack(list(xs)), np.hstack(list(ys)), np.hstack(
-            list(roles)
-        ) == _KEPT
-        keep = _fewest_points(all_x, all_y, lengths, may_stay, tolerance)
-        assigned = np.where(keep, _KEPT, _DROPPED).astype(np.int8)
-        if with_witnesses:
-            bounds = np.unique(np.concatenate(([0], np.flatnonzero(keep), lengths.cumsum())))
-            for start, end in pairwise(bounds):
-                assigned[_hull(all_x, all_y, range(start + keep[start], end))] = _WITNESS
-        return pd.Series(np.split(assigned, lengths.cumsum()[:-1]))
-
-    in_order = F.sort_array(F.collect_list(F.struct(x, y, "_role")))
-    return (
-        series.aggregate("series_points", *piece, _point=in_order)
-        .withColumn("_role", new_roles(f"_point.{x}", f"_point.{y}", "_point._role"))
-        .select(*series.keys, "series_points", F.inline_outer(F.arrays_zip("_point", "_role")))
-        .where(F.col("_role") != _DROPPED)
-        .select(*series.keys, f"_point.{x}", f"_point.{y}", "series_points", "_role")
-    )
-
-
-def _hull(x: np.ndarray, y: np.ndarray, places: range) -> list[int]:
-    """The corners of the convex hull of some consecutive points."""
-    corners = []
-    for direction in (places, reversed(places)):
-        chain: list[int] = []
-        for c in direction:
-            while len(chain) > 1:
-                a, b = chain[-2:]
-                if (x[b] - x[a]) * (y[c] - y[a]) > (y[b] - y[a]) * (x[c] - x[a]):
-                    break
-                chain.pop()
-            chain.append(c)
-        corners += chain
-    return corners
-
-
-def _fewest_points(
-    x: np.ndarray, y: np.ndarray, lengths: np.ndarray, may_stay: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Which of the points that may stay to keep, for series that lie end to end in ``x``, ``y``."""
-    series_of, candidates = np.repeat(np.arange(len(lengths)), lengths), np.flatnonzero(may_stay)
-    frontier = candidates[np.diff(series_of[candidates], prepend=-1) != 0]
-    lasts = candidates[np.diff(series_of[candidates], append=-1) != 0]
-    last_of = np.zeros(len(lengths), int)
-    last_of[series_of[lasts]] = lasts
-    last_of = last_of[series_of]
-    # A witness counts as reached from the start, so no link ends at it.
-    reached_from = np.where(may_stay, -1, np.arange(len(x)))
-    reached_from[frontier] = frontier
-    while len(frontier := frontier[reached_from[last_of[frontier]] < 0]):
-        frontier = _follow_links(frontier, x, y, last_of, reached_from, tolerance)
-
-    keep = np.zeros(len(x), dtype=bool)
-    chain = lasts
-    while len(chain := chain[~keep[chain]]):
-        keep[chain] = True
-        chain = reached_from[chain]
-    return keep
-
-
-def _follow_links(
-    origins: np.ndarray,
-    x: np.ndarray,
-    y: np.ndarray,
-    last_of: np.ndarray,
-    reached_from: np.ndarray,
+        due = inbox.where(F.isnotnull("incoming"))
+        if due.isEmpty() and turns:
+            break
+        if turn > 1:
+            due = due.join(due.select("series", next_block), _BLOCK, "left_anti")
+        work = blocks.join(due, _BLOCK).repartition(_parallelism(blocks), *_BLOCK)
+        searched = materialize(
+            work.select(*_BLOCK, is_last.alias("is_last"), found.alias("found"))
+        ).select(*_BLOCK, "is_last", "found.*", F.lit(turn).alias("turn"))
+        turns.append(searched)
+        handed = searched.where(~F.col("is_last")).select("series", next_block, "cones")
+        digest = F.coalesce(F.sha2("cones", 256), "digest")
+        incoming = F.when(digest != F.col("digest"), F.col("cones")).when(
+            F.isnull("turn"), F.col("incoming")
+        )
+        inbox = materialize(
+            inbox.join(handed, _BLOCK, "left")
+            .join(searched.select(*_BLOCK, "turn"), _BLOCK, "left")
+            .select(*_BLOCK, digest.alias("digest"), incoming.alias("incoming"))
+        )
+    searches = union_all(turns).drop("cones")
+    final = searches.groupBy(*_BLOCK).agg(F.max("turn").alias("turn"))
+    return materialize(searches.join(final, [*_BLOCK, "turn"], "left_semi"))
+
+
+def _chains(searches: DataFrame, block_points: int) -> DataFrame:
+    """The places ``kept`` in each block, on the way back from the series' last point.
+
+    Each block knows through which earlier point every one of its exits is entered. Those steps
+    between blocks are doubled until they span the series.
+    """
+    pairs = F.inline(F.arrays_zip("exits", "entries")).alias("exit", "entry")
+    exits = searches.select("series", "is_last", pairs)
+    chain = exits.where("is_last").select("series", "exit")
+    steps = exits.where(F.col("entry") >= 0).drop("is_last")
+    while not steps.isEmpty():
+        entered = steps.join(chain, ["series", "exit"], "left_semi").select("series", "entry")
+        chain = materialize(chain.union(entered))
+        doubled = steps.join(steps.toDF("series", "entry", "further"), ["series", "entry"])
+        steps = materialize(doubled.select("series", "exit", F.col("further").alias("entry")))
+    walk_back = F.pandas_udf(_walk_back_each, "array<int>")
+    kept = walk_back("parents", F.col("block") * block_points, "exit")
+    in_blocks = chain.withColumn("block", F.floor(F.col("exit") / block_points))
+    return searches.join(in_blocks, _BLOCK).select(*_BLOCK, kept.alias("kept"))
+
+
+def _parallelism(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _search_whole(tolerance: float, xs: pd.Series, ys: pd.Series) -> pd.Series:
+    lengths, kept = xs.map(len).to_numpy(dtype=int), [None] * len(xs)
+    if len(batched := np.flatnonzero(lengths <= _BATCHED_POINTS)):
+        x, y = (np.hstack(list(values.iloc[batched])) for values in (xs, ys))
+        keep = fewest_points(x, y, lengths[batched], tolerance)
+        for row, flags in zip(batched, np.split(keep, lengths[batched].cumsum())):
+            kept[row] = np.flatnonzero(flags)
+    for row in np.flatnonzero(lengths > _BATCHED_POINTS):
+        search = BlockSearch(xs.iloc[row], ys.iloc[row], 0, tolerance)
+        search.run(np.empty(0, CONE), is_last=True)
+        kept[row] = _walk_back(search.parents, 0, lengths[row] - 1)
+    return pd.Series(kept)
+
+
+def _search_block(
     tolerance: float,
-) -> np.ndarray:
-    """Enter in ``reached_from`` and return the points that ``origins`` are first to link to."""
-    low, high = np.full(len(origins), -np.inf), np.full(len(origins), np.inf)
-    targets = origins + 1
-    reached = []
-    while len(origins):
-        run, rise = x[targets] - x[origins], y[targets] - y[origins]
-        new = (low <= rise / run) & (rise / run <= high) & (reached_from[targets] < 0)
-        reached_from[targets[new]] = origins[new]
-        reached.append(targets[new])
-        low = np.maximum(low, (rise - tolerance) / run)
-        high = np.minimum(high, (rise + tolerance) / run)
-        open_cone = (low <= high) & (targets < last_of[origins])
-        origins, low, high = origins[open_cone], low[open_cone], high[open_cone]
-        targets = targets[open_cone] + 1
-    return np.concatenate(reached)
+    xs: pd.Series,
+    ys: pd.Series,
+    firsts: pd.Series,
+    lasts: pd.Series,
+    incomings: pd.Series,
+) -> pd.DataFrame:
+    rows = []
+    for x, y, first, is_last, incoming in zip(xs, ys, firsts, lasts, incomings):
+        search = BlockSearch(x, y, first, tolerance)
+        cones = search.run(np.frombuffer(incoming, CONE), is_last)
+        exits = cones["point"][cones["point"] >= first]
+        rows.append((search.parents.tobytes(), cones.tobytes(), exits, search.entries(exits)))
+    return pd.DataFrame(rows)
+
+
+def _walk_back_each(parents: pd.Series, firsts: pd.Series, exits: pd.Series) -> pd.Series:
+    unpacked = (np.frombuffer(packed, np.int64) for packed in parents)
+    return pd.Series(list(map(_walk_back, unpacked, firsts, exits)))
+
+
+def _walk_back(parents: np.ndarray, first: int, point: int) -> np.ndarray:
+    """The places within a block of the chain that ends at ``point``."""
+    places = []
+    while point >= first:
+        places.append(point - first)
+        point = parents[point - first]
+    return np.array(places[::-1], np.int64)
