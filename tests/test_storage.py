@@ -119,15 +119,14 @@ def test_csv_files_are_exact_ordered_and_replaced(spark, tmp_path):
     folder = GapCsvFolder(spark, str(tmp_path))
     unordered = [("A", 1000, 1e-7, 1234.5, None), ("A", 900, -0.01236, 0.0, 87.26)]
     folder.replace_all(fact(*unordered, ("B", 0, 0.0, 0.0, 1.0)))
-    assert [file.read_text() for file in files_under(tmp_path)] == [
+    assert [file.read_text() for file in sorted(tmp_path.rglob("*.csv"))] == [
         header + "900,1000,-0.0124,0.0000,87.3\n1000,1100,0.0000,1234.5000,\n",
         header + "0,100,0.0000,0.0000,1.0\n",
     ]
     folder.replace_all(fact(("A", 0, 0.5, 0.5, 90.0)))
     folder.replace_all(fact(("A", 0, 0.5, 0.5, 90.0)))
-    assert folder.exports.current() == f"{tmp_path}/version=2"
-    texts = [file.read_text() for file in files_under(tmp_path / "version=2")]
-    assert texts == [header + "0,100,0.5000,0.5000,90.0\n"]
+    texts = {file.name: file.read_text() for file in tmp_path.rglob("*.csv")}
+    assert texts == {"gap_A.csv": header + "0,100,0.5000,0.5000,90.0\n", "gap_B.csv": header}
     assert rows_of(folder.read()) == [(2025, 1, "Q", "A", 0, 100, 0.5, 0.5, 90.0)]
 
 
@@ -151,6 +150,18 @@ def test_only_steps_made_inside_a_temporary_block_are_removed(spark):
     assert earlier.count() == 3
 
 
+def test_a_chain_of_steps_keeps_only_its_latest_result(spark, tmp_path):
+    def step(rows):
+        seen.append(len(list(tmp_path.glob("tracegap/*"))))
+        return scratch.materialize(rows).withColumn("id", F.col("id") + 1)
+
+    seen = []
+    with pytest.MonkeyPatch.context() as patch, scratch.temporary_steps(spark):
+        patch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+        assert values_of(scratch.in_steps(spark.range(1), [step] * 3), "id") == [3]
+    assert seen == [0, 1, 1] and not list(tmp_path.glob("tracegap/*"))
+
+
 def test_a_local_session_without_the_setting_gets_one_temporary_folder_and_is_not_altered():
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=context)

@@ -116,10 +116,9 @@ def test_a_refresh_publishes_nothing_from_a_half_landed_session(spark, marts, tm
 
 def test_marts_that_have_drifted_apart_are_found_out(spark, marts):
     laps, samples = staged_laps(spark, worked.laps()), staged_samples(spark, worked.samples())
-    marts.gaps.write(gaps.segment_gaps(laps, samples, 4))
-    marts.drivers.write(teams.driver_dimension(laps))
+    marts.commit(gaps=gaps.segment_gaps(laps, samples, 4), drivers=teams.driver_dimension(laps))
     assert transform.check_marts(marts).isEmpty()
-    marts.drivers.write(teams.driver_dimension(laps.where("driver_code <> 'CCC'")))
+    marts.commit(drivers=teams.driver_dimension(laps.where("driver_code <> 'CCC'")))
     assert values_of(transform.check_marts(marts), "driver_code") == ["CCC"] * 3
 
 

@@ -1,13 +1,16 @@
 """The ingest job: provider downloads become raw laps and fastest-lap telemetry."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
 from tracegap.plans import landing, staging
+from tracegap.session import side_by_side
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.scratch import materialize
 from tracegap.sources.tables import Feed
@@ -28,20 +31,27 @@ def only_session(
 
 
 def ingest(
-    feed: Feed, archive: RawArchive, *, resume: bool = False, exclude_deleted: bool = False
+    feed: Feed,
+    archive: RawArchive,
+    *,
+    resume: bool = False,
+    exclude_deleted: bool = False,
+    halfway: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Land each session's current download in place of what the archive holds for that session.
 
     ``resume`` skips the sessions that are already finished from the same download.
     ``exclude_deleted`` stores each driver's fastest lap that stands instead of their fastest.
-    Drivers left without telemetry are stored in ``archive.exclusions``. Returns the downloads
-    that were landed.
+    ``halfway`` is called once the laps are stored. Drivers left without telemetry are stored in
+    ``archive.exclusions``. Returns the downloads that were landed.
+
+    Ingests of other sessions may run at the same time, in this process or another.
     """
     downloads = landing.current_downloads(feed)
     if resume:
         downloads = not_yet_landed(downloads, archive)
     downloads = materialize(downloads)
-    land(feed, downloads, archive, exclude_deleted=exclude_deleted)
+    land(feed, downloads, archive, exclude_deleted=exclude_deleted, halfway=halfway)
     return downloads
 
 
@@ -51,13 +61,19 @@ def not_yet_landed(downloads: DataFrame, archive: RawArchive) -> DataFrame:
 
 
 def land(
-    feed: Feed, downloads: DataFrame, archive: RawArchive, *, exclude_deleted: bool = False
+    feed: Feed,
+    downloads: DataFrame,
+    archive: RawArchive,
+    *,
+    exclude_deleted: bool = False,
+    halfway: Callable[[], None] = lambda: None,
 ) -> None:
     """Land the given downloads, at most one per session."""
     if downloads.isEmpty():
         return
     feed = landing.narrowed_to(feed, downloads)
     begin_landing(feed, downloads, archive)
+    halfway()
     finish_landing(feed, downloads, archive, exclude_deleted=exclude_deleted)
 
 
@@ -76,17 +92,17 @@ def finish_landing(
 
 def store_laps(archive: RawArchive, sessions: DataFrame, laps: DataFrame) -> None:
     """Mark sessions as unfinished, then replace their laps."""
-    archive.record(sessions, finished=False)
+    archive.begin(sessions)
     archive.laps.write(laps)
 
 
 def store_telemetry(archive: RawArchive, sessions: DataFrame, samples: DataFrame) -> None:
     """Replace their telemetry and excluded drivers, even by nothing, and mark them finished."""
-    archive.telemetry.replace(sessions, samples)
-    stored = archive.laps.read(sessions), archive.telemetry.read(sessions)
-    excluded = materialize(landing.excluded_drivers(*stored, sessions))
-    archive.exclusions.replace(sessions, excluded)
-    archive.record(sessions, finished=True)
+    samples = materialize(samples)
+    excluded = materialize(landing.excluded_drivers(archive.laps.read(sessions), samples, sessions))
+    tables = (archive.telemetry, samples), (archive.exclusions, excluded)
+    side_by_side(archive.spark, [partial(table.replace, sessions, rows) for table, rows in tables])
+    archive.finish(sessions)
     if untimed := excluded.where(F.col("reason") == landing.NO_TIMED_LAP).count():
         log.warning(
             "%d drivers have no timed lap, and so no telemetry; all are listed in %s",

@@ -14,7 +14,7 @@ class UnknownDriverError(LookupError):
 
 def driver_report(marts: Marts, code: str) -> DataFrame:
     """One driver's gains and losses along the lap, in every session. Any case of the code works."""
-    rows = reports.select_driver(marts.gaps.read(), code)
+    rows = reports.select_driver(marts.gaps_in_sessions_of(code.upper()), code)
     if rows.isEmpty():
         raise UnknownDriverError(f"the gap fact has no driver {code.upper()!r}")
     return reports.gap_profile(rows)
@@ -23,9 +23,18 @@ def driver_report(marts: Marts, code: str) -> DataFrame:
 def driver_headlines(marts: Marts, code: str) -> DataFrame:
     """That driver's team, gap and pole driver in every session."""
     is_wanted = (F.col("driver_code") == code.upper()) | F.col("is_pole_sitter")
-    return reports.select_driver(reports.driver_summary(marts.gaps.read().where(is_wanted)), code)
+    fact = marts.gaps_in_sessions_of(code.upper()).where(is_wanted)
+    return reports.select_driver(reports.driver_summary(fact), code)
 
 
-def export_reports(marts: Marts, folder: GapCsvFolder) -> None:
-    """Make the CSV folder hold the gap table of every session and driver, and nothing else."""
-    folder.replace_all(marts.gaps.read())
+def export_reports(
+    marts: Marts, folder: GapCsvFolder, sessions: DataFrame | None = None
+) -> DataFrame:
+    """Make the reports of the given sessions, or of all, exactly those of the stored fact.
+
+    No file of another session is read or written. Returns the ``path`` of each report that was
+    touched, and its ``outcome``: added, replaced or withdrawn.
+    """
+    with marts.unchanged():
+        fact = marts.gaps.read(sessions)
+        return folder.replace_all(fact) if sessions is None else folder.replace(sessions, fact)

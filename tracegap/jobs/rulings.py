@@ -19,6 +19,7 @@ def merge_rulings(rulings: DataFrame, archive: RawArchive) -> DataFrame:
     """
     if archive.unmatched_rulings.exists():
         rulings = rulings.unionByName(archive.unmatched_rulings.read())
+    version = archive.version()
     named = materialize(archive.finished(rulings.select(*SESSION).distinct()))
     stored = archive.laps.read(named, archive.laps.stored_schema(named))
     known = stored.select(*LAP).distinct().withColumn("matched", F.lit(True))
@@ -29,4 +30,5 @@ def merge_rulings(rulings: DataFrame, archive: RawArchive) -> DataFrame:
     laps = inside_sessions(stored, sessions)
     archive.laps.write(materialize(apply_rulings(laps, decisions)))
     archive.unmatched_rulings.write(checked.where(F.col("matched").isNull()).drop("matched"))
+    archive.confirm_rewrite(sessions, since=version)
     return sessions

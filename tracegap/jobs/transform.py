@@ -1,6 +1,7 @@
 """The transform job: raw laps and telemetry become the published marts.
 
-In every function, ``exclude_deleted`` leaves deleted laps out of the comparison altogether.
+In every function, ``exclude_deleted`` leaves deleted laps out of the comparison altogether. Each
+build or refresh is one commit over all tables: wherever it stops, readers get all of it or none.
 """
 
 import logging
@@ -64,7 +65,7 @@ def refresh_marts_ungated(
 def check_marts(marts: Marts) -> DataFrame:
     """The stored fact rows whose driver the stored dimension lacks.
 
-    The two marts are committed one after the other, so a job that stops in between leaves some.
+    Builds and refreshes commit both together. A job that keeps only the fact current may leave some.
     """
     return quality.check_fact_drivers(marts.gaps.read(), marts.drivers.read())
 
@@ -84,11 +85,11 @@ def mart_totals(marts: Marts) -> DataFrame:
 
 
 def _publish(checked: CheckedSessions, report: DataFrame, marts: Marts) -> None:
-    marts.test_results.replace_all(checked.test_results)
-    marts.quality_report.write(report)
-    marts.held_back.write(checked.held_back)
-    marts.gaps.replace_all(checked.fact)
-    marts.drivers.replace_all(checked.dimension)
+    marts.commit(**_tables(checked), held_back=checked.held_back, quality_report=report)
+
+
+def _tables(checked: CheckedSessions) -> dict[str, DataFrame]:
+    return {"gaps": checked.fact, "drivers": checked.dimension, "test_results": checked.test_results}
 
 
 def _refresh(archive: RawArchive, sessions: DataFrame, marts: Marts, **options: bool) -> DataFrame:
@@ -102,10 +103,7 @@ def _refresh(archive: RawArchive, sessions: DataFrame, marts: Marts, **options:
     held_back = checked.held_back
     if marts.held_back.exists():
         held_back = outside_sessions(marts.held_back.read(), sessions).unionByName(held_back)
-    marts.test_results.replace(sessions, checked.test_results)
-    marts.held_back.write(held_back)
-    marts.gaps.replace(sessions, checked.fact)
-    marts.drivers.replace(sessions, checked.dimension)
+    marts.commit(sessions, **_tables(checked), held_back=held_back)
     return unfinished
 
 

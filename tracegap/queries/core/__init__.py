@@ -7,7 +7,7 @@ from tracegap.operators import resample
 from tracegap.plans import gaps, staging, teams, traces
 from tracegap.plans.comparison import GRID_STEPS
 from tracegap.queries import inputs
-from tracegap.sources.marts import Marts
+from tracegap.sources.marts import driver_table, gap_table
 from tracegap.sources.scratch import new_folder
 
 
@@ -64,14 +64,16 @@ def delta_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store who drove under which number and for which team in each session."""
-    marts = Marts(spark, new_folder(spark, "marts"))
-    marts.drivers.write(teams.driver_dimension(inputs.laps(spark, data_dir)))
-    return marts.drivers.read()
+    table = driver_table(spark, new_folder(spark, "drivers"))
+    table.write(teams.driver_dimension(inputs.laps(spark, data_dir)))
+    return table.read()
 
 
 def segment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gap fact: where each driver gains or loses against the pole, per 100 m."""
-    return inputs.stored_gap_fact(spark, data_dir).gaps.read()
+    table = gap_table(spark, new_folder(spark, "gaps"))
+    table.write(inputs.gap_fact(spark, data_dir))
+    return table.read()
 
 
 def segment_gaps_legal_laps(spark: SparkSession, data_dir: str) -> DataFrame:

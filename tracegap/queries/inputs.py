@@ -43,7 +43,7 @@ def gap_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_gap_fact(spark: SparkSession, data_dir: str) -> Marts:
     """New marts that hold the gap fact of all sessions."""
     marts = Marts(spark, new_folder(spark, "marts"))
-    marts.gaps.write(gap_fact(spark, data_dir))
+    marts.commit(gaps=gap_fact(spark, data_dir))
     return marts
 
 

@@ -64,6 +64,27 @@ def export_gap_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.read()
 
 
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all reports, land the downloads, update the export, and tell each report's fate."""
+    archive, marts = inputs.stored_archive(spark, data_dir), inputs.stored_gap_fact(spark, data_dir)
+    folder = GapCsvFolder(spark, new_folder(spark, "reports"))
+    report.export_reports(marts, folder)
+    landed = ingest.ingest(Feed.read(spark, data_dir), archive)
+    transform.refresh_marts_ungated(archive, landed, marts)
+    outcomes = report.export_reports(marts, folder, landed).drop("path")
+
+    last_delta = F.max_by("acumulado_s", "trecho_inicio_m").alias("final_delta_seconds")
+    read_back = folder.read().groupBy(*ENTRANT).agg(F.count("*").alias("data_lines"), last_delta)
+    return (
+        folder.manifest()
+        .select(*ENTRANT, F.col("path").alias("report_path"))
+        .join(outcomes, ENTRANT, "left")
+        .join(read_back, ENTRANT, "left")
+        .fillna({"outcome": "kept", "data_lines": 0})
+        .select(*ENTRANT, "outcome", "report_path", "data_lines", "final_delta_seconds")
+    )
+
+
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline of every driver's report."""
     return reports.driver_summary(inputs.gap_fact(spark, data_dir))

@@ -1,9 +1,12 @@
 """The Spark settings that the jobs are meant to run with."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -50,3 +53,12 @@ def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
             spark.conf.set(key, values[-1] if values else before)
             if not values:
                 del _overrides[spark, key]
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark actions at the same time. If one fails, the others still end first."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        runs = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+    for run in runs:
+        run.result()

@@ -1,8 +1,12 @@
 """Finding and writing folders, on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+import errno
+import os
+import uuid
+from collections.abc import Callable, Sequence
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -30,10 +34,58 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def folders_with_files(spark: SparkSession, root: str, folders: list[StructField]) -> DataFrame:
-    """The values of the ``folders`` columns under which files lie. No file is opened."""
-    names = [field.name for field in folders]
-    return read_files(spark, root, folders).select(*names).distinct()
+def existing(spark: SparkSession, root: str, names: Sequence[str]) -> list[str]:
+    """The full paths of those names below ``root`` that exist. They are not read as patterns."""
+    system, location = resolve(spark, root)
+    return [f"{root}/{name}" for name in names if system.exists(location.suffix(f"/{name}"))]
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    system, location = resolve(spark, path)
+    system.createNewFile(location)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this very run has made."""
+    system, location = resolve(spark, path)
+    system.delete(location, True)
+
+
+def create_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+    """Have ``write`` fill a private folder, and rename it to ``path`` unless that exists by then.
+
+    Tells whether it did. Of several writers exactly one succeeds, on any file system whose renames
+    are atomic: HDFS, mounted disks, and object stores that have real folders.
+    """
+    draft = f"{resolve(spark, path)[1].getParent().toString() or '.'}/.draft-{uuid.uuid4().hex}"
+    try:
+        write(draft)
+        return _rename_unless_taken(spark, draft, path)
+    finally:
+        remove_own(spark, draft)
+
+
+def _rename_unless_taken(spark: SparkSession, source: str, target: str) -> bool:
+    system = resolve(spark, source)[0]
+    old, new = (system.makeQualified(resolve(spark, path)[1]) for path in (source, target))
+    try:
+        if system.getScheme() == "file":
+            # Hadoop's local rename looks first and copies on failure, so two writers can both win.
+            os.rename(old.toUri().getPath(), new.toUri().getPath())
+        else:
+            hadoop = spark._jvm.org.apache.hadoop.fs
+            context = hadoop.FileContext.getFileContext(new.toUri(), system.getConf())
+            context.rename(old, new, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+    except OSError as error:
+        if error.errno not in (errno.EEXIST, errno.ENOTEMPTY):
+            raise
+        return False
+    except Py4JJavaError:
+        if not (system.exists(old) and system.exists(new)):
+            raise
+        return False
+    return True
 
 
 def read_files(
@@ -52,31 +104,32 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def write_folders(
-    rows: DataFrame,
-    root: str,
-    folders: Sequence[str],
-    order: Sequence[str] = (),
-    *,
-    file_format: str = "parquet",
-    one_file_each: bool = False,
-    **options: str | bool,
+    rows: DataFrame, root: str, folders: Sequence[str], order: Sequence[str] = ()
 ) -> None:
     """Write rows into folders, replacing those that get rows and leaving all others alone.
 
     Every file is sorted by ``order``. A small folder gets one file, and a large one is spread
-    over many tasks unless ``one_file_each`` forbids it.
+    over many tasks.
+    """
+    spread = without_constant_folders(rows, folders).hint("rebalance", *folders)
+    commit_folders(spread.sortWithinPartitions(*folders, *order), root, folders)
+
+
+def without_constant_folders(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """The same rows, in a form whose sort survives a partitioned write.
+
+    If Spark can fold a folder column into a constant, it replaces the sort by its own, on the
+    folders alone. It does not look through a generator.
     """
-    # If Spark can fold a folder column into a constant, it replaces the sort below by its own,
-    # on the folders alone. It does not look through a generator.
     rows = rows.withColumn("_folder", F.explode(F.array(F.struct(*folders))))
-    rows = rows.withColumns({name: F.col("_folder")[name] for name in folders}).drop("_folder")
-    spread = rows.repartition(*folders) if one_file_each else rows.hint("rebalance", *folders)
-    writer = spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
-    if one_file_each:
-        writer = writer.option("maxRecordsPerFile", 0)
-    # Replacing commits folder by folder. A new table is spared that and commits much faster.
-    if exists(rows.sparkSession, root):
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return rows.withColumns({name: F.col("_folder")[name] for name in folders}).drop("_folder")
+
+
+def commit_folders(rows: DataFrame, root: str, folders: Sequence[str], **options: int) -> None:
+    """Replace the folders that get rows, as those are partitioned. Other writers may be at work."""
+    spark, writer = rows.sparkSession, rows.write.partitionBy(*folders).options(**options)
     # A folder costs time however few bytes it gets, so a small table still needs all cores.
-    with temporary_setting(rows.sparkSession, _SMALLEST_TASK_SETTING, "1"):
-        writer.save(root, file_format, **options)
+    with temporary_setting(spark, _SMALLEST_TASK_SETTING, "1"):
+        # Replacing commits folder by folder. A new table is spared that and commits much faster.
+        if exists(spark, root) or not create_folder(spark, root, writer.parquet):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)

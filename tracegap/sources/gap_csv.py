@@ -1,16 +1,18 @@
 """The gap fact as one CSV file per session and driver, for people without Spark."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracegap.functions.text import fixed_decimals
-from tracegap.keys import ENTRANT
-from tracegap.sources import files, session_table
-from tracegap.sources.schemas import INT, REAL, TEXT, fields
-from tracegap.sources.versioned import Versions
+from tracegap.keys import ENTRANT, SESSION
+from tracegap.operators.skew import join_by_group
+from tracegap.sources import files, session_table, task_files
+from tracegap.sources.schemas import INT, LONG, REAL, SESSION_FIELDS, TEXT, fields
+from tracegap.sources.scratch import materialize
+from tracegap.sources.task_files import write_file
+from tracegap.sources.versioned import KeyedLog
 
 # The header that readers of these files expect, in Portuguese: segment start, segment end, time
 # gained or lost, cumulative delta and minimum speed.
@@ -23,78 +25,109 @@ LINE = StructType(
         vel_minima_kph=REAL,
     )
 )
-FOLDERS = [*session_table.FOLDERS, "driver"]
-FOLDER_FIELDS = [*session_table.FOLDER_FIELDS, *fields(driver=TEXT)]
+MANIFEST = StructType(
+    SESSION_FIELDS + fields(driver_code=TEXT, path=TEXT, status=TEXT, data_lines=LONG, sha256=TEXT)
+)
+
+CURRENT, WITHDRAWN, UNFINISHED = "current", "withdrawn", "unfinished"
+ADDED, REPLACED = "added", "replaced"
 
 
 class GapCsvFolder:
-    """Folders ``version=1/season=2024/round=01/session=Q/driver=ZAV1`` with one file each.
+    """Reports ``season=2024/round=01/session=Q/gap_ZAV1.csv`` with lines in track order.
 
-    Lines are in track order. The driver code is URL-encoded, so that any code makes a valid path
-    and can be recovered. The highest complete version is the current export.
+    A report's path never changes, so links to it stay good. Tasks replace each file in one step. A
+    withdrawn report keeps its path and its header, and has no lines.
+
+    The manifest lists every report, so that an update finds those to withdraw without listing any
+    folder. Reports are entered as unfinished before they are written. An update that was stopped
+    thus leaves no file that the next one does not know of.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.exports = Versions(spark, root)
+        self.root = root
+        self._manifest = KeyedLog(spark, f"{root}/_manifest", MANIFEST, ENTRANT)
 
-    def write(self, fact: DataFrame) -> None:
-        """Replace the files of the drivers in ``fact``, and leave all others."""
-        if self.exports.exists():
-            _write_files(fact, self.exports.current())
-        else:
-            self.exports.add(partial(_write_files, fact))
+    def manifest(self) -> DataFrame:
+        """Every report's ``path`` below the root, ``status``, ``data_lines`` and ``sha256``."""
+        return self._manifest.read()
 
-    def replace_all(self, fact: DataFrame) -> None:
-        """Make the current export hold one file for each session and driver of ``fact``, no more.
+    def write(self, fact: DataFrame) -> DataFrame:
+        """Write the reports of the drivers in ``fact``, and leave all others.
 
-        Files are replaced where they lie. Stored files are never deleted, so if a driver has left
-        the fact, the export starts afresh as a new version.
+        This and the other updates return the ``path`` and ``outcome`` of each report they touch.
         """
-        if self._has_files():
-            stored = files.folders_with_files(self.spark, self.exports.current(), FOLDER_FIELDS)
-            if not _with_entrant(stored).select(*ENTRANT).subtract(fact.select(*ENTRANT)).isEmpty():
-                self.exports.add(partial(_write_files, fact))
-                return
-        self.write(fact)
+        return self._update(fact, self.manifest(), "left")
 
-    def read(self) -> DataFrame:
-        """All data lines, with the session and driver that their file's location names."""
-        stored = StructType([*LINE, *FOLDER_FIELDS])
-        if self._has_files():
-            lines = self.spark.read.csv(
-                self.exports.current(), stored, header=True, mode="FAILFAST"
-            )
-        else:
-            lines = files.no_rows(self.spark, stored)
-        return _with_entrant(lines).select(*ENTRANT, *LINE.names)
-
-    def _has_files(self) -> bool:
-        return self.exports.exists() and files.exists(self.spark, f"{self.exports.current()}/*=*")
+    def replace(self, sessions: DataFrame, fact: DataFrame) -> DataFrame:
+        """Like ``write``, and withdraw all other reports of the given sessions."""
+        known = join_by_group(self.manifest(), sessions.select(*SESSION), SESSION, "left_semi")
+        return self._update(fact, known, "full")
 
+    def replace_all(self, fact: DataFrame) -> DataFrame:
+        """Like ``write``, and withdraw all other reports."""
+        return self._update(fact, self.manifest(), "full")
 
-def _with_entrant(rows: DataFrame) -> DataFrame:
-    code = F.url_decode(F.coalesce("driver", F.lit("")))
-    return session_table.with_session_key(rows).withColumn("driver_code", code)
+    def read(self) -> DataFrame:
+        """All data lines, with the session and driver that their file's path names."""
+        if not files.exists(self.spark, f"{self.root}/season=*"):
+            return files.no_rows(self.spark, StructType([*MANIFEST[: len(ENTRANT)], *LINE]))
+        stored = StructType([*LINE, *session_table.FOLDER_FIELDS])
+        lines = self.spark.read.options(basePath=self.root, pathGlobFilter="gap_*.csv").csv(
+            f"{self.root}/season=*", stored, header=True, mode="FAILFAST"
+        )
+        escaped = F.regexp_extract("_metadata.file_name", r"gap_(.*)\.csv", 1)
+        code = F.url_decode(F.translate(escaped, "_", "%")).alias("driver_code")
+        return session_table.with_session_key(lines).select(*SESSION, code, *LINE.names)
+
+    def _update(self, fact: DataFrame, known: DataFrame, how: str) -> DataFrame:
+        known = known.where(F.col("status") != WITHDRAWN).select(*ENTRANT, "status")
+        is_gone, lines = F.isnull("lines"), F.coalesce("lines", F.array())
+        outcome = F.when(is_gone, WITHDRAWN).when(F.isnull("status"), ADDED).otherwise(REPLACED)
+        reports = materialize(
+            _lines_per_report(fact)
+            .join(known, ENTRANT, how)
+            .select(
+                *ENTRANT,
+                _report_path().alias("path"),
+                outcome.alias("outcome"),
+                F.when(is_gone, WITHDRAWN).otherwise(CURRENT).alias("status"),
+                F.size(lines).cast("long").alias("data_lines"),
+                F.concat_ws("\n", F.lit(",".join(LINE.names)), lines, F.lit("")).alias("text"),
+            )
+            .withColumn("sha256", F.sha2("text", 256))
+        )
+        self._manifest.put(reports.withColumn("status", F.lit(UNFINISHED)))
+        task_files.for_each_path(reports.select("path", "text"), self.root, _write_report)
+        self._manifest.put(reports)
+        return reports.select(*ENTRANT, "path", "outcome")
 
 
-def _write_files(fact: DataFrame, root: str) -> None:
+def _lines_per_report(fact: DataFrame) -> DataFrame:
+    """The ``lines`` of each session and driver. A lap has at most one for each grid point."""
     values = [
-        F.col("segment_start_m"),
-        F.col("segment_end_m"),
+        F.col("segment_start_m").cast("string"),
+        F.col("segment_end_m").cast("string"),
         fixed_decimals(F.col("delta_change_seconds"), 4),
         fixed_decimals(F.col("cumulative_delta_seconds"), 4),
         fixed_decimals(F.col("min_speed_kph"), 1),
     ]
-    located = session_table.to_folder_columns(fact).withColumn(
-        "driver", F.url_encode("driver_code")
-    )
-    files.write_folders(
-        located.select(*values, *FOLDERS).toDF(*LINE.names, *FOLDERS),
-        root,
-        FOLDERS,
-        order=LINE.names[:1],
-        file_format="csv",
-        one_file_each=True,
-        header=True,
-    )
+    line = F.struct("segment_start_m", F.array_join(F.array(*values), ",", "").alias("text"))
+    return fact.groupBy(*ENTRANT).agg(F.sort_array(F.collect_list(line))["text"].alias("lines"))
+
+
+def _report_path() -> Column:
+    """Any byte of a driver code but ASCII letters and digits is written as ``_`` and its hex."""
+
+    def escaped(letter: Column) -> Column:
+        code = F.regexp_replace(F.hex(letter), "..", "_$0")
+        return F.when(letter.rlike("[A-Za-z0-9]"), letter).otherwise(code)
+
+    code = F.array_join(F.transform(F.split("driver_code", ""), escaped), "")
+    return F.format_string("%s/gap_%s.csv", session_table.session_folder(), code)
+
+
+def _write_report(system: FileSystem, path: str, text: str) -> None:
+    system.create_dir(path.rpartition("/")[0])
+    write_file(system, path, text.encode())

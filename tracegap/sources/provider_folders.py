@@ -6,9 +6,7 @@ set with no type at all. Spark's Parquet reader needs one type per column, so ea
 files with Arrow instead. A file holds one session and once fitted in one machine's memory.
 """
 
-import re
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from tracegap.keys import SESSION
 from tracegap.operators.columns import union_all
-from tracegap.sources import files, schemas, session_table
+from tracegap.sources import schemas, session_table, task_files
+from tracegap.sources.scratch import materialize
 
 KINDS = {"laps": schemas.LANDED_LAPS, "telemetry": schemas.TELEMETRY}
 # One row per file. The content of a file that is known to be missing is null.
@@ -33,21 +32,19 @@ RENAMED = {"driver_code": "driver", "track_position": "position"}
 
 
 def files_in_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The ``FILES`` under ``<root>/<kind>/season=/round=/session=``."""
-    found = [files.no_rows(spark, FILES)]
-    for kind in KINDS:
-        if files.exists(spark, f"{root}/{kind}/season=*"):
-            read = files.read_files(
-                spark, f"{root}/{kind}", session_table.FOLDER_FIELDS, "*.parquet"
-            )
-            filled = session_table.with_session_key(read).select(*SESSION, "content")
-            # Spark lists a file that was cut off at no bytes, but gives it no row.
-            listed = spark.createDataFrame(
-                map(_session_of, read.inputFiles()), StructType(schemas.SESSION_FIELDS)
-            )
-            empty = listed.exceptAll(filled.select(*SESSION)).withColumn("content", F.lit(b""))
-            found.append(filled.union(empty).withColumn("kind", F.lit(kind)))
-    return union_all(found)
+    """The ``FILES`` under ``<root>/<kind>/season=/round=/session=``, even those without a byte.
+
+    Tasks list the folders, now, and later read the files. No file name reaches the driver.
+    """
+
+    def of_kind(kind: str) -> DataFrame:
+        folder, patterns = f"{root}/{kind}", [*session_table.FOLDER_PATTERNS, "*.parquet"]
+        found = materialize(task_files.list_tree(spark, folder, patterns))
+        return task_files.with_content(found.where(F.isnotnull("size")), folder).select(
+            *session_table.session_in("path"), F.lit(kind).alias("kind"), "content"
+        )
+
+    return union_all(map(of_kind, KINDS))
 
 
 def files_in_table(folders: DataFrame) -> DataFrame:
@@ -91,11 +88,6 @@ def decode_files(found: DataFrame, kind: str) -> DataFrame:
     return found.where(F.col("kind") == kind).mapInArrow(decode, KINDS[kind])
 
 
-def _session_of(uri: str) -> tuple[int, int, str]:
-    season, number, name = re.findall("/season=(.+?)/round=(.+?)/session=(.*?)/", unquote(uri))[-1]
-    return int(season), int(number), unquote(name)
-
-
 def _bare(name: str) -> str:
     return name.replace("_", "").lower()
 

@@ -1,6 +1,7 @@
 """The declared schemas of the tables, so that none depends on which file is read first."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -134,6 +135,21 @@ TEST_RESULTS = StructType(
     + fields(relation=TEXT, check_name=TEXT, column_name=TEXT, status=TEXT, violations=LONG)
 )
 
+HELD_BACK = StructType(SESSION_FIELDS + fields(status=TEXT, failed_tests=ArrayType(TEXT)))
+
+QUALITY_REPORT = StructType(
+    fields(relation=TEXT, check_name=TEXT, column_name=TEXT, violations=LONG, passed=FLAG)
+)
+
+DRIVER_INDEX = StructType(fields(driver_code=TEXT) + SESSION_FIELDS + fields(segments=LONG))
+
+CUT_SAMPLES = StructType(
+    fields(download_id=LONG, driver_code=TEXT, lap_number=INT, stated_lap_number=INT)
+    + fields(sampled_at=TIME, time_seconds=REAL, distance=REAL)
+    + _CAR_CHANNELS
+    + fields(stated_time_us=LONG, table=TEXT)
+)
+
 # Stored laps remember the ruling that last decided whether they stand.
 STORED_LAPS = StructType([*LAPS, *fields(ruling_id=LONG, ruled_at=TIME)])
 

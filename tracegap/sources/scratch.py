@@ -88,5 +88,4 @@ def in_steps(rows: DataFrame, steps: Iterable[Step], store: Step = materialize)
 
 def _clear(spark: SparkSession, created: list[str]) -> None:
     for path in created:
-        system, location = files.resolve(spark, path)
-        system.delete(location, True)
+        files.remove_own(spark, path)

@@ -1,25 +1,35 @@
 """Parquet tables stored by session, in folders ``season=2024/round=01/session=Q``."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracegap.functions.text import zero_padded
 from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
+from tracegap.operators.columns import within_range_of
 from tracegap.operators.skew import join_by_group
-from tracegap.sources import files
+from tracegap.sources import files, task_files
 from tracegap.sources.schemas import INT, TEXT, fields
 from tracegap.sources.scratch import materialize
+from tracegap.sources.sorted_folders import FILE_ROWS, write_sorted_folders
 from tracegap.sources.tables import extend_schema
+from tracegap.sources.task_files import entries, write_file
 
 FOLDERS = ["season", "round", "session"]
+FOLDER_PATTERNS = [f"{name}=*" for name in FOLDERS]
 # The round is declared as text, since inference would read the folder "01" as the number 1.
 FOLDER_FIELDS = fields(season=INT, round=TEXT, session=TEXT)
 
-# Up to this many round folders are opened by name; beyond it the whole table is listed.
+# How Spark names a folder: the characters that it percent-encodes, and its word for no text.
+ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]"""
+EMPTY_IN_FOLDERS = "__HIVE_DEFAULT_PARTITION__"
+
+# Up to this many sessions are opened by name; beyond it Spark lists the table and skips the others.
 MAX_NAMED_FOLDERS = 1000
 
 
@@ -40,12 +50,34 @@ def with_session_key(rows: DataFrame) -> DataFrame:
     )
 
 
+def session_folder() -> Column:
+    """The path of a row's session below the root of a table."""
+
+    def escaped(letter: Column) -> Column:
+        code = F.concat(F.lit("%"), F.hex(letter))
+        return F.when(letter.rlike(ESCAPED_IN_FOLDERS), code).otherwise(letter)
+
+    name = F.array_join(F.transform(F.split("session_name", ""), escaped), "")
+    parts = F.col("season"), zero_padded("round_number")
+    named = F.when(F.col("session_name") != "", name).otherwise(EMPTY_IN_FOLDERS)
+    return F.format_string("season=%s/round=%s/session=%s", *parts, named).alias("path")
+
+
+def session_in(path: str) -> list[Column]:
+    """The session key that a column of paths below the root of a table spells out."""
+    season, number, name = (F.regexp_extract(path, f"{part}=([^/]*)", 1) for part in FOLDERS)
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    text = F.when(name == EMPTY_IN_FOLDERS, "").otherwise(decoded)
+    return [c.alias(key) for c, key in zip((season.cast("int"), number.cast("long"), text), SESSION)]
+
+
 class SessionTable:
     """A table in which the session is the unit of replacement.
 
     ``schema`` includes the session key, which is stored in the path only. Each file is sorted by
-    ``order``. Folders are only ever overwritten by Spark, never deleted: a session that loses all
-    its rows keeps a file without rows. Any Parquet reader therefore sees exactly the table.
+    ``order``. Stored data is only ever overwritten, never deleted: a session that loses all its
+    rows keeps its files, without rows. Any Parquet reader therefore sees exactly the table.
+    Several jobs may write at once, as long as their sessions differ.
     """
 
     def __init__(
@@ -60,6 +92,10 @@ class SessionTable:
         """Whether any session was ever written."""
         return files.exists(self.spark, f"{self.root}/season=*")
 
+    def sessions(self) -> DataFrame:
+        """The sessions that have a folder, with rows or without. Tasks list them."""
+        return self._folders().select(*session_in("path"))
+
     def scan(self) -> DataFrame:
         """All rows, with the folder names in ``round`` and ``session`` next to the session key."""
         return self._scan(self._paths_of(None), self.schema)
@@ -68,10 +104,13 @@ class SessionTable:
         self, sessions: DataFrame | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """The rows of the given sessions, or of all. A column that a file lacks reads as null."""
-        schema = schema or self.schema
-        rows = self._scan(self._paths_of(sessions), schema)
-        if sessions is not None:
-            rows = join_by_group(rows, sessions.select(*SESSION), SESSION, "left_semi")
+        schema, paths = schema or self.schema, self._paths_of(sessions)
+        rows = self._scan(paths, schema)
+        if sessions is not None and paths == [self.root]:
+            # Spark prunes folders by a join if the other side is filtered and known to be small.
+            wanted = materialize(sessions.select(*SESSION).distinct())
+            nearby = within_range_of(wanted, ["season", "round_number"])
+            rows = join_by_group(rows.where(nearby), wanted.where(nearby), SESSION, "left_semi")
         return rows.select(*[f"`{name}`" for name in schema.names])
 
     def stored_schema(self, sessions: DataFrame | None = None) -> StructType:
@@ -86,60 +125,39 @@ class SessionTable:
         self, season: int, round_number: int, session_name: str = DEFAULT_SESSION_NAME
     ) -> DataFrame:
         """The rows of one session, read from its folder alone."""
-        rows = self._scan(self._round_paths([(season, round_number)]), self.schema)
-        return rows.where(F.col("session_name") == session_name).select(*self.schema.names)
+        return self.read(one_session(self.spark, season, round_number, session_name))
 
     def write(self, rows: DataFrame) -> None:
         """Store rows in place of whatever their sessions held."""
         files.write_folders(to_folder_columns(rows), self.root, FOLDERS, self.order)
 
     def replace(self, sessions: DataFrame, rows: DataFrame) -> None:
-        """Like ``write``, and empty those of ``sessions`` that have no rows.
-
-        ``rows`` may be computed from this table.
-        """
+        """Like ``write``, and empty those of ``sessions`` that have no rows. Pass rows stored."""
         if self.exists():
-            rows = materialize(rows)
-            self._empty(sessions.select(*SESSION).subtract(rows.select(*SESSION)), rows.schema)
+            self._empty(_folders_of(sessions).subtract(_folders_of(rows)))
         self.write(rows)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows."""
+        """Make the table hold exactly these rows. Pass them stored."""
         if self.exists():
-            stored = files.folders_with_files(self.spark, self.root, FOLDER_FIELDS)
-            self.replace(with_session_key(stored), rows)
-        else:
-            self.write(rows)
+            self._empty(self._folders().subtract(_folders_of(rows)))
+        self.write(rows)
 
-    def _empty(self, sessions: DataFrame, schema: StructType) -> None:
-        """Overwrite those of the sessions that hold rows with a file that holds none.
+    def _folders(self) -> DataFrame:
+        return task_files.list_tree(self.spark, self.root, FOLDER_PATTERNS).select("path")
 
-        A partitioned write skips folders without rows, so each of these takes a write of its own.
-        """
-        sessions = materialize(sessions)
-        paths = self._paths_of(sessions)
-        if not paths:
-            return
-        stored = self._scan(paths, self.schema).select(*SESSION, "_metadata.file_path").distinct()
-        folder = F.regexp_replace("file_path", "/[^/]*$", "")
-        occupied = join_by_group(stored, sessions, SESSION, "left_semi").select(folder).distinct()
-        nothing = files.no_rows(self.spark, schema).drop(*SESSION)
-        for (uri,) in materialize(occupied.toDF("folder")).toLocalIterator():
-            nothing.write.mode("overwrite").parquet(unquote(uri))
+    def _empty(self, folders: DataFrame) -> None:
+        """A partitioned write skips folders without rows, so tasks see to those, all in one go."""
+        task_files.for_each_path(folders, self.root, _overwrite_without_rows)
 
     def _paths_of(self, sessions: DataFrame | None) -> list[str]:
-        """Existing folders that cover these sessions, or all."""
+        """The existing folders of these sessions, or else the root."""
         if sessions is not None:
-            rounds = sessions.select("season", "round_number").distinct()
-            named = rounds.take(MAX_NAMED_FOLDERS + 1)
+            named = _folders_of(sessions).take(MAX_NAMED_FOLDERS + 1)
             if len(named) <= MAX_NAMED_FOLDERS:
-                return self._round_paths(named)
+                return files.existing(self.spark, self.root, [row.path for row in named])
         return [self.root] if self.exists() else []
 
-    def _round_paths(self, rounds: Sequence[tuple[int, int]]) -> list[str]:
-        names = ",".join(f"season={season}/round={number:02d}" for season, number in rounds)
-        return files.matching(self.spark, f"{self.root}/{{{names}}}") if rounds else []
-
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         in_files = [field for field in schema if field.name not in SESSION]
         stored = StructType([*in_files, *FOLDER_FIELDS])
@@ -148,3 +166,32 @@ class SessionTable:
         else:
             rows = files.no_rows(self.spark, stored)
         return with_session_key(rows)
+
+
+class SortedSessionTable(SessionTable):
+    """A session table in which a session's files, in name order, are sorted as one."""
+
+    def write(self, rows: DataFrame, file_rows: int = FILE_ROWS) -> None:
+        """Store rows in place of whatever their sessions held, at most ``file_rows`` to a file."""
+        write_sorted_folders(to_folder_columns(rows), self.root, FOLDERS, self.order, file_rows)
+
+
+def one_session(
+    spark: SparkSession, season: int, round_number: int, session_name: str = DEFAULT_SESSION_NAME
+) -> DataFrame:
+    """A list of sessions with just this one."""
+    key = F.lit(season).cast("int"), F.lit(round_number).cast("long"), F.lit(session_name)
+    return spark.range(1, numPartitions=1).select(*key).toDF(*SESSION)
+
+
+def _folders_of(rows: DataFrame) -> DataFrame:
+    return rows.select(*SESSION).distinct().select(session_folder())
+
+
+def _overwrite_without_rows(system: FileSystem, folder: str) -> None:
+    for entry in entries(system, folder, "*.parquet"):
+        footer = pq.read_metadata(entry.path, filesystem=system)
+        if footer.num_rows:
+            content = pa.BufferOutputStream()
+            pq.write_table(footer.schema.to_arrow_schema().empty_table(), content)
+            write_file(system, entry.path, content.getvalue().to_pybytes())

@@ -7,7 +7,7 @@ needs more than that is done here, a folder or a file at a time, on all executor
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fnmatch import fnmatchcase
 from functools import partial
 
@@ -36,9 +36,9 @@ def task_uri(spark: SparkSession, path: str) -> str:
     return f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
 
 
-def on_all_cores(work: DataFrame, *by: str) -> DataFrame:
-    """Deal rows over all cores. Each stands for a file operation, so their size says nothing."""
-    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *by)
+def on_all_cores(work: DataFrame) -> DataFrame:
+    """Deal rows out by ``path``. Each stands for a file operation, so their size says nothing."""
+    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, "path")
 
 
 def list_tree(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
@@ -50,11 +50,27 @@ def list_tree(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFr
     found = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     uri = task_uri(spark, root)
     for depth, pattern in enumerate(patterns):
-        folders = on_all_cores(found.where(F.isnull("size")), "path") if depth else found
+        folders = on_all_cores(found.where(F.isnull("size"))) if depth else found
         found = folders.mapInArrow(partial(_list_level, uri, pattern), "path string, size long")
     return found
 
 
+def with_content(found: DataFrame, root: str) -> DataFrame:
+    """The ``path`` and ``content`` of files below ``root``. A task holds one file at a time."""
+    read = partial(_read_each, task_uri(found.sparkSession, root))
+    return on_all_cores(found.select("path")).mapInArrow(read, "path string, content binary")
+
+
+def for_each_path(work: DataFrame, root: str, action: Callable[..., None]) -> None:
+    """Have tasks call ``action`` for every row, now. It must be safe to repeat.
+
+    The first column is a ``path`` below ``root``. The action gets the file system, the full path
+    and the values of any further columns.
+    """
+    act = partial(_act_on_each, task_uri(work.sparkSession, root), action)
+    on_all_cores(work).mapInArrow(act, "done long").write.format("noop").mode("append").save()
+
+
 def entries(system: FileSystem, folder: str, pattern: str = "*") -> list[FileInfo]:
     """The visible files and folders that match in one folder; none if it does not exist."""
     found = system.get_file_info(FileSelector(folder, allow_not_found=True))
@@ -89,3 +105,21 @@ def _list_level(
             found = entries(system, f"{root}/{folder}", pattern)
             paths = [f"{folder}/{entry.base_name}".lstrip("/") for entry in found]
             yield pa.record_batch([paths, [entry.size for entry in found]], _ENTRY)
+
+
+def _read_each(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            with system.open_input_file(f"{root}/{path}") as file:
+                yield pa.record_batch({"path": [path], "content": [file.read()]})
+
+
+def _act_on_each(
+    uri: str, action: Callable[..., None], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for path, *values in zip(*batch.to_pydict().values()):
+            action(system, f"{root}/{path}", *values)
+        yield pa.record_batch({"done": [len(batch)]})

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, suppress
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -10,16 +11,19 @@ from pyspark.sql.types import StructType
 
 from tracegap.operators.ranking import first_per_group
 from tracegap.sources import files
+from tracegap.sources.scratch import Step
 
 # Every so-many versions of a log hold its whole content, so that a read needs no older ones.
 SNAPSHOT_INTERVAL = 16
+# The marker of any other version that does.
+_WHOLE = "_WHOLE"
 
 
 class Versions:
-    """Folders ``version=1``, ``version=2`` and so on under one root.
+    """Folders ``version=1``, ``version=2`` and so on under one root, for any number of writers.
 
-    A version counts once Spark has marked it with ``_SUCCESS``. Readers therefore never see half
-    a write, and a new version can be computed from the current one with no risk of losing both.
+    A version is written under a private name and then renamed, which fails if another writer has
+    taken the number. Readers therefore never see half a write, and no two writers share a number.
     The file ``_latest`` hints at the highest number, so that the history is not listed.
     """
 
@@ -29,36 +33,50 @@ class Versions:
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return any(self._newest_first())
+        return any(self._newest_first(self.latest()))
 
     def current(self) -> str:
         """The folder of the newest complete version."""
-        for version in self._newest_first():
-            return self._path(version)
+        for version in self._newest_first(self.latest()):
+            return self.path(version)
         raise FileNotFoundError(f"no complete version under {self.root}")
 
-    def add(self, write: Callable[[str], None]) -> None:
-        """Have ``write`` fill the folder of the next version."""
-        version = self._highest() + 1
-        write(self._path(version))
-        system, hint = files.resolve(self.spark, f"{self.root}/_latest")
-        with closing(system.create(hint, True)) as stream:
-            stream.writeLong(version)
+    def latest(self) -> int:
+        """The highest number that is taken, or 0."""
+        version = self._hint()
+        while files.exists(self.spark, self.path(version + 1)):
+            version += 1
+        return version
 
-    def _path(self, version: int) -> str:
+    def path(self, version: int) -> str:
+        """The folder of a version."""
         return f"{self.root}/version={version}"
 
-    def _newest_first(self) -> Iterator[int]:
-        for version in range(self._highest(), 0, -1):
-            if files.exists(self.spark, f"{self._path(version)}/_SUCCESS"):
-                yield version
+    def add(self, write: Callable[[str], None]) -> int:
+        """Have ``write`` fill a folder, make that the next version, and return its number."""
+        while not self.add_after(latest := self.latest(), write):
+            continue
+        return latest + 1
 
-    def _highest(self) -> int:
-        """The number of the last version that was begun, or 0."""
-        version = self._hint()
-        while files.exists(self.spark, self._path(version + 1)):
-            version += 1
-        return version
+    def add_after(self, latest: int, write: Callable[[str], None]) -> bool:
+        """Like ``add``, unless another writer has gone beyond ``latest``. Tells which it was."""
+
+        def complete(folder: str) -> None:
+            write(folder)
+            files.mark(self.spark, f"{folder}/_SUCCESS")
+
+        if not files.create_folder(self.spark, self.path(latest + 1), complete):
+            return False
+        system, hint = files.resolve(self.spark, f"{self.root}/_latest")
+        # Another writer may be at the hint too. It is allowed to lag or to be unreadable.
+        with suppress(Py4JJavaError), closing(system.create(hint, True)) as stream:
+            stream.writeLong(latest + 1)
+        return True
+
+    def _newest_first(self, latest: int) -> Iterator[int]:
+        for version in range(latest, 0, -1):
+            if files.exists(self.spark, f"{self.path(version)}/_SUCCESS"):
+                yield version
 
     def _hint(self) -> int:
         system, hint = files.resolve(self.spark, f"{self.root}/_latest")
@@ -90,29 +108,66 @@ class VersionedTable(Versions):
 
 
 class KeyedLog(Versions):
-    """A table with one row per key, of which most versions hold only the rows that changed."""
+    """A table with one row per key, of which most versions hold only the rows that changed.
+
+    If ``in_key_order``, every version is sorted, so a filter on the first key column skips nearly
+    all of each.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: Sequence[str],
+        *,
+        in_key_order: bool = False,
+    ):
         super().__init__(spark, root)
         self.schema = schema
         self.key = list(key)
+        self._in_key_order = in_key_order
 
     def put(self, rows: DataFrame) -> None:
         """Store rows in place of those with the same key, all or none."""
-        rows = rows.select(*self.schema.names)
-        if (self._highest() + 1) % SNAPSHOT_INTERVAL == 0:
-            rows = rows.unionByName(self.read().join(rows, self.key, "left_anti"))
-        self.add(rows.write.parquet)
+        self.update(lambda _: rows)
 
-    def read(self) -> DataFrame:
-        """The latest row of every key."""
+    def update(self, change: Step) -> int:
+        """``put`` the rows that ``change`` makes of the log's content, and return their version.
+
+        If another writer gets in between, ``change`` is asked again with what that one left. The
+        outcome is thus always that of taking the writers one after the other.
+        """
+        while True:
+            content = self.read(latest := self.latest())
+            rows = change(content).select(*self.schema.names)
+            if (latest + 1) % SNAPSHOT_INTERVAL == 0:
+                rows = rows.unionByName(content.join(rows, self.key, "left_anti"))
+            if self.add_after(latest, partial(self._write, rows)):
+                return latest + 1
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make the log hold exactly these rows."""
+
+        def write_whole(folder: str) -> None:
+            self._write(rows.select(*self.schema.names), folder)
+            files.mark(self.spark, f"{folder}/{_WHOLE}")
+
+        self.add(write_whole)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The latest row of every key, now or up to some version."""
         paths = []
-        for version in self._newest_first():
-            paths.append(self._path(version))
-            if version % SNAPSHOT_INTERVAL == 0:
+        for version in self._newest_first(self.latest() if as_of is None else as_of):
+            paths.append(path := self.path(version))
+            if version % SNAPSHOT_INTERVAL == 0 or files.exists(self.spark, f"{path}/{_WHOLE}"):
                 break
         if not paths:
             return files.no_rows(self.spark, self.schema)
         entries = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
-        newest = F.col("version").cast("long").desc()
-        return first_per_group(entries, self.key, [newest]).drop("version")
+        if len(paths) > 1:
+            entries = first_per_group(entries, self.key, [F.col("version").cast("long").desc()])
+        return entries.drop("version")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        (rows.orderBy(*self.key) if self._in_key_order else rows).write.parquet(folder)

@@ -30,7 +30,7 @@ def follow_downloads(
     def handle(batch: DataFrame, _batch_id: int) -> None:
         feed = landing.narrowed_to(open_feed(), batch)
         announced = landing.current_downloads(feed)
-        stored = archive.landings().drop("finished").join(announced, SESSION, "left_semi")
+        stored = archive.landings().select(*announced.columns).join(announced, SESSION, "left_semi")
         latest = landing.latest_downloads(stored.unionByName(announced))
         ingest.land(feed, materialize(ingest.not_yet_landed(latest, archive)), archive)
 
