@@ -27,7 +27,7 @@ def run(spark, tmp_path):
 def test_the_stages_hand_over_through_stored_files(run, tmp_path, capsys):
     def finish_line():
         assert run("report --marts @marts --reports @csv --driver b") == 0
-        (file,) = files_under(tmp_path / "csv")
+        (file,) = (tmp_path / "csv").rglob("*.csv")
         return file.read_text().splitlines()[-1]
 
     assert run("ingest --data @data --raw @raw --season 2025 --round 1") == 0
@@ -107,3 +107,27 @@ def test_shown_tables_can_be_stored_whole_and_the_marts_checked(run, tmp_path):
     assert run("report --marts @marts --reports @csv --driver a --output @summary") == 0
     stored = ["folders", "summary/headlines", "summary/extreme_segments"]
     assert [pq.read_table(tmp_path / name).num_rows for name in stored] == [3, 1, 3]
+
+
+def test_an_ingest_can_bring_marts_and_reports_up_to_date(run, tmp_path, capsys):
+    line = "ingest --data @data --raw @raw --season 2025 --round 1 --writer me --refresh @marts"
+    assert run(f"{line} --reports @csv") == 0
+    assert run("report --marts @marts --reports @csv --season 2025 --round 1") == 0
+    assert run("recover --marts @marts") == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "reports added: 2",
+        "sessions landed: 1",
+        "reports replaced: 2",
+        "nothing to finish",
+    ]
+    assert (tmp_path / "csv/season=2025/round=01/session=Q/gap_B.csv").exists()
+
+
+def test_the_archive_can_be_compacted_and_bucketed_and_the_feed_cut(run, spark, tmp_path, capsys):
+    assert run("ingest --data @data --raw @raw") == 0
+    assert run("compact --raw @raw --file-rows 4 --season 2025 --round 1") == 0
+    assert len(files_under(tmp_path / "raw/telemetry")) == 3
+    assert run("bucket --raw @raw --into @by-lap --table archived_samples --buckets 2") == 0
+    assert spark.table("archived_samples").count() == 10
+    assert run("cut --data @data --into @cut") == 0
+    assert "samples in laps: 0, set aside: 10" in capsys.readouterr().out

@@ -9,18 +9,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracegap.jobs import chain, ingest, report, rulings, takeover, transform
+from tracegap.jobs import chain, compaction, ingest, report, rulings, takeover, transform
+from tracegap.jobs.lap_cutting import CutFeed
 from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
-from tracegap.plans import landing, reports
+from tracegap.plans import landing, reports, staging
 from tracegap.queries import inputs
 from tracegap.queries.catalog import all_queries
 from tracegap.session import session_builder
-from tracegap.sources.archive import RawArchive
+from tracegap.sources.archive import LandingConflictError, RawArchive
+from tracegap.sources.bucketed import store_by_lap
+from tracegap.sources.commits import ChangedWhileReadError
 from tracegap.sources.gap_csv import GapCsvFolder
 from tracegap.sources.marts import Marts
 from tracegap.sources.provider_folders import files_in_folders
 from tracegap.sources.schemas import INPUT_TABLES
-from tracegap.sources.scratch import temporary_steps
+from tracegap.sources.scratch import materialize, temporary_steps
+from tracegap.sources.session_table import one_session
+from tracegap.sources.sorted_folders import FILE_ROWS
 from tracegap.sources.tables import Feed, read_table
 from tracegap.streaming import live_tables
 from tracegap.streaming.downloads import follow_downloads
@@ -34,7 +39,7 @@ PATHS = {
     "marts": "the root of the marts",
     "reports": "the root of the CSV files",
     "inbox": "the folder with one subfolder of arriving Parquet files per table",
-    "into": "the root of the archive, marts or live table to keep current",
+    "into": "the root of the archive, marts or table to write",
 }
 SINGLE_SOURCE_TABLES = {
     "leaderboard": (live_tables.LEADERBOARD, "laps"),
@@ -61,16 +66,30 @@ def _present(rows: DataFrame, output: str | None) -> None:
         rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _print_counts(rows: DataFrame, noun: str) -> None:
+    for outcome, count in sorted(rows.groupBy("outcome").count().collect()):
+        print(f"{noun} {outcome}: {count}")
+
+
+def _chosen_session(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    if args.season is None:
+        return None
+    return one_session(spark, args.season, args.round, args.session)
+
+
 def _refresh_if_asked(archive: RawArchive, sessions: DataFrame, args: argparse.Namespace) -> None:
     if args.refresh:
         refresh = transform.refresh_marts_ungated if args.ungated else transform.refresh_marts
         marts = Marts(archive.spark, args.refresh)
         refresh(archive, sessions, marts, exclude_deleted=args.exclude_deleted)
+        if args.reports:
+            folder = GapCsvFolder(archive.spark, args.reports)
+            _print_counts(report.export_reports(marts, folder, sessions), "reports")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the current download of one session, or of all."""
-    feed, archive = Feed.read(spark, args.data), RawArchive(spark, args.raw)
+    feed, archive = Feed.read(spark, args.data), RawArchive(spark, args.raw, args.writer)
     if args.season is not None:
         feed = ingest.only_session(feed, args.season, args.round, args.session)
         if landing.current_downloads(feed).isEmpty():
@@ -88,8 +107,29 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     if outcomes.isEmpty():
         raise NothingFoundError(f"no session files under {args.folders}")
-    for outcome, sessions in sorted(outcomes.groupBy("outcome").count().collect()):
-        print(f"sessions {outcome}: {sessions}")
+    _print_counts(outcomes, "sessions")
+
+
+def _cut(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut the feed's samples into timed laps by the wall clock, and set the others aside."""
+    stored = CutFeed(spark, args.into)
+    stored.cut(Feed.read(spark, args.data))
+    print(f"samples in laps: {stored.samples().count()}, set aside: {stored.set_aside().count()}")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite one session, or all, into sorted files of bounded size."""
+    archive = RawArchive(spark, args.raw)
+    if not archive.laps.exists():
+        raise NothingFoundError(f"no laps under {args.raw}")
+    compacted = compaction.compact(archive, args.file_rows, _chosen_session(spark, args))
+    print(f"sessions compacted: {compacted.count()}")
+
+
+def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the archive's samples as a catalog table by lap, which analyses need not shuffle."""
+    samples = staging.stage_samples(RawArchive(spark, args.raw).finished_telemetry())
+    print(f"samples stored: {store_by_lap(samples, args.table, args.into, args.buckets).count()}")
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,19 +162,28 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the stored gaps whose driver the stored dimension lacks, and fail if there are any."""
-    orphans = transform.check_marts(Marts(spark, args.marts))
+    marts = Marts(spark, args.marts)
+    if not marts.is_settled():
+        raise MartsDisagreeError("a commit is not yet in the tables' folders; wait, or run recover")
+    with marts.unchanged():
+        orphans = materialize(transform.check_marts(marts))
     if not orphans.isEmpty():
         _present(orphans, args.output)
         raise MartsDisagreeError("the gap fact names drivers that the dimension lacks; build again")
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Finish a build or refresh that stopped after its commit."""
+    print("commit finished" if Marts(spark, args.marts).recover() else "nothing to finish")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the CSV files of all drivers, or those of one and show their highlights."""
+    """Update the CSV files of all sessions or of one, or write one driver's and show highlights."""
     marts, folder = Marts(spark, args.marts), GapCsvFolder(spark, args.reports)
     if args.driver is None:
         if not marts.gaps.exists():
             raise NothingFoundError(f"no gaps under {args.marts}; the reports are left as they are")
-        report.export_reports(marts, folder)
+        _print_counts(report.export_reports(marts, folder, _chosen_session(spark, args)), "reports")
         return
     rows = report.driver_report(marts, args.driver)
     folder.write(rows)
@@ -191,13 +240,12 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     lands = command("ingest", _ingest, "data", "raw")
-    lands.add_argument("--season", type=int)
-    lands.add_argument("--round", type=int)
-    lands.add_argument("--session", default=DEFAULT_SESSION_NAME)
+    lands.add_argument("--writer", help="this job's name in the ledger")
     lands.add_argument("--resume", action="store_true", help="skip sessions that are finished")
     rules = command("rulings", _rulings, "data", "raw")
     for options in (lands, rules):
         options.add_argument("--refresh", metavar="MARTS", help="recompute these sessions there")
+        options.add_argument("--reports", help="with --refresh, update their CSV files there")
     for options in (lands, rules, command("build", _build, "raw", "marts")):
         options.add_argument("--ungated", action="store_true", help="hold no session back")
         options.add_argument(
@@ -208,6 +256,17 @@ def _parser() -> argparse.ArgumentParser:
     inventory, check = command("inventory", _inventory, "raw"), command("check", _check, "marts")
     reporting = command("report", _report, "marts", "reports")
     reporting.add_argument("--driver", help="a driver code, in any case")
+    compacts = command("compact", _compact, "raw")
+    compacts.add_argument("--file-rows", type=int, default=FILE_ROWS, help="the most in one file")
+    for options in (lands, reporting, compacts):
+        options.add_argument("--season", type=int)
+        options.add_argument("--round", type=int)
+        options.add_argument("--session", default=DEFAULT_SESSION_NAME)
+    buckets = command("bucket", _bucket, "raw", "into")
+    buckets.add_argument("--table", required=True, help="the new table's name in the catalog")
+    buckets.add_argument("--buckets", type=int, required=True, help="one per two million samples")
+    command("cut", _cut, "data", "into")
+    command("recover", _recover, "marts")
     command("run", _run, "data", "raw", "marts", "reports")
     follow = command("follow", _follow, "inbox", "into")
     follow.add_argument("job", choices=[*STREAMS_WITH_DATA, "ruled-laps", *SINGLE_SOURCE_TABLES])
@@ -225,8 +284,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "ingest" and (args.season is None) != (args.round is None):
+    if "season" in args and (args.season is None) != (args.round is None):
         parser.error("--season and --round go together")
+    if args.command == "report" and args.driver is not None and args.season is not None:
+        parser.error("choose a driver or a session, not both")
+    if "refresh" in args and args.reports and not args.refresh:
+        parser.error("--reports needs --refresh")
     if args.command == "follow" and args.job in STREAMS_WITH_DATA and args.data is None:
         parser.error(f"following {args.job} needs --data")
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -234,7 +297,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_steps(spark):
             args.run(spark, args)
-    except (NothingFoundError, MartsDisagreeError, report.UnknownDriverError) as error:
+    except (
+        ChangedWhileReadError,
+        LandingConflictError,
+        MartsDisagreeError,
+        NothingFoundError,
+        report.UnknownDriverError,
+    ) as error:
         print(f"tracegap: {error}", file=sys.stderr)
         return 1
     return 0

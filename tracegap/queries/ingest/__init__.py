@@ -1,15 +1,22 @@
 """Queries that land provider downloads and maintain the raw archive."""
 
+from dataclasses import replace
+from functools import partial
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracegap.jobs import ingest, rulings, takeover
+from tracegap.jobs import compaction, ingest, rulings, takeover
+from tracegap.jobs.lap_cutting import CutFeed
 from tracegap.keys import ENTRANT, SESSION
 from tracegap.plans import landing, staging
 from tracegap.plans.rulings import pole_changes
 from tracegap.queries import inputs
+from tracegap.session import side_by_side
+from tracegap.sources.archive import RawArchive
 from tracegap.sources.provider_folders import files_in_table
-from tracegap.sources.scratch import materialize
+from tracegap.sources.scratch import materialize, new_folder
 from tracegap.sources.tables import Feed, read_table
 
 
@@ -38,7 +45,7 @@ def land_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the eight wanted channels of each driver's fastest lap in the current downloads."""
     feed, table = Feed.read(spark, data_dir), inputs.new_archive(spark).telemetry
-    table.write(landing.raw_telemetry(feed, landing.current_downloads(feed)))
+    table.write(materialize(landing.raw_telemetry(feed, landing.current_downloads(feed))))
     return table.read()
 
 
@@ -93,6 +100,54 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def concurrent_ingests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backfill by two ingests at once, of the even and the odd rounds, and what each stored.
+
+    Neither finishes before the other has begun, so that they are sure to overlap.
+    """
+    feed, root = Feed.read(spark, data_dir), new_folder(spark, "raw")
+    begun = {"even": Event(), "odd": Event()}
+
+    def meet(writer: str) -> None:
+        begun[writer].set()
+        for event in begun.values():
+            event.wait()
+
+    def backfill(remainder: int, writer: str) -> None:
+        downloads = feed.downloads.where(F.pmod("round_number", F.lit(2)) == remainder)
+        own = replace(feed, downloads=downloads), RawArchive(spark, root, writer)
+        try:
+            ingest.ingest(*own, halfway=partial(meet, writer))
+        finally:
+            begun[writer].set()
+
+    side_by_side(spark, [partial(backfill, *share) for share in enumerate(begun)])
+    archive, counts = RawArchive(spark, root), ["lap_rows", "sample_rows", "left_out_drivers"]
+    left_out = archive.exclusions.read().groupBy(*SESSION).agg(F.count("*").alias(counts[-1]))
+    return (
+        archive.landings()
+        .where("finished")
+        .join(ingest.stored_totals(archive), SESSION, "left")
+        .join(left_out, SESSION, "left")
+        .fillna(0, counts)
+        .select(*SESSION, "writer", "download_id", *counts)
+    )
+
+
+def compact_archive(spark: SparkSession, data_dir: str, file_rows: int = 5000) -> DataFrame:
+    """Compact a stored copy of the raw tables, and tell in which file and place each row lies."""
+    archive = inputs.stored_archive(spark, data_dir)
+    compaction.compact(archive, file_rows)
+    return compaction.stored_order(archive)
+
+
+def cut_feed_into_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each feed sample under the timed laps in which it was taken, by the wall clock."""
+    stored = CutFeed(spark, new_folder(spark, "cut-feed"))
+    stored.cut(Feed.read(spark, data_dir))
+    return stored.samples()
+
+
 def content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """An order-free fingerprint of each download, to show whether a refetch changed anything."""
     return landing.download_fingerprints(Feed.read(spark, data_dir, all_channels=True))
