@@ -76,7 +76,7 @@ class Sieve:
     def __init__(self, keys: DataFrame, blocks: int = FILTER_BLOCKS) -> None:
         self._blocks = blocks
         self._types = [field.dataType for field in keys.schema]
-        block, bits = self._place(F.col("digest"))
+        block, bits = self._place("digest")
         self._filter = (
             keys.select(self._digest(keys.columns).alias("digest"))
             .groupBy(block.alias("_sieve_block"))
@@ -98,7 +98,7 @@ class Sieve:
 
     def _join(self, rows: DataFrame, on: Sequence[Column | str], how: str) -> DataFrame:
         digest = "_digest".ljust(max(map(len, rows.columns)) + 1, "_")
-        block, bits = self._place(F.col(digest))
+        block, bits = self._place(digest)
         place, *words = (self._filter[name] for name in self._filter.columns)
         all_set = reduce(and_, [word.bitwiseAND(bit) != 0 for word, bit in zip(words, bits)])
         return (
@@ -112,11 +112,10 @@ class Sieve:
         parts = [F.col(part) if isinstance(part, str) else part for part in key]
         return F.xxhash64(*[part.try_cast(kind) for part, kind in zip(parts, self._types)])
 
-    def _place(self, digest: Column) -> tuple[Column, list[Column]]:
+    def _place(self, digest: str) -> tuple[Column, list[Column]]:
         """A key's block, and its bit in each word. Six bits of the digest choose each of those."""
-        one = F.lit(1).cast("long")
-        places = [F.shiftright(digest, 6 * word).bitwiseAND(63) for word in range(WORDS_PER_BLOCK)]
-        bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+        places = [f"int(shiftright({digest}, {6 * word}) & 63)" for word in range(WORDS_PER_BLOCK)]
+        bits = [F.expr(f"shiftleft(1L, {place})") for place in places]
         return F.pmod(F.xxhash64(digest), F.lit(self._blocks)), bits
 
 
