@@ -8,6 +8,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from functools import partial
 
@@ -78,22 +79,25 @@ def entries(system: FileSystem, folder: str, pattern: str = "*") -> list[FileInf
     return [entry for entry in visible if fnmatchcase(entry.base_name, pattern)]
 
 
+@contextmanager
+def replacing(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A file that takes this path once it is whole. A task that is lost or runs twice does no harm."""
+    unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.open"
+    with system.open_output_stream(unfinished) as file:
+        yield file
+    system.move(unfinished, path)
+
+
 def write_file(system: FileSystem, path: str, content: bytes) -> None:
-    """Give a path this content in one step. A task that is lost or runs twice does no harm."""
+    """Give a path this content, and bring Hadoop's checksums up to date if it has any."""
+    with replacing(system, path) as file:
+        file.write(content)
     folder, _, name = path.rpartition("/")
-    _write_whole(system, path, content)
-    checksums = f"{folder}/.{name}.crc"
-    if system.type_name == "local" and system.get_file_info(checksums).is_file:
+    if system.type_name == "local" and system.get_file_info(f"{folder}/.{name}.crc").is_file:
         starts = range(0, len(content), CHECKSUM_CHUNK)
         sums = [CHECKSUM_CHUNK, *[zlib.crc32(content[at : at + CHECKSUM_CHUNK]) for at in starts]]
-        _write_whole(system, checksums, CHECKSUM_MAGIC + struct.pack(f">{len(sums)}I", *sums))
-
-
-def _write_whole(system: FileSystem, path: str, content: bytes) -> None:
-    unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.open"
-    with system.open_output_stream(unfinished) as file:
-        file.write(content)
-    system.move(unfinished, path)
+        with replacing(system, f"{folder}/.{name}.crc") as file:
+            file.write(CHECKSUM_MAGIC + struct.pack(f">{len(sums)}I", *sums))
 
 
 def _list_level(
