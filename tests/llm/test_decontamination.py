@@ -2,6 +2,7 @@ import re
 from hashlib import sha256
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.compare import executed_plan, rows_of
@@ -74,8 +75,8 @@ def test_a_twentieth_of_the_words_is_just_enough(spark):
     assert rows_of(marked, "doc_id", "n_hit", "contaminated") == [(1, 1, True), (2, 1, False)]
 
 
-@pytest.mark.parametrize("automaton_words", [10_000, 12])
-def test_overlapping_windows_and_odd_rows_agree_with_brute_force(spark, automaton_words):
+@pytest.mark.parametrize("window", [1, 4, 13])
+def test_overlapping_windows_and_odd_rows_agree_with_brute_force(spark, window):
     random = Random(1)
 
     def babble(length):
@@ -88,13 +89,26 @@ def test_overlapping_windows_and_odd_rows_agree_with_brute_force(spark, automato
         rows[3], (None, "so lonely"), (50, None), (51, ""), (52, prose(1, 100_000) + " lonely")
     ]
     frame = with_extra_columns(documents(spark, rows), "matches", "n_hit", "_scan", "item_id")
-    marked = mark_contamination(
-        frame, table(spark, BENCHMARK, items), window=4, automaton_words=automaton_words
-    ).collect()
-    assert in_any_order(verdicts(marked)) == in_any_order(brute_force(rows, items, 4))
+    marked = mark_contamination(frame, table(spark, BENCHMARK, items), window=window).collect()
+    assert in_any_order(verdicts(marked)) == in_any_order(brute_force(rows, items, window))
     assert_passed_through(marked, "_scan", "item_id")
 
 
+def test_two_million_benchmark_words_take_one_scan_and_no_copy_of_the_corpus(spark, stored_plans):
+    numbers = np.random.default_rng(1).zipf(1.2, (20_000, 100)) % 50_000
+    items = [(n, " ".join(map(str, row))) for n, row in enumerate(numbers.tolist())]
+    rows = [(n, f"{prose(n, 200)} {items[-n][1][n:]} {items[n][1][:70]}") for n in range(100)]
+    marked = mark_contamination(documents(spark, rows), table(spark, BENCHMARK, items))
+    assert in_any_order(verdicts(marked.collect())) == in_any_order(brute_force(rows, items, 13))
+    assert executed_plan(marked).count("ArrowEvalPython") == 1 and not stored_plans
+
+
+def test_a_benchmark_beyond_the_allowed_size_is_refused(spark):
+    benchmark = table(spark, BENCHMARK, [(1, "eleven byte")])
+    with pytest.raises(ValueError, match="11 bytes"):
+        mark_contamination(documents(spark, []), benchmark, max_benchmark_bytes=10)
+
+
 def test_empty_tables_give_no_matches(spark):
     marked = mark_contamination(documents(spark, [(1, "a b")]), table(spark, BENCHMARK, []))
     assert verdicts(marked.collect()) == [(1, 2, 0, [], False)]
