@@ -1,13 +1,41 @@
 from collections import Counter
+from html import unescape
+from html.entities import html5
+from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
 from tests.compare import executed_plan, rows_of
 from tests.llm.corpus import assert_passed_through, in_any_order, table, with_extra_columns
-from tracegap.llm import boilerplate, queries
+from tracegap.llm import boilerplate, markup, queries
 
 PAGES = "page_id long, url string, text string"
 
 
+def shown_text(html):
+    """The text between the tags that break a line, as the standard library's parser reads it."""
+
+    class Reader(HTMLParser):
+        def handle_starttag(self, tag, _attributes):
+            if tag in ("script", "style"):
+                hidden.append(tag)
+            elif tag not in markup.INLINE_TAGS:
+                blocks.append("")
+
+        def handle_endtag(self, tag):
+            if hidden:
+                hidden.pop()
+            elif tag not in markup.INLINE_TAGS:
+                blocks.append("")
+
+        def handle_data(self, data):
+            blocks[-1] += "" if hidden else data
+
+    blocks, hidden, reader = [""], [], Reader()
+    reader.feed(html or "")
+    reader.close()
+    return html and "\n".join(block for block in blocks if block.strip()).strip("\n")
+
+
 def brute_force(rows, ratio, min_pages):
     pages = [(n, urlsplit(url or "").hostname, text) for n, url, text in rows]
     totals = Counter(host for _, host, _ in pages)
@@ -67,15 +95,26 @@ def test_visible_text_has_a_line_for_each_block(spark):
     cases = {
         '<p>a <B>b</B></p> <script>x="</p>"</script><!-- <p>c --><li>d<br>e': "a b\nd\ne",
         "1 < 2 &amp;lt; 3 &gt; 0<style>never closed": "1 < 2 &lt; 3 > 0",
+        """<a title="x>y" rel='<'>z</a>'s<div a = ">">b<b-side>c""": "z's\nb\nc",
         None: None,
     }
     frame = table(spark, "html string", [(html,) for html in cases])
-    assert dict(frame.select("html", boilerplate.visible_text("html")).collect()) == cases
+    assert dict(frame.select("html", markup.visible_text("html")).collect()) == cases
+
+
+def test_references_are_decoded_as_the_standard_library_does(spark):
+    texts = ["&#39;&#x1F600;&#00065 &#X41&#150;&#0;&#xD800;&#99999999999999999999;&#xFEFF;&#;"]
+    texts += ["&copy2024 &notit; &unknown; AT&T && &amp;amp; &", " ".join(f"&{n}" for n in html5)]
+    frame = table(spark, "html string", [(text,) for text in texts])
+    decoded = dict(frame.select("html", markup.visible_text("html")).collect())
+    assert decoded == {text: unescape(text) for text in texts}
 
 
-def test_the_query_agrees_with_brute_force_and_runs_no_python(spark, realistic_dir, stored_plans):
-    pages = spark.read.parquet(f"{realistic_dir}/pages.parquet")
-    rows = pages.select("page_id", "url", boilerplate.visible_text("html")).collect()
-    result = queries.site_line_dedup(spark, realistic_dir)
+def test_the_query_agrees_with_brute_force_and_runs_no_python(
+    spark, odd_dir, odd_rows, stored_plans
+):
+    pages = odd_rows("pages", "page_id", "url", "html")
+    rows = [(page_id, url, shown_text(html)) for page_id, url, html in pages]
+    result = queries.site_line_dedup(spark, odd_dir)
     assert outcome(result.collect()) == brute_force(rows, 0.1, 3)
     assert not any("Python" in plan for plan in [*stored_plans, executed_plan(result)])

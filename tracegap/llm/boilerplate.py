@@ -15,14 +15,6 @@ from tracegap.operators.skew import join_by_group
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?+(\[[^\]/]+\]|[^:/?#\s]+)"
 
-# What a browser does not show. An element that is never closed reaches to the end of the page.
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|template)\b.*?(?:</\1\s*>|\z))"
-# The tags that do not break a line.
-_INLINE_TAG = r"(?i)</?(?:a|abbr|b|cite|code|em|font|i|mark|small|span|strong|sub|sup|u)\b[^<>]*+>"
-_OTHER_TAGS = r"<[A-Za-z/!?][^<>]*+>(?:\s*+<[A-Za-z/!?][^<>]*+>)*+"
-# The character references that markup requires. The ampersand must come last.
-_ESCAPES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&nbsp;": " ", "&amp;": "&"}
-
 
 def host_of(url: Column | str) -> Column:
     """The lower-case host of a URL, without user or port; null if it has none."""
@@ -30,15 +22,6 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.btrim(host, F.lit("[]")))
 
 
-def visible_text(html: Column | str) -> Column:
-    """The text of a page with a line for each block. Line breaks in the source stay."""
-    text = F.regexp_replace(F.regexp_replace(html, _HIDDEN, ""), _INLINE_TAG, "")
-    text = F.btrim(F.regexp_replace(text, _OTHER_TAGS, "\n"), F.lit("\n"))
-    for escape, character in _ESCAPES.items():
-        text = F.replace(text, F.lit(escape), F.lit(character))
-    return text
-
-
 def drop_boilerplate(pages: DataFrame, *, ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
     """Remove from ``text`` the lines on more than ``ratio`` of the pages of its ``url``'s host.
 
@@ -48,7 +31,8 @@ def drop_boilerplate(pages: DataFrame, *, ratio: float = 0.1, min_pages: int = 3
 
     Every row counts as a page, and once for a line however often it has it. Blank lines always
     stay. Null texts stay null, have no lines and count towards their host's total. Pages without
-    a host belong to no site and stay whole. A line at exactly ``ratio`` stays.
+    a host belong to no site and stay whole. A line at exactly ``ratio`` stays. A long page takes
+    a few times its size in memory.
     """
     if not 0 < ratio <= 1:
         raise ValueError("ratio must be above 0 and at most 1")

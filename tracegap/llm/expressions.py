@@ -1,5 +1,7 @@
 """Column expressions that several operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def uniform(*seeds: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def count_at_most(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, found by bisection."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tracegap.llm import (
     boilerplate,
     decontamination,
+    markup,
     mixing,
     pii,
     quality,
@@ -125,7 +126,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each page without the lines that its site repeats."""
-    text = boilerplate.visible_text("html").alias("text")
+    text = markup.visible_text("html").alias("text")
     pages = store(read_table(spark, data_dir, "pages").select("page_id", "url", text))
     return boilerplate.drop_boilerplate(pages).select(
         "page_id", "host", "n_lines", "n_dropped", "text"
