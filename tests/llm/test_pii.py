@@ -26,6 +26,15 @@ TEXTS = {
     "cyrillic": "Ольга Петрова|Иван Петров",
     "greek": "Νίκος Παπαδάκης",
     "unusual": "Dr. MaRia Nguyễn|" + "|".join(f"{name} Ek" for name in GIVEN_NAMES[0]),
+    "sentence": "Thanks Peter The report is late. The end.",
+    "numbers": "ts=1700000000000 ISBN 9780306406157 us=1700000000000000",
+    "short cards": "378282246310005|card no. 1234567890123",
+    "titled": "Mrs Ingrid Olsen|Mr Olaf Olsen|Госпожа Зоя Белова",
+    "capitals": "Anna Berg wrote. BERG agreed. The berg melted.",
+    "forms": "Dr. Ludwig van Beethoven|John F. Kennedy|JOHN SMITH|Smith, John|Kevin Smith",
+    "plain word": "Peter Report|the report|a report|Mr Baker|the baker|a baker",
+    "networks": "10.0.0.1|192.168.1.7|172.20.3.4|127.0.0.1|8.8.8.8",
+    "phones": "|".join(f"(202) 555-01{number:02d}" for number in range(100)),
     "clean": CLEAN,
     "empty": "",
     "null": None,
@@ -117,10 +126,80 @@ def test_given_names_stay_distinct_however_they_are_capitalised(replaced):
     assert re.fullmatch("[A-Z][a-z]{5}", family)
 
 
+def test_plain_words_beside_a_name_stay(replaced):
+    peter = replaced["latin"][3].split()[0]
+    assert replaced["sentence"] == [f"Thanks {peter} The report is late. The end."]
+    name, *others, titled, _, _ = replaced["plain word"]
+    assert [name, *others] == [f"{peter} Report", "the report", "a report"]
+    assert re.fullmatch("Mr (?!Baker)[A-Z][a-z]{4}", titled)
+
+
+def test_an_unlisted_given_name_gets_one_of_its_titles_gender_and_its_script(replaced):
+    for name, pool in zip(replaced["titled"], GIVEN_NAMES):
+        assert set(name.split()[1].split("-")) <= set(pool)
+    assert replaced["titled"][0].split()[2] == replaced["titled"][1].split()[2] != "Olsen"
+
+
+def test_names_are_found_with_initials_particles_commas_and_capitals(replaced):
+    anna, berg = replaced["latin"][0].split()
+    assert replaced["capitals"] == [f"{anna} {berg} wrote. {berg.upper()} agreed. The berg melted."]
+    composer, president, capitals, inverted, unlisted = replaced["forms"]
+    assert not set("Ludwig Beethoven Kennedy Kevin Smith".split()) & set(" ".join(replaced["forms"]).split())
+    (john, initial, _), (_, smith) = president.split(), unlisted.split()
+    assert (composer.split()[2], initial) == ("van", "F.") and john != "John"
+    assert (capitals, inverted) == (f"{john} {smith}".upper(), f"{smith}, {john}")
+
+
+def test_numbers_keep_what_makes_them_valid(replaced):
+    assert all(re.fullmatch(r"\([2-9](?!11)\d\d\) [2-9](?!11)\d\d-\d{4}", n) for n in replaced["phones"])
+    networks = ["10.0.0.0/8", "192.168.0.0/16", "172.20.0.0/16", "127.0.0.0/8"]
+    *private, public = map(ipaddress.IPv4Address, replaced["networks"])
+    assert public.is_global and all(a in ipaddress.IPv4Network(n) for a, n in zip(private, networks))
+    assert not set(replaced["short cards"]) & set(TEXTS["short cards"].split("|"))
+    assert is_valid_card(replaced["short cards"][0])
+
+
+# Names are marked by stars. None of the given names is listed.
+ANNOTATED = """The report was written by *Oksana* *Tkachuk* and reviewed in March.
+    *Tobias* *Lindqvist* said the Northern Line would close. *Lindqvist* declined to say when.
+    Dear *Yusuf*, the Golden Gate photos are attached.
+    Please contact *Nadia* *Haddad* at the Riverside Hospital.
+    Ms. *Chiara* *Bellandi* flew to New York on Monday.
+    Patient: *Gregor* *Halloran*, admitted to the Intensive Care Unit.
+    Our director, *Wanjiru* *Kamau*, opened the Machine Learning course.
+    The prize went to *Sigrid* *Halvorsen* of Trondheim University.
+    *Dwight* K. *Mercer* bought a Volvo Amazon.
+    I met *Hiroshi* *Yamamoto* at the World Cup.
+    Prof. *Emeka* *Okonkwo* teaches Linear Algebra and Number Theory.
+    *Renske* van der *Meulen* wrote about the Second World War.
+    Hi *Bartek*, is Visual Studio installed?
+    *Keiko* *Tanaka* and *Duncan* *Robertson* work for Acme Corporation.
+    Herr *Waldemar* *Brandt* wohnt in Bad Homburg.
+    *Imogen* *Fairweather*, who lives in Los Angeles, runs marathons.
+    Signed: *Ravi* *Subramanian*
+    Thanks, *Leila*. The Pacific Ocean was calm.
+    *Zoltan* *Farkas* plays the cello.
+    Apache Spark runs on Red Hat Linux. The United Nations met in San Francisco.
+    We flew with British Airways to Madison Square Garden.""".splitlines()
+
+
+def test_most_unlisted_names_are_found_and_few_other_words_are_changed(spark):
+    rows = [(number, text.replace("*", "")) for number, text in enumerate(ANNOTATED)]
+    texts = dict(rows_of(replace_personal_data(documents(spark, rows), "key"), "doc_id", "text"))
+    verdicts = [
+        ("*" in marked, word != marked.replace("*", ""))
+        for number, text in enumerate(ANNOTATED)
+        for marked, word in zip(text.split(), texts[number].split(), strict=True)
+    ]
+    names, changed = map(sum, zip(*verdicts))
+    assert verdicts.count((True, True)) >= 0.9 * max(names, changed)
+
+
 def test_odd_rows_and_clean_texts_come_through(result, replaced):
     assert len(result) == 2 * len({(row.lang, row.text) for row in result}) == 2 * len(TEXTS)
     untouched = {row.lang: (row.text, row.pii_kinds) for row in result if row.n_replaced == 0}
-    assert untouched == {name: (TEXTS[name], []) for name in ("clean", "code", "empty", "null")}
+    harmless = ("clean", "code", "numbers", "empty", "null")
+    assert untouched == {name: (TEXTS[name], []) for name in harmless}
     assert replaced["long"] == [prose(1, 100_000), *[replaced["other"][0]] * 3000]
     assert_passed_through(result, "_found", "kind")
 

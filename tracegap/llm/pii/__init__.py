@@ -1,20 +1,25 @@
 """Replacing personal data by keyed surrogates of the same type, with built-in functions only.
 
-``entities`` finds e-mail and IP addresses, phone, card, account and social security numbers, and
-names. ``surrogates`` gives each distinct entity of the corpus one replacement of its own. This
-module puts the replacements into the texts. Documents without personal data are never shuffled.
+``entities`` finds e-mail and IP addresses and phone, card, account and social security numbers, and
+``people`` finds names. ``surrogates`` gives each distinct entity of the corpus one replacement of
+its own. This module puts the replacements into the texts. Documents without personal data are never
+shuffled.
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.llm.frames import lookup, spare_name, store
-from tracegap.llm.pii import entities, surrogates
+from tracegap.llm.pii import entities, people, surrogates
 from tracegap.llm.pii.names import GIVEN_NAMES
 from tracegap.operators.skew import join_by_group
 
+# Without a title to go by, a given name with one of these endings is taken to be female.
+_FEMALE_ENDING = "(?:a|ine|elle|ette|[аяαη])$"
+
 
 def replace_personal_data(
     documents: DataFrame,
@@ -27,37 +32,49 @@ def replace_personal_data(
     All mentions of an entity, in any document and however spaced or capitalised, get the same
     surrogate, and different entities get different ones. A surrogate keeps the layout and the
     script of the mention, and a name keeps its gender. ``given_names`` are pools of one-word names,
-    of one script and gender each.
+    of one script each, female and male in turn.
 
     Whoever knows ``key`` can test guesses at the originals, and it appears in Spark's plans, so
     guard event logs like the key. Without one, the key is a digest of all entities found: reruns
     on the same corpus agree, and only holders of that corpus can work it out.
 
     Null texts stay null, and texts without personal data stay as they are. Only ``text`` is looked
-    at, so ids may be null or repeated. A name is found only after a title or a listed given name,
-    and only in the Latin, Cyrillic and Greek scripts.
+    at, so ids may be null or repeated. A long text takes a few times its size in memory, and time
+    in proportion to its capitals times the names in it.
+
+    Names are found in the Latin, Cyrillic and Greek scripts, where something in the text gives them
+    away. Initials and particles stay. So does a word that the corpus mostly writes in lower case,
+    unless it follows a title or is a listed name.
     """
-    pattern, mentions, found = (
-        spare_name(documents, name) for name in ("pattern", "mentions", "found")
+    names, pattern, mentions, found = (
+        spare_name(documents, name) for name in ("names", "pattern", "mentions", "found")
+    )
+    text = F.col("text")
+    is_personal = F.coalesce(entities.has_personal_data(text, given_names), F.lit(False))
+    evidence = F.struct(
+        F.regexp_extract_all(text, F.col(pattern), 0).alias("mentions"),
+        F.col(names).alias("names"),
+        entities.vouched_for(text, F.col(names)).alias("vouched"),
     )
-    is_personal = F.coalesce(entities.has_personal_data(F.col("text"), given_names), F.lit(False))
     personal = store(
         documents.where(is_personal)
-        .withColumn(pattern, entities.mention_pattern(F.col("text"), given_names))
-        .withColumn(mentions, F.regexp_extract_all("text", F.col(pattern), 0))
+        .withColumn(names, people.name_words(text, given_names))
+        .withColumn(pattern, entities.mention_pattern(F.col(names)))
+        .withColumn(mentions, evidence)
+        .drop(names)
     )
 
     # Copies of a document have the same list of mentions, which is then translated once.
     list_id = F.sha2(F.to_json(mentions), 256)
-    lists = personal.select(list_id.alias("list_id"), F.col(mentions).alias("mentions")).distinct()
-    translated = _translate(lists, key, given_names)
+    lists = store(personal.select(list_id.alias("list_id"), f"{mentions}.*").distinct())
+    translated = _translate(_entities(lists, documents, given_names), key, given_names)
 
-    between = F.split(F.col("text"), F.col(pattern))
+    between = F.split(text, F.col(pattern))
     pieces = F.zip_with(between, F.col(found)["replacements"], lambda a, b: F.concat_ws("", a, b))
     rewritten = lookup(personal, translated, {"list_id": list_id}, found).withColumns(
         {
             "text": F.array_join(pieces, ""),
-            "n_replaced": F.size(mentions).cast("long"),
+            "n_replaced": F.col(found)["replaced"],
             "pii_kinds": F.col(found)["kinds"],
         }
     )
@@ -67,24 +84,68 @@ def replace_personal_data(
     return rewritten.drop(pattern, mentions, found).unionByName(untouched)
 
 
-def _translate(
-    lists: DataFrame, key: str | None, given_names: Sequence[Sequence[str]]
+def _entities(
+    lists: DataFrame, documents: DataFrame, given_names: Sequence[Sequence[str]]
 ) -> DataFrame:
-    """The ``replacements`` for each list of mentions, in its order, and their ``kinds``."""
-    mention, kind, value = F.col("mention"), F.col("kind"), F.col("value")
+    """Each ``mention`` of each list with its ``value`` and ``kind``, which is null if harmless."""
+    mention, form, value = F.col("mention"), F.col("form"), F.col("value")
     each = store(
-        lists.select("list_id", F.posexplode("mentions").alias("place", "mention"))
-        .withColumn("kind", entities.kind_of(mention, given_names))
-        .withColumn("value", entities.canonical(mention, kind))
+        lists.select("list_id", "vouched", F.posexplode("mentions").alias("place", "mention"))
+        .withColumn("form", entities.format_of(mention))
+        .withColumn("value", entities.canonical(mention, form))
+        .withColumn("vouched", F.array_contains("vouched", value))
     )
-    table = surrogates.assign(each.select("kind", "value").distinct(), key, given_names)
-    replacement = surrogates.in_layout_of(mention, kind, value, F.col("surrogate"))
+    words = _name_kinds(lists.select(F.inline("names")), documents, given_names)
+    is_doubtful = (
+        F.when(form == "card", ~entities.is_like_a_card(mention, value))
+        .when(form.isNull(), F.col("is_plain"))
+        .eqNullSafe(True)
+    )
+    kind = F.coalesce(form, "name_kind", F.lit("family_name"))
+    return store(
+        join_by_group(each, words, ["value"], "left")
+        .withColumn("kind", F.when(F.col("vouched") | ~is_doubtful, kind))
+        .select("list_id", "place", "mention", "value", "kind")
+    )
+
+
+def _name_kinds(
+    name_words: DataFrame, documents: DataFrame, given_names: Sequence[Sequence[str]]
+) -> DataFrame:
+    """One kind for each word of a name, by the role that most of the corpus gives it."""
+    word, role = F.col("word"), F.col("role")
+    family, female, male = (F.count_if(role == r) for r in (people.FAMILY, people.FEMALE, people.MALE))
+    is_female = F.when(female == male, word.rlike(_FEMALE_ENDING)).otherwise(female > male)
+    kind = (
+        F.when(word.isin([name.lower() for name in chain(*given_names)]), "given_name")
+        .when(2 * family >= F.count("*"), "family_name")
+        .when(is_female, surrogates.UNLISTED[0])
+        .otherwise(surrogates.UNLISTED[1])
+    )
+    kinds = store(
+        name_words.groupBy("word").agg(kind.alias("name_kind"), F.min("is_sure").alias("is_sure"))
+    )
+    plain = people.plain_words(documents, kinds.where(~F.col("is_sure")).select("word"))
+    return kinds.join(plain.withColumn("is_plain", F.lit(True)), "word", "left").select(
+        word.alias("value"), "name_kind", "is_plain"
+    )
+
+
+def _translate(each: DataFrame, key: str | None, given_names: Sequence[Sequence[str]]) -> DataFrame:
+    """The ``replacements`` for each list of mentions, in its order, their number and ``kinds``."""
+    mention, kind, value = F.col("mention"), F.col("kind"), F.col("value")
+    distinct = each.where(kind.isNotNull()).select("kind", "value").distinct()
+    table = surrogates.assign(distinct, key, given_names)
+    surrogate = surrogates.in_layout_of(mention, kind, value, F.col("surrogate"))
+    replacement = F.when(kind.isNull(), mention).otherwise(surrogate)
     placed = F.sort_array(F.collect_list(F.struct("place", replacement.alias("replacement"))))
+    reported = F.when(kind.isin(*surrogates.UNLISTED), "given_name").otherwise(kind)
     return (
-        join_by_group(each, table, ["kind", "value"])
+        join_by_group(each, table, ["kind", "value"], "left")
         .groupBy("list_id")
         .agg(
             placed["replacement"].alias("replacements"),
-            F.sort_array(F.collect_set("kind")).alias("kinds"),
+            F.count(kind).alias("replaced"),
+            F.sort_array(F.collect_set(reported)).alias("kinds"),
         )
     )

@@ -1,21 +1,15 @@
 """Finding personal data with regular expressions, and telling when two mentions are one entity."""
 
-import re
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracegap.llm.pii.names import HONORIFICS
+from tracegap.llm.pii.names import END, LETTER, START
+from tracegap.llm.pii.people import person_pattern
 
-# Latin, Greek and Cyrillic letters. Scripts that are written without spaces end a mention.
-_LETTER = "a-zA-ZÀ-ÖØ-öø-ɏΆ-ώЀ-ӿḀ-ỿ"
-# Java tries the ranges of a class one by one, so the most common range is ruled out first.
-_START, _END = f"(?<![a-z])(?<![{_LETTER}0-9])", f"(?![{_LETTER}0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-_NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?(?=\p{{Ll}})[{_LETTER}]++(?:-\p{{Lu}}[{_LETTER}]++)?"
 
 # Global, unique local and link-local addresses. The prefix tells them from code such as "a::b".
 _GROUP = "[0-9a-f]{1,4}"
@@ -48,8 +42,8 @@ _IBAN = "|".join(
 
 # The formats of structured entities. Where two fit, the earlier one wins.
 FORMATS = {
-    "email": rf"(?=[^ @]{{1,64}}+@)[{_LETTER}0-9_][{_LETTER}0-9._%+-]{{0,63}}+@"
-    rf"(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}",
+    "email": rf"(?=[^ @]{{1,64}}+@)[{LETTER}0-9_][{LETTER}0-9._%+-]{{0,63}}+@"
+    rf"(?:[{LETTER}0-9-]{{1,63}}+\.){{1,8}}[{LETTER}]{{2,24}}",
     "iban": rf"(?=[A-Z][A-Z]\d)(?:{_IBAN})",
     "ipv6": _IPV6,
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
@@ -64,6 +58,10 @@ _STRUCTURED = f"{FORMATS['email']}|{_NUMBERS}"
 # Every number has two digits at most one separator apart, or two colons at most one group apart.
 _NUMBER_CLUE = r"[0123456789:](?:[ .-]?\d|(?<=:)\p{XDigit}{0,4}+:)"
 
+# How the large card networks begin their numbers, and the words that announce one.
+_ISSUED = "^(?:2[2-7]|3[04-9]|4|5|6)"
+_AFTER_CARD_WORD = r"(?i)(?:card|visa|amex|karte|carte|tarjeta)\D{0,20}(\d{13,19})"
+
 
 def has_personal_data(text: Column, given_names: Sequence[Sequence[str]]) -> Column:
     """Whether a text holds a structured entity or introduces a person.
@@ -73,34 +71,55 @@ def has_personal_data(text: Column, given_names: Sequence[Sequence[str]]) -> Col
     """
 
     def holds(form: str) -> Column:
-        return text.rlike(f"{_START}{form}{_END}")
+        return text.rlike(f"{START}{form}{END}")
 
     return (
         (text.contains("@") & holds(FORMATS["email"]))
         | (text.rlike(_NUMBER_CLUE) & holds(_NUMBERS))
-        | (text.rlike(_person_clue(given_names)) & holds(_person(given_names)))
+        | text.rlike(person_pattern(given_names))
     )
 
 
-def mention_pattern(text: Column, given_names: Sequence[Sequence[str]]) -> Column:
-    """The expression that finds every mention in this text.
+def mention_pattern(name_words: Column) -> Column:
+    """The expression that finds every mention in a text whose names have these words.
 
-    A person is introduced by a title or a known given name, followed by capitalised words. Each
-    word of such a name is then a mention wherever the text uses it, also on its own.
+    Each is a mention wherever the text uses it with a capital, also on its own or all in capitals.
     """
-    people = F.regexp_extract_all(text, F.lit(f"{_START}{_person(given_names)}{_END}"), 0)
-    name_words = F.array_except(
-        F.split(F.array_join(people, " "), r"\.? "), F.lit(["", *HONORIFICS])
-    )
-    alternatives = F.concat_ws("|", F.lit(_STRUCTURED), F.sort_array(name_words, asc=False))
-    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
+    spellings = F.concat_ws("|", F.lit("(?!)"), F.sort_array(name_words["spelling"], asc=False))
+    before = rf"{START}(?:{_STRUCTURED}|(?=\p{{Lu}})(?iu:"
+    return F.concat(F.lit(before), spellings, F.lit(f")){END}"))
+
+
+def vouched_for(text: Column, name_words: Column) -> Column:
+    """The canonical values that this text leaves no doubt about."""
+    sure_words = F.filter(name_words, lambda word: word["is_sure"])["word"]
+    return F.concat(sure_words, F.regexp_extract_all(text, F.lit(_AFTER_CARD_WORD)))
+
+
+def format_of(mention: Column) -> Column:
+    """A key of ``FORMATS``; null for the word of a name."""
+    return F.coalesce(*[F.when(mention.rlike(f"^(?:{f})$"), kind) for kind, f in FORMATS.items()])
+
+
+def is_like_a_card(mention: Column, digits: Column) -> Column:
+    """Whether a long number is a card even if nothing says so, unlike a timestamp or an ISBN.
 
+    It must be in groups, or have an issuer's prefix and checksum. Sixteen digits from 2 up count
+    too: that is nearly every card, and a mistyped one is still personal.
+    """
+    is_valid = digits.rlike(_ISSUED) & (luhn_sum(digits) % 10 == 0)
+    return (mention != digits) | digits.rlike(r"^[2-9]\d{15}$") | is_valid
+
+
+def luhn_sum(digits: Column) -> Column:
+    """The card checksum, which ends in 0 for a valid number."""
+
+    def weighted(character: Column, place: Column) -> Column:
+        product = character.try_cast("int") * (1 + place % 2)
+        return F.when(product > 9, product - 9).otherwise(product)
 
-def kind_of(mention: Column, given_names: Sequence[Sequence[str]]) -> Column:
-    """A key of ``FORMATS``, ``given_name`` or ``family_name``."""
-    structured = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in FORMATS.items()]
-    is_given = F.lower(mention).isin([name.lower() for name in chain(*given_names)])
-    return F.coalesce(*structured, F.when(is_given, "given_name").otherwise("family_name"))
+    terms = F.transform(F.split(F.reverse(digits), ""), weighted)
+    return F.aggregate(terms, F.lit(0), lambda total, term: total + term)
 
 
 def canonical(mention: Column, kind: Column) -> Column:
@@ -121,17 +140,3 @@ def _all_groups(address: Column) -> Column:
     zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(_GROUP)))
     written_out = F.replace(address, F.lit("::"), F.concat(F.lit(":"), zeros))
     return F.regexp_replace(written_out, "(?<=:)0+(?=[0-9a-f])|:$", "")
-
-
-def _person(given_names: Sequence[Sequence[str]]) -> str:
-    titles = "|".join(HONORIFICS)
-    given = "|".join(map(re.escape, chain(*given_names))) or "(?!)"
-    return rf"(?=\p{{Lu}})(?:(?:(?:{titles})\.? ){{1,3}}|(?:{given}) ){_NAME}(?: {_NAME})?"
-
-
-def _person_clue(given_names: Sequence[Sequence[str]]) -> str:
-    """A title or given name before a capital. The list is tried only after a capitalised word."""
-    words = [*HONORIFICS, *chain(*given_names)]
-    listed = "|".join(map(re.escape, words))
-    two_capitals = rf"\p{{Lu}}[^ ]{{0,{max(map(len, words))}}}+ (?=\p{{Lu}}[\p{{Ll}}'’])"
-    return rf"{two_capitals}(?<=(?:{listed})\.? )"

@@ -1,6 +1,11 @@
 """What the detection and the surrogates know about names and scripts."""
 
-# Common given names: female and male, in the Latin, Cyrillic and Greek scripts.
+# Latin, Greek and Cyrillic letters. Scripts that are written without spaces end a mention.
+LETTER = "a-zA-ZÀ-ÖØ-öø-ɏΆ-ώЀ-ӿḀ-ỿ"
+# Java tries the ranges of a class one by one, so the most common range is ruled out first.
+START, END = f"(?<![a-z])(?<![{LETTER}0-9])", f"(?![{LETTER}0-9])"
+
+# Common given names: female and male in turn, in the Latin, Cyrillic and Greek scripts.
 GIVEN_NAMES = tuple(
     pool.split()
     for pool in (
@@ -18,8 +23,44 @@ GIVEN_NAMES = tuple(
 )
 
 # Titles that stand before a name.
-HONORIFICS = """Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra
-    Господин Госпожа Κύριος Κυρία""".split()
+FEMALE_TITLES = "Mrs Ms Miss Lady Frau Madame Mme Señora Sra Госпожа Κυρία".split()
+MALE_TITLES = "Mr Sir Herr Herrn Monsieur Señor Господин Κύριος".split()
+OTHER_TITLES = "Dr Prof Professor Doctor Senator Judge Officer".split()
+HONORIFICS = [*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES]
+
+# Words that address a person, after which even a single capitalised word is a name.
+GREETINGS = "Dear Hi Hello Thanks Regards Cheers Hallo Liebe Lieber Bonjour Hola".split()
+
+# Words that often stand right before a full name, and right after one.
+BEFORE_NAMES = """by with named called contact cc attn author name signed sincerely regards thank ask
+    asked told met meet said says am colleague friend patient manager director president coach ceo
+    wife husband""".split()
+AFTER_NAMES = """said says wrote writes told asked replied added explained argued agreed joined died
+    born who sagte schrieb dijo dit""".split()
+
+# The small words between the parts of a name.
+PARTICLES = "van von der den de del della di da dos du la le ter zu al bin ibn".split()
+
+# Common family names, and endings that few other words have.
+FAMILY_NAMES = """Ali Brown Chen Clark Davis Dubois Fischer Garcia García Gupta Harris Jones Khan Kim
+    Kumar Lee Lewis Li Liu Martin Meyer Miller Moore Müller Murphy Nguyen Patel Rossi Santos Sato
+    Schmidt Schneider Sharma Silva Singh Smith Suzuki Tanaka Taylor Wang Weber Williams
+    Zhang""".split()
+FAMILY_ENDINGS = "son sen dóttir ski ska sky ov ova enko escu ez mann poulos ов ова ев ева".split()
+
+# Words that are capitalised at the start of a sentence or in dates, and are no names.
+PLAIN_WORDS = """the this that these those an and or but if when while as at for from in into of on
+    to so then there here it its he she we they you his her our their my your is are was were be has
+    have had not no yes all everyone team what which how why please see after before however also
+    today yesterday tomorrow monday tuesday wednesday thursday friday saturday sunday january
+    february march july september october november december das die ein eine und les une et los las
+    una""".split()
+
+# Words that make a run of capitalised words the name of a place or an organisation.
+THING_WORDS = """street road avenue square bridge airport station city county river lake island
+    university college school institute hospital museum library centre center church hotel bank
+    company corporation inc ltd gmbh group foundation association society department ministry council
+    committee court award prize club news times""".split()
 
 # Endings by which family names show gender in Russian, Polish, Czech, Icelandic and Greek.
 GENDERED_ENDINGS = """ов ова ев ева ин ина ский ская ski ska cki cka ová son dóttir

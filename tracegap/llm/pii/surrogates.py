@@ -2,18 +2,22 @@
 
 A surrogate is drawn from a secret hash of the entity. It is accepted only if no other entity has
 drawn it and it is not itself a real value of the corpus. The rest draw again, so the table is
-one-to-one. Given names are too few for that: they are permuted within their pool instead.
+one-to-one. Listed given names are too few for that: they are permuted within their pool instead.
+Any other given name draws one of the pool that is still free, or else a double name.
 """
 
 import hashlib
 import hmac
+import unicodedata
 from collections.abc import Callable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracegap.llm.expressions import given
 from tracegap.llm.frames import store
+from tracegap.llm.pii.entities import luhn_sum
 from tracegap.llm.pii.names import CHARACTER_CLASSES, GENDERED_ENDINGS
 from tracegap.operators.columns import union_all
 from tracegap.operators.sieve import Sieve
@@ -24,6 +28,14 @@ CROWDED_AFTER = 4
 FIXED_LENGTH = ("iban", "ipv4", "ipv6", "ssn")
 MAX_DRAWS = 64
 
+# The kinds of a given name that is in no pool, in the order in which the pools take turns.
+UNLISTED = ("unlisted_female", "unlisted_male")
+GIVEN_KINDS = ("given_name", *UNLISTED)
+
+# The networks of IPv4 that are not public, and the first octets that lead only to public ones.
+_SPECIAL_NETWORK = r"^(?:10|127|169\.254|172\.(?:1[6-9]|2\d|3[01])|192\.168)(?=\.)"
+_PUBLIC_OCTETS = sorted(set(range(1, 224)) - {10, 100, 127, 169, 172, 192, 198, 203})
+
 # In an account number, capitals are digits too.
 _DIGIT = "[0-9A-Z]"
 _ENDING = f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"
@@ -41,14 +53,14 @@ def assign(entities: DataFrame, key: str | None, given_names: Sequence[Sequence[
     kind, value = F.col("kind"), F.col("value")
     settled: list[DataFrame] = []
     for attempt in range(MAX_DRAWS):
-        drawn = store(pending.withColumn("surrogate", _draw(secret, attempt, renamed)))
+        drawn = store(pending.withColumn("surrogate", _draw(secret, attempt, given_names)))
         may_be_reused = ["given_name", *(FIXED_LENGTH if attempt >= CROWDED_AFTER else ())]
         reserved = real.where(~kind.isin(may_be_reused)).select(value.alias("surrogate"))
         taken = union_all([reserved, *[table.select("surrogate") for table in settled]])
         if settled:
             taken = Sieve(drawn.select("surrogate")).possible(taken, ["surrogate"])
         is_usable = (F.col("surrogate") != value) & (
-            (kind == "given_name") | ~F.col("surrogate").isin(list(renamed))
+            kind.isin(*GIVEN_KINDS) | ~F.col("surrogate").isin(list(renamed))
         )
         # A taken value bids with a null kind, which sorts first and so beats every entity.
         winners = (
@@ -77,9 +89,12 @@ def in_layout_of(mention: Column, kind: Column, value: Column, surrogate: Column
         return F.when(model != F.lower(model), F.upper(character)).otherwise(character)
 
     number = F.concat(_respell(mention, digit_in_place), F.substr(surrogate, F.length(value) + 1))
+    in_capitals = kind.isin("family_name", *GIVEN_KINDS) & (mention == F.upper(mention))
+    as_name = F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-")
     return (
         F.when(kind.isin("phone", "card", "ssn", "iban"), number)
-        .when((kind == "ipv6") & (mention != F.lower(mention)), F.upper(surrogate))
+        .when(in_capitals | (kind == "ipv6") & (mention != F.lower(mention)), F.upper(surrogate))
+        .when(kind.isin(*UNLISTED), as_name)
         .otherwise(_respell(surrogate, in_same_case))
     )
 
@@ -104,9 +119,9 @@ def _permuted(pools: Sequence[Sequence[str]], secret: str) -> dict[str, str]:
     return renamed
 
 
-def _draw(secret: str, attempt: int, renamed: dict[str, str]) -> Column:
+def _draw(secret: str, attempt: int, pools: Sequence[Sequence[str]]) -> Column:
     kind, value = F.col("kind"), F.col("value")
-    growth = attempt // CROWDED_AFTER
+    growth, renamed = attempt // CROWDED_AFTER, _permuted(pools, secret)
 
     def seed(source: Column, turn: int = attempt) -> Column:
         inner = F.sha2(F.concat_ws(":", F.lit(f"{secret}:{turn}"), kind, source), 256)
@@ -130,11 +145,7 @@ def _draw(secret: str, attempt: int, renamed: dict[str, str]) -> Column:
     subscriber = grown(F.substr(value, F.length(country) + 1))
     account = grown(F.substr(value, F.lit(2), F.length(value) - 2))
     card_body = F.concat(F.left(value, F.lit(1)), _scramble(account, seed(value)))
-    check_digit = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(card_body, F.lit("0"))), F.lit(10))
-    octets = [
-        least + F.pmod(F.xxhash64(seed(value), F.lit(place)), F.lit(count))
-        for place, (least, count) in enumerate([(1, 223), (0, 256), (0, 256), (1, 254)])
-    ]
+    check_digit = F.pmod(luhn_sum(value) - luhn_sum(F.concat(card_body, F.lit("0"))), F.lit(10))
     groups = [
         F.lower(F.hex(F.pmod(F.xxhash64(seed(value), F.lit(place)), F.lit(1 << 16))))
         for place in range(7)
@@ -146,17 +157,50 @@ def _draw(secret: str, attempt: int, renamed: dict[str, str]) -> Column:
     )
     return (
         F.when(kind == "email", email)
-        .when(kind == "phone", F.concat(country, _scramble(subscriber, seed(value))))
+        .when(kind == "phone", _dialable(F.concat(country, _scramble(subscriber, seed(value)))))
         .when(kind == "card", F.concat(card_body, check_digit))
         .when(kind == "ssn", _scramble(value, seed(value)))
-        .when(kind == "ipv4", F.concat_ws(".", *octets))
+        .when(kind == "ipv4", _ipv4(value, seed(value), is_crowded=growth > 0))
         .when(kind == "ipv6", F.concat_ws(":", F.substring_index(value, ":", 1), *groups))
-        .when(kind == "iban", F.transform(F.array(bank_account), _as_iban)[0])
+        .when(kind == "iban", given(bank_account, _as_iban))
         .when(kind == "given_name", other_name[value])
-        .otherwise(family_name)
+        .otherwise(F.coalesce(*_from_pools(pools, seed(value), 1 + attempt // 2), family_name))
     )
 
 
+def _pick(choices: Sequence, seed: Column, place: int) -> Column:
+    lot = F.pmod(F.xxhash64(seed, F.lit(place)), F.lit(len(choices)))
+    return F.split(F.lit(" ".join(map(str, choices))), " ")[lot]
+
+
+def _from_pools(pools: Sequence[Sequence[str]], seed: Column, parts: int) -> list[Column]:
+    """For each pool, a name of so many of its names if the entity has its gender and script."""
+    choices = []
+    for number, pool in enumerate(pools):
+        script = unicodedata.name(pool[0][0]).split()[0]
+        fits = (F.col("kind") == UNLISTED[number % 2]) & F.col("value").rlike(rf"^\p{{Is{script}}}")
+        name = F.concat_ws("-", *[_pick(pool, seed, place) for place in range(parts)])
+        choices.append(F.when(fits, F.lower(name)))
+    return choices
+
+
+def _ipv4(address: Column, seed: Column, *, is_crowded: bool) -> Column:
+    """An address of the same special network, or a public one. Crowded networks spill into 10."""
+    ranges = _PUBLIC_OCTETS, range(256), range(256), range(1, 255)
+    octets = F.array(*[_pick(choices, seed, place) for place, choices in enumerate(ranges)])
+    network = F.regexp_extract(address, _SPECIAL_NETWORK, 0)
+    kept = F.split(F.lit("10") if is_crowded else network, r"\.")
+    within = F.concat(kept, F.slice(octets, F.size(kept) + 1, 3))
+    return F.array_join(F.when(network == "", octets).otherwise(within), ".")
+
+
+def _dialable(number: Column) -> Column:
+    """In North America, area codes and exchanges neither start with 0 or 1 nor end in 11."""
+    for wrong, right in (("0", "8"), ("1", "9"), ("(.)11", "$1\\1\\2")):
+        number = F.regexp_replace(number, f"(?<=^1|^1...){wrong}", right)
+    return number
+
+
 def _respell(text: Column, respelling: Callable[[Column, Column], Column]) -> Column:
     return F.array_join(F.transform(F.split(text, ""), respelling), "")
 
@@ -188,14 +232,3 @@ def _as_iban(account: Column) -> Column:
     check_digits = F.lpad((98 - remainder).cast("string"), 2, "0")
     country, number = F.right(account, F.lit(2)), F.left(account, F.length(account) - 2)
     return F.concat(country, check_digits, number)
-
-
-def _luhn_sum(digits: Column) -> Column:
-    """The card checksum. A surrogate keeps its last digit, so valid numbers stay valid."""
-
-    def weighted(character: Column, place: Column) -> Column:
-        product = character.cast("int") * (1 + place % 2)
-        return F.when(product > 9, product - 9).otherwise(product)
-
-    terms = F.transform(F.split(F.reverse(digits), ""), weighted)
-    return F.aggregate(terms, F.lit(0), lambda total, term: total + term)
