@@ -3,6 +3,8 @@
 import re
 from hashlib import sha256
 from itertools import product
+from time import process_time
+from timeit import repeat
 
 import numpy as np
 import pytest
@@ -50,9 +52,10 @@ def chains(request):
     return model, [(np.arange(7), 7)], opens, scored
 
 
-def test_viterbi_finds_the_best_of_all_taggings(chains):
+@pytest.mark.parametrize("block", [1, 2, 3, 512])
+def test_viterbi_finds_the_best_of_all_taggings(chains, block):
     model, features, opens, scored = chains
-    assert tuple(model.decode(features, opens)) == max(scored, key=scored.get)
+    assert tuple(model.decode(features, opens, block)) == max(scored, key=scored.get)
 
 
 def test_gradients_are_expected_minus_observed_counts(chains):
@@ -83,6 +86,10 @@ def test_held_out_secrets_are_found_to_the_character(tagger):
         ("curl -H 'Authorization: Bearer ", "q8Zk1Lm4Xv7Bn2Tc5Rw9", "' example.com"),
         ("mysql://root:", "Tr0ub4dor77", "@db.example.net/shop"),
         ("Hello, my password is ", "hunter22", " if you need it"),
+        ("database:\n  password:\n    ", "Zk81mmQ2x", "\n  port: 5432"),
+        ("then run mysql ", "-pZk81mmQ2x", ""),
+        ("Passwort: ", "Zk81mmQ2x", ""),
+        (f'"integrity": "sha512-{"q8Zk1Lm4Xv7Bn2Tc5Rw9/" * 4}Ab==",', "", ""),
         ("request_id: 123e4567-e89b-12d3-a456-426614174000", "", ""),
         ("write to jo.7@mail.example.com, 192.0.2.1 or +1 (202) 555-0143", "", ""),
         ("the password is stored elsewhere, and the token = None", "", ""),
@@ -93,6 +100,47 @@ def test_the_tagger_tells_secrets_from_look_alikes(tagger, before, secret, after
     assert "".join(text[a:b] for a, b in tagger.tag([text.encode()], [None])[0]) == secret
 
 
+def unseen_forms():
+    """Texts and their secret, if any, in settings that no training example has."""
+    values = ["Qm7xK2pL9vRt4WzB", "9f3Kd82LsQx71mZp0aYc5Hn6", "T4nGx8Rb2Vq", "sunset4821"]
+    settings = [
+        "<password>{}</password>", "ENV SECRET_KEY {}", "conn.setPassword('{}');", "Kennwort: {}",
+        "machine ftp.example.org login bob password {}", "Server=db;Uid=sa;Pwd={};",
+        ":api_token => '{}',", "define('AUTH_KEY', '{}');", "Your new password will be {} from now on",
+        "PRIVATE-TOKEN: {}",
+    ]
+    harmless = [
+        "<title>Quarterly Report 2031</title>", "ENV JAVA_VERSION 17.0.2", "conn.setTimeout(30000);",
+        "Server=db01;Port=5432;Database=shop2;", "Kennzeichen: M-AB 1234", ":retries => 3,",
+        "Your order A1B2C3 ships on 12 March", "password policies changed in 2019",
+        "import org.example.auth.TokenFilter;", "color: #a3f2c9; margin: 10px", "see RFC4648 for base64",
+        "The keyboard layout is called ISO9995", "x86_64-linux-gnu/libssl3.so", "ISBN 978-0-306-40615-7",
+    ]
+    planted = [(setting.format(value), value) for setting in settings for value in values]
+    return planted + [(text, None) for text in harmless]
+
+
+def test_the_query_adds_secrets_of_forms_that_training_never_saw(spark, given_rows, tmp_path):
+    cases = {-1 - n: (f"{prose(n, 30)}\n{text}", value) for n, (text, value) in enumerate(unseen_forms())}
+    rows = given_rows("documents", "doc_id", "text") + [(n, text) for n, (text, _) in cases.items()]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    tagged = {
+        (row.doc_id, cases[row.doc_id][0][int(start) : int(end)])
+        for row in queries.secret_scan(spark, str(tmp_path)).where("doc_id < 0").collect()
+        for start, end in re.findall(r"tagged:(\d+):(\d+)", row.spans)
+    }
+    planted = {(n, value) for n, (text, value) in cases.items() if value and not plain_matches(text)}
+    assert len(tagged & planted) >= max(0.9 * len(tagged), 0.8 * len(planted))
+
+
+def test_one_long_line_costs_little_more_than_the_same_text_in_lines(tagger):
+    def seconds(text):
+        return min(repeat(lambda: tagger.tag([text], [None]), timer=process_time, number=1, repeat=3))
+
+    in_lines = b"var item7=load(a,b);if(item7){send(item7)}\n" * 24_000
+    assert seconds(in_lines.replace(b"\n", b" ")) < 5 * seconds(in_lines)
+
+
 def test_patterns_stay_exact_on_odd_rows_and_the_tagger_adds_to_them(spark, tagger):
     token = "hf_Zx81KqmT4vB0nLw7Yc2RjH5sPd9Ue3Gf"
     texts = [

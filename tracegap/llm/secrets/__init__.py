@@ -22,7 +22,7 @@ from tracegap.llm.expressions import uniform, utf8
 from tracegap.llm.kernels import code_point_offsets, covered
 from tracegap.llm.secrets.crf import BEGIN, INSIDE, OUTSIDE, ChainModel
 from tracegap.llm.secrets.examples import Example, planted_examples
-from tracegap.llm.secrets.features import Tokens, frequent_words
+from tracegap.llm.secrets.features import Tokens, code_share, frequent_words
 
 # The kinds of span with a fixed form. Group 1 is the secret, and counts from the given length.
 PATTERNS = {
@@ -36,8 +36,6 @@ PATTERNS = {
 TAGGED = "tagged"
 KINDS = (*PATTERNS, TAGGED)
 
-PASSAGE_CHARACTERS = 200
-
 # Short texts are tagged together, up to about this many bytes at a time.
 _CHUNK_BYTES = 1 << 20
 
@@ -54,7 +52,7 @@ class SecretTagger:
     @classmethod
     def fit(cls, examples: Sequence[Example]) -> "SecretTagger":
         """Fit on labelled texts."""
-        tokens = Tokens([e.text for e in examples], [e.file_name for e in examples])
+        tokens = Tokens(*zip(*[(e.text, e.file_name, e.code_share) for e in examples]))
         secrets = [
             (origin + start, origin + end)
             for origin, example in zip(tokens.text_starts, examples)
@@ -82,23 +80,27 @@ class SecretTagger:
         ]
 
 
-def train_tagger(documents: DataFrame, *, max_passages: int = 2000, seed: int = 0) -> SecretTagger:
-    """Fit a tagger on passages of at most ``max_passages`` documents, drawn by a hash of the text.
+def train_tagger(
+    documents: DataFrame, *, max_passages: int = 2000, passage_length: int = 100, seed: int = 0
+) -> SecretTagger:
+    """Fit a tagger on one passage each of at most ``max_passages`` documents, drawn by a hash.
 
     What the patterns find in a passage is labelled secret, and made-up secrets and harmless
-    look-alikes are planted beside it. Only those passages, of 200 characters, are collected. An
-    empty corpus gives a tagger that has seen the made-up examples alone.
+    look-alikes are planted in it. Only the passages, of ``passage_length`` characters from anywhere
+    in their texts, are collected. Their file features are those of the whole texts, as in a scan.
+    An empty corpus gives a tagger that has seen the made-up examples alone.
     """
     lot = uniform(F.lit(seed), "doc_id", "text")
-    room = F.greatest(F.length("text") - PASSAGE_CHARACTERS + 1, F.lit(1))
+    room = F.greatest(F.length("text") - passage_length + 1, F.lit(1))
     start = F.pmod(F.xxhash64("doc_id", "text"), room).cast("int") + 1
+    passage = utf8(F.substr("text", start, F.lit(passage_length)))
     drawn = (
         documents.where(F.isnotnull("text") & (lot * documents.count() < 2 * max_passages))
-        .select(lot.alias("lot"), utf8(F.substr("text", start, F.lit(PASSAGE_CHARACTERS))))
+        .select(lot.alias("lot"), passage, code_share(F.col("text")))
         .orderBy("lot")
         .limit(max_passages)
     )
-    passages = [_labelled(bytes(passage)) for _, passage in drawn.collect()]
+    passages = [_labelled(bytes(text), share) for _, text, share in drawn.collect()]
     return SecretTagger.fit(planted_examples(passages, seed))
 
 
@@ -110,7 +112,8 @@ def find_secrets(
     Spans are sorted by start, then by kind in the order of ``KINDS``. Every match of a pattern is
     listed, also where kinds overlap. The tagger's spans have the kind ``tagged``, and are left out
     where matches already cover them. ``file_name`` may tell the tagger each document's path. A null
-    or empty text has no secrets.
+    or empty text has no secrets. A long text takes about 100 times its size in memory, and about the
+    same time per byte whether or not it has line breaks.
     """
     spark_type = DataType.fromDDL("array<struct<kind: string, start: long, end: long>>")
     arrow_type = to_arrow_type(spark_type)
@@ -135,9 +138,10 @@ def _matches(text: str) -> list[Span]:
     ]
 
 
-def _labelled(passage: bytes) -> Example:
+def _labelled(passage: bytes, share: float) -> Example:
     # The patterns are ASCII, and Latin-1 makes their offsets those of bytes.
-    return Example(passage, [(start, end) for _, start, end in _matches(passage.decode("latin-1"))])
+    spans = [(start, end) for _, start, end in _matches(passage.decode("latin-1"))]
+    return Example(passage, spans, code_share=share)
 
 
 def _all_spans(text: bytes, tagged: list[list[int]]) -> list[Span]:

@@ -1,6 +1,7 @@
 """A linear-chain conditional random field over three tags (Lafferty et al., 2001).
 
 Many chains lie end to end in flat arrays, and all of them advance one token at a time together.
+A long chain is decoded in blocks that advance together too, with the same result.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,8 @@ OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 # A feature gives every token one of ``size`` values.
 Feature = tuple[np.ndarray, int]
 
+BLOCK_TOKENS = 512
+
 # The inside of a secret can neither open a chain nor follow its outside.
 _NEVER = -1e4
 _OPENING = np.array([0, 0, _NEVER], np.float32)
@@ -56,17 +59,19 @@ class ChainModel:
         """How well each tag fits each token, by itself."""
         return sum(table.take(values, axis=0) for table, (values, _) in zip(self.weights, features))
 
-    def decode(self, features: Sequence[Feature], opens_chain: np.ndarray) -> np.ndarray:
+    def decode(
+        self, features: Sequence[Feature], opens_chain: np.ndarray, block: int = BLOCK_TOKENS
+    ) -> np.ndarray:
         """The most likely tags of every chain, by Viterbi's algorithm."""
         best, moves = self.scores(features), self.transitions + _FORBIDDEN
         best[opens_chain] += _OPENING
-        steps = _later_tokens(opens_chain)
-        for at in steps:
-            before = best.take(at - 1, axis=0)
-            # Only differences matter, and this keeps them precise on chains of any length.
-            before = (before - before[:, :1]).T
-            best[at] += (before[:, None, :] + moves[:, :, None]).max(axis=0).T
-        tags = best.argmax(axis=1)
+        starts = np.flatnonzero(opens_chain)
+        lengths = np.diff(starts, append=len(best))
+        opens_block = (np.arange(len(best)) - starts.repeat(lengths)) % block == 0
+        if (long := (lengths > block).repeat(lengths)).any():
+            best[long] = _with_borders_settled(best[long], moves, opens_chain[long], opens_block[long])
+        steps = _later_tokens(opens_block)
+        tags = _forward(best, moves, steps).argmax(axis=1)
         for at in reversed(steps):
             tags[at - 1] = (best.take(at - 1, axis=0) + moves.T[tags[at]]).argmax(axis=1)
         return tags
@@ -98,6 +103,40 @@ class ChainModel:
         return [*of_weights, moves * (left.T @ right) - observed[later - 1].T @ observed[later]]
 
 
+def _forward(best: np.ndarray, moves: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+    """Add to each token's scores, in place, those of the best way to each of its tags."""
+    for at in steps:
+        before = best.take(at - 1, axis=0)[..., None]
+        ways = [before[..., tag, :] + moves[tag] for tag in TAGS]
+        best[at] += np.maximum(np.maximum(ways[OUTSIDE], ways[BEGIN]), ways[INSIDE])
+    return best
+
+
+def _with_borders_settled(
+    scores: np.ndarray, moves: np.ndarray, opens_chain: np.ndarray, opens_block: np.ndarray
+) -> np.ndarray:
+    """Scores under which blocks, each decoded by itself, give the best tags of the whole chains.
+
+    A block is summed up by its best score from each tag before it to each tag at its end. Viterbi's
+    algorithm over those summaries tells the tags at the borders, which are then imposed.
+    """
+    firsts = np.flatnonzero(opens_block)
+    lasts, continues = np.append(firsts[1:], len(scores)) - 1, ~opens_chain[firsts]
+    by_entry = np.repeat(scores[:, None, :], len(TAGS), axis=1)
+    by_entry[firsts[continues]] += moves
+    summaries = _forward(by_entry, moves, _later_tokens(opens_block))[lasts].astype(np.float64)
+
+    best, steps = summaries[:, OUTSIDE].copy(), _later_tokens(~continues)
+    for at in steps:
+        best[at] = (best[at - 1, :, None] + summaries[at]).max(axis=1)
+    borders = best.argmax(axis=1)
+    for at in reversed(steps):
+        borders[at - 1] = (best[at - 1] + summaries[at, :, borders[at]]).argmax(axis=1)
+    scores[firsts[continues]] += moves[np.roll(borders, 1)[continues]]
+    scores[lasts] += np.where(borders[:, None] == TAGS, 0, -np.inf)
+    return scores
+
+
 def _later_tokens(opens_chain: np.ndarray) -> list[np.ndarray]:
     """The positions of the second tokens of all chains, then of the third, and so on."""
     starts = np.flatnonzero(opens_chain)

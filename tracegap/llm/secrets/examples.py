@@ -6,19 +6,20 @@ Harmless values stand in the same places, or the tagger would flag everything th
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from random import Random
 
 EXAMPLES = 4000
 
 _DIGITS, _HEX, _LOWER = string.digits, "0123456789abcdef", string.ascii_lowercase
 _MIXED = string.ascii_letters + string.digits
+_SEPARATORS = """    ""''=:,;()[]<>"""
 
 # How well-known services begin their tokens.
 _PREFIXES = """ghp_ gho_ github_pat_ glpat- sk- sk_live_ rk_live_ AIza hf_ npm_ pypi- SG.
     ya29.""".split()
 
-_PASSWORD_NAMES = "password passwd pwd pass passphrase".split()
+_PASSWORD_NAMES = "password password passwd pwd pass passphrase passwort mot_de_passe contraseña".split()
 _KEY_NAMES = """secret client_secret secret_key token auth_token access_token api_key apikey
     access_key private_key credential auth key""".split()
 _SECRET_NAMES = _PASSWORD_NAMES + _KEY_NAMES
@@ -29,6 +30,9 @@ _PLACEHOLDERS = """null None true false required string xxxxxxxx ******** <passw
 
 _ASSIGNMENTS = ("{name}=\0", "{name} = '\0'", '{name} = "\0"', "{name}: \0", '"{name}": "\0",')
 _ASSIGNMENTS += ("export {name}=\0", "--{name} \0", "https://example.com/v1?{name}=\0&page=2")
+_ASSIGNMENTS += ("{name}:\n  \0", '{name} =\n    "\0"', "{name}: \0 # changed last week")
+_COMMANDS = ("mysql -u root \0", "mysqldump \0 shop", "mysql \0", "7z x \0 backup.7z")
+_DIGESTS = ('"integrity": "\0",', 'integrity="\0"', "checksum \0", "digest: \0", "\0")
 _SECRET_PHRASES = (
     "Authorization: Bearer \0",
     "Authorization: Basic \0",
@@ -49,11 +53,15 @@ _SENTENCES = (
 
 @dataclass(frozen=True)
 class Example:
-    """A text in UTF-8, the byte spans of its secrets, and the name of its file, if it has one."""
+    """A text in UTF-8, the byte spans of its secrets, and the name of its file, if it has one.
+
+    If the text is only a passage, ``code_share`` tells how much of the whole file looks like code.
+    """
 
     text: bytes
     secrets: Sequence[tuple[int, int]] = ()
     file_name: str | None = None
+    code_share: float | None = None
 
 
 def planted_examples(
@@ -63,15 +71,15 @@ def planted_examples(
     random = Random(seed)
     examples = []
     for number in range(count):
-        if random.random() < 0.1:
+        if random.random() < 0.2:
             name = random.choice([None, "app.env", "settings.yaml", "main.py"])
             examples.append(_joined([_phrase(random) for _ in range(3)], b"\n", name))
             continue
-        before, after = _halves(
-            passages[number % len(passages)] if passages else Example(b""), random
-        )
+        passage = passages[number % len(passages)] if passages else Example(b"")
+        before, after = _halves(passage, random)
         name = random.choice([None, None, "notes.md"])
-        examples.append(_joined([before, _phrase(random), after], b" ", name))
+        planted = _joined([before, _phrase(random), after], random.choice([b" ", b" ", b"\n"]), name)
+        examples.append(replace(planted, code_share=passage.code_share))
     return examples
 
 
@@ -80,9 +88,7 @@ def _halves(passage: Example, random: Random) -> tuple[Example, Example]:
         return passage, Example(b"")
     words = passage.text.split(b" ")
     cut = random.randint(0, len(words))
-    return Example(b" ".join(words[max(cut - 8, 0) : cut])), Example(
-        b" ".join(words[cut : cut + 8])
-    )
+    return Example(b" ".join(words[:cut])), Example(b" ".join(words[cut:]))
 
 
 def _joined(parts: Sequence[Example], separator: bytes, file_name: str | None) -> Example:
@@ -95,8 +101,13 @@ def _joined(parts: Sequence[Example], separator: bytes, file_name: str | None) -
 
 def _phrase(random: Random) -> Example:
     """A secret or a harmless value, in a setting that may or may not give it away."""
+    anywhere = [_random_setting(random)]
     is_secret, names, settings, value = random.choices(
         [
+            (True, _SECRET_NAMES, anywhere, _opaque_secret),
+            (True, _SECRET_NAMES, anywhere, _chosen_password),
+            (False, _SECRET_NAMES, anywhere, _word_or_number),
+            (False, _PLAIN_NAMES, anywhere, _harmless),
             (True, _SECRET_NAMES, _ASSIGNMENTS + _SECRET_PHRASES, _opaque_secret),
             (True, _PASSWORD_NAMES, _ASSIGNMENTS + 2 * _SECRET_PHRASES, _chosen_password),
             (True, _SECRET_NAMES, _ASSIGNMENTS + _SECRET_PHRASES, _vendor_token),
@@ -105,14 +116,34 @@ def _phrase(random: Random) -> Example:
             (False, _PLAIN_NAMES, ("\0", "\0", "\0.", "\0!!", "\0###", "\0%"), _harmless),
             (False, _SECRET_NAMES, _ASSIGNMENTS, lambda r: r.choice(_PLACEHOLDERS)),
             (False, _SECRET_NAMES, _SENTENCES, lambda _: ""),
+            (True, _PLAIN_NAMES, _COMMANDS, _password_option),
+            (False, _PLAIN_NAMES, _DIGESTS, _named_digest),
         ],
-        weights=[5, 3, 2, 2, 3, 4, 1, 1],
+        weights=[5, 3, 3, 3, 5, 3, 2, 2, 3, 4, 1, 1, 0.7, 1],
     )[0]
     name = random.choice(["", "", "", "db_", "app.", "x-"]) + random.choice(names)
-    setting = random.choice(settings).format(name=random.choice([name, name, name.upper()]))
-    before, _, after = setting.partition("\0")
-    text = before + value(random)
-    return Example((text + after).encode(), [(len(before), len(text))] if is_secret else [])
+    setting = random.choice(settings).format(name=random.choice([name, name, name.upper(), name.title()]))
+    before, _, after = setting.encode().partition(b"\0")
+    text = before + value(random).encode()
+    return Example(text + after, [(len(before), len(text))] if is_secret else [])
+
+
+def _random_setting(random: Random) -> str:
+    """A name and a value amid random marks and words, so that no one syntax is learned by heart."""
+
+    def marks(most: int) -> str:
+        return _drawn(random, _SEPARATORS, 1, most)
+
+    def words(most: int) -> str:
+        return "".join(f" {_drawn(random, _LOWER, 1, 7)} " for _ in range(random.randint(0, most)))
+
+    between = random.choice([marks(4), marks(4), " " + words(2)])
+    return f"{words(2)}{marks(2)}{{name}}{between}\0{random.choice([marks(3), ''])}{words(1)}"
+
+
+def _word_or_number(random: Random) -> str:
+    word = _drawn(random, _LOWER, 2, 14)
+    return random.choice([word, word.title(), word.upper(), _drawn(random, _DIGITS, 1, 5)])
 
 
 def _drawn(random: Random, alphabet: str, shortest: int, longest: int | None = None) -> str:
@@ -148,6 +179,17 @@ def _chosen_password(random: Random) -> str:
     return random.choice([word, word.title()]) + number + random.choice(["", "", "!", "$"])
 
 
+def _password_option(random: Random) -> str:
+    """A password that is glued to its option, which therefore counts as part of it."""
+    return "-p" + random.choice([_chosen_password(random), _drawn(random, _MIXED, 8, 20)])
+
+
+def _named_digest(random: Random) -> str:
+    """A hash that names its algorithm, as lock files and script tags have."""
+    bits, padding = random.choice([(256, "="), (384, ""), (512, "==")])
+    return f"sha{bits}-{_drawn(random, _MIXED + '+/', -(-bits // 6))}{padding}"
+
+
 def _harmless(random: Random) -> str:
     """Identifiers, addresses and numbers that are no credentials."""
     a, b, c = (_drawn(random, _LOWER, 2, 9) for _ in range(3))

@@ -1,7 +1,8 @@
 """Tokens and their features, computed for many texts at once on their bytes.
 
 A *token* is a run of letters and digits, or a single punctuation mark. A *field* is a run of tokens
-without a blank, quote or separator between them, such as ``sk-live_4f9``. A line is one chain.
+without a blank, quote or separator between them, such as ``sk-live_4f9``. A line is one chain,
+together with the next if it ends in a colon or an equals sign.
 """
 
 import string
@@ -10,14 +11,17 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tracegap.llm.secrets.crf import Feature
 
 MAX_VOCABULARY = 1000
 
-# Words that announce a credential.
-CUES = b"""password passwd pwd pass passphrase secret token key apikey credential auth authorization
-    bearer""".split()
+# Words that announce a credential, in English, German, French, Spanish and Portuguese.
+CUES = """password passwd pwd pass passphrase secret token key apikey credential auth authorization
+    bearer passwort kennwort passe contraseña clave senha""".encode().split()
+_ENDS_IN_CUE = f"(?:{'|'.join(cue.decode() for cue in CUES)})$"
 
 # Name endings of configuration files, source code and prose.
 FILE_TYPES = (
@@ -52,9 +56,18 @@ _SHAPES = _WORD_SHAPES + 128
 
 
 class Tokens:
-    """The tokens of some texts, by their byte offsets in ``data``, the texts joined by line."""
-
-    def __init__(self, texts: Sequence[bytes], file_names: Sequence[str | None]) -> None:
+    """The tokens of some texts, by their byte offsets in ``data``, the texts joined by line.
+
+    Texts that are only passages of files come with the ``code_shares`` of those whole files.
+    """
+
+    def __init__(
+        self,
+        texts: Sequence[bytes],
+        file_names: Sequence[str | None],
+        code_shares: Sequence[float | None] | None = None,
+    ) -> None:
+        self._code_shares = np.array(code_shares or [None] * len(texts), np.float64)
         joined = b"\n".join([b"", *texts, b""])
         self.data = np.frombuffer(joined.lower(), np.uint8)
         self.text_starts = np.cumsum([1, *[len(text) + 1 for text in texts]])[:-1]
@@ -69,6 +82,8 @@ class Tokens:
 
         opens_line = np.zeros(len(self.starts) + 1, bool)
         opens_line[np.searchsorted(self.starts, np.flatnonzero(self.data == ord("\n")))] = True
+        opens_line[1:] &= ~np.isin(self.data[self.starts], list(b":="))
+        opens_line[np.searchsorted(self.starts, self.text_starts)] = True
         self.opens_line = opens_line[:-1]
 
     def spellings(self) -> pa.Array:
@@ -97,7 +112,8 @@ class Tokens:
         )[field]
 
         # Word 0 stands for the edge of the line, and word 1 for all words that are not known.
-        known = pc.index_in(self.spellings(), pa.array(vocabulary, pa.large_binary()))
+        spellings = self.spellings()
+        known = pc.index_in(spellings, pa.array(vocabulary, pa.large_binary()))
         word = known.fill_null(-1).to_numpy().astype(np.int64) + 2
         line = np.cumsum(self.opens_line)
         proper = np.flatnonzero(~is_mark)
@@ -105,12 +121,15 @@ class Tokens:
         words_before = np.append(0, np.cumsum(~is_mark))
         around = [words_before[firsts] - n for n in (3, 2, 1)]
         around.append(words_before[np.append(firsts, len(flags))[1:]])
-        neighbours = [
-            (proper_word[at + 3] * (proper_line[at + 3] == line[firsts]))[field] for at in around
-        ]
-
-        is_cue = np.array([False, False, *[spelling in CUES for spelling in vocabulary]])
-        after_cue = np.logical_or.reduce([is_cue[neighbour] for neighbour in neighbours[:3]])
+        places = [(at + 3) * (proper_line[at + 3] == line[firsts]) for at in around]
+        neighbours = [proper_word[place][field] for place in places]
+
+        # A cue may also end a name in camel case, as in setPassword.
+        is_cue = np.array([False, False, *[spelling in CUES for spelling in vocabulary]])[word]
+        in_camel_case = np.flatnonzero(switches > 1)
+        is_cue[in_camel_case] = pc.match_substring_regex(spellings.take(in_camel_case), _ENDS_IN_CUE)
+        proper_cue = np.pad(is_cue[proper], 3)
+        after_cue = np.logical_or.reduce([proper_cue[place] for place in places[:3]])[field]
         outline, size = field_shape % _OUTLINES, field_shape % _SIZES
 
         shapes, words = 1 + 4 * _SHAPES, len(vocabulary) + 2
@@ -120,6 +139,7 @@ class Tokens:
             (spaced_shape, shapes),
             (2 * field_shape + opens_field, 2 * _WORD_SHAPES),
             (2 * outline + after_cue, 2 * _OUTLINES),
+            (2 * (outline // _SIZES) + after_cue, 2 * _OUTLINES // _SIZES),
             (self._file_kinds(flags) * _SIZES + size, file_kinds * _SIZES),
             (word, words),
             (word[firsts][field], words),
@@ -131,14 +151,24 @@ class Tokens:
         bounds = np.append(np.searchsorted(self.starts, self.text_starts), len(flags))
         sizes = np.diff(bounds)
         code_marks = np.diff(np.searchsorted(np.flatnonzero(flags & _CODE), bounds))
-        likeness = np.searchsorted([0.05, 0.2], code_marks / np.maximum(sizes, 1))
+        shares = code_marks / np.maximum(sizes, 1)
+        shares = np.where(np.isnan(self._code_shares), shares, self._code_shares)
+        likeness = np.searchsorted([0.05, 0.2], shares)
         return np.repeat(3 * self._file_types + likeness, sizes)
 
 
+def code_share(text: Column) -> Column:
+    """The share of a text's tokens that are marks of code, as ``Tokens`` counts them."""
+    tokens = F.regexp_count(text, F.lit(r"[\p{Alnum}\P{ASCII}]+|\p{Punct}"))
+    marks = F.regexp_count(text, F.lit(f"[{_CHARACTERS[_CODE].decode()}]"))
+    return marks / F.greatest(tokens, F.lit(1))
+
+
 def frequent_words(tokens: Tokens, min_count: int = 10) -> list[bytes]:
-    """The commonest tokens, in lower case."""
+    """The commonest tokens, in lower case, and all cues."""
     counted = [(-e["counts"], e["values"]) for e in pc.value_counts(tokens.spellings()).to_pylist()]
-    return [word for count, word in sorted(counted)[:MAX_VOCABULARY] if -count >= min_count]
+    common = [word for count, word in sorted(counted)[:MAX_VOCABULARY] if -count >= min_count]
+    return sorted({*common, *CUES})
 
 
 def _shape(flags: np.ndarray, lengths: np.ndarray, switches: np.ndarray) -> np.ndarray:
