@@ -34,6 +34,7 @@ from tracegap.llm.expressions import utf8
 from tracegap.llm.frames import sparse_lookup, store
 from tracegap.operators.skew import join_by_group
 from tracegap.sources import files
+from tracegap.sources.task_files import task_uri
 
 MEGABYTE = 1 << 20
 
@@ -46,7 +47,7 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConten
 _BATCH_ROWS = 256
 _SCAN_BYTES = MEGABYTE // 16
 # Tools write a SHA-1 either in hex or in base 32.
-_STATED_DIGEST = re.compile(rb"(?i)\nWARC-Payload-Digest: sha1:(?:([0-9a-f]{40})|([a-z2-7]{32}))\b")
+_STATED_DIGEST = re.compile("(?i)sha1:(?:([0-9a-f]{40})|([a-z2-7]{32}))")
 
 
 def write_archive(
@@ -91,11 +92,12 @@ def index_files(spark: SparkSession, root: str) -> DataFrame:
 
     Each file is streamed by one task, a record at a time. Records of all types are listed, without
     a ``page_id``. A revisit has no ``payload_bytes``, and a digest only if it states a SHA-1. A
-    file that is damaged, cut off or not compressed record by record is an error.
+    file that is damaged, cut off or not compressed record by record is an error, and so is a record
+    without a type or an id. Field names may be in any case, and types are given in lower case.
     """
     scanned = StructType.fromDDL(
-        "header string, payload_digest string, payload_bytes long,"
-        " file string, offset long, length long"
+        "page_id long, url string, record_id string, record_type string, refers_to_record string,"
+        " payload_digest string, payload_bytes long, file string, offset long, length long"
     )
     scan = partial(
         _scan_files, folder=_records_folder(spark, root), schema=to_arrow_schema(scanned)
@@ -105,14 +107,7 @@ def index_files(spark: SparkSession, root: str) -> DataFrame:
         .select(F.substring_index("path", "/", -1).alias("file"))
         .mapInArrow(scan, scanned)
     )
-    records.select(
-        F.lit(None).cast("long").alias("page_id"),
-        F.btrim(_field("WARC-Target-URI"), F.lit("<>")).alias("url"),
-        _field("WARC-Record-ID").alias("record_id"),
-        _field("WARC-Type").alias("record_type"),
-        _field("WARC-Refers-To").alias("refers_to_record"),
-        *records.drop("header").columns,
-    ).write.parquet(f"{root}/index")
+    records.write.parquet(f"{root}/index")
     return read_index(spark, root)
 
 
@@ -136,7 +131,10 @@ def read_records(
     of up to ``max_read`` bytes. A damaged record, or one that is not the indexed one, is an error.
     """
     wanted = selection.select("page_id", "url", "record_id", "file", "offset", "length")
-    content = StructType.fromDDL("header string, payload binary")
+    content = StructType.fromDDL(
+        "header string, payload binary, record_type string, refers_to_record string,"
+        " payload_digest string"
+    )
     fetched = StructType([*wanted.select("page_id", "url", "record_id").schema, *content])
     read = partial(
         _read_ranges,
@@ -151,13 +149,6 @@ def read_records(
         wanted.repartition(tasks, "file", F.floor(F.col("offset") / max_read))
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, fetched)
-        .withColumns(
-            {
-                "record_type": _field("WARC-Type"),
-                "refers_to_record": _field("WARC-Refers-To"),
-                "payload_digest": F.substring_index(_field("WARC-Payload-Digest"), ":", -1),
-            }
-        )
     )
 
 
@@ -279,14 +270,8 @@ def _target(url: Column) -> Column:
     return target
 
 
-def _field(name: str) -> Column:
-    return F.get(F.regexp_extract_all("header", F.lit(f"\n{name}: ([^\r]*)")), 0)
-
-
 def _records_folder(spark: SparkSession, root: str) -> str:
-    """The folder as a URI that PyArrow resolves to the same place as Spark does."""
-    system, location = files.resolve(spark, f"{root}/records")
-    return system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    return task_uri(spark, f"{root}/records")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -365,25 +350,43 @@ def _entries(file: pa.NativeFile, name: str) -> Iterator[dict]:
 
 
 def _describe(record: bytes) -> dict:
-    header, block, payload = _split(record)
-    if not re.search(rb"(?i)\nContent-Length: %d\b" % len(block), header):
+    """The index entry of a record, but for its place."""
+    entry = _content(record)
+    payload = entry.pop("payload")
+    if entry["record_type"] == "revisit":
+        return entry
+    digest = hashlib.sha1(payload).hexdigest()
+    return {**entry, "payload_digest": digest, "payload_bytes": len(payload)}
+
+
+def _content(record: bytes) -> dict:
+    """What a record's header says, and its payload: the block without any HTTP head."""
+    head, _, rest = record.partition(BLANK_LINE)
+    header, block = head.decode(errors="replace"), rest.removesuffix(BLANK_LINE)
+    # A line that starts with a blank continues the one before.
+    lines = [line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", header).split(CRLF)[1:]]
+    fields = {name.strip().lower(): value.strip(" \t") for name, _, value in lines}
+    if int(fields.get("content-length", -1)) != len(block):
         raise ValueError("the gzip member is not exactly one record")
-    text = header.decode(errors="replace")
-    if b"\nWARC-Type: revisit" not in header:
-        digest = hashlib.sha1(payload).hexdigest()
-        return {"header": text, "payload_digest": digest, "payload_bytes": len(payload)}
-    if not (stated := _STATED_DIGEST.search(header)):
-        return {"header": text}
-    decode = base64.b16decode if stated[1] else base64.b32decode
-    return {"header": text, "payload_digest": decode(stated[1] or stated[2], casefold=True).hex()}
+    if not (fields.get("warc-type") and fields.get("warc-record-id")):
+        raise ValueError("the record has no type or no id")
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    return {
+        "url": fields["warc-target-uri"].strip("<>") if "warc-target-uri" in fields else None,
+        "record_id": fields["warc-record-id"],
+        "record_type": fields["warc-type"].lower(),
+        "refers_to_record": fields.get("warc-refers-to"),
+        "payload_digest": _sha1_in(fields.get("warc-payload-digest", "")),
+        "header": header,
+        "payload": block.partition(BLANK_LINE)[2] if is_http else block,
+    }
 
 
-def _split(record: bytes) -> tuple[bytes, bytes, bytes]:
-    """A record's header, its block, and its payload: the block without any HTTP head."""
-    header, _, rest = record.partition(BLANK_LINE)
-    block = rest.removesuffix(BLANK_LINE)
-    is_http = b"\nContent-Type: application/http" in header
-    return header, block, block.partition(BLANK_LINE)[2] if is_http else block
+def _sha1_in(field: str) -> str | None:
+    if not (stated := _STATED_DIGEST.fullmatch(field)):
+        return None
+    decode = base64.b16decode if stated[1] else base64.b32decode
+    return decode(stated[1] or stated[2], casefold=True).hex()
 
 
 def _end(entry: dict) -> int:
@@ -393,9 +396,9 @@ def _end(entry: dict) -> int:
 def _parse(member: bytes, entry: dict) -> dict:
     place = f"{entry['file']} at byte {entry['offset']}"
     try:
-        header, _, payload = _split(zlib.decompress(member, wbits=31))
-    except zlib.error as error:
+        content = _content(zlib.decompress(member, wbits=31))
+    except (zlib.error, ValueError) as error:
         raise ValueError(f"damaged record in {place}") from error
-    if f"WARC-Record-ID: {entry['record_id']}".encode() not in header:
+    if content["record_id"] != entry["record_id"]:
         raise ValueError(f"the index does not match the record in {place}")
-    return {**entry, "header": header.decode(errors="replace"), "payload": payload}
+    return {**content, **entry}
