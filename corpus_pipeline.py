@@ -4,35 +4,49 @@
 
 ``DATA`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet tables. Each stage takes all
 that the one before it kept, and is stored in the shared folder before the next reads it. All stages
-but the last return the columns that they were given.
+but the last return the columns that they were given. A stage's input is freed once its result is
+stored, so at most three copies of the text exist at a time.
 """
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracegap.llm import decontamination, mixing, quality, recipe, sharding, simhash
-from tracegap.llm.frames import store
+from tracegap.llm.frames import spare_name, store
 from tracegap.llm.tables import read_table
 from tracegap.session import session_builder
-from tracegap.sources.scratch import temporary_steps
+from tracegap.sources.scratch import in_steps, temporary_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules. Null and empty texts are too short and go."""
-    cutoffs = quality.calibrate(docs, read_table(spark, sf_dir, "labels"))
+    """Keep the documents that pass the quality rules of their ``lang``.
+
+    Null and empty texts are too short and go. Long texts are measured whole. Repeated rows all stay
+    or all go. A null or missing ``lang`` is one language. Other columns pass through, by any name.
+    """
+    cutoffs = quality.calibrate(_inputs(docs), read_table(spark, sf_dir, "labels"))
     return _choose(docs, lambda rows: quality.apply_rules(rows, cutoffs).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the least id. Wordless texts are a group."""
+    """Keep one row of each SimHash group, that with the least id.
+
+    Null, empty and other wordless texts are one group. Long texts are fingerprinted whole. Of
+    repeated rows one stays. Other columns pass through, by any name.
+    """
     return simhash.drop_near_duplicates(docs, **recipe.SIMHASH)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth is benchmark text. Null and empty texts stay."""
+    """Drop the documents of which a twentieth is benchmark text.
+
+    Null and empty texts stay. Long texts are scanned whole. Repeated rows all stay or all go. Other
+    columns pass through, by any name.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
 
     def clean(rows: DataFrame) -> DataFrame:
@@ -43,16 +57,26 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source, null included, to its weight. Copies keep their document's id."""
-    weights = mixing.cycled_weights(docs, recipe.WEIGHT_CYCLE)
+    """Repeat or thin each ``source`` to its weight. Copies keep their document's id.
+
+    A null or missing source is one source. Null and empty texts have no words to weigh, and long
+    ones are taken whole or not at all. Repeated rows each count. Other columns pass through, by any
+    name.
+    """
+    weights = mixing.cycled_weights(_inputs(docs), recipe.WEIGHT_CYCLE)
     return _choose(
         docs, lambda rows: mixing.emit_copies(mixing.plan_mix(rows, weights, **recipe.MIX))
     )
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle all rows, whatever they hold, into even shards: adds ``shard``, ``slot``."""
-    return sharding.assign_shards(docs, recipe.SHARDS)
+    """Shuffle all rows into even shards, and add ``shard`` and ``slot``.
+
+    Null, empty, long and repeated texts are rows like any other. Other columns pass through. One
+    that is named like a new column gets underscores in front of its name.
+    """
+    clashing = {name: spare_name(docs, name) for name in ("shard", "slot")}
+    return sharding.assign_shards(docs.withColumnsRenamed(clashing), recipe.SHARDS)
 
 
 STAGES = [
@@ -65,17 +89,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. An empty table passes through them empty."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. An empty table passes through them empty.
+
+    The result of the last stage is left to the caller to store.
+    """
+    *earlier, last = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return last(in_steps(read_table(spark, sf_dir, "documents"), earlier, store))
+
+
+def _inputs(docs: DataFrame, *others: Column) -> DataFrame:
+    """The columns that the operators read. A missing ``lang`` or ``source`` is null."""
+    optional = [
+        F.col(name) if name in docs.columns else F.lit(None).cast("string").alias(name)
+        for name in ("lang", "source")
+    ]
+    return docs.select("doc_id", "text", *optional, *others)
 
 
 def _choose(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that an operator lets through, as they came, even if it reuses a column's name."""
-    needed = [name for name in ("doc_id", "text", "lang", "source") if name in docs.columns]
-    return operator(docs.select(*needed, F.struct("*").alias("original"))).select("original.*")
+    return operator(_inputs(docs, F.struct("*").alias("original"))).select("original.*")
 
 
 def main() -> None:
