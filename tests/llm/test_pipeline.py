@@ -1,12 +1,15 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm import test_decontamination, test_simhash
 from tests.llm.corpus import assert_passed_through, documents, prose, table, with_extra_columns
 from tests.llm.test_sharding import assert_even_and_gapless
+from tracegap.llm import frames, sharding
 from tracegap.llm.frames import store
+from tracegap.sources import files
 
 CLASHING = ("kept", "n_words", "contaminated", "size", "copy", "rate", "original", "fingerprint")
 QUESTION = prose(0, 20)
@@ -73,3 +76,33 @@ def test_an_empty_corpus_passes_through_all_stages(spark, side_tables):
     result = corpus_pipeline.run(spark, side_tables)
     assert result.columns == ["doc_id", "text", "lang", "source", "shard", "slot"]
     assert result.collect() == []
+
+
+def test_sharding_keeps_input_columns_that_are_named_like_its_own(spark, side_tables):
+    frame = with_extra_columns(documents(spark, [(1, "a")]), "shard", "slot", "_slot")
+    (row,) = corpus_pipeline.shard(spark, frame, side_tables).collect()
+    assert [row[name] for name in ("shard", "_shard", "_slot", "__slot")] == [0, "shard", "_slot", "slot"]
+
+
+def test_bare_texts_become_shards_in_slot_order_with_three_copies_at_most(
+    spark, side_tables, tmp_path, monkeypatch
+):
+    def counted(rows, materialize=frames.materialize):
+        stored = materialize(rows)
+        if "text" in rows.columns:
+            copies.append(stored.inputFiles()[0])
+            assert sum(files.exists(spark, path) for path in copies) <= 3
+        return stored
+
+    copies, rows = [], [(n, prose(n + 1, 60)) for n in range(400)]
+    table(spark, "doc_id long, text string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels.parquet", "benchmark.parquet"):
+        (tmp_path / name).symlink_to(f"{side_tables}/{name}")
+    monkeypatch.setattr(frames, "materialize", counted)
+    sharding.write_shards(corpus_pipeline.run(spark, str(tmp_path)), f"{tmp_path}/shards")
+    assert len(copies) == 5
+    for number in range(40):
+        parts = sorted(tmp_path.glob(f"shards/shard={number}/part-*"))
+        assert [n for part in parts for n in pq.read_table(part)["slot"].to_pylist()] == [
+            *range(sum(pq.read_metadata(part).num_rows for part in parts) or 1)
+        ]

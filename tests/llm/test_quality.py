@@ -134,3 +134,32 @@ def test_the_query_agrees_with_brute_force(spark, realistic_dir, given_rows):
         for doc_id, text in given_rows("documents", "doc_id", "text")
     )
     assert result.where("base_failed and kept").isEmpty()
+
+
+def test_the_query_keeps_what_passes_its_languages_cutoffs_in_plain_python(spark, tmp_path):
+    def scores(text):
+        words, letters, symbols, repeated_lines, repeated_words, _ = plain_measures(text)
+        lines = sum(bool(words_of(line)) for line in text.split("\n"))
+        return {
+            "symbols": symbols / words,
+            "duplicate_lines": repeated_lines / lines,
+            "repeated_words": repeated_words / words,
+            "capitals": sum("A" <= letter <= "Z" for letter in text) / letters,
+            "long_words": letters / words,
+            "short_words": words / letters,
+        }
+
+    def is_kept(text, lang):
+        own = [row for row in cutoffs if row.stratum == lang]
+        return not plain_measures(text)[-1] and all(scores(text)[r.rule] <= r.cutoff for r in own)
+
+    rows = [(n, with_symbols(n, 3 * (n % 2) if n < 400 else 60), "en") for n in range(440)]
+    rows += [(500 + n, with_symbols(n, n), ("en", "de", None)[n % 3]) for n in range(70)]
+    rows += [(600, None, "en"), (601, "", None)]
+    labels = table(spark, LABELS, [(n, int(n < 400)) for n in range(440)])
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    cutoffs = quality.calibrate(documents(spark, rows), labels).collect()
+    expected = [(doc_id, is_kept(text, lang)) for doc_id, text, lang in rows]
+    assert rows_of(queries.quality_rules(spark, str(tmp_path)), "doc_id", "kept") == expected
+    assert [kept for _, kept in expected[:440]] == [True] * 400 + [False] * 40

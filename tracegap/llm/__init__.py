@@ -7,5 +7,6 @@ Unless an operator says otherwise, a document is a row with ``doc_id`` and ``tex
 
 * every row is answered by itself, so repeated rows stay repeated and ids may repeat or be null;
 * a null text has no words, and an empty table gives an empty result with the usual columns;
+* a text of any length is processed whole, by one task, in memory that is a multiple of its size;
 * other columns pass through, except that a result column replaces an input column of its name.
 """

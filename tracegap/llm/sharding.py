@@ -74,8 +74,12 @@ def assign_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, root: str) -> None:
-    """Store the result of ``assign_shards`` as ``root/shard=N/``, every file sorted by slot."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(root)
+    """Store the result of ``assign_shards`` as ``root/shard=N/``.
+
+    A shard's files, read in name order, give its slots from 0 upwards without a gap.
+    """
+    in_ranges = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_ranges.write.partitionBy("shard").parquet(root)
 
 
 def even_quotas(total: int, shards: int) -> list[int]:
