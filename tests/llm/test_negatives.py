@@ -23,7 +23,8 @@ def brute_force(rows, every):
         for positive in [key for key in ranked if labels[key] == labels[anchor]][:5]:
             top = score[positive]
             hard = [key for key in strangers if 80 * top <= 100 * score[key] <= 100 * top][:5]
-            triples += [(anchor, positive, n, key, top, score[key]) for n, key in enumerate(hard, 1)]
+            for rank, key in enumerate(hard, 1):
+                triples.append((anchor, positive, rank, key, top, score[key]))
     return sorted(triples)
 
 
@@ -61,7 +62,8 @@ def test_a_descent_is_exact_and_skips_most_of_clustered_points(factor):
     queries, labels = points[:50], np.arange(4000) % 3
     scores = queries @ points.T
     high = np.sort(scores, axis=1)[:, -300]
-    windows = Windows(np.arange(50), high // 2, high, labels[:50], np.zeros(50, bool), np.arange(50))
+    each = np.arange(50)
+    windows = Windows(each, high // 2, high, labels[:50], np.zeros(50, bool), each)
     search = Search(build_tree(points, 16), points, labels, queries, windows, 5)
     window, point, score = search.run()
     for query, row in enumerate(scores):

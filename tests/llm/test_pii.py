@@ -144,17 +144,19 @@ def test_names_are_found_with_initials_particles_commas_and_capitals(replaced):
     anna, berg = replaced["latin"][0].split()
     assert replaced["capitals"] == [f"{anna} {berg} wrote. {berg.upper()} agreed. The berg melted."]
     composer, president, capitals, inverted, unlisted = replaced["forms"]
-    assert not set("Ludwig Beethoven Kennedy Kevin Smith".split()) & set(" ".join(replaced["forms"]).split())
+    assert not re.search("Ludwig|Beethoven|Kennedy|Kevin|Smith", " ".join(replaced["forms"]))
     (john, initial, _), (_, smith) = president.split(), unlisted.split()
     assert (composer.split()[2], initial) == ("van", "F.") and john != "John"
     assert (capitals, inverted) == (f"{john} {smith}".upper(), f"{smith}, {john}")
 
 
 def test_numbers_keep_what_makes_them_valid(replaced):
-    assert all(re.fullmatch(r"\([2-9](?!11)\d\d\) [2-9](?!11)\d\d-\d{4}", n) for n in replaced["phones"])
+    code = r"[2-9](?!11)\d\d"
+    assert all(re.fullmatch(rf"\({code}\) {code}-\d{{4}}", phone) for phone in replaced["phones"])
     networks = ["10.0.0.0/8", "192.168.0.0/16", "172.20.0.0/16", "127.0.0.0/8"]
     *private, public = map(ipaddress.IPv4Address, replaced["networks"])
-    assert public.is_global and all(a in ipaddress.IPv4Network(n) for a, n in zip(private, networks))
+    assert public.is_global
+    assert all(address in ipaddress.IPv4Network(net) for address, net in zip(private, networks))
     assert not set(replaced["short cards"]) & set(TEXTS["short cards"].split("|"))
     assert is_valid_card(replaced["short cards"][0])
 

@@ -81,7 +81,8 @@ def test_an_empty_corpus_passes_through_all_stages(spark, side_tables):
 def test_sharding_keeps_input_columns_that_are_named_like_its_own(spark, side_tables):
     frame = with_extra_columns(documents(spark, [(1, "a")]), "shard", "slot", "_slot")
     (row,) = corpus_pipeline.shard(spark, frame, side_tables).collect()
-    assert [row[name] for name in ("shard", "_shard", "_slot", "__slot")] == [0, "shard", "_slot", "slot"]
+    assert (row.shard, row.slot) == (0, 0)
+    assert [row[name] for name in ("_shard", "_slot", "__slot")] == ["shard", "_slot", "slot"]
 
 
 def test_bare_texts_become_shards_in_slot_order_with_three_copies_at_most(

@@ -101,27 +101,43 @@ def test_the_tagger_tells_secrets_from_look_alikes(tagger, before, secret, after
 
 
 def unseen_forms():
-    """Texts and their secret, if any, in settings that no training example has."""
+    """Texts and their secret, if any, in settings that no training template has."""
     values = ["Qm7xK2pL9vRt4WzB", "9f3Kd82LsQx71mZp0aYc5Hn6", "T4nGx8Rb2Vq", "sunset4821"]
     settings = [
-        "<password>{}</password>", "ENV SECRET_KEY {}", "conn.setPassword('{}');", "Kennwort: {}",
-        "machine ftp.example.org login bob password {}", "Server=db;Uid=sa;Pwd={};",
-        ":api_token => '{}',", "define('AUTH_KEY', '{}');", "Your new password will be {} from now on",
+        "<password>{}</password>",
+        "ENV SECRET_KEY {}",
+        "conn.setPassword('{}');",
+        "Kennwort: {}",
+        "machine ftp.example.org login bob password {}",
+        "Server=db;Uid=sa;Pwd={};",
+        ":api_token => '{}',",
+        "define('AUTH_KEY', '{}');",
+        "Your new password will be {} from now on",
         "PRIVATE-TOKEN: {}",
     ]
     harmless = [
-        "<title>Quarterly Report 2031</title>", "ENV JAVA_VERSION 17.0.2", "conn.setTimeout(30000);",
-        "Server=db01;Port=5432;Database=shop2;", "Kennzeichen: M-AB 1234", ":retries => 3,",
-        "Your order A1B2C3 ships on 12 March", "password policies changed in 2019",
-        "import org.example.auth.TokenFilter;", "color: #a3f2c9; margin: 10px", "see RFC4648 for base64",
-        "The keyboard layout is called ISO9995", "x86_64-linux-gnu/libssl3.so", "ISBN 978-0-306-40615-7",
+        "<title>Quarterly Report 2031</title>",
+        "ENV JAVA_VERSION 17.0.2",
+        "conn.setTimeout(30000);",
+        "Server=db01;Port=5432;Database=shop2;",
+        "Kennzeichen: M-AB 1234",
+        ":retries => 3,",
+        "Your order A1B2C3 ships on 12 March",
+        "password policies changed in 2019",
+        "import org.example.auth.TokenFilter;",
+        "color: #a3f2c9; margin: 10px",
+        "see RFC4648 for base64",
+        "The keyboard layout is called ISO9995",
+        "x86_64-linux-gnu/libssl3.so",
+        "ISBN 978-0-306-40615-7",
     ]
     planted = [(setting.format(value), value) for setting in settings for value in values]
     return planted + [(text, None) for text in harmless]
 
 
 def test_the_query_adds_secrets_of_forms_that_training_never_saw(spark, given_rows, tmp_path):
-    cases = {-1 - n: (f"{prose(n, 30)}\n{text}", value) for n, (text, value) in enumerate(unseen_forms())}
+    forms = enumerate(unseen_forms(), 1)
+    cases = {-n: (f"{prose(n, 30)}\n{text}", value) for n, (text, value) in forms}
     rows = given_rows("documents", "doc_id", "text") + [(n, text) for n, (text, _) in cases.items()]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     tagged = {
@@ -129,13 +145,15 @@ def test_the_query_adds_secrets_of_forms_that_training_never_saw(spark, given_ro
         for row in queries.secret_scan(spark, str(tmp_path)).where("doc_id < 0").collect()
         for start, end in re.findall(r"tagged:(\d+):(\d+)", row.spans)
     }
-    planted = {(n, value) for n, (text, value) in cases.items() if value and not plain_matches(text)}
+    planted = {
+        (n, value) for n, (text, value) in cases.items() if value and not plain_matches(text)
+    }
     assert len(tagged & planted) >= max(0.9 * len(tagged), 0.8 * len(planted))
 
 
 def test_one_long_line_costs_little_more_than_the_same_text_in_lines(tagger):
     def seconds(text):
-        return min(repeat(lambda: tagger.tag([text], [None]), timer=process_time, number=1, repeat=3))
+        return min(repeat(lambda: tagger.tag([text], [None]), timer=process_time, number=1))
 
     in_lines = b"var item7=load(a,b);if(item7){send(item7)}\n" * 24_000
     assert seconds(in_lines.replace(b"\n", b" ")) < 5 * seconds(in_lines)

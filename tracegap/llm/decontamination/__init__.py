@@ -141,7 +141,8 @@ def _chunks(contents: pa.Array) -> Iterator[list[bytes]]:
 def _scan(automaton: Automaton, texts: list[bytes]) -> pa.StructArray:
     words = _words(texts)
     firsts, ends, items = find(automaton, words.spellings, words.counts)
-    firsts, ends, items = (values[firsts.argsort(kind="stable")] for values in (firsts, ends, items))
+    order = firsts.argsort()
+    firsts, ends, items = firsts[order], ends[order], items[order]
     words_before = np.append(0, words.counts.cumsum())
     owner = words_before.searchsorted(firsts, "right") - 1
     in_bytes = np.array([words.text_starts[owner], words.starts[firsts], words.ends[ends - 1]])

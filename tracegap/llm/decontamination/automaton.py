@@ -80,7 +80,8 @@ def find(automaton: Automaton, words: pa.Array, counts: np.ndarray) -> tuple[np.
     ends, patterns = np.hstack(found)
 
     apart = automaton.pattern_items[patterns].astype(np.int64) << 32
-    firsts, ends = np.sort(apart + ends - automaton.pattern_lengths[patterns]), np.sort(apart + ends)
+    firsts = np.sort(apart + ends - automaton.pattern_lengths[patterns])
+    ends = np.sort(apart + ends)
     opens = firsts > np.append(-1, ends)[:-1]
     firsts, ends = firsts[opens], ends[np.roll(opens, -1)]
     gaps = (counts + 1).cumsum().searchsorted(firsts & 0xFFFFFFFF, "right")
@@ -118,7 +119,9 @@ def _states_after(automaton: Automaton, symbols: np.ndarray) -> np.ndarray:
     return states[lead + 1 :].T.ravel()[: len(symbols)]
 
 
-def _step(arcs: np.ndarray, fails: np.ndarray, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+def _step(
+    arcs: np.ndarray, fails: np.ndarray, states: np.ndarray, symbols: np.ndarray
+) -> np.ndarray:
     """Take each state's arc for its symbol, failing to shorter suffixes until one has that arc."""
     targets, moving = np.full(len(states), ROOT), np.flatnonzero(symbols != UNKNOWN_WORD)
     states = states[moving]

@@ -119,7 +119,8 @@ class Search:
             self._verify(nodes[leaves], asking, may_hold[:, leaves])
         for column in np.flatnonzero(is_wanted & ~is_leaf):
             bounds = upper[may_hold[:, column], column]
-            heapq.heappush(queue, (-bounds.max(), nodes[column], asking[may_hold[:, column]], bounds))
+            still_asking = asking[may_hold[:, column]]
+            heapq.heappush(queue, (-bounds.max(), nodes[column], still_asking, bounds))
 
     def _bounds(self, nodes: np.ndarray, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         tree = self._tree

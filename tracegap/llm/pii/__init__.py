@@ -114,7 +114,8 @@ def _name_kinds(
 ) -> DataFrame:
     """One kind for each word of a name, by the role that most of the corpus gives it."""
     word, role = F.col("word"), F.col("role")
-    family, female, male = (F.count_if(role == r) for r in (people.FAMILY, people.FEMALE, people.MALE))
+    roles = people.FAMILY, people.FEMALE, people.MALE
+    family, female, male = (F.count_if(role == each) for each in roles)
     is_female = F.when(female == male, word.rlike(_FEMALE_ENDING)).otherwise(female > male)
     kind = (
         F.when(word.isin([name.lower() for name in chain(*given_names)]), "given_name")

@@ -32,9 +32,9 @@ HONORIFICS = [*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES]
 GREETINGS = "Dear Hi Hello Thanks Regards Cheers Hallo Liebe Lieber Bonjour Hola".split()
 
 # Words that often stand right before a full name, and right after one.
-BEFORE_NAMES = """by with named called contact cc attn author name signed sincerely regards thank ask
-    asked told met meet said says am colleague friend patient manager director president coach ceo
-    wife husband""".split()
+BEFORE_NAMES = """by with named called contact cc attn author name signed sincerely regards thank
+    ask asked told met meet said says am colleague friend patient manager director president coach
+    ceo wife husband""".split()
 AFTER_NAMES = """said says wrote writes told asked replied added explained argued agreed joined died
     born who sagte schrieb dijo dit""".split()
 
@@ -42,9 +42,9 @@ AFTER_NAMES = """said says wrote writes told asked replied added explained argue
 PARTICLES = "van von der den de del della di da dos du la le ter zu al bin ibn".split()
 
 # Common family names, and endings that few other words have.
-FAMILY_NAMES = """Ali Brown Chen Clark Davis Dubois Fischer Garcia García Gupta Harris Jones Khan Kim
-    Kumar Lee Lewis Li Liu Martin Meyer Miller Moore Müller Murphy Nguyen Patel Rossi Santos Sato
-    Schmidt Schneider Sharma Silva Singh Smith Suzuki Tanaka Taylor Wang Weber Williams
+FAMILY_NAMES = """Ali Brown Chen Clark Davis Dubois Fischer Garcia García Gupta Harris Jones Khan
+    Kim Kumar Lee Lewis Li Liu Martin Meyer Miller Moore Müller Murphy Nguyen Patel Rossi Santos
+    Sato Schmidt Schneider Sharma Silva Singh Smith Suzuki Tanaka Taylor Wang Weber Williams
     Zhang""".split()
 FAMILY_ENDINGS = "son sen dóttir ski ska sky ov ova enko escu ez mann poulos ов ова ев ева".split()
 
@@ -59,8 +59,8 @@ PLAIN_WORDS = """the this that these those an and or but if when while as at for
 # Words that make a run of capitalised words the name of a place or an organisation.
 THING_WORDS = """street road avenue square bridge airport station city county river lake island
     university college school institute hospital museum library centre center church hotel bank
-    company corporation inc ltd gmbh group foundation association society department ministry council
-    committee court award prize club news times""".split()
+    company corporation inc ltd gmbh group foundation association society department ministry
+    council committee court award prize club news times""".split()
 
 # Endings by which family names show gender in Russian, Polish, Czech, Icelandic and Greek.
 GENDERED_ENDINGS = """ов ова ев ева ин ина ский ская ski ska cki cka ová son dóttir

@@ -63,7 +63,7 @@ def person_pattern(given_names: Sequence[Sequence[str]]) -> str:
 
 
 def name_words(text: Column, given_names: Sequence[Sequence[str]]) -> Column:
-    """Each ``word`` of a name in the text, in lower case, with ``spelling``, ``role`` and ``is_sure``.
+    """Each ``word`` of a name, in lower case, with its ``spelling``, ``role`` and ``is_sure``.
 
     The last word of a name is the family name, or the first if a comma follows it. The others are
     given names, of the title's gender if it has one. A word is sure if it follows a title or is on
@@ -108,6 +108,7 @@ def plain_words(documents: DataFrame, candidates: DataFrame) -> DataFrame:
     spelling = F.explode(F.regexp_extract_all("text", F.lit(_FREE_WORD), 0)).alias("spelling")
     spelled = documents.select(spelling).withColumn("word", F.lower("spelling"))
     vote = F.when(F.col("spelling") == F.col("word"), 1).otherwise(-1)
-    possible = Sieve.sized_for(candidates, min(count, DEFAULT_FILTER_KEYS)).possible(spelled, ["word"])
+    sieve = Sieve.sized_for(candidates, min(count, DEFAULT_FILTER_KEYS))
+    possible = sieve.possible(spelled, ["word"])
     votes = possible.groupBy("word").agg(F.sum(vote).alias("votes"))
     return candidates.join(votes.where(F.col("votes") > 0), "word", "left_semi")

@@ -112,8 +112,8 @@ def find_secrets(
     Spans are sorted by start, then by kind in the order of ``KINDS``. Every match of a pattern is
     listed, also where kinds overlap. The tagger's spans have the kind ``tagged``, and are left out
     where matches already cover them. ``file_name`` may tell the tagger each document's path. A null
-    or empty text has no secrets. A long text takes about 100 times its size in memory, and about the
-    same time per byte whether or not it has line breaks.
+    or empty text has no secrets. A long text takes about 100 times its size in memory, and about
+    the same time per byte whether or not it has line breaks.
     """
     spark_type = DataType.fromDDL("array<struct<kind: string, start: long, end: long>>")
     arrow_type = to_arrow_type(spark_type)

@@ -69,7 +69,8 @@ class ChainModel:
         lengths = np.diff(starts, append=len(best))
         opens_block = (np.arange(len(best)) - starts.repeat(lengths)) % block == 0
         if (long := (lengths > block).repeat(lengths)).any():
-            best[long] = _with_borders_settled(best[long], moves, opens_chain[long], opens_block[long])
+            openings = opens_chain[long], opens_block[long]
+            best[long] = _with_borders_settled(best[long], moves, *openings)
         steps = _later_tokens(opens_block)
         tags = _forward(best, moves, steps).argmax(axis=1)
         for at in reversed(steps):

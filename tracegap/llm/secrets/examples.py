@@ -19,7 +19,8 @@ _SEPARATORS = """    ""''=:,;()[]<>"""
 _PREFIXES = """ghp_ gho_ github_pat_ glpat- sk- sk_live_ rk_live_ AIza hf_ npm_ pypi- SG.
     ya29.""".split()
 
-_PASSWORD_NAMES = "password password passwd pwd pass passphrase passwort mot_de_passe contraseña".split()
+_PASSWORD_NAMES = """password password passwd pwd pass passphrase passwort mot_de_passe
+    contraseña""".split()
 _KEY_NAMES = """secret client_secret secret_key token auth_token access_token api_key apikey
     access_key private_key credential auth key""".split()
 _SECRET_NAMES = _PASSWORD_NAMES + _KEY_NAMES
@@ -78,7 +79,8 @@ def planted_examples(
         passage = passages[number % len(passages)] if passages else Example(b"")
         before, after = _halves(passage, random)
         name = random.choice([None, None, "notes.md"])
-        planted = _joined([before, _phrase(random), after], random.choice([b" ", b" ", b"\n"]), name)
+        parts = [before, _phrase(random), after]
+        planted = _joined(parts, random.choice([b" ", b" ", b"\n"]), name)
         examples.append(replace(planted, code_share=passage.code_share))
     return examples
 
@@ -122,7 +124,8 @@ def _phrase(random: Random) -> Example:
         weights=[5, 3, 3, 3, 5, 3, 2, 2, 3, 4, 1, 1, 0.7, 1],
     )[0]
     name = random.choice(["", "", "", "db_", "app.", "x-"]) + random.choice(names)
-    setting = random.choice(settings).format(name=random.choice([name, name, name.upper(), name.title()]))
+    spellings = [name, name, name.upper(), name.title()]
+    setting = random.choice(settings).format(name=random.choice(spellings))
     before, _, after = setting.encode().partition(b"\0")
     text = before + value(random).encode()
     return Example(text + after, [(len(before), len(text))] if is_secret else [])

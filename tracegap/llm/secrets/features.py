@@ -127,7 +127,8 @@ class Tokens:
         # A cue may also end a name in camel case, as in setPassword.
         is_cue = np.array([False, False, *[spelling in CUES for spelling in vocabulary]])[word]
         in_camel_case = np.flatnonzero(switches > 1)
-        is_cue[in_camel_case] = pc.match_substring_regex(spellings.take(in_camel_case), _ENDS_IN_CUE)
+        names = spellings.take(in_camel_case)
+        is_cue[in_camel_case] = pc.match_substring_regex(names, _ENDS_IN_CUE)
         proper_cue = np.pad(is_cue[proper], 3)
         after_cue = np.logical_or.reduce([proper_cue[place] for place in places[:3]])[field]
         outline, size = field_shape % _OUTLINES, field_shape % _SIZES

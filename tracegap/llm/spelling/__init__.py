@@ -46,7 +46,7 @@ def spelled_words(documents: DataFrame) -> DataFrame:
 
 
 def count_words(words: DataFrame, *, min_length: int = 6, min_count: int = 5) -> DataFrame:
-    """The vocabulary: each ``word`` that is long and frequent enough, with its occurrences ``n``."""
+    """The vocabulary: each ``word`` that is long and frequent enough, with its count ``n``."""
     long_enough = words.where(F.length("word") >= min_length)
     return long_enough.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
@@ -157,7 +157,8 @@ def _accepted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         acceptor = Acceptor()
         initials = [acceptor.add(words[a:b]) for a, b in pairwise([*firsts, len(words)])]
         composition, found = OneEditComposition(acceptor), []
-        for initial, first, before, size, after in zip(initials, firsts, *keys[1:, firsts].tolist()):
+        shapes = keys[1:, firsts].T.tolist()
+        for initial, first, (before, size, after) in zip(initials, firsts, shapes):
             found += [
                 (first + left, first + right)
                 for left, right, at in composition.pairs(initial)
