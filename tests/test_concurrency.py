@@ -25,7 +25,7 @@ def land(spark, tmp_path):
     """Ingest some rounds. A download's id is its round plus ``revision``."""
 
     def run(writer, *rounds, revision=0, **options):
-        downloads = [download(number + revision, revision, round_number=number) for number in rounds]
+        downloads = [download(n + revision, revision, round_number=n) for n in rounds]
         own = RawArchive(spark, str(tmp_path), writer)
         ingest.ingest(one_lap_each(spark, downloads), own, **options)
 
@@ -55,7 +55,8 @@ def test_writers_who_commit_at_one_instant_lose_no_entry(spark, tmp_path, monkey
         open_log().update(entry)
 
     side_by_side(spark, [partial(write, key) for key in range(5)])
-    assert values_of(open_log().read(), "key") == values_of(open_log().read(), "seen") == [*range(5)]
+    entries = open_log().read()
+    assert values_of(entries, "key") == values_of(entries, "seen") == [*range(5)]
     assert [path.name for path in sorted(tmp_path.iterdir()) if path.is_dir()] == [
         f"version={number}" for number in range(1, 6)
     ]

@@ -98,7 +98,8 @@ def test_a_thousand_sessions_are_emptied_in_as_few_jobs_as_ten(spark, tmp_path):
             folder.mkdir(parents=True)
             pq.write_table(pa.table({"driver_code": [f"D{number}"]}), folder / "part-0.parquet")
         stored = SessionTable(spark, str(root), schemas.LAPS)
-        jobs = jobs_of(spark, lambda: stored.replace(rounds(spark, count), table(spark, "laps", [])))
+        sessions, nothing = rounds(spark, count), table(spark, "laps", [])
+        jobs = jobs_of(spark, lambda: stored.replace(sessions, nothing))
         assert pq.read_table(root)["driver_code"].to_pylist() == [f"D{count}"]
         return jobs
 

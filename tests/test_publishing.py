@@ -58,7 +58,8 @@ def stop_after(patch, writes):
         return guarded
 
     patch.setattr(commits, "side_by_side", lambda _, actions: [action() for action in actions])
-    for owner, name in ((DataFrameWriter, "parquet"), (task_files, "for_each_path"), (files, "mark")):
+    writers = {DataFrameWriter: "parquet", task_files: "for_each_path", files: "mark"}
+    for owner, name in writers.items():
         patch.setattr(owner, name, counted(getattr(owner, name)))
 
 
@@ -79,7 +80,8 @@ def test_after_a_stop_at_any_write_readers_get_one_whole_build(spark, tmp_path,
 
     builds = [[(1, "A"), (2, "A"), (9, "Z")], [(1, "B"), (3, "B"), (9, "Z")]]
     sessions = fact(spark, (1, ""), (2, ""), (3, "")) if is_refresh else None
-    Marts(spark, str(tmp_path)).commit(gaps=fact(spark, *builds[0]), drivers=fact(spark, *builds[0]))
+    first = fact(spark, *builds[0])
+    Marts(spark, str(tmp_path)).commit(gaps=first, drivers=first)
     outcomes, writes = [], 0
     while "whole" not in outcomes:
         old, new = builds
@@ -127,7 +129,9 @@ def test_a_reader_learns_of_a_commit_that_came_in_between(spark, marts, tmp_path
 
 
 @pytest.mark.parametrize("named_folders", [1000, 1])
-def test_a_report_opens_only_its_drivers_sessions(spark, marts, tmp_path, monkeypatch, named_folders):
+def test_a_report_opens_only_its_drivers_sessions(
+    spark, marts, tmp_path, monkeypatch, named_folders
+):
     monkeypatch.setattr(session_table, "MAX_NAMED_FOLDERS", named_folders)
     sprint = fact(spark, (1, "B")).withColumn("session_name", F.lit("SQ"))
     marts.commit(gaps=fact(spark, (1, "A"), (1, "B"), (2, "B"), (3, "A"), (4, "B")).union(sprint))
@@ -151,7 +155,7 @@ def test_gaps_that_were_stored_without_an_index_get_one(spark, marts):
 def test_a_departed_driver_costs_one_sessions_rewrite(spark, marts, tmp_path):
     def on_disk():
         found = (tmp_path / "csv").rglob("*.csv")
-        return {str(p.relative_to(tmp_path / "csv")): (p.read_text(), p.stat().st_ino) for p in found}
+        return {"/".join(file.parts[-4:]): (file.read_text(), file.stat().st_ino) for file in found}
 
     folder = GapCsvFolder(spark, str(tmp_path / "csv"))
     marts.commit(gaps=fact(spark, (1, "A"), (1, "B"), (2, "A"), (3, "A")))
@@ -206,7 +210,8 @@ def test_refreshed_reports_are_those_of_the_refreshed_fact(spark, realistic_dir)
 
     session = ["season", "round_number", "session_name"]
     before, after = reports_of("segment_gaps"), reports_of("refresh_gap_mart")
-    landed = set(zip(*stated(realistic_dir, "current_downloads").select(session).to_pydict().values()))
+    downloads = stated(realistic_dir, "current_downloads").select(session)
+    landed = set(zip(*downloads.to_pydict().values()))
     fates = {(True, True): "replaced", (True, False): "withdrawn", (False, True): "added"}
     found = {tuple(row[:4]): row for row in refresh_reports(spark, realistic_dir).collect()}
     assert set(found) == {*before, *after}

@@ -54,14 +54,15 @@ def samples_by_lap(laps: DataFrame, samples: DataFrame) -> DataFrame:
     says of itself is kept as ``stated_lap_number`` and ``stated_time_us``.
     """
     start, duration = _microseconds(F.min("lap_start_date")), F.min("lap_time_us")
-    beyond_all = F.when(duration > 0, F.lit(2**63 - 1))
+    end = F.coalesce(F.try_add(start, duration), F.when(duration > 0, F.lit(2**63 - 1)))
     spans = (
         complete_rows(laps, ["lap_number"])
         .groupBy(*_CAR, "lap_number")
-        .agg(start.alias("began"), F.coalesce(F.try_add(start, duration), beyond_all).alias("ended"))
+        .agg(start.alias("began"), end.alias("ended"))
     )
     stated = {name: f"stated_{name}" for name in ("lap_number", "time_us")}
-    clocked = samples.withColumnsRenamed(stated).withColumn("at", _microseconds(F.col("sampled_at")))
+    instant = _microseconds(F.col("sampled_at"))
+    clocked = samples.withColumnsRenamed(stated).withColumn("at", instant)
     bounds = {"at": "at", "start": "began", "end": "ended"}
     return (
         interval_join(clocked, spans, _CAR, **bounds, cell=_USUAL_LAP_MICROSECONDS, how="left")

@@ -65,7 +65,7 @@ def refresh_marts_ungated(
 def check_marts(marts: Marts) -> DataFrame:
     """The stored fact rows whose driver the stored dimension lacks.
 
-    Builds and refreshes commit both together. A job that keeps only the fact current may leave some.
+    Builds and refreshes commit both together. A job that changes only the fact may leave some.
     """
     return quality.check_fact_drivers(marts.gaps.read(), marts.drivers.read())
 
@@ -89,7 +89,11 @@ def _publish(checked: CheckedSessions, report: DataFrame, marts: Marts) -> None:
 
 
 def _tables(checked: CheckedSessions) -> dict[str, DataFrame]:
-    return {"gaps": checked.fact, "drivers": checked.dimension, "test_results": checked.test_results}
+    return {
+        "gaps": checked.fact,
+        "drivers": checked.dimension,
+        "test_results": checked.test_results,
+    }
 
 
 def _refresh(archive: RawArchive, sessions: DataFrame, marts: Marts, **options: bool) -> DataFrame:

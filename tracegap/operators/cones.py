@@ -9,14 +9,16 @@ import numpy as np
 
 # The cone of a point: its number in the series, the links that lead to it, and the slopes left.
 CONE = np.dtype(
-    [("point", "<i8"), ("depth", "<i8"), ("x", "<f8"), ("y", "<f8"), ("low", "<f8"), ("high", "<f8")]
+    [("point", "<i8"), ("depth", "<i8"), *[(name, "<f8") for name in ("x", "y", "low", "high")]]
 )
 
 # Cones are held against points in tiles of at most this shape.
 _TILE_CONES, _TILE_POINTS = 4096, 64
 
 
-def fewest_points(x: np.ndarray, y: np.ndarray, lengths: np.ndarray, tolerance: float) -> np.ndarray:
+def fewest_points(
+    x: np.ndarray, y: np.ndarray, lengths: np.ndarray, tolerance: float
+) -> np.ndarray:
     """Which points to keep, for many short series that lie end to end in ``x`` and ``y``."""
     lasts = lengths.cumsum() - 1
     last_of, frontier = np.repeat(lasts, lengths), lasts - lengths + 1
@@ -110,14 +112,16 @@ class BlockSearch:
                 at += _TILE_POINTS
         return np.sort(np.concatenate(reached))
 
-    def _through_tile(self, cones: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    def _through_tile(self, cones: np.ndarray, start: int, end: int) -> tuple[np.ndarray, ...]:
         """The cones that stay open past a few points, and which cone links to which of those."""
         run = self._x[start:end] - cones["x"][:, None]
         rise = self._y[start:end] - cones["y"][:, None]
         run[run <= 0] = np.nan
-        low = np.fmax.accumulate(np.fmax((rise - self._tolerance) / run, cones["low"][:, None]), 1)
-        high = np.fmin.accumulate(np.fmin((rise + self._tolerance) / run, cones["high"][:, None]), 1)
-        return _still_open(cones, low[:, -1], high[:, -1]), (low <= rise / run) & (rise / run <= high)
+        lows, highs = (rise - self._tolerance) / run, (rise + self._tolerance) / run
+        low = np.fmax.accumulate(np.fmax(lows, cones["low"][:, None]), axis=1)
+        high = np.fmin.accumulate(np.fmin(highs, cones["high"][:, None]), axis=1)
+        slope = rise / run
+        return _still_open(cones, low[:, -1], high[:, -1]), (low <= slope) & (slope <= high)
 
     def _narrowed(self, cones: np.ndarray, start: int, end: int) -> np.ndarray:
         """The cones that stay open past a range of points. Each meets those after its own."""

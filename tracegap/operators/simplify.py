@@ -48,11 +48,9 @@ def simplify_series(
     if series.long is not None:
         numbered = series.running(_number=running.row_number(), series_points=running.series_size())
         block = F.floor((F.col("_number") - 1) / block_points).alias("block")
-        blocks = materialize(
-            numbered.long.groupBy(F.struct(*series.keys).alias("series"), block, "series_points").agg(
-                in_order.alias("points")
-            )
-        )
+        key = F.struct(*series.keys).alias("series")
+        grouped = numbered.long.groupBy(key, block, "series_points")
+        blocks = materialize(grouped.agg(in_order.alias("points")))
         chosen = _chains(_search_blocks(blocks, block_points, tolerance), block_points)
         kept = kept.union(blocks.join(chosen, _BLOCK).select("series.*", *kept.columns[-3:]))
     chosen_points = F.transform("kept", lambda place: F.col("points")[place])

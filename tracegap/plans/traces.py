@@ -34,7 +34,7 @@ def trace_samples(samples: DataFrame) -> DataFrame:
 
 
 def best_lap_samples(laps: DataFrame, samples: DataFrame) -> DataFrame:
-    """The trace of each driver's fastest lap, unsorted. The other laps' samples are not shuffled."""
+    """The trace of each driver's fastest lap, unsorted. Other laps' samples are not shuffled."""
     best = timing.best_times(laps).select(*LAP)
     return join_to_few(trace_samples(samples), best, LAP, "left_semi")
 

@@ -76,7 +76,8 @@ def _rename_unless_taken(spark: SparkSession, source: str, target: str) -> bool:
         else:
             hadoop = spark._jvm.org.apache.hadoop.fs
             context = hadoop.FileContext.getFileContext(new.toUri(), system.getConf())
-            context.rename(old, new, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+            no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+            context.rename(old, new, no_options)
     except OSError as error:
         if error.errno not in (errno.EEXIST, errno.ENOTEMPTY):
             raise

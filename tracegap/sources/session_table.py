@@ -68,7 +68,8 @@ def session_in(path: str) -> list[Column]:
     season, number, name = (F.regexp_extract(path, f"{part}=([^/]*)", 1) for part in FOLDERS)
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     text = F.when(name == EMPTY_IN_FOLDERS, "").otherwise(decoded)
-    return [c.alias(key) for c, key in zip((season.cast("int"), number.cast("long"), text), SESSION)]
+    values = season.cast("int"), number.cast("long"), text
+    return [value.alias(key) for value, key in zip(values, SESSION)]
 
 
 class SessionTable:
@@ -190,8 +191,6 @@ def _folders_of(rows: DataFrame) -> DataFrame:
 
 def _overwrite_without_rows(system: FileSystem, folder: str) -> None:
     for entry in entries(system, folder, "*.parquet"):
-        footer = pq.read_metadata(entry.path, filesystem=system)
-        if footer.num_rows:
-            content = pa.BufferOutputStream()
-            pq.write_table(footer.schema.to_arrow_schema().empty_table(), content)
-            write_file(system, entry.path, content.getvalue().to_pybytes())
+        content = pa.BufferOutputStream()
+        pq.write_table(pq.read_schema(entry.path, filesystem=system).empty_table(), content)
+        write_file(system, entry.path, content.getvalue().to_pybytes())

@@ -81,7 +81,7 @@ def entries(system: FileSystem, folder: str, pattern: str = "*") -> list[FileInf
 
 @contextmanager
 def replacing(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """A file that takes this path once it is whole. A task that is lost or runs twice does no harm."""
+    """A file that takes this path once it is whole, so a lost or repeated task does no harm."""
     unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.open"
     with system.open_output_stream(unfinished) as file:
         yield file
