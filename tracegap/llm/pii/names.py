@@ -46,7 +46,8 @@ FAMILY_NAMES = """Ali Brown Chen Clark Davis Dubois Fischer Garcia García Gupta
     Kim Kumar Lee Lewis Li Liu Martin Meyer Miller Moore Müller Murphy Nguyen Patel Rossi Santos
     Sato Schmidt Schneider Sharma Silva Singh Smith Suzuki Tanaka Taylor Wang Weber Williams
     Zhang""".split()
-FAMILY_ENDINGS = "son sen dóttir ski ska sky ov ova enko escu ez mann poulos ов ова ев ева".split()
+FAMILY_ENDINGS = """son sen dóttir ski ska sky ov ova enko escu ndez guez chez quez mann poulos ов
+    ова ев ева""".split()
 
 # Words that are capitalised at the start of a sentence or in dates, and are no names.
 PLAIN_WORDS = """the this that these those an and or but if when while as at for from in into of on
