@@ -13,7 +13,7 @@ from tracegap.jobs import report, transform
 from tracegap.operators.columns import conform_columns
 from tracegap.queries.marts import refresh_reports
 from tracegap.sources import commits, files, schemas, session_table, task_files
-from tracegap.sources.commits import ChangedWhileReadError
+from tracegap.sources.commits import CommitConflictError
 from tracegap.sources.gap_csv import GapCsvFolder
 from tracegap.sources.marts import Marts, gap_table
 from tracegap.sources.session_table import one_session
@@ -123,11 +123,22 @@ def test_a_stopped_build_shows_its_test_results_only_with_its_marts(spark, marts
 
 
 def test_a_reader_learns_of_a_commit_that_came_in_between(spark, marts, tmp_path):
-    with pytest.raises(ChangedWhileReadError), marts.unchanged():
+    with pytest.raises(CommitConflictError), marts.unchanged():
         marts.commit(gaps=fact(spark, (1, "A")))
     assert not files_under(tmp_path / "marts/commits")
 
 
+def test_a_writer_that_is_overtaken_changes_nothing(spark, marts, tmp_path, monkeypatch):
+    def be_overtaken(_):
+        Marts(spark, str(tmp_path / "marts")).commit(gaps=fact(spark, (1, "B")))
+        return {}
+
+    monkeypatch.setattr(marts, "derive", be_overtaken)
+    with pytest.raises(CommitConflictError):
+        marts.commit(gaps=fact(spark, (1, "A")))
+    assert entrants(marts.gaps.read()) == [(1, "B")] and not files_under(tmp_path / "marts/commits")
+
+
 @pytest.mark.parametrize("named_folders", [1000, 1])
 def test_a_report_opens_only_its_drivers_sessions(
     spark, marts, tmp_path, monkeypatch, named_folders

@@ -18,7 +18,7 @@ from tracegap.queries.catalog import all_queries
 from tracegap.session import session_builder
 from tracegap.sources.archive import LandingConflictError, RawArchive
 from tracegap.sources.bucketed import store_by_lap
-from tracegap.sources.commits import ChangedWhileReadError
+from tracegap.sources.commits import CommitConflictError
 from tracegap.sources.gap_csv import GapCsvFolder
 from tracegap.sources.marts import Marts
 from tracegap.sources.provider_folders import files_in_folders
@@ -298,7 +298,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         with temporary_steps(spark):
             args.run(spark, args)
     except (
-        ChangedWhileReadError,
+        CommitConflictError,
         LandingConflictError,
         MartsDisagreeError,
         NothingFoundError,

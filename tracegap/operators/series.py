@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tracegap.functions.windows import ascending, ordered_window
 from tracegap.operators.running import ROW, Running
 from tracegap.operators.sieve import sift
-from tracegap.operators.skew import join_by_group
+from tracegap.operators.skew import fits_broadcast, join_by_group
 from tracegap.sources.scratch import Step, materialize
 
 # The Spark setting for the most rows that one window may hold, and its default.
@@ -93,9 +93,12 @@ class Series:
     def only(self, wanted: DataFrame) -> "Series":
         """Keep the series whose keys are in ``wanted``, and spare the others the shuffle.
 
-        Pass ``wanted`` materialized, so that its size is known.
+        Pass ``wanted`` materialized, so that its size is known. If it is too large to broadcast,
+        a filter of its own size goes ahead of the exact join.
         """
         keys = wanted.select(*self.keys)
+        if fits_broadcast(keys):
+            return self.join(F.broadcast(keys), "left_semi")
         return self._step(lambda rows: sift(rows, keys)).join(keys, "left_semi")
 
     def join(self, per_series: DataFrame, how: str = "inner") -> "Series":

@@ -40,19 +40,18 @@ def join_to_few(
     ``wanted`` is computed and stored now, so that its size is known before the plan is made.
     """
     wanted = materialize(wanted)
+    if fits_broadcast(wanted):
+        return join_by_group(rows, F.broadcast(wanted), keys, how)
     return join_by_group(sift(rows, wanted.select(*keys)), wanted, keys, how)
 
 
 def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Thin out ``rows`` ahead of an exact join to ``keys``, on all the columns that those have.
 
-    Pass ``keys`` materialized. Keys that Spark will broadcast anyway need no filter. More keys than
-    one filter may hold are cut into ranges. Each range then has a filter and a scan of its own, one
-    after the other. The range reaches that scan, so a table that is stored roughly in key order is
-    still read only about once.
+    Pass ``keys`` materialized. More keys than one filter may hold are cut into ranges. Each range
+    then has a filter and a scan of its own, one after the other. The range reaches that scan, so a
+    table that is stored roughly in key order is still read only about once.
     """
-    if fits_broadcast(keys):
-        return rows
     count = keys.count()
     most = int(keys.sparkSession.conf.get(FILTER_KEYS_SETTING, str(DEFAULT_FILTER_KEYS)))
     if count <= most:

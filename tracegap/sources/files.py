@@ -82,7 +82,9 @@ def _rename_unless_taken(spark: SparkSession, source: str, target: str) -> bool:
         if error.errno not in (errno.EEXIST, errno.ENOTEMPTY):
             raise
         return False
-    except Py4JJavaError:
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "UnsupportedFileSystemException":
+            return not system.exists(new) and system.rename(old, new)
         if not (system.exists(old) and system.exists(new)):
             raise
         return False
