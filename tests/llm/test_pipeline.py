@@ -90,7 +90,7 @@ def test_bare_texts_become_shards_in_slot_order_with_three_copies_at_most(
 ):
     def counted(rows, materialize=frames.materialize):
         stored = materialize(rows)
-        if "text" in rows.columns:
+        if ("text", "string") in rows.dtypes:
             copies.append(stored.inputFiles()[0])
             assert sum(files.exists(spark, path) for path in copies) <= 3
         return stored
