@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import table, with_extra_columns
 from tracegap.llm.negatives import cover_tree, mine_hard_negatives
-from tracegap.llm.negatives.cover_tree import Search, Windows, build_tree
+from tracegap.llm.negatives.cover_tree import Leaders, Search, Windows, build_tree
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -84,6 +84,25 @@ def test_mining_equals_brute_force_with_many_ties_and_a_common_vector(any_spark,
     assert mined(table(any_spark, EMBEDDINGS, rows), 20, **options) == expected
 
 
+def test_a_later_tie_displaces_a_leader_only_with_a_smaller_id():
+    leaders = Leaders(windows=2, count=2)
+    for points in ([4, 7], [9, -3]):
+        leaders.offer(np.array([0, 0]), np.array(points), np.array([-5, -5]))
+    assert [part.tolist() for part in leaders.results()] == [[0, 0], [-3, 4], [-5, -5]]
+
+
+def test_one_task_searches_many_trees_without_shuffling_them(spark, stored_plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    random = np.random.default_rng(3)
+    vectors = random.integers(-2, 3, (400, 3)) / 256
+    rows = [(n - 200, vector.tolist(), n % 3) for n, vector in enumerate(vectors)]
+    found = mined(table(session, EMBEDDINGS, rows), 25, tree_rows=20, block_anchors=8)
+    assert found == brute_force(rows, 25) != []
+    below_search = [part for plan in stored_plans if (part := plan.partition("MapInArrow")[2])]
+    assert len(below_search) == 4 and not any("Exchange" in plan for plan in below_search)
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 1.0], 1), (1, [1.0, 0.9], 1), (2, [1.0, 0.8], 2), (3, [1.7], 2)]
     usable += [(4, [], 1), (5, [0.0, 0.0], 2), (6, [-1.0, -1.0, 5.0], 1), (7, [1e6, 0.0], 3)]

@@ -3,8 +3,13 @@
 Vectors are rounded down to whole numbers, so scores are exact and the same on every machine. All
 rows are dealt into blocks by a hash of their id, which neither a common label nor a common vector
 can overload, and each block gets a cover tree (see ``cover_tree``). The trees are stored once and
-searched twice by blocks of anchors: for the positives, and then for the negatives in the window of
-scores that each positive allows. Spark merges the few best that each tree reports.
+searched twice: for the positives, and then for the negatives in the window of scores that each
+positive allows.
+
+The trees are never shuffled. They are scanned once for each block of anchors, which the tasks read
+from the shared folder. What a task has found in one tree raises the bar in its next, and it reports
+only the few best of all its trees. Spark merges and stores those before the next block begins, so
+neither a task's time and memory nor the shuffle files grow with the number of anchors.
 
 The search is exact. How much of a tree it skips depends on the data: most of it where vectors lie
 in clusters or near a surface of few dimensions, and next to nothing where they are uniform noise.
@@ -17,15 +22,21 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegap.llm.frames import store
-from tracegap.llm.negatives.cover_tree import CoverTree, Search, Windows, build_tree
+from tracegap.llm.negatives.cover_tree import CoverTree, Leaders, Search, Windows, build_tree
+from tracegap.operators.columns import union_all
 from tracegap.operators.ranking import first_per_group
+from tracegap.sources.files import remove_own
+from tracegap.sources.scratch import new_folder
+from tracegap.sources.task_files import entries, task_uri
 
 TREE_ROWS = 8192
-BLOCK_ANCHORS = 4096
+BLOCK_ANCHORS = 16_384
 # A descent takes this many windows at a time, which bounds its matrices.
 DESCENT_WINDOWS = 512
 
@@ -67,14 +78,14 @@ def mine_hard_negatives(
     n_trees, n_blocks = max(ceil(n_rows / tree_rows), 1), max(ceil(n_anchors / block_anchors), 1)
     dealt = rows.select(_share("vec_id", n_trees).alias("tree"), "vec_id", "label", "vector")
     trees = store(dealt.groupBy("tree").applyInArrow(_plant, _TREE))
-    search = partial(_search, trees, n_trees, n_blocks)
+    search = partial(_search, trees, n_blocks)
     anchors = rows.where("is_anchor").select(F.col("vec_id").alias("anchor_id"), "label", "vector")
 
     anything = _window(F.lit(0), F.lit(0), F.lit(-_LONGEST), F.lit(_LONGEST))
     found = search(anchors.withColumn("windows", F.array(anything)), positives, same_label=True)
     low, high = (F.col("score").cast("decimal(20)") * part / 100 for part in percent_of_positive)
     near_it = _window(F.col("vec_id"), F.col("score"), F.ceil(low), F.floor(high))
-    windows = store(found.groupBy("anchor_id").agg(F.collect_list(near_it).alias("windows")))
+    windows = found.groupBy("anchor_id").agg(F.collect_list(near_it).alias("windows"))
     return search(anchors.join(windows, "anchor_id"), negatives, same_label=False).select(
         "anchor_id",
         "positive_id",
@@ -112,32 +123,24 @@ def _window(positive: Column, score: Column, low: Column, high: Column) -> Colum
 
 
 def _search(
-    trees: DataFrame,
-    n_trees: int,
-    n_blocks: int,
-    anchors: DataFrame,
-    count: int,
-    *,
-    same_label: bool,
+    trees: DataFrame, n_blocks: int, anchors: DataFrame, count: int, *, same_label: bool
 ) -> DataFrame:
     """The ``count`` best rows for each of the anchors' ``windows``, with their ``rank``."""
-    blocks = anchors.groupBy(_share("anchor_id", n_blocks).alias("block")).agg(
-        F.collect_list(F.struct("anchor_id", "label", "vector", "windows")).alias("anchors")
-    )
+    spark = trees.sparkSession
+    folder = new_folder(spark, "anchors")
+    best_first = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
 
-    def for_each(side: DataFrame, name: str, number: int) -> DataFrame:
-        copies = side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(number - 1))))
-        return copies.repartition("tree", "block")
+    def best_for(block: int) -> DataFrame:
+        descend = partial(_descend, task_uri(spark, f"{folder}/block={block}"), count, same_label)
+        hits = trees.mapInArrow(descend, _HITS).withColumn("rank", F.row_number().over(best_first))
+        return store(hits.where(F.col("rank") <= count))
 
-    meetings = for_each(trees, "block", n_blocks).join(
-        for_each(blocks, "tree", n_trees).hint("merge"), ["tree", "block"]
-    )
-    best_first = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        meetings.mapInArrow(partial(_descend, count, same_label), _HITS)
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= count)
-    )
+    try:
+        blocks = anchors.withColumn("block", _share("anchor_id", n_blocks))
+        blocks.repartition("block").write.partitionBy("block").parquet(folder)
+        return union_all([best_for(block) for block in range(n_blocks)])
+    finally:
+        remove_own(spark, folder)
 
 
 def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
@@ -164,39 +167,68 @@ def _plant(rows: pa.Table) -> pa.Table:
 
 
 def _descend(
-    count: int, same_label: bool, batches: Iterator[pa.RecordBatch]
+    block_uri: str, count: int, same_label: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for meeting in (row for batch in batches for row in batch.to_struct_array()):
-        tree = CoverTree(*[meeting[name].values.to_numpy() for name in CoverTree._fields])
-        ids, labels = meeting["ids"].values, meeting["labels"].values.dictionary_encode()
-        shape = len(ids), meeting["width"].as_py()
-        points = np.frombuffer(meeting["points"].as_py(), "<i4").reshape(shape)
-        anchors = meeting["anchors"].values
-        step = max(DESCENT_WINDOWS * len(anchors) // len(anchors.field("windows").flatten()), 1)
-        for first in range(0, len(anchors), step):
-            some = anchors.slice(first, step)
-            asked = some.field("windows").flatten()
-            query = pc.list_parent_indices(some.field("windows")).to_numpy()
-            windows = Windows(
-                query,
-                asked.field("low").to_numpy(),
-                asked.field("high").to_numpy(),
-                _places(some.field("label"), labels.dictionary)[query],
-                np.full(len(query), same_label),
-                _places(some.field("anchor_id"), ids)[query],
-            )
-            queries = _matrix(some.field("vector"), shape[1])
-            search = Search(tree, points, labels.indices.to_numpy(), queries, windows, count)
-            window, point, score = search.run()
-            yield pa.record_batch(
-                {
-                    "anchor_id": some.field("anchor_id").take(query[window]),
-                    "positive_id": asked.field("positive_id").take(window),
-                    "positive_score": asked.field("positive_score").take(window),
-                    "vec_id": ids.take(point),
-                    "score": score,
-                }
-            )
+    parties = [_Party(anchors, count, same_label) for anchors in _read_block(block_uri)]
+    for stored in (row for batch in batches for row in batch.to_struct_array()):
+        tree = CoverTree(*[stored[name].values.to_numpy() for name in CoverTree._fields])
+        ids, labels = stored["ids"].values, stored["labels"].values.dictionary_encode()
+        shape = len(ids), stored["width"].as_py()
+        points = np.frombuffer(stored["points"].as_py(), "<i4").reshape(shape)
+        for party in parties:
+            party.search(tree, points, ids, labels)
+    for party in parties:
+        yield party.hits()
+
+
+def _read_block(uri: str) -> Iterator[pa.RecordBatch]:
+    """A block's anchors, in runs that have about ``DESCENT_WINDOWS`` windows."""
+    system, folder = FileSystem.from_uri(uri)
+    for entry in entries(system, folder, "*.parquet"):
+        with pq.ParquetFile(entry.path, filesystem=system) as file:
+            for anchors in file.iter_batches(use_threads=False):
+                step = max(DESCENT_WINDOWS * len(anchors) // len(anchors["windows"].flatten()), 1)
+                yield from (anchors.slice(first, step) for first in range(0, len(anchors), step))
+
+
+class _Party:
+    """Anchors that descend one tree after another together, and the best rows they have met."""
+
+    def __init__(self, anchors: pa.RecordBatch, count: int, same_label: bool) -> None:
+        self._anchors, self._count, self._same_label = anchors, count, same_label
+        self._asked = anchors["windows"].flatten()
+        self._query = pc.list_parent_indices(anchors["windows"]).to_numpy()
+        self._leaders = Leaders(len(self._query), count)
+
+    def search(
+        self, tree: CoverTree, points: np.ndarray, ids: pa.Array, labels: pa.DictionaryArray
+    ) -> None:
+        """Look in one more tree, only for rows that could displace those of the earlier ones."""
+        windows = Windows(
+            self._query,
+            np.maximum(self._asked.field("low").to_numpy(), self._leaders.bar),
+            self._asked.field("high").to_numpy(),
+            _places(self._anchors["label"], labels.dictionary)[self._query],
+            np.full(len(self._query), self._same_label),
+            _places(self._anchors["anchor_id"], ids)[self._query],
+        )
+        queries = _matrix(self._anchors["vector"], points.shape[1])
+        search = Search(tree, points, labels.indices.to_numpy(), queries, windows, self._count)
+        window, point, score = search.run()
+        self._leaders.offer(window, ids.to_numpy()[point], score)
+
+    def hits(self) -> pa.RecordBatch:
+        """The best rows of each window, over all trees searched."""
+        window, vec_id, score = self._leaders.results()
+        return pa.record_batch(
+            {
+                "anchor_id": self._anchors["anchor_id"].take(self._query[window]),
+                "positive_id": self._asked.field("positive_id").take(window),
+                "positive_score": self._asked.field("positive_score").take(window),
+                "vec_id": vec_id,
+                "score": score,
+            }
+        )
 
 
 def _places(values: pa.Array, among: pa.Array) -> np.ndarray:

@@ -70,6 +70,35 @@ def build_tree(points: np.ndarray, leaf_points: int = LEAF_POINTS) -> CoverTree:
     return CoverTree(order, *map(np.array, zip(*rows)))
 
 
+class Leaders:
+    """The ``count`` best points offered so far to each window. A tie goes to the smaller point."""
+
+    def __init__(self, windows: int, count: int) -> None:
+        self._count = count
+        self._scores = np.full((windows, count), _NOTHING)
+        self._points = np.zeros((windows, count), np.int64)
+
+    @property
+    def bar(self) -> np.ndarray:
+        """For each window, the score below which an offer is in vain."""
+        return self._scores[:, -1]
+
+    def offer(self, window: np.ndarray, point: np.ndarray, score: np.ndarray) -> None:
+        """Let points compete, each in its window."""
+        touched = np.unique(window)
+        window = np.concatenate((window, touched.repeat(self._count)))
+        point = np.concatenate((point, self._points[touched].ravel()))
+        score = np.concatenate((score, self._scores[touched].ravel()))
+        order = np.lexsort((point, ~score, window))
+        best = order[window[order].searchsorted(touched)[:, None] + np.arange(self._count)]
+        self._points[touched], self._scores[touched] = point[best], score[best]
+
+    def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The window, point and score of every leader, best first within a window."""
+        window, place = np.nonzero(self._scores > _NOTHING)
+        return window, self._points[window, place], self._scores[window, place]
+
+
 class Search:
     """One best-first descent for many windows at once.
 
@@ -86,13 +115,12 @@ class Search:
         windows: Windows,
         count: int,
     ) -> None:
-        self._tree, self._labels, self._windows, self._count = tree, labels, windows, count
+        self._tree, self._labels, self._windows = tree, labels, windows
         self._reach = _norms(queries) * _norms(points).max()
         # Floats multiply much faster, and hold whole numbers exactly up to 2^53.
         exact = np.float64 if self._reach.max() < 2.0**52 else np.int64
         self._points, self._queries = points.astype(exact), queries.astype(exact)
-        self._scores = np.full((len(windows.query), count), _NOTHING)
-        self._found = np.full((len(windows.query), count), -1)
+        self._leaders = Leaders(len(windows.query), count)
         self.verified = 0
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,17 +130,16 @@ class Search:
         self._visit(np.array([0]), everyone, queue)
         while queue:
             _, node, asking, upper = heapq.heappop(queue)
-            asking = asking[upper >= self._scores[asking, -1]]
+            asking = asking[upper >= self._leaders.bar[asking]]
             if len(asking):
                 self._visit(np.arange(tree.first_child[node], tree.end_child[node]), asking, queue)
-        window, place = np.nonzero(self._found >= 0)
-        return window, self._found[window, place], self._scores[window, place]
+        return self._leaders.results()
 
     def _visit(self, nodes: np.ndarray, asking: np.ndarray, queue: list[tuple]) -> None:
         """Bound sibling nodes, verify the leaves among them and queue the others."""
         tree, windows = self._tree, self._windows
         lower, upper = self._bounds(nodes, asking)
-        floor = np.maximum(windows.low[asking], self._scores[asking, -1])
+        floor = np.maximum(windows.low[asking], self._leaders.bar[asking])
         may_hold = (upper >= floor[:, None]) & (lower <= windows.high[asking, None])
         is_wanted, is_leaf = may_hold.any(axis=0), tree.first_child[nodes] == tree.end_child[nodes]
         if (leaves := is_wanted & is_leaf).any():
@@ -144,19 +171,10 @@ class Search:
         queries, of_window = np.unique(windows.query[asking], return_inverse=True)
         scores = (self._queries[queries] @ self._points[points].T).astype(np.int64)[of_window]
         low, high, label, same_label, own_point = (part[asking, None] for part in windows[1:])
-        is_open &= (scores >= np.maximum(low, self._scores[asking, -1:])) & (scores <= high)
+        is_open &= (scores >= np.maximum(low, self._leaders.bar[asking, None])) & (scores <= high)
         is_open &= ((self._labels[points] == label) == same_label) & (points != own_point)
         row, column = np.nonzero(is_open)
-        self._keep_best(asking[row], points[column], scores[row, column])
-
-    def _keep_best(self, window: np.ndarray, point: np.ndarray, score: np.ndarray) -> None:
-        touched = np.unique(window)
-        window = np.concatenate((window, touched.repeat(self._count)))
-        point = np.concatenate((point, self._found[touched].ravel()))
-        score = np.concatenate((score, self._scores[touched].ravel()))
-        order = np.lexsort((point, ~score, window))
-        best = order[window[order].searchsorted(touched)[:, None] + np.arange(self._count)]
-        self._found[touched], self._scores[touched] = point[best], score[best]
+        self._leaders.offer(asking[row], points[column], scores[row, column])
 
 
 def _norms(points: np.ndarray) -> np.ndarray:
