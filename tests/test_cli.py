@@ -4,8 +4,9 @@ import pytest
 
 from tests import worked_session as worked
 from tests.builders import arrow_table, download, feed_lap, feed_trace, ruling
-from tests.compare import files_under
+from tests.compare import files_under, values_of
 from tracegap.cli import main
+from tracegap.sources.marts import Marts
 
 
 @pytest.fixture
@@ -131,3 +132,25 @@ def test_the_archive_can_be_compacted_and_bucketed_and_the_feed_cut(run, spark,
     assert spark.table("archived_samples").count() == 10
     assert run("cut --data @data --into @cut") == 0
     assert "samples in laps: 0, set aside: 10" in capsys.readouterr().out
+
+
+def test_what_a_stopped_run_left_behind_is_found_and_caught_up(run, spark, tmp_path, capsys):
+    check, refresh = "check --marts @marts --raw @raw", "refresh --raw @raw --marts @marts"
+    assert run(refresh) == 1
+    assert run("ingest --data @data --raw @raw") == 0
+    assert run(check) == 1 and "run refresh" in capsys.readouterr().err
+    assert run("ingest --data @data --raw @raw --resume --refresh @marts") == 0
+    assert run(f"{check} --reports @csv") == 1 and "report --repair" in capsys.readouterr().err
+    assert run("report --marts @marts --reports @csv --repair") == 0
+    assert run("rulings --data @data --raw @raw") == 0
+    assert run(f"{refresh} --reports @csv") == run(refresh) == run(f"{check} --reports @csv") == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "reports added: 2",
+        "sessions ruled on: 1",
+        "reports withdrawn: 2",
+        "stale sessions: 1",
+        "stale sessions: 0",
+    ]
+    # With its fastest lap deleted, the session's gaps no longer match the stopwatch.
+    held_back = Marts(spark, str(tmp_path / "marts")).held_back.read().where("round_number = 1")
+    assert values_of(held_back, "status") == ["reconciliation_failed"]

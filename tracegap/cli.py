@@ -13,6 +13,7 @@ from tracegap.jobs import chain, compaction, ingest, report, rulings, takeover,
 from tracegap.jobs.lap_cutting import CutFeed
 from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
 from tracegap.plans import landing, reports, staging
+from tracegap.plans.sessions import inside_sessions
 from tracegap.queries import inputs
 from tracegap.queries.catalog import all_queries
 from tracegap.session import session_builder
@@ -20,6 +21,7 @@ from tracegap.sources.archive import LandingConflictError, RawArchive
 from tracegap.sources.bucketed import store_by_lap
 from tracegap.sources.commits import CommitConflictError
 from tracegap.sources.gap_csv import GapCsvFolder
+from tracegap.sources.leases import LeaseLostError
 from tracegap.sources.marts import Marts
 from tracegap.sources.provider_folders import files_in_folders
 from tracegap.sources.schemas import INPUT_TABLES
@@ -55,7 +57,7 @@ class NothingFoundError(LookupError):
 
 
 class MartsDisagreeError(RuntimeError):
-    """The stored marts do not fit together."""
+    """The stored marts do not fit each other, the archive or the reports."""
 
 
 def _present(rows: DataFrame, output: str | None) -> None:
@@ -77,6 +79,11 @@ def _chosen_session(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return one_session(spark, args.season, args.round, args.session)
 
 
+def _stale_sessions(archive: RawArchive, root: str) -> DataFrame:
+    marts = Marts(archive.spark, root)
+    return marts.consistently(lambda: materialize(transform.stale_sessions(archive, marts)))
+
+
 def _refresh_if_asked(archive: RawArchive, sessions: DataFrame, args: argparse.Namespace) -> None:
     if args.refresh:
         refresh = transform.refresh_marts_ungated if args.ungated else transform.refresh_marts
@@ -96,7 +103,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
             wanted = f"season {args.season}, round {args.round}, session {args.session}"
             raise NothingFoundError(f"no download has laps of {wanted}")
     landed = ingest.ingest(feed, archive, resume=args.resume, exclude_deleted=args.exclude_deleted)
-    _refresh_if_asked(archive, landed, args)
+    due = landed
+    if args.resume and args.refresh:
+        # The run that stopped may have landed sessions that it did not get to refresh.
+        stale = _stale_sessions(archive, args.refresh)
+        due = materialize(inside_sessions(stale, landing.current_downloads(feed)))
+    _refresh_if_asked(archive, due, args)
     print(f"sessions landed: {landed.count()}")
 
 
@@ -151,25 +163,46 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     archive, marts = RawArchive(spark, args.raw), Marts(spark, args.marts)
     if not archive.laps.exists():
         raise NothingFoundError(f"no laps under {args.raw}; the marts are left as they are")
+    options = {"exclude_deleted": args.exclude_deleted, "revisions": archive.revisions()}
     raw = archive.finished_laps(), archive.finished_telemetry()
     if args.ungated:
-        transform.build_marts_ungated(*raw, marts, exclude_deleted=args.exclude_deleted)
+        transform.build_marts_ungated(*raw, marts, **options)
         marts.quality_report.read().where(~F.col("passed")).show(SHOWN_ROWS, truncate=False)
     else:
-        statuses = transform.build_marts(*raw, marts, exclude_deleted=args.exclude_deleted)
+        statuses = transform.build_marts(*raw, marts, **options)
         statuses.groupBy("status", "failed_tests").count().show(SHOWN_ROWS, truncate=False)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recompute just the sessions that were landed or ruled on since the marts last saw them."""
+    archive = RawArchive(spark, args.raw)
+    if not archive.version():
+        raise NothingFoundError(f"no ledger under {args.raw}; the marts are left as they are")
+    stale = _stale_sessions(archive, args.refresh)
+    if count := stale.count():
+        _refresh_if_asked(archive, stale, args)
+    print(f"stale sessions: {count}")
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the stored gaps whose driver the stored dimension lacks, and fail if there are any."""
+    """Fail, and list why, unless the marts fit each other and any archive and reports given."""
+
+    def expect_none(found: DataFrame, complaint: str) -> None:
+        if not found.isEmpty():
+            _present(found, args.output)
+            raise MartsDisagreeError(complaint)
+
     marts = Marts(spark, args.marts)
     if not marts.is_settled():
         raise MartsDisagreeError("a commit is not yet in the tables' folders; wait, or run recover")
-    with marts.unchanged():
-        orphans = materialize(transform.check_marts(marts))
-    if not orphans.isEmpty():
-        _present(orphans, args.output)
-        raise MartsDisagreeError("the gap fact names drivers that the dimension lacks; build again")
+    orphans = marts.consistently(lambda: materialize(transform.check_marts(marts)))
+    expect_none(orphans, "the gap fact names drivers that the dimension lacks; build again")
+    if args.raw:
+        stale = _stale_sessions(RawArchive(spark, args.raw), args.marts)
+        expect_none(stale, "these sessions are newer in the archive; run refresh")
+    if args.reports:
+        faults = report.audit_reports(marts, GapCsvFolder(spark, args.reports))
+        expect_none(faults, "these reports differ from the gap fact; run report --repair")
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -183,7 +216,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.driver is None:
         if not marts.gaps.exists():
             raise NothingFoundError(f"no gaps under {args.marts}; the reports are left as they are")
-        _print_counts(report.export_reports(marts, folder, _chosen_session(spark, args)), "reports")
+        update = report.repair_reports if args.repair else report.export_reports
+        _print_counts(update(marts, folder, _chosen_session(spark, args)), "reports")
         return
     rows = report.driver_report(marts, args.driver)
     folder.write(rows)
@@ -246,7 +280,12 @@ def _parser() -> argparse.ArgumentParser:
     for options in (lands, rules):
         options.add_argument("--refresh", metavar="MARTS", help="recompute these sessions there")
         options.add_argument("--reports", help="with --refresh, update their CSV files there")
-    for options in (lands, rules, command("build", _build, "raw", "marts")):
+    refreshes = command("refresh", _refresh, "raw")
+    refreshes.add_argument(
+        "--marts", dest="refresh", metavar="MARTS", required=True, help=PATHS["marts"]
+    )
+    refreshes.add_argument("--reports", help="update those sessions' CSV files there")
+    for options in (lands, rules, refreshes, command("build", _build, "raw", "marts")):
         options.add_argument("--ungated", action="store_true", help="hold no session back")
         options.add_argument(
             "--exclude-deleted", action="store_true", help="never take a deleted lap as fastest"
@@ -254,8 +293,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("import", _import, "folders", "raw")
     inventory, check = command("inventory", _inventory, "raw"), command("check", _check, "marts")
+    check.add_argument("--raw", help="also look for sessions that are newer in this archive")
+    check.add_argument("--reports", help="also compare the CSV files there with the gap fact")
     reporting = command("report", _report, "marts", "reports")
-    reporting.add_argument("--driver", help="a driver code, in any case")
+    which = reporting.add_mutually_exclusive_group()
+    which.add_argument("--driver", help="a driver code, in any case")
+    which.add_argument("--repair", action="store_true", help="rewrite only the files that differ")
     compacts = command("compact", _compact, "raw")
     compacts.add_argument("--file-rows", type=int, default=FILE_ROWS, help="the most in one file")
     for options in (lands, reporting, compacts):
@@ -300,6 +343,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (
         CommitConflictError,
         LandingConflictError,
+        LeaseLostError,
         MartsDisagreeError,
         NothingFoundError,
         report.UnknownDriverError,

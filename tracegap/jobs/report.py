@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracegap.keys import ENTRANT
 from tracegap.plans import reports
 from tracegap.sources.gap_csv import GapCsvFolder
 from tracegap.sources.marts import Marts
@@ -34,7 +35,27 @@ def export_reports(
 
     No file of another session is read or written. Returns the ``path`` of each report that was
     touched, and its ``outcome``: added, replaced or withdrawn.
+
+    Exports take turns and read the fact in their turn, so the last one leaves the newest gaps.
     """
-    with marts.unchanged():
-        fact = marts.gaps.read(sessions)
-        return folder.replace_all(fact) if sessions is None else folder.replace(sessions, fact)
+    with folder.turn():
+        return folder.publish(_drafts(marts, folder, sessions))
+
+
+def audit_reports(
+    marts: Marts, folder: GapCsvFolder, sessions: DataFrame | None = None
+) -> DataFrame:
+    """The ``path`` and ``fault`` of each report that is not what the stored fact calls for."""
+    return folder.faulty(_drafts(marts, folder, sessions)).select(*ENTRANT, "path", "fault")
+
+
+def repair_reports(
+    marts: Marts, folder: GapCsvFolder, sessions: DataFrame | None = None
+) -> DataFrame:
+    """Like ``export_reports``, but rewrite only the files that ``audit_reports`` would list."""
+    with folder.turn():
+        return folder.publish(folder.faulty(_drafts(marts, folder, sessions)))
+
+
+def _drafts(marts: Marts, folder: GapCsvFolder, sessions: DataFrame | None) -> DataFrame:
+    return marts.consistently(lambda: folder.draft(marts.gaps.read(sessions), sessions))

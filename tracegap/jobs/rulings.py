@@ -30,5 +30,8 @@ def merge_rulings(rulings: DataFrame, archive: RawArchive) -> DataFrame:
     laps = inside_sessions(stored, sessions)
     archive.laps.write(materialize(apply_rulings(laps, decisions)))
     archive.unmatched_rulings.write(checked.where(F.col("matched").isNull()).drop("matched"))
-    archive.confirm_rewrite(sessions, since=version)
+    try:
+        archive.confirm_rewrite(sessions, since=version)
+    finally:
+        archive.revise(sessions)
     return sessions

@@ -2,6 +2,9 @@
 
 In every function, ``exclude_deleted`` leaves deleted laps out of the comparison altogether. Each
 build or refresh is one commit over all tables: wherever it stops, readers get all of it or none.
+
+The commit also records which revision of each raw session it was computed from. Comparing those
+with the archive's ledger finds the sessions that are behind, without reading any of their rows.
 """
 
 import logging
@@ -14,7 +17,9 @@ from tracegap.keys import SESSION
 from tracegap.plans import gaps, quality, staging, suite
 from tracegap.plans.comparison import as_pairs
 from tracegap.plans.sessions import inside_sessions, outside_sessions
+from tracegap.sources import files
 from tracegap.sources.archive import RawArchive
+from tracegap.sources.commits import Proposal
 from tracegap.sources.marts import Marts
 from tracegap.sources.scratch import materialize
 
@@ -22,27 +27,38 @@ log = logging.getLogger(__name__)
 
 
 def build_marts(
-    raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts, *, exclude_deleted: bool = False
+    raw_laps: DataFrame,
+    raw_telemetry: DataFrame,
+    marts: Marts,
+    *,
+    exclude_deleted: bool = False,
+    revisions: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild the marts from the sessions that pass all tests, and return every session's status.
 
-    The others are stored in ``marts.held_back`` with the tests that they failed.
+    The others are stored in ``marts.held_back`` with the tests that they failed. If the rows come
+    from an archive, pass its ``revisions`` as they were before the rows were read.
     """
     laps, samples = staging.stage_laps(raw_laps), staging.stage_samples(raw_telemetry)
     checked = run_gates(laps, samples, exclude_deleted=exclude_deleted)
-    _publish(checked, suite.total_results(checked.test_results), marts)
+    _publish(checked, suite.total_results(checked.test_results), marts, revisions)
     _expose_views(laps, checked)
     return checked.statuses
 
 
 def build_marts_ungated(
-    raw_laps: DataFrame, raw_telemetry: DataFrame, marts: Marts, *, exclude_deleted: bool = False
+    raw_laps: DataFrame,
+    raw_telemetry: DataFrame,
+    marts: Marts,
+    *,
+    exclude_deleted: bool = False,
+    revisions: DataFrame | None = None,
 ) -> None:
     """Rebuild the marts from all sessions, and store the count of each test's violations."""
     laps, samples = staging.stage_laps(raw_laps), staging.stage_samples(raw_telemetry)
     checked = run_gates(laps, samples, gated=False, exclude_deleted=exclude_deleted)
     report = suite.quality_report(laps, checked.comparison.census, checked.profiles, checked.fact)
-    _publish(checked, report, marts)
+    _publish(checked, report, marts, revisions)
 
 
 def refresh_marts(
@@ -51,6 +67,9 @@ def refresh_marts(
     """Take only the given sessions through the gates again. Others' files stay untouched.
 
     Sessions that are only half landed keep what was published for them, and are returned.
+
+    Refreshes may run side by side. A session that is landed anew during one is left out of its
+    commit and stays stale, so no mix of two landings is published, and no older over a newer.
     """
     return _refresh(archive, sessions, marts, gated=True, exclude_deleted=exclude_deleted)
 
@@ -62,6 +81,12 @@ def refresh_marts_ungated(
     return _refresh(archive, sessions, marts, gated=False, exclude_deleted=exclude_deleted)
 
 
+def stale_sessions(archive: RawArchive, marts: Marts) -> DataFrame:
+    """The finished sessions that were landed or ruled on since the marts last computed them."""
+    behind = archive.revisions().join(marts.built_from.read(), [*SESSION, "revision"], "left_anti")
+    return behind.select(*SESSION)
+
+
 def check_marts(marts: Marts) -> DataFrame:
     """The stored fact rows whose driver the stored dimension lacks.
 
@@ -84,8 +109,15 @@ def mart_totals(marts: Marts) -> DataFrame:
     return drivers.join(facts, SESSION, "full")
 
 
-def _publish(checked: CheckedSessions, report: DataFrame, marts: Marts) -> None:
-    marts.commit(**_tables(checked), held_back=checked.held_back, quality_report=report)
+def _publish(
+    checked: CheckedSessions, report: DataFrame, marts: Marts, revisions: DataFrame | None
+) -> None:
+    tables = {**_tables(checked), "quality_report": report}
+    if revisions is not None:
+        tables["built_from"] = revisions
+    elif marts.built_from.exists():
+        tables["built_from"] = files.no_rows(marts.spark, marts.built_from.schema)
+    marts.commit(**tables)
 
 
 def _tables(checked: CheckedSessions) -> dict[str, DataFrame]:
@@ -93,21 +125,31 @@ def _tables(checked: CheckedSessions) -> dict[str, DataFrame]:
         "gaps": checked.fact,
         "drivers": checked.dimension,
         "test_results": checked.test_results,
+        "held_back": checked.held_back,
     }
 
 
 def _refresh(archive: RawArchive, sessions: DataFrame, marts: Marts, **options: bool) -> DataFrame:
+    version = archive.version()
+    revisions = archive.revisions()
     unfinished = materialize(inside_sessions(archive.unfinished(), sessions))
     if skipped := unfinished.count():
         log.warning("%d sessions are only half landed and were not refreshed", skipped)
     sessions = materialize(outside_sessions(sessions.select(*SESSION).distinct(), unfinished))
     laps, telemetry = archive.laps.read(sessions), archive.telemetry.read(sessions)
     checked = run_gates(staging.stage_laps(laps), staging.stage_samples(telemetry), **options)
-
-    held_back = checked.held_back
-    if marts.held_back.exists():
-        held_back = outside_sessions(marts.held_back.read(), sessions).unionByName(held_back)
-    marts.commit(sessions, **_tables(checked), held_back=held_back)
+    computed = {**_tables(checked), "built_from": inside_sessions(revisions, sessions)}
+
+    def propose() -> Proposal:
+        overtaken = archive.changed_since(version)
+        current = outside_sessions(sessions, overtaken)
+        tables = {name: outside_sessions(rows, overtaken) for name, rows in computed.items()}
+        if marts.held_back.exists():
+            others = outside_sessions(marts.held_back.read(), current)
+            tables["held_back"] = others.unionByName(tables["held_back"])
+        return current, tables
+
+    marts.update(propose)
     return unfinished
 
 

@@ -46,8 +46,21 @@ def mark(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file anew, which on every file system gives it a new time of change."""
+    system, location = resolve(spark, path)
+    system.create(location, True).close()
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in milliseconds by its file system; None if there is none."""
+    system, location = resolve(spark, path)
+    found = system.globStatus(location)
+    return found[0].getModificationTime() if found else None
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this very run has made."""
+    """Remove a file or folder that this very run has made."""
     system, location = resolve(spark, path)
     system.delete(location, True)
 

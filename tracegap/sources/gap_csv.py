@@ -1,5 +1,7 @@
 """The gap fact as one CSV file per session and driver, for people without Spark."""
 
+from contextlib import AbstractContextManager
+
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +9,10 @@ from pyspark.sql.types import StructType
 
 from tracegap.functions.text import fixed_decimals
 from tracegap.keys import ENTRANT, SESSION
+from tracegap.operators.sieve import join_to_few
 from tracegap.operators.skew import join_by_group
 from tracegap.sources import files, session_table, task_files
+from tracegap.sources.leases import leased
 from tracegap.sources.schemas import INT, LONG, REAL, SESSION_FIELDS, TEXT, fields
 from tracegap.sources.scratch import materialize
 from tracegap.sources.task_files import write_file
@@ -31,6 +35,7 @@ MANIFEST = StructType(
 
 CURRENT, WITHDRAWN, UNFINISHED = "current", "withdrawn", "unfinished"
 ADDED, REPLACED = "added", "replaced"
+MISSING, ALTERED, OUTDATED = "missing", "altered", "outdated"
 
 
 class GapCsvFolder:
@@ -41,7 +46,7 @@ class GapCsvFolder:
 
     The manifest lists every report, so that an update finds those to withdraw without listing any
     folder. Reports are entered as unfinished before they are written. An update that was stopped
-    thus leaves no file that the next one does not know of.
+    thus leaves no file that the next one does not know of. Updates by several jobs take turns.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -58,16 +63,51 @@ class GapCsvFolder:
 
         This and the other updates return the ``path`` and ``outcome`` of each report they touch.
         """
-        return self._update(fact, self.manifest(), "left")
-
-    def replace(self, sessions: DataFrame, fact: DataFrame) -> DataFrame:
-        """Like ``write``, and withdraw all other reports of the given sessions."""
-        known = join_by_group(self.manifest(), sessions.select(*SESSION), SESSION, "left_semi")
-        return self._update(fact, known, "full")
+        with self.turn():
+            return self.publish(self._draft(fact, self.manifest(), "left"))
 
     def replace_all(self, fact: DataFrame) -> DataFrame:
         """Like ``write``, and withdraw all other reports."""
-        return self._update(fact, self.manifest(), "full")
+        with self.turn():
+            return self.publish(self.draft(fact))
+
+    def turn(self) -> AbstractContextManager[None]:
+        """A block in which no other job updates the reports. Draft and publish inside one."""
+        return leased(self.spark, f"{self.root}/_lease")
+
+    def draft(self, fact: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+        """Compose and store, without publishing, what ``sessions`` or all should hold.
+
+        That is the reports of ``fact``, and a bare header for every other report that they have.
+        """
+        known = self.manifest()
+        if sessions is not None:
+            known = join_by_group(known, sessions.select(*SESSION), SESSION, "left_semi")
+        return self._draft(fact, known, "full")
+
+    def publish(self, drafts: DataFrame) -> DataFrame:
+        """Write drafted reports, and enter them in the manifest."""
+        self._manifest.put(drafts.withColumn("status", F.lit(UNFINISHED)))
+        task_files.for_each_path(drafts.select("path", "text"), self.root, _write_report)
+        self._manifest.put(drafts)
+        return drafts.select(*ENTRANT, "path", "outcome")
+
+    def faulty(self, drafts: DataFrame) -> DataFrame:
+        """The drafts that differ from what is published, each with its ``fault``.
+
+        Tasks hash the files. A report is ``missing`` if it has none, and ``unfinished`` if its
+        update stopped. It is ``altered`` if the file is not the one that the manifest lists, and
+        ``outdated`` if it is, but the gaps have changed since.
+        """
+        fault = (
+            F.when(F.isnull("digest"), MISSING)
+            .when(F.col("listed.status") == UNFINISHED, UNFINISHED)
+            .when(~F.col("digest").eqNullSafe(F.col("listed.sha256")), ALTERED)
+            .when(F.col("digest") != F.col("sha256"), OUTDATED)
+        )
+        found = drafts.drop("text").join(task_files.with_digest(drafts, self.root), "path")
+        faults = found.select("path", fault.alias("fault")).where(F.isnotnull("fault"))
+        return materialize(join_to_few(drafts, faults, ["path"]))
 
     def read(self) -> DataFrame:
         """All data lines, with the session and driver that their file's path names."""
@@ -81,15 +121,17 @@ class GapCsvFolder:
         code = F.url_decode(F.translate(escaped, "_", "%")).alias("driver_code")
         return session_table.with_session_key(lines).select(*SESSION, code, *LINE.names)
 
-    def _update(self, fact: DataFrame, known: DataFrame, how: str) -> DataFrame:
-        known = known.where(F.col("status") != WITHDRAWN).select(*ENTRANT, "status")
+    def _draft(self, fact: DataFrame, known: DataFrame, how: str) -> DataFrame:
+        listed = F.struct("status", "sha256").alias("listed")
+        known = known.where(F.col("status") != WITHDRAWN).select(*ENTRANT, listed)
         is_gone, lines = F.isnull("lines"), F.coalesce("lines", F.array())
-        outcome = F.when(is_gone, WITHDRAWN).when(F.isnull("status"), ADDED).otherwise(REPLACED)
-        reports = materialize(
+        outcome = F.when(is_gone, WITHDRAWN).when(F.isnull("listed"), ADDED).otherwise(REPLACED)
+        return materialize(
             _lines_per_report(fact)
             .join(known, ENTRANT, how)
             .select(
                 *ENTRANT,
+                "listed",
                 _report_path().alias("path"),
                 outcome.alias("outcome"),
                 F.when(is_gone, WITHDRAWN).otherwise(CURRENT).alias("status"),
@@ -98,10 +140,6 @@ class GapCsvFolder:
             )
             .withColumn("sha256", F.sha2("text", 256))
         )
-        self._manifest.put(reports.withColumn("status", F.lit(UNFINISHED)))
-        task_files.for_each_path(reports.select("path", "text"), self.root, _write_report)
-        self._manifest.put(reports)
-        return reports.select(*ENTRANT, "path", "outcome")
 
 
 def _lines_per_report(fact: DataFrame) -> DataFrame:

@@ -141,6 +141,8 @@ QUALITY_REPORT = StructType(
     fields(relation=TEXT, check_name=TEXT, column_name=TEXT, violations=LONG, passed=FLAG)
 )
 
+BUILT_FROM = StructType(SESSION_FIELDS + fields(revision=TEXT))
+
 DRIVER_INDEX = StructType(fields(driver_code=TEXT) + SESSION_FIELDS + fields(segments=LONG))
 
 CUT_SAMPLES = StructType(

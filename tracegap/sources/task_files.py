@@ -4,6 +4,7 @@ Spark's own readers list all files in the driver, and its writers choose the fil
 needs more than that is done here, a folder or a file at a time, on all executors at once.
 """
 
+import hashlib
 import struct
 import uuid
 import zlib
@@ -28,6 +29,7 @@ CHECKSUM_MAGIC = b"crc\0"
 CHECKSUM_CHUNK = 512
 
 _ENTRY = pa.schema({"path": pa.string(), "size": pa.int64()})
+_DIGEST = pa.schema({"path": pa.string(), "digest": pa.string()})
 
 
 def task_uri(spark: SparkSession, path: str) -> str:
@@ -62,6 +64,12 @@ def with_content(found: DataFrame, root: str) -> DataFrame:
     return on_all_cores(found.select("path")).mapInArrow(read, "path string, content binary")
 
 
+def with_digest(found: DataFrame, root: str) -> DataFrame:
+    """The ``path`` of files below ``root``, and their SHA-256 as ``digest``; null if missing."""
+    digest = partial(_digest_each, task_uri(found.sparkSession, root))
+    return on_all_cores(found.select("path")).mapInArrow(digest, "path string, digest string")
+
+
 def for_each_path(work: DataFrame, root: str, action: Callable[..., None]) -> None:
     """Have tasks call ``action`` for every row, now. It must be safe to repeat.
 
@@ -119,6 +127,21 @@ def _read_each(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                 yield pa.record_batch({"path": [path], "content": [file.read()]})
 
 
+def _digest_each(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(uri)
+
+    def digest(path: str) -> str | None:
+        try:
+            with system.open_input_file(f"{root}/{path}") as file:
+                return hashlib.sha256(file.read()).hexdigest()
+        except FileNotFoundError:
+            return None
+
+    for batch in batches:
+        paths = batch["path"].to_pylist()
+        yield pa.record_batch([paths, [digest(path) for path in paths]], _DIGEST)
+
+
 def _act_on_each(
     uri: str, action: Callable[..., None], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
