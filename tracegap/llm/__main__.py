@@ -1,30 +1,99 @@
-"""The command line for web archives: ``python -m tracegap.llm index ROOT`` and ``fetch``."""
+"""The command line for corpus jobs. Tables are Parquet, and every output is a new folder."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from tracegap.llm import warc
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from tracegap.llm import negatives, spelling, suffixes, warc
 from tracegap.session import session_builder
+from tracegap.sources.scratch import temporary_steps
 
+PATHS = {
+    "root": "the folder of the archive",
+    "documents": "a table with doc_id and text",
+    "embeddings": "a table with vec_id, embedding and label",
+    "output": "a new folder for the result",
+}
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Index a crawler's WARC files, or fetch some records through that index."""
-    parser = argparse.ArgumentParser(prog="python -m tracegap.llm", description=main.__doc__)
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write ROOT/index for ROOT/records/*.warc.gz."""
+    print(f"records indexed: {warc.index_files(spark, args.root).count()}")
+
+
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store selected records of an indexed archive."""
+    selection = warc.read_index(spark, args.root).where(args.where)
+    warc.read_pages(selection, args.root).write.parquet(args.output)
+
+
+def _unrepeat(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the documents without the passages that occur earlier, and with the spans cut."""
+    cut = suffixes.remove_repeats(spark.read.parquet(args.documents), args.window)
+    cut.drop("kept_bytes").write.parquet(args.output)
+
+
+def _variants(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the documents' vocabulary, with the common form of each rare spelling."""
+    words = spelling.spelled_words(spark.read.parquet(args.documents))
+    vocabulary = spelling.count_words(words, min_length=args.min_length, min_count=args.min_count)
+    spelling.group_variants(vocabulary, dominance=args.dominance).write.parquet(args.output)
+
+
+def _negatives(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store training triples of an anchor, a positive and a hard negative."""
+    negatives.mine_hard_negatives(
+        spark.read.parquet(args.embeddings),
+        F.expr(args.anchors),
+        positives=args.positives,
+        negatives=args.negatives,
+        percent_of_positive=tuple(args.percent),
+    ).write.parquet(args.output)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="python -m tracegap.llm", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    index = commands.add_parser("index", help="write ROOT/index for ROOT/records/*.warc.gz")
-    fetch = commands.add_parser("fetch", help="store selected records as a Parquet table")
-    for command in (index, fetch):
-        command.add_argument("root", help="the folder of the archive")
-    fetch.add_argument("output", help="a new folder for the records")
+
+    def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        for path in paths:
+            options.add_argument(path, help=PATHS[path])
+        return options
+
+    command("index", _index, "root")
+    fetch = command("fetch", _fetch, "root", "output")
     fetch.add_argument("--where", default="true", help="an SQL condition on the index")
-    arguments = parser.parse_args(argv)
-
-    spark = session_builder(f"warc {arguments.command}").getOrCreate()
-    if arguments.command == "index":
-        print(f"records indexed: {warc.index_files(spark, arguments.root).count()}")
-    else:
-        selection = warc.read_index(spark, arguments.root).where(arguments.where)
-        warc.read_pages(selection, arguments.root).write.parquet(arguments.output)
+    unrepeat = command("unrepeat", _unrepeat, "documents", "output")
+    unrepeat.add_argument("--window", type=int, default=100, help="the fewest bytes of a repeat")
+    variants = command("variants", _variants, "documents", "output")
+    variants.add_argument("--min-length", type=int, default=6, help="the fewest letters of a word")
+    variants.add_argument("--min-count", type=int, default=5, help="its fewest occurrences")
+    variants.add_argument("--dominance", type=float, default=5, help="a form's lead, as a factor")
+    mining = command("negatives", _negatives, "embeddings", "output")
+    mining.add_argument("--anchors", required=True, help="an SQL condition on the embeddings")
+    mining.add_argument("--positives", type=int, default=5, help="how many for each anchor")
+    mining.add_argument("--negatives", type=int, default=5, help="how many for each positive")
+    mining.add_argument(
+        "--percent",
+        type=int,
+        nargs=2,
+        default=(80, 100),
+        metavar=("LOW", "HIGH"),
+        help="a negative's score, in percent of its positive's",
+    )
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and remove the intermediate steps that it stored."""
+    args = _parser().parse_args(argv)
+    spark = session_builder(f"corpus {args.command}").getOrCreate()
+    with temporary_steps(spark):
+        args.run(spark, args)
 
 
 if __name__ == "__main__":
