@@ -17,6 +17,7 @@ from tracegap.keys import SESSION
 from tracegap.plans import gaps, quality, staging, suite
 from tracegap.plans.comparison import as_pairs
 from tracegap.plans.sessions import inside_sessions, outside_sessions
+from tracegap.session import SPARK_ERRORS
 from tracegap.sources import files
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.commits import Proposal
@@ -68,8 +69,8 @@ def refresh_marts(
 
     Sessions that are only half landed keep what was published for them, and are returned.
 
-    Refreshes may run side by side. A session that is landed anew during one is left out of its
-    commit and stays stale, so no mix of two landings is published, and no older over a newer.
+    Refreshes may run side by side. A session that is landed anew during one is either read again
+    or left stale, so no mix of two landings is published, and no older one over a newer.
     """
     return _refresh(archive, sessions, marts, gated=True, exclude_deleted=exclude_deleted)
 
@@ -130,7 +131,20 @@ def _tables(checked: CheckedSessions) -> dict[str, DataFrame]:
 
 
 def _refresh(archive: RawArchive, sessions: DataFrame, marts: Marts, **options: bool) -> DataFrame:
-    version = archive.version()
+    while True:
+        version = archive.version()
+        try:
+            return _refresh_as_of(version, archive, sessions, marts, **options)
+        except SPARK_ERRORS:
+            # A landing replaces its session's files under any job that is reading them.
+            if inside_sessions(archive.changed_since(version), sessions).isEmpty():
+                raise
+            log.warning("sessions were landed during their refresh, which starts again")
+
+
+def _refresh_as_of(
+    version: int, archive: RawArchive, sessions: DataFrame, marts: Marts, **options: bool
+) -> DataFrame:
     revisions = archive.revisions()
     unfinished = materialize(inside_sessions(archive.unfinished(), sessions))
     if skipped := unfinished.count():

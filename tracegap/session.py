@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from threading import Lock
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -24,6 +26,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# What a Spark action raises when it fails, such as on a file that is no longer there.
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
+
 # Per session and setting: its own value, and those of the blocks that now override it.
 _overrides: dict[tuple[SparkSession, str], tuple[str, list[str]]] = {}
 _overrides_lock = Lock()
