@@ -131,11 +131,20 @@ def _cut(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite one session, or all, into sorted files of bounded size."""
-    archive = RawArchive(spark, args.raw)
+    archive, sessions = RawArchive(spark, args.raw), _chosen_session(spark, args)
+    archive.recover()
     if not archive.laps.exists():
         raise NothingFoundError(f"no laps under {args.raw}")
-    compacted = compaction.compact(archive, args.file_rows, _chosen_session(spark, args))
-    print(f"sessions compacted: {compacted.count()}")
+    if args.untidy:
+        sessions = compaction.untidy_sessions(archive, args.file_rows, sessions)
+    print(f"sessions compacted: {compaction.compact(archive, args.file_rows, sessions).count()}")
+
+
+def _layout(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the number, size and order of each session's files, the untidy ones first."""
+    archive, sessions = RawArchive(spark, args.raw), _chosen_session(spark, args)
+    folders = compaction.layout(archive, args.file_rows, sessions)
+    _present(folders.orderBy("is_tidy", *SESSION, "kind"), args.output)
 
 
 def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,6 +170,7 @@ def _rulings(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the marts from the archive, holding back the sessions that fail a test."""
     archive, marts = RawArchive(spark, args.raw), Marts(spark, args.marts)
+    archive.recover()
     if not archive.laps.exists():
         raise NothingFoundError(f"no laps under {args.raw}; the marts are left as they are")
     options = {"exclude_deleted": args.exclude_deleted, "revisions": archive.revisions()}
@@ -206,8 +216,11 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Finish a build or refresh that stopped after its commit."""
-    print("commit finished" if Marts(spark, args.marts).recover() else "nothing to finish")
+    """Finish a build or refresh that stopped after its commit, or undo a stopped rewrite."""
+    if args.raw:
+        print("archive made whole" if RawArchive(spark, args.raw).recover() else "nothing to undo")
+    if args.marts:
+        print("commit finished" if Marts(spark, args.marts).recover() else "nothing to finish")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -299,9 +312,11 @@ def _parser() -> argparse.ArgumentParser:
     which = reporting.add_mutually_exclusive_group()
     which.add_argument("--driver", help="a driver code, in any case")
     which.add_argument("--repair", action="store_true", help="rewrite only the files that differ")
-    compacts = command("compact", _compact, "raw")
-    compacts.add_argument("--file-rows", type=int, default=FILE_ROWS, help="the most in one file")
-    for options in (lands, reporting, compacts):
+    compacts, layout = command("compact", _compact, "raw"), command("layout", _layout, "raw")
+    compacts.add_argument("--untidy", action="store_true", help="only the sessions that need it")
+    for options in (compacts, layout):
+        options.add_argument("--file-rows", type=int, default=FILE_ROWS, help="the most in a file")
+    for options in (lands, reporting, compacts, layout):
         options.add_argument("--season", type=int)
         options.add_argument("--round", type=int)
         options.add_argument("--session", default=DEFAULT_SESSION_NAME)
@@ -309,7 +324,9 @@ def _parser() -> argparse.ArgumentParser:
     buckets.add_argument("--table", required=True, help="the new table's name in the catalog")
     buckets.add_argument("--buckets", type=int, required=True, help="one per two million samples")
     command("cut", _cut, "data", "into")
-    command("recover", _recover, "marts")
+    recovers = command("recover", _recover)
+    for path in ("raw", "marts"):
+        recovers.add_argument(f"--{path}", help=PATHS[path])
     command("run", _run, "data", "raw", "marts", "reports")
     follow = command("follow", _follow, "inbox", "into")
     follow.add_argument("job", choices=[*STREAMS_WITH_DATA, "ruled-laps", *SINGLE_SOURCE_TABLES])
@@ -318,7 +335,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--files-per-batch", type=int)
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
-    for options in (inventory, check, reporting, query):
+    for options in (inventory, layout, check, reporting, query):
         options.add_argument("--output", help="a new folder for all rows of the result, as Parquet")
     return parser
 
@@ -331,6 +348,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--season and --round go together")
     if args.command == "report" and args.driver is not None and args.season is not None:
         parser.error("choose a driver or a session, not both")
+    if args.command == "recover" and not (args.raw or args.marts):
+        parser.error("name --raw, --marts or both")
     if "refresh" in args and args.reports and not args.refresh:
         parser.error("--reports needs --refresh")
     if args.command == "follow" and args.job in STREAMS_WITH_DATA and args.data is None:

@@ -16,22 +16,21 @@ def merge_rulings(rulings: DataFrame, archive: RawArchive) -> DataFrame:
 
     Rulings that name no lap of a finished session are set aside in ``archive.unmatched_rulings``
     and tried again with every later batch, since their session may yet be landed.
+
+    Batches take turns with each other and with compaction. If one stops, apply it again.
     """
-    if archive.unmatched_rulings.exists():
-        rulings = rulings.unionByName(archive.unmatched_rulings.read())
-    version = archive.version()
-    named = materialize(archive.finished(rulings.select(*SESSION).distinct()))
-    stored = archive.laps.read(named, archive.laps.stored_schema(named))
-    known = stored.select(*LAP).distinct().withColumn("matched", F.lit(True))
-    checked = materialize(join_by_group(rulings.distinct(), known, LAP, "left"))
+    with archive.turn_to_rewrite() as version:
+        if archive.unmatched_rulings.exists():
+            rulings = rulings.unionByName(archive.unmatched_rulings.read())
+        named = materialize(archive.finished(rulings.select(*SESSION).distinct()))
+        stored = archive.laps.read(named, archive.laps.stored_schema(named))
+        known = stored.select(*LAP).distinct().withColumn("matched", F.lit(True))
+        checked = materialize(join_by_group(rulings.distinct(), known, LAP, "left"))
 
-    decisions = deciding_rulings(checked.where("matched"))
-    sessions = decisions.select(*SESSION).distinct()
-    laps = inside_sessions(stored, sessions)
-    archive.laps.write(materialize(apply_rulings(laps, decisions)))
-    archive.unmatched_rulings.write(checked.where(F.col("matched").isNull()).drop("matched"))
-    try:
-        archive.confirm_rewrite(sessions, since=version)
-    finally:
-        archive.revise(sessions)
+        decisions = deciding_rulings(checked.where("matched"))
+        sessions = decisions.select(*SESSION).distinct()
+        ruled = materialize(apply_rulings(inside_sessions(stored, sessions), decisions))
+        with archive.rewriting(["laps"], sessions, since=version, revises=True):
+            archive.laps.write(ruled)
+        archive.unmatched_rulings.write(checked.where(F.col("matched").isNull()).drop("matched"))
     return sessions

@@ -97,6 +97,15 @@ class SessionTable:
         """The sessions that have a folder, with rows or without. Tasks list them."""
         return self._folders().select(*session_in("path"))
 
+    def files(self, sessions: DataFrame | None = None) -> DataFrame:
+        """The ``path`` and ``size`` of the given sessions' files, or of all. Tasks list them."""
+        folders = self._folders() if sessions is None else _folders_of(sessions)
+        return task_files.list_folders(folders, self.root, "*").where(F.isnotnull("size"))
+
+    def copy_to(self, root: str, sessions: DataFrame) -> None:
+        """Make a new table of these sessions' files, unchanged, on the same file system."""
+        task_files.copy_files(self.files(sessions), self.root, root)
+
     def scan(self) -> DataFrame:
         """All rows, with the folder names in ``round`` and ``session`` next to the session key."""
         return self._scan(self._paths_of(None), self.schema)

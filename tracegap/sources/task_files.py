@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from fnmatch import fnmatchcase
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
@@ -58,6 +58,21 @@ def list_tree(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFr
     return found
 
 
+def list_folders(folders: DataFrame, root: str, pattern: str) -> DataFrame:
+    """Like ``list_tree``, for the one level inside the folders whose ``path`` is given."""
+    listing = partial(_list_level, task_uri(folders.sparkSession, root), pattern)
+    return on_all_cores(folders.select("path")).mapInArrow(listing, "path string, size long")
+
+
+def copy_files(found: DataFrame, root: str, target: str) -> None:
+    """Have tasks copy files below ``root`` to the same ``path`` below ``target``, now.
+
+    Both must be on one file system. An object store then copies without sending the bytes.
+    """
+    copy = partial(_copy_into, task_uri(found.sparkSession, target))
+    for_each_path(found.select("path", F.col("path").alias("name")), root, copy)
+
+
 def with_content(found: DataFrame, root: str) -> DataFrame:
     """The ``path`` and ``content`` of files below ``root``. A task holds one file at a time."""
     read = partial(_read_each, task_uri(found.sparkSession, root))
@@ -90,7 +105,7 @@ def entries(system: FileSystem, folder: str, pattern: str = "*") -> list[FileInf
 @contextmanager
 def replacing(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """A file that takes this path once it is whole, so a lost or repeated task does no harm."""
-    unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.open"
+    unfinished = _unfinished_in(path.rpartition("/")[0])
     with system.open_output_stream(unfinished) as file:
         yield file
     system.move(unfinished, path)
@@ -108,6 +123,22 @@ def write_file(system: FileSystem, path: str, content: bytes) -> None:
             file.write(CHECKSUM_MAGIC + struct.pack(f">{len(sums)}I", *sums))
 
 
+@cache
+def _path_of(uri: str) -> str:
+    return FileSystem.from_uri(uri)[1]
+
+
+def _copy_into(target_uri: str, system: FileSystem, source: str, name: str) -> None:
+    folder, _, base_name = f"{_path_of(target_uri)}/{name}".rpartition("/")
+    system.create_dir(folder)
+    system.copy_file(source, unfinished := _unfinished_in(folder))
+    system.move(unfinished, f"{folder}/{base_name}")
+
+
+def _unfinished_in(folder: str) -> str:
+    return f"{folder}/.{uuid.uuid4().hex}.open"
+
+
 def _list_level(
     uri: str, pattern: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
