@@ -128,6 +128,11 @@ def test_the_archive_can_be_compacted_and_bucketed_and_the_feed_cut(run, spark,
     assert run("ingest --data @data --raw @raw") == 0
     assert run("compact --raw @raw --file-rows 4 --season 2025 --round 1") == 0
     assert len(files_under(tmp_path / "raw/telemetry")) == 3
+    assert run("compact --raw @raw --file-rows 4 --untidy") == run("recover --raw @raw") == 0
+    assert "sessions compacted: 0\nnothing to undo" in capsys.readouterr().out
+    assert run("layout --raw @raw --output @layout") == 0
+    untidy = spark.read.parquet(str(tmp_path / "layout")).where("NOT is_tidy")
+    assert [(row.kind, row.files, row.rows) for row in untidy.collect()] == [("telemetry", 3, 10)]
     assert run("bucket --raw @raw --into @by-lap --table archived_samples --buckets 2") == 0
     assert spark.table("archived_samples").count() == 10
     assert run("cut --data @data --into @cut") == 0

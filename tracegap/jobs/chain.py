@@ -14,7 +14,8 @@ def run_chain(feed: Feed, archive: RawArchive, marts: Marts, folder: GapCsvFolde
     so any of them can also be run alone.
     """
     ingest.ingest(feed, archive)
-    revisions = archive.revisions()
-    raw = archive.finished_laps(), archive.finished_telemetry()
-    transform.build_marts_ungated(*raw, marts, revisions=revisions)
+    with archive.turn_to_rewrite():
+        revisions = archive.revisions()
+        raw = archive.finished_laps(), archive.finished_telemetry()
+        transform.build_marts_ungated(*raw, marts, revisions=revisions)
     report.export_reports(marts, folder)

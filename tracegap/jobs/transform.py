@@ -70,7 +70,8 @@ def refresh_marts(
     Sessions that are only half landed keep what was published for them, and are returned.
 
     Refreshes may run side by side. A session that is landed anew during one is either read again
-    or left stale, so no mix of two landings is published, and no older one over a newer.
+    or left stale, so no mix of two landings is published, and no older one over a newer. One that
+    is compacted or ruled on meanwhile is read again.
     """
     return _refresh(archive, sessions, marts, gated=True, exclude_deleted=exclude_deleted)
 
@@ -130,20 +131,32 @@ def _tables(checked: CheckedSessions) -> dict[str, DataFrame]:
     }
 
 
+class _RewrittenError(RuntimeError):
+    """A session's folder may have been missing for a moment while a refresh was reading it."""
+
+
 def _refresh(archive: RawArchive, sessions: DataFrame, marts: Marts, **options: bool) -> DataFrame:
     while True:
+        rewrites = archive.rewrites()
+        archive.recover()
         version = archive.version()
         try:
-            return _refresh_as_of(version, archive, sessions, marts, **options)
-        except SPARK_ERRORS:
-            # A landing replaces its session's files under any job that is reading them.
-            if inside_sessions(archive.changed_since(version), sessions).isEmpty():
+            return _refresh_as_of(version, rewrites, archive, sessions, marts, **options)
+        except (*SPARK_ERRORS, _RewrittenError):
+            # Landings and rewrites replace a session's files under any job that is reading them.
+            landed = inside_sessions(archive.changed_since(version), sessions)
+            if landed.isEmpty() and not archive.was_rewritten(sessions, rewrites):
                 raise
-            log.warning("sessions were landed during their refresh, which starts again")
+            log.warning("sessions were written during their refresh, which starts again")
 
 
 def _refresh_as_of(
-    version: int, archive: RawArchive, sessions: DataFrame, marts: Marts, **options: bool
+    version: int,
+    rewrites: int,
+    archive: RawArchive,
+    sessions: DataFrame,
+    marts: Marts,
+    **options: bool,
 ) -> DataFrame:
     revisions = archive.revisions()
     unfinished = materialize(inside_sessions(archive.unfinished(), sessions))
@@ -155,6 +168,8 @@ def _refresh_as_of(
     computed = {**_tables(checked), "built_from": inside_sessions(revisions, sessions)}
 
     def propose() -> Proposal:
+        if archive.was_rewritten(sessions, rewrites):
+            raise _RewrittenError
         overtaken = archive.changed_since(version)
         current = outside_sessions(sessions, overtaken)
         tables = {name: outside_sessions(rows, overtaken) for name, rows in computed.items()}
