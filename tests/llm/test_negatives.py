@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import table, with_extra_columns
-from tracegap.llm.negatives import cover_tree, mine_hard_negatives
+from tracegap.llm.negatives import cover_tree, mine_hard_negatives, plant_trees
 from tracegap.llm.negatives.cover_tree import Leaders, Search, Windows, build_tree
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -99,10 +99,25 @@ def test_one_task_searches_many_trees_without_shuffling_them(spark, stored_plans
     rows = [(n - 200, vector.tolist(), n % 3) for n, vector in enumerate(vectors)]
     found = mined(table(session, EMBEDDINGS, rows), 25, tree_rows=20, block_anchors=8)
     assert found == brute_force(rows, 25) != []
-    below_search = [part for plan in stored_plans if (part := plan.partition("MapInArrow")[2])]
+    searches = [plan for plan in stored_plans if "positive_score" in plan]
+    below_search = [part for plan in searches if (part := plan.partition("MapInArrow")[2])]
     assert len(below_search) == 4 and not any("Exchange" in plan for plan in below_search)
 
 
+def test_similar_vectors_share_a_tree_and_a_flood_of_copies_is_split(spark):
+    random = np.random.default_rng(4)
+    cluster = np.arange(4000) % 100
+    points = random.normal(0, 300, (100, 16))[cluster] + random.normal(0, 9, (4000, 16))
+    rows = [(n, str(cluster[n]), point.tolist()) for n, point in enumerate(points.astype(int))]
+    rows += [(-n, "copy", [5] * 16) for n in range(1, 2001)]
+    frame = table(spark, "vec_id long, label string, vector array<int>", rows)
+    trees = plant_trees(frame, tree_rows=200).select("ids", "labels").collect()
+    assert sorted(vec_id for tree in trees for vec_id in tree.ids) == list(range(-2000, 4000))
+    assert max(len(tree.ids) for tree in trees) == 200
+    # Dealt at random, each cluster would lie in over twenty trees.
+    assert sum(len(set(tree.labels) - {"copy"}) for tree in trees) < 2 * 100
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 1.0], 1), (1, [1.0, 0.9], 1), (2, [1.0, 0.8], 2), (3, [1.7], 2)]
     usable += [(4, [], 1), (5, [0.0, 0.0], 2), (6, [-1.0, -1.0, 5.0], 1), (7, [1e6, 0.0], 3)]

@@ -1,8 +1,10 @@
 """Mining hard negatives: rows of another label that score almost as high as a positive.
 
 Vectors are rounded down to whole numbers, so scores are exact and the same on every machine. All
-rows are dealt into blocks by a hash of their id, which neither a common label nor a common vector
-can overload, and each block gets a cover tree (see ``cover_tree``). The trees are stored once and
+rows are sorted by their *bearing*, the sides of fixed hyperplanes on which they lie, and then by
+id. That order is cut into blocks of equal size, which neither a common label nor a common vector
+can overload, and each block gets a cover tree (see ``cover_tree``). Similar vectors thus share a
+tree and are ruled out together, however many trees there are. The trees are stored once and
 searched twice: for the positives, and then for the negatives in the window of scores that each
 positive allows.
 
@@ -40,7 +42,7 @@ BLOCK_ANCHORS = 16_384
 # A descent takes this many windows at a time, which bounds its matrices.
 DESCENT_WINDOWS = 512
 
-_TREE = """tree int, ids array<long>, labels array<string>, width int, points binary,
+_TREE = """ids array<long>, labels array<string>, width int, points binary,
     order array<long>, first array<long>, end array<long>, radius array<double>,
     first_child array<long>, end_child array<long>"""
 _HITS = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
@@ -74,12 +76,9 @@ def mine_hard_negatives(
     if min(positives, negatives, tree_rows, block_anchors) < 1:
         raise ValueError("counts and block sizes must be positive")
     rows = store(_usable_rows(embeddings, is_anchor, scale))
-    n_rows, n_anchors = rows.agg(F.count("*"), F.count_if("is_anchor")).first()
-    n_trees, n_blocks = max(ceil(n_rows / tree_rows), 1), max(ceil(n_anchors / block_anchors), 1)
-    dealt = rows.select(_share("vec_id", n_trees).alias("tree"), "vec_id", "label", "vector")
-    trees = store(dealt.groupBy("tree").applyInArrow(_plant, _TREE))
-    search = partial(_search, trees, n_blocks)
     anchors = rows.where("is_anchor").select(F.col("vec_id").alias("anchor_id"), "label", "vector")
+    n_blocks = max(ceil(anchors.count() / block_anchors), 1)
+    search = partial(_search, store(plant_trees(rows, tree_rows)), n_blocks)
 
     anything = _window(F.lit(0), F.lit(0), F.lit(-_LONGEST), F.lit(_LONGEST))
     found = search(anchors.withColumn("windows", F.array(anything)), positives, same_label=True)
@@ -96,6 +95,16 @@ def mine_hard_negatives(
     )
 
 
+def plant_trees(rows: DataFrame, tree_rows: int = TREE_ROWS) -> DataFrame:
+    """One row per cover tree over ``vec_id``, ``label`` and an integer ``vector``, none null."""
+    bearing = F.arrow_udf(_bearings, "long")("vector").alias("bearing")
+    return (
+        rows.select(bearing, "vec_id", "label", "vector")
+        .orderBy("bearing", "vec_id")
+        .mapInArrow(partial(_plant_all, tree_rows), _TREE)
+    )
+
+
 def _usable_rows(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
     is_finite = F.forall(components, lambda x: F.abs(x) < float("inf"))
@@ -151,12 +160,31 @@ def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _plant(rows: pa.Table) -> pa.Table:
+def _bearings(vectors: pa.Array) -> pa.Array:
+    """One bit for each hyperplane. Padding a vector with zeros changes none of them."""
+    points = _matrix(vectors)
+    draws = np.random.RandomState(0).standard_normal((points.shape[1], 64))
+    # Whole numbers make the products exact, so a repeated task sorts its rows the same way.
+    sides = points @ np.rint(32 * draws) > 0
+    return pa.array(np.packbits(sides, axis=1).view(">i8").ravel().astype(np.int64))
+
+
+def _plant_all(tree_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while len(held) >= tree_rows:
+            yield _plant(held.slice(0, tree_rows))
+            held = held.slice(tree_rows)
+    if held:
+        yield _plant(held)
+
+
+def _plant(rows: pa.Table) -> pa.RecordBatch:
     rows = rows.sort_by("vec_id")
     points = _matrix(rows["vector"].combine_chunks())
-    return pa.table(
+    return pa.record_batch(
         {
-            "tree": rows["tree"][:1],
             "ids": [rows["vec_id"].to_numpy()],
             "labels": [rows["label"].to_pylist()],
             "width": pa.array([points.shape[1]], pa.int32()),
