@@ -83,3 +83,19 @@ def test_an_ingest_shuffles_only_the_samples_that_it_lands(cramped_spark):
     delivered = feed(cramped_spark, [download(1, 0)], laps, samples)
     landed = landing.raw_telemetry(delivered, delivered.downloads)
     assert landed.count() == 200 <= max(shuffled_rows(landed)) <= 220
+
+
+@pytest.mark.parametrize("most, strangers", [(2000, (0, 100)), (500, (100, 7000))])
+def test_sifting_once_loses_no_key_in_a_fitting_or_overloaded_filter(spark, most, strangers):
+    session = spark.newSession()
+    session.conf.set(sieve.FILTER_KEYS_SETTING, str(most))
+    kept = sieve.sift_once(session.range(20_000), session.range(2000))
+    assert kept.where("id < 2000").count() == 2000
+    assert kept.where("id >= 2000").count() in range(*strangers)
+
+
+def test_sifting_once_builds_no_filter_that_would_stop_too_little(spark):
+    session = spark.newSession()
+    session.conf.set(sieve.FILTER_KEYS_SETTING, "499")
+    rows = session.range(20_000)
+    assert sieve.sift_once(rows, session.range(2000)) is rows

@@ -30,6 +30,8 @@ FILTER_BLOCKS = 1 << 18
 # The Spark setting for the most keys in one filter. The default bounds its broadcast at 200 MB.
 FILTER_KEYS_SETTING = "spark.tracegap.sieve.maxKeys"
 DEFAULT_FILTER_KEYS = 1 << 26
+# With this many times the keys that it was sized for, a filter still stops two strangers in three.
+MOST_OVERLOAD = 4
 
 
 def join_to_few(
@@ -52,8 +54,7 @@ def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
     then has a filter and a scan of its own, one after the other. The range reaches that scan, so a
     table that is stored roughly in key order is still read only about once.
     """
-    count = keys.count()
-    most = int(keys.sparkSession.conf.get(FILTER_KEYS_SETTING, str(DEFAULT_FILTER_KEYS)))
+    count, most = keys.count(), _most_keys(keys)
     if count <= most:
         return Sieve.sized_for(keys, count).possible(rows, keys.columns)
     return union_all(
@@ -64,6 +65,18 @@ def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def sift_once(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like ``sift``, for keys such as hashes, of which every range would need all rows read again.
+
+    There is one filter and one scan. If even the largest filter would stop too little to pay for
+    itself, none is built, and the exact join gets all rows.
+    """
+    count, most = keys.count(), _most_keys(keys)
+    if count > MOST_OVERLOAD * most:
+        return rows
+    return Sieve.sized_for(keys, min(count, most)).possible(rows, keys.columns)
+
+
 class Sieve:
     """Tells, without a shuffle, which rows may have one of the ``keys`` and which surely have not.
 
@@ -118,6 +131,10 @@ class Sieve:
         return F.pmod(F.xxhash64(digest), F.lit(self._blocks)), bits
 
 
+def _most_keys(keys: DataFrame) -> int:
+    return int(keys.sparkSession.conf.get(FILTER_KEYS_SETTING, str(DEFAULT_FILTER_KEYS)))
+
+
 def _key_ranges(keys: DataFrame, count: int) -> list[Column]:
     """Conditions that divide all possible keys into ranges with about equal shares of ``keys``."""
     key = F.struct(*keys.columns)
