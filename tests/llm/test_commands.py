@@ -42,6 +42,14 @@ def test_the_vocabulary_is_stored_with_its_forms(spark, run):
     assert rows_of(found, "word", "form", "n") == [("brak", "brake", 1), ("brake", None, 3)]
 
 
+def test_documents_are_stored_in_their_common_spellings(spark, tmp_path):
+    texts, vocabulary, output = (str(tmp_path / name) for name in ("texts", "words", "output"))
+    documents(spark, [(1, "Brak late", "en")]).write.parquet(texts)
+    table(spark, "word string, root string", [("brak", "brake")]).write.parquet(vocabulary)
+    main(["respell", texts, vocabulary, output])
+    assert rows_of(spark.read.parquet(output), "text", "lang") == [("Brake late", "en")]
+
+
 def test_triples_are_stored_for_the_chosen_anchors(spark, run):
     rows = [(0, [1.0], "a"), (1, [1.0], "a"), (2, [0.6], "b"), (3, [0.4], "b"), (4, [1.5], "b")]
     vectors = table(spark, "vec_id long, embedding array<double>, label string", rows)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, table, with_extra_columns
+from tests.llm.corpus import assert_passed_through, documents, table, with_extra_columns
 from tracegap.llm import spelling
 from tracegap.llm.spelling.automata import Acceptor, OneEditComposition
 
@@ -121,3 +121,28 @@ def test_odd_rows(spark):
     assert groups(spark, []) == []
     with pytest.raises(ValueError):
         groups(spark, [], dominance=1)
+
+
+def test_respelling_keeps_capitals_and_all_else(any_spark):
+    # The typos are made up for the test.
+    rows = [(1, "Recieve, RECIEVE;\trecieved 2recieve"), (2, None), (3, ""), (4, "receive 😀")]
+    rows += [(None, "cafés caffés"), (5, "recieve"), (5, "recieve"), (5, "to")]
+    rows += [(6, "recieve " * 50_000)]
+    roots = [("recieve", "receive"), ("receive", "receive"), ("caffés", "cafés"), ("to", None)]
+    variants = table(any_spark, "word string, root string", [*roots, ("recieve", "z"), (None, "x")])
+    extra = ["word", "root", "run", "version", "_found"]
+    frame = with_extra_columns(documents(any_spark, rows), *extra, "n_respelled")
+    found = spelling.respell(frame, variants).orderBy("doc_id", "text").collect()
+    assert [(row.text, row.n_respelled) for row in found] == [
+        ("cafés cafés", 1),
+        ("Receive, RECEIVE;\trecieved 2receive", 3),
+        (None, 0),
+        ("", 0),
+        ("receive 😀", 0),
+        ("receive", 1),
+        ("receive", 1),
+        ("to", 0),
+        ("receive " * 50_000, 50_000),
+    ]
+    assert_passed_through(found, *extra)
+    assert spelling.respell(frame.limit(0), variants.limit(0)).isEmpty()

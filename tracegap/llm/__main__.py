@@ -13,6 +13,7 @@ from tracegap.sources.scratch import temporary_steps
 PATHS = {
     "root": "the folder of the archive",
     "documents": "a table with doc_id and text",
+    "vocabulary": "a table with word and root, as the command variants stores it",
     "embeddings": "a table with vec_id, embedding and label",
     "output": "a new folder for the result",
 }
@@ -42,6 +43,12 @@ def _variants(spark: SparkSession, args: argparse.Namespace) -> None:
     spelling.group_variants(vocabulary, dominance=args.dominance).write.parquet(args.output)
 
 
+def _respell(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the documents with each rare spelling replaced by its common form."""
+    documents, variants = map(spark.read.parquet, (args.documents, args.vocabulary))
+    spelling.respell(documents, variants).write.parquet(args.output)
+
+
 def _negatives(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store training triples of an anchor, a positive and a hard negative."""
     negatives.mine_hard_negatives(
@@ -73,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     variants.add_argument("--min-length", type=int, default=6, help="the fewest letters of a word")
     variants.add_argument("--min-count", type=int, default=5, help="its fewest occurrences")
     variants.add_argument("--dominance", type=float, default=5, help="a form's lead, as a factor")
+    command("respell", _respell, "documents", "vocabulary", "output")
     mining = command("negatives", _negatives, "embeddings", "output")
     mining.add_argument("--anchors", required=True, help="an SQL condition on the embeddings")
     mining.add_argument("--positives", type=int, default=5, help="how many for each anchor")

@@ -9,6 +9,7 @@ partition gets an initial state of its own, and Spark deals these to the tasks.
 too large is halved again. Every pair is reported by the one partition that its edit lies in.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -17,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegap.llm.frames import store
-from tracegap.llm.kernels import whole_groups
+from tracegap.llm.frames import spare_name, sparse_lookup, store
+from tracegap.llm.kernels import per_document, whole_groups
 from tracegap.llm.spelling.automata import Acceptor, OneEditComposition
 from tracegap.operators.columns import union_all
+from tracegap.operators.sieve import sift_once
 from tracegap.operators.skew import join_by_group
 
 # ASCII letters and the upper quarter of Latin-1.
@@ -93,6 +95,40 @@ def group_variants(
     )
 
 
+def respell(documents: DataFrame, variants: DataFrame) -> DataFrame:
+    """Write each ``word`` of ``variants`` as its ``root`` in ``text``, and add ``n_respelled``.
+
+    A word in capitals, or with a capital first, stays so, and nothing else in the text changes.
+    Null and empty texts stay as they are, each repeated row gets its answer, and other columns pass
+    through. A word that is listed with several roots takes the least. Only the texts that change
+    are shuffled or sent to Python, where one takes a few times its size.
+    """
+    misspelled = variants.where(F.col("word") != F.col("root"))
+    roots = store(misspelled.groupBy("word").agg(F.min("root").alias("root")))
+    identity = {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")}
+    runs = F.array_distinct(F.regexp_extract_all("text", F.lit(LETTER_RUN), 0))
+    words = (
+        documents.select(*[value.alias(name) for name, value in identity.items()], "text")
+        .select(*identity, F.explode(runs).alias("run"))
+        .withColumn("word", _lower_ascii(F.col("run")))
+    )
+    needed = store(
+        join_by_group(sift_once(words, roots.select("word")), roots, ["word"])
+        .groupBy(*identity)
+        .agg(F.collect_set(F.struct("run", "root")).alias("swaps"))
+    )
+    found, done = spare_name(documents, "found"), spare_name(documents, "done")
+    swaps = F.col(found)["swaps"]
+    affected = F.when(swaps.isNotNull(), F.col("text")), swaps["run"], swaps["root"]
+    results = {"text": F.coalesce(F.col(done)["text"], "text"), "n_respelled": F.col(done)["n"]}
+    return (
+        sparse_lookup(documents, needed, identity, found)
+        .withColumn(done, per_document(_swapped, "struct<text: string, n: long>", *affected))
+        .withColumns(results)
+        .drop(found, done)
+    )
+
+
 def near_pairs(vocabulary: DataFrame, *, partition_words: int = PARTITION_WORDS) -> DataFrame:
     """Each pair of words that differ by one inserted, deleted or replaced code point, once.
 
@@ -108,6 +144,26 @@ def _lower_ascii(word: Column) -> Column:
     return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, capitals, capitals.lower()))
 
 
+def _swapped(text: str | None, runs: list[str], roots: list[str]) -> tuple[str | None, int]:
+    if text is None:
+        return None, 0
+    spellings, count = dict(zip(runs, map(_in_case_of, runs, roots))), 0
+
+    def swap(match: re.Match) -> str:
+        nonlocal count
+        count += match[0] in spellings
+        return spellings.get(match[0], match[0])
+
+    respelled = re.sub(LETTER_RUN, swap, text)
+    return respelled, count
+
+
+def _in_case_of(run: str, root: str) -> str:
+    if run.isupper():
+        return root.upper()
+    return root[:1].upper() + root[1:] if run[0].isupper() else root
+
+
 def _distinct_words(vocabulary: DataFrame) -> DataFrame:
     total = F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n")
     return store(vocabulary.where(F.isnotnull("word")).groupBy("word").agg(total))
