@@ -1,4 +1,5 @@
 import hashlib
+import tracemalloc
 from os.path import commonprefix
 from random import Random
 
@@ -68,6 +69,23 @@ def test_pieces_hold_each_window_once_and_equal_windows_agree_on_their_anchor(wi
             assert anchors.setdefault(text[start + step : start + step + window], chosen) == chosen
 
 
+@pytest.mark.parametrize("window, block", [(1, 1), (5, 3), (20, 7), (100, 1), (100, 64)])
+def test_cutting_in_blocks_gives_the_same_pieces(window, block):
+    text = (prose(1, 60) + "=" * 150 + prose(1, 60) + "ab" * 90).encode()
+    assert np.array_equal(cut_pieces(text, window, block), cut_pieces(text, window))
+
+
+def test_cutting_a_long_text_takes_a_few_times_its_size():
+    text = Random(1).randbytes(8_000_000)
+    tracemalloc.start()
+    try:
+        cut_pieces(text, 100)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * len(text)
+
+
 @pytest.mark.parametrize("window, crowd", [(1, 512), (12, 512), (40, 2), (100, 512), (300, 3)])
 def test_patchworks_of_shared_passages_equal_brute_force(cramped_spark, window, crowd):
     random = Random(window)

@@ -31,7 +31,7 @@ from tracegap.llm.kernels import covered, per_document, whole_groups
 from tracegap.llm.suffixes.anchors import anchor_places, cut_pieces
 from tracegap.llm.suffixes.bwt import CollectionIndex, index_collection
 from tracegap.operators.columns import union_all
-from tracegap.operators.sieve import Sieve
+from tracegap.operators.sieve import sift_once
 from tracegap.sources.scratch import in_steps, new_folder
 from tracegap.sources.task_files import task_uri
 
@@ -57,7 +57,8 @@ def remove_repeats(documents: DataFrame, window: int = 100, *, crowd: int = CROW
 
     Null, empty and short texts stay as they are. A null id is the least. Rows that are equal in id
     and text count as one document, and each gets its answer; different texts under one id are
-    ordered by a hash. A text takes about 50 times its size in memory while a task cuts it.
+    ordered by a hash. A long text is searched for anchors in blocks, which takes a few times its
+    size in memory; the part of it that may repeat takes some fifteen times its own.
     """
     found = spare_name(documents, "found")
     repeats = find_repeats(documents, window, crowd=crowd)
@@ -105,9 +106,7 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
     pieces = cut.mapInArrow(_piece_rows, _after_document(texts, "anchor long, place long"))
     shared = store(anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
     return (
-        Sieve(shared)
-        .possible(pieces, ["anchor"])
-        .join(shared, "anchor", "left_semi")
+        _with_anchors(pieces, shared)
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
@@ -190,7 +189,7 @@ def _folded(pieces: DataFrame, window: int, most_windows: int) -> DataFrame:
 
 def _with_anchors(pieces: DataFrame, groups: DataFrame) -> DataFrame:
     anchors = groups.select("anchor")
-    return Sieve(anchors).possible(pieces, ["anchor"]).join(anchors, "anchor", "left_semi")
+    return sift_once(pieces, anchors).join(anchors, "anchor", "left_semi")
 
 
 def _after_document(texts: DataFrame, columns: str) -> StructType:

@@ -11,6 +11,8 @@ from typing import NamedTuple
 import numpy as np
 
 GRAM_BYTES = 7
+# Anchors are chosen for this many windows at a time, at about 50 bytes of working memory each.
+BLOCK_WINDOWS = 1 << 16
 # Any odd number with well-mixed bits will do. This is 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -30,8 +32,24 @@ def anchor_places(window: int) -> int:
     return max((window - GRAM_BYTES + 1) // 2, 1)
 
 
-def cut_pieces(text: bytes, window: int) -> Pieces:
-    """The pieces of a text of at least ``window`` bytes. Each window lies in exactly one."""
+def cut_pieces(text: bytes, window: int, block: int = BLOCK_WINDOWS) -> Pieces:
+    """The pieces of a text of at least ``window`` bytes. Each window lies in exactly one.
+
+    A piece that spans two blocks is joined again, so the result is the same for any ``block``.
+    """
+    count = len(text) - window + 1
+    if count <= block:
+        return _cut_block(text, window)
+    parts = []
+    for first in range(0, count, block):
+        part = _cut_block(text[first : first + block + window - 1], window)
+        parts.append((part.anchor, part.start + first, part.lead))
+    anchor, start, lead = map(np.concatenate, zip(*parts))
+    begins = np.diff(start + lead, prepend=-1) != 0
+    return Pieces(anchor[begins], start[begins], np.diff(start[begins], append=count), lead[begins])
+
+
+def _cut_block(text: bytes, window: int) -> Pieces:
     places, gram = anchor_places(window), min(GRAM_BYTES, window)
     words = np.ndarray(len(text), "<u8", text + bytes(8), strides=1)
     starts = np.arange(len(text), dtype=np.uint64)
