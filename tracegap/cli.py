@@ -170,10 +170,11 @@ def _rulings(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the marts from the archive, holding back the sessions that fail a test."""
     archive, marts = RawArchive(spark, args.raw), Marts(spark, args.marts)
+    archive.recover()
+    if not archive.laps.exists():
+        raise NothingFoundError(f"no laps under {args.raw}; the marts are left as they are")
     # Holding the turn keeps compactions and rulings from replacing files under the build.
     with archive.turn_to_rewrite():
-        if not archive.laps.exists():
-            raise NothingFoundError(f"no laps under {args.raw}; the marts are left as they are")
         options = {"exclude_deleted": args.exclude_deleted, "revisions": archive.revisions()}
         raw = archive.finished_laps(), archive.finished_telemetry()
         if args.ungated:
