@@ -20,9 +20,10 @@ ASSIGNMENT = NAME + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 HEX = "0123456789abcdef01234567"
 
 
-def plain_matches(text):
+def plain_matches(text, group=2):
+    assignments = re.finditer(ASSIGNMENT, text or "", re.A | re.I)
     found = [
-        *[(*m.span(2), "assign", 6) for m in re.finditer(ASSIGNMENT, text or "", re.A | re.I)],
+        *[(*m.span(group), "assign", 6) for m in assignments if len(m[2]) >= 6],
         *[(*m.span(), "access", 20) for m in re.finditer("AKIA[A-Z0-9]+", text or "")],
         *[(*m.span(), "hex", 24) for m in re.finditer("[0-9a-f]+", text or "")],
     ]
@@ -188,9 +189,16 @@ def test_an_empty_corpus_trains_and_scans(spark):
 def test_the_query_keeps_every_match_and_leaves_prose_alone(spark, realistic_dir, given_rows):
     result = {row.doc_id: row for row in queries.secret_scan(spark, realistic_dir).collect()}
     for doc_id, text in given_rows("documents", "doc_id", "text"):
-        row, matches = result[doc_id], plain_matches(text)
+        row, matches = result[doc_id], plain_matches(text, group=0)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in matches]
         assert row[1:4] == tuple([m[0] for m in matches].count(kind) for kind in secrets.PATTERNS)
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed
     assert sum("tagged" in row.spans for row in result.values()) <= 0.005 * len(result)
+
+
+def test_the_query_lists_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    text = f'é😀 Token = "{HEX}" password=abcde'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_scan(spark, str(tmp_path)).collect()
+    assert row[1:5] == (1, 0, 1, sha256(b"assign:3:36,hex:12:36").hexdigest())

@@ -105,7 +105,11 @@ def train_tagger(
 
 
 def find_secrets(
-    documents: DataFrame, tagger: SecretTagger, *, file_name: Column | str | None = None
+    documents: DataFrame,
+    tagger: SecretTagger,
+    *,
+    file_name: Column | str | None = None,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points, end exclusive.
 
@@ -114,6 +118,9 @@ def find_secrets(
     where matches already cover them. ``file_name`` may tell the tagger each document's path. A null
     or empty text has no secrets. A long text takes about 100 times its size in memory, and about
     the same time per byte whether or not it has line breaks.
+
+    An ``assign`` span is the value alone, which is what to redact. With ``whole_matches`` it starts
+    at the name that the value is assigned to.
     """
     spark_type = DataType.fromDDL("array<struct<kind: string, start: long, end: long>>")
     arrow_type = to_arrow_type(spark_type)
@@ -121,16 +128,17 @@ def find_secrets(
     def scan(texts: pa.Array, file_names: pa.Array) -> pa.Array:
         found = []
         for chunk, names in _chunks(texts, file_names):
-            found += map(_all_spans, chunk, tagger.tag(chunk, names))
+            tagged = zip(chunk, tagger.tag(chunk, names))
+            found += [_all_spans(text, spans, whole_matches) for text, spans in tagged]
         return pa.array(found, arrow_type)
 
     names = F.lit(None).cast("string") if file_name is None else file_name
     return documents.withColumn("secrets", F.arrow_udf(scan, spark_type)(utf8("text"), names))
 
 
-def _matches(text: str) -> list[Span]:
+def _matches(text: str, whole: bool = False) -> list[Span]:
     return [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole else 1))
         for kind, (pattern, shortest) in PATTERNS.items()
         if kind != "assign" or "=" in text or ":" in text
         for match in re.finditer(pattern, text)
@@ -144,8 +152,8 @@ def _labelled(passage: bytes, share: float) -> Example:
     return Example(passage, spans, code_share=share)
 
 
-def _all_spans(text: bytes, tagged: list[list[int]]) -> list[Span]:
-    spans = _matches(text.decode(errors="replace"))
+def _all_spans(text: bytes, tagged: list[list[int]], whole_matches: bool) -> list[Span]:
+    spans = _matches(text.decode(errors="replace"), whole_matches)
     if spans and tagged:
         _, starts, ends = zip(*spans)
         known = covered(len(text), starts, ends)
