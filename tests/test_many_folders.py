@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import files_under, rows_of
 from tracegap.sources.archive import RawArchive
+from tracegap.sources.gap_csv import GapCsvFolder
 
 
 def test_a_new_table_is_cut_into_ordered_files_without_side_files(spark, tmp_path):
@@ -25,3 +26,18 @@ def test_a_new_table_is_cut_into_ordered_files_without_side_files(spark, tmp_pat
         parts = [pq.ParquetFile(f).read()["distance"].to_pylist() for f in files_under(folder)]
         assert [*map(len, parts)] == [10, 10, 5] and sum(parts, []) == sorted(sum(parts, []))
         assert sorted(folder.iterdir()) == files_under(folder)
+
+
+def test_reports_are_listed_and_read_by_tasks(spark, tmp_path):
+    folder = tmp_path / "season=2025/round=01/session=a%2Fb"
+    folder.mkdir(parents=True)
+    header = "trecho_inicio_m,trecho_fim_m,ganho_perda_s,acumulado_s,vel_minima_kph\n"
+    (folder / "gap_A_20.csv").write_text(header + "0,100,0.5000,1.5000,\n100,200,,,87.3\n")
+    (folder / "gap_B.csv").write_text(header)
+    (folder / "notes.csv").write_text("not\na report\n")
+    lines = GapCsvFolder(spark, str(tmp_path)).read()
+    assert lines.inputFiles() == []
+    assert rows_of(lines) == [
+        (2025, 1, "a/b", "A ", 0, 100, 0.5, 1.5, None),
+        (2025, 1, "a/b", "A ", 100, 200, None, None, 87.3),
+    ]

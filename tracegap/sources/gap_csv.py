@@ -110,16 +110,25 @@ class GapCsvFolder:
         return materialize(join_to_few(drafts, faults, ["path"]))
 
     def read(self) -> DataFrame:
-        """All data lines, with the session and driver that their file's path names."""
+        """All data lines, with the session and driver that their file's path names.
+
+        Tasks list and read the files when the rows are asked for. No name reaches Spark's driver.
+        """
         if not files.exists(self.spark, f"{self.root}/season=*"):
             return files.no_rows(self.spark, StructType([*MANIFEST[: len(ENTRANT)], *LINE]))
-        stored = StructType([*LINE, *session_table.FOLDER_FIELDS])
-        lines = self.spark.read.options(basePath=self.root, pathGlobFilter="gap_*.csv").csv(
-            f"{self.root}/season=*", stored, header=True, mode="FAILFAST"
-        )
-        escaped = F.regexp_extract("_metadata.file_name", r"gap_(.*)\.csv", 1)
+        patterns = [*session_table.FOLDER_PATTERNS, "gap_*.csv"]
+        found = task_files.list_tree(self.spark, self.root, patterns).where(F.isnotnull("size"))
+        escaped = F.regexp_extract("path", r"/gap_([^/]*)\.csv$", 1)
         code = F.url_decode(F.translate(escaped, "_", "%")).alias("driver_code")
-        return session_table.with_session_key(lines).select(*SESSION, code, *LINE.names)
+        lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(r"[^\r\n]+"), 0)
+        values = F.from_csv("line", LINE.toDDL(), {"mode": "FAILFAST"})
+        return (
+            task_files.with_content(found, self.root)
+            .select(*session_table.session_in("path"), code, lines.alias("lines"))
+            .select(*ENTRANT, F.posexplode_outer("lines").alias("number", "line"))
+            .where(F.col("number") > 0)
+            .select(*ENTRANT, F.inline(F.array(values)))
+        )
 
     def _draft(self, fact: DataFrame, known: DataFrame, how: str) -> DataFrame:
         listed = F.struct("status", "sha256").alias("listed")
