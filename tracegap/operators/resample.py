@@ -124,16 +124,8 @@ class Resampler:
         a row, however many samples the series has, and the keys are stored once instead of once
         per point, which makes this the form to shuffle.
         """
-
-        def interpolated(name: str) -> Column:
-            indexes = F.sequence("_from", "_to")
-            return F.transform(indexes, lambda index: _value_at(name, index, grid)).alias(name)
-
-        def held(name: str) -> Column:
-            return F.array_repeat(name, F.col("_to") - F.col("_from") + 1).alias(name)
-
-        run = F.struct("_from", *map(interpolated, self.linear), *map(held, self.hold))
-        in_order = F.sort_array(F.collect_list(run))
+        values = [self._run(name, grid, F.col).alias(name) for name in (*self.linear, *self.hold)]
+        in_order = F.sort_array(F.collect_list(F.struct("_from", *values)))
         first_index = F.col("_runs")[0]["_from"]
         padding = F.array_repeat(F.lit(None), first_index)
         channels = [
@@ -147,6 +139,39 @@ class Resampler:
 
         return self._from_runs(series, grid, pack)
 
+    def to_anchors(self, series: Series, grid: Grid) -> DataFrame:
+        """Like ``to_arrays``, with the ``anchors`` of a series in place of its channels.
+
+        On a grid that is much finer than the samples, this is the smaller form to shuffle.
+        ``from_anchors`` completes it.
+        """
+        ends = ["_from", "_to", "_position", "_next_position"]
+        ahead = [f"_next_{name}" for name in self.linear]
+        in_order = F.sort_array(F.collect_list(F.struct(*ends, *self.linear, *ahead, *self.hold)))
+
+        def pack(runs: DataFrame) -> DataFrame:
+            packed = runs.groupBy(*series.keys).agg(in_order.alias("anchors"))
+            return packed.withColumn("first_index", F.col("anchors")[0]["_from"])
+
+        return self._from_runs(series, grid, pack)
+
+    def from_anchors(self, rows: DataFrame, grid: Grid) -> DataFrame:
+        """Swap the ``anchors`` of each row for the arrays that ``to_arrays`` would have given."""
+
+        def channel(name: str) -> Column:
+            runs = F.transform("anchors", lambda anchor: self._run(name, grid, anchor.getField))
+            return F.concat(F.array_repeat(F.lit(None), F.col("first_index")), F.flatten(runs))
+
+        channels = {name: channel(name) for name in (*self.linear, *self.hold)}
+        return rows.withColumns(channels).drop("anchors")
+
+    def _run(self, channel: str, grid: Grid, anchor: Callable[[str], Column]) -> Column:
+        """A channel at all grid points of one run. ``anchor`` gives that sample's values."""
+        if channel in self.hold:
+            return F.array_repeat(anchor(channel), anchor("_to") - anchor("_from") + 1)
+        indexes = F.sequence(anchor("_from"), anchor("_to"))
+        return F.transform(indexes, lambda index: _value_at(channel, index, grid, anchor))
+
     def _from_runs(
         self, series: Series, grid: Grid, build: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -180,11 +205,13 @@ class Resampler:
         return candidates.finish(build_from_runs, shorten=last_before_each_point)
 
 
-def _value_at(channel: str, index: Column, grid: Grid) -> Column:
+def _value_at(
+    channel: str, index: Column, grid: Grid, anchor: Callable[[str], Column] = F.col
+) -> Column:
     """A linear channel at a grid point of the anchor's run."""
-    value, following = F.col(channel), F.col("_next_position")
+    value, following = anchor(channel), anchor("_next_position")
     on_the_line = interpolate_linear(
-        grid.position(index), F.col("_position"), value, following, F.col(f"_next_{channel}")
+        grid.position(index), anchor("_position"), value, following, anchor(f"_next_{channel}")
     )
     return F.when(following.isNotNull(), on_the_line).otherwise(grid.past_the_end(value))
 

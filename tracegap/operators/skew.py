@@ -1,10 +1,12 @@
 """Ways to hand a group's values to its rows when one group may hold much of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracegap.operators.sizing import in_bounded_tasks
+
 SHARD = "shard"
 
 # A group of up to this many rows is not worth splitting.
@@ -52,6 +54,8 @@ def attach_baseline(
     is_baseline: Column,
     columns: Sequence[str],
     group_size: Column,
+    size: int = 0,
+    unpack: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Give every row ``baseline_<column>`` from the one baseline row of its group.
 
@@ -62,17 +66,25 @@ def attach_baseline(
     the root of ``group_size``, which may be an estimate, so neither the copying nor any one shard
     grows as fast as the group. The result is partitioned by ``keys`` and the added ``shard``
     column: an aggregation whose keys include them needs no further shuffle.
+
+    ``size`` bounds the tasks, as in ``in_bounded_tasks``. Rows may travel in a compact form, from
+    which ``unpack`` computes their ``columns`` once they are shuffled and sorted.
     """
     shards = F.ceil(F.sqrt(group_size / UNSPLIT_GROUP_ROWS)).cast("int")
     visits = F.when(is_baseline, F.sequence(F.lit(0), shards - 1)).otherwise(F.array("_home"))
     baseline = F.first(F.when(is_baseline, F.struct(*columns)), ignorenulls=True)
+    homed = rows.withColumn("_home", F.pmod(F.hash(*member), shards))
+    salted = homed.withColumn(SHARD, F.explode(visits))
+    if unpack is None:
+        salted = in_bounded_tasks(salted, [*keys, SHARD], size)
+    else:
+        salted = in_bounded_tasks(salted.repartition(*keys, SHARD), [*keys, SHARD], size)
+        salted = unpack(salted.sortWithinPartitions(*keys, SHARD))
     return (
-        rows.withColumn("_home", F.pmod(F.hash(*member), shards))
-        .withColumn(SHARD, F.explode(visits))
-        .withColumn("_baseline", baseline.over(Window.partitionBy(*keys, SHARD)))
+        salted.withColumn("_baseline", baseline.over(Window.partitionBy(*keys, SHARD)))
         .where(F.col(SHARD) == F.col("_home"))
         .select(
-            *rows.columns,
+            *salted.drop("_home", SHARD).columns,
             SHARD,
             *[F.col("_baseline")[name].alias(f"baseline_{name}") for name in columns],
         )
