@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import files_under, rows_of
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.gap_csv import GapCsvFolder
+from tracegap.sources.marts import Marts
 
 
 def test_a_new_table_is_cut_into_ordered_files_without_side_files(spark, tmp_path):
@@ -41,3 +42,16 @@ def test_reports_are_listed_and_read_by_tasks(spark, tmp_path):
         (2025, 1, "a/b", "A ", 0, 100, 0.5, 1.5, None),
         (2025, 1, "a/b", "A ", 100, 200, None, None, 87.3),
     ]
+
+
+def test_a_refresh_leaves_nothing_of_a_sessions_first_file(spark, tmp_path):
+    def gaps_of(code, rounds):
+        key = ["2025 AS season", "id AS round_number", "'Q' AS session_name"]
+        return spark.range(rounds).selectExpr(*key).withColumn("driver_code", F.lit(code))
+
+    marts, folder = Marts(spark, str(tmp_path)), tmp_path / "segment_gaps/season=2025"
+    marts.commit(gaps=gaps_of("old", 2))
+    replaced, kept = sorted(path for path in folder.rglob("*") if path.is_file())
+    marts.commit(gaps_of("new", 1), gaps=gaps_of("new", 1))
+    assert kept.exists() and not replaced.exists()
+    assert rows_of(marts.gaps.read(), "round_number", "driver_code") == [(0, "new"), (1, "old")]
