@@ -34,3 +34,7 @@ def test_a_fine_grid_is_filled_after_the_last_shuffle_with_the_same_values(spark
 
 def test_grids_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
     assert_bounded_and_right(small_tasks, awkward_dir, "grid_resolution_error")
+
+
+def test_keys_are_checked_in_bounded_tasks(small_tasks, awkward_dir):
+    assert_bounded_and_right(small_tasks, awkward_dir, "quality_report")

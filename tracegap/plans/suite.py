@@ -13,8 +13,9 @@ from tracegap.functions.text import composite_key
 from tracegap.keys import ENTRANT, SESSION
 from tracegap.operators import checks
 from tracegap.operators.columns import union_all
+from tracegap.operators.sizing import in_bounded_tasks
 from tracegap.plans import gaps, quality, staging, teams
-from tracegap.plans.comparison import as_pairs
+from tracegap.plans.comparison import GRID_STEPS, as_pairs
 from tracegap.plans.quality import REQUIRED_COLUMNS
 
 TEST = ["relation", "check_name", "column_name"]
@@ -62,6 +63,8 @@ def count_result_violations(
     # spread out and compared where they lie, instead of being shuffled one by one.
     stem = ["key_stem"]
     together = profiles.withColumn(*stem, composite_key(*ENTRANT)).repartition(*stem)
+    together = in_bounded_tasks(together, stem, profiles.count() * (GRID_STEPS + 1))
+    segments = in_bounded_tasks(fact, ["gap_id"], fact.count())
     unreconciled = quality.check_final_delta(as_pairs(profiles))
     unknown_drivers = quality.check_fact_drivers(fact, dimension)
     return union_all(
@@ -69,7 +72,7 @@ def count_result_violations(
             _column_tests("resample_to_grid", gaps.grid_table(together, stem), by, stem),
             _column_tests("delta_to_pole", gaps.delta_table(as_pairs(together), stem), by, stem),
             _of("delta_to_pole", checks.count_violations(unreconciled, "final_delta", by=by)),
-            _column_tests("segment_gaps", fact, by),
+            _column_tests("segment_gaps", segments, by),
             _of(
                 "segment_gaps",
                 checks.count_violations(unknown_drivers, "relationship", "driver_code", by),
