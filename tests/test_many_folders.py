@@ -55,3 +55,22 @@ def test_a_refresh_leaves_nothing_of_a_sessions_first_file(spark, tmp_path):
     marts.commit(gaps_of("new", 1), gaps=gaps_of("new", 1))
     assert kept.exists() and not replaced.exists()
     assert rows_of(marts.gaps.read(), "round_number", "driver_code") == [(0, "new"), (1, "old")]
+
+
+def test_a_new_table_and_a_session_added_to_it_store_the_same_types(spark, tmp_path):
+    rows = spark.range(2).selectExpr(
+        "2025 AS season",
+        "id AS round_number",
+        "'Q' AS session_name",
+        "'é' AS driver_code",
+        "1D AS lap_number",
+        "timestamp_ntz'2025-03-30 02:30:00.000001' AS lap_start_date",
+        "timestamp'2025-03-30 02:30:00Z' AS received_at",
+        "INTERVAL 90 SECONDS AS pit_stop",
+        "array(1.25, NULL) AS pressures",
+    )
+    stored = RawArchive(spark, str(tmp_path)).laps
+    stored.write(rows.where("round_number = 0"))
+    assert not [*(tmp_path / "laps/season=2025").rglob("*.crc")]
+    stored.write(rows.where("round_number = 1"))
+    assert rows_of(stored.read(schema=stored.stored_schema()), *rows.columns) == rows_of(rows)
