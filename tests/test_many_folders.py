@@ -1,9 +1,13 @@
 """Tables of many sessions: what it takes to write, list and read their folders."""
 
+import uuid
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import files_under, rows_of
+from tracegap.operators.columns import conform_columns
+from tracegap.sources import schemas
 from tracegap.sources.archive import RawArchive
 from tracegap.sources.gap_csv import GapCsvFolder
 from tracegap.sources.marts import Marts
@@ -74,3 +78,32 @@ def test_a_new_table_and_a_session_added_to_it_store_the_same_types(spark, tmp_p
     assert not [*(tmp_path / "laps/season=2025").rglob("*.crc")]
     stored.write(rows.where("round_number = 1"))
     assert rows_of(stored.read(schema=stored.stored_schema()), *rows.columns) == rows_of(rows)
+
+
+def many_sessions(spark, schema):
+    """One row in each of far more sessions than there are cores."""
+    count = 40 + 8 * spark.sparkContext.defaultParallelism
+    key = ["2025 AS season", "id AS round_number", "'Q' AS session_name", "'A' AS driver_code"]
+    return conform_columns(spark.range(count).selectExpr(*key), schema)
+
+
+def assert_listed_in_bulk(spark, action):
+    """Run an action that lists folders, with few tasks in each stage, and return its result."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert max(tasks) <= 2 * context.defaultParallelism
+    return result
+
+
+def test_the_archive_is_not_listed_with_a_task_for_each_session(spark, tmp_path):
+    stored, rows = RawArchive(spark, str(tmp_path)).laps, many_sessions(spark, schemas.LAPS)
+    stored.write(rows)
+    assert assert_listed_in_bulk(spark, stored.read).count() == rows.count()
+    assert assert_listed_in_bulk(spark, stored.stored_schema) == stored.schema

@@ -4,6 +4,7 @@ import errno
 import os
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from tracegap.session import temporary_setting
 
 _SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Writes partitioned and sorted rows into a private folder, in place of Spark's own writer.
 Fill = Callable[[DataFrame, str], None]
@@ -49,6 +51,16 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return resolve(spark, path)[0].getUri().getScheme() == "file"
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark's readers list folders with two tasks a core.
+
+    They otherwise start a task for each folder, which costs far more time than the listing and
+    sends the driver far more than the names found.
+    """
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return temporary_setting(spark, _LISTING_TASKS_SETTING, str(tasks))
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it exists."""
     system, location = resolve(spark, path)

@@ -126,7 +126,8 @@ class SessionTable:
         paths = self._paths_of(sessions)
         if not paths:
             return self.schema
-        found = self.spark.read.options(basePath=self.root, mergeSchema=True).parquet(*paths)
+        with files.listing_in_bulk(self.spark):
+            found = self.spark.read.options(basePath=self.root, mergeSchema=True).parquet(*paths)
         return extend_schema(self.schema, found.drop(*FOLDERS).schema)
 
     def read_session(
@@ -171,7 +172,8 @@ class SessionTable:
         in_files = [field for field in schema if field.name not in SESSION]
         stored = StructType([*in_files, *FOLDER_FIELDS])
         if paths:
-            rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
+            with files.listing_in_bulk(self.spark):
+                rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
         else:
             rows = files.no_rows(self.spark, stored)
         return with_session_key(rows)
