@@ -107,3 +107,9 @@ def test_the_archive_is_not_listed_with_a_task_for_each_session(spark, tmp_path)
     stored.write(rows)
     assert assert_listed_in_bulk(spark, stored.read).count() == rows.count()
     assert assert_listed_in_bulk(spark, stored.stored_schema) == stored.schema
+
+
+def test_stored_test_results_are_listed_in_bulk(spark, tmp_path):
+    marts, rows = Marts(spark, str(tmp_path)), many_sessions(spark, schemas.TEST_RESULTS)
+    marts.commit(test_results=rows)
+    assert assert_listed_in_bulk(spark, marts.test_results.read).count() == rows.count()
