@@ -5,7 +5,10 @@ import pytest
 from tests import worked_session as worked
 from tests.builders import comparison
 from tests.compare import assert_same_rows, executed_plan, rows_of, stated
+from tracegap.keys import SESSION
 from tracegap.operators.sizing import TASK_ROWS_SETTING
+from tracegap.plans import gaps, suite, teams
+from tracegap.plans.comparison import as_pairs
 from tracegap.queries.catalog import all_queries
 
 SIZED_SHUFFLE = "REPARTITION_BY_NUM"
@@ -38,3 +41,13 @@ def test_grids_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
 
 def test_keys_are_checked_in_bounded_tasks(small_tasks, awkward_dir):
     assert_bounded_and_right(small_tasks, awkward_dir, "quality_report")
+
+
+def test_the_gates_check_each_sessions_keys_in_bounded_tasks(small_tasks):
+    compared = comparison(small_tasks, worked.laps(), worked.samples())
+    profiles, drivers = compared.stored_profiles(), teams.driver_dimension(compared.laps)
+    fact = gaps.gap_fact(as_pairs(profiles))
+    counts = suite.count_result_violations(profiles.union(profiles), fact, drivers, SESSION)
+    assert SIZED_SHUFFLE in executed_plan(counts)
+    repeats = {r.relation: r.violations for r in counts.collect() if r.check_name == "unique"}
+    assert repeats == {"resample_to_grid": 3 * 501, "delta_to_pole": 3 * 501, "segment_gaps": 0}
