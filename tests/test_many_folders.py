@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import files_under, rows_of
+from tracegap.jobs.transform import check_marts
 from tracegap.operators.columns import conform_columns
 from tracegap.sources import schemas
 from tracegap.sources.archive import RawArchive
@@ -113,3 +114,9 @@ def test_stored_test_results_are_listed_in_bulk(spark, tmp_path):
     marts, rows = Marts(spark, str(tmp_path)), many_sessions(spark, schemas.TEST_RESULTS)
     marts.commit(test_results=rows)
     assert assert_listed_in_bulk(spark, marts.test_results.read).count() == rows.count()
+
+
+def test_both_marts_are_listed_in_bulk_to_be_checked(spark, tmp_path):
+    marts, rows = Marts(spark, str(tmp_path)), many_sessions(spark, schemas.GAP_FACT)
+    marts.commit(gaps=rows, drivers=rows.where("round_number != 7"))
+    assert assert_listed_in_bulk(spark, lambda: check_marts(marts)).count() == 1
