@@ -6,6 +6,8 @@ from tests import worked_session as worked
 from tests.builders import comparison
 from tests.compare import assert_same_rows, executed_plan, rows_of, stated
 from tracegap.keys import SESSION
+from tracegap.operators import running
+from tracegap.operators.series import Series
 from tracegap.operators.sizing import TASK_ROWS_SETTING
 from tracegap.plans import gaps, suite, teams
 from tracegap.plans.comparison import as_pairs
@@ -51,3 +53,28 @@ def test_the_gates_check_each_sessions_keys_in_bounded_tasks(small_tasks):
     assert SIZED_SHUFFLE in executed_plan(counts)
     repeats = {r.relation: r.violations for r in counts.collect() if r.check_name == "unique"}
     assert repeats == {"resample_to_grid": 3 * 501, "delta_to_pole": 3 * 501, "segment_gaps": 0}
+
+
+@pytest.mark.parametrize("size", [2000, 8000])
+def test_a_windows_tasks_do_not_grow_with_the_table(small_tasks, size):
+    rows = small_tasks.range(size).selectExpr("id DIV 4 AS key", "id")
+    numbered = Series.of(rows, ["key"], ["id"]).running(place=running.row_number()).rows()
+    found = numbered.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert found.task.value_counts().max() < 3 * int(small_tasks.conf.get(TASK_ROWS_SETTING))
+    assert len(found) == size and (found.place == found.id % 4 + 1).all()
+
+
+def test_picked_series_are_shuffled_once_and_bucketed_ones_never(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "10")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(20 * spark.sparkContext.defaultParallelism).selectExpr("id % 5 key", "id")
+    wanted = session.range(2).selectExpr("3 + id DIV 2 AS key")
+    picked = Series.of(rows, ["key"], ["id"]).only(wanted).running(n=running.row_number()).rows()
+    assert rows_of(picked, "id") == rows_of(rows.where("key = 3"), "id")
+    above_the_join, _, below = executed_plan(picked).partition("SortMergeJoin")
+    assert "Exchange" not in above_the_join and SIZED_SHUFFLE in below
+
+    rows.write.bucketBy(2, "key").saveAsTable("series_by_key", path=str(tmp_path / "table"))
+    stored = Series.of(session.table("series_by_key"), ["key"], ["id"])
+    assert "Exchange" not in executed_plan(stored.running(n=running.row_number()).rows())

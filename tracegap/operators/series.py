@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tracegap.functions.windows import ascending, ordered_window
 from tracegap.operators.running import ROW, Running
 from tracegap.operators.sieve import sift
+from tracegap.operators.sizing import is_bucketed, tasks_for
 from tracegap.operators.skew import fits_broadcast, join_by_group
 from tracegap.sources.scratch import Step, materialize
 
@@ -35,13 +36,15 @@ def block_rows(spark: SparkSession) -> int:
 class Series:
     """A table of series, each identified by ``keys`` and sorted by ``order``, nulls last.
 
-    Null keys form series like any other value. ``long`` is None if all series are short.
+    Null keys form series like any other value. ``long`` is None if all series are short. If
+    the short ones are many and not yet shuffled, ``tasks`` tells among how many to divide them.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     short: DataFrame
     long: DataFrame | None = None
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -62,22 +65,27 @@ class Series:
         # A hash is cheaper to count than the keys. A collision only sends a series the long way.
         key = F.xxhash64(*keys).alias("_key")
         sizes = rows.groupBy(key).count() if sizes is None else sizes.select(key, "count")
-        long_keys = sizes.where(F.col("count") > most_rows).select("_key")
-        if long_keys.count() == 0:
-            return cls(keys, order, rows)
-
-        keyed, long_keys = rows.select("*", key), materialize(long_keys)
+        is_long = F.col("count") > most_rows
+        short_size = F.sum(F.when(~is_long, F.col("count")))
+        long_series, short_rows = sizes.agg(F.count_if(is_long), short_size).first()
+        tasks = tasks_for(rows.sparkSession, short_rows or 0)
+        if tasks and is_bucketed(rows, keys):
+            tasks = None
+        if long_series == 0:
+            return cls(keys, order, rows, tasks=tasks)
+
+        keyed, long_keys = rows.select("*", key), materialize(sizes.where(is_long).select("_key"))
         short, long = (
             join_by_group(keyed, long_keys, ["_key"], how).drop("_key")
             for how in ("left_anti", "left_semi")
         )
         long = long if copies_matter else long.distinct()
-        return cls(keys, order, short, _cut_into_blocks(long, keys, order, most_rows))
+        return cls(keys, order, short, _cut_into_blocks(long, keys, order, most_rows), tasks)
 
     def running(self, **functions: Running) -> "Series":
         """Add window functions from ``tracegap.operators.running`` as columns."""
         window = ordered_window(self.keys, self.order)
-        return self._step(
+        return self._shuffled()._step(
             lambda rows: rows.withColumns({name: f.local(window) for name, f in functions.items()}),
             lambda rows: _block_by_block(rows, self.keys, functions),
         )
@@ -98,15 +106,14 @@ class Series:
         """
         keys = wanted.select(*self.keys)
         if fits_broadcast(keys):
-            return self.join(F.broadcast(keys), "left_semi")
-        return self._step(lambda rows: sift(rows, keys)).join(keys, "left_semi")
+            return self._join(F.broadcast(keys), "left_semi")
+        sifted = self._step(lambda rows: sift(rows, keys))
+        # Spark would move a semi join ahead of the division into tasks, and so shuffle twice.
+        return sifted.join(keys.distinct()) if self.tasks else sifted.join(keys, "left_semi")
 
     def join(self, per_series: DataFrame, how: str = "inner") -> "Series":
         """Join a table with one row per series."""
-        return self._step(
-            lambda rows: rows.join(per_series, list(self.keys), how),
-            lambda rows: join_by_group(rows, per_series, self.keys, how),
-        )
+        return self._shuffled()._join(per_series, how)
 
     def rows(self) -> DataFrame:
         """The rows of all series."""
@@ -127,6 +134,17 @@ class Series:
             return step(self.short)
         return step(self.short).unionByName(step(shorten(self.long.drop(ROW, "_block"))))
 
+    def _shuffled(self) -> "Series":
+        if self.tasks is None:
+            return self
+        return replace(self, short=self.short.repartition(self.tasks, *self.keys), tasks=None)
+
+    def _join(self, per_series: DataFrame, how: str) -> "Series":
+        return self._step(
+            lambda rows: rows.join(per_series, list(self.keys), how),
+            lambda rows: join_by_group(rows, per_series, self.keys, how),
+        )
+
     def _step(self, for_short: Step, for_long: Step | None = None) -> "Series":
         long = None if self.long is None else (for_long or for_short)(self.long)
         return replace(self, short=for_short(self.short), long=long)

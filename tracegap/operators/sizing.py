@@ -28,3 +28,9 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFra
     """
     tasks = tasks_for(rows.sparkSession, size)
     return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def is_bucketed(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether rows are stored in buckets that spare them the shuffle by ``keys`` altogether."""
+    grouped = rows.groupBy(*keys).count()
+    return "Bucketed: true" in grouped._jdf.queryExecution().executedPlan().toString()
