@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import files_under, rows_of
+from tracegap.jobs.ingest import folder_inventory
 from tracegap.jobs.transform import check_marts
 from tracegap.operators.columns import conform_columns
 from tracegap.sources import schemas
@@ -120,3 +121,11 @@ def test_both_marts_are_listed_in_bulk_to_be_checked(spark, tmp_path):
     marts, rows = Marts(spark, str(tmp_path)), many_sessions(spark, schemas.GAP_FACT)
     marts.commit(gaps=rows, drivers=rows.where("round_number != 7"))
     assert assert_listed_in_bulk(spark, lambda: check_marts(marts)).count() == 1
+
+
+def test_the_inventory_lists_both_raw_tables_in_bulk(spark, tmp_path):
+    archive = RawArchive(spark, str(tmp_path))
+    for stored in archive.tables.values():
+        stored.write(rows := many_sessions(spark, stored.schema))
+    found = assert_listed_in_bulk(spark, lambda: folder_inventory(archive))
+    assert found.where("row_count = 1").count() == 2 * rows.count()
