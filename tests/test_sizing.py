@@ -78,3 +78,7 @@ def test_picked_series_are_shuffled_once_and_bucketed_ones_never(spark, tmp_path
     rows.write.bucketBy(2, "key").saveAsTable("series_by_key", path=str(tmp_path / "table"))
     stored = Series.of(session.table("series_by_key"), ["key"], ["id"])
     assert "Exchange" not in executed_plan(stored.running(n=running.row_number()).rows())
+
+
+def test_corners_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
+    assert_bounded_and_right(small_tasks, awkward_dir, "corner_gaps")
