@@ -82,3 +82,7 @@ def test_picked_series_are_shuffled_once_and_bucketed_ones_never(spark, tmp_path
 
 def test_corners_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
     assert_bounded_and_right(small_tasks, awkward_dir, "corner_gaps")
+
+
+def test_corner_phases_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
+    assert_bounded_and_right(small_tasks, awkward_dir, "corner_phase_gaps")
