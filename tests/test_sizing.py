@@ -86,3 +86,7 @@ def test_corners_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
 
 def test_corner_phases_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
     assert_bounded_and_right(small_tasks, awkward_dir, "corner_phase_gaps")
+
+
+def test_legal_laps_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
+    assert_bounded_and_right(small_tasks, awkward_dir, "segment_gaps_legal_laps")
