@@ -90,3 +90,7 @@ def test_corner_phases_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
 
 def test_legal_laps_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
     assert_bounded_and_right(small_tasks, awkward_dir, "segment_gaps_legal_laps")
+
+
+def test_the_metre_grid_is_reconciled_in_bounded_tasks(small_tasks, awkward_dir):
+    assert_bounded_and_right(small_tasks, awkward_dir, "reconciliation_bias")

@@ -58,7 +58,7 @@ def reconciliation_bias(comparison: LapComparison) -> DataFrame:
     final_delta = F.try_element_at(F.array_compact(deltas), F.lit(-1))
     error = F.col("error")
     return (
-        pair_with_baseline(profiles, SESSION, is_pole_driver())
+        pair_with_baseline(profiles, SESSION, is_pole_driver(), laps=comparison.lap_count)
         .withColumn("error", final_delta - timing.stopwatch_gap()["total_gap_seconds"])
         .where(~is_pole_driver() & error.isNotNull())
         .groupBy(*SESSION)
@@ -172,8 +172,9 @@ def sector_line_errors(comparison: LapComparison) -> DataFrame:
         pole_split, pole_at(past - 1), gaps.delta_at(past - 1), pole_at(past), gaps.delta_at(past)
     )
     by_stopwatch = F.get("splits", "line") - pole_split
+    laps = comparison.lap_count
     return (
-        pair_with_baseline(profiles, SESSION, is_pole_driver(), also=["splits"])
+        pair_with_baseline(profiles, SESSION, is_pole_driver(), also=["splits"], laps=laps)
         .select("*", F.posexplode("baseline_splits").alias("line", "pole_split"))
         .withColumn("past_the_line", F.explode(F.slice(crossings, 1, 1)))
         .select(
