@@ -94,3 +94,7 @@ def test_legal_laps_are_compared_in_bounded_tasks(small_tasks, awkward_dir):
 
 def test_the_metre_grid_is_reconciled_in_bounded_tasks(small_tasks, awkward_dir):
     assert_bounded_and_right(small_tasks, awkward_dir, "reconciliation_bias")
+
+
+def test_recurring_losses_are_found_in_bounded_tasks(small_tasks, awkward_dir):
+    assert_bounded_and_right(small_tasks, awkward_dir, "recurring_corner_losses")
