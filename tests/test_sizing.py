@@ -52,7 +52,9 @@ def test_the_gates_check_each_sessions_keys_in_bounded_tasks(small_tasks):
     counts = suite.count_result_violations(profiles.union(profiles), fact, drivers, SESSION)
     assert SIZED_SHUFFLE in executed_plan(counts)
     repeats = {r.relation: r.violations for r in counts.collect() if r.check_name == "unique"}
-    assert repeats == {"resample_to_grid": 3 * 501, "delta_to_pole": 3 * 501, "segment_gaps": 0}
+    # One of the three traces starts a tenth into its lap.
+    points = 501 + 501 + 451
+    assert repeats == {"resample_to_grid": points, "delta_to_pole": points, "segment_gaps": 0}
 
 
 @pytest.mark.parametrize("size", [2000, 8000])
