@@ -163,7 +163,9 @@ def _refresh_as_of(
     if skipped := unfinished.count():
         log.warning("%d sessions are only half landed and were not refreshed", skipped)
     sessions = materialize(outside_sessions(sessions.select(*SESSION).distinct(), unfinished))
-    laps, telemetry = archive.laps.read(sessions), archive.telemetry.read(sessions)
+    # The gates scan the laps many times, and each scan of the archive opens a file per session.
+    laps = materialize(archive.laps.read(sessions).hint("rebalance", *SESSION))
+    telemetry = archive.telemetry.read(sessions)
     checked = run_gates(staging.stage_laps(laps), staging.stage_samples(telemetry), **options)
     computed = {**_tables(checked), "built_from": inside_sessions(revisions, sessions)}
 

@@ -1,13 +1,15 @@
-"""Filling a new table of very many small folders on a mounted disk.
+"""Filling very many small new folders on a mounted disk, of a new table or of a stored one.
 
 Without its native library, Hadoop starts a process to set the permissions of each folder, file and
 checksum file there. For a small session that takes many times as long as writing its rows. Here
 Spark still partitions and sorts the rows, and its tasks write the same layout through Arrow.
 """
 
+import errno
+import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -16,12 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracegap.operators.skew import join_by_group
 from tracegap.sources import files, task_files
+from tracegap.sources.scratch import materialize
 
 # How Spark names a folder: the characters that it percent-encodes, and its word for no text.
 ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]"""
@@ -30,6 +34,9 @@ EMPTY_IN_FOLDERS = "__HIVE_DEFAULT_PARTITION__"
 # A task holds rows up to about this size before it writes them.
 ROW_GROUP_BYTES = 32 << 20
 
+# Fewer new folders than this are not worth a write of their own.
+LEAST_NEW_FOLDERS = 32
+
 # Where Spark looks for its own types in a file's footer.
 _SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 
@@ -51,6 +58,70 @@ def fill_folders(
     task_files.for_each_path(written, root, partial(_reveal, uuid.uuid4()))
 
 
+def write_new_apart(
+    rows: DataFrame, targets: DataFrame, root: str, write: Callable[[DataFrame, str], None]
+) -> None:
+    """Do what ``write(rows, root)`` does, but spare the folders that ``root`` lacks its overwrite.
+
+    ``targets`` has the folder columns of the rows, each folder once. The new folders are written as
+    a private new table, from which tasks move each into place whole. The rows may be read twice.
+    """
+    spark, folders = rows.sparkSession, targets.columns
+    is_stored = files.is_mounted(spark, root) and files.exists(spark, root)
+    if not is_stored or len(targets.take(LEAST_NEW_FOLDERS)) < LEAST_NEW_FOLDERS:
+        return write(rows, root)
+    targets = materialize(_with_new_path(targets, root))
+    total, added = targets.agg(F.count("*"), F.count("path")).first()
+    if added < LEAST_NEW_FOLDERS:
+        return write(rows, root)
+
+    new, draft = targets.where(F.isnotnull("path")), f"{root}/.draft-{uuid.uuid4().hex}"
+    try:
+        write(join_by_group(rows, new.drop("path"), folders, "left_semi"), draft)
+        move = partial(_move_unless_taken, FileSystem.from_uri(task_files.task_uri(spark, root))[1])
+        task_files.for_each_path(new.select("path", F.col("path").alias("name")), draft, move)
+        all_moved = task_files.list_folders(new, draft, "*").count() == 0
+    finally:
+        files.remove_own(spark, draft)
+    if not all_moved:
+        # Another job has made one of the folders meanwhile, so it must be replaced after all.
+        write(rows, root)
+    elif added < total:
+        write(join_by_group(rows, new.drop("path"), folders, "left_anti"), root)
+
+
+def _with_new_path(targets: DataFrame, root: str) -> DataFrame:
+    """Add the ``path`` of each folder that ``root`` lacks.
+
+    Null and empty text share a folder but do not join, so such a folder never counts as new.
+    """
+    uri, folders = task_files.task_uri(targets.sparkSession, root), targets.columns
+
+    @F.arrow_udf("string")
+    def new_path(keys: pa.Array) -> pa.Array:
+        system, base = FileSystem.from_uri(uri)
+        paths = (_path(key) if all(key.values()) else None for key in keys.to_pylist())
+
+        def is_new(path: str) -> bool:
+            return system.get_file_info(f"{base}/{path}").type == FileType.NotFound
+
+        return pa.array([path if path and is_new(path) else None for path in paths], pa.string())
+
+    as_text = [F.col(name).cast("string").alias(name) for name in folders]
+    return targets.withColumn("path", new_path(F.struct(*as_text)))
+
+
+def _move_unless_taken(root: str, system: FileSystem, source: str, name: str) -> None:
+    system.create_dir(f"{root}/{name}".rpartition("/")[0])
+    try:
+        os.rename(source, f"{root}/{name}")
+    except OSError as error:
+        # An earlier attempt of this task may have moved the folder already.
+        is_repeat = error.errno == errno.ENOENT and os.path.isdir(f"{root}/{name}")
+        if not is_repeat and error.errno not in (errno.EEXIST, errno.ENOTEMPTY):
+            raise
+
+
 def _write_hidden(
     uri: str,
     folders: list[str],
@@ -79,7 +150,7 @@ def _pieces(
         keys, values = batch.select(folders), batch.drop_columns(folders)
         changes = np.any([pc.not_equal(key[1:], key[:-1]) for key in keys.columns], axis=0)
         for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
-            folder = "/".join(f"{name}={_escaped(keys[name][start].as_py())}" for name in folders)
+            folder = _path({name: keys[name][start].as_py() for name in folders})
             while start < end:
                 if folder != current or held == file_rows:
                     current, number, held = folder, number + 1, 0
@@ -88,6 +159,10 @@ def _pieces(
                 start, held = start + taken, held + taken
 
 
+def _path(key: Mapping[str, str]) -> str:
+    return "/".join(f"{name}={_escaped(value)}" for name, value in key.items())
+
+
 def _escaped(value: str) -> str:
     return re.sub(ESCAPED_IN_FOLDERS, lambda odd: f"%{ord(odd[0]):02X}", value) or EMPTY_IN_FOLDERS
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracegap.functions.windows import ascending
 from tracegap.operators.sizing import in_bounded_tasks
 from tracegap.sources import files
-from tracegap.sources.new_folders import fill_folders
+from tracegap.sources.new_folders import fill_folders, write_new_apart
 from tracegap.sources.scratch import materialize
 
 FILE_ROWS = 1_000_000
@@ -40,7 +40,22 @@ def write_sorted_folders(
     """
     if file_rows < 1:
         raise ValueError("a file must be allowed at least one row")
-    sizes = rows.groupBy(F.xxhash64(*folders).alias("_folder")).count()
+    sizes = rows.groupBy(*folders).count()
+    if files.exists(rows.sparkSession, root):
+        sizes = materialize(sizes)
+    write = partial(_write_sorted, sizes=sizes, folders=folders, order=order, file_rows=file_rows)
+    write_new_apart(rows, sizes.select(*folders), root, write)
+
+
+def _write_sorted(
+    rows: DataFrame,
+    root: str,
+    sizes: DataFrame,
+    folders: Sequence[str],
+    order: Sequence[str],
+    file_rows: int,
+) -> None:
+    """Write the rows of some or all of the folders that ``sizes`` counts."""
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     even_share = total // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     task_rows = max(min(even_share, FILE_ROWS), LEAST_FILES_PER_TASK * file_rows)
@@ -52,7 +67,8 @@ def write_sorted_folders(
     else:
         if total > MOST_TASKS * MOST_FILES_PER_TASK * file_rows:
             raise ValueError("too many files for one write; allow more rows or take fewer folders")
-        large = materialize(sizes.where(F.col("count") > task_rows).select("_folder"))
+        folder = F.xxhash64(*folders).alias("_folder")
+        large = materialize(sizes.where(F.col("count") > task_rows).select(folder))
         spread = _in_ranges(rows, folders, order, large, min(ceil(total / task_rows), MOST_TASKS))
     in_order = spread.sortWithinPartitions(*folders, *ascending(order))
     fill = partial(fill_folders, folders=folders, file_rows=file_rows)
