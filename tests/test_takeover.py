@@ -99,3 +99,19 @@ def test_an_interrupted_import_shows_as_unfinished_until_a_rerun(spark, archive,
     assert values_of(archive.finished_laps(), "driver_code") == ["A", "A", "Z"]
     assert len(plainly_read(spark, archive.telemetry.root)[1]) == 3
     assert set(untouched) < set(files_under(tmp_path))
+
+
+def test_the_folders_of_one_table_file_are_decoded_on_several_cores(spark):
+    folders = [provider_folder(n, LAPS, SAMPLES, round_number=n) for n in range(40)]
+    found = files_in_table(table(spark, "provider_folders", folders).coalesce(1))
+    tasks = values_of(found.selectExpr("spark_partition_id() AS task"), "task")
+    assert len(tasks) == 80 and len(set(tasks)) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
+def test_excluded_drivers_are_found_without_reading_the_laps_back(spark, archive, monkeypatch):
+    laps = provider_file(Driver=["A", "B", "B"], LapTime_seconds=[60.0, 62.0, 61.0])
+    folders = table(spark, "provider_folders", [provider_folder(1, laps, SAMPLES)])
+    monkeypatch.setattr(archive.laps, "read", lambda *_: pytest.fail("the laps were read back"))
+    import_files(files_in_table(folders), archive)
+    excluded = rows_of(archive.exclusions.read(), "driver_code", "lap_rows", "best_lap_seconds")
+    assert excluded == [("B", 2, 61.0)]

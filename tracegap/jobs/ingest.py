@@ -96,10 +96,15 @@ def store_laps(archive: RawArchive, sessions: DataFrame, laps: DataFrame) -> Non
     archive.laps.write(laps)
 
 
-def store_telemetry(archive: RawArchive, sessions: DataFrame, samples: DataFrame) -> None:
-    """Replace their telemetry and excluded drivers, even by nothing, and mark them finished."""
-    samples = materialize(samples)
-    excluded = materialize(landing.excluded_drivers(archive.laps.read(sessions), samples, sessions))
+def store_telemetry(
+    archive: RawArchive, sessions: DataFrame, samples: DataFrame, laps: DataFrame | None = None
+) -> None:
+    """Replace their telemetry and excluded drivers, even by nothing, and mark them finished.
+
+    A caller who still has the ``laps`` that it stored saves reading them back, a file per session.
+    """
+    samples, laps = materialize(samples), archive.laps.read(sessions) if laps is None else laps
+    excluded = materialize(landing.excluded_drivers(laps, samples, sessions))
     tables = (archive.telemetry, samples), (archive.exclusions, excluded)
     side_by_side(archive.spark, [partial(table.replace, sessions, rows) for table, rows in tables])
     archive.finish(sessions)

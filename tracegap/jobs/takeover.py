@@ -36,6 +36,7 @@ def import_files(found: DataFrame, archive: RawArchive) -> DataFrame:
     if not sessions.isEmpty():
         readable = inside_sessions(found, sessions)
         sessions = sessions.withColumn("download_id", F.lit(None).cast("long"))
-        store_laps(archive, sessions, materialize(decode_files(readable, "laps")))
-        store_telemetry(archive, sessions, decode_files(readable, "telemetry"))
+        laps = materialize(decode_files(readable, "laps"))
+        store_laps(archive, sessions, laps)
+        store_telemetry(archive, sessions, decode_files(readable, "telemetry"), laps)
     return outcomes

@@ -48,11 +48,16 @@ def files_in_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def files_in_table(folders: DataFrame) -> DataFrame:
-    """The ``FILES`` of each session's newest row in a table of ``PROVIDER_FOLDERS``."""
+    """The ``FILES`` of each session's newest row in a table of ``PROVIDER_FOLDERS``.
+
+    A file costs time to decode however few bytes it has, so they are dealt out to all cores.
+    """
     newest = folders.groupBy(*SESSION).agg(F.max("folder_id").alias("folder_id"))
     contents = [F.col(f"{kind}_file").alias(kind) for kind in KINDS]
-    return folders.join(newest, "folder_id", "left_semi").unpivot(
-        SESSION, contents, "kind", "content"
+    return (
+        folders.join(materialize(newest.select("folder_id")), "folder_id", "left_semi")
+        .repartition(folders.sparkSession.sparkContext.defaultParallelism, *SESSION)
+        .unpivot(SESSION, contents, "kind", "content")
     )
 
 
