@@ -9,6 +9,9 @@ from tracegap.functions.numeric import exceeds_tolerance
 from tracegap.operators.columns import all_present, complete_rows
 from tracegap.operators.skew import join_by_group
 
+# So many consecutively numbered keys are counted in one entry of an aggregate.
+KEYS_PER_ENTRY = 16
+
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every listed column that is null in it, named in ``column_name``."""
@@ -80,17 +83,27 @@ def count_column_violations(
     required: Sequence[str],
     scope: Sequence[str] = (),
     by: Sequence[str] = (),
+    numbered_by: str | None = None,
 ) -> DataFrame:
     """Count, in one pass, the repeated values of ``key`` and the nulls in it and in ``required``.
 
     The key must be unique within ``scope`` and ``by``. Rows that are already partitioned by
     ``scope`` are not shuffled.
+
+    If the keys of a scope are equal exactly where a column of whole numbers is, name it in
+    ``numbered_by``. Every key still has a counter, but neighbours share one entry of the aggregate.
     """
+    if numbered_by is None:
+        width, entry, place = 1, F.col(key), F.lit(0)
+    else:
+        width, place = KEYS_PER_ENTRY, F.pmod(F.col(numbered_by), F.lit(KEYS_PER_ENTRY))
+        entry = F.col(numbered_by) - place
     checked = [key, *required]
-    per_key = rows.groupBy(*dict.fromkeys([*by, *scope, key])).agg(
-        F.count("*").alias("_rows"),
+    placed = rows.withColumns({"_entry": entry, "_place": F.when(F.isnotnull(key), place)})
+    entries = placed.groupBy(*dict.fromkeys([*by, *scope, "_entry"])).agg(
+        *[F.count(F.when(F.col("_place") == at, 1)).alias(f"_rows_{at}") for at in range(width)],
         *[F.count_if(F.col(name).isNull()).alias(f"_null_{name}") for name in checked],
     )
-    repeated = F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1))
+    repeated = F.sum(sum((F.col(f"_rows_{at}") > 1).cast("int") for at in range(width)))
     nulls = [tally("not_null", name, F.sum(f"_null_{name}")) for name in checked]
-    return count_tallies(per_key, [tally("unique", key, repeated), *nulls], by)
+    return count_tallies(entries, [tally("unique", key, repeated), *nulls], by)

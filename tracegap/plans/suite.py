@@ -67,10 +67,11 @@ def count_result_violations(
     segments = in_bounded_tasks(fact, ["gap_id"], fact.count())
     unreconciled = quality.check_final_delta(as_pairs(profiles))
     unknown_drivers = quality.check_fact_drivers(fact, dimension)
+    grid, deltas = gaps.grid_table(together, stem), gaps.delta_table(as_pairs(together), stem)
     return union_all(
         [
-            _column_tests("resample_to_grid", gaps.grid_table(together, stem), by, stem),
-            _column_tests("delta_to_pole", gaps.delta_table(as_pairs(together), stem), by, stem),
+            _column_tests("resample_to_grid", grid, by, stem, "grid_index"),
+            _column_tests("delta_to_pole", deltas, by, stem, "grid_index"),
             _of("delta_to_pole", checks.count_violations(unreconciled, "final_delta", by=by)),
             _column_tests("segment_gaps", segments, by),
             _of(
@@ -142,10 +143,15 @@ def _of(relation: str, counts: DataFrame) -> DataFrame:
 
 
 def _column_tests(
-    relation: str, rows: DataFrame, by: Sequence[str], scope: Sequence[str] = ()
+    relation: str,
+    rows: DataFrame,
+    by: Sequence[str],
+    scope: Sequence[str] = (),
+    numbered_by: str | None = None,
 ) -> DataFrame:
     key, *required = REQUIRED_COLUMNS[relation]
-    return _of(relation, checks.count_column_violations(rows, key, required, scope, by))
+    counts = checks.count_column_violations(rows, key, required, scope, by, numbered_by)
+    return _of(relation, counts)
 
 
 def _sample_tests(census: DataFrame, by: Sequence[str]) -> DataFrame:
