@@ -77,6 +77,18 @@ def count_violations(
     return count_tallies(offenders, [tally(check_name, column_name, F.count("*"))], by)
 
 
+def count_orphans(
+    child: DataFrame, parent: DataFrame, key: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Count the rows of ``check_relationship``, under the name of the key's last part.
+
+    Each key is looked up once, however many rows have it, so no child row is shuffled or sorted.
+    """
+    per_key = child.groupBy(*dict.fromkeys([*by, *key])).agg(F.count("*").alias("_rows"))
+    orphans = check_relationship(per_key, parent, key)
+    return count_tallies(orphans, [tally("relationship", key[-1], F.sum("_rows"))], by)
+
+
 def count_column_violations(
     rows: DataFrame,
     key: str,

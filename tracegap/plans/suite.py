@@ -66,7 +66,6 @@ def count_result_violations(
     together = in_bounded_tasks(together, stem, profiles.count() * (GRID_STEPS + 1))
     segments = in_bounded_tasks(fact, ["gap_id"], fact.count())
     unreconciled = quality.check_final_delta(as_pairs(profiles))
-    unknown_drivers = quality.check_fact_drivers(fact, dimension)
     grid, deltas = gaps.grid_table(together, stem), gaps.delta_table(as_pairs(together), stem)
     return union_all(
         [
@@ -74,10 +73,7 @@ def count_result_violations(
             _column_tests("delta_to_pole", deltas, by, stem, "grid_index"),
             _of("delta_to_pole", checks.count_violations(unreconciled, "final_delta", by=by)),
             _column_tests("segment_gaps", segments, by),
-            _of(
-                "segment_gaps",
-                checks.count_violations(unknown_drivers, "relationship", "driver_code", by),
-            ),
+            _of("segment_gaps", checks.count_orphans(fact, dimension, ENTRANT, by)),
         ]
     )
 
