@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracegap.jobs.gates import CheckedSessions, run_gates
-from tracegap.keys import SESSION
+from tracegap.keys import ENTRANT, SESSION
+from tracegap.operators.skew import join_by_group
 from tracegap.plans import gaps, quality, staging, suite
 from tracegap.plans.comparison import as_pairs
 from tracegap.plans.sessions import inside_sessions, outside_sessions
@@ -93,8 +94,12 @@ def check_marts(marts: Marts) -> DataFrame:
     """The stored fact rows whose driver the stored dimension lacks.
 
     Builds and refreshes commit both together. A job that changes only the fact may leave some.
+    The drivers of both tables are compared now. Whole rows are read only where one is unknown.
     """
-    return quality.check_fact_drivers(marts.gaps.read(), marts.drivers.read())
+    drivers = marts.gaps.read().select(*ENTRANT).distinct()
+    unknown = materialize(quality.check_fact_drivers(drivers, marts.drivers.read()))
+    fact = marts.gaps.read(unknown)
+    return join_by_group(fact, unknown, ENTRANT, "left_semi").select(*fact.columns)
 
 
 def mart_totals(marts: Marts) -> DataFrame:

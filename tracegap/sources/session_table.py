@@ -15,7 +15,12 @@ from tracegap.keys import DEFAULT_SESSION_NAME, SESSION
 from tracegap.operators.columns import within_range_of
 from tracegap.operators.skew import join_by_group
 from tracegap.sources import files, task_files
-from tracegap.sources.new_folders import EMPTY_IN_FOLDERS, ESCAPED_IN_FOLDERS, fill_folders
+from tracegap.sources.new_folders import (
+    EMPTY_IN_FOLDERS,
+    ESCAPED_IN_FOLDERS,
+    fill_folders,
+    write_new_apart,
+)
 from tracegap.sources.schemas import INT, TEXT, fields
 from tracegap.sources.scratch import materialize
 from tracegap.sources.sorted_folders import FILE_ROWS, write_sorted_folders
@@ -138,8 +143,9 @@ class SessionTable:
 
     def write(self, rows: DataFrame) -> None:
         """Store rows in place of whatever their sessions held."""
-        fill = partial(fill_folders, folders=FOLDERS)
-        files.write_folders(to_folder_columns(rows), self.root, FOLDERS, self.order, fill)
+        rows, fill = to_folder_columns(rows), partial(fill_folders, folders=FOLDERS)
+        write = partial(files.write_folders, folders=FOLDERS, order=self.order, fill=fill)
+        write_new_apart(rows, rows.select(*FOLDERS).distinct(), self.root, write)
 
     def replace(self, sessions: DataFrame, rows: DataFrame) -> None:
         """Like ``write``, and empty those of ``sessions`` that have no rows. Pass rows stored."""
