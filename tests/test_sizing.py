@@ -9,7 +9,7 @@ from tracegap.keys import SESSION
 from tracegap.operators import running
 from tracegap.operators.series import Series
 from tracegap.operators.sizing import TASK_ROWS_SETTING
-from tracegap.plans import gaps, suite, teams
+from tracegap.plans import corners, gaps, suite, teams
 from tracegap.plans.comparison import as_pairs
 from tracegap.queries.catalog import all_queries
 
@@ -100,3 +100,21 @@ def test_the_metre_grid_is_reconciled_in_bounded_tasks(small_tasks, awkward_dir)
 
 def test_recurring_losses_are_found_in_bounded_tasks(small_tasks, awkward_dir):
     assert_bounded_and_right(small_tasks, awkward_dir, "recurring_corner_losses")
+
+
+@pytest.mark.parametrize("per_core", [50, 200])
+def test_a_task_ranks_no_more_drivers_corners_as_the_field_grows(spark, per_core):
+    session, drivers = spark.newSession(), per_core * spark.sparkContext.defaultParallelism
+    session.conf.set(TASK_ROWS_SETTING, str(25 * corners.CORNERS_PER_LAP))
+    per_corner = session.range(4 * drivers).selectExpr(
+        "string(id DIV 4) AS driver_code",
+        "id DIV 4 % 2 AS circuit_id",
+        "id % 4 AS corner_id",
+        "id % 4 AS corner_number",
+        "string(NULL) AS corner_name",
+        "double(id % 4) AS delta_change_seconds",
+    )
+    worst = corners.recurring_corner_losses(per_corner, top=1, laps=drivers)
+    found = worst.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert found.task.value_counts().max() < 2 * 25
+    assert len(found) == drivers and (found.corner_id == 3).all()

@@ -8,6 +8,7 @@ from tracegap.functions.numeric import NOISE, clip, relative_to
 from tracegap.keys import ENTRANT, LAP, SESSION
 from tracegap.operators.asof import asof_join, nearest_join
 from tracegap.operators.ranking import place_by_score
+from tracegap.operators.sizing import in_bounded_tasks
 from tracegap.operators.skew import SHARD, join_by_group
 from tracegap.plans import gaps, traces
 from tracegap.plans.comparison import LapComparison, is_pole_driver
@@ -16,6 +17,9 @@ from tracegap.sources.scratch import materialize
 
 CORNER = ["corner_id", "circuit_id", "corner_number", "corner_name"]
 
+# About how many corners a circuit has. It only decides how many tasks share the work.
+CORNERS_PER_LAP = 20
+
 
 def _points_by_corner(
     comparison: LapComparison, calendar: DataFrame, corners: DataFrame
@@ -81,8 +85,11 @@ def corner_phase_gaps(
     )
 
 
-def recurring_corner_losses(per_corner: DataFrame, top: int = 3) -> DataFrame:
-    """From ``corner_gaps``, the corners of each circuit where a driver loses most on average."""
+def recurring_corner_losses(per_corner: DataFrame, top: int = 3, *, laps: int = 0) -> DataFrame:
+    """From ``corner_gaps``, the corners of each circuit where a driver loses most on average.
+
+    ``laps``, about how many were compared, sizes the one shuffle for both averaging and ranking.
+    """
     change = F.col("delta_change_seconds")
     measures = {
         "sessions": F.count("*"),
@@ -91,7 +98,8 @@ def recurring_corner_losses(per_corner: DataFrame, top: int = 3) -> DataFrame:
         "stddev_loss_seconds": F.stddev_samp(change),
     }
     at_circuit, track_order = ["driver_code", "circuit_id"], ["corner_number", "corner_id"]
-    habits = per_corner.groupBy("driver_code", *CORNER).agg(
+    together = in_bounded_tasks(per_corner, at_circuit, laps * CORNERS_PER_LAP)
+    habits = together.groupBy("driver_code", *CORNER).agg(
         *[measure.alias(name) for name, measure in measures.items()]
     )
     return (

@@ -20,7 +20,10 @@ def corner_phase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurring_corner_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three corners of each circuit where a driver loses most over all their sessions."""
-    return corners.recurring_corner_losses(corner_gaps(spark, data_dir))
+    calendar, mapped = inputs.calendar(spark, data_dir), inputs.corners(spark, data_dir)
+    comparison = inputs.comparison(spark, data_dir)
+    per_corner = corners.corner_gaps(comparison, calendar, mapped)
+    return corners.recurring_corner_losses(per_corner, laps=comparison.lap_count)
 
 
 def braking_points_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
