@@ -22,6 +22,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tracegap.operators.skew import join_by_group
 from tracegap.sources import files, task_files
@@ -51,7 +52,9 @@ def fill_folders(
     """
     spark = rows.sparkSession
     files.mark(spark, f"{root}/_SUCCESS")
-    names = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in folders}
+    # Whole numbers are cheaper to hand over as they are, and Arrow spells them as Spark does.
+    spelled = [name for name in folders if not isinstance(rows.schema[name].dataType, IntegralType)]
+    names = {name: F.col(name).cast("string") for name in spelled}
     footer = {_SPARK_SCHEMA: rows.drop(*folders).schema.json()}
     write = partial(_write_hidden, task_files.task_uri(spark, root), [*folders], file_rows, footer)
     written = rows.withColumns(names).mapInArrow(write, "path string, hidden string, name string")
@@ -77,7 +80,8 @@ def write_new_apart(
 
     new, draft = targets.where(F.isnotnull("path")), f"{root}/.draft-{uuid.uuid4().hex}"
     try:
-        write(join_by_group(rows, new.drop("path"), folders, "left_semi"), draft)
+        of_new = join_by_group(rows, new.drop("path"), folders, "left_semi")
+        write(of_new if added < total else rows, draft)
         move = partial(_move_unless_taken, FileSystem.from_uri(task_files.task_uri(spark, root))[1])
         task_files.for_each_path(new.select("path", F.col("path").alias("name")), draft, move)
         all_moved = task_files.list_folders(new, draft, "*").count() == 0
@@ -147,8 +151,9 @@ def _pieces(
     """The rows in their order, in pieces that each come with the folder and number of one file."""
     current, number, held = None, 0, 0
     for batch in filter(len, batches):
-        keys, values = batch.select(folders), batch.drop_columns(folders)
-        changes = np.any([pc.not_equal(key[1:], key[:-1]) for key in keys.columns], axis=0)
+        keys = {name: batch[name].cast(pa.string()).fill_null("") for name in folders}
+        values = batch.drop_columns(folders)
+        changes = np.any([pc.not_equal(key[1:], key[:-1]) for key in keys.values()], axis=0)
         for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
             folder = _path({name: keys[name][start].as_py() for name in folders})
             while start < end:

@@ -188,9 +188,15 @@ class SessionTable:
 class SortedSessionTable(SessionTable):
     """A session table in which a session's files, in name order, are sorted as one."""
 
-    def write(self, rows: DataFrame, file_rows: int = FILE_ROWS) -> None:
-        """Store rows in place of whatever their sessions held, at most ``file_rows`` to a file."""
-        write_sorted_folders(to_folder_columns(rows), self.root, FOLDERS, self.order, file_rows)
+    def write(
+        self, rows: DataFrame, file_rows: int = FILE_ROWS, sizes: DataFrame | None = None
+    ) -> None:
+        """Store rows in place of whatever their sessions held, at most ``file_rows`` to a file.
+
+        A caller who has ``sizes``, exactly these sessions with their ``count``, saves a pass.
+        """
+        rows, sizes = to_folder_columns(rows), None if sizes is None else to_folder_columns(sizes)
+        write_sorted_folders(rows, self.root, FOLDERS, self.order, file_rows, sizes)
 
 
 def one_session(

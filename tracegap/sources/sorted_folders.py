@@ -3,6 +3,9 @@
 Spark names a file after the task that wrote it and its place among that task's files. A large
 folder is therefore cut into ranges of its order, which go to consecutive tasks. A small one goes to
 one task whole, so that it gets no more files than it needs. Either way rows are shuffled once.
+
+Ranges take a pass to find, and their tasks are large enough to fill several files. Large folders
+are therefore set aside first, so that the small ones have neither cost.
 """
 
 from collections.abc import Sequence
@@ -14,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tracegap.functions.windows import ascending
 from tracegap.operators.sizing import in_bounded_tasks
+from tracegap.session import temporary_setting
 from tracegap.sources import files
 from tracegap.sources.new_folders import fill_folders, write_new_apart
-from tracegap.sources.scratch import materialize
+from tracegap.sources.scratch import materialize, temporary_steps
 
 FILE_ROWS = 1_000_000
 
@@ -26,6 +30,10 @@ MOST_FILES_PER_TASK = 250
 # Each task leaves one file part empty. This many keep that waste well below half of all files.
 LEAST_FILES_PER_TASK = 4
 
+# Under any lower limit, Spark measures every column of an Arrow batch again after each row.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ANY_BATCH_BYTES = str(2**31 - 1)
+
 
 def write_sorted_folders(
     rows: DataFrame,
@@ -33,14 +41,16 @@ def write_sorted_folders(
     folders: Sequence[str],
     order: Sequence[str],
     file_rows: int = FILE_ROWS,
+    sizes: DataFrame | None = None,
 ) -> None:
     """Replace the folders that get rows, each sorted by ``order``, nulls last, across its files.
 
     No file has more than ``file_rows``. The rows are counted first, so pass costly ones stored.
+    A caller who has ``sizes``, each of the rows' folders once with its ``count``, saves that pass.
     """
     if file_rows < 1:
         raise ValueError("a file must be allowed at least one row")
-    sizes = rows.groupBy(*folders).count()
+    sizes = rows.groupBy(*folders).count() if sizes is None else sizes.select(*folders, "count")
     if files.exists(rows.sparkSession, root):
         sizes = materialize(sizes)
     write = partial(_write_sorted, sizes=sizes, folders=folders, order=order, file_rows=file_rows)
@@ -61,28 +71,55 @@ def _write_sorted(
     task_rows = max(min(even_share, FILE_ROWS), LEAST_FILES_PER_TASK * file_rows)
     task_rows = min(task_rows, MOST_FILES_PER_TASK * file_rows)
 
-    rows = files.without_constant_folders(rows, folders)
-    if largest <= task_rows:
-        spread = in_bounded_tasks(rows.repartition(*folders), folders, total)
-    else:
-        if total > MOST_TASKS * MOST_FILES_PER_TASK * file_rows:
-            raise ValueError("too many files for one write; allow more rows or take fewer folders")
-        folder = F.xxhash64(*folders).alias("_folder")
-        large = materialize(sizes.where(F.col("count") > task_rows).select(folder))
-        spread = _in_ranges(rows, folders, order, large, min(ceil(total / task_rows), MOST_TASKS))
-    in_order = spread.sortWithinPartitions(*folders, *ascending(order))
-    fill = partial(fill_folders, folders=folders, file_rows=file_rows)
-    files.commit_folders(in_order, root, folders, fill, maxRecordsPerFile=file_rows)
-
-
-def _in_ranges(
-    rows: DataFrame, folders: Sequence[str], order: Sequence[str], large: DataFrame, tasks: int
-) -> DataFrame:
-    """Partition by ranges that cut only the ``large`` folders, of which each fills a task."""
-    marked = rows.withColumn("_source", F.spark_partition_id()).join(
-        F.broadcast(large), F.xxhash64(*folders) == large["_folder"], "left"
+    with temporary_steps(rows.sparkSession):
+        if largest <= task_rows:
+            spread = _whole(rows, folders, total)
+        else:
+            if total > MOST_TASKS * MOST_FILES_PER_TASK * file_rows:
+                raise ValueError(
+                    "too many files for one write; allow more rows or take fewer folders"
+                )
+            oversized = sizes.where(F.col("count") > task_rows)
+            small, large, large_rows = _set_aside(rows, folders, oversized)
+            tasks = min(max(ceil(large_rows / task_rows), 1), MOST_TASKS)
+            # The ranges come first, since only their files depend on the digits of a task's number.
+            spread = _in_ranges(large, [*folders, *order], tasks).unionByName(
+                _whole(small, folders, total - large_rows)
+            )
+        spread = files.without_constant_folders(spread, folders)
+        in_order = spread.sortWithinPartitions(*folders, *ascending(order))
+        fill = partial(_fill, folders=folders, file_rows=file_rows)
+        files.commit_folders(in_order, root, folders, fill, maxRecordsPerFile=file_rows)
+
+
+def _fill(rows: DataFrame, root: str, folders: Sequence[str], file_rows: int) -> None:
+    """``fill_folders`` in batches that are bounded by their rows alone, as a Parquet scan's are."""
+    with temporary_setting(rows.sparkSession, _BATCH_BYTES_SETTING, _ANY_BATCH_BYTES):
+        fill_folders(rows, root, folders, file_rows)
+
+
+def _set_aside(
+    rows: DataFrame, folders: Sequence[str], oversized: DataFrame
+) -> tuple[DataFrame, DataFrame, int]:
+    """The other folders' rows, the ``oversized`` ones' stored with a ``_source``, and their count.
+
+    Each such folder fills a task, so they are few. A collision only has a small folder cut too.
+    """
+    folder = F.xxhash64(*folders)
+    listed = F.broadcast(materialize(oversized.select(folder.alias("_folder"))))
+    small, large = (
+        rows.join(listed, folder == listed["_folder"], how) for how in ("left_anti", "left_semi")
     )
     # Where a row came from tells identical rows apart, so even a flood of copies can be cut.
-    within = [F.when(F.isnotnull("_folder"), F.col(name)) for name in [*order, "_source"]]
-    ranges = marked.repartitionByRange(tasks, *folders, *[key.asc_nulls_last() for key in within])
-    return ranges.drop("_folder", "_source")
+    large = materialize(large.withColumn("_source", F.spark_partition_id()))
+    return small, large, large.count()
+
+
+def _whole(rows: DataFrame, folders: Sequence[str], size: int) -> DataFrame:
+    """Partition about ``size`` rows without cutting any folder."""
+    return in_bounded_tasks(rows.repartition(*folders), folders, size)
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Partition rows that were set aside by ranges of ``keys``."""
+    return rows.repartitionByRange(tasks, *ascending([*keys, "_source"])).drop("_source")
